@@ -4,6 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def quoted(name: str) -> str:
+    """A column name that is safe in SQL even if it is a delivered header such as 's.no'."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def with_formulas(table: DataFrame, steps: dict[str, str], outputs: dict[str, str]) -> DataFrame:
     """Add or replace the `outputs` columns, computed through named `steps` that may refer to earlier steps.
 
@@ -11,7 +16,7 @@ def with_formulas(table: DataFrame, steps: dict[str, str], outputs: dict[str, st
     join on an output would inline every step into the predicate, once per use. The generator also gives each formula
     a generated method of its own, which keeps the methods small enough for the JVM to compile.
     """
-    kept = ["`" + name.replace("`", "``") + "`" for name in table.columns if name not in outputs]
+    kept = [quoted(name) for name in table.columns if name not in outputs]
     fields = ", ".join(f"{sql} AS {name}" for name, sql in outputs.items())
     worked = table.selectExpr("*", *(f"{sql} AS {name}" for name, sql in steps.items()))
     return worked.selectExpr(*kept, f"inline(array(struct({fields})))")

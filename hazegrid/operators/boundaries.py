@@ -28,7 +28,9 @@ _ON_EARTH = f"""
 
 def parse(boundaries: DataFrame) -> DataFrame:
     """Replace the `crs` and `geojson` text by `source_epsg`, `polygons` and, for unusable rows, a `rejection`."""
-    coded = boundaries.withColumn("source_epsg", projection.epsg_code(F.col("crs")))
+    # Parsing costs far more than the rows' bytes suggest, so they are dealt out by feature first.
+    tasks = max(boundaries.sparkSession.sparkContext.defaultParallelism, len(boundaries.inputFiles()))
+    coded = boundaries.repartition(tasks, *FEATURE_KEY).withColumn("source_epsg", projection.epsg_code(F.col("crs")))
     steps = {
         "_geometry": f"from_json(geojson, 'type STRING, coordinates STRING, unparsed STRING', {STRICT_JSON})",
         "_text": """CASE _geometry.type WHEN 'Polygon' THEN concat('[', _geometry.coordinates, ']')

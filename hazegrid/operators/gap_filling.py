@@ -6,6 +6,7 @@ exchanges the halos between such passes: one pass fills gaps up to 2h wide, and
 cells that are still empty.
 """
 
+from collections.abc import Iterator
 from functools import partial, reduce
 
 import numpy as np
@@ -26,15 +27,9 @@ def fill_gaps(cells: DataFrame, block: int = 512, halo: int = 64) -> DataFrame:
     pending = cells.withColumn("fill_round", F.when(F.isnotnull("pm25"), 0))
     finished, waves_done = [], 0
     while True:
-        blocks = pending
-        for axis in ("row", "col"):
-            reached = f"sequence(greatest(0, {axis}_idx - {halo}) div {block}, ({axis}_idx + {halo}) div {block})"
-            blocks = blocks.withColumn(f"block_{axis}", F.explode(F.expr(reached)))
         waves = range(waves_done + 1, waves_done + halo + 1)
-        advance = partial(_advance, block=block, waves=waves)
-        grouped = blocks.groupBy("city_id", "month", "block_row", "block_col")
-        state = snapshot(grouped.applyInArrow(lambda table: advance(table), pending.schema), "gap-fill")
-        waves_done += halo
+        advanced = _blocks(pending, block, halo).mapInArrow(partial(_advance, waves), pending.schema.toNullable())
+        state, waves_done = snapshot(advanced, "gap-fill"), waves[-1]
 
         # Only the cells of the last wave can still have an empty neighbour.
         front = F.col("fill_round") == waves_done
@@ -44,28 +39,47 @@ def fill_gaps(cells: DataFrame, block: int = 512, halo: int = 64) -> DataFrame:
         pending = state.where(front | F.isnull("fill_round"))
 
 
-def _advance(table: pa.Table, block: int, waves: range) -> pa.Table:
-    """Run `waves` on one block with its halo, and return the rows of its core."""
-    rows, cols = table["row_idx"].to_numpy(), table["col_idx"].to_numpy()
-    stride = cols.max() - cols.min() + 3  # an empty frame lets every cell look at four neighbours
-    at = (rows - rows.min() + 1) * stride + cols - cols.min() + 1
-    layer = np.full((rows.max() - rows.min() + 3) * stride, np.nan)
-    layer[at] = table["pm25"].to_numpy()
-    filled_in = table["fill_round"].to_numpy().astype(float)
+def _blocks(cells: DataFrame, block: int, halo: int) -> DataFrame:
+    """One row per block, with a list of at most (block + 2 halo)² cells, each marked as part of its `core` or not."""
+    copies = cells
+    for axis in ("row", "col"):
+        reached = f"sequence(greatest(0, {axis}_idx - {halo}) div {block}, ({axis}_idx + {halo}) div {block})"
+        copies = copies.withColumn(f"block_{axis}", F.explode(F.expr(reached)))
+    core = F.expr(f"row_idx div {block} = block_row AND col_idx div {block} = block_col AS core")
+    blocks = copies.groupBy("city_id", "month", "block_row", "block_col")
+    return blocks.agg(F.collect_list(F.struct(*cells.columns, core)).alias("cells")).select("cells")
 
-    empty = np.flatnonzero(np.isnan(layer[at]))
-    for wave in waves:
-        around = layer[at[empty, None] + [-stride, -1, 1, stride]]
-        known = (~np.isnan(around)).sum(axis=1)
-        reached = known > 0
-        if not reached.any():
-            break
-        layer[at[empty[reached]]] = np.nansum(around[reached], axis=1) / known[reached]
-        filled_in[empty[reached]] = wave
-        empty = empty[~reached]
 
-    core = (rows // block == table["block_row"][0].as_py()) & (cols // block == table["block_col"][0].as_py())
-    for name, values in (("pm25", layer[at]), ("fill_round", filled_in)):
-        index = table.schema.get_field_index(name)
-        table = table.set_column(index, name, pa.array(values, table.field(name).type, from_pandas=True))
-    return table.drop_columns(["block_row", "block_col"]).filter(core)
+def _advance(waves: range, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Run `waves` on all blocks of a batch at once, and yield the cells of their cores."""
+    for batch in batches:
+        cells = pa.RecordBatch.from_struct_array(batch["cells"].flatten())
+        values = np.append(cells["pm25"].to_numpy(zero_copy_only=False), np.nan)  # the last stands for "no such cell"
+        filled_in = cells["fill_round"].to_numpy(zero_copy_only=False).astype(float)
+        empty = np.flatnonzero(np.isnan(values[:-1]))
+        neighbours = _neighbours(batch["cells"].value_parent_indices().to_numpy(), cells, empty)
+        for wave in waves:
+            around = values[neighbours]
+            known = (~np.isnan(around)).sum(axis=1)
+            reached = known > 0
+            if not reached.any():
+                break
+            values[empty[reached]] = np.nansum(around[reached], axis=1) / known[reached]
+            filled_in[empty[reached]] = wave
+            empty, neighbours = empty[~reached], neighbours[~reached]
+
+        for name, column in (("pm25", values[:-1]), ("fill_round", filled_in)):
+            at = cells.schema.get_field_index(name)
+            cells = cells.set_column(at, name, pa.array(column, cells.field(name).type, from_pandas=True))
+        yield cells.filter(cells["core"]).drop_columns("core")
+
+
+def _neighbours(block_of_cell: np.ndarray, cells: pa.RecordBatch, chosen: np.ndarray) -> np.ndarray:
+    """For each chosen cell, the positions in `cells` of the four next to it in its block; -1 where there is none."""
+    rows, cols = cells["row_idx"].to_numpy(), cells["col_idx"].to_numpy()
+    height, width = int(rows.max(initial=0)) + 2, int(cols.max(initial=0)) + 2
+    address = (block_of_cell * height + rows) * width + cols
+    order = np.argsort(address)
+    wanted = address[chosen, None] + [-width, -1, 1, width]
+    found = order[np.searchsorted(address, wanted, sorter=order).clip(max=len(order) - 1)]
+    return np.where(address[found] == wanted, found, -1)

@@ -79,6 +79,19 @@ def clipped_grids(windows: DataFrame) -> DataFrame:
     )
 
 
+def in_clipped_indices(windows: DataFrame) -> DataFrame:
+    """The whole common grids, numbered from their window's corner, so that they share tiles with the clipped grids."""
+    return windows.selectExpr(
+        "* EXCEPT (x0, y0)",
+        "x0 + cell_size * col_start AS x0",
+        "y0 - cell_size * row_start AS y0",
+        "-row_start AS row_from",
+        "height - 1 - row_start AS row_to",
+        "-col_start AS col_from",
+        "width - 1 - col_start AS col_to",
+    )
+
+
 def cities_without_grid(cities: DataFrame, features: DataFrame, clipped: DataFrame) -> DataFrame:
     """Those of the `city_id` values in `cities` that cannot be aligned, with the `reason`."""
     outlined = features.select("city_id", F.lit(True).alias("outlined")).distinct()

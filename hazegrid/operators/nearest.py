@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazegrid.operators.ordering import top_rows
-from hazegrid.operators.tiles import TILE
+from hazegrid.operators.tiles import cut_at_tiles
 from hazegrid.storage import checkpoint
 
 _BOX = ["box_size", "box_col", "box_row"]
@@ -116,7 +116,4 @@ def sites_near_tiles(layers: DataFrame, sites: DataFrame, keys: Sequence[str], k
         "int(coalesce(box_col * box_size, 0)) AS col_from",
         "int(least(width, (box_col + 1) * box_size)) - 1 AS col_to",
     )
-    for axis in ("row", "col"):
-        touched = f"explode(sequence(int({axis}_from div {TILE}), int({axis}_to div {TILE})))"
-        pieces = pieces.withColumn(f"tile_{axis}", F.expr(touched))
-    return pieces
+    return cut_at_tiles(pieces)

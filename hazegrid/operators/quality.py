@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazegrid.functions.flags import FLAG_PREFIX, any_flag
+from hazegrid.functions.formulas import quoted
 
 
 def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -29,10 +30,16 @@ def flag_repeats(rows: DataFrame, repeated: DataFrame, flag: str) -> DataFrame:
     )
 
 
-def first_of_each(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The row with the smallest `row_id` of each key, in one shuffle that carries only the columns used later."""
-    firsts = [F.min_by(name, "row_id").alias(name) for name in rows.columns if name not in (*keys, "row_id")]
-    return rows.groupBy(*keys).agg(F.min("row_id").alias("row_id"), *firsts).select(rows.columns)
+def unflagged_firsts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The row with the smallest `row_id` of each key, unless it has a flag; the flag columns are removed.
+
+    This is one aggregate, and its shuffle carries only the columns that are used afterwards.
+    """
+    columns = [name for name in rows.columns if name not in flag_columns(rows)]
+    firsts = [F.min_by(F.col(quoted(name)), "row_id").alias(name) for name in columns if name not in (*keys, "row_id")]
+    groups = rows.withColumn("_flagged", any_flag(rows.columns)).groupBy(*keys)
+    chosen = groups.agg(F.min("row_id").alias("row_id"), F.min_by("_flagged", "row_id").alias("_flagged"), *firsts)
+    return chosen.where("NOT _flagged").select(*map(quoted, columns))
 
 
 def flag_columns(table: DataFrame) -> list[str]:

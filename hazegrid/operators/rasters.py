@@ -58,11 +58,13 @@ class Raster:
         Cells that aren't stored, lie off the grid or equal `nodata` are null. The header meets the cells here, in a
         join on single segments, so a huge raster is never a hot key.
         """
-        on_grid = f"if(row_idx >= 0 AND row_idx < source.height, greatest(0, source.width - segment * {SEGMENT}), 0)"
-        stored = f"coalesce(transform(slice(cells, 1, {on_grid}), cell -> if(cell = source.nodata, NULL, cell)), array())"
-        padded = f"slice(concat({stored}, array_repeat(double(NULL), {SEGMENT})), 1, {SEGMENT})"
-        found = wanted.join(self.segments.hint("merge"), [*self.layer_key, "row_idx", "segment"], "left")
-        return found.withColumn("cells", F.expr(padded))
+        on_grid = f"if(row_idx >= 0 AND row_idx < source.height, source.width - segment * {SEGMENT}, 0)"
+        slots = (f"if({at} < _on_grid, nullif(get(cells, {at}), _nodata), NULL)" for at in range(SEGMENT))
+        return (
+            wanted.join(self.segments.hint("merge"), [*self.layer_key, "row_idx", "segment"], "left")
+            .selectExpr("*", f"{on_grid} AS _on_grid", "source.nodata AS _nodata")
+            .selectExpr("* EXCEPT (cells, _on_grid, _nodata)", f"array({', '.join(slots)}) AS cells")
+        )
 
     def cells(self, column: str) -> DataFrame:
         """Exactly one row per cell of each grid, with its value as `column`."""

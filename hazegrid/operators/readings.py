@@ -75,7 +75,7 @@ def validate(
 
 def usable(readings: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The parsed readings that `validate` leaves unflagged, in a single pass: the fast way into an aggregate."""
-    return quality.drop_flagged(check_rows(quality.first_of_each(readings, MEASUREMENT_KEY), settings))
+    return quality.unflagged_firsts(check_rows(readings, settings), MEASUREMENT_KEY)
 
 
 def lenient(readings: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

@@ -68,19 +68,14 @@ def krige_residuals(
     )
     pieces = nearest.sites_near_tiles(layers.join(satellite.grids, "city_id"), sites, ["city_id", "month"], neighbours)
     site_columns = [F.col("sites")[name].alias(name) for name in ("site_x", "site_y", "residual")]
-    solved = (
-        pieces.join(satellite.grids.select("city_id", "cell_size"), "city_id")
-        .repartition(satellite.tasks, *TILE_KEY)
-        .withColumn("residuals", estimate(F.struct(*EXTENT, "cell_size", *site_columns)))
-        .selectExpr(
-            *TILE_KEY, *EXTENT, "residuals", "month AS solved_month", f"struct({', '.join(EXTENT)}) AS piece",
-            f"least({neighbours}, coalesce(array_size(sites), 0)) AS n_stations",
-        )
-    )
-    at = "(row_idx - piece.row_from) * (piece.col_to - piece.col_from + 1) + col_idx - piece.col_from"
+    at = "(row_idx - row_from) * (col_to - col_from + 1) + col_idx - col_from"
     return (
-        satellite.join(solved)
-        .cells(inside_only=True)
+        satellite.join(pieces.withColumnRenamed("month", "solved_month"))
+        .cells(
+            inside_only=True,
+            residuals=estimate(F.struct(*EXTENT, "cell_size", *site_columns)),
+            n_stations=F.expr(f"least({neighbours}, coalesce(array_size(sites), 0))"),
+        )
         .where("month = solved_month AND pm25 IS NOT NULL")
         .selectExpr(*LAYER_CELL_KEY, "n_stations", f"pm25 + coalesce(residuals[{at}], 0D) AS corrected_pm25")
     )
@@ -93,22 +88,36 @@ def _krige_piece(piece, neighbours: int, range_m: float, nugget: float) -> np.nd
     """
     if piece.residual is None:
         return None
-    scale = piece.cell_size / range_m
-    sites = (piece.site_x + 1j * piece.site_y) * scale
+    x, y = piece.site_x, piece.site_y
     cols, rows = np.arange(piece.col_from, piece.col_to + 1) + 0.5, np.arange(piece.row_from, piece.row_to + 1) + 0.5
-    distances = np.abs(((cols + 1j * rows[:, None]) * scale).reshape(-1, 1) - sites)
+    squared = ((rows[:, None, None] - y) ** 2 + (cols[:, None] - x) ** 2).reshape(-1, len(x))
 
-    if len(sites) <= neighbours:
-        teams, team_of_cell = np.arange(len(sites))[None], np.zeros(1, dtype=int)
-    else:
-        chosen = np.sort(np.argsort(distances, axis=1, kind="stable")[:, :neighbours], axis=1)
-        distances = np.take_along_axis(distances, chosen, axis=1)
-        teams, team_of_cell = np.unique(chosen, axis=0, return_inverse=True)
+    def covariance(squared_cells: np.ndarray) -> np.ndarray:
+        return np.exp(np.sqrt(squared_cells) * (-piece.cell_size / range_m))
 
-    size = teams.shape[1]
+    size = min(len(x), neighbours)
+    if size == len(x):
+        teams, team_of_cell = np.arange(size)[None], [0]
+    else:
+        chosen = _smallest(squared, size)
+        squared = squared[chosen].reshape(-1, size)
+        packed = np.packbits(chosen, axis=1)
+        signatures = packed.view(f"V{packed.shape[1]}").ravel()
+        _, examples, team_of_cell = np.unique(signatures, return_index=True, return_inverse=True)
+        teams = np.nonzero(chosen[examples])[1].reshape(-1, size)
+
+    between_sites = covariance((x[:, None] - x) ** 2 + (y[:, None] - y) ** 2) + nugget * np.eye(len(x))
     system = np.ones((len(teams), size + 1, size + 1))
-    system[:, :size, :size] = np.exp(-np.abs(sites[teams][:, :, None] - sites[teams][:, None, :])) + nugget * np.eye(size)
+    system[:, :size, :size] = between_sites[teams[:, :, None], teams[:, None, :]]
     system[:, size, size] = 0
-    known = np.concatenate([piece.residual[teams], np.zeros((len(teams), 1))], axis=1)
-    weights = np.linalg.solve(system, known[:, :, None])[team_of_cell, :, 0]
-    return (weights[:, :size] * np.exp(-distances)).sum(axis=1) + weights[:, size]
+    known = np.zeros((len(teams), size + 1, 1))
+    known[:, :size, 0] = piece.residual[teams]
+    weights = np.linalg.solve(system, known)[team_of_cell, :, 0]
+    return np.einsum("...s,...s", weights[:, :size], covariance(squared)) + weights[:, size]
+
+
+def _smallest(values: np.ndarray, count: int) -> np.ndarray:
+    """Mark the `count` smallest values of each row; among equal ones, the leftmost."""
+    limit = np.partition(values, count - 1, axis=1)[:, count - 1, None]
+    below, tied = values < limit, values == limit
+    return below | (tied & (tied.cumsum(axis=1) <= count - below.sum(axis=1, keepdims=True)))

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from typing import Literal, Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazegrid.functions import projection
@@ -33,11 +33,30 @@ EXTENT = ["row_from", "row_to", "col_from", "col_to"]  # the cells that a tile r
 _PIECE_SOURCE_CELLS = 256
 _PIECE_METRES = 50_000
 
-_INSIDE = f"getbit(word, col_idx % {TILE}) = 1"
+_INSIDE = f"getbit(word, col_idx & {TILE - 1}) = 1"
 
 Method = Literal["bilinear", "nearest"]
 
 
+def tile_of(index: str) -> str:
+    return f"int(floor({index} * {1 / TILE}D))"
+
+
+def cut_at_tiles(extents: DataFrame) -> DataFrame:
+    """Cut rectangles of cells at the tile borders, and add each piece's `tile_row` and `tile_col`."""
+    return (
+        extents.selectExpr("*", f"explode(sequence({tile_of('row_from')}, {tile_of('row_to')})) AS tile_row")
+        .selectExpr("*", f"explode(sequence({tile_of('col_from')}, {tile_of('col_to')})) AS tile_col")
+        .selectExpr(
+            f"* EXCEPT ({', '.join(EXTENT)})",
+            f"greatest(row_from, tile_row * {TILE}) AS row_from",
+            f"least(row_to, tile_row * {TILE} + {TILE - 1}) AS row_to",
+            f"greatest(col_from, tile_col * {TILE}) AS col_from",
+            f"least(col_to, tile_col * {TILE} + {TILE - 1}) AS col_to",
+        )
+    )
+
+
 @dataclass(frozen=True)
 class Patches:
     """The parts of one raster that each tile needs, ready to be read into the column `name`."""
@@ -63,7 +82,9 @@ class Tiles:
 
     @classmethod
     def over(cls, grids: DataFrame, tasks: int | None = None) -> Self:
-        return cls(grids.select(GRID), tasks or task_count(grids))
+        """Tile whole grids or, if their rows have an extent, those cells; indices may then be negative."""
+        whole = ["0 AS row_from", "height - 1 AS row_to", "0 AS col_from", "width - 1 AS col_to"]
+        return cls(grids.selectExpr(*GRID, *(EXTENT if EXTENT[0] in grids.columns else whole)), tasks or task_count(grids))
 
     def patches(self, raster: Raster, name: str, method: Method = "bilinear") -> Patches:
         """Gather the window of `raster` under each tile into one dense array.
@@ -96,7 +117,7 @@ class Tiles:
         """Gather words into one mask per tile, or per tile and `by`."""
         return (
             masks.merge(words, by)
-            .groupBy("city_id", F.expr(f"int(row_idx div {TILE}) AS tile_row"), "tile_col", *by)
+            .groupBy("city_id", F.expr(tile_of("row_idx")).alias("tile_row"), "tile_col", *by)
             .agg(F.expr("map_from_entries(collect_list(struct(row_idx, bits))) AS mask"))  # one entry per row of cells
         )
 
@@ -118,12 +139,14 @@ class Tiles:
         """
         return replace(self.join(patches.rows, how), layers=(*self.layers, patches))
 
-    def cells(self, inside_only: bool = False) -> DataFrame:
+    def cells(self, inside_only: bool = False, **per_tile: Column) -> DataFrame:
         """Expand to cells with `row_idx`, `col_idx` and the attached columns.
 
         Outside a clipping boundary the rasters are null, unless `inside_only` drops those cells altogether.
+        `per_tile` adds columns that are computed once for each tile row, before it is expanded.
         """
-        lines = _with_word(self._rows().selectExpr("*", "explode(sequence(row_from, row_to)) AS row_idx"))
+        rows = self._rows().withColumns(per_tile) if per_tile else self._rows()
+        lines = _with_word(rows.selectExpr("*", "explode(sequence(row_from, row_to)) AS row_idx"))
         if inside_only:
             lines = lines.where("word != 0")
         cells = lines.selectExpr("*", "explode(sequence(col_from, col_to)) AS col_idx")
@@ -137,7 +160,7 @@ class Tiles:
         """Like `cells`, but only for the distinct `city_id`, `row_idx` and `col_idx` in `wanted`."""
         per_tile = (
             wanted.where("row_idx IS NOT NULL")
-            .groupBy("city_id", *(F.expr(f"int({axis}_idx div {TILE}) AS tile_{axis}") for axis in ("row", "col")))
+            .groupBy("city_id", *(F.expr(tile_of(f"{axis}_idx")).alias(f"tile_{axis}") for axis in ("row", "col")))
             .agg(F.expr("collect_set(struct(row_idx, col_idx)) AS wanted"))  # at most the cells of one tile
         )
         cells = self.join(per_tile)._rows().selectExpr("* EXCEPT (wanted)", "inline(wanted)")
@@ -145,18 +168,7 @@ class Tiles:
         return self._evaluate(_with_word(cells.where(in_piece)))
 
     def _cut(self, grids: DataFrame) -> DataFrame:
-        return (
-            grids.selectExpr("*", f"explode(sequence(0, int((height - 1) div {TILE}))) AS tile_row")
-            .selectExpr("*", f"explode(sequence(0, int((width - 1) div {TILE}))) AS tile_col")
-            .repartition(self.tasks, *TILE_KEY)
-            .selectExpr(
-                "*",
-                f"tile_row * {TILE} AS row_from",
-                f"least(height, (tile_row + 1) * {TILE}) - 1 AS row_to",
-                f"tile_col * {TILE} AS col_from",
-                f"least(width, (tile_col + 1) * {TILE}) - 1 AS col_to",
-            )
-        )
+        return cut_at_tiles(grids).repartition(self.tasks, *TILE_KEY)
 
     def _rows(self) -> DataFrame:
         rows = self._cut(self.grids)
@@ -175,7 +187,7 @@ class Tiles:
         source_cell_m = f"least(abs(source.dx), abs(source.dy)) * if(source.epsg = {WGS84}, {METRES_PER_DEGREE}D, 1D)"
         piece_m = f"least({_PIECE_METRES}D, {_PIECE_SOURCE_CELLS}D * {source_cell_m})"
         corners = (
-            self._cut(self.grids.select(GRID).join(raster.sources(), "city_id"))
+            self._cut(self.grids.select(*GRID, *EXTENT).join(raster.sources(), "city_id"))
             .selectExpr("*", f"int(greatest(1D, least({TILE}D, {piece_m} / cell_size))) AS side")
             .selectExpr("* EXCEPT (row_from)", "explode(sequence(row_from, row_to, side)) AS row_from")
             .selectExpr("* EXCEPT (col_from)", "explode(sequence(col_from, col_to, side)) AS col_from")

@@ -38,6 +38,7 @@ def run_alignment(
     spark: SparkSession, boundary_path: str, interim_dir: str, output_dir: str, report_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Run the second stage from the validated tables in `interim_dir` and a Parquet table of boundaries."""
+    ingestion.require_success(spark, interim_dir)
     boundary_rows = spark.read.parquet(require(spark, boundary_path, "the boundary table"))
     return store_alignment(Study(StoredInputs(interim_dir, boundary_rows, settings)), output_dir, report_dir)
 

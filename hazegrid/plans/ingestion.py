@@ -15,7 +15,7 @@ from hazegrid.plans.inputs import RawInputs
 from hazegrid.session import run_together
 from hazegrid.settings import DEFAULTS, Settings
 from hazegrid.sources import tabular
-from hazegrid.storage import new_folder, save, snapshot
+from hazegrid.storage import is_complete, new_folder, save, snapshot
 
 log = logging.getLogger(__name__)
 
@@ -123,6 +123,13 @@ def ingest_and_validate(
     return reports.key_concerns(_save_report(stored, report_dir, settings))
 
 
+def require_success(spark: SparkSession, interim_dir: str) -> None:
+    """Fail if the last whole run of this stage lost a source, whose stored table may then be an older one."""
+    if is_complete(spark, f"{interim_dir}/source_status"):
+        for row in spark.read.parquet(f"{interim_dir}/source_status").where("status = 'failed'").take(1):
+            raise RuntimeError(f"The ingestion stage could not load {row.source}. {row.reason}")
+
+
 def quality_report(
     spark: SparkSession, data_dir: str, report_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:

@@ -84,5 +84,6 @@ def footprint_population(spark: SparkSession, data_dir: str, settings: Settings
 def resample_population_preserving_total(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Population counts on each whole common grid, rescaled so that nobody appears or vanishes."""
     study = Study.from_tables(spark, data_dir, settings)
-    tiles = study.common_tiles.annotate(study.population_scale).read(study.unclipped_population_patches)
-    return tiles.cells().select(*CELL_KEY, "people")
+    per_city = study.population_scale.join(study.crop_windows.select("city_id", "row_start", "col_start"), "city_id")
+    cells = study.padded_tiles.annotate(per_city).read(study.population_patches).cells()
+    return cells.selectExpr("city_id", "row_idx + row_start AS row_idx", "col_idx + col_start AS col_idx", "people")

@@ -73,6 +73,11 @@ class Study:
     def clipped_tiles(self) -> Tiles:
         return Tiles.over(self.clipped_grids, self.common_tiles.tasks)
 
+    @once
+    def padded_tiles(self) -> Tiles:
+        """The cells of `common_tiles` in the tiles of `clipped_tiles`, so that both can read the same patches."""
+        return Tiles.over(grids.in_clipped_indices(self.crop_windows), self.common_tiles.tasks)
+
     @once
     def mask_words(self) -> DataFrame:
         return masks.rasterise(self.projected_vertices, self.clipped_grids)
@@ -104,25 +109,20 @@ class Study:
         return checkpoint(population.footprint_totals(*self.together("common_tiles", "inputs.population")))
 
     @once
-    def unclipped_population_patches(self) -> Patches:
-        tiles, raster = self.together("common_tiles", "inputs.population")
+    def population_patches(self) -> Patches:
+        tiles, raster = self.together("padded_tiles", "inputs.population")
         return tiles.patches(raster, "people").checkpoint()
 
     @once
     def resampled_totals(self) -> DataFrame:
-        patches = self.unclipped_population_patches
-        return checkpoint(population.resampled_totals(self.common_tiles.read(patches).cells()))
+        patches = self.population_patches
+        return checkpoint(population.resampled_totals(self.padded_tiles.read(patches).cells()))
 
     @once
     def population_scale(self) -> DataFrame:
         """Taken on the whole common grid, so that clipping afterwards drops the people outside the boundary."""
         return population.scale_factors(*self.together("footprint_totals", "resampled_totals"))
 
-    @once
-    def population_patches(self) -> Patches:
-        tiles, raster = self.together("clipped_tiles", "inputs.population")
-        return tiles.patches(raster, "people").checkpoint()
-
     @once
     def population_tiles(self) -> Tiles:
         tiles, scale, patches = self.together("city_tiles", "population_scale", "population_patches")

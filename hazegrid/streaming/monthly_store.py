@@ -29,7 +29,7 @@ class MonthlyMeansStore:
         self._history, self._means = f"{folder}/history", f"{folder}/means"
 
     def read(self) -> DataFrame:
-        return read_or_empty(self.spark, self._means, _MEANS)
+        return read_or_empty(self.spark, self._means, _MEANS).where("location_id IS NOT NULL")
 
     def apply(self, load: int, raw: DataFrame) -> list[datetime.date]:
         """Merge a numbered load of standardised archive rows, and return the months that it touched.
@@ -55,7 +55,9 @@ class MonthlyMeansStore:
             touched = loaded.select(monthly.KEY).distinct()
             untouched = self.read().where(in_months).join(touched, monthly.KEY, "left_anti")
             merged = self._aggregate(history.join(touched, monthly.KEY, "left_semi")).unionByName(untouched)
-        replace_partitions(merged, self._means, "month")
+        # An invalid first delivery that comes late can leave a month without rows. A blank row still replaces it.
+        blanks = self.spark.range(1, numPartitions=1).select(F.explode(F.lit(months)).alias("month"))
+        replace_partitions(merged.unionByName(blanks, allowMissingColumns=True), self._means, "month")
         return months
 
     def _aggregate(self, history: DataFrame) -> DataFrame:
@@ -65,5 +67,5 @@ class MonthlyMeansStore:
             F.max("load").alias("last_load"),
             F.count_distinct("load").alias("n_loads"),
         ]
-        usable = quality.drop_flagged(quality.first_of_each(history, MEASUREMENT_KEY))
+        usable = quality.unflagged_firsts(history, MEASUREMENT_KEY)
         return monthly.means(usable, self.settings.min_completeness, extra=provenance)
