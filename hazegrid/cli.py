@@ -52,8 +52,7 @@ def jobs() -> dict[str, Callable]:
 def _add_argument(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     if parameter.name == "settings":
         for name, default in dataclasses.asdict(DEFAULTS).items():
-            shape = {"nargs": len(default), "type": float} if isinstance(default, tuple) else {"type": type(default)}
-            parser.add_argument(_option(name), default=default, metavar="N", help=f"default: {default}", **shape)
+            parser.add_argument(_option(name), default=default, help=f"default: {default}", **_shape(default))
     elif parameter.name == "layout":
         for name in _FILE_NAMES:
             default = getattr(DEFAULT_LAYOUT, name)
@@ -69,6 +68,17 @@ def _add_argument(parser: argparse.ArgumentParser, parameter: inspect.Parameter)
             parser.add_argument(_option(parameter.name), type=convert, default=parameter.default)
 
 
+def _shape(default: object) -> dict:
+    """How a setting is written on the command line, judged by its default."""
+    if isinstance(default, bool):
+        return {"action": "store_true"}
+    if default == ():
+        return {"nargs": "+", "metavar": "TEXT"}
+    if isinstance(default, tuple):
+        return {"nargs": len(default), "type": float, "metavar": "N"}
+    return {"type": type(default), "metavar": "N"}
+
+
 def _option(name: str) -> str:
     return "--" + name.replace("_", "-")
 

@@ -1,5 +1,7 @@
 """Strict parsers for delivered text. Bad text becomes null and never fails a job."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,13 +18,15 @@ def parse_number(text: Column) -> Column:
     return F.when(text.rlike(_NUMBER_CHARACTERS), text.try_cast("double"))
 
 
-def parse_timestamp(text: Column) -> Column:
-    """An ISO day, or day and time. Text without an offset is UTC, whatever the session's time zone."""
+def parse_timestamp(text: Column, other_formats: Sequence[str] = ()) -> Column:
+    """An ISO day, or day and time, or else one of `other_formats`. Text without an offset is UTC in every session."""
     text = F.trim(text)
     day_only = F.length(text) == 10
     has_offset = text.endswith("Z") | F.substring(text, -6, 1).isin("+", "-")
     completion = F.when(day_only, "T00:00:00Z").when(has_offset, "").otherwise("Z")
-    return F.when(text.rlike(_ISO_TIME), F.concat(text, completion).try_cast("timestamp_ltz"))
+    iso = F.when(text.rlike(_ISO_TIME), F.concat(text, completion).try_cast("timestamp_ltz"))
+    others = [F.try_to_timestamp(F.concat(text, F.lit("Z")), F.lit(f"{pattern}X")) for pattern in other_formats]
+    return F.coalesce(iso, *others)
 
 
 def is_pm25(parameter: Column) -> Column:

@@ -11,7 +11,9 @@ from hazegrid.functions import calendar
 from hazegrid.functions.flags import any_flag
 from hazegrid.operators import monthly, readings
 from hazegrid.operators.readings import MEASUREMENT_KEY
+from hazegrid.operators.salting import with_group_values
 from hazegrid.settings import DEFAULTS, Settings
+from hazegrid.storage import checkpoint
 
 _QUANTILE_ACCURACY = 1000  # the rank of an estimate is off by at most a thousandth of the group
 _SKETCH_LOG_SIZE = 15  # distinct counts are exact up to 32,768 and have a standard error of 0.55% beyond
@@ -30,7 +32,7 @@ def _check_all_pollutants(raw: DataFrame, settings: Settings) -> DataFrame:
     """Every row with `pm25` and the row checks. Other pollutants are only counted, so their fields aren't parsed."""
     blanked = {name: F.when(F.col("pm25"), F.col(name)) for name in ("date", "parameter", "latitude", "longitude", "value")}
     rows = raw.withColumn("pm25", F.coalesce(readings.measures_pm25(), F.lit(False))).withColumns(blanked)
-    return _with_clean(readings.convert_types(rows), settings)
+    return _with_clean(readings.convert_types(rows, settings), settings)
 
 
 def delivery_quality(raw: DataFrame, settings: Settings = DEFAULTS, late_after_hours: int = 48) -> DataFrame:
@@ -127,11 +129,14 @@ def reconcile_ids(usable_stations: DataFrame, usable_readings: DataFrame) -> Dat
         .agg(F.bool_or("registered").alias("registered"), F.count_if(~F.col("registered")).alias("n_readings"))
         .withColumn("plain_id", F.lower(F.trim("site_id")))
     )
-    spellings = sites.groupBy("plain_id").agg(
+    with_spellings = with_group_values(
+        checkpoint(sites),
+        ["plain_id"],
+        "site_id",
         F.min(F.when(F.col("registered"), F.col("site_id"))).alias("in_registry"),
         F.min(F.when(F.col("n_readings") > 0, F.col("site_id"))).alias("in_archive"),
     )
-    return sites.join(spellings, "plain_id").selectExpr(
+    return with_spellings.selectExpr(
         "site_id",
         "CASE WHEN NOT registered THEN 'archive_only' WHEN n_readings = 0 THEN 'registry_only' ELSE 'both' END AS status",
         "n_readings",

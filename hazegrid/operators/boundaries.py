@@ -40,7 +40,7 @@ def parse(boundaries: DataFrame) -> DataFrame:
     }
     rejection = f"""
         CASE WHEN crs IS NULL THEN 'no CRS'
-             WHEN NOT _supported THEN 'unsupported CRS'
+             WHEN NOT _supported OR crs != 'EPSG:' || source_epsg THEN 'unsupported CRS'
              WHEN geojson IS NULL THEN 'no geometry'
              WHEN _geometry.unparsed IS NOT NULL THEN 'malformed geometry'
              WHEN _geometry.type NOT IN ('Polygon', 'MultiPolygon') THEN 'not a polygon'

@@ -7,7 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazegrid.functions.formulas import clamp
+from hazegrid.operators.salting import with_group_values
 from hazegrid.settings import DEFAULTS, Range
+from hazegrid.storage import checkpoint
 
 _MIN_PAIRS = 3
 _MIN_SPREAD = 1e-6  # µg/m³; values closer together than this count as constant
@@ -72,26 +74,28 @@ def leave_one_station_out(city_pairs: DataFrame) -> DataFrame:
         F.max("x").alias("high"),
         F.expr("collect_list(struct(month, x AS satellite_pm25, y AS ground_pm25)) AS months"),
     )
-    cities = stations.groupBy("city_id").agg(
+    city_sums = [
         F.expr(f"struct({', '.join(f'sum(own.{name}) AS {name}' for name in terms)}) AS everyone"),
         F.expr("min(struct(low, row_id)) AS lowest"),
         F.expr("max(struct(high, row_id)) AS highest"),
-    )
-    in_city = stations.join(cities, "city_id")
+    ]
     # The others' range is the city's, except for the two stations that set its ends.
-    runners_up = in_city.groupBy("city_id").agg(
+    runners_up = [
         F.expr("min(if(row_id = lowest.row_id, NULL, low)) AS next_low"),
         F.expr("max(if(row_id = highest.row_id, NULL, high)) AS next_high"),
-    )
-    others = in_city.join(runners_up, "city_id").selectExpr(
+    ]
+    for aggregates in (city_sums, runners_up):
+        stations = with_group_values(checkpoint(stations), ["city_id"], "row_id", *aggregates)
+    others = stations.selectExpr(
         "row_id",
         "city_id",
         "months",
         *(f"everyone.{name} - own.{name} AS {name}" for name in terms),
-        "if(row_id = highest.row_id, next_high, highest.high) - if(row_id = lowest.row_id, next_low, lowest.low) AS spread",
+        "if(row_id = highest.row_id, next_high, highest.high) AS top",
+        "if(row_id = lowest.row_id, next_low, lowest.low) AS bottom",
     )
     line = "try_divide(y + try_divide(n * xy - x * y, n * xx - x * x) * (n * satellite_pm25 - x), n)"
     return others.selectExpr("*", "inline(months)").selectExpr(
         "row_id", "month", "city_id", "satellite_pm25", "ground_pm25", "n AS n_train",
-        f"if(n >= {_MIN_PAIRS} AND spread >= {_MIN_SPREAD}, {line}, NULL) AS predicted_pm25",
+        f"if(n >= {_MIN_PAIRS} AND top - bottom >= {_MIN_SPREAD}, {line}, NULL) AS predicted_pm25",
     )

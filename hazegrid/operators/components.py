@@ -7,6 +7,7 @@ passes, and the number of edges never grows.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hazegrid.operators.salting import with_group_values
 from hazegrid.storage import checkpoint
 
 
@@ -16,15 +17,14 @@ def _both_ways(edges: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Point every node's larger neighbours at the smallest node that it knows."""
-    links = _both_ways(edges)
-    smallest = links.groupBy("node").agg(F.expr("least(node, min(neighbour)) AS root"))
-    return links.where("neighbour > node").join(smallest, "node").selectExpr("neighbour AS node", "root")
+    links = with_group_values(_both_ways(edges), ["node"], "neighbour", F.min("neighbour").alias("smallest"))
+    return links.where("neighbour > node").selectExpr("least(node, smallest) AS root", "neighbour AS node")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Point every node and its smaller neighbours at the smallest of those."""
-    smallest = edges.groupBy("node").agg(F.min("root").alias("smallest"))
-    return edges.join(smallest, "node").selectExpr("if(root = smallest, node, root) AS node", "smallest AS root")
+    links = with_group_values(edges, ["node"], "root", F.min("root").alias("smallest"))
+    return links.selectExpr("if(root = smallest, node, root) AS node", "smallest AS root")
 
 
 def _is_forest_of_stars(edges: DataFrame) -> bool:

@@ -5,12 +5,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from hazegrid.functions.formulas import sum_or_zero, weighted_mean
+from hazegrid.operators import salting
 from hazegrid.operators.ordering import running_total
-from hazegrid.storage import snapshot
+from hazegrid.operators.tiles import Tiles
+from hazegrid.storage import checkpoint
 
 CITY_MONTH = ["city_id", "month"]
 
@@ -87,9 +89,11 @@ def reported_versus_exposure_change(gaps: DataFrame, station_months: DataFrame)
     series = station_months.where("reliable").groupBy("city_id", "row_id").agg(
         F.expr("map_from_entries(collect_list(struct(month, ground_pm25))) AS ground")  # one entry per month
     )
+    ends = series.groupBy("city_id").agg(salting.salts("row_id")).join(cities, "city_id")
+    with_ends = salting.join_groups(series, salting.per_salt(ends), ["city_id"], "row_id")
     first, last = F.expr("ground[first_month]"), F.expr("ground[last_month]")
     steady = first.isNotNull() & last.isNotNull()
-    return cities.where("first_month < last_month").join(series, "city_id", "left").groupBy(*cities.columns).agg(
+    return with_ends.where("first_month < last_month").groupBy(*cities.columns).agg(
         F.count_if(steady).alias("n_steady"),
         _reduction_pct(F.avg(F.when(steady, first)), F.avg(F.when(steady, last))).alias("steady_reduction_pct"),
     )
@@ -114,7 +118,7 @@ def quantiles(cells: DataFrame, percents: Sequence[int] = (10, 50, 90)) -> DataF
     )
 
 
-def people_worse_off(samples: DataFrame, cells: DataFrame) -> DataFrame:
+def people_worse_off(samples: DataFrame, tiles: Tiles) -> DataFrame:
     """Add to each station's `satellite_pm25` the number and share of its city's residents who breathe worse air.
 
     Stations are never paired with cells. Both are put on one axis of pollution, and a running sum of people is read
@@ -122,41 +126,53 @@ def people_worse_off(samples: DataFrame, cells: DataFrame) -> DataFrame:
     shuffle, and the sum runs within bands and across their totals, never over a whole city.
     """
     band_key = [*CITY_MONTH, "band"]
-    band = F.floor(F.col("level") / _LEVEL_BAND)
-    stations = samples.where("satellite_pm25 IS NOT NULL").withColumn("level", F.col("satellite_pm25") + _WORSE_BY)
-    stations = snapshot(stations.withColumn("band", band), "station-levels")
-
+    stations = checkpoint(
+        samples.where("satellite_pm25 IS NOT NULL")
+        .withColumn("level", F.col("satellite_pm25") + _WORSE_BY)
+        .withColumn("band", F.floor(F.col("level") / _LEVEL_BAND))
+    )
+    station_bands = (  # bounded by the months and the range of PM2.5
+        stations.groupBy(*CITY_MONTH)
+        .agg(F.collect_set("band").alias("bands"))
+        .groupBy("city_id")
+        .agg(F.expr("map_from_entries(collect_list(struct(month, bands))) AS station_bands"))
+    )
     residents = (
-        cells.where("pm25 IS NOT NULL AND people IS NOT NULL")
-        .selectExpr(*CITY_MONTH, "pm25 AS level", "people")
-        .withColumn("band", band)
-        .join(stations.selectExpr(*band_key, "true AS has_station").distinct(), band_key, "left")
-        .selectExpr(*band_key, "if(has_station, level, NULL) AS level", "people", "false AS is_station")
+        tiles.annotate(station_bands)
+        .cells(inside_only=True)
+        .where("pm25 IS NOT NULL AND people IS NOT NULL")
+        .withColumn("band", F.floor(F.col("pm25") / _LEVEL_BAND))
+        .selectExpr(*band_key, "if(array_contains(station_bands[month], band), pm25, NULL) AS level", "people", "0L AS salt")
     )
     levels = (
-        residents.unionByName(stations.selectExpr(*band_key, "level", "0D AS people", "true AS is_station"))
+        residents.union(stations.selectExpr(*band_key, "level", "0D", salting.salt_bit("row_id")))
         .groupBy(*band_key, "level")
-        .agg(F.sum("people").alias("people"), F.bool_or("is_station").alias("is_station"))
+        .agg(F.sum("people").alias("people"), F.bit_or("salt").alias("salts"))
     )
 
+    # Within each band: the people above each station, and on the band's last row its total.
     down_the_band = Window.partitionBy(*band_key).orderBy(F.desc("level"))
-    higher_in_band = F.coalesce(F.sum("people").over(down_the_band.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    ends_band = F.lead("people").over(down_the_band).isNull()
-    marks = levels.withColumns({
-        "higher_in_band": higher_in_band,
-        "band_people": F.when(ends_band, higher_in_band + F.col("people")),
-    }).where("is_station OR band_people IS NOT NULL")
-
+    marks = checkpoint(
+        levels.withColumn("higher_in_band", _sum_before("people", down_the_band))
+        .withColumn("ends_band", F.lead("people").over(down_the_band).isNull())
+        .where("salts != 0 OR ends_band")
+    )
     down_the_bands = Window.partitionBy(*CITY_MONTH).orderBy(F.desc("band"))
-    marks = snapshot(marks, "level-marks")
-    bands = marks.where("band_people IS NOT NULL").select(
+    all_bands = down_the_bands.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    bands = marks.where("ends_band").withColumn("in_band", F.expr("higher_in_band + people")).select(
         *band_key,
-        F.sum("band_people").over(down_the_bands.rowsBetween(Window.unboundedPreceding, -1)).alias("in_higher_bands"),
-        F.sum("band_people")
-        .over(down_the_bands.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-        .alias("everyone"),
+        _sum_before("in_band", down_the_bands).alias("in_higher_bands"),
+        F.sum("in_band").over(all_bands).alias("everyone"),
     )
-    worse_off = F.col("higher_in_band") + F.coalesce("in_higher_bands", F.lit(0))
-    return stations.join(marks.where("is_station").join(bands, band_key), [*band_key, "level"]).select(
-        *samples.columns, worse_off.alias("people_worse_off"), F.try_divide(worse_off, "everyone").alias("share_worse_off")
+    answers = marks.join(bands, band_key).selectExpr(
+        *band_key,
+        "level",
+        "salts",
+        "higher_in_band + in_higher_bands AS people_worse_off",
+        "try_divide(people_worse_off, everyone) AS share_worse_off",
     )
+    return salting.join_groups(stations, salting.per_salt(answers), [*band_key, "level"], "row_id").drop("level", "band")
+
+
+def _sum_before(column: str, ordered: WindowSpec) -> Column:
+    return F.coalesce(F.sum(column).over(ordered.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))

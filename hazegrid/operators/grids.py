@@ -33,14 +33,24 @@ def task_count(grids: DataFrame) -> int:
 def common_grids(envelopes: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The grid that all of a city's layers share: its envelope's south-west and north-east corners, plus padding.
 
-    Away from the zone's central meridian the other two corners stick out, so a sliver of a large city may be cut off.
-    Raise `padding_cells` where that matters.
+    Away from the zone's central meridian the other two corners stick out, so a sliver of a large city may be cut off,
+    unless `settings.grid_on_all_corners` is set.
     """
-    corners = projection.from_degrees(envelopes, "lon_min", "lat_min", "epsg", into=("west", "south"))
-    corners = projection.from_degrees(corners, "lon_max", "lat_max", "epsg", into=("east", "north"))
+    corners = (
+        envelopes.selectExpr("*", "explode(array(false, true)) AS is_east")
+        .selectExpr("*", "explode(array(false, true)) AS is_north")
+        .where(f"is_east = is_north OR {settings.grid_on_all_corners}")
+    )
+    lon, lat = "if(is_east, lon_max, lon_min)", "if(is_north, lat_max, lat_min)"
+    sides = projection.from_degrees(corners, lon, lat, "epsg").groupBy("city_id", "epsg").agg(
+        F.expr("min(x) FILTER (WHERE NOT is_east) AS west"),
+        F.expr("min(y) FILTER (WHERE NOT is_north) AS south"),
+        F.expr("max(x) FILTER (WHERE is_east) AS east"),
+        F.expr("max(y) FILTER (WHERE is_north) AS north"),
+    )
     size = float(settings.resolution_m)
     padding = size * settings.padding_cells
-    return corners.selectExpr(
+    return sides.selectExpr(
         "city_id",
         "epsg",
         f"west - {padding}D AS x0",

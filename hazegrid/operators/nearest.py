@@ -18,6 +18,9 @@ from hazegrid.operators.ordering import top_rows
 from hazegrid.operators.tiles import cut_at_tiles
 from hazegrid.storage import checkpoint
 
+# A station from `sampling.place`, as a site.
+PLACED_STATION = ["grid.width", "grid.height", "grid_x AS site_x", "grid_y AS site_y", "row_id AS site_order"]
+
 _BOX = ["box_size", "box_col", "box_row"]
 _SPLIT = 4  # children along each side; a power of two, so that boxes nest exactly in floating point
 _SPARE_SITES = 64  # a box is split when its list is this much longer than k
@@ -42,7 +45,7 @@ def _prune(candidates: DataFrame, box: Sequence[str], k: int, inset: float) -> D
     )
     can_win = f"""exists(leaders, leader -> squared * (1 - 1e-12) - leader.squared
                   <= (box_size - {2 * inset}D) * (abs(site_x - leader.x) + abs(site_y - leader.y)))"""
-    return measured.join(leaders, list(box)).where(can_win).drop("squared", "leaders")
+    return measured.join(checkpoint(leaders), list(box)).where(can_win).drop("squared", "leaders")
 
 
 def _shortlists(
@@ -65,6 +68,7 @@ def _shortlists(
         crowded = pending.groupBy(*box).count().where(f"count > {k + _SPARE_SITES} AND box_size > {smallest}D")
         if crowded.isEmpty():
             return reduce(DataFrame.unionByName, settled, pending), len(settled)
+        crowded = checkpoint(crowded)  # as a plain input, adaptive execution can split the joins on a hot box
         settled.append(pending.join(crowded, box, "left_anti"))
         pending = checkpoint(_prune(needed(_split(pending.join(crowded, box, "left_semi"))), box, k, inset))
 
@@ -96,17 +100,17 @@ def candidates_within(points: DataFrame, sites: DataFrame, keys: Sequence[str],
 def sites_near_tiles(layers: DataFrame, sites: DataFrame, keys: Sequence[str], k: int) -> DataFrame:
     """Cover grids with pieces of tiles, each with the array `sites` that holds the k nearest for all of its cells.
 
-    `layers` has one row per value of `keys`, `city_id` among them, with the grid's `width` and `height`. Sites are
-    placed in cells from the grid's top-left corner, at any distance. The array is in `site_order`, and null for a
-    layer without sites. The result fits `Tiles.join`.
+    `layers` has one row per value of `keys`, `city_id` among them. It and the sites have the grid's `width` and
+    `height`. Sites are placed in cells from the grid's top-left corner, at any distance. The array is in `site_order`,
+    and null for a layer without sites. The result fits `Tiles.join`.
     """
     plane = [*keys, "width", "height"]
     whole_grid = f"pow({_SPLIT}, ceil(log({_SPLIT}, greatest(width, height) + 0.5D)))"
-    roots = layers.selectExpr(*plane, f"{whole_grid} AS box_size", "0L AS box_col", "0L AS box_row")
+    listed = sites.selectExpr("*", f"{whole_grid} AS box_size", "0L AS box_col", "0L AS box_row")
     on_grid = "box_col * box_size < width AND box_row * box_size < height"
-    lists, _ = _shortlists(sites.join(roots, list(keys)), plane, k, lambda boxes: boxes.where(on_grid), 1.0, inset=0.5)
+    lists, _ = _shortlists(listed, plane, k, lambda boxes: boxes.where(on_grid), 1.0, inset=0.5)
 
-    site = F.struct("site_order", *(name for name in sites.columns if name not in (*keys, "site_order")))
+    site = F.struct("site_order", *(name for name in sites.columns if name not in (*plane, "site_order")))
     boxes = lists.groupBy(*plane, *_BOX).agg(F.sort_array(F.collect_list(site)).alias("sites"))
     pieces = layers.select(plane).join(boxes, plane, "left").selectExpr(
         *keys,

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from hazegrid.functions import projection
 from hazegrid.functions.flags import in_box
-from hazegrid.operators import nearest, stations
+from hazegrid.operators import nearest, salting, stations
 from hazegrid.operators.components import component_roots
 from hazegrid.settings import DEFAULTS, Box
 from hazegrid.storage import checkpoint
@@ -96,7 +96,10 @@ def site_groups(registry: DataFrame, radius_m: float = SITE_RADIUS_M, box: Box =
     """
     rows = registry.where(in_box(box))
     positions = rows.groupBy("latitude", "longitude").agg(
-        F.min("row_id").alias("position"), F.max("row_id").alias("last_row"), F.count("*").alias("n_rows")
+        F.min("row_id").alias("position"),
+        F.max("row_id").alias("last_row"),
+        F.count("*").alias("n_rows"),
+        salting.salts("row_id"),
     )
     side = 0.999 * radius_m / math.sqrt(2)  # the slack covers the scale difference between neighbouring zones
     square = ["epsg", "square_col", "square_row"]
@@ -105,7 +108,7 @@ def site_groups(registry: DataFrame, radius_m: float = SITE_RADIUS_M, box: Box =
         .selectExpr("*", f"floor(x / {side}D) AS square_col", f"floor(y / {side}D) AS square_row")
         .withColumn("own_zone", F.col("epsg") == projection.utm_epsg(F.col("longitude"), F.col("latitude")))
     )
-    placed = placed.join(placed.groupBy(*square).agg(F.min("position").alias("leader")), square)
+    placed = checkpoint(salting.with_group_values(placed, square, "position", F.min("position").alias("leader")))
 
     seekers = (
         placed.where("own_zone")
@@ -122,10 +125,11 @@ def site_groups(registry: DataFrame, radius_m: float = SITE_RADIUS_M, box: Box =
     members = (
         placed.where("own_zone")
         .join(component_roots(links), F.col("position") == F.col("node"), "left")
-        .selectExpr("latitude", "longitude", "n_rows", "coalesce(root, position) AS group_id")
+        .selectExpr("latitude", "longitude", "n_rows", "salts", "position", "coalesce(root, position) AS group_id")
     )
-    sizes = members.groupBy("group_id").agg(F.sum("n_rows").alias("group_size"), F.count("*").alias("n_positions"))
-    return rows.join(members.join(sizes, "group_id").drop("n_rows"), ["latitude", "longitude"])
+    sizes = [F.sum("n_rows").alias("group_size"), F.count("*").alias("n_positions")]
+    grouped = salting.with_group_values(members, ["group_id"], "position", *sizes).drop("n_rows", "position")
+    return salting.join_groups(rows, salting.per_salt(grouped), ["latitude", "longitude"], "row_id")
 
 
 def assign_folds(usable_stations: DataFrame, groups: DataFrame, n_folds: int = N_FOLDS) -> DataFrame:

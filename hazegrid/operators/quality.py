@@ -7,27 +7,27 @@ from pyspark.sql import functions as F
 
 from hazegrid.functions.flags import FLAG_PREFIX, any_flag
 from hazegrid.functions.formulas import quoted
+from hazegrid.operators import salting
 
 
 def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys that occur more than once, each with its smallest `row_id` as `first_row_id`. Nulls equal each other.
+    """The keys that occur more than once, salted, with their smallest `row_id`. Nulls equal each other.
 
     An aggregate rather than a window: copies collapse before the shuffle, so a key that holds a third of all rows
     costs no more than any other.
     """
-    groups = rows.groupBy(*keys).agg(F.min("row_id").alias("first_row_id"), F.count("*").alias("n_rows"))
-    return groups.where("n_rows > 1").drop("n_rows")
+    groups = rows.groupBy(*keys).agg(
+        F.min("row_id").alias("first_row_id"), F.count("*").alias("n_rows"), salting.salts("row_id")
+    )
+    # The first row itself needs no match, so its salt can go unless a later row may share it.
+    later_salts = f"if(n_rows = bit_count(salts), salts ^ {salting.salt_bit('first_row_id')}, salts)"
+    return salting.per_salt(groups.where("n_rows > 1").withColumn("salts", F.expr(later_salts)).drop("n_rows"))
 
 
-def flag_repeats(rows: DataFrame, repeated: DataFrame, flag: str) -> DataFrame:
+def flag_repeats(rows: DataFrame, keys: Sequence[str], repeated: DataFrame, flag: str) -> DataFrame:
     """Add `flag`: whether an earlier row has the same key. `repeated` comes from `repeated_keys`."""
-    keys = {key: f"_repeated_{key}" for key in repeated.columns if key != "first_row_id"}
-    same_key = [F.col(key).eqNullSafe(F.col(other)) for key, other in keys.items()]
-    return (
-        rows.join(repeated.withColumnsRenamed(keys), same_key, "left")
-        .withColumn(flag, F.expr("coalesce(row_id > first_row_id, false)"))
-        .drop("first_row_id", *keys.values())
-    )
+    with_first = salting.join_groups(rows, repeated, keys, "row_id")
+    return with_first.withColumn(flag, F.expr("coalesce(row_id > first_row_id, false)")).drop("first_row_id")
 
 
 def unflagged_firsts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

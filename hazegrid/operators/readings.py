@@ -27,17 +27,17 @@ def measures_pm25() -> Column:
     return is_pm25(F.col("parameter")) | ~flags.has_column("parameter")
 
 
-def convert_types(raw: DataFrame) -> DataFrame:
+def convert_types(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Parse the numbers and times of a standardised archive, of any pollutant."""
     typed = {name: parse_number(F.col(name).cast("string")) for name in ("latitude", "longitude", "value")}
     if raw.schema["date"].dataType != TimestampType():
-        typed["date"] = parse_timestamp(F.col("date").cast("string"))
+        typed["date"] = parse_timestamp(F.col("date").cast("string"), settings.time_formats)
     return raw.withColumns({**typed, "source": F.lit(SOURCE)})
 
 
-def parse(raw: DataFrame) -> DataFrame:
+def parse(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The typed PM2.5 rows of a standardised archive."""
-    return convert_types(raw.where(measures_pm25()))
+    return convert_types(raw.where(measures_pm25()), settings)
 
 
 def with_calendar(readings: DataFrame) -> DataFrame:
@@ -69,7 +69,7 @@ def validate(
     if earlier is not None:
         seen = seen.unionByName(earlier.select(seen.columns))
     repeated = snapshot(quality.repeated_keys(seen, key), "repeated-readings")
-    flagged = quality.flag_repeats(check_rows(readings, settings), repeated, "_flag_duplicate")
+    flagged = quality.flag_repeats(check_rows(readings, settings), key, repeated, "_flag_duplicate")
     return flagged.withColumn("_flag_duplicate", F.col("_flag_duplicate") & flags.has_any_column(MEASUREMENT_KEY))
 
 

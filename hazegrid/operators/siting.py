@@ -11,7 +11,7 @@ from hazegrid.functions.formulas import sum_or_zero, weighted_mean
 from hazegrid.operators import grids, nearest
 from hazegrid.operators.ordering import top_rows
 from hazegrid.operators.sampling import CELL_KEY
-from hazegrid.operators.tiles import TILE_KEY, Tiles
+from hazegrid.operators.tiles import TILE_KEY, Tiles, tile_key
 from hazegrid.storage import snapshot
 
 _MIN_IMPROVEMENT = 1e-6  # µg/m³; also the precision to which candidates are ranked
@@ -19,7 +19,7 @@ _MIN_IMPROVEMENT = 1e-6  # µg/m³; also the precision to which candidates are r
 
 def coverage(population: Tiles, monitors: DataFrame) -> DataFrame:
     """Per city, how far its residents live from the nearest of its own `monitors`, which are placed on its grid."""
-    sites = monitors.selectExpr("city_id", "grid_x AS site_x", "grid_y AS site_y", "row_id AS site_order")
+    sites = monitors.selectExpr("city_id", *nearest.PLACED_STATION)
     cells = population.join(nearest.sites_near_tiles(population.grids, sites, ["city_id"], k=1)).cells()
     squared = "pow(site.site_x - col_idx - 0.5D, 2) + pow(site.site_y - row_idx - 0.5D, 2)"
     distance = f"if(people IS NULL, NULL, cell_size * sqrt(array_min(transform(sites, site -> {squared}))))"
@@ -44,14 +44,19 @@ class Network:
     candidates: DataFrame  # inhabited cells with a level_pm25 and no monitor
 
     @classmethod
-    def assess(cls, cells: DataFrame, stations: DataFrame) -> Self:
-        """Build it from `Tiles.cells` with monthly `pm25` and `people`, and from stations with their cell."""
-        # Grouping by the tile as well keeps the months of a cell together without a shuffle.
-        levels = cells.where("pm25 IS NOT NULL").groupBy(*TILE_KEY, "row_idx", "col_idx").agg(
-            F.avg("pm25").alias("level_pm25"), F.max("people").alias("people")
+    def assess(cls, tiles: Tiles, stations: DataFrame) -> Self:
+        """Build it from tiles with monthly `pm25` and `people`, and from stations with their cell."""
+        cell = "struct(row_idx, col_idx)"
+        occupied = stations.where("row_idx IS NOT NULL").groupBy(*CELL_KEY).count()
+        per_tile = occupied.groupBy(*tile_key()).agg(F.expr(f"map_from_entries(collect_list(({cell}, count))) AS sites"))
+        levels = (
+            tiles.join(per_tile, "left")
+            .cells(inside_only=True)
+            .where("pm25 IS NOT NULL")
+            .groupBy(*TILE_KEY, "row_idx", "col_idx")  # by the tile as well, so that cells aren't shuffled
+            .agg(*map(F.expr, ["avg(pm25) AS level_pm25", "max(people) AS people", f"max(sites[{cell}]) AS n_sites"]))
         )
-        occupied = snapshot(stations.groupBy(*CELL_KEY).agg(F.count("*").alias("n_sites")), "occupied-cells")
-        levels = snapshot(levels.join(occupied, CELL_KEY, "left").drop("tile_col"), "levels")
+        levels = snapshot(levels.drop("tile_col"), "levels")
         cities = levels.groupBy("city_id").agg(
             F.max("tile_row").alias("last_tile_row"),
             weighted_mean("level_pm25", "people").alias("target_pm25"),
@@ -68,7 +73,7 @@ class Network:
 
         A city's state is repeated for each of its rows of tiles, which salts the join in proportion to the city's size.
         """
-        salted = cities.selectExpr(*self.cities.columns, "explode(sequence(0, last_tile_row)) AS tile_row")
+        salted = cities.selectExpr("*", "explode(sequence(0, last_tile_row)) AS tile_row")
         with_state = self.candidates.join(salted, ["city_id", "tile_row"])
         return with_state.withColumn("network_pm25", F.expr("(level_sum + level_pm25) / (n_sites + 1)"))
 
@@ -87,21 +92,25 @@ class Network:
         """
         gap = "coalesce(abs(target_pm25 - try_divide(level_sum, n_sites)), double('infinity'))"
         unsatisfied = f"{gap} > {tolerance}D * target_pm25"
-        state = self.cities.columns
-        cities, steps = self.cities.where(unsatisfied), []
+        cities = self.cities.where(unsatisfied).withColumn("taken", F.expr("cast(array() AS ARRAY<BIGINT>)"))
+        state, steps, cell = cities.columns, [], "shiftleft(bigint(row_idx), 32) + col_idx"
         for step in range(1, budget + 1):
-            scored = self._scored(cities)
-            if steps:
-                scored = scored.join(reduce(DataFrame.union, steps), CELL_KEY, "left_anti")
             chosen = (
-                scored.groupBy(*state)
+                self._scored(cities)
+                .where(f"NOT array_contains(taken, {cell})")
+                .groupBy(*state)
                 .agg(F.min(F.struct(*_preference(), "level_pm25", "network_pm25")).alias("best"))
                 .select(*state, "best.*")
                 .where(f"{gap} - abs(target_pm25 - network_pm25) > {_MIN_IMPROVEMENT}")
-                .withColumns({"n_sites": F.expr("n_sites + 1"), "level_sum": F.expr("level_sum + level_pm25")})
             )
-            steps.append(snapshot(chosen.withColumn("step", F.lit(step)), "placement-step"))
-            cities = steps[-1].where(unsatisfied)
+            advanced = chosen.withColumns({
+                "step": F.lit(step),
+                "n_sites": F.expr("n_sites + 1"),
+                "level_sum": F.expr("level_sum + level_pm25"),
+                "taken": F.expr(f"array_append(taken, {cell})"),
+            })
+            steps.append(snapshot(advanced, "placement-step"))
+            cities = steps[-1].where(unsatisfied).select(state)
             if cities.isEmpty():
                 break
         return reduce(DataFrame.union, steps).select(

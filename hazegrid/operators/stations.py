@@ -32,9 +32,10 @@ def validate(stations: DataFrame, settings: Settings = DEFAULTS, within: Sequenc
         "_flag_missing_coords": flags.missing(_POSITION),
         "_flag_out_of_bbox": ~flags.in_box(settings.valid_box),
     })
-    for flag, key in (("_flag_duplicate_station", ["station_id"]), ("_flag_duplicate_location", _POSITION)):
-        flagged = quality.flag_repeats(flagged, quality.repeated_keys(stations, [*within, *key]), flag)
-        flagged = flagged.withColumn(flag, F.col(flag) & flags.has_any_column(key))
+    for flag, compared in (("_flag_duplicate_station", ["station_id"]), ("_flag_duplicate_location", _POSITION)):
+        key = [*within, *compared]
+        flagged = quality.flag_repeats(flagged, key, quality.repeated_keys(stations, key), flag)
+        flagged = flagged.withColumn(flag, F.col(flag) & flags.has_any_column(compared))
     return flagged
 
 

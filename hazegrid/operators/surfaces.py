@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 from hazegrid.operators import nearest
 from hazegrid.operators.sampling import LAYER_CELL_KEY
-from hazegrid.operators.tiles import EXTENT, TILE, TILE_KEY, Tiles
+from hazegrid.operators.tiles import EXTENT, TILE_KEY, Tiles, cut_at_tiles
 from hazegrid.session import ship_to_executors
+from hazegrid.storage import checkpoint
+
+_STRIP = 8  # rows of cells
 
 
 def inverse_distance(city: Tiles, inputs: DataFrame, radius_m: float = 5000.0) -> DataFrame:
@@ -24,19 +27,30 @@ def inverse_distance(city: Tiles, inputs: DataFrame, radius_m: float = 5000.0) -
         .groupBy(*position)
         .agg(F.collect_list(F.struct("month", "n_stations", "total")).alias("months"))
     )
-    for index, axis, size in (("tile_row", "grid_y", "grid.height"), ("tile_col", "grid_x", "grid.width")):
-        first = f"greatest(0, floor(({axis} - {radius_m}D / grid.cell_size) / {TILE}))"
-        last = f"floor(least({size} - 1, {axis} + {radius_m}D / grid.cell_size) / {TILE})"
-        sites = sites.where(f"{first} <= {last}").selectExpr("*", f"explode(sequence(int({first}), int({last}))) AS {index}")
+    reach = f"{radius_m}D / grid.cell_size"
+    within_reach = checkpoint(sites).selectExpr(
+        "* EXCEPT (grid)",
+        f"int(least(grid.height, greatest(0, floor(grid_y - {reach})))) AS row_from",
+        f"int(greatest(-1, least(grid.height - 1, floor(grid_y + {reach})))) AS row_to",
+        f"int(least(grid.width, greatest(0, floor(grid_x - {reach})))) AS col_from",
+        f"int(greatest(-1, least(grid.width - 1, floor(grid_x + {reach})))) AS col_to",
+    )
+    # A tile among very many stations is much work, so each strip of its rows is a share of its own.
+    strips = (
+        cut_at_tiles(within_reach.where("row_from <= row_to AND col_from <= col_to"))
+        .withColumn("share", F.expr(f"explode(sequence(int(row_from div {_STRIP}), int(row_to div {_STRIP})))"))
+        .withColumn("row_from", F.expr(f"greatest(row_from, share * {_STRIP})"))
+        .withColumn("row_to", F.expr(f"least(row_to, share * {_STRIP} + {_STRIP - 1})"))
+    )
 
     east, south = "(grid_x - col_idx - 0.5D) * cell_size", "(grid_y - row_idx - 0.5D) * cell_size"
     return (
-        city.join(sites.drop("grid"))
+        city.join(strips)
         .cells(inside_only=True)
         .selectExpr("*", f"{east} * {east} + {south} * {south} AS squared")
         .where(F.col("squared") <= radius_m**2)
         .selectExpr("*", "1 / greatest(1D, squared) AS weight", "inline(months)")
-        .groupBy(*TILE_KEY, "month", "row_idx", "col_idx")  # by the tile as well, so that cells aren't shuffled
+        .groupBy(*TILE_KEY, "share", "month", "row_idx", "col_idx")  # by the share, so that cells aren't shuffled
         .agg(F.sum("n_stations").alias("n_stations"), F.expr("sum(weight * total) / sum(weight * n_stations) AS pm25"))
         .select(*LAYER_CELL_KEY, "n_stations", "pm25")
     )
@@ -62,10 +76,7 @@ def krige_residuals(
     def estimate(pieces: pd.DataFrame) -> pd.Series:
         return pd.Series([_krige_piece(piece, neighbours, range_m, nugget) for piece in pieces.itertuples()], dtype=object)
 
-    sites = pairs.selectExpr(
-        "city_id", "month", "row_id AS site_order", "grid_x AS site_x", "grid_y AS site_y",
-        "ground_pm25 - satellite_pm25 AS residual",
-    )
+    sites = pairs.selectExpr("city_id", "month", *nearest.PLACED_STATION, "ground_pm25 - satellite_pm25 AS residual")
     pieces = nearest.sites_near_tiles(layers.join(satellite.grids, "city_id"), sites, ["city_id", "month"], neighbours)
     site_columns = [F.col("sites")[name].alias(name) for name in ("site_x", "site_y", "residual")]
     at = "(row_idx - row_from) * (col_to - col_from + 1) + col_idx - col_from"

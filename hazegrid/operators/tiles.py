@@ -22,6 +22,7 @@ from hazegrid.functions.projection import METRES_PER_DEGREE, WGS84
 from hazegrid.operators import masks
 from hazegrid.operators.grids import CENTRE_X, CENTRE_Y, GRID, task_count
 from hazegrid.operators.rasters import SEGMENT, Raster
+from hazegrid.operators.salting import with_group_values
 from hazegrid.storage import checkpoint
 
 TILE = masks.WORD  # cells a side, so that one row of a tile is one word of a mask
@@ -32,6 +33,7 @@ EXTENT = ["row_from", "row_to", "col_from", "col_to"]  # the cells that a tile r
 # more ground than this, which bounds how far its edges bend in the source's projection.
 _PIECE_SOURCE_CELLS = 256
 _PIECE_METRES = 50_000
+_WARDS_PER_SHARE = 32
 
 _INSIDE = f"getbit(word, col_idx & {TILE - 1}) = 1"
 
@@ -42,6 +44,11 @@ def tile_of(index: str) -> str:
     return f"int(floor({index} * {1 / TILE}D))"
 
 
+def tile_key() -> list[Column | str]:
+    """The key of the tile that holds a cell."""
+    return ["city_id", *(F.expr(tile_of(f"{axis}_idx")).alias(f"tile_{axis}") for axis in ("row", "col"))]
+
+
 def cut_at_tiles(extents: DataFrame) -> DataFrame:
     """Cut rectangles of cells at the tile borders, and add each piece's `tile_row` and `tile_col`."""
     return (
@@ -121,8 +128,19 @@ class Tiles:
             .agg(F.expr("map_from_entries(collect_list(struct(row_idx, bits))) AS mask"))  # one entry per row of cells
         )
 
+    def ward_masks(self, words: DataFrame) -> DataFrame:
+        """One mask per tile and feature. The features of a tile that has many are dealt into shares."""
+        per_ward = checkpoint(self.mask(words, by=["feature_id"]))
+        shares = F.expr(f"ceil(count(*) / {_WARDS_PER_SHARE}) AS n_shares")
+        counted = with_group_values(per_ward, TILE_KEY, "feature_id", shares)
+        return counted.selectExpr("* EXCEPT (n_shares)", "pmod(hash(feature_id), n_shares) AS share")
+
     def join(self, table: DataFrame, how: str = "inner") -> Self:
-        """Attach a table keyed by tile. If its rows have an extent of their own, only the common cells remain."""
+        """Attach a table keyed by tile. If its rows have an extent of their own, only the common cells remain.
+
+        A table with very many rows for one tile should have a `share` column and come last: each share of a tile is
+        then expanded in a task of its own.
+        """
         return replace(self, joins=(*self.joins, (table, how)))
 
     def annotate(self, per_city: DataFrame) -> Self:
@@ -160,7 +178,7 @@ class Tiles:
         """Like `cells`, but only for the distinct `city_id`, `row_idx` and `col_idx` in `wanted`."""
         per_tile = (
             wanted.where("row_idx IS NOT NULL")
-            .groupBy("city_id", *(F.expr(tile_of(f"{axis}_idx")).alias(f"tile_{axis}") for axis in ("row", "col")))
+            .groupBy(*tile_key())
             .agg(F.expr("collect_set(struct(row_idx, col_idx)) AS wanted"))  # at most the cells of one tile
         )
         cells = self.join(per_tile)._rows().selectExpr("* EXCEPT (wanted)", "inline(wanted)")
@@ -171,12 +189,18 @@ class Tiles:
         return cut_at_tiles(grids).repartition(self.tasks, *TILE_KEY)
 
     def _rows(self) -> DataFrame:
+        def joined(rows: DataFrame, table: DataFrame, key: list[str], how: str) -> DataFrame:
+            # Size estimates ignore `explode`, so without the hint a large table of tiles could be broadcast.
+            return rows.join(table.repartition(self.tasks, *key).hint("merge"), key, how)
+
         rows = self._cut(self.grids)
         for table, how in self.joins:
+            key = TILE_KEY
+            if "share" in table.columns:
+                key = [*TILE_KEY, "share"]
+                rows = joined(rows, table.select(key).distinct(), TILE_KEY, how).repartition(self.tasks, *key)
             other = {name: f"other_{name}" for name in EXTENT if name in table.columns}
-            # Size estimates ignore `explode`, so without the hint a large table of tiles could be broadcast.
-            table = table.withColumnsRenamed(other).repartition(self.tasks, *TILE_KEY).hint("merge")
-            rows = rows.join(table, TILE_KEY, how)
+            rows = joined(rows, table.withColumnsRenamed(other), key, how)
             if other:
                 common = [f"{'greatest' if 'from' in end else 'least'}({end}, {other[end]}) AS {end}" for end in EXTENT]
                 rows = rows.selectExpr(f"* EXCEPT ({', '.join([*other, *other.values()])})", *common)

@@ -9,9 +9,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from hazegrid.functions.calendar import utc_month
-from hazegrid.operators import cubes, grids, proximity, sampling, station_months
+from hazegrid.operators import cubes, grids, proximity, salting, sampling, station_months
 from hazegrid.operators.sampling import CELL_KEY, LAYER_CELL_KEY
-from hazegrid.plans import ingestion
+from hazegrid.plans import ingestion, stage_status
 from hazegrid.plans.inputs import RawInputs, StoredInputs
 from hazegrid.plans.study import Study
 from hazegrid.session import run_together
@@ -38,7 +38,9 @@ def run_alignment(
     spark: SparkSession, boundary_path: str, interim_dir: str, output_dir: str, report_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Run the second stage from the validated tables in `interim_dir` and a Parquet table of boundaries."""
-    ingestion.require_success(spark, interim_dir)
+    if stage_status.was_begun(spark, interim_dir):  # a failed source's table may be left over from an older run
+        if failed := stage_status.read(spark, interim_dir).where("status = 'failed'").first():
+            raise RuntimeError(f"The ingestion stage could not load {failed.source}. {failed.reason}")
     boundary_rows = spark.read.parquet(require(spark, boundary_path, "the boundary table"))
     return store_alignment(Study(StoredInputs(interim_dir, boundary_rows, settings)), output_dir, report_dir)
 
@@ -76,7 +78,7 @@ def _store_summary(study: Study, report_dir: str) -> DataFrame:
     summary = station_months.summarise(
         study.crop_windows,
         months,
-        study.inputs.population.cells("people"),
+        study.inputs.population_cells,
         tiles.cells(inside_only=True),
         stations,
         means,
@@ -142,11 +144,13 @@ def sample_satellite_at_readings(spark: SparkSession, data_dir: str, settings: S
     dated = inputs.usable_readings.withColumn("month", utc_month("date")).select("row_id", "location_id", "value", *spot)
     readings, tiles = run_together(spark, lambda: snapshot(dated, "usable-readings"), lambda: study.satellite_tiles)
 
-    spots = sampling.containing_city(readings.select(spot).distinct(), study.envelopes)
+    spots = sampling.containing_city(readings.groupBy(*spot).agg(salting.salts("row_id")), study.envelopes)
     located = checkpoint(sampling.with_cell(sampling.place(spots, study.clipped_grids, "left")))
     values = sampling.sample(located, tiles.cells_at(located), "pm25", "satellite_pm25")
-    answers = snapshot(values.select(*spot, "city_id", "satellite_pm25"), "position-values")
-    return readings.join(answers, spot, "left").select("row_id", "location_id", "month", "value", "city_id", "satellite_pm25")
+    answers = snapshot(salting.per_salt(values.select(*spot, "salts", "city_id", "satellite_pm25")), "position-values")
+    return salting.join_groups(readings, answers, spot, "row_id").select(
+        "row_id", "location_id", "month", "value", "city_id", "satellite_pm25"
+    )
 
 
 def station_months_by_proximity(

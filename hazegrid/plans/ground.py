@@ -8,15 +8,19 @@ from hazegrid.settings import DEFAULTS, Settings
 from hazegrid.sources import tables
 
 
-def parse_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+def _parsed(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
+    return RawInputs(spark, data_dir, settings).parsed_readings
+
+
+def parse_readings(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The archive's PM2.5 rows with numbers and times parsed, and their UTC day and month."""
-    dated = readings.with_calendar(RawInputs(spark, data_dir).parsed_readings)
+    dated = readings.with_calendar(_parsed(spark, data_dir, settings))
     return dated.select("row_id", *readings.COLUMNS, "day", "month", "days_in_month")
 
 
 def usable_readings(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The PM2.5 readings on which validation sets no flag."""
-    validated = readings.validate(RawInputs(spark, data_dir).parsed_readings, settings)
+    validated = readings.validate(_parsed(spark, data_dir, settings), settings)
     return quality.drop_flagged(validated).select("row_id", *readings.COLUMNS)
 
 
@@ -44,7 +48,7 @@ def monthly_station_means(
 
 def monthly_completeness(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """On what share of each month's days a location reported, and whether that is under the threshold."""
-    return monthly.completeness(RawInputs(spark, data_dir).parsed_readings, settings.min_completeness)
+    return monthly.completeness(_parsed(spark, data_dir, settings), settings.min_completeness)
 
 
 def discarded_readings_by_reason(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -54,12 +58,12 @@ def discarded_readings_by_reason(spark: SparkSession, data_dir: str, settings: S
 
 def flagged_row_sensitivity(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How monthly means and their reliability change when flagged readings are kept."""
-    return archive_audit.flagged_row_sensitivity(RawInputs(spark, data_dir).parsed_readings, settings)
+    return archive_audit.flagged_row_sensitivity(_parsed(spark, data_dir, settings), settings)
 
 
 def conflicting_duplicates(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Measurements that were sent again with another value, and whether keeping the first loses a good one."""
-    return archive_audit.conflicting_duplicates(RawInputs(spark, data_dir).parsed_readings, settings)
+    return archive_audit.conflicting_duplicates(_parsed(spark, data_dir, settings), settings)
 
 
 def reporting_outages(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -78,9 +82,9 @@ def approx_reading_quantiles(spark: SparkSession, data_dir: str, settings: Setti
     return archive_audit.monthly_quantiles(RawInputs(spark, data_dir, settings).usable_readings)
 
 
-def approx_network_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_network_activity(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """About how many locations and location-days reported, per month and overall."""
-    return archive_audit.network_activity(RawInputs(spark, data_dir).parsed_readings)
+    return archive_audit.network_activity(_parsed(spark, data_dir, settings))
 
 
 def match_locations_to_stations(

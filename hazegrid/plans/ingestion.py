@@ -7,15 +7,17 @@ import logging
 from collections.abc import Callable
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from hazegrid.operators import cubes, quality, rasters, readings, reports, stations
+from hazegrid.plans import stage_status
 from hazegrid.plans.inputs import RawInputs
 from hazegrid.session import run_together
 from hazegrid.settings import DEFAULTS, Settings
 from hazegrid.sources import tabular
-from hazegrid.storage import is_complete, new_folder, save, snapshot
+from hazegrid.storage import new_folder, save, snapshot
 
 log = logging.getLogger(__name__)
 
@@ -105,6 +107,7 @@ def ingest_and_validate(
     inputs = RawInputs(spark, data_dir, settings)
     interim_dir = interim_dir or new_folder(spark, "interim")
     report_dir = report_dir or new_folder(spark, "reports")
+    stage_status.begin(spark, interim_dir)
     stored, errors = {}, {}
 
     def ingest(source: str) -> None:
@@ -115,21 +118,14 @@ def ingest_and_validate(
             errors[source] = f"{type(error).__name__}: {error}"
 
     run_together(spark, *(partial(ingest, source) for source in STORE_STEPS))
-    status = [(source, "failed" if source in errors else "ok", errors.get(source)) for source in STORE_STEPS]
-    status_table = spark.createDataFrame(status, "source STRING, status STRING, reason STRING")
-    save(status_table.coalesce(1), f"{interim_dir}/source_status")
+    reasons = pa.table({"source": list(STORE_STEPS), "reason": pa.array(map(errors.get, STORE_STEPS), pa.string())})
+    status = spark.createDataFrame(reasons).withColumn("status", F.expr("if(reason IS NULL, 'ok', 'failed')"))
+    stage_status.finish(status.coalesce(1), interim_dir)
     if not stored:
         raise RuntimeError(f"No source could be loaded from {data_dir}: {errors}")
     return reports.key_concerns(_save_report(stored, report_dir, settings))
 
 
-def require_success(spark: SparkSession, interim_dir: str) -> None:
-    """Fail if the last whole run of this stage lost a source, whose stored table may then be an older one."""
-    if is_complete(spark, f"{interim_dir}/source_status"):
-        for row in spark.read.parquet(f"{interim_dir}/source_status").where("status = 'failed'").take(1):
-            raise RuntimeError(f"The ingestion stage could not load {row.source}. {row.reason}")
-
-
 def quality_report(
     spark: SparkSession, data_dir: str, report_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -160,7 +156,11 @@ def satellite_profile(spark: SparkSession, data_dir: str, settings: Settings = D
 
 def population_profile(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Per city, the raster's nodata and out-of-range shares, and its total as a check against the census."""
-    return rasters.profile(RawInputs(spark, data_dir, settings).population_cells, "people", ["city_id"]).selectExpr(
+    inputs = RawInputs(spark, data_dir, settings)
+    profiles = rasters.profile(inputs.population_cells, "people", ["city_id"])
+    zero_if_empty = [name for name in profiles.columns if name not in ("min", "max")]
+    every_raster = inputs.grids_of("population").join(profiles, "city_id", "left").fillna(0, zero_if_empty)
+    return every_raster.selectExpr(
         "city_id", "n_cells", "n_missing AS n_nodata", "pct_missing AS pct_nodata", "n_out_of_range",
         "pct_out_of_range", "min AS min_people", "max AS max_people", "total AS total_population_sum",
     )
@@ -175,6 +175,6 @@ def ingest_csv_archive(
     repeats came first; it is stored as `row_id`, so the alignment stage can start from this table.
     """
     records = tabular.read_csv_archive(spark, archive_path).withColumnRenamed("line", "row_id")
-    parsed = snapshot(readings.parse(records), "archive")  # validation reads it twice, and Parquet is the cheaper read
+    parsed = snapshot(readings.parse(records, settings), "archive")  # validation reads it twice
     stored = _store(readings.validate(parsed, settings), interim_dir, "readings")
     return stored.select(F.col("row_id").alias("line"), *readings.COLUMNS, *readings.FLAGS)

@@ -49,17 +49,13 @@ class Inputs(ABC):
 
     @property
     @abstractmethod
-    def satellite(self) -> Raster:
-        """The masked monthly PM2.5 layers."""
+    def population_cells(self) -> DataFrame:
+        """Every cell of the population rasters, masked."""
 
     @property
     @abstractmethod
     def population(self) -> Raster:
-        """The masked population counts."""
-
-
-class _CubeInputs(Inputs):
-    """Inputs whose satellite data is a table of cubes."""
+        """The same, packed for resampling."""
 
     @property
     @abstractmethod
@@ -76,7 +72,7 @@ class _CubeInputs(Inputs):
         return replace(cube, grids=checkpoint(cube.grids))
 
 
-class RawInputs(_CubeInputs):
+class RawInputs(Inputs):
     """The national tables in `data_dir`, validated on the fly."""
 
     def __init__(self, spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> None:
@@ -96,7 +92,7 @@ class RawInputs(_CubeInputs):
 
     @once
     def parsed_readings(self) -> DataFrame:
-        return readings.parse(tables.read_readings(self.spark, self.data_dir))
+        return readings.parse(tables.read_readings(self.spark, self.data_dir), self.settings)
 
     @once
     def usable_readings(self) -> DataFrame:
@@ -136,7 +132,7 @@ class RawInputs(_CubeInputs):
         return Raster(self.grids_of("land_use"), rasters.split_strips(self.table("land_use_strips"), "classes"))
 
 
-class StoredInputs(_CubeInputs):
+class StoredInputs(Inputs):
     """The tables that the first stage wrote to `interim_dir`, and boundary rows with `crs` and `geojson` text."""
 
     def __init__(self, interim_dir: str, boundary_rows: DataFrame, settings: Settings = DEFAULTS) -> None:
@@ -166,7 +162,11 @@ class StoredInputs(_CubeInputs):
     def satellite_cells(self) -> DataFrame:
         return self.table("satellite_cells")
 
+    @once
+    def population_cells(self) -> DataFrame:
+        return self.table("population_cells")
+
     @once
     def population(self) -> Raster:
-        segments = rasters.pack(self.table("population_cells").where("people IS NOT NULL"), "people")
+        segments = rasters.pack(self.population_cells.where("people IS NOT NULL"), "people")
         return Raster(self.table("population_grids"), segments).checkpoint()

@@ -61,7 +61,7 @@ def approx_exposure_quantiles(spark: SparkSession, data_dir: str, settings: Sett
 def station_siting_percentile(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """For each monitor and month, the share of its city's residents who breathe worse air than its site."""
     samples, tiles = Study.from_tables(spark, data_dir, settings).together("satellite_samples", "exposure_tiles")
-    return exposure.people_worse_off(samples.select(SAMPLE_COLUMNS), tiles.cells(inside_only=True))
+    return exposure.people_worse_off(samples.select(SAMPLE_COLUMNS), tiles)
 
 
 def monitor_coverage(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -81,8 +81,7 @@ def ground_surface_idw(
 
 
 def _network(study: Study) -> siting.Network:
-    tiles, stations = study.together("exposure_tiles", "stations")
-    return siting.Network.assess(tiles.cells(inside_only=True), stations)
+    return siting.Network.assess(*study.together("exposure_tiles", "stations"))
 
 
 def next_monitor_sites(

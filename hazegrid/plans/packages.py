@@ -14,6 +14,7 @@ from hazegrid.functions.flags import ABSENT_COLUMNS
 from hazegrid.functions.projection import WGS84
 from hazegrid.operators import cubes, monthly, quality, rasters, readings, reports, stations
 from hazegrid.operators.rasters import GEOREFERENCE, Raster
+from hazegrid.plans import stage_status
 from hazegrid.plans.alignment import store_alignment
 from hazegrid.plans.inputs import StoredInputs, once
 from hazegrid.plans.study import Study
@@ -22,7 +23,7 @@ from hazegrid.settings import DEFAULTS, Settings
 from hazegrid.sources.files import FILE_KEY, Scan
 from hazegrid.sources.headers import TableLayout
 from hazegrid.sources.packages import DEFAULT_LAYOUT, Delivery, PackageLayout
-from hazegrid.storage import checkpoint, is_complete, require, save, snapshot
+from hazegrid.storage import checkpoint, save, snapshot
 
 log = logging.getLogger(__name__)
 
@@ -43,6 +44,7 @@ def ingest_packages(
     Every table is replaced as a whole, and `interim_dir/source_status` comes last, so it marks a finished stage.
     """
     delivery = Delivery(spark, raw_dir, layout)
+    stage_status.begin(spark, interim_dir)
     loader = _Loader(delivery, interim_dir, settings)
     steps = {
         stations.SOURCE: loader.stations,
@@ -61,7 +63,7 @@ def ingest_packages(
     counted = status.join(counts, ["package", "source"], "left").withColumns({
         name: F.expr(f"if(status = 'ok', coalesce({name}, 0), NULL)") for name in ("n_records", "n_flags")
     })
-    return save(counted, f"{interim_dir}/source_status").select("package", "source", "status", "n_records", "n_flags")
+    return stage_status.finish(counted, interim_dir).select("package", "source", "status", "n_records", "n_flags")
 
 
 class _Loader:
@@ -77,7 +79,7 @@ class _Loader:
         return self._table(self.delivery.stations(), stations.validate, self.delivery.layout.station_columns, "stations")
 
     def readings(self) -> Scan:
-        scan = self.delivery.readings(self.delivery.preferred_archives())
+        scan = self.delivery.readings(self.delivery.preferred_archives(), self.settings)
         return self._table(scan, readings.validate, self.delivery.layout.reading_columns, "readings")
 
     def satellite(self) -> Scan:
@@ -156,8 +158,7 @@ def align_packages(
     Writes what `run_alignment` writes, with the package's name as `city_id`. Packages that can't be aligned are listed
     in `report_dir/skipped_packages` with their reasons.
     """
-    status = spark.read.parquet(require(spark, f"{interim_dir}/source_status", "the result of the ingestion stage"))
-    source_problems = status.selectExpr(
+    source_problems = stage_status.read(spark, interim_dir).selectExpr(
         "package",
         f"""source || ' ' || CASE WHEN status != 'ok' THEN concat_ws(': ', status, reason)
                                  WHEN obstacle IS NOT NULL THEN 'unusable: ' || obstacle
@@ -193,7 +194,7 @@ def packages_to_station_months(
 ) -> DataFrame:
     """Run both stages below `work_dir`. With `resume`, a first stage that has already finished isn't run again."""
     interim_dir, report_dir = f"{work_dir}/interim", f"{work_dir}/reports"
-    if resume and is_complete(spark, f"{interim_dir}/source_status"):
+    if resume and stage_status.is_finished(spark, interim_dir):
         log.info("Resuming from the ingested data in %s.", interim_dir)
     else:
         ingest_packages(spark, raw_dir, interim_dir, report_dir, layout, settings)

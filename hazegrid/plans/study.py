@@ -136,7 +136,7 @@ class Study:
 
     @once
     def ward_masks(self) -> DataFrame:
-        return checkpoint(self.clipped_tiles.mask(self.mask_words, by=["feature_id"]))
+        return checkpoint(self.clipped_tiles.ward_masks(self.mask_words))
 
     @once
     def ward_tiles(self) -> Tiles:

@@ -22,9 +22,11 @@ class Settings:
     valid_box: Box = Box(lat_min=6.0, lat_max=37.5, lon_min=68.0, lon_max=97.5)
     pm25_range: Range = (0.0, 1000.0)  # µg/m³
     population_range: Range = (0.0, 50_000.0)  # people per source cell
+    time_formats: tuple[str, ...] = ()  # Spark datetime patterns for times that aren't ISO, read as UTC
     min_completeness: float = 0.5  # share of a month's days that makes its mean reliable
     resolution_m: float = 100.0  # cell size of the city grids
     padding_cells: int = 2  # margin around a boundary's envelope
+    grid_on_all_corners: bool = False  # fit grids around all four corners of the envelope, not just two
     low_match_share: float = 0.5  # a city is marked when fewer of its station-months have a ground value
 
     def __post_init__(self) -> None:

@@ -54,7 +54,7 @@ def start_validation(feed: DataFrame, store_dir: str, settings: Settings = DEFAU
     path = f"{store_dir}/readings"
 
     def append(raw: DataFrame, batch: int) -> None:
-        parsed = snapshot(readings.parse(raw).withColumn("month", utc_month("date")), "batch")
+        parsed = snapshot(readings.parse(raw, settings).withColumn("month", utc_month("date")), "batch")
         months = [row.month for row in parsed.select("month").distinct().collect()]  # bounded by the calendar
         same_months = F.col("month").isin(months) | (F.isnull("month") & F.lit(None in months))
         stored = read_or_empty(raw.sparkSession, path, _VALIDATED)

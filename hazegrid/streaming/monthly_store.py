@@ -9,7 +9,7 @@ from hazegrid.functions.calendar import utc_month
 from hazegrid.operators import monthly, quality, readings
 from hazegrid.operators.readings import MEASUREMENT_KEY
 from hazegrid.settings import DEFAULTS, Settings
-from hazegrid.storage import exists, read_or_empty, replace_partitions, save
+from hazegrid.storage import exists, read_or_empty, replace_partitions, save, snapshot
 
 _MEANS = """location_id STRING, month DATE, mean_pm25 DOUBLE, days_reported INT, latitude DOUBLE, longitude DOUBLE,
             n_readings BIGINT, first_load BIGINT, last_load BIGINT, n_loads BIGINT,
@@ -39,11 +39,13 @@ class MonthlyMeansStore:
         """
         path = f"{self._history}/load={load}"
         started_before = exists(self.spark, path)
-        checked = readings.check_rows(readings.parse(raw.where("location_id IS NOT NULL")), self.settings)
+        parsed = readings.parse(raw.where("location_id IS NOT NULL"), self.settings)
+        checked = readings.check_rows(parsed, self.settings)
         columns = ["row_id", *MEASUREMENT_KEY, "latitude", "longitude", "value", *quality.flag_columns(checked)]
         loaded = save(checked.select(*columns, utc_month("date").alias("month")), path, partition_by=["month"])
 
-        months = [row.month for row in loaded.select("month").distinct().dropna().collect()]  # bounded by the calendar
+        touched = snapshot(loaded.select(monthly.KEY).where("month IS NOT NULL").distinct(), "touched")
+        months = [row.month for row in touched.select("month").distinct().collect()]  # bounded by the calendar
         if not months:
             return months
         in_months = F.col("month").isin(months)
@@ -52,7 +54,6 @@ class MonthlyMeansStore:
             # The earlier attempt may have stopped while replacing these months, so their stored rows aren't trusted.
             merged = self._aggregate(history)
         else:
-            touched = loaded.select(monthly.KEY).distinct()
             untouched = self.read().where(in_months).join(touched, monthly.KEY, "left_anti")
             merged = self._aggregate(history.join(touched, monthly.KEY, "left_semi")).unionByName(untouched)
         # An invalid first delivery that comes late can leave a month without rows. A blank row still replaces it.

@@ -52,6 +52,7 @@ def test_the_grid_of_a_city_35_km_across(spark, tmp_path):
     assert geometry.common_grids(spark, data_dir).select("epsg", "width", "height").collect() == [(32643, 330, 387)]
     assert geometry.clipped_grids(spark, data_dir).select("width", "height").collect() == [(330, 377)]
     assert geometry.common_grids(spark, data_dir, Settings(resolution_m=1000)).first().width == 37
+    assert geometry.clipped_grids(spark, data_dir, Settings(grid_on_all_corners=True)).first().width >= 333
 
 
 def test_features_are_rejected_with_a_reason(spark):

@@ -43,6 +43,11 @@ def test_times_parse_to_utc(spark):
     assert evaluate(spark, lambda text: utc_day(parse_timestamp(text)), expected) == expected
 
 
+def test_other_time_formats_can_be_named(spark):
+    expected = {"03/02/2024 23:30": 1707003000, "2024-02-03T23:30:00": 1707003000, "31/02/2024 10:00": None}
+    assert evaluate(spark, lambda text: F.unix_seconds(parse_timestamp(text, ["dd/MM/yyyy HH:mm"])), expected) == expected
+
+
 def test_the_best_alias_wins_and_other_columns_pass_through(spark):
     table = spark.createDataFrame([("1", "2", "3", "4", "5")], ["ID", "S.No", "Latitude", " LATITUDE ", "Station Type"])
     row = standardise(table, STATION_LAYOUT).first()
