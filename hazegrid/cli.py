@@ -31,7 +31,8 @@ from hazegrid.sources.packages import DEFAULT_LAYOUT
 log = logging.getLogger(__name__)
 
 _MODULES = (
-    ingestion, alignment, packages, deliveries, ground, geometry, resampling, network_audit, modelling, incremental, feeds,
+    ingestion, alignment, packages, deliveries, ground, geometry, resampling, network_audit, modelling, incremental,
+    feeds,
 )
 _FILE_NAMES = [field.name for field in dataclasses.fields(DEFAULT_LAYOUT) if field.type is str]
 
@@ -102,7 +103,8 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
     for name, job in jobs().items():
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0].replace("%", "%%"), description=description)
+        summary = description.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(name, help=summary, description=description)
         for parameter in _parameters(job):
             _add_argument(command, parameter)
         command.add_argument("--save-to", metavar="PATH", help="write the returned table here instead of showing it")
@@ -115,7 +117,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("hazegrid").setLevel(logging.INFO)
     job = jobs()[given["job"]]
     try:
-        result = job(build_session(f"hazegrid {given['job']}"), **{p.name: _value(p.name, given) for p in _parameters(job)})
+        values = {parameter.name: _value(parameter.name, given) for parameter in _parameters(job)}
+        result = job(build_session(f"hazegrid {given['job']}"), **values)
         if result is not None and given["save_to"]:
             result.write.parquet(given["save_to"])
         elif result is not None:

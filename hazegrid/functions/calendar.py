@@ -23,10 +23,12 @@ def days_in_month(day: Column | str) -> Column:
     return F.dayofmonth(F.last_day(day))
 
 
-def count_days(day: Column | str) -> Column:
-    """Aggregate: the number of distinct days in a group that lies within one month.
-
-    Each day is one bit, so partial results combine before the shuffle, which `count_distinct` cannot do.
-    """
+def day_bits(day: Column | str) -> Column:
+    """Aggregate: the days in a group that lies within one month, as one bit each."""
     bit = F.call_function("shiftleft", F.lit(1), F.dayofmonth(day) - 1)
-    return F.coalesce(F.bit_count(F.bit_or(bit)), F.lit(0))
+    return F.coalesce(F.bit_or(bit), F.lit(0))
+
+
+def count_days(day: Column | str) -> Column:
+    """Aggregate: the distinct days in such a group. Unlike `count_distinct`, it combines before the shuffle."""
+    return F.bit_count(day_bits(day))

@@ -30,7 +30,8 @@ def _with_clean(parsed: DataFrame, settings: Settings) -> DataFrame:
 
 def _check_all_pollutants(raw: DataFrame, settings: Settings) -> DataFrame:
     """Every row with `pm25` and the row checks. Other pollutants are only counted, so their fields aren't parsed."""
-    blanked = {name: F.when(F.col("pm25"), F.col(name)) for name in ("date", "parameter", "latitude", "longitude", "value")}
+    fields = ("date", "parameter", "latitude", "longitude", "value")
+    blanked = {name: F.when(F.col("pm25"), F.col(name)) for name in fields}
     rows = raw.withColumn("pm25", F.coalesce(readings.measures_pm25(), F.lit(False))).withColumns(blanked)
     return _with_clean(readings.convert_types(rows, settings), settings)
 
@@ -138,7 +139,7 @@ def reconcile_ids(usable_stations: DataFrame, usable_readings: DataFrame) -> Dat
     )
     return with_spellings.selectExpr(
         "site_id",
-        "CASE WHEN NOT registered THEN 'archive_only' WHEN n_readings = 0 THEN 'registry_only' ELSE 'both' END AS status",
+        "if(registered, if(n_readings > 0, 'both', 'registry_only'), 'archive_only') AS status",
         "n_readings",
         "CASE WHEN NOT registered THEN in_registry WHEN n_readings = 0 THEN in_archive END AS near_miss",
     )
@@ -149,7 +150,9 @@ def monthly_quantiles(usable: DataFrame, percents: tuple[int, ...] = (50, 90, 98
     estimates = F.percentile_approx("value", [percent / 100 for percent in percents], _QUANTILE_ACCURACY)
     months = readings.with_calendar(usable).groupBy(*monthly.KEY)
     return months.agg(F.count("*").alias("n_readings"), estimates.alias("estimates")).select(
-        *monthly.KEY, "n_readings", *(F.col("estimates")[at].alias(f"p{percent}") for at, percent in enumerate(percents))
+        *monthly.KEY,
+        "n_readings",
+        *(F.col("estimates")[at].alias(f"p{percent}") for at, percent in enumerate(percents)),
     )
 
 
@@ -163,7 +166,8 @@ def network_activity(parsed: DataFrame) -> DataFrame:
         F.count("day").alias("n_readings"),
         *(F.theta_sketch_agg(item, _SKETCH_LOG_SIZE).alias(name) for name, item in counted.items()),
     )
-    periods = months.where("n_readings > 0").withColumn("period", F.expr("explode(array(left(string(month), 7), 'all'))"))
+    its_periods = F.explode(F.array(F.date_format("month", "yyyy-MM"), F.lit("all")))
+    periods = months.where("n_readings > 0").withColumn("period", its_periods)
     return periods.groupBy("period").agg(
         F.sum("n_readings").alias("n_readings"),
         *(F.theta_sketch_estimate(F.theta_union_agg(name, _SKETCH_LOG_SIZE)).alias(name) for name in counted),

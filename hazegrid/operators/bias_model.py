@@ -80,7 +80,8 @@ class BiasModel:
     def predict(self, rows: DataFrame, valid: Range = DEFAULTS.pm25_range) -> DataFrame:
         """Add `predicted_pm25`, which is never null or outside `valid`, whatever the covariates are."""
         log_factor = sum(_term(name) * coefficient for name, coefficient in self.coefficients.items())
-        estimated = rows.withColumn("predicted_pm25", (F.col("satellite_pm25") + 1) * F.expm1(log_factor) + F.col("satellite_pm25"))
+        satellite = F.col("satellite_pm25")
+        estimated = rows.withColumn("predicted_pm25", satellite + (satellite + 1) * F.expm1(log_factor))
         return estimated.withColumn("predicted_pm25", clamp(F.col("predicted_pm25"), *valid))
 
     def save(self, spark: SparkSession, path: str) -> None:
@@ -99,7 +100,8 @@ def cross_validate(rows: DataFrame, valid: Range = DEFAULTS.pm25_range) -> DataF
         return BiasModel.fit(rows.where(F.col("fold") != fold)).predict(rows.where(F.col("fold") == fold), valid)
 
     folds = [row.fold for row in rows.select("fold").distinct().collect()] or [0]
-    return checkpoint(reduce(DataFrame.union, run_together(rows.sparkSession, *(partial(held_out, fold) for fold in folds))))
+    parts = run_together(rows.sparkSession, *(partial(held_out, fold) for fold in folds))
+    return checkpoint(reduce(DataFrame.union, parts))
 
 
 def fold_errors(predictions: DataFrame) -> DataFrame:

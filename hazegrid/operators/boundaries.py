@@ -13,7 +13,6 @@ from hazegrid.functions import projection
 from hazegrid.functions.formulas import with_formulas
 
 FEATURE_KEY = ["city_id", "feature_id"]
-ENVELOPE = ["lon_min", "lat_min", "lon_max", "lat_max"]
 
 STRICT_JSON = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'unparsed')"

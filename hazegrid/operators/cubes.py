@@ -1,4 +1,4 @@
-"""Satellite cubes: rows of `city_id`, `month`, `lat`, `lon` and `pm25` whose coordinates are their only georeference."""
+"""Satellite cubes: rows of `city_id`, `month`, `lat`, `lon` and `pm25`, placed by their coordinates alone."""
 
 from collections.abc import Sequence
 
@@ -53,7 +53,8 @@ def with_indices(cells: DataFrame, cube_axes: DataFrame) -> DataFrame:
     """Add `row_idx` and `col_idx`. Each join key is a single line of one cube, so no city is a hot key."""
     for axis, index in (("lon", "col_idx"), ("lat", "row_idx")):
         ticks = cube_axes.where(F.col("axis") == axis)
-        cells = cells.join(ticks.selectExpr("city_id", f"coordinate AS {axis}", f"position AS {index}"), ["city_id", axis])
+        positions = ticks.selectExpr("city_id", f"coordinate AS {axis}", f"position AS {index}")
+        cells = cells.join(positions, ["city_id", axis])
     return cells
 
 

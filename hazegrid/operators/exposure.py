@@ -99,6 +99,23 @@ def reported_versus_exposure_change(gaps: DataFrame, station_months: DataFrame)
     )
 
 
+def removal_impact(station_months: DataFrame) -> DataFrame:
+    """Per station, its city's reported mean with and without it, over the months in which it has company."""
+    network = salting.with_group_values(
+        checkpoint(station_months.where("reliable AND city_id IS NOT NULL")),
+        CITY_MONTH,
+        "row_id",
+        F.count("*").alias("n_stations"),
+        F.sum("ground_pm25").alias("total"),
+    )
+    stations = network.where("n_stations > 1").groupBy("row_id", "station_id", "city_id").agg(
+        F.expr("count(*) AS n_months"),
+        F.expr("avg(total / n_stations) AS network_pm25"),
+        F.expr("avg((total - ground_pm25) / (n_stations - 1)) AS without_pm25"),
+    )
+    return stations.withColumn("apparent_reduction_pct", _reduction_pct(F.col("network_pm25"), F.col("without_pm25")))
+
+
 def quantiles(cells: DataFrame, percents: Sequence[int] = (10, 50, 90)) -> DataFrame:
     """The levels below which given shares of the residents live, from a people-weighted histogram.
 
@@ -142,7 +159,8 @@ def people_worse_off(samples: DataFrame, tiles: Tiles) -> DataFrame:
         .cells(inside_only=True)
         .where("pm25 IS NOT NULL AND people IS NOT NULL")
         .withColumn("band", F.floor(F.col("pm25") / _LEVEL_BAND))
-        .selectExpr(*band_key, "if(array_contains(station_bands[month], band), pm25, NULL) AS level", "people", "0L AS salt")
+        .withColumn("level", F.expr("if(array_contains(station_bands[month], band), pm25, NULL)"))
+        .selectExpr(*band_key, "level", "people", "0L AS salt")
     )
     levels = (
         residents.union(stations.selectExpr(*band_key, "level", "0D", salting.salt_bit("row_id")))
@@ -171,7 +189,8 @@ def people_worse_off(samples: DataFrame, tiles: Tiles) -> DataFrame:
         "higher_in_band + in_higher_bands AS people_worse_off",
         "try_divide(people_worse_off, everyone) AS share_worse_off",
     )
-    return salting.join_groups(stations, salting.per_salt(answers), [*band_key, "level"], "row_id").drop("level", "band")
+    answered = salting.join_groups(stations, salting.per_salt(answers), [*band_key, "level"], "row_id")
+    return answered.drop("level", "band")
 
 
 def _sum_before(column: str, ordered: WindowSpec) -> Column:

@@ -62,7 +62,7 @@ def common_grids(envelopes: DataFrame, settings: Settings = DEFAULTS) -> DataFra
 
 
 def crop_windows(vertices: DataFrame) -> DataFrame:
-    """From vertices projected onto common grids, each grid with the window of whole cells around them, perhaps empty."""
+    """From vertices projected onto common grids, each grid with the window of cells around them, perhaps empty."""
     windows = vertices.where("width IS NOT NULL").groupBy(*GRID).agg(
         F.expr("int(least(height, greatest(0, floor((y0 - max(y)) / cell_size)))) AS row_start"),
         F.expr("int(least(height, greatest(0, ceil((y0 - min(y)) / cell_size)))) AS row_stop"),
@@ -70,7 +70,11 @@ def crop_windows(vertices: DataFrame) -> DataFrame:
         F.expr("int(least(width, greatest(0, ceil((max(x) - x0) / cell_size)))) AS col_stop"),
     )
     return windows.selectExpr(
-        *GRID, "row_start", "col_start", "col_stop - col_start AS clipped_width", "row_stop - row_start AS clipped_height"
+        *GRID,
+        "row_start",
+        "col_start",
+        "col_stop - col_start AS clipped_width",
+        "row_stop - row_start AS clipped_height",
     )
 
 

@@ -14,9 +14,12 @@ from pyspark.sql import functions as F
 
 from hazegrid.operators.boundaries import FEATURE_KEY
 from hazegrid.operators.grids import GRID
+from hazegrid.operators.salting import with_group_values
+from hazegrid.operators.tiling import TILE, TILE_KEY, tile_of
+from hazegrid.storage import checkpoint
 
-WORD = 64  # cells
 _WORD_KEY = ["city_id", "row_idx", "tile_col"]
+_WARDS_PER_SHARE = 32
 
 
 def rasterise(vertices: DataFrame, grids: DataFrame) -> DataFrame:
@@ -45,27 +48,41 @@ def rasterise(vertices: DataFrame, grids: DataFrame) -> DataFrame:
         .selectExpr("city_id", "feature_id", "row_idx", "cols[pair] AS first_col", "cols[pair + 1] - 1 AS last_col")
         .where("first_col <= last_col")
     )
-    words = runs.selectExpr("*", f"explode(sequence(int(first_col div {WORD}), int(last_col div {WORD}))) AS tile_col")
-    from_first = f"shiftleft(-1L, greatest(0, first_col - tile_col * {WORD}))"
-    up_to_last = f"shiftrightunsigned(-1L, greatest(0, tile_col * {WORD} + {WORD - 1} - last_col))"
+    words = runs.selectExpr("*", f"explode(sequence({tile_of('first_col')}, {tile_of('last_col')})) AS tile_col")
+    from_first = f"shiftleft(-1L, greatest(0, first_col - tile_col * {TILE}))"
+    up_to_last = f"shiftrightunsigned(-1L, greatest(0, tile_col * {TILE} + {TILE - 1} - last_col))"
     return words.selectExpr(*_WORD_KEY, "feature_id", f"{from_first} & {up_to_last} AS bits")
 
 
-def merge(words: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def _merge(words: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Unite the rows that describe one word, over all features or separately `by` further columns."""
     return words.groupBy(*_WORD_KEY, *by).agg(F.bit_or("bits").alias("bits"))
 
 
+def per_tile(words: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Gather words into one `mask` per tile, or per tile and `by`: a map with an entry for each row of cells."""
+    tiles = _merge(words, by).groupBy("city_id", F.expr(f"{tile_of('row_idx')} AS tile_row"), "tile_col", *by)
+    return tiles.agg(F.expr("map_from_entries(collect_list(struct(row_idx, bits))) AS mask"))
+
+
+def per_tile_and_ward(words: DataFrame) -> DataFrame:
+    """One mask per tile and feature, for `Tiles.join`. The features of a tile that has many are dealt into shares."""
+    per_ward = checkpoint(per_tile(words, by=["feature_id"]))
+    shares = F.expr(f"ceil(count(*) / {_WARDS_PER_SHARE}) AS n_shares")
+    counted = with_group_values(per_ward, TILE_KEY, "feature_id", shares)
+    return counted.selectExpr("* EXCEPT (n_shares)", "pmod(hash(feature_id), n_shares) AS share")
+
+
 def inside_cells(words: DataFrame, tasks: int) -> DataFrame:
     """One row per cell inside any feature, with the number of such features and the smallest `feature_id`."""
-    shapes = merge(words, ["feature_id"]).groupBy(*_WORD_KEY, "bits").agg(  # copies of a ward collapse here
+    shapes = _merge(words, ["feature_id"]).groupBy(*_WORD_KEY, "bits").agg(  # copies of a ward collapse here
         F.min("feature_id").alias("feature_id"), F.count("*").alias("n_features")
     )
     return (
         shapes.repartition(tasks, *_WORD_KEY)  # the cells of a word stay in one task, so cells are never shuffled
-        .selectExpr("*", f"explode(sequence(0, {WORD - 1})) AS bit")
+        .selectExpr("*", f"explode(sequence(0, {TILE - 1})) AS bit")
         .where("getbit(bits, bit) = 1")
         .groupBy(*_WORD_KEY, "bit")
         .agg(F.min("feature_id").alias("feature_id"), F.sum("n_features").alias("n_features"))
-        .selectExpr("city_id", "row_idx", f"tile_col * {WORD} + bit AS col_idx", "feature_id", "n_features")
+        .selectExpr("city_id", "row_idx", f"tile_col * {TILE} + bit AS col_idx", "feature_id", "n_features")
     )

@@ -5,12 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hazegrid.functions.calendar import count_days, days_in_month
+from hazegrid.functions.calendar import count_days, day_bits, days_in_month
 from hazegrid.operators.readings import with_calendar
 from hazegrid.settings import DEFAULTS
 
 KEY = ["location_id", "month"]
-MEAN_COLUMNS = [*KEY, "mean_pm25", "days_reported", "latitude", "longitude", "days_in_month", "completeness", "reliable"]
+MEAN_COLUMNS = [
+    *KEY, "mean_pm25", "days_reported", "latitude", "longitude", "days_in_month", "completeness", "reliable",
+]
 
 
 def means(
@@ -47,6 +49,19 @@ def completeness(
     return _with_completeness(months).withColumn("below_threshold", F.col("completeness") < min_completeness)
 
 
+def exceedances(readings: DataFrame, standard: float) -> DataFrame:
+    """How many of a month's reported days had a mean above the daily `standard`, and the longest run of them."""
+    days = with_calendar(readings).groupBy(*KEY, "day").agg(F.avg("value").alias("day_mean"))
+    exceeded = F.when(F.round("day_mean", 9) > standard, F.col("day"))  # rounded, so summation order decides nothing
+    runs = F.split(F.bin(day_bits(exceeded)), "0")
+    return days.groupBy(*KEY).agg(
+        count_days("day").alias("days_reported"),
+        count_days(exceeded).alias("days_exceeded"),
+        F.length(F.array_max(runs)).alias("longest_run"),
+        F.max("day_mean").alias("worst_day_pm25"),
+    )
+
+
 def _with_completeness(months: DataFrame) -> DataFrame:
     length = days_in_month("month")
     return months.withColumns({"days_in_month": length, "completeness": F.col("days_reported") / length})

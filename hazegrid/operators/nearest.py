@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazegrid.operators.ordering import top_rows
-from hazegrid.operators.tiles import cut_at_tiles
-from hazegrid.storage import checkpoint
+from hazegrid.operators.tiling import TILE, cut_at_tiles
+from hazegrid.storage import checkpoint, snapshot
 
 # A station from `sampling.place`, as a site.
 PLACED_STATION = ["grid.width", "grid.height", "grid_x AS site_x", "grid_y AS site_y", "row_id AS site_order"]
@@ -28,6 +28,8 @@ _SMALLEST_BOX_M = 1e-4
 
 
 def _split(candidates: DataFrame) -> DataFrame:
+    """Copy each row to its box's children, after dealing the rows out so that a crowded box isn't one task's work."""
+    candidates = candidates.repartition(candidates.sparkSession.sparkContext.defaultParallelism)
     for index in ("box_col", "box_row"):
         children = f"explode(sequence({index} * {_SPLIT}, {index} * {_SPLIT} + {_SPLIT - 1}))"
         candidates = candidates.withColumn(index, F.expr(children))
@@ -35,7 +37,7 @@ def _split(candidates: DataFrame) -> DataFrame:
 
 
 def _prune(candidates: DataFrame, box: Sequence[str], k: int, inset: float) -> DataFrame:
-    """Drop the sites that all of the k sites nearest to a box's centre beat, even at the box's most favourable corner."""
+    """Drop the sites that the k sites nearest to a box's centre all beat, even in the most favourable corner."""
     squared = "pow(site_x - (box_col + 0.5D) * box_size, 2) + pow(site_y - (box_row + 0.5D) * box_size, 2)"
     measured = candidates.withColumn("squared", F.expr(squared))
     leaders = (
@@ -43,9 +45,12 @@ def _prune(candidates: DataFrame, box: Sequence[str], k: int, inset: float) -> D
         .groupBy(*box)
         .agg(F.expr("collect_list(struct(site_x AS x, site_y AS y, squared)) AS leaders"))
     )
-    can_win = f"""exists(leaders, leader -> squared * (1 - 1e-12) - leader.squared
-                  <= (box_size - {2 * inset}D) * (abs(site_x - leader.x) + abs(site_y - leader.y)))"""
-    return measured.join(checkpoint(leaders), list(box)).where(can_win).drop("squared", "leaders")
+    can_win = " OR ".join(  # written out for each leader, since `exists` would leave generated code
+        f"""squared * (1 - 1e-12) - {leader}.squared
+            <= (box_size - {2 * inset}D) * (abs(site_x - {leader}.x) + abs(site_y - {leader}.y))"""
+        for leader in (f"get(leaders, {rank})" for rank in range(k))
+    )
+    return measured.join(snapshot(leaders, "leaders"), list(box)).where(can_win).drop("squared", "leaders")
 
 
 def _shortlists(
@@ -53,19 +58,20 @@ def _shortlists(
     keys: Sequence[str],
     k: int,
     needed: Callable[[DataFrame], DataFrame],
-    smallest: float,
+    worth_splitting: str,
     inset: float = 0.0,
 ) -> tuple[DataFrame, int]:
     """Split boxes until all lists are short. Returns one row per final box and site, and the number of splits.
 
     `needed` keeps the rows of boxes that hold a point to be served; those points stay `inset` away from a box's edges.
+    `worth_splitting` is a further condition on a box's `box_size` and its `count` of sites.
     """
     box = [*keys, *_BOX]
     # Of the sites at one position only the first k can ever be chosen.
     pending = checkpoint(top_rows(candidates, [*box, "site_x", "site_y"], ["site_order"], k, "rank").drop("rank"))
     settled = []
     while True:
-        crowded = pending.groupBy(*box).count().where(f"count > {k + _SPARE_SITES} AND box_size > {smallest}D")
+        crowded = pending.groupBy(*box).count().where(f"count > {k + _SPARE_SITES} AND {worth_splitting}")
         if crowded.isEmpty():
             return reduce(DataFrame.unionByName, settled, pending), len(settled)
         crowded = checkpoint(crowded)  # as a plain input, adaptive execution can split the joins on a hot box
@@ -91,7 +97,11 @@ def candidates_within(points: DataFrame, sites: DataFrame, keys: Sequence[str],
     deepest = next(level for level in range(64) if size / _SPLIT**level <= _SMALLEST_BOX_M)
     occupied = in_boxes(deepest).select(*keys, *_BOX).distinct().hint("merge")
     lists, splits = _shortlists(
-        listed, keys, 1, lambda boxes: boxes.join(occupied, [*keys, *_BOX], "left_semi"), _SMALLEST_BOX_M
+        listed,
+        keys,
+        k=1,
+        needed=lambda boxes: boxes.join(occupied, [*keys, *_BOX], "left_semi"),
+        worth_splitting=f"box_size > {_SMALLEST_BOX_M}D",
     )
     pairs = in_boxes(splits).join(lists.hint("merge"), [*keys, *_BOX]).drop(*_BOX)
     return pairs.withColumn("distance", F.expr("hypot(x - site_x, y - site_y)")).where(F.col("distance") <= radius)
@@ -108,7 +118,9 @@ def sites_near_tiles(layers: DataFrame, sites: DataFrame, keys: Sequence[str], k
     whole_grid = f"pow({_SPLIT}, ceil(log({_SPLIT}, greatest(width, height) + 0.5D)))"
     listed = sites.selectExpr("*", f"{whole_grid} AS box_size", "0L AS box_col", "0L AS box_row")
     on_grid = "box_col * box_size < width AND box_row * box_size < height"
-    lists, _ = _shortlists(listed, plane, k, lambda boxes: boxes.where(on_grid), 1.0, inset=0.5)
+    # A box smaller than a tile may keep a longer list, as long as it makes no more pairs of cell and site.
+    many_pairs = f"box_size > 1 AND count * box_size * box_size > {_SPARE_SITES * TILE**2}"
+    lists, _ = _shortlists(listed, plane, k, lambda boxes: boxes.where(on_grid), many_pairs, inset=0.5)
 
     site = F.struct("site_order", *(name for name in sites.columns if name not in (*plane, "site_order")))
     boxes = lists.groupBy(*plane, *_BOX).agg(F.sort_array(F.collect_list(site)).alias("sites"))

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazegrid.functions import projection
-from hazegrid.functions.formulas import sum_or_zero
 from hazegrid.operators.rasters import SEGMENT, Raster
 from hazegrid.operators.tiles import Tiles
 
@@ -20,9 +19,8 @@ def footprint_windows(grids: DataFrame, raster: Raster) -> DataFrame:
         .selectExpr("*", "explode(array(x0, x0 + width * cell_size)) AS corner_x")
         .selectExpr("*", "explode(array(y0, y0 - height * cell_size)) AS corner_y")
     )
-    positions = projection.reproject(corners, "corner_x", "corner_y", "epsg", "source.epsg", into=("x", "y")).selectExpr(
-        "city_id", "source", "(x - source.x0) / source.dx AS u", "(y - source.y0) / source.dy AS v"
-    )
+    converted = projection.reproject(corners, "corner_x", "corner_y", "epsg", "source.epsg", into=("x", "y"))
+    positions = converted.selectExpr("*", "(x - source.x0) / source.dx AS u", "(y - source.y0) / source.dy AS v")
     return positions.groupBy("city_id", "source").agg(
         F.expr("int(least(source.height, greatest(0, floor(min(v))))) AS row_start"),
         F.expr("int(least(source.height, greatest(0, ceil(max(v))))) AS row_stop"),
@@ -42,12 +40,17 @@ def footprint_totals(target: Tiles, raster: Raster) -> DataFrame:
         .repartition(target.tasks, "city_id", "row_idx")
         .selectExpr("*", f"explode(sequence(int(col_start div {SEGMENT}), int(col_stop div {SEGMENT}))) AS segment")
     )
-    in_window = F.expr(f"row_idx < row_stop AND segment * {SEGMENT} + slot BETWEEN col_start AND col_stop - 1")
+    first, stop = f"greatest(0, col_start - segment * {SEGMENT})", f"col_stop - segment * {SEGMENT}"
+    in_window = f"slice(cells, {first} + 1, if(row_idx < row_stop, {stop} - {first}, 0))"
     return (
         raster.read(wanted)
-        .selectExpr("*", "posexplode(cells) AS (slot, people)")
-        .groupBy("city_id", F.expr("bigint(row_stop - row_start) * (col_stop - col_start) AS n_cells"))
-        .agg(sum_or_zero(F.when(in_window, F.col("people"))).alias("footprint_total"))
+        .selectExpr(
+            "city_id",
+            "bigint(row_stop - row_start) * (col_stop - col_start) AS n_cells",
+            f"aggregate({in_window}, 0D, (total, people) -> total + coalesce(people, 0D)) AS people",
+        )
+        .groupBy("city_id", "n_cells")
+        .agg(F.sum("people").alias("footprint_total"))
     )
 
 

@@ -69,7 +69,7 @@ def join_ground_by_proximity(
     by_id = ground.selectExpr("location_id AS station_id", "month", "ground AS by_id")
     matched = checkpoint(station_months.join(by_id, ["station_id", "month"], "left"))
 
-    unmatched = stations.project(matched.where(F.isnull("by_id") & in_box(box))).select("row_id", "month", "epsg", "x", "y")
+    unmatched = stations.project(matched.where(F.isnull("by_id") & in_box(box)))
     unregistered = ground.join(usable_stations.selectExpr("station_id AS location_id"), "location_id", "left_anti")
     sites = _in_nearby_zones(unregistered, radius_m).selectExpr(
         "month", "epsg", "x AS site_x", "y AS site_y", "location_id AS site_order", "ground"

@@ -54,7 +54,8 @@ def drop_flagged(table: DataFrame) -> DataFrame:
 def flag_counts(validated: DataFrame, groups: DataFrame) -> DataFrame:
     """One row per row of `groups` and `flag`, with the group's `n_records` and how many of them are flagged."""
     flags = flag_columns(validated)
-    counts = validated.groupBy(*groups.columns).agg(F.count("*").alias("n_records"), *(F.count_if(f).alias(f) for f in flags))
+    flagged = [F.count_if(flag).alias(flag) for flag in flags]
+    counts = validated.groupBy(*groups.columns).agg(F.count("*").alias("n_records"), *flagged)
     every_group = groups.join(counts, groups.columns, "left").fillna(0, ["n_records", *flags])
     per_flag = every_group.unpivot([*groups.columns, "n_records"], flags, "flag", "n_flagged")
     return per_flag.select(*groups.columns, "flag", "n_records", "n_flagged")

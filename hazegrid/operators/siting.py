@@ -11,7 +11,8 @@ from hazegrid.functions.formulas import sum_or_zero, weighted_mean
 from hazegrid.operators import grids, nearest
 from hazegrid.operators.ordering import top_rows
 from hazegrid.operators.sampling import CELL_KEY
-from hazegrid.operators.tiles import TILE_KEY, Tiles, tile_key
+from hazegrid.operators.tiles import Tiles
+from hazegrid.operators.tiling import TILE_KEY, tile_key
 from hazegrid.storage import snapshot
 
 _MIN_IMPROVEMENT = 1e-6  # µg/m³; also the precision to which candidates are ranked
@@ -48,7 +49,8 @@ class Network:
         """Build it from tiles with monthly `pm25` and `people`, and from stations with their cell."""
         cell = "struct(row_idx, col_idx)"
         occupied = stations.where("row_idx IS NOT NULL").groupBy(*CELL_KEY).count()
-        per_tile = occupied.groupBy(*tile_key()).agg(F.expr(f"map_from_entries(collect_list(({cell}, count))) AS sites"))
+        by_cell = F.expr(f"map_from_entries(collect_list(struct({cell}, count))) AS sites")
+        per_tile = occupied.groupBy(*tile_key()).agg(by_cell)
         levels = (
             tiles.join(per_tile, "left")
             .cells(inside_only=True)

@@ -3,7 +3,6 @@
 from functools import reduce
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from hazegrid.functions.formulas import sum_or_zero
 from hazegrid.settings import DEFAULTS
@@ -58,10 +57,13 @@ def summarise(
         source_population.selectExpr("city_id", "people AS population_before"),
         aligned_population.selectExpr("city_id", "people AS population_after"),
         stations.selectExpr("city_id", "1 AS n_stations", "int(population_at_station IS NULL) AS n_without_pixel"),
-        reported.selectExpr("city_id", "1 AS ground_months", "int(reliable) AS reliable_months", "n_months AS n_matched"),
+        reported.selectExpr(
+            "city_id", "1 AS ground_months", "int(reliable) AS reliable_months", "n_months AS n_matched"
+        ),
         windows.select("city_id"),
     ])
-    totals = contributions.groupBy("city_id").agg(*(sum_or_zero(name).alias(name) for name in contributions.columns[1:]))
+    measures = [name for name in contributions.columns if name != "city_id"]
+    totals = contributions.groupBy("city_id").agg(*(sum_or_zero(name).alias(name) for name in measures))
     return windows.where("clipped_width > 0 AND clipped_height > 0").join(totals, "city_id").selectExpr(
         "city_id", "epsg", "width", "height", "clipped_width", "clipped_height", "n_months", "population_before",
         "population_after", "n_stations", "n_without_pixel", "ground_months", "reliable_months",

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from hazegrid.operators import nearest
 from hazegrid.operators.sampling import LAYER_CELL_KEY
-from hazegrid.operators.tiles import EXTENT, TILE_KEY, Tiles, cut_at_tiles
+from hazegrid.operators.tiles import Tiles
+from hazegrid.operators.tiling import EXTENT, TILE_KEY, cut_at_tiles
 from hazegrid.session import ship_to_executors
 from hazegrid.storage import checkpoint
 
@@ -74,7 +75,8 @@ def krige_residuals(
 
     @F.pandas_udf("array<double>")
     def estimate(pieces: pd.DataFrame) -> pd.Series:
-        return pd.Series([_krige_piece(piece, neighbours, range_m, nugget) for piece in pieces.itertuples()], dtype=object)
+        estimates = [_krige_piece(piece, neighbours, range_m, nugget) for piece in pieces.itertuples()]
+        return pd.Series(estimates, dtype=object)
 
     sites = pairs.selectExpr("city_id", "month", *nearest.PLACED_STATION, "ground_pm25 - satellite_pm25 AS residual")
     pieces = nearest.sites_near_tiles(layers.join(satellite.grids, "city_id"), sites, ["city_id", "month"], neighbours)

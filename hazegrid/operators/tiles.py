@@ -1,86 +1,34 @@
 """Resampling and clipping without shuffling a single target cell.
 
 Target grids are cut into tiles of 64 by 64 cells, and the tile is the unit that Spark shuffles and joins. Each tile row
-gathers what its cells will need: a *patch* of each source raster, and the boundary's mask. Only then is it expanded
-into cells, which are projected and interpolated in generated code. Several rasters are read in the same pass, so
-pairing pollution with population takes no join of cells. A city of any size is just more tiles.
+gathers what its cells will need: a patch of each source raster, and the boundary's mask. Only then is it expanded into
+cells, which are projected and interpolated in generated code. Several rasters are read in the same pass, so pairing
+pollution with population takes no join of cells. A city of any size is just more tiles.
 
     tiles = Tiles.over(grids)
-    cells = tiles.clip(tiles.mask(words)).read(tiles.patches(satellite, "pm25")).cells()
+    cells = tiles.clip(masks.per_tile(words)).read(tiles.patches(satellite, "pm25")).cells()
 """
 
-from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from typing import Literal, Self
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazegrid.functions import projection
-from hazegrid.functions.formulas import with_formulas
-from hazegrid.functions.projection import METRES_PER_DEGREE, WGS84
-from hazegrid.operators import masks
 from hazegrid.operators.grids import CENTRE_X, CENTRE_Y, GRID, task_count
-from hazegrid.operators.rasters import SEGMENT, Raster
-from hazegrid.operators.salting import with_group_values
+from hazegrid.operators.patches import Method, Patches
+from hazegrid.operators.rasters import Raster
+from hazegrid.operators.tiling import EXTENT, TILE, TILE_KEY, cut_at_tiles, tile_key
 from hazegrid.storage import checkpoint
 
-TILE = masks.WORD  # cells a side, so that one row of a tile is one word of a mask
-TILE_KEY = ["city_id", "tile_row", "tile_col"]
-EXTENT = ["row_from", "row_to", "col_from", "col_to"]  # the cells that a tile row stands for, ends included
-
-# A tile is read in several pieces if it would span more source cells than this, which bounds the size of a patch, or
-# more ground than this, which bounds how far its edges bend in the source's projection.
-_PIECE_SOURCE_CELLS = 256
-_PIECE_METRES = 50_000
-_WARDS_PER_SHARE = 32
-
+_WHOLE_GRID = ["0 AS row_from", "height - 1 AS row_to", "0 AS col_from", "width - 1 AS col_to"]
 _INSIDE = f"getbit(word, col_idx & {TILE - 1}) = 1"
 
-Method = Literal["bilinear", "nearest"]
-
-
-def tile_of(index: str) -> str:
-    return f"int(floor({index} * {1 / TILE}D))"
-
-
-def tile_key() -> list[Column | str]:
-    """The key of the tile that holds a cell."""
-    return ["city_id", *(F.expr(tile_of(f"{axis}_idx")).alias(f"tile_{axis}") for axis in ("row", "col"))]
-
-
-def cut_at_tiles(extents: DataFrame) -> DataFrame:
-    """Cut rectangles of cells at the tile borders, and add each piece's `tile_row` and `tile_col`."""
-    return (
-        extents.selectExpr("*", f"explode(sequence({tile_of('row_from')}, {tile_of('row_to')})) AS tile_row")
-        .selectExpr("*", f"explode(sequence({tile_of('col_from')}, {tile_of('col_to')})) AS tile_col")
-        .selectExpr(
-            f"* EXCEPT ({', '.join(EXTENT)})",
-            f"greatest(row_from, tile_row * {TILE}) AS row_from",
-            f"least(row_to, tile_row * {TILE} + {TILE - 1}) AS row_to",
-            f"greatest(col_from, tile_col * {TILE}) AS col_from",
-            f"least(col_to, tile_col * {TILE} + {TILE - 1}) AS col_to",
-        )
-    )
-
-
-@dataclass(frozen=True)
-class Patches:
-    """The parts of one raster that each tile needs, ready to be read into the column `name`."""
-
-    rows: DataFrame
-    name: str
-    method: Method
-    monthly: bool
-    in_degrees: bool
-
-    def checkpoint(self) -> Self:
-        return replace(self, rows=checkpoint(self.rows))
-
 
 @dataclass(frozen=True)
 class Tiles:
-    """The tiles of some grids, and what is to be attached to them."""
+    """The tiles of some grids, and the tables and rasters that are to be attached to them."""
 
     grids: DataFrame
     tasks: int
@@ -90,50 +38,23 @@ class Tiles:
     @classmethod
     def over(cls, grids: DataFrame, tasks: int | None = None) -> Self:
         """Tile whole grids or, if their rows have an extent, those cells; indices may then be negative."""
-        whole = ["0 AS row_from", "height - 1 AS row_to", "0 AS col_from", "width - 1 AS col_to"]
-        return cls(grids.selectExpr(*GRID, *(EXTENT if EXTENT[0] in grids.columns else whole)), tasks or task_count(grids))
+        extent = EXTENT if "row_from" in grids.columns else _WHOLE_GRID
+        return cls(grids.selectExpr(*GRID, *extent), tasks or task_count(grids))
 
     def patches(self, raster: Raster, name: str, method: Method = "bilinear") -> Patches:
-        """Gather the window of `raster` under each tile into one dense array.
+        """Gather and checkpoint the parts of `raster` that these tiles need."""
+        return Patches.gather(self.grids.select(*GRID, *EXTENT), raster, name, method, self.tasks)
 
-        Both methods give null where the source cell under a centre is missing. 'bilinear' otherwise weights the valid
-        ones among the four surrounding cells; 'nearest' takes that one cell, as categories need.
-        """
-        if method not in _KERNELS:
-            raise ValueError(f"Unknown resampling method {method!r}; use one of {sorted(_KERNELS)}.")
-        frame = f"""struct(source.*, first_row, first_segment * {SEGMENT} AS first_col,
-                           (last_segment - first_segment + 1) * {SEGMENT} AS stride)"""
-        wanted = (
-            self._windows(raster)
-            .selectExpr("*", "explode(sequence(first_row, last_row)) AS row_idx")
-            .selectExpr("*", "explode(sequence(first_segment, last_segment)) AS segment")
-        )
-        cells = "flatten(sort_array(collect_list(struct(row_idx, segment, cells))).cells)"
-        rows = (
-            raster.read(wanted)
-            .withColumn("frame", F.expr(f"if(row_idx = first_row AND segment = first_segment, {frame}, NULL)"))
-            .repartition(self.tasks, *TILE_KEY)
-            .groupBy(*raster.layer_key, "tile_row", "tile_col", *EXTENT)
-            .agg(F.expr(f"struct(first(frame, true) AS frame, {cells} AS cells) AS {name}_patch"))
-        )
-        if raster.monthly:
-            rows = rows.groupBy(*TILE_KEY, *EXTENT).agg(F.expr(f"collect_list((month, {name}_patch)) AS {name}_patch"))
-        return Patches(rows, name, method, raster.monthly, raster.in_degrees)
+    def read(self, patches: Patches, how: str = "inner") -> Self:
+        """Give the cells a raster's column and, if it is monthly, one row per `month`.
 
-    def mask(self, words: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-        """Gather words into one mask per tile, or per tile and `by`."""
-        return (
-            masks.merge(words, by)
-            .groupBy("city_id", F.expr(tile_of("row_idx")).alias("tile_row"), "tile_col", *by)
-            .agg(F.expr("map_from_entries(collect_list(struct(row_idx, bits))) AS mask"))  # one entry per row of cells
-        )
+        With `how="left"`, cities without the raster stay.
+        """
+        return replace(self.join(patches.rows, how), layers=(*self.layers, patches))
 
-    def ward_masks(self, words: DataFrame) -> DataFrame:
-        """One mask per tile and feature. The features of a tile that has many are dealt into shares."""
-        per_ward = checkpoint(self.mask(words, by=["feature_id"]))
-        shares = F.expr(f"ceil(count(*) / {_WARDS_PER_SHARE}) AS n_shares")
-        counted = with_group_values(per_ward, TILE_KEY, "feature_id", shares)
-        return counted.selectExpr("* EXCEPT (n_shares)", "pmod(hash(feature_id), n_shares) AS share")
+    def clip(self, tile_masks: DataFrame) -> Self:
+        """Limit the rasters' values to the cells inside a boundary."""
+        return self.join(tile_masks, "left")
 
     def join(self, table: DataFrame, how: str = "inner") -> Self:
         """Attach a table keyed by tile. If its rows have an extent of their own, only the common cells remain.
@@ -147,16 +68,6 @@ class Tiles:
         """Give every cell its city's columns from `per_city`, or nulls, without a join of cells."""
         return replace(self, grids=checkpoint(self.grids.join(per_city, "city_id", "left")))
 
-    def clip(self, mask: DataFrame) -> Self:
-        return self.join(mask, "left")
-
-    def read(self, patches: Patches, how: str = "inner") -> Self:
-        """Give the cells a raster's column; a monthly raster also gives them one row per `month`.
-
-        With `how="left"`, cities without the raster stay. A column `<name>_scale` multiplies the values.
-        """
-        return replace(self.join(patches.rows, how), layers=(*self.layers, patches))
-
     def cells(self, inside_only: bool = False, **per_tile: Column) -> DataFrame:
         """Expand to cells with `row_idx`, `col_idx` and the attached columns.
 
@@ -168,142 +79,60 @@ class Tiles:
         if inside_only:
             lines = lines.where("word != 0")
         cells = lines.selectExpr("*", "explode(sequence(col_from, col_to)) AS col_idx")
-        return self._evaluate(cells.where(_INSIDE) if inside_only else cells)
-
-    def resample(self, raster: Raster, name: str, method: Method = "bilinear") -> DataFrame:
-        """The cells with one raster's values, unclipped."""
-        return self.read(self.patches(raster, name, method).checkpoint()).cells()
+        return self._interpolate(cells.where(_INSIDE) if inside_only else cells)
 
     def cells_at(self, wanted: DataFrame) -> DataFrame:
-        """Like `cells`, but only for the distinct `city_id`, `row_idx` and `col_idx` in `wanted`."""
+        """Like `cells`, for just the distinct cells that `wanted` names. Each is marked as `inside` or not."""
         per_tile = (
             wanted.where("row_idx IS NOT NULL")
             .groupBy(*tile_key())
             .agg(F.expr("collect_set(struct(row_idx, col_idx)) AS wanted"))  # at most the cells of one tile
         )
         cells = self.join(per_tile)._rows().selectExpr("* EXCEPT (wanted)", "inline(wanted)")
-        in_piece = "row_idx BETWEEN row_from AND row_to AND col_idx BETWEEN col_from AND col_to"
-        return self._evaluate(_with_word(cells.where(in_piece)))
+        in_piece = cells.where("row_idx BETWEEN row_from AND row_to AND col_idx BETWEEN col_from AND col_to")
+        return self._interpolate(_with_word(in_piece).withColumn("inside", F.expr(f"({_INSIDE}) IS TRUE")))
 
-    def _cut(self, grids: DataFrame) -> DataFrame:
-        return cut_at_tiles(grids).repartition(self.tasks, *TILE_KEY)
+    def resample(self, raster: Raster, name: str, method: Method = "bilinear") -> DataFrame:
+        """The cells with one raster's values."""
+        return self.read(self.patches(raster, name, method)).cells()
 
     def _rows(self) -> DataFrame:
-        def joined(rows: DataFrame, table: DataFrame, key: list[str], how: str) -> DataFrame:
-            # Size estimates ignore `explode`, so without the hint a large table of tiles could be broadcast.
-            return rows.join(table.repartition(self.tasks, *key).hint("merge"), key, how)
-
-        rows = self._cut(self.grids)
+        rows = cut_at_tiles(self.grids).repartition(self.tasks, *TILE_KEY)
         for table, how in self.joins:
             key = TILE_KEY
             if "share" in table.columns:
                 key = [*TILE_KEY, "share"]
-                rows = joined(rows, table.select(key).distinct(), TILE_KEY, how).repartition(self.tasks, *key)
-            other = {name: f"other_{name}" for name in EXTENT if name in table.columns}
-            rows = joined(rows, table.withColumnsRenamed(other), key, how)
-            if other:
-                common = [f"{'greatest' if 'from' in end else 'least'}({end}, {other[end]}) AS {end}" for end in EXTENT]
-                rows = rows.selectExpr(f"* EXCEPT ({', '.join([*other, *other.values()])})", *common)
+                rows = self._attach(rows, table.select(key).distinct(), TILE_KEY, how).repartition(self.tasks, *key)
+            rows = self._attach(rows, table, key, how)
         return rows.where("row_from <= row_to AND col_from <= col_to")
 
-    def _windows(self, raster: Raster) -> DataFrame:
-        """For each piece of a tile and each layer, the rows and segments of the source that its cells can touch."""
-        source_cell_m = f"least(abs(source.dx), abs(source.dy)) * if(source.epsg = {WGS84}, {METRES_PER_DEGREE}D, 1D)"
-        piece_m = f"least({_PIECE_METRES}D, {_PIECE_SOURCE_CELLS}D * {source_cell_m})"
-        corners = (
-            self._cut(self.grids.select(*GRID, *EXTENT).join(raster.sources(), "city_id"))
-            .selectExpr("*", f"int(greatest(1D, least({TILE}D, {piece_m} / cell_size))) AS side")
-            .selectExpr("* EXCEPT (row_from)", "explode(sequence(row_from, row_to, side)) AS row_from")
-            .selectExpr("* EXCEPT (col_from)", "explode(sequence(col_from, col_to, side)) AS col_from")
-            .withColumns({f"{axis}_to": F.expr(f"least({axis}_to, {axis}_from + side - 1)") for axis in ("row", "col")})
-            .selectExpr(
-                "*",
-                "stack(4, row_from, col_from, row_from, col_to, row_to, col_from, row_to, col_to) AS (row_idx, col_idx)",
-            )
-            .selectExpr("*", f"{CENTRE_X} AS x", f"{CENTRE_Y} AS y")
-        )
-        corners, u, v = _source_position(projection.to_degrees(corners, "x", "y", "epsg"), "source", raster.in_degrees)
-
-        def reach(position: str, size: str) -> tuple[str, str]:
-            """Half a cell for the kernel and a margin for bent edges, but no more than one cell off the raster."""
-            margin = f"(0.6D + 0.01D * (max({position}) - min({position})))"
-            first, last = f"min({position}) - {margin}", f"max({position}) + {margin}"
-            return tuple(f"greatest(-1D, least(double(source.{size}), {end}))" for end in (first, last))
-
-        (top, bottom), (left, right) = reach("v", "height"), reach("u", "width")
-        return (
-            corners.selectExpr("*", f"{u} AS u", f"{v} AS v")
-            .groupBy(*raster.layer_key, "tile_row", "tile_col", *EXTENT, "source")
-            .agg(
-                F.expr(f"int(floor({top})) AS first_row"),
-                F.expr(f"int(floor({bottom})) AS last_row"),
-                F.expr(f"int(floor({left} / {SEGMENT})) AS first_segment"),
-                F.expr(f"int(floor({right} / {SEGMENT})) AS last_segment"),
-            )
+    def _attach(self, rows: DataFrame, table: DataFrame, key: list[str], how: str) -> DataFrame:
+        has_extent = "row_from" in table.columns
+        if has_extent:
+            table = table.withColumn("other", F.struct(*EXTENT)).drop(*EXTENT)
+        # Size estimates ignore `explode`, so without the hint a large table of tiles could be broadcast.
+        joined = rows.join(table.repartition(self.tasks, *key).hint("merge"), key, how)
+        if not has_extent:
+            return joined
+        return joined.selectExpr(
+            "* EXCEPT (other, row_from, row_to, col_from, col_to)",
+            "greatest(row_from, other.row_from) AS row_from",
+            "least(row_to, other.row_to) AS row_to",
+            "greatest(col_from, other.col_from) AS col_from",
+            "least(col_to, other.col_to) AS col_to",
         )
 
-    def _evaluate(self, cells: DataFrame) -> DataFrame:
-        if self.layers:
-            # A null centre makes every later step null, so nothing is computed outside the boundary.
-            centred = cells.selectExpr("*", f"if({_INSIDE}, {CENTRE_X}, NULL) AS x", f"if({_INSIDE}, {CENTRE_Y}, NULL) AS y")
-            cells = projection.to_degrees(centred, "x", "y", "epsg")
+    def _interpolate(self, cells: DataFrame) -> DataFrame:
+        if not self.layers:
+            return cells
+        # A null centre makes every later step null, so nothing is computed outside the boundary.
+        centre = f"if({_INSIDE}, {CENTRE_X}, NULL) AS x", f"if({_INSIDE}, {CENTRE_Y}, NULL) AS y"
+        cells = projection.to_degrees(cells.selectExpr("*", *centre), "x", "y", "epsg")
         for layer in sorted(self.layers, key=lambda layer: layer.monthly):  # months multiply the rows, so they go last
-            cells = _interpolate(cells, layer)
+            cells = layer.interpolate(cells)
         return cells
 
 
 def _with_word(lines: DataFrame) -> DataFrame:
+    """Add the bits that mask this row of the tile; all are set if there is no mask."""
     return lines.withColumn("word", F.expr("mask[row_idx]" if "mask" in lines.columns else "-1L"))
-
-
-def _source_position(points: DataFrame, source: str, in_degrees: bool) -> tuple[DataFrame, str, str]:
-    """Expressions for where target points lie in the raster described by the struct `source`, in its cells."""
-    x, y = "lon", "lat"
-    if not in_degrees:
-        same = f"{source}.epsg = epsg"
-        x, y = "source_x", "source_y"
-        epsg = f"if({same}, {WGS84}, {source}.epsg)"  # conversion to WGS84 passes coordinates on untouched
-        points = projection.from_degrees(points, f"if({same}, x, lon)", f"if({same}, y, lat)", epsg, into=(x, y))
-    return points, f"({x} - {source}.x0) / {source}.dx", f"({y} - {source}.y0) / {source}.dy"
-
-
-def _nearest(patch: str) -> tuple[dict[str, str], str]:
-    return {}, "_own"
-
-
-def _bilinear(patch: str) -> tuple[dict[str, str], str]:
-    """The containing cell, moved towards its neighbours on the centre's side. A flat field stays exactly flat."""
-    steps = {
-        "_a": "abs(_u - _col - 0.5D)",
-        "_b": "abs(_v - _row - 0.5D)",
-        "_across": "if(_u - _col < 0.5D, -1, 1)",
-        "_down": f"if(_v - _row < 0.5D, -1, 1) * {patch}.frame.stride",
-    }
-    neighbours = {"_across": "_a * (1D - _b)", "_down": "(1D - _a) * _b", "_across + _down": "_a * _b"}
-    pulls, weights = [], ["(1D - _a) * (1D - _b)"]
-    for n, (offset, weight) in enumerate(neighbours.items()):
-        steps[f"_next{n}"] = f"get({patch}.cells, _at + {offset})"
-        pulls.append(f"coalesce({weight} * (_next{n} - _own), 0D)")
-        weights.append(f"if(_next{n} IS NULL, 0D, {weight})")
-    return steps, f"_own + ({' + '.join(pulls)}) / ({' + '.join(weights)})"
-
-
-_KERNELS = {"bilinear": _bilinear, "nearest": _nearest}
-
-
-def _interpolate(cells: DataFrame, layer: Patches) -> DataFrame:
-    patch, frame, scale = f"{layer.name}_patch", f"{layer.name}_patch.frame", f"{layer.name}_scale"
-    if layer.monthly:
-        cells = cells.selectExpr(f"* EXCEPT ({patch})", f"inline({patch}) AS (month, {patch})")
-    cells, u, v = _source_position(cells, frame, layer.in_degrees)
-    lookup = {
-        "_u": u,
-        "_v": v,
-        "_col": f"if(_u >= 0D AND _u < {frame}.width, int(_u), NULL)",
-        "_row": f"if(_v >= 0D AND _v < {frame}.height, int(_v), NULL)",
-        "_at": f"(_row - {frame}.first_row) * {frame}.stride + _col - {frame}.first_col",
-        "_own": f"get({patch}.cells, _at)",
-    }
-    steps, value = _KERNELS[layer.method](patch)
-    value = f"({value}) * {scale}" if scale in cells.columns else value
-    return with_formulas(cells, {**lookup, **steps}, {layer.name: value})

@@ -35,7 +35,12 @@ def aligned_station_months(
 
 
 def run_alignment(
-    spark: SparkSession, boundary_path: str, interim_dir: str, output_dir: str, report_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    boundary_path: str,
+    interim_dir: str,
+    output_dir: str,
+    report_dir: str,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Run the second stage from the validated tables in `interim_dir` and a Parquet table of boundaries."""
     if stage_status.was_begun(spark, interim_dir):  # a failed source's table may be left over from an older run
@@ -49,7 +54,7 @@ def store_alignment(study: Study, output_dir: str, report_dir: str) -> DataFrame
     """Write the aligned rasters, the station-month table and the reports, and return that table as read back."""
     table, *_ = run_together(
         study.spark,
-        lambda: save(study.station_months_with_population.select(station_months.COLUMNS), f"{output_dir}/station_months"),
+        lambda: _store_station_months(study, output_dir),
         lambda: _store_satellite(study, output_dir),
         lambda: _store_population(study, output_dir),
         lambda: _store_grids(study, output_dir),
@@ -59,6 +64,10 @@ def store_alignment(study: Study, output_dir: str, report_dir: str) -> DataFrame
     return table
 
 
+def _store_station_months(study: Study, output_dir: str) -> DataFrame:
+    return save(study.station_months_with_population.select(station_months.COLUMNS), f"{output_dir}/station_months")
+
+
 def _store_grids(study: Study, output_dir: str) -> DataFrame:
     return save(study.clipped_grids, f"{output_dir}/grids")
 
@@ -89,8 +98,8 @@ def _store_summary(study: Study, report_dir: str) -> DataFrame:
 
 def _report_unaligned_cities(study: Study, report_dir: str) -> None:
     known = study.inputs.boundaries.select("city_id").union(study.inputs.stations.select("city_id"))
-    unaligned = save(grids.cities_without_grid(known, study.vertices, study.clipped_grids), f"{report_dir}/unaligned_cities")
-    if count := unaligned.count():
+    unaligned = grids.cities_without_grid(known, study.vertices, study.clipped_grids)
+    if count := save(unaligned, f"{report_dir}/unaligned_cities").count():
         log.warning("%d cities have no usable boundary; see %s/unaligned_cities.", count, report_dir)
 
 
@@ -98,16 +107,20 @@ def align_satellite(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Store each city's satellite cube on its clipped grid, one partition per month, with the grids and band lookup."""
-    study, output_dir = Study.from_tables(spark, data_dir, settings), output_dir or new_folder(spark, "output")
-    return run_together(spark, partial(_store_satellite, study, output_dir), partial(_store_grids, study, output_dir))[0]
+    study = Study.from_tables(spark, data_dir, settings)
+    folder = output_dir or new_folder(spark, "output")
+    cells, _ = run_together(spark, lambda: _store_satellite(study, folder), lambda: _store_grids(study, folder))
+    return cells
 
 
 def align_population(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Store each city's population on its clipped grid, rescaled before clipping, with the grids."""
-    study, output_dir = Study.from_tables(spark, data_dir, settings), output_dir or new_folder(spark, "output")
-    return run_together(spark, partial(_store_population, study, output_dir), partial(_store_grids, study, output_dir))[0]
+    study = Study.from_tables(spark, data_dir, settings)
+    folder = output_dir or new_folder(spark, "output")
+    cells, _ = run_together(spark, lambda: _store_population(study, folder), lambda: _store_grids(study, folder))
+    return cells
 
 
 def alignment_summary(
@@ -128,6 +141,24 @@ def sample_population_at_stations(spark: SparkSession, data_dir: str, settings:
     )
 
 
+def unsampled_stations(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The stations of aligned cities that get no population value, each with the reason, so that it can be mended."""
+    study = Study.from_tables(spark, data_dir, settings)
+    tiles, stations = study.together("resident_tiles", "stations")
+    swapped = stations.selectExpr("row_id", "city_id", "longitude AS latitude", "latitude AS longitude")
+    would_fit = sampling.with_cell(sampling.place(swapped, study.clipped_grids))
+    reason = """CASE WHEN row_idx IS NULL THEN if(fits_swapped, 'coordinates swapped', 'off the grid')
+                     WHEN NOT inside THEN 'outside the boundary'
+                     WHEN people_scale IS NULL THEN 'no population raster'
+                     ELSE 'no valid population cell' END"""
+    return (
+        stations.join(tiles.cells_at(stations).select(*CELL_KEY, "inside", "people_scale", "people"), CELL_KEY, "left")
+        .where("people IS NULL")
+        .join(would_fit.selectExpr("row_id", "row_idx IS NOT NULL AS fits_swapped"), "row_id")
+        .selectExpr("row_id", "station_id", "city_id", "latitude", "longitude", f"{reason} AS reason")
+    )
+
+
 def sample_satellite_at_stations(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The aligned satellite value at every station in every month of its city."""
     return Study.from_tables(spark, data_dir, settings).satellite_samples.select(SAMPLE_COLUMNS)
@@ -141,7 +172,8 @@ def sample_satellite_at_readings(spark: SparkSession, data_dir: str, settings: S
     inputs = RawInputs(spark, data_dir, settings)
     study = Study(inputs)
     spot = ["latitude", "longitude", "month"]
-    dated = inputs.usable_readings.withColumn("month", utc_month("date")).select("row_id", "location_id", "value", *spot)
+    dated = inputs.usable_readings.withColumn("month", utc_month("date"))
+    dated = dated.select("row_id", "location_id", "value", *spot)
     readings, tiles = run_together(spark, lambda: snapshot(dated, "usable-readings"), lambda: study.satellite_tiles)
 
     spots = sampling.containing_city(readings.groupBy(*spot).agg(salting.salts("row_id")), study.envelopes)

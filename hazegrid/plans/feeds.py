@@ -50,8 +50,9 @@ def stream_network_gap(
     settings: Settings = DEFAULTS,
     every_seconds: int | None = None,
 ) -> DataFrame:
-    """Keep each city's monitor mean and its gap from exposure current. `data_dir` holds the tables that don't stream."""
+    """Keep each city's monitor mean and its gap from exposure current. `data_dir` holds the static tables."""
     stations, exposures = Study.from_tables(spark, data_dir, settings).together("stations", "exposures")
     arriving = feed.read_feed(spark, feed_dir)
-    feed.start_network_gap(arriving, stations, exposures, store_dir, settings, _trigger(every_seconds)).awaitTermination()
+    query = feed.start_network_gap(arriving, stations, exposures, store_dir, settings, _trigger(every_seconds))
+    query.awaitTermination()
     return feed.read_network_gap(spark, store_dir)

@@ -26,7 +26,8 @@ def usable_readings(spark: SparkSession, data_dir: str, settings: Settings = DEF
 
 def usable_stations(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The registry rows that alignment works with; `strictly_clean` marks those that pass every check."""
-    return RawInputs(spark, data_dir, settings).stations.select("row_id", *stations.COLUMNS, "city_id", "strictly_clean")
+    usable = RawInputs(spark, data_dir, settings).stations
+    return usable.select("row_id", *stations.COLUMNS, "city_id", "strictly_clean")
 
 
 def project_stations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,6 +52,13 @@ def monthly_completeness(spark: SparkSession, data_dir: str, settings: Settings
     return monthly.completeness(_parsed(spark, data_dir, settings), settings.min_completeness)
 
 
+def daily_exceedances(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, standard: float = 60.0
+) -> DataFrame:
+    """Per location and month, the days above the 24-hour standard in µg/m³, which is India's by default."""
+    return monthly.exceedances(RawInputs(spark, data_dir, settings).usable_readings, standard)
+
+
 def discarded_readings_by_reason(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How many of each location's delivered rows were thrown away, and why."""
     return archive_audit.discarded_by_reason(tables.read_readings(spark, data_dir), settings)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazegrid.functions.calendar import utc_month
-from hazegrid.operators import cubes, rasters
+from hazegrid.operators import cubes, masks, rasters
 from hazegrid.operators.rasters import Raster
 from hazegrid.operators.sampling import CELL_KEY
 from hazegrid.operators.tiles import Tiles
@@ -59,7 +59,8 @@ class AlignedCubeStore:
     """
 
     _CELLS = "city_id BIGINT, month DATE, row_idx INT, col_idx INT, pm25 DOUBLE"
-    _LAYERS = "city_id BIGINT, month DATE, n_cells BIGINT, n_valid BIGINT, min_pm25 DOUBLE, mean_pm25 DOUBLE, max_pm25 DOUBLE"
+    _LAYERS = """city_id BIGINT, month DATE, n_cells BIGINT, n_valid BIGINT,
+                 min_pm25 DOUBLE, mean_pm25 DOUBLE, max_pm25 DOUBLE"""
     _GEOMETRY = ("grids", "masks", "axes", "georeferences")
 
     def __init__(self, spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> None:
@@ -73,7 +74,7 @@ class AlignedCubeStore:
         run_together(
             self.spark,
             lambda: save(study.clipped_grids, f"{self.folder}/grids"),
-            lambda: save(study.clipped_tiles.mask(study.mask_words), f"{self.folder}/masks"),
+            lambda: save(masks.per_tile(study.mask_words), f"{self.folder}/masks"),
             lambda: save(inputs.cube_axes, f"{self.folder}/axes"),
             lambda: save(cubes.georeferences(inputs.cube_axes), f"{self.folder}/georeferences"),
         )
@@ -112,8 +113,9 @@ class AlignedCubeStore:
 
     @cached_property
     def _geometry(self) -> tuple[Tiles, DataFrame, DataFrame]:
-        grids, masks, axes, georeferences = (self.spark.read.parquet(f"{self.folder}/{name}") for name in self._GEOMETRY)
-        return Tiles.over(grids).clip(masks), axes, georeferences
+        paths = (f"{self.folder}/{name}" for name in self._GEOMETRY)
+        grids, tile_masks, axes, georeferences = map(self.spark.read.parquet, paths)
+        return Tiles.over(grids).clip(tile_masks), axes, georeferences
 
 
 def append_satellite_month(
@@ -129,7 +131,8 @@ def append_satellite_months(
 ) -> DataFrame:
     """Add every month that isn't completely stored yet, one at a time, and return a summary per city and month."""
     inputs = RawInputs(spark, data_dir, settings)
-    store, published = _open_cube(inputs, store_dir or new_folder(spark, "aligned-cube")), inputs.table("satellite_cells")
+    store = _open_cube(inputs, store_dir or new_folder(spark, "aligned-cube"))
+    published = inputs.table("satellite_cells")
     outstanding = [month for month in _distinct_months(published.select("month")) if not store.has_month(month)]
     for month in outstanding:
         store.append(month, published)

@@ -8,8 +8,9 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hazegrid.functions.projection import WGS84
 from hazegrid.operators import boundaries, cubes, monthly, quality, rasters, readings, stations
-from hazegrid.operators.rasters import Raster
+from hazegrid.operators.rasters import GEOREFERENCE, Raster
 from hazegrid.settings import DEFAULTS, Settings
 from hazegrid.sources import tables
 from hazegrid.storage import checkpoint, is_complete, snapshot
@@ -170,3 +171,31 @@ class StoredInputs(Inputs):
     def population(self) -> Raster:
         segments = rasters.pack(self.population_cells.where("people IS NOT NULL"), "people")
         return Raster(self.table("population_grids"), segments).checkpoint()
+
+
+class PackageInputs(StoredInputs):
+    """The stored first stage of the chosen `packages`. A package's name serves as its `city_id`."""
+
+    def __init__(self, interim_dir: str, features: DataFrame, packages: DataFrame, settings: Settings) -> None:
+        self.packages = packages
+        super().__init__(interim_dir, self._chosen(features).withColumnRenamed("feature_idx", "feature_id"), settings)
+
+    def _chosen(self, table: DataFrame) -> DataFrame:
+        return table.join(self.packages, "package", "left_semi").withColumnRenamed("package", "city_id")
+
+    def table(self, name: str) -> DataFrame:
+        table = self._chosen(super().table(name))
+        return table.fillna(WGS84, "epsg") if name.endswith("_grids") else table  # for files that name no CRS
+
+    @once
+    def monthly_means(self) -> DataFrame:
+        usable = quality.drop_flagged(self.table("readings"))
+        return monthly.means(usable, self.settings.min_completeness, within=["city_id"])
+
+    @once
+    def satellite(self) -> Raster:
+        """The NetCDF cubes together with the monthly GeoTIFFs, each of which keeps its own georeference."""
+        cube = cubes.as_raster(self.satellite_cells, self.cube_axes)
+        layers = self.table("monthly_grids").select(*cube.layer_key, *GEOREFERENCE)
+        segments = rasters.pack(self.table("monthly_cells"), "pm25", cube.layer_key)
+        return Raster(checkpoint(cube.grids.unionByName(layers)), cube.segments.unionByName(segments))

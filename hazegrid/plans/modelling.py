@@ -10,8 +10,8 @@ from hazegrid.functions.formulas import weighted_mean
 from hazegrid.operators import bias_model, calibration, proximity, sampling, surfaces
 from hazegrid.operators.bias_model import WEATHER, BiasModel
 from hazegrid.operators.exposure import CITY_MONTH
+from hazegrid.operators.patches import Patches
 from hazegrid.operators.sampling import LAYER_CELL_KEY
-from hazegrid.operators.tiles import Patches
 from hazegrid.plans.inputs import once
 from hazegrid.plans.study import Study
 from hazegrid.session import run_together
@@ -34,7 +34,7 @@ class CovariateStudy(Study):
     @once
     def land_use_patches(self) -> Patches:
         tiles, raster = self.together("clipped_tiles", "inputs.land_use")
-        return tiles.patches(raster, "land_class", "nearest").checkpoint()
+        return tiles.patches(raster, "land_class", "nearest")
 
     @once
     def land_use_at_stations(self) -> DataFrame:
@@ -94,10 +94,13 @@ def corrected_network_gap(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Write the satellite cells corrected by their city's line, and the exposure and gap that follow from them."""
-    study, output_dir = Study.from_tables(spark, data_dir, settings), output_dir or new_folder(spark, "output")
+    study = Study.from_tables(spark, data_dir, settings)
+    output_dir = output_dir or new_folder(spark, "output")
     tiles, pairs = study.together("exposure_tiles", "pairs")
-    cells = tiles.annotate(calibration.fit_lines(pairs)).cells(inside_only=True).where("pm25 IS NOT NULL AND slope IS NOT NULL")
-    corrected = cells.select(*LAYER_CELL_KEY, calibration.corrected("pm25", settings.pm25_range).alias("pm25"), "people")
+    cells = tiles.annotate(calibration.fit_lines(pairs)).cells(inside_only=True)
+    corrected = cells.where("pm25 IS NOT NULL AND slope IS NOT NULL").select(
+        *LAYER_CELL_KEY, calibration.corrected("pm25", settings.pm25_range).alias("pm25"), "people"
+    )
     stored, gaps = run_together(spark, lambda: save(corrected, f"{output_dir}/corrected_cells"), lambda: study.gaps)
 
     means = stored.groupBy(*CITY_MONTH).agg(weighted_mean("pm25", "people").alias("corrected_pm25"))
@@ -148,11 +151,11 @@ def learned_exposure_surface(
             BiasModel.fit(checkpoint(study.training_rows)).save(spark, path)
         return BiasModel.load(spark, path)
 
-    model, (tiles, land_use) = run_together(spark, stored_model, lambda: study.together("exposure_tiles", "land_use_patches"))
+    model, tiles = run_together(spark, stored_model, lambda: study.exposure_tiles)
     by_month = F.map_from_entries(F.collect_list(F.struct("month", F.struct(*WEATHER))))
     cells = (
         tiles.annotate(study.weather.groupBy("city_id").agg(by_month.alias("weather")))
-        .read(land_use, "left")
+        .read(study.land_use_patches, "left")
         .cells(inside_only=True)
         .where("pm25 IS NOT NULL")
         .selectExpr(

@@ -3,13 +3,19 @@
 Jobs that are given no folder write to a new one below `spark.checkpoint.dir`.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from hazegrid.functions.flags import in_box
-from hazegrid.operators import exposure, siting, station_months, surfaces
+from hazegrid.operators import cubes, exposure, gap_filling, rasters, siting, station_months, surfaces
 from hazegrid.operators.boundaries import FEATURE_KEY
+from hazegrid.operators.exposure import CITY_MONTH
+from hazegrid.operators.sampling import LAYER_CELL_KEY
 from hazegrid.plans.alignment import SAMPLE_COLUMNS
+from hazegrid.plans.inputs import RawInputs
 from hazegrid.plans.study import Study
+from hazegrid.session import run_together
 from hazegrid.settings import DEFAULTS, Settings
 from hazegrid.storage import new_folder, save
 
@@ -38,6 +44,30 @@ def reported_versus_exposure_change(spark: SparkSession, data_dir: str, settings
     return exposure.reported_versus_exposure_change(study.gaps, study.station_months)
 
 
+def monitor_removal_impact(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The reduction that a city could report by closing one monitor, with no change in the air."""
+    inputs = RawInputs(spark, data_dir, settings)
+    registered = inputs.stations.select("row_id", "station_id", "city_id")
+    return exposure.removal_impact(station_months.ground_months(registered, inputs.monthly_means))
+
+
+def gap_filled_exposure(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Exposure before and after filling cloud gaps, to show what leaving out the people under them does to it."""
+    study = Study.from_tables(spark, data_dir, settings)
+
+    def with_gaps_filled() -> DataFrame:
+        cells = cubes.with_indices(study.inputs.satellite_cells, study.inputs.cube_axes)
+        filled = gap_filling.fill_gaps(cells.select(*LAYER_CELL_KEY, "pm25"))
+        raster = replace(study.inputs.satellite, segments=rasters.pack(filled, "pm25", CITY_MONTH))
+        patches = study.clipped_tiles.patches(raster, "pm25")
+        return exposure.exposure(study.resident_tiles.read(patches).cells()).selectExpr(
+            *CITY_MONTH, "covered_population AS filled_population", "exposure_pm25 AS filled_exposure_pm25"
+        )
+
+    observed, filled = run_together(spark, lambda: study.exposures, with_gaps_filled)
+    return observed.drop("area_pm25").join(filled, CITY_MONTH)
+
+
 def ward_exposure(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Population and exposure per ward and month. A cell in overlapping wards counts in full for each."""
     study = Study.from_tables(spark, data_dir, settings)

@@ -5,31 +5,48 @@ are processed in one set of Spark jobs, and no town's rows depend on another's.
 """
 
 import logging
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazegrid.functions.flags import ABSENT_COLUMNS
-from hazegrid.functions.projection import WGS84
-from hazegrid.operators import cubes, monthly, quality, rasters, readings, reports, stations
-from hazegrid.operators.rasters import GEOREFERENCE, Raster
+from hazegrid.operators import rasters, readings, reports, stations
+from hazegrid.operators.reports import POPULATION_SOURCE, SATELLITE_SOURCE
 from hazegrid.plans import stage_status
 from hazegrid.plans.alignment import store_alignment
-from hazegrid.plans.inputs import StoredInputs, once
+from hazegrid.plans.inputs import PackageInputs
 from hazegrid.plans.study import Study
 from hazegrid.session import run_together
-from hazegrid.settings import DEFAULTS, Settings
+from hazegrid.settings import DEFAULTS, Range, Settings
 from hazegrid.sources.files import FILE_KEY, Scan
 from hazegrid.sources.headers import TableLayout
 from hazegrid.sources.packages import DEFAULT_LAYOUT, Delivery, PackageLayout
-from hazegrid.storage import checkpoint, save, snapshot
+from hazegrid.storage import save, snapshot
 
 log = logging.getLogger(__name__)
 
 _DISPENSABLE_COLUMNS = ("city", "parameter")  # required by validation, but alignment can do without them
 
 
+def packages_to_station_months(
+    spark: SparkSession,
+    raw_dir: str,
+    work_dir: str,
+    layout: PackageLayout = DEFAULT_LAYOUT,
+    settings: Settings = DEFAULTS,
+    resume: bool = False,
+) -> DataFrame:
+    """Run both stages below `work_dir`. With `resume`, a first stage that has already finished isn't run again."""
+    interim_dir, report_dir = f"{work_dir}/interim", f"{work_dir}/reports"
+    if resume and stage_status.is_finished(spark, interim_dir):
+        log.info("Resuming from the ingested data in %s.", interim_dir)
+    else:
+        ingest_packages(spark, raw_dir, interim_dir, report_dir, layout, settings)
+    return align_packages(spark, raw_dir, interim_dir, f"{work_dir}/output", report_dir, layout, settings)
+
+
 def ingest_packages(
     spark: SparkSession,
     raw_dir: str,
@@ -43,105 +60,28 @@ def ingest_packages(
     A source that is absent or broken is recorded with the reason, nothing of it is stored, and the rest carry on.
     Every table is replaced as a whole, and `interim_dir/source_status` comes last, so it marks a finished stage.
     """
-    delivery = Delivery(spark, raw_dir, layout)
+    delivery = Delivery(spark, raw_dir, layout, settings)
     stage_status.begin(spark, interim_dir)
-    loader = _Loader(delivery, interim_dir, settings)
+    loader = _Loader(delivery, interim_dir)
     steps = {
         stations.SOURCE: loader.stations,
         readings.SOURCE: loader.readings,
-        reports.SATELLITE_SOURCE: loader.satellite,
-        reports.POPULATION_SOURCE: loader.population,
+        SATELLITE_SOURCE: loader.satellite,
+        POPULATION_SOURCE: loader.population,
     }
     loaded = dict(zip(steps, run_together(spark, *steps.values())))
 
-    report = reports.quality_report({name: scan.rows for name, scan in loaded.items()}, settings.min_completeness, ["package"])
-    counts = reports.totals(save(report, f"{report_dir}/quality_report"), ["package"])
-    status = reduce(DataFrame.union, (
-        delivery.status(scan.files, F.min("obstacle").alias("obstacle")).withColumn("source", F.lit(name))
-        for name, scan in loaded.items()
-    ))
-    counted = status.join(counts, ["package", "source"], "left").withColumns({
+    stored = {source: scan.rows for source, scan in loaded.items()}
+    report = reports.quality_report(stored, settings.min_completeness, by=["package"])
+    counts = reports.totals(save(report, f"{report_dir}/quality_report"), by=["package"])
+    statuses = [
+        delivery.status(scan.files, F.min("obstacle").alias("obstacle")).withColumn("source", F.lit(source))
+        for source, scan in loaded.items()
+    ]
+    status = reduce(DataFrame.union, statuses).join(counts, ["package", "source"], "left").withColumns({
         name: F.expr(f"if(status = 'ok', coalesce({name}, 0), NULL)") for name in ("n_records", "n_flags")
     })
-    return stage_status.finish(counted, interim_dir).select("package", "source", "status", "n_records", "n_flags")
-
-
-class _Loader:
-    """Stores one source per method, and returns the stored rows with the scanned files.
-
-    The files gain an `obstacle`: why their package can't be aligned even though they are readable.
-    """
-
-    def __init__(self, delivery: Delivery, interim_dir: str, settings: Settings) -> None:
-        self.delivery, self.interim_dir, self.settings = delivery, interim_dir, settings
-
-    def stations(self) -> Scan:
-        return self._table(self.delivery.stations(), stations.validate, self.delivery.layout.station_columns, "stations")
-
-    def readings(self) -> Scan:
-        scan = self.delivery.readings(self.delivery.preferred_archives(), self.settings)
-        return self._table(scan, readings.validate, self.delivery.layout.reading_columns, "readings")
-
-    def satellite(self) -> Scan:
-        def store_cubes() -> Scan:
-            scan = self.delivery.cubes()
-            masked = rasters.validate(scan.rows, "pm25", self.settings.pm25_range)
-            stored = save(masked.drop("row_idx", "col_idx"), f"{self.interim_dir}/satellite_cells")
-            return Scan(scan.files.withColumn("month", F.explode_outer("months")), stored)
-
-        def store_layers() -> Scan:
-            return self._raster(self.delivery.monthly_rasters(unless_cube=True), "pm25", self.settings.pm25_range, "monthly")
-
-        cube, layers = run_together(self.delivery.listing.sparkSession, store_cubes, store_layers)
-        months = cube.files.unionByName(layers.files, allowMissingColumns=True).groupBy("package").agg(
-            F.min("error").alias("error"),
-            F.min("remark").alias("remark"),
-            F.expr("if(count(month) > count(DISTINCT month), 'a month comes twice', NULL) AS obstacle"),
-        )
-        return Scan(months, cube.rows.unionByName(layers.rows, allowMissingColumns=True))
-
-    def population(self) -> Scan:
-        return self._raster(self.delivery.population(), "people", self.settings.population_range, "population")
-
-    def _table(self, scan: Scan, validate, columns: TableLayout, name: str) -> Scan:
-        rows = snapshot(scan.rows.withColumnRenamed("line", "row_id"), name)  # validation reads them more than once
-        stored = save(validate(rows, self.settings, FILE_KEY), f"{self.interim_dir}/{name}")
-        needed = [column for column in columns.required if column not in _DISPENSABLE_COLUMNS]
-        absent = F.array_intersect(ABSENT_COLUMNS, F.lit(needed))
-        obstacle = F.when(F.size(absent) > 0, F.concat(F.lit("required columns are absent: "), F.array_join(absent, ", ")))
-        return Scan(scan.files.withColumn("obstacle", obstacle), stored)
-
-    def _raster(self, scan: Scan, column: str, valid: tuple[float, float], name: str) -> Scan:
-        save(scan.files.where("error IS NULL AND width IS NOT NULL").drop("error", "remark"), f"{self.interim_dir}/{name}_grids")
-        masked = rasters.validate(scan.rows.drop("epsg", "x", "y", "grid"), column, valid)
-        no_obstacle = F.lit(None).cast("string")
-        return Scan(scan.files.withColumn("obstacle", no_obstacle), save(masked, f"{self.interim_dir}/{name}_cells"))
-
-
-class PackageInputs(StoredInputs):
-    """The stored first stage of some packages. A package's name serves as its `city_id`."""
-
-    def __init__(self, interim_dir: str, boundary_rows: DataFrame, packages: DataFrame, settings: Settings) -> None:
-        self.packages = packages
-        super().__init__(interim_dir, self._chosen(boundary_rows).withColumnRenamed("feature_idx", "feature_id"), settings)
-
-    def _chosen(self, table: DataFrame) -> DataFrame:
-        return table.join(self.packages, "package", "left_semi").withColumnRenamed("package", "city_id")
-
-    def table(self, name: str) -> DataFrame:
-        table = self._chosen(super().table(name))
-        return table.fillna(WGS84, "epsg") if name.endswith("_grids") else table
-
-    @once
-    def monthly_means(self) -> DataFrame:
-        usable = quality.drop_flagged(self.table("readings"))
-        return monthly.means(usable, self.settings.min_completeness, within=["city_id"])
-
-    @once
-    def satellite(self) -> Raster:
-        cube = cubes.as_raster(self.satellite_cells, self.cube_axes)
-        grids = cube.grids.unionByName(self.table("monthly_grids").select(*cube.layer_key, *GEOREFERENCE))
-        return Raster(checkpoint(grids), cube.segments.union(rasters.pack(self.table("monthly_cells"), "pm25", cube.layer_key)))
+    return stage_status.finish(status, interim_dir).select("package", "source", "status", "n_records", "n_flags")
 
 
 def align_packages(
@@ -158,14 +98,9 @@ def align_packages(
     Writes what `run_alignment` writes, with the package's name as `city_id`. Packages that can't be aligned are listed
     in `report_dir/skipped_packages` with their reasons.
     """
-    source_problems = stage_status.read(spark, interim_dir).selectExpr(
-        "package",
-        f"""source || ' ' || CASE WHEN status != 'ok' THEN concat_ws(': ', status, reason)
-                                 WHEN obstacle IS NOT NULL THEN 'unusable: ' || obstacle
-                                 WHEN source = '{reports.SATELLITE_SOURCE}' AND n_records = 0 THEN 'has no cells' END AS reason""",
-    )
-    complete = snapshot(source_problems.groupBy("package").agg(F.count("reason").alias("n")).where("n = 0"), "packages")
-
+    status = stage_status.read(spark, interim_dir)
+    source_problems = _source_problems(status)
+    complete = snapshot(status.select("package").distinct().join(source_problems, "package", "left_anti"), "packages")
     delivery = Delivery(spark, raw_dir, layout)
     outlines = delivery.boundaries()
     study = Study(PackageInputs(interim_dir, outlines.rows, complete, settings))
@@ -175,27 +110,75 @@ def align_packages(
         boundary_problems = without_grid.join(delivery.status(outlines.files), "package", "left").selectExpr(
             "package", "concat_ws(': ', 'no usable boundary', nullif(status, 'ok'), reason) AS reason"
         )
-        save(source_problems.where("reason IS NOT NULL").union(boundary_problems), f"{report_dir}/skipped_packages")
+        save(source_problems.union(boundary_problems), f"{report_dir}/skipped_packages")
 
     table, _ = run_together(spark, lambda: store_alignment(study, output_dir, report_dir), report_skipped)
     return table.selectExpr(
         "city_id AS package", "row_id AS line", "month", "station_id", "station_name", "station_type", "latitude",
-        "longitude", "satellite_pm25", "population_at_station", "ground_pm25", "days_reported", "completeness", "reliable",
+        "longitude", "satellite_pm25", "population_at_station", "ground_pm25", "days_reported", "completeness",
+        "reliable",
     )
 
 
-def packages_to_station_months(
-    spark: SparkSession,
-    raw_dir: str,
-    work_dir: str,
-    layout: PackageLayout = DEFAULT_LAYOUT,
-    settings: Settings = DEFAULTS,
-    resume: bool = False,
-) -> DataFrame:
-    """Run both stages below `work_dir`. With `resume`, a first stage that has already finished isn't run again."""
-    interim_dir, report_dir = f"{work_dir}/interim", f"{work_dir}/reports"
-    if resume and stage_status.is_finished(spark, interim_dir):
-        log.info("Resuming from the ingested data in %s.", interim_dir)
-    else:
-        ingest_packages(spark, raw_dir, interim_dir, report_dir, layout, settings)
-    return align_packages(spark, raw_dir, interim_dir, f"{work_dir}/output", report_dir, layout, settings)
+def _source_problems(status: DataFrame) -> DataFrame:
+    problem = f"""CASE WHEN status != 'ok' THEN concat_ws(': ', status, reason)
+                       WHEN obstacle IS NOT NULL THEN 'unusable: ' || obstacle
+                       WHEN source = '{SATELLITE_SOURCE}' AND n_records = 0 THEN 'has no cells' END"""
+    return status.selectExpr("package", f"source || ' ' || {problem} AS reason").where("reason IS NOT NULL")
+
+
+class _Loader:
+    """Stores one source per method, and returns the scanned files with the stored rows.
+
+    The files gain an `obstacle`: why their package can't be aligned even though they are readable.
+    """
+
+    def __init__(self, delivery: Delivery, interim_dir: str) -> None:
+        self.delivery = delivery
+        self.settings = delivery.settings
+        self.interim_dir = interim_dir
+
+    def stations(self) -> Scan:
+        scan = self.delivery.stations()
+        return self._store_table("stations", scan, stations.validate, self.delivery.layout.station_columns)
+
+    def readings(self) -> Scan:
+        scan = self.delivery.readings(self.delivery.preferred_archives())
+        return self._store_table("readings", scan, readings.validate, self.delivery.layout.reading_columns)
+
+    def population(self) -> Scan:
+        return self._store_geotiffs("population", self.delivery.population(), "people", self.settings.population_range)
+
+    def satellite(self) -> Scan:
+        cubes, layers = run_together(self.delivery.spark, self._cubes, self._monthly_layers)
+        per_package = cubes.files.unionByName(layers.files, allowMissingColumns=True).groupBy("package").agg(
+            F.min("error").alias("error"),
+            F.min("remark").alias("remark"),
+            F.expr("if(count(month) > count(DISTINCT month), 'a month comes twice', NULL) AS obstacle"),
+        )
+        return Scan(per_package, cubes.rows.unionByName(layers.rows, allowMissingColumns=True))
+
+    def _cubes(self) -> Scan:
+        scan = self.delivery.cubes()
+        masked = rasters.validate(scan.rows.drop("row_idx", "col_idx"), "pm25", self.settings.pm25_range)
+        stored = save(masked, f"{self.interim_dir}/satellite_cells")
+        return Scan(scan.files.withColumn("month", F.explode_outer("months")), stored)
+
+    def _monthly_layers(self) -> Scan:
+        scan = self.delivery.monthly_rasters(unless_cube=True)
+        return self._store_geotiffs("monthly", scan, "pm25", self.settings.pm25_range)
+
+    def _store_table(self, name: str, scan: Scan, validate: Callable[..., DataFrame], layout: TableLayout) -> Scan:
+        rows = snapshot(scan.rows.withColumnRenamed("line", "row_id"), name)  # validation reads them more than once
+        stored = save(validate(rows, self.settings, within=FILE_KEY), f"{self.interim_dir}/{name}")
+        needed = [column for column in layout.required if column not in _DISPENSABLE_COLUMNS]
+        absent = F.array_join(F.array_intersect(ABSENT_COLUMNS, F.lit(needed)), ", ")
+        obstacle = F.when(absent != "", F.format_string("required columns are absent: %s", absent))
+        return Scan(scan.files.withColumn("obstacle", obstacle), stored)
+
+    def _store_geotiffs(self, name: str, scan: Scan, column: str, valid: Range) -> Scan:
+        grids = scan.files.where("error IS NULL AND width IS NOT NULL").drop("error", "remark")
+        save(grids, f"{self.interim_dir}/{name}_grids")
+        masked = rasters.validate(scan.rows.drop("epsg", "x", "y", "grid"), column, valid)
+        stored = save(masked, f"{self.interim_dir}/{name}_cells")
+        return Scan(scan.files.withColumn("obstacle", F.lit(None).cast("string")), stored)

@@ -37,8 +37,8 @@ def band_month_lookup(spark: SparkSession, data_dir: str, output_dir: str | None
     lookup = checkpoint(cubes.band_lookup(RawInputs(spark, data_dir).table("satellite_cells")))
     path = f"{output_dir or new_folder(spark, 'output')}/band_months_by_city"
     # The rows are few but every city opens a file, so the writers are spread by hand.
-    writers = lookup.repartition(spark.sparkContext.defaultParallelism, "city_id").sortWithinPartitions("city_id", "band")
-    writers.write.partitionBy("city_id").csv(path, mode="overwrite", sep="\t")
+    writers = lookup.repartition(spark.sparkContext.defaultParallelism, "city_id")
+    writers.sortWithinPartitions("city_id", "band").write.partitionBy("city_id").csv(path, mode="overwrite", sep="\t")
     return lookup
 
 
@@ -81,7 +81,9 @@ def footprint_population(spark: SparkSession, data_dir: str, settings: Settings
     return Study.from_tables(spark, data_dir, settings).footprint_totals
 
 
-def resample_population_preserving_total(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def resample_population_preserving_total(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Population counts on each whole common grid, rescaled so that nobody appears or vanishes."""
     study = Study.from_tables(spark, data_dir, settings)
     per_city = study.population_scale.join(study.crop_windows.select("city_id", "row_start", "col_start"), "city_id")

@@ -8,7 +8,11 @@ import re
 from importlib.resources import files
 from string import Template
 
-RELATIONS = {file.name.removesuffix(".sql"): file.read_text("utf-8") for file in files(__name__).iterdir() if file.name.endswith(".sql")}
+RELATIONS = {
+    file.name.removesuffix(".sql"): file.read_text("utf-8")
+    for file in files(__name__).iterdir()
+    if file.name.endswith(".sql")
+}
 
 
 def statement(name: str) -> str:

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hazegrid.operators import boundaries, calibration, exposure, grids, masks, population, sampling, station_months
 from hazegrid.operators.boundaries import FEATURE_KEY
-from hazegrid.operators.tiles import Patches, Tiles
+from hazegrid.operators.patches import Patches
+from hazegrid.operators.tiles import Tiles
 from hazegrid.plans.inputs import Inputs, RawInputs, once
 from hazegrid.session import run_together
 from hazegrid.settings import DEFAULTS, Settings
@@ -85,7 +86,7 @@ class Study:
     @once
     def city_tiles(self) -> Tiles:
         """The clipped grids, masked to their boundaries."""
-        return self.clipped_tiles.clip(checkpoint(self.clipped_tiles.mask(self.mask_words)))
+        return self.clipped_tiles.clip(checkpoint(masks.per_tile(self.mask_words)))
 
     # Aligned rasters
 
@@ -97,7 +98,7 @@ class Study:
     @once
     def satellite_patches(self) -> Patches:
         tiles, raster = self.together("clipped_tiles", "inputs.satellite")
-        return tiles.patches(raster, "pm25").checkpoint()
+        return tiles.patches(raster, "pm25")
 
     @once
     def satellite_tiles(self) -> Tiles:
@@ -111,7 +112,7 @@ class Study:
     @once
     def population_patches(self) -> Patches:
         tiles, raster = self.together("padded_tiles", "inputs.population")
-        return tiles.patches(raster, "people").checkpoint()
+        return tiles.patches(raster, "people")
 
     @once
     def resampled_totals(self) -> DataFrame:
@@ -129,14 +130,20 @@ class Study:
         return tiles.annotate(scale).read(patches)
 
     @once
-    def exposure_tiles(self) -> Tiles:
-        """Monthly `pm25` with `people`, who are null in a city without a population raster."""
-        tiles, scale, patches = self.together("satellite_tiles", "population_scale", "population_patches")
+    def resident_tiles(self) -> Tiles:
+        """Like `population_tiles`, but a city without a population raster stays, with null `people`."""
+        tiles, scale, patches = self.together("city_tiles", "population_scale", "population_patches")
         return tiles.annotate(scale).read(patches, "left")
 
+    @once
+    def exposure_tiles(self) -> Tiles:
+        """Monthly `pm25` with `people`."""
+        tiles, patches = self.together("resident_tiles", "satellite_patches")
+        return tiles.read(patches)
+
     @once
     def ward_masks(self) -> DataFrame:
-        return checkpoint(self.clipped_tiles.ward_masks(self.mask_words))
+        return checkpoint(masks.per_tile_and_ward(self.mask_words))
 
     @once
     def ward_tiles(self) -> Tiles:
@@ -163,7 +170,8 @@ class Study:
     def satellite_samples(self) -> DataFrame:
         """Every station in every month of its city, with `satellite_pm25`."""
         tiles, stations = self.together("satellite_tiles", "stations")
-        return sampling.sample(stations.join(self.months, "city_id"), tiles.cells_at(stations), "pm25", "satellite_pm25")
+        in_each_month = stations.join(self.months, "city_id")
+        return sampling.sample(in_each_month, tiles.cells_at(stations), "pm25", "satellite_pm25")
 
     @once
     def monthly_means(self) -> DataFrame:

@@ -79,7 +79,7 @@ def _files_below(uri: str) -> list[dict]:
 
 
 def _list(spark: SparkSession, folders: dict[str, str]) -> DataFrame:
-    names = pa.table({"package": pa.array(list(folders), pa.string()), "folder": pa.array(folders.values(), pa.string())})
+    names = pa.table([list(folders), list(folders.values())], schema=pa.schema({"package": "str", "folder": "str"}))
     tasks = max(spark.sparkContext.defaultParallelism, len(folders) // _FOLDERS_PER_TASK)
     listed = survey(
         spark.createDataFrame(names).repartition(tasks),

@@ -26,11 +26,13 @@ FEED_SCHEMA = """row_id BIGINT, location_id STRING, city STRING, latitude STRING
 
 _VALIDATED = """row_id BIGINT, location_id STRING, city STRING, latitude DOUBLE, longitude DOUBLE, parameter STRING,
                 value DOUBLE, unit STRING, date TIMESTAMP_LTZ, source STRING, _flag_missing_core BOOLEAN,
-                _flag_out_of_bbox BOOLEAN, _flag_out_of_range BOOLEAN, _flag_duplicate BOOLEAN, batch BIGINT, month DATE"""
+                _flag_out_of_bbox BOOLEAN, _flag_out_of_range BOOLEAN, _flag_duplicate BOOLEAN,
+                batch BIGINT, month DATE"""
 _DAILY_QUALITY = """day DATE, n_rows BIGINT, n_pm25 BIGINT, n_missing_core BIGINT, n_out_of_bbox BIGINT,
                     n_out_of_range BIGINT, n_late BIGINT"""
 _GAPS = "city_id BIGINT, month DATE, exposure_pm25 DOUBLE, n_stations BIGINT, network_pm25 DOUBLE, gap DOUBLE"
 
+BatchHandler = Callable[[DataFrame, int], object]
 Trigger = Mapping[str, object] | None  # the arguments of `DataStreamWriter.trigger`
 
 
@@ -43,13 +45,15 @@ def read_feed(spark: SparkSession, feed_dir: str, max_files_per_batch: int | Non
 
 
 def _start(
-    stream: DataFrame, store_dir: str, handle: Callable[[DataFrame, int], object], trigger: Trigger, mode: str = "append"
+    stream: DataFrame, store_dir: str, handle: BatchHandler, trigger: Trigger, mode: str = "append"
 ) -> StreamingQuery:
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", f"{store_dir}/progress")
     return writer.trigger(**(trigger or {"availableNow": True})).foreachBatch(handle).start()
 
 
-def start_validation(feed: DataFrame, store_dir: str, settings: Settings = DEFAULTS, trigger: Trigger = None) -> StreamingQuery:
+def start_validation(
+    feed: DataFrame, store_dir: str, settings: Settings = DEFAULTS, trigger: Trigger = None
+) -> StreamingQuery:
     """Append every PM2.5 reading with its four flags; repeats are flagged however late they come."""
     path = f"{store_dir}/readings"
 
@@ -60,7 +64,8 @@ def start_validation(feed: DataFrame, store_dir: str, settings: Settings = DEFAU
         stored = read_or_empty(raw.sparkSession, path, _VALIDATED)
         earlier = stored.where(same_months & (F.col("batch") < batch) & ~F.col("_flag_duplicate"))
         validated = readings.validate(parsed, settings, earlier=earlier)
-        save(validated.select("row_id", *readings.COLUMNS, *readings.FLAGS, "month"), f"{path}/batch={batch}", ["month"])
+        flagged = validated.select("row_id", *readings.COLUMNS, *readings.FLAGS, "month")
+        save(flagged, f"{path}/batch={batch}", ["month"])
 
     return _start(feed, store_dir, append, trigger)
 
@@ -69,7 +74,9 @@ def read_validated(spark: SparkSession, store_dir: str) -> DataFrame:
     return read_or_empty(spark, f"{store_dir}/readings", _VALIDATED).drop("batch", "month")
 
 
-def start_monthly_means(feed: DataFrame, store_dir: str, settings: Settings = DEFAULTS, trigger: Trigger = None) -> StreamingQuery:
+def start_monthly_means(
+    feed: DataFrame, store_dir: str, settings: Settings = DEFAULTS, trigger: Trigger = None
+) -> StreamingQuery:
     """Keep one row per location and month current. A late reading revises the month in which it was measured."""
     store = MonthlyMeansStore(feed.sparkSession, store_dir, settings)
     return _start(feed, store_dir, lambda raw, batch: store.apply(batch, raw), trigger)
@@ -83,8 +90,11 @@ def start_delivery_quality(
     feed: DataFrame, store_dir: str, settings: Settings = DEFAULTS, trigger: Trigger = None
 ) -> StreamingQuery:
     """Count faults and late rows per day of arrival. The state is one row per day, so it is written out whole."""
-    counts = archive_audit.delivery_quality(feed, settings)
-    return _start(counts, store_dir, lambda days, _: save(days.repartition(1), f"{store_dir}/daily_quality"), trigger, "complete")
+
+    def overwrite(days: DataFrame, batch: int) -> None:
+        save(days.repartition(1), f"{store_dir}/daily_quality")
+
+    return _start(archive_audit.delivery_quality(feed, settings), store_dir, overwrite, trigger, mode="complete")
 
 
 def read_delivery_quality(spark: SparkSession, store_dir: str) -> DataFrame:

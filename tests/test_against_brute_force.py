@@ -1,14 +1,17 @@
 """Jobs and operators that SQL cannot state, against plain loops or against the bounds that they promise."""
 
 import math
+from itertools import product
 
 import numpy as np
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 
-from hazegrid.operators import components, gap_filling, nearest, proximity, siting
+from hazegrid.operators import components, gap_filling, nearest, proximity, siting, stations
 from hazegrid.plans import ground, modelling, network_audit, resampling, sql
-from tests.comparison import run_sql
+from tests import awkward_tables
+from tests.comparison import assert_same_rows, run_sql
 
 
 def table(name: str, data_dir: str) -> pd.DataFrame:
@@ -56,6 +59,16 @@ def test_satellite_gaps(spark, awkward_dir):
     assert_filled(indexed(result), indexed(table("validate_satellite", awkward_dir)))
 
 
+def test_gap_filled_exposure_is_the_exposure_of_the_filled_cubes(spark, awkward_dir, tmp_path):
+    filled_dir = awkward_tables.write(tmp_path, awkward_tables.build())
+    pq.write_table(resampling.fill_satellite_gaps(spark, awkward_dir).toArrow(), tmp_path / "satellite_cells.parquet")
+    result = network_audit.gap_filled_exposure(spark, awkward_dir).toArrow()
+    shared, measured = ["city_id", "month", "population"], ["covered_population", "exposure_pm25"]
+    for folder, columns in ((awkward_dir, measured), (filled_dir, ["filled_population", "filled_exposure_pm25"])):
+        expected = run_sql(sql.statement("city_exposure"), folder).select(shared + measured)
+        assert_same_rows(result.select(shared + columns).rename_columns(shared + measured), expected)
+
+
 def test_nearest_sites_are_exact_and_few_pairs_are_made_in_a_dense_cluster(spark):
     random = np.random.default_rng(5)
     sites = np.vstack([random.normal(0, 15, (1500, 2)), random.uniform(-3000, 3000, (60, 2)), np.zeros((300, 2))])
@@ -72,6 +85,20 @@ def test_nearest_sites_are_exact_and_few_pairs_are_made_in_a_dense_cluster(spark
     assert pairs.groupby("point").size().max() <= 65
 
 
+def test_every_cell_finds_its_nearest_sites_in_its_piece(spark):
+    random, k, width, height = np.random.default_rng(6), 3, 90, 70
+    sites = np.vstack([random.normal(40, 3, (1500, 2)), random.uniform(-200, 300, (100, 2))])
+    table = pd.DataFrame(sites, columns=["site_x", "site_y"]).reset_index(names="site_order")
+    placed = spark.createDataFrame(table.assign(city_id=1, width=width, height=height))
+    layers = placed.select("city_id", "width", "height").distinct()
+    served = np.zeros((height, width), int)
+    for piece in nearest.sites_near_tiles(layers, placed, ["city_id"], k).collect():
+        listed = {site.site_order for site in piece.sites}
+        for row, col in product(range(piece.row_from, piece.row_to + 1), range(piece.col_from, piece.col_to + 1)):
+            served[row, col] += listed >= set(np.linalg.norm(sites - (col + 0.5, row + 0.5), axis=1).argsort()[:k])
+    assert (served == 1).all()
+
+
 def smallest_connected(count: int, links) -> np.ndarray:
     labels = np.arange(count)
     for a, b in links:
@@ -91,7 +118,7 @@ def test_site_groups_among_crowded_positions(spark):
     random = np.random.default_rng(8)
     metres = np.vstack([random.normal((0, 0), 12, (150, 2)), random.normal((250, 0), 12, (150, 2)), random.uniform(0, 3000, (150, 2))])
     registry = pd.DataFrame({"row_id": range(len(metres)), "longitude": 75 + metres[:, 0] / 1e5, "latitude": 25 + metres[:, 1] / 1e5})
-    groups = proximity.stations.project(proximity.site_groups(spark.createDataFrame(registry))).orderBy("row_id").toPandas()
+    groups = stations.project(proximity.site_groups(spark.createDataFrame(registry))).orderBy("row_id").toPandas()
     positions = groups[["x", "y"]].to_numpy()
     links = np.argwhere(np.linalg.norm(positions[:, None] - positions, axis=2) <= 200)
     assert groups.group_id.tolist() == smallest_connected(len(groups), links).tolist()

@@ -121,7 +121,7 @@ def test_bilinear_resampling_reproduces_a_plane_across_tiles(spark, cell_size, c
     half = cell_size * cells_across / 2
     grid = spark.createDataFrame([(1, 32643, 705_350 - half, 3_165_500 + half, cell_size, cells_across, cells_across)], GRID_SCHEMA)
     tiles = Tiles.over(grid)
-    patches = tiles.patches(plane(spark, step, size, south_up), "value").checkpoint()
+    patches = tiles.patches(plane(spark, step, size, south_up), "value")
     cells = tiles.read(patches).cells()
     count, error = cells.selectExpr("count(value)", "max(abs(value - (300 * lon - 200 * lat)))").first()
     assert count == cells_across**2
