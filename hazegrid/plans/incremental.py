@@ -19,7 +19,7 @@ from hazegrid.plans.study import Study
 from hazegrid.session import run_together
 from hazegrid.settings import DEFAULTS, Settings
 from hazegrid.sources import tables
-from hazegrid.storage import is_complete, new_folder, read_or_empty, save
+from hazegrid.storage import is_complete, new_folder, read_or_empty, save, temporary_snapshots
 from hazegrid.streaming.monthly_store import MonthlyMeansStore
 
 
@@ -34,7 +34,8 @@ def apply_monthly_load(
     start = datetime.datetime(month.year, month.month, 1, tzinfo=datetime.UTC)
     stop = (start + datetime.timedelta(days=31)).replace(day=1)
     load = tables.read_readings(spark, data_dir).where((F.col("received_at") >= start) & (F.col("received_at") < stop))
-    MonthlyMeansStore(spark, store_dir, settings).apply(month.year * 100 + month.month, load)
+    with temporary_snapshots(spark):
+        MonthlyMeansStore(spark, store_dir, settings).apply(month.year * 100 + month.month, load)
 
 
 def upsert_late_readings(

@@ -17,7 +17,7 @@ from hazegrid.plans.inputs import RawInputs
 from hazegrid.session import run_together
 from hazegrid.settings import DEFAULTS, Settings
 from hazegrid.sources import tabular
-from hazegrid.storage import new_folder, save, snapshot
+from hazegrid.storage import new_folder, save, snapshot, temporary_snapshots
 
 log = logging.getLogger(__name__)
 
@@ -71,7 +71,8 @@ def store_stations(inputs: RawInputs, interim_dir: str | None) -> DataFrame:
 
 
 def store_readings(inputs: RawInputs, interim_dir: str | None) -> DataFrame:
-    return _store(readings.validate(inputs.parsed_readings, inputs.settings), interim_dir, "readings")
+    with temporary_snapshots(inputs.spark):
+        return _store(readings.validate(inputs.parsed_readings, inputs.settings), interim_dir, "readings")
 
 
 def store_satellite(inputs: RawInputs, interim_dir: str | None) -> DataFrame:
@@ -175,6 +176,7 @@ def ingest_csv_archive(
     repeats came first; it is stored as `row_id`, so the alignment stage can start from this table.
     """
     records = tabular.read_csv_archive(spark, archive_path).withColumnRenamed("line", "row_id")
-    parsed = snapshot(readings.parse(records, settings), "archive")  # validation reads it twice
-    stored = _store(readings.validate(parsed, settings), interim_dir, "readings")
+    with temporary_snapshots(spark):
+        parsed = snapshot(readings.parse(records, settings), "archive")  # validation reads it twice
+        stored = _store(readings.validate(parsed, settings), interim_dir, "readings")
     return stored.select(F.col("row_id").alias("line"), *readings.COLUMNS, *readings.FLAGS)

@@ -23,7 +23,7 @@ from hazegrid.settings import DEFAULTS, Range, Settings
 from hazegrid.sources.files import FILE_KEY, Scan
 from hazegrid.sources.headers import TableLayout
 from hazegrid.sources.packages import DEFAULT_LAYOUT, Delivery, PackageLayout
-from hazegrid.storage import save, snapshot
+from hazegrid.storage import save, snapshot, temporary_snapshots
 
 log = logging.getLogger(__name__)
 
@@ -169,8 +169,9 @@ class _Loader:
         return self._store_geotiffs("monthly", scan, "pm25", self.settings.pm25_range)
 
     def _store_table(self, name: str, scan: Scan, validate: Callable[..., DataFrame], layout: TableLayout) -> Scan:
-        rows = snapshot(scan.rows.withColumnRenamed("line", "row_id"), name)  # validation reads them more than once
-        stored = save(validate(rows, self.settings, within=FILE_KEY), f"{self.interim_dir}/{name}")
+        with temporary_snapshots(self.delivery.spark):
+            rows = snapshot(scan.rows.withColumnRenamed("line", "row_id"), name)  # validation reads them again
+            stored = save(validate(rows, self.settings, within=FILE_KEY), f"{self.interim_dir}/{name}")
         needed = [column for column in layout.required if column not in _DISPENSABLE_COLUMNS]
         absent = F.array_join(F.array_intersect(ABSENT_COLUMNS, F.lit(needed)), ", ")
         obstacle = F.when(absent != "", F.format_string("required columns are absent: %s", absent))

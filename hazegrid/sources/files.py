@@ -1,8 +1,8 @@
 """Listing and reading delivered files on the executors.
 
-Every file source works in two passes. A *survey* cuts the files into blocks, decodes each once and notes what it found,
-which settles whether a file is readable before any of its rows is used. The second pass turns the blocks of readable
-files into rows. Blocks are read by byte range, so a large file is spread over many tasks.
+Every file source works in two passes. The first cuts the files into blocks and inspects each, which settles whether a
+file is readable before any of its rows is used. The second turns the blocks of readable files into rows. Blocks are
+read by byte range, so a large file is spread over many tasks.
 """
 
 import csv
@@ -81,7 +81,7 @@ def _files_below(uri: str) -> list[dict]:
 def _list(spark: SparkSession, folders: dict[str, str]) -> DataFrame:
     names = pa.table([list(folders), list(folders.values())], schema=pa.schema({"package": "str", "folder": "str"}))
     tasks = max(spark.sparkContext.defaultParallelism, len(folders) // _FOLDERS_PER_TASK)
-    listed = survey(
+    listed = inspect(
         spark.createDataFrame(names).repartition(tasks),
         lambda row: {"files": _files_below(row["folder"])},
         "files ARRAY<STRUCT<path: STRING, uri: STRING, size: BIGINT>>",
@@ -112,7 +112,7 @@ def reader_count(files: DataFrame) -> int:
     return max(files.sparkSession.sparkContext.defaultParallelism, math.ceil(volume / (4 * BLOCK_BYTES)))
 
 
-def survey(blocks: DataFrame, describe: Callable[[dict], dict], columns: str = "") -> DataFrame:
+def inspect(blocks: DataFrame, describe: Callable[[dict], dict], columns: str = "") -> DataFrame:
     """Add the `columns` that `describe` returns for each row, or an `error` if it finds the content unreadable."""
     ship_to_executors()
     if "error" not in blocks.columns:

@@ -2,12 +2,16 @@
 
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+_snapshots_in_scope: ContextVar[list[str]] = ContextVar("snapshots_in_scope")
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that every executor can reach: `spark.checkpoint.dir`, or a temporary one in local mode."""
@@ -59,7 +63,23 @@ def snapshot(table: DataFrame, label: str) -> DataFrame:
     A large table that joins a snapshot is not shuffled while the snapshot is under Spark's broadcast threshold, and
     falls back to a shuffle join, with adaptive skew splitting, beyond it.
     """
-    return save(table, new_folder(table.sparkSession, label))
+    folder = new_folder(table.sparkSession, label)
+    _snapshots_in_scope.get([]).append(folder)
+    return save(table, folder)
+
+
+@contextmanager
+def temporary_snapshots(spark: SparkSession) -> Iterator[None]:
+    """For work that ends in a stored table: on leaving, remove the snapshots made inside, and nothing else."""
+    made: list[str] = []
+    token = _snapshots_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _snapshots_in_scope.reset(token)
+        for folder in made:
+            filesystem, location = _hadoop_path(spark, folder)
+            filesystem.delete(location, True)
 
 
 def _hadoop_path(spark: SparkSession, path: str):

@@ -16,9 +16,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hazegrid.functions.calendar import utc_month
 from hazegrid.operators import archive_audit, exposure, monthly, readings, station_months
+from hazegrid.session import temporary_conf
 from hazegrid.settings import DEFAULTS, Settings
 from hazegrid.sources.headers import READING_LAYOUT, standardise
-from hazegrid.storage import read_or_empty, replace_partitions, save, snapshot
+from hazegrid.storage import read_or_empty, replace_partitions, save, snapshot, temporary_snapshots
 from hazegrid.streaming.monthly_store import MonthlyMeansStore
 
 FEED_SCHEMA = """row_id BIGINT, location_id STRING, city STRING, latitude STRING, longitude STRING, parameter STRING,
@@ -47,8 +48,12 @@ def read_feed(spark: SparkSession, feed_dir: str, max_files_per_batch: int | Non
 def _start(
     stream: DataFrame, store_dir: str, handle: BatchHandler, trigger: Trigger, mode: str = "append"
 ) -> StreamingQuery:
+    def handle_and_tidy(rows: DataFrame, batch: int) -> None:
+        with temporary_snapshots(rows.sparkSession):
+            handle(rows, batch)
+
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", f"{store_dir}/progress")
-    return writer.trigger(**(trigger or {"availableNow": True})).foreachBatch(handle).start()
+    return writer.trigger(**(trigger or {"availableNow": True})).foreachBatch(handle_and_tidy).start()
 
 
 def start_validation(
@@ -94,7 +99,9 @@ def start_delivery_quality(
     def overwrite(days: DataFrame, batch: int) -> None:
         save(days.repartition(1), f"{store_dir}/daily_quality")
 
-    return _start(archive_audit.delivery_quality(feed, settings), store_dir, overwrite, trigger, mode="complete")
+    # A query keeps the partition count that it starts with, and each partition commits state files on every batch.
+    with temporary_conf(feed.sparkSession, "spark.sql.shuffle.partitions", "2"):
+        return _start(archive_audit.delivery_quality(feed, settings), store_dir, overwrite, trigger, mode="complete")
 
 
 def read_delivery_quality(spark: SparkSession, store_dir: str) -> DataFrame:

@@ -75,7 +75,9 @@ class _Builder:
     def ward(self, city: int, geojson: str | None, crs: str | None = "EPSG:4326") -> None:
         self._numbered("boundaries", city, f"City {city}", f"Ward {len(self.tables['boundaries'])}", crs, geojson)
 
-    def cube(self, city: int, lon: float, lat: float, width: int, height: int, months=MONTHS, cloudy: float = 0.1) -> None:
+    def cube(
+        self, city: int, lon: float, lat: float, width: int, height: int, months=MONTHS, cloudy: float = 0.1
+    ) -> None:
         for month in months:
             for row, col in np.ndindex(height, width):
                 value = 60 + 4 * row - 2 * col + 9 * month.month + self.random.normal(0, 6)
@@ -111,7 +113,9 @@ class _Builder:
         for day in days:
             if self.random.random() < 0.62:
                 measured = _NEW_YEAR + datetime.timedelta(days=day, hours=20)
-                self.reading(code, lon, lat, f"{level + self.random.normal(0, 15):.1f}", f"{measured:%Y-%m-%dT%H:%M:%S}", day)
+                self.reading(
+                    code, lon, lat, f"{level + self.random.normal(0, 15):.1f}", f"{measured:%Y-%m-%dT%H:%M:%S}", day
+                )
 
     def reading(self, code, lon, lat, value, date, day: int = 40, parameter="pm25") -> None:
         received = _NEW_YEAR + datetime.timedelta(days=day + int(self.random.choice([1, 1, 1, 1, 4, 33])))
@@ -205,17 +209,22 @@ def _add_odd_readings(made: _Builder) -> None:
     def add(value, date, code="ODD", parameter="pm25", lat="28.6") -> None:
         made.reading(code, "77.99", lat, value, date, parameter=parameter)
 
-    values = ["0", "1000", "1000.1", "-0.1", " 12.5 ", "+.5", "5.", "1e2", "12,5", "7d", "NaN", "inf", "", None, "1 2", "\t3"]
+    values = [
+        "0", "1000", "1000.1", "-0.1", " 12.5 ", "+.5", "5.", "1e2", "12,5", "7d", "NaN", "inf", "", None, "1 2", "\t3"
+    ]
     for hour, value in enumerate(values):
         add(value, f"2024-01-20 {hour:02}:00:00Z")
     for date in [
         "2024-02-01T02:00:00+05:30", "2024-01-31T20:30:00Z", "2024-02-29", " 2024-03-31T23:00:00-01:00 ", "2023-02-29",
-        "2024-02-03T01:02:03.1234567Z", "2024-02-03T24:00:00", "2024-2-3", "03/02/2024 10:00", "2024-02-03T10:00", "", None,
+        "2024-02-03T01:02:03.1234567Z", "2024-02-03T24:00:00", "2024-2-3",
+        "03/02/2024 10:00", "2024-02-03T10:00", "", None,
     ]:
         add("50", date)
     for parameter in ["PM2.5", "Pm25", "pm2.5", " pm25", "pm2_5", "no2", None]:
         add("60", "2024-02-10", parameter=parameter)
-    for day, first, second in [(11, "5000", "80"), (12, "12", "12.0"), (13, None, "4"), (14, "70", "71"), (15, "x", "y")]:
+    for day, first, second in [
+        (11, "5000", "80"), (12, "12", "12.0"), (13, None, "4"), (14, "70", "71"), (15, "x", "y")
+    ]:
         add(first, f"2024-02-{day}")
         add(second, f"2024-02-{day}T00:00:00Z")
     add("30", "2024-02-16", code=None)

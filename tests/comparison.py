@@ -16,7 +16,9 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
 
 
 def _sorted(table: pa.Table) -> pa.Table:
-    plain = [column.cast(pa.timestamp("us")) if pa.types.is_timestamp(column.type) else column for column in table.columns]
+    plain = [
+        column.cast(pa.timestamp("us")) if pa.types.is_timestamp(column.type) else column for column in table.columns
+    ]
     exact_first = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
     return pa.table(plain, table.column_names).sort_by([(field.name, "ascending") for field in exact_first])
 
@@ -24,7 +26,9 @@ def _sorted(table: pa.Table) -> pa.Table:
 def assert_same_rows(actual: pa.Table, expected: pa.Table, tolerance: float = 1e-6) -> None:
     """Columns, types, nulls and values must agree; floating-point values to within `tolerance` or nine digits."""
     actual, expected = _sorted(actual), _sorted(expected)
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert [(field.name, field.type) for field in actual.schema] == [
+        (field.name, field.type) for field in expected.schema
+    ]
     assert actual.num_rows == expected.num_rows
     for name, ours, theirs in zip(actual.column_names, actual.columns, expected.columns):
         if pa.types.is_floating(ours.type):

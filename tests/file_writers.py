@@ -14,21 +14,22 @@ def workbook(rows: list[list], inline: bool = False) -> bytes:
     """A workbook whose first sheet holds `rows` but is stored second, after a decoy."""
     shared = []
 
-    def cell(reference: str, value) -> str:
+    def cell(address: str, value) -> str:
         if not isinstance(value, str):
-            return "" if value is None else f'<c r="{reference}"><v>{value}</v></c>'
+            return "" if value is None else f'<c r="{address}"><v>{value}</v></c>'
         runs = f"<r><t>{escape(value[:2])}</t></r><r><t>{escape(value[2:])}</t></r>".replace("\r", "_x000D_")
         if inline:
-            return f'<c r="{reference}" t="inlineStr"><is>{runs}</is></c>'
+            return f'<c r="{address}" t="inlineStr"><is>{runs}</is></c>'
         shared.append(f"<si>{runs}</si>")
-        return f'<c r="{reference}" t="s"><v>{len(shared) - 1}</v></c>'
+        return f'<c r="{address}" t="s"><v>{len(shared) - 1}</v></c>'
 
     sheet = "".join(
         "<row>" + "".join(cell(f"{chr(65 + at)}{number}", value) for at, value in enumerate(row)) + "</row>"
         for number, row in enumerate(rows, 1)
     )
     parts = {
-        "xl/workbook.xml": '<workbook xmlns="m" xmlns:r="r"><sheets><sheet r:id="b"/><sheet r:id="a"/></sheets></workbook>',
+        "xl/workbook.xml": """<workbook xmlns="m" xmlns:r="r">
+            <sheets><sheet r:id="b"/><sheet r:id="a"/></sheets></workbook>""",
         "xl/_rels/workbook.xml.rels": """<Relationships xmlns="p">
             <Relationship Id="a" Type="r/worksheet" Target="worksheets/sheet1.xml"/>
             <Relationship Id="b" Type="r/worksheet" Target="/xl/worksheets/sheet2.xml"/>
@@ -66,7 +67,8 @@ _COMPRESSORS = {1: bytes, 5: _lzw, 8: zlib.compress, 50000: lambda data: pa.comp
 
 def _predicted(chunk: np.ndarray, predictor: int) -> bytes:
     if predictor == 3:
-        chunk = chunk.astype(chunk.dtype.newbyteorder(">"))[:, :, None].view("u1").transpose(0, 2, 1).reshape(len(chunk), -1)
+        in_bytes = chunk.astype(chunk.dtype.newbyteorder(">"))[:, :, None].view("u1")
+        chunk = in_bytes.transpose(0, 2, 1).reshape(len(chunk), -1)
     if predictor > 1:
         chunk = np.diff(chunk, axis=1, prepend=chunk.dtype.type(0)).astype(chunk.dtype)
     return chunk.tobytes()
@@ -80,7 +82,10 @@ def geotiff(
     height, width = values.shape
     if tile:
         padded = np.pad(values, ((0, -height % tile), (0, -width % tile)), constant_values=77)
-        chunks = [padded[top : top + tile, left : left + tile] for top in range(0, height, tile) for left in range(0, width, tile)]
+        chunks = [
+            padded[top : top + tile, left : left + tile]
+            for top in range(0, height, tile) for left in range(0, width, tile)
+        ]
     else:
         chunks = [values[top : top + strip] for top in range(0, height, strip)]
     chunks = [_COMPRESSORS[compression](_predicted(chunk, predictor)) for chunk in chunks]
@@ -107,11 +112,15 @@ def geotiff(
         if len(payload) > slot:
             payload, body = struct.pack(order + word, 16 + len(body)), body + payload
         entries += struct.pack(f"{order}HH{word}{slot}s", tag, kind, len(items), payload)
-    header = struct.pack(order + "HHHQ", 43, 8, 0, 16 + len(body)) if big else struct.pack(order + "HI8x", 42, 16 + len(body))
-    return {"<": b"II", ">": b"MM"}[order] + header + body + struct.pack(order + ("Q" if big else "H"), len(tags)) + entries + bytes(slot)
+    at = 16 + len(body)
+    header = struct.pack(order + "HHHQ", 43, 8, 0, at) if big else struct.pack(order + "HI8x", 42, at)
+    directory = struct.pack(order + ("Q" if big else "H"), len(tags)) + entries + bytes(slot)
+    return {"<": b"II", ">": b"MM"}[order] + header + body + directory
 
 
-def netcdf(times, lats, lons, cubes: dict[str, tuple], units="days since 2024-01-01", version=1, unlimited=False) -> bytes:
+def netcdf(
+    times, lats, lons, cubes: dict[str, tuple], units="days since 2024-01-01", version=1, unlimited=False
+) -> bytes:
     """A classic NetCDF file. `cubes` maps each data variable's name to its values and attributes."""
     variables = {
         "lat": ([1], np.array(lats, "f8"), {}),
@@ -154,6 +163,7 @@ def netcdf(times, lats, lons, cubes: dict[str, tuple], units="days since 2024-01
             for name, (axes, values, attributes) in variables.items()
         }
         title = attribute_list({"title": np.frombuffer(b"cube", "S1")})
-        return b"CDF" + bytes([version]) + count(len(times) if unlimited else 0) + listed(10, sizes) + title + listed(11, described)
+        start = b"CDF" + bytes([version]) + count(len(times) if unlimited else 0)
+        return start + listed(10, sizes) + title + listed(11, described)
 
     return header(len(header(0))) + body

@@ -23,7 +23,9 @@ def fill_layer(values: dict[tuple, float]) -> dict[tuple, tuple]:
     while True:
         wave, reached = wave + 1, {}
         for row, col in values.keys() - filled.keys():
-            around = [filled[c][0] for c in ((row - 1, col), (row + 1, col), (row, col - 1), (row, col + 1)) if c in filled]
+            around = [
+                filled[c][0] for c in ((row - 1, col), (row + 1, col), (row, col - 1), (row, col + 1)) if c in filled
+            ]
             if around:
                 reached[row, col] = (sum(around) / len(around), wave)
         if not reached:
@@ -36,13 +38,19 @@ def assert_filled(result: pd.DataFrame, given: pd.DataFrame) -> None:
     for key, layer in result.groupby(["city_id", "month"]):
         source = given.groupby(["city_id", "month"]).get_group(key)
         expected = fill_layer(dict(zip(zip(source.row_idx, source.col_idx), source.pm25)))
-        np.testing.assert_allclose(layer[["pm25", "fill_round"]], [expected[c] for c in zip(layer.row_idx, layer.col_idx)])
+        np.testing.assert_allclose(
+            layer[["pm25", "fill_round"]], [expected[c] for c in zip(layer.row_idx, layer.col_idx)]
+        )
 
 
 def test_gaps_wider_than_blocks_and_halos_are_filled_exactly(spark):
     random = np.random.default_rng(3)
-    cells = pd.DataFrame([(1, *cell) for cell in np.ndindex(3, 14, 17)], columns=["city_id", "month", "row_idx", "col_idx"])
-    cells["pm25"] = np.where(random.random(len(cells)) < cells.month.map({0: 0.5, 1: 0.01, 2: 0}), random.random(len(cells)), np.nan)
+    cells = pd.DataFrame(
+        [(1, *cell) for cell in np.ndindex(3, 14, 17)], columns=["city_id", "month", "row_idx", "col_idx"]
+    )
+    cells["pm25"] = np.where(
+        random.random(len(cells)) < cells.month.map({0: 0.5, 1: 0.01, 2: 0}), random.random(len(cells)), np.nan
+    )
     cells = cells[random.random(len(cells)) < 0.85]  # absent cells, which a wave has to go round
     given = spark.createDataFrame(cells).selectExpr("* EXCEPT (pm25)", "nanvl(pm25, NULL) AS pm25")
     result = gap_filling.fill_gaps(given, block=5, halo=4).toPandas()
@@ -116,8 +124,12 @@ def test_components_of_long_shuffled_chains(spark):
 
 def test_site_groups_among_crowded_positions(spark):
     random = np.random.default_rng(8)
-    metres = np.vstack([random.normal((0, 0), 12, (150, 2)), random.normal((250, 0), 12, (150, 2)), random.uniform(0, 3000, (150, 2))])
-    registry = pd.DataFrame({"row_id": range(len(metres)), "longitude": 75 + metres[:, 0] / 1e5, "latitude": 25 + metres[:, 1] / 1e5})
+    metres = np.vstack(
+        [random.normal((0, 0), 12, (150, 2)), random.normal((250, 0), 12, (150, 2)), random.uniform(0, 3000, (150, 2))]
+    )
+    registry = pd.DataFrame(
+        {"row_id": range(len(metres)), "longitude": 75 + metres[:, 0] / 1e5, "latitude": 25 + metres[:, 1] / 1e5}
+    )
     groups = stations.project(proximity.site_groups(spark.createDataFrame(registry))).orderBy("row_id").toPandas()
     positions = groups[["x", "y"]].to_numpy()
     links = np.argwhere(np.linalg.norm(positions[:, None] - positions, axis=2) <= 200)
@@ -137,7 +149,9 @@ def test_folds_keep_sites_together_and_are_balanced(spark, medium_dir):
 def test_kriging(spark, awkward_dir):
     key = ["city_id", "month", "row_idx", "col_idx"]
     cells = table("align_satellite", awkward_dir).dropna().merge(table("clipped_cells", awkward_dir))
-    result = cells.merge(modelling.kriged_residual_surface(spark, awkward_dir).toPandas(), on=key, how="outer", validate="1:1")
+    result = cells.merge(
+        modelling.kriged_residual_surface(spark, awkward_dir).toPandas(), on=key, how="outer", validate="1:1"
+    )
     pairs = table("calibration_pairs", awkward_dir).merge(table("stations_on_grids", awkward_dir)[["row_id", "x", "y"]])
     assert pairs.groupby(["city_id", "month"]).size().max() > 100  # enough for the shortlists to be split
     for (city, month), layer in result.groupby(["city_id", "month"]):

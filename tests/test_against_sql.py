@@ -1,4 +1,4 @@
-"""Every job that SQL can state must agree with that statement, on tables in which each city is awkward in its own way."""
+"""Every job that SQL can state must agree with that statement, above all on awkward tables."""
 
 from concurrent.futures import ThreadPoolExecutor
 
@@ -15,7 +15,9 @@ JOBS["training_features"] = lambda spark, data_dir: modelling.training_table(spa
 @pytest.fixture(scope="module")
 def results(request, spark, awkward_dir):
     """The selected jobs, started a few at a time: on so few rows each of them leaves most cores idle."""
-    selected = [item.callspec.params["name"] for item in request.session.items if item.originalname == "test_awkward_tables"]
+    selected = [
+        item.callspec.params["name"] for item in request.session.items if item.originalname == "test_awkward_tables"
+    ]
     pool = ThreadPoolExecutor(4)
     yield {name: pool.submit(lambda job: job(spark, awkward_dir).toArrow(), JOBS[name]) for name in selected}
     pool.shutdown(cancel_futures=True)
@@ -28,13 +30,16 @@ def test_awkward_tables(results, awkward_dir, name):
     assert_same_rows(results[name].result(), expected)
 
 
-@pytest.mark.parametrize("job", [alignment.aligned_station_months, network_audit.network_gap], ids=lambda job: job.__name__)
+@pytest.mark.parametrize(
+    "job", [alignment.aligned_station_months, network_audit.network_gap], ids=lambda job: job.__name__
+)
 def test_realistic_tables(spark, medium_dir, job):
     assert_same_rows(job(spark, medium_dir).toArrow(), run_sql(sql.statement(job.__name__), medium_dir))
 
 
 @pytest.mark.parametrize(
-    "job", [ingestion.quality_report, ingestion.ingest_and_validate, network_audit.network_gap], ids=lambda job: job.__name__
+    "job", [ingestion.quality_report, ingestion.ingest_and_validate, network_audit.network_gap],
+    ids=lambda job: job.__name__
 )
 def test_empty_tables(spark, empty_dir, job):
     assert_same_rows(job(spark, empty_dir).toArrow(), run_sql(sql.statement(job.__name__), empty_dir))

@@ -26,7 +26,8 @@ def rows(spark):
         "wind_ms": math.nan,
     })
     kerbside = table.station_type.isin(["Traffic", " traffic"])
-    table["ground_pm25"] = table.satellite_pm25 * np.exp(0.3 * kerbside - 0.01 * (table.humidity_pct - 70) + random.normal(0, 0.03, count))
+    log_factor = 0.3 * kerbside - 0.01 * (table.humidity_pct - 70) + random.normal(0, 0.03, count)
+    table["ground_pm25"] = table.satellite_pm25 * np.exp(log_factor)
     return spark.createDataFrame(table).checkpoint()
 
 
@@ -66,7 +67,9 @@ def test_odd_covariates_still_give_a_valid_prediction(rows):
 def test_the_stored_model_beats_the_satellite_and_maps_every_cell(spark, medium_dir, awkward_dir, tmp_path):
     held_out = modelling.cross_validated_bias_model(spark, medium_dir, str(tmp_path)).toPandas()
     assert len(held_out) == run_sql(sql.statement("training_features"), medium_dir).num_rows
-    model_error, satellite_error = ((held_out[name] - held_out.ground_pm25).pow(2).mean() ** 0.5 for name in ("predicted_pm25", "satellite_pm25"))
+    model_error, satellite_error = (
+        (held_out[name] - held_out.ground_pm25).pow(2).mean() ** 0.5 for name in ("predicted_pm25", "satellite_pm25")
+    )
     assert model_error < 0.5 * satellite_error
     assert spark.read.parquet(f"{tmp_path}/fold_errors").count() == 5
 
@@ -75,7 +78,7 @@ def test_the_stored_model_beats_the_satellite_and_maps_every_cell(spark, medium_
     assert surface.corrected_pm25.between(0, 1000).all()
 
     # At a residential station, the map must show what the model predicts for the station itself.
-    sites = run_sql(sql.statement("stations_on_grids"), awkward_dir).select(["row_id", "row_idx", "col_idx"]).to_pandas()
+    sites = run_sql(sql.statement("stations_on_grids"), awkward_dir).to_pandas()[["row_id", "row_idx", "col_idx"]]
     features = spark.createDataFrame(run_sql(sql.statement("training_features"), awkward_dir))
     predicted = BiasModel.load(spark, f"{tmp_path}/bias_model").predict(features.where("station_type = 'Residential'"))
     at_sites = predicted.toPandas().merge(sites).merge(surface, on=["city_id", "month", "row_idx", "col_idx"])

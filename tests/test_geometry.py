@@ -19,12 +19,18 @@ GRID_SCHEMA = "city_id BIGINT, epsg INT, x0 DOUBLE, y0 DOUBLE, cell_size DOUBLE,
 
 def features(spark, *geometries, crs="EPSG:4326"):
     rows = [(1, number, crs, text) for number, text in enumerate(geometries)]
-    return boundaries.parse(spark.createDataFrame(rows, "city_id BIGINT, feature_id BIGINT, crs STRING, geojson STRING"))
+    return boundaries.parse(
+        spark.createDataFrame(rows, "city_id BIGINT, feature_id BIGINT, crs STRING, geojson STRING")
+    )
 
 
 def test_zones(spark):
-    expected = {(77.1, 28.6): 32643, (151.2, -33.9): 32756, (180.0, 0.0): 32660, (-180.0, -1.0): 32701, (78.0, 5.0): 32644}
-    zoned = spark.createDataFrame(list(expected), ["lon", "lat"]).select("*", projection.utm_epsg(F.col("lon"), F.col("lat")))
+    expected = {
+        (77.1, 28.6): 32643, (151.2, -33.9): 32756, (180.0, 0.0): 32660, (-180.0, -1.0): 32701, (78.0, 5.0): 32644
+    }
+    zoned = spark.createDataFrame(list(expected), ["lon", "lat"]).select(
+        "*", projection.utm_epsg(F.col("lon"), F.col("lat"))
+    )
     assert {(lon, lat): epsg for lon, lat, epsg in zoned.collect()} == expected
 
 
@@ -34,7 +40,8 @@ def test_northings_on_the_central_meridian_are_its_scaled_arc_length(spark):
     points = spark.createDataFrame([(75.0, lat) for lat in (0.0, 12.5, 45.0, 84.0)], ["lon", "lat"])
     for row in projection.from_degrees(points, "lon", "lat", "32643").collect():
         half = math.radians(row.lat) / 2
-        curvature = 6_378_137 * (1 - squared_eccentricity) / (1 - squared_eccentricity * np.sin(half * (nodes + 1)) ** 2) ** 1.5
+        sines = np.sin(half * (nodes + 1))
+        curvature = 6_378_137 * (1 - squared_eccentricity) / (1 - squared_eccentricity * sines**2) ** 1.5
         assert (row.x, row.y) == pytest.approx((500_000, 0.9996 * half * weights @ curvature), abs=1e-6, rel=0)
 
 
@@ -70,7 +77,9 @@ def test_features_are_rejected_with_a_reason(spark):
         "{}": "malformed geometry",
         polygon(ring(400_000, 2_500_000, 900)): "impossible coordinates",
     }
-    assert [row.rejection for row in features(spark, *expected).orderBy("feature_id").collect()] == list(expected.values())
+    assert [row.rejection for row in features(spark, *expected).orderBy("feature_id").collect()] == list(
+        expected.values()
+    )
 
 
 def test_an_outline_lists_each_polygon_once_in_degrees(spark):
@@ -92,9 +101,13 @@ def test_cities_without_a_grid_are_told_apart(spark):
 
 def test_rounding_picks_the_nearest_corner_with_halves_to_even(spark):
     positions = [-0.6, -0.5, 0.6, 1.5, 2.5, 3.5, math.nan, math.inf]
-    placed = spark.createDataFrame([(x, 0.0, (4, 1)) for x in positions], "grid_x DOUBLE, grid_y DOUBLE, grid STRUCT<width INT, height INT>")
+    placed = spark.createDataFrame(
+        [(x, 0.0, (4, 1)) for x in positions], "grid_x DOUBLE, grid_y DOUBLE, grid STRUCT<width INT, height INT>"
+    )
     assert [row.col_idx for row in sampling.with_cell(placed).collect()] == [None, 0, 1, 2, 2, None, None, None]
-    assert [row.col_idx for row in sampling.with_cell(placed, "floor").collect()] == [None, None, 0, 1, 2, 3, None, None]
+    assert [row.col_idx for row in sampling.with_cell(placed, "floor").collect()] == [
+        None, None, 0, 1, 2, 3, None, None
+    ]
 
 
 def plane(spark, step: float, size: int, south_up: bool = False) -> Raster:
@@ -114,12 +127,17 @@ def plane(spark, step: float, size: int, south_up: bool = False) -> Raster:
 
 @pytest.mark.parametrize(
     ("cell_size", "cells_across", "step", "size", "south_up"),
-    [(100.0, 150, 0.01, 30, False), (100.0, 150, 0.0009, 220, True), (100.0, 70, 0.0001, 800, False), (9000.0, 70, 0.02, 400, False)],
+    [
+        (100.0, 150, 0.01, 30, False), (100.0, 150, 0.0009, 220, True),
+        (100.0, 70, 0.0001, 800, False), (9000.0, 70, 0.02, 400, False)
+    ],
     ids=["coarse source", "south-up source", "very fine source", "very coarse target"],
 )
 def test_bilinear_resampling_reproduces_a_plane_across_tiles(spark, cell_size, cells_across, step, size, south_up):
     half = cell_size * cells_across / 2
-    grid = spark.createDataFrame([(1, 32643, 705_350 - half, 3_165_500 + half, cell_size, cells_across, cells_across)], GRID_SCHEMA)
+    grid = spark.createDataFrame(
+        [(1, 32643, 705_350 - half, 3_165_500 + half, cell_size, cells_across, cells_across)], GRID_SCHEMA
+    )
     tiles = Tiles.over(grid)
     patches = tiles.patches(plane(spark, step, size, south_up), "value")
     cells = tiles.read(patches).cells()

@@ -18,7 +18,8 @@ from tests.comparison import assert_same_rows, run_sql
 @pytest.fixture(scope="module")
 def feed_dir(awkward_dir, tmp_path_factory):
     """The archive as three files; the last cut falls between a measurement and its repeat."""
-    folder, archive = tmp_path_factory.mktemp("feed"), pq.read_table(f"{awkward_dir}/readings.parquet").sort_by("row_id")
+    folder = tmp_path_factory.mktemp("feed")
+    archive = pq.read_table(f"{awkward_dir}/readings.parquet").sort_by("row_id")
     cuts = [0, 2000, pc.index(archive["value"], "5000").as_py() + 1, len(archive)]
     for number, (start, stop) in enumerate(zip(cuts, cuts[1:])):
         path = folder / f"{number}.parquet"
@@ -39,10 +40,14 @@ def stop_after_second_call(monkeypatch, module, name: str) -> None:
     monkeypatch.setattr(module, name, failing)
 
 
+def run_until_stopped(spark, start, feed_dir: str, store_dir) -> None:
+    with pytest.raises(StreamingQueryException, match="stopped for the test"):
+        start(feed.read_feed(spark, feed_dir, max_files_per_batch=1), str(store_dir)).awaitTermination()
+
+
 def test_validation_survives_a_stop(spark, awkward_dir, feed_dir, tmp_path, monkeypatch):
     stop_after_second_call(monkeypatch, feed, "save")
-    with pytest.raises(StreamingQueryException):
-        feed.start_validation(feed.read_feed(spark, feed_dir, max_files_per_batch=1), str(tmp_path)).awaitTermination()
+    run_until_stopped(spark, feed.start_validation, feed_dir, tmp_path)
     result = feeds.stream_validate_readings(spark, feed_dir, str(tmp_path))
     assert len(list(tmp_path.glob("readings/batch=*"))) == 3
     assert_same_rows(result.toArrow(), run_sql(sql.statement("validate_readings"), awkward_dir))
@@ -50,16 +55,14 @@ def test_validation_survives_a_stop(spark, awkward_dir, feed_dir, tmp_path, monk
 
 def test_monthly_means_survive_a_stop(spark, awkward_dir, feed_dir, tmp_path, monkeypatch):
     stop_after_second_call(monkeypatch, monthly_store, "replace_partitions")
-    with pytest.raises(StreamingQueryException):
-        feed.start_monthly_means(feed.read_feed(spark, feed_dir, max_files_per_batch=1), str(tmp_path)).awaitTermination()
+    run_until_stopped(spark, feed.start_monthly_means, feed_dir, tmp_path)
     result = feeds.stream_monthly_station_means(spark, feed_dir, str(tmp_path))
     assert_same_rows(result.toArrow(), run_sql(sql.statement("monthly_station_means"), awkward_dir))
 
 
 def test_delivery_quality_survives_a_stop(spark, awkward_dir, feed_dir, tmp_path, monkeypatch):
     stop_after_second_call(monkeypatch, feed, "save")
-    with pytest.raises(StreamingQueryException):
-        feed.start_delivery_quality(feed.read_feed(spark, feed_dir, max_files_per_batch=1), str(tmp_path)).awaitTermination()
+    run_until_stopped(spark, feed.start_delivery_quality, feed_dir, tmp_path)
     result = feeds.stream_delivery_quality(spark, feed_dir, str(tmp_path))
     assert_same_rows(result.toArrow(), run_sql(sql.statement("delivery_quality"), awkward_dir))
 

@@ -1,4 +1,4 @@
-"""Delivered packages from files to station-months. The towns, and the faults in their files, are made up for the tests."""
+"""Delivered packages from files to station-months. The towns and their faulty files are made up for the tests."""
 
 import datetime
 import json
@@ -12,7 +12,9 @@ from tests.file_writers import geotiff, netcdf, workbook
 
 
 def collection(geometry: str, crs: str | None = None) -> bytes:
-    features = [{"properties": None, "geometry": None}, {"properties": {"name": "Centre"}, "geometry": json.loads(geometry)}]
+    features = [
+        {"properties": None, "geometry": None}, {"properties": {"name": "Centre"}, "geometry": json.loads(geometry)}
+    ]
     member = {"crs": {"type": "name", "properties": {"name": crs}}} if crs else {}
     return json.dumps({"type": "FeatureCollection", **member, "features": features}).encode()
 
@@ -26,10 +28,13 @@ def cube(days=(0, 31), name="PM2_5") -> bytes:
 JANUARY = geotiff(np.full((4, 4), 40, "f4"), (77.08, 28.62), 0.01, epsg=None)
 FEBRUARY = geotiff(np.full((5, 5), 60, "f4"), (703_000.0, 3_168_000.0), 1000.0, epsg=32643)
 ARCHIVE = "Location,lat,lng,Pollutant,value,date,note\n" + "".join(
-    f"007,28.6,77.1,{name},{value},2024-01-{day:02},ok\n" for day in range(1, 17) for name, value in (("pm25", 80), ("no2", 1))
+    f"007,28.6,77.1,{name},{value},2024-01-{day:02},ok\n"
+    for day in range(1, 17) for name, value in (("pm25", 80), ("no2", 1))
 )
 SOUND = {
-    "stations.xlsx": workbook([["ID", "Lat", "Long", "Owner"], ["007", 28.6, 77.1, "x"], ["007", 28.601, 77.1], ["far", 29, 77]]),
+    "stations.xlsx": workbook(
+        [["ID", "Lat", "Long", "Owner"], ["007", 28.6, 77.1, "x"], ["007", 28.601, 77.1], ["far", 29, 77]]
+    ),
     "readings.csv": (ARCHIVE + "007,28.6,77.1,pm25,500,2024-01-01,again\n").encode(),
     "satellite.nc": cube(),
     "population.tif": geotiff(np.full((40, 40), 10, "f4"), (703_350.0, 3_167_500.0), 100.0, epsg=32643),
@@ -44,7 +49,10 @@ TOWNS = {
         "satellite/overview.tif": b"",
         "boundary.geojson": collection(polygon(ring(705_350, 3_165_500, 600)), "urn:ogc:def:crs:EPSG::32643"),
     },
-    "json": {"readings.csv": None, "readings.JSON": b'[{"location": "far", "lat": 29, "lon": 77, "value": 9, "date": "2024-02-02"}]'},
+    "json": {
+        "readings.csv": None,
+        "readings.JSON": b'[{"location": "far", "lat": 29, "lon": 77, "value": 9, "date": "2024-02-02"}]'
+    },
     "no dates": {"readings.csv": b"location,lat,lon,value\nA,28.6,77.1,5\nA,28.6,77.1,6\n"},
     "broken": {"stations.xlsx": None, "readings.csv": b"", "satellite.nc": cube()[:-8], "population.tif": b"II*"},
     "no pm": {"satellite.nc": cube(name="aod")},
@@ -96,7 +104,8 @@ def test_each_source_of_each_package_stands_alone(spark, status, work_dir):
     }
     stored = spark.read.parquet(f"{work_dir}/interim/monthly_cells").select("package").distinct()
     assert {row.package for row in stored.collect()} == {"monthly", "layer twice"}
-    assert spark.read.parquet(f"{work_dir}/interim/source_status").where("status = 'failed' AND reason IS NULL").isEmpty()
+    recorded = spark.read.parquet(f"{work_dir}/interim/source_status")
+    assert recorded.where("status = 'failed' AND reason IS NULL").isEmpty()
 
 
 def test_alignment_resumes_from_the_first_stage_and_lists_what_it_skips(spark, raw_dir, work_dir, status):
@@ -131,7 +140,9 @@ def test_scans_keep_unknown_columns_and_report_problems(spark, raw_dir, tmp_path
     assert dict(cells.groupBy("package").count().collect()) == {"monthly": 41, "layer twice": 57}
     problems = {row.package: row for row in spark.read.parquet(f"{tmp_path}/monthly_raster_problems").collect()}
     assert problems["monthly"].remark == "undated files skipped: 1"
-    assert {town for town, row in problems.items() if row.status == "failed"} == {"both archives", "impossible", "undated"}
+    assert {town for town, row in problems.items() if row.status == "failed"} == {
+        "both archives", "impossible", "undated"
+    }
 
 
 def test_boundary_files_come_in_degrees(spark, raw_dir):
@@ -145,7 +156,8 @@ def test_file_schemas_and_flag_counts(spark, raw_dir):
     columns = deliveries.check_file_schemas(spark, raw_dir).where("package = 'no dates'").collect()
     assert {row.column_name for row in columns if row.missing_required} == {"city", "parameter", "date"}
     assert {row.header for row in columns if row.column_name == "longitude"} == {"Long", "lon"}
-    counts = deliveries.file_flag_counts(spark, raw_dir).where("package = 'no dates' AND path = 'readings.csv'").collect()
+    every_file = deliveries.file_flag_counts(spark, raw_dir)
+    counts = every_file.where("package = 'no dates' AND path = 'readings.csv'").collect()
     assert {row.flag: row.n_flagged for row in counts} == {
         "_flag_missing_core": 0, "_flag_out_of_bbox": 0, "_flag_out_of_range": 0, "_flag_duplicate": 1
     }

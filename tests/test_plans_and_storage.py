@@ -14,7 +14,7 @@ from hazegrid import storage
 from hazegrid.operators import exposure, gap_filling, quality, salting, surfaces
 from hazegrid.plans import ground
 from hazegrid.plans.modelling import CovariateStudy
-from hazegrid.session import ship_to_executors
+from hazegrid.session import run_together, ship_to_executors
 from hazegrid.sources import raster_files, records
 
 
@@ -62,6 +62,15 @@ def test_task_functions_load_where_the_package_is_not_installed(tmp_path):
     subprocess.run([sys.executable, "-c", load], input=pickled, cwd=tmp_path, env=os.environ, check=True)
 
 
+def test_only_the_snapshots_of_a_scope_are_removed(spark, tmp_path):
+    outside = storage.snapshot(spark.range(3), "outside")
+    with storage.temporary_snapshots(spark):
+        [inside] = run_together(spark, lambda: storage.snapshot(outside, "inside"))
+        stored = storage.save(inside, str(tmp_path / "kept"))
+    assert not any(storage.exists(spark, path) for path in inside.inputFiles())
+    assert outside.count() == stored.count() == 3
+
+
 def session_stub(master: str, conf: dict) -> SimpleNamespace:
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None, setCheckpointDir=lambda folder: None)
     return SimpleNamespace(sparkContext=context, conf=conf)

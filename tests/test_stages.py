@@ -29,7 +29,9 @@ def test_the_stages_run_apart_and_a_rerun_replaces_their_output(spark, awkward_d
         assert_same_rows(spark.read.parquet(path).select(expected.column_names).toArrow(), expected)
     assert len(list(Path(output).glob("satellite/month=*"))) == 3
     assert spark.read.parquet(f"{output}/band_months").count() == 14
-    assert dict(spark.read.parquet(f"{reports}/unaligned_cities").collect()) == dict.fromkeys([7, 8], "no usable boundary")
+    assert dict(spark.read.parquet(f"{reports}/unaligned_cities").collect()) == dict.fromkeys(
+        [7, 8], "no usable boundary"
+    )
 
 
 def test_a_failed_source_is_reported_and_blocks_only_the_next_stage(spark, awkward_dir, tmp_path, caplog):
@@ -53,10 +55,14 @@ def test_a_failed_source_is_reported_and_blocks_only_the_next_stage(spark, awkwa
 def test_settings_reach_a_job_from_the_command_line(spark, awkward_dir, tmp_path):
     arguments = ["--min-completeness", "0", "--valid-box", "-10", "0", "70", "75", "--save-to", f"{tmp_path}/means"]
     assert cli.main(["monthly_station_means", awkward_dir, *arguments]) == 0
-    assert spark.read.parquet(f"{tmp_path}/means").select("location_id", "reliable").distinct().collect() == [("SOUTH", True)]
+    assert spark.read.parquet(f"{tmp_path}/means").select("location_id", "reliable").distinct().collect() == [
+        ("SOUTH", True)
+    ]
 
 
-@pytest.mark.parametrize("name", ["--help", "apply_monthly_load", "packages_to_station_months", "approx_exposure_quantiles"])
+@pytest.mark.parametrize(
+    "name", ["--help", "apply_monthly_load", "packages_to_station_months", "approx_exposure_quantiles"]
+)
 def test_help_is_printed(name, capsys):
     with pytest.raises(SystemExit) as stopped:
         cli.main([name, "--help"])

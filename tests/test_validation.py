@@ -27,7 +27,9 @@ def evaluate(spark, function, texts):
 
 def test_numbers_parse_strictly(spark):
     good = {"12": 12, " -1.5 ": -1.5, "+.5": 0.5, "5.": 5, "1E3": 1000, "007": 7}
-    bad = dict.fromkeys(["", " ", "NaN", "inf", "12,5", "7d", "1f", "0x1p3", "1 2", ".", "1e", "--1", "\t3", "3\n", "１２", None])
+    bad = dict.fromkeys(
+        ["", " ", "NaN", "inf", "12,5", "7d", "1f", "0x1p3", "1 2", ".", "1e", "--1", "\t3", "3\n", "１２", None]
+    )
     assert evaluate(spark, parse_number, [*good, *bad]) == {**good, **bad}
 
 
@@ -45,7 +47,9 @@ def test_times_parse_to_utc(spark):
 
 def test_other_time_formats_can_be_named(spark):
     expected = {"03/02/2024 23:30": 1707003000, "2024-02-03T23:30:00": 1707003000, "31/02/2024 10:00": None}
-    assert evaluate(spark, lambda text: F.unix_seconds(parse_timestamp(text, ["dd/MM/yyyy HH:mm"])), expected) == expected
+    assert evaluate(
+        spark, lambda text: F.unix_seconds(parse_timestamp(text, ["dd/MM/yyyy HH:mm"])), expected
+    ) == expected
 
 
 def test_the_best_alias_wins_and_other_columns_pass_through(spark):
@@ -108,7 +112,9 @@ def test_lenient_means_keep_duplicates_and_outliers(spark):
 def test_registry_report_counts_flags_and_names_the_main_concern(spark):
     rows = [(number, f"S{number}", "Town", 28.4 + number / 50, 77.0) for number in range(12)]
     rows[2], rows[5] = (2, "S2", "Town", None, 77.0), (5, "S5", "Town", 55.0, 10.0)
-    table = spark.createDataFrame([*rows, (12, *rows[0][1:])], ["row_id", "Station Code", "City", "Latitude", "Longitude"])
+    table = spark.createDataFrame(
+        [*rows, (12, *rows[0][1:])], ["row_id", "Station Code", "City", "Latitude", "Longitude"]
+    )
     validated = stations.validate(stations.parse(standardise(table, STATION_LAYOUT)))
     report = reports.station_metrics(validated)
     checks = report.where("is_check").orderBy("position").collect()
