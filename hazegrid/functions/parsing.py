@@ -22,7 +22,7 @@ def parse_timestamp(text: Column, other_formats: Sequence[str] = ()) -> Column:
     """An ISO day, or day and time, or else one of `other_formats`. Text without an offset is UTC in every session."""
     text = F.trim(text)
     day_only = F.octet_length(text) == 10
-    has_offset = text.endswith("Z") | F.substring(text, -6, 1).isin("+", "-")
+    has_offset = text.endswith("Z") | F.substring(text.cast("binary"), -6, 1).isin(b"+", b"-")
     completion = F.when(day_only, "T00:00:00Z").when(has_offset, "").otherwise("Z")
     iso = F.when(text.rlike(_ISO_TIME), F.concat(text, completion).try_cast("timestamp_ltz"))
     others = [F.try_to_timestamp(F.concat(text, F.lit("Z")), F.lit(f"{pattern}X")) for pattern in other_formats]

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazegrid.operators.salting import with_group_values
-from hazegrid.storage import checkpoint
+from hazegrid.storage import snapshot
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
@@ -34,7 +34,10 @@ def _is_forest_of_stars(edges: DataFrame) -> bool:
 
 def component_roots(links: DataFrame) -> DataFrame:
     """From links (`a`, `b`), each `node` with the smallest node of its component as `root`. Roots have no row."""
-    edges = checkpoint(links.where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS root").distinct())
-    while not _is_forest_of_stars(edges):
-        edges = checkpoint(_small_star(_large_star(edges)).distinct())
-    return edges
+    edges = links.where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS root")
+    while True:
+        # Not a checkpoint: that inherits the planner's size estimate, which each pass would raise to a higher power.
+        edges = snapshot(edges.distinct(), "edges")
+        if _is_forest_of_stars(edges):
+            return edges
+        edges = _small_star(_large_star(edges))

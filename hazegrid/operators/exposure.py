@@ -93,7 +93,8 @@ def reported_versus_exposure_change(gaps: DataFrame, station_months: DataFrame)
     with_ends = salting.join_groups(series, salting.per_salt(ends), ["city_id"], "row_id")
     first, last = F.expr("ground[first_month]"), F.expr("ground[last_month]")
     steady = first.isNotNull() & last.isNotNull()
-    return with_ends.where("first_month < last_month").groupBy(*cities.columns).agg(
+    return with_ends.where("first_month < last_month").groupBy("city_id").agg(
+        *(F.first(name).alias(name) for name in cities.columns[1:]),
         F.count_if(steady).alias("n_steady"),
         _reduction_pct(F.avg(F.when(steady, first)), F.avg(F.when(steady, last))).alias("steady_reduction_pct"),
     )

@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from hazegrid.functions.calendar import utc_month
 from hazegrid.operators import cubes, grids, proximity, salting, sampling, station_months
 from hazegrid.operators.sampling import CELL_KEY, LAYER_CELL_KEY
-from hazegrid.plans import ingestion, stage_status
-from hazegrid.plans.inputs import RawInputs, StoredInputs
+from hazegrid.plans import stage_status
+from hazegrid.plans.ingestion import ValidatedTables
+from hazegrid.plans.inputs import RawInputs, StoredInputs, read_stored
 from hazegrid.plans.study import Study
 from hazegrid.session import run_together
 from hazegrid.settings import DEFAULTS, Settings
@@ -26,12 +27,15 @@ SAMPLE_COLUMNS = ["row_id", "month", "station_id", "city_id", "satellite_pm25"]
 def aligned_station_months(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """From the national tables to the station-month table: store the validated sources, then run `run_alignment`."""
+    """Both stages, from the national tables to the station-month table, below `work_dir`.
+
+    Each source is aligned as soon as its validated table is stored. After a stop, `run_alignment` can carry on from
+    `work_dir/interim` without validating again.
+    """
     work_dir = work_dir or new_folder(spark, "alignment")
-    inputs = RawInputs(spark, data_dir, settings)
-    run_together(spark, *(partial(store, inputs, f"{work_dir}/interim") for store in ingestion.STORE_STEPS.values()))
-    folders = (f"{work_dir}/{name}" for name in ("interim", "output", "reports"))
-    return run_alignment(spark, f"{data_dir}/boundaries.parquet", *folders, settings)
+    validated = ValidatedTables(spark, data_dir, f"{work_dir}/interim", settings)
+    study = Study(StoredInputs(validated.table, validated.raw.table("boundaries"), settings), ground_positions=True)
+    return store_alignment(study, f"{work_dir}/output", f"{work_dir}/reports")
 
 
 def run_alignment(
@@ -47,7 +51,8 @@ def run_alignment(
         if failed := stage_status.read(spark, interim_dir).where("status = 'failed'").first():
             raise RuntimeError(f"The ingestion stage could not load {failed.source}. {failed.reason}")
     boundary_rows = spark.read.parquet(require(spark, boundary_path, "the boundary table"))
-    return store_alignment(Study(StoredInputs(interim_dir, boundary_rows, settings)), output_dir, report_dir)
+    inputs = StoredInputs(partial(read_stored, spark, interim_dir), boundary_rows, settings)
+    return store_alignment(Study(inputs, ground_positions=True), output_dir, report_dir)
 
 
 def store_alignment(study: Study, output_dir: str, report_dir: str) -> DataFrame:
@@ -73,9 +78,15 @@ def _store_grids(study: Study, output_dir: str) -> DataFrame:
 
 
 def _store_satellite(study: Study, output_dir: str) -> DataFrame:
-    cells = study.satellite_tiles.cells().select(*LAYER_CELL_KEY, "pm25")
-    save(cubes.band_lookup(study.months.join(study.clipped_grids, "city_id", "left_semi")), f"{output_dir}/band_months")
-    return save(cells, f"{output_dir}/satellite", partition_by=["month"])
+    def store_cells() -> DataFrame:
+        cells = study.satellite_tiles.cells().select(*LAYER_CELL_KEY, "pm25")
+        return save(cells, f"{output_dir}/satellite", partition_by=["month"])
+
+    def store_band_lookup() -> DataFrame:
+        aligned_months = study.months.join(study.clipped_grids, "city_id", "left_semi")
+        return save(cubes.band_lookup(aligned_months), f"{output_dir}/band_months")
+
+    return run_together(study.spark, store_cells, store_band_lookup)[0]
 
 
 def _store_population(study: Study, output_dir: str) -> DataFrame:
@@ -189,7 +200,7 @@ def station_months_by_proximity(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, radius_m: float = proximity.MATCH_RADIUS_M
 ) -> DataFrame:
     """The station-month table, falling back to the nearest unregistered location where the id finds no ground value."""
-    study = Study.from_tables(spark, data_dir, settings)
+    study = Study(RawInputs(spark, data_dir, settings), ground_positions=True)
     samples, means = study.together("satellite_samples", "monthly_means")
     matched = proximity.join_ground_by_proximity(samples, study.inputs.stations, means, radius_m, settings.valid_box)
     return matched.select(*SAMPLE_COLUMNS, "matched_by", "location_id", "ground_pm25", "reliable")

@@ -33,7 +33,11 @@ def apply_monthly_load(
     """Merge the readings that arrived in one UTC month into the stored means. The load's number is its YYYYMM."""
     start = datetime.datetime(month.year, month.month, 1, tzinfo=datetime.UTC)
     stop = (start + datetime.timedelta(days=31)).replace(day=1)
-    load = tables.read_readings(spark, data_dir).where((F.col("received_at") >= start) & (F.col("received_at") < stop))
+    archive = tables.read_readings(spark, data_dir)
+    load = archive.where((F.col("received_at") >= start) & (F.col("received_at") < stop))
+    cores = spark.sparkContext.defaultParallelism
+    if archive.rdd.getNumPartitions() < 4 * cores:  # one month of such an archive would leave most cores idle
+        load = load.repartition(cores, "row_id")
     with temporary_snapshots(spark):
         MonthlyMeansStore(spark, store_dir, settings).apply(month.year * 100 + month.month, load)
 

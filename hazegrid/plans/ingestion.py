@@ -4,7 +4,6 @@ Jobs that are given no folder write to a new one below `spark.checkpoint.dir`.
 """
 
 import logging
-from collections.abc import Callable
 from functools import partial
 
 import pyarrow as pa
@@ -14,17 +13,61 @@ from pyspark.sql import functions as F
 from hazegrid.operators import cubes, quality, rasters, readings, reports, stations
 from hazegrid.plans import stage_status
 from hazegrid.plans.inputs import RawInputs
-from hazegrid.session import run_together
+from hazegrid.session import once, run_together
 from hazegrid.settings import DEFAULTS, Settings
 from hazegrid.sources import tabular
 from hazegrid.storage import new_folder, save, snapshot, temporary_snapshots
 
 log = logging.getLogger(__name__)
 
+_TABLE_OF_SOURCE = {
+    stations.SOURCE: "stations",
+    readings.SOURCE: "readings",
+    reports.SATELLITE_SOURCE: "satellite_cells",
+    reports.POPULATION_SOURCE: "population_cells",
+}
+
+
+class ValidatedTables:
+    """The tables in `interim_dir`. Each is validated, written and read back when it is first used."""
+
+    def __init__(self, spark: SparkSession, data_dir: str, interim_dir: str | None, settings: Settings) -> None:
+        self.raw = RawInputs(spark, data_dir, settings)
+        self.interim_dir = interim_dir or new_folder(spark, "interim")
+
+    def table(self, name: str) -> DataFrame:
+        return getattr(self, name)
+
+    @once
+    def stations(self) -> DataFrame:
+        return _store(stations.validate(self.raw.parsed_stations, self.raw.settings), f"{self.interim_dir}/stations")
+
+    @once
+    def readings(self) -> DataFrame:
+        with temporary_snapshots(self.raw.spark):
+            validated = readings.validate(self.raw.parsed_readings, self.raw.settings)
+            return _store(validated, f"{self.interim_dir}/readings")
+
+    @once
+    def satellite_cells(self) -> DataFrame:
+        return _store(self.raw.satellite_cells, f"{self.interim_dir}/satellite_cells")
+
+    @once
+    def population_grids(self) -> DataFrame:
+        return save(self.raw.grids_of("population"), f"{self.interim_dir}/population_grids")
+
+    @once
+    def population_cells(self) -> DataFrame:
+        cells, _ = run_together(
+            self.raw.spark,
+            lambda: _store(self.raw.population_cells, f"{self.interim_dir}/population_cells"),
+            lambda: self.population_grids,
+        )
+        return cells
 
-def _store(validated: DataFrame, interim_dir: str | None, name: str) -> DataFrame:
+
+def _store(validated: DataFrame, path: str) -> DataFrame:
     """Write a validated table, and log its flag counts, which are taken as the rows pass."""
-    path = f"{interim_dir or new_folder(validated.sparkSession, 'interim')}/{name}"
     counts = Observation()
     flagged = [F.count_if(flag).alias(flag) for flag in quality.flag_columns(validated)]
     stored = save(validated.observe(counts, F.count("*").alias("rows"), *flagged), path)
@@ -34,11 +77,44 @@ def _store(validated: DataFrame, interim_dir: str | None, name: str) -> DataFram
     return stored
 
 
+def ingest_and_validate(
+    spark: SparkSession,
+    data_dir: str,
+    interim_dir: str | None = None,
+    report_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
+    """Run the whole first stage, and return each source's size and main concern.
+
+    A source that fails is logged and listed in `interim_dir/source_status`, and the others carry on. The quality
+    report covers those that loaded. Every table is replaced as a whole, so the job can simply be run again.
+    """
+    tables = ValidatedTables(spark, data_dir, interim_dir, settings)
+    stored, errors = {}, {}
+
+    def ingest(source: str) -> None:
+        try:
+            stored[source] = tables.table(_TABLE_OF_SOURCE[source])
+        except Exception as error:
+            log.exception("Source %s failed; carrying on with the others.", source)
+            errors[source] = f"{type(error).__name__}: {error}"
+
+    sources = list(_TABLE_OF_SOURCE)
+    stage_status.begin(spark, tables.interim_dir)
+    run_together(spark, *(partial(ingest, source) for source in sources))
+    reasons = pa.table({"source": sources, "reason": pa.array(map(errors.get, sources), pa.string())})
+    status = spark.createDataFrame(reasons).withColumn("status", F.expr("if(reason IS NULL, 'ok', 'failed')"))
+    stage_status.finish(status.coalesce(1), tables.interim_dir)
+    if not stored:
+        raise RuntimeError(f"No source could be loaded from {data_dir}: {errors}")
+    return reports.key_concerns(_save_report(stored, report_dir or new_folder(spark, "reports"), settings))
+
+
 def validate_stations(
     spark: SparkSession, data_dir: str, interim_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Store the registry with flags for missing or impossible coordinates, repeated ids and shared positions."""
-    stored = store_stations(RawInputs(spark, data_dir, settings), interim_dir)
+    stored = ValidatedTables(spark, data_dir, interim_dir, settings).stations
     return stored.select("row_id", *stations.COLUMNS, "city_id", "source", *stations.FLAGS)
 
 
@@ -46,7 +122,7 @@ def validate_readings(
     spark: SparkSession, data_dir: str, interim_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Store the PM2.5 readings with flags for incomplete, misplaced, implausible and repeated rows."""
-    stored = store_readings(RawInputs(spark, data_dir, settings), interim_dir)
+    stored = ValidatedTables(spark, data_dir, interim_dir, settings).readings
     return stored.select("row_id", *readings.COLUMNS, *readings.FLAGS)
 
 
@@ -54,7 +130,7 @@ def validate_satellite(
     spark: SparkSession, data_dir: str, interim_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Store the satellite cubes with missing and implausible cells counted and then masked."""
-    stored = store_satellite(RawInputs(spark, data_dir, settings), interim_dir)
+    stored = ValidatedTables(spark, data_dir, interim_dir, settings).satellite_cells
     return stored.select("city_id", "month", "lat", "lon", "pm25")
 
 
@@ -62,71 +138,10 @@ def validate_population(
     spark: SparkSession, data_dir: str, interim_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Store every cell of the population rasters, with nodata and implausible counts masked, and their grids."""
-    stored = store_population(RawInputs(spark, data_dir, settings), interim_dir)
+    stored = ValidatedTables(spark, data_dir, interim_dir, settings).population_cells
     return stored.select("city_id", "row_idx", "col_idx", "people")
 
 
-def store_stations(inputs: RawInputs, interim_dir: str | None) -> DataFrame:
-    return _store(stations.validate(inputs.parsed_stations, inputs.settings), interim_dir, "stations")
-
-
-def store_readings(inputs: RawInputs, interim_dir: str | None) -> DataFrame:
-    with temporary_snapshots(inputs.spark):
-        return _store(readings.validate(inputs.parsed_readings, inputs.settings), interim_dir, "readings")
-
-
-def store_satellite(inputs: RawInputs, interim_dir: str | None) -> DataFrame:
-    return _store(inputs.satellite_cells, interim_dir, "satellite_cells")
-
-
-def store_population(inputs: RawInputs, interim_dir: str | None) -> DataFrame:
-    interim_dir = interim_dir or new_folder(inputs.spark, "interim")
-    save(inputs.grids_of("population"), f"{interim_dir}/population_grids")
-    return _store(inputs.population_cells, interim_dir, "population_cells")
-
-
-STORE_STEPS: dict[str, Callable[[RawInputs, str], DataFrame]] = {
-    stations.SOURCE: store_stations,
-    readings.SOURCE: store_readings,
-    reports.SATELLITE_SOURCE: store_satellite,
-    reports.POPULATION_SOURCE: store_population,
-}
-
-
-def ingest_and_validate(
-    spark: SparkSession,
-    data_dir: str,
-    interim_dir: str | None = None,
-    report_dir: str | None = None,
-    settings: Settings = DEFAULTS,
-) -> DataFrame:
-    """Run the whole first stage, and return each source's size and main concern.
-
-    A source that fails is logged and listed in `interim_dir/source_status`, and the others carry on. The quality
-    report covers those that loaded. Every table is replaced as a whole, so the job can simply be run again.
-    """
-    inputs = RawInputs(spark, data_dir, settings)
-    interim_dir = interim_dir or new_folder(spark, "interim")
-    report_dir = report_dir or new_folder(spark, "reports")
-    stage_status.begin(spark, interim_dir)
-    stored, errors = {}, {}
-
-    def ingest(source: str) -> None:
-        try:
-            stored[source] = STORE_STEPS[source](inputs, interim_dir)
-        except Exception as error:
-            log.exception("Source %s failed; carrying on with the others.", source)
-            errors[source] = f"{type(error).__name__}: {error}"
-
-    run_together(spark, *(partial(ingest, source) for source in STORE_STEPS))
-    reasons = pa.table({"source": list(STORE_STEPS), "reason": pa.array(map(errors.get, STORE_STEPS), pa.string())})
-    status = spark.createDataFrame(reasons).withColumn("status", F.expr("if(reason IS NULL, 'ok', 'failed')"))
-    stage_status.finish(status.coalesce(1), interim_dir)
-    if not stored:
-        raise RuntimeError(f"No source could be loaded from {data_dir}: {errors}")
-    return reports.key_concerns(_save_report(stored, report_dir, settings))
-
-
 def quality_report(
     spark: SparkSession, data_dir: str, report_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -139,7 +154,8 @@ def quality_report(
         lambda: inputs.satellite_cells,
         lambda: inputs.population_cells,
     )
-    report = _save_report(dict(zip(STORE_STEPS, validated)), report_dir or new_folder(spark, "reports"), settings)
+    by_source = dict(zip(_TABLE_OF_SOURCE, validated))
+    report = _save_report(by_source, report_dir or new_folder(spark, "reports"), settings)
     return report.select("source", "metric", "value", "pct")
 
 
@@ -178,5 +194,5 @@ def ingest_csv_archive(
     records = tabular.read_csv_archive(spark, archive_path).withColumnRenamed("line", "row_id")
     with temporary_snapshots(spark):
         parsed = snapshot(readings.parse(records, settings), "archive")  # validation reads it twice
-        stored = _store(readings.validate(parsed, settings), interim_dir, "readings")
+        stored = _store(readings.validate(parsed, settings), f"{interim_dir or new_folder(spark, 'interim')}/readings")
     return stored.select(F.col("row_id").alias("line"), *readings.COLUMNS, *readings.FLAGS)

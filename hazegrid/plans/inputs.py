@@ -1,9 +1,8 @@
 """The validated inputs of alignment, taken straight from the national tables or from the stored first stage."""
 
-import threading
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 from dataclasses import replace
-from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,21 +10,12 @@ from pyspark.sql import functions as F
 from hazegrid.functions.projection import WGS84
 from hazegrid.operators import boundaries, cubes, monthly, quality, rasters, readings, stations
 from hazegrid.operators.rasters import GEOREFERENCE, Raster
+from hazegrid.session import once
 from hazegrid.settings import DEFAULTS, Settings
 from hazegrid.sources import tables
 from hazegrid.storage import checkpoint, is_complete, snapshot
 
 
-class once(cached_property):
-    """A `cached_property` that is computed only once even when several threads ask for it together."""
-
-    def __get__(self, instance, owner=None):
-        if instance is None:
-            return self
-        with instance.__dict__.setdefault(f"_{self.attrname}_lock", threading.Lock()):
-            return super().__get__(instance, owner)
-
-
 class Inputs(ABC):
     """What alignment needs. Each input is read on first use, so a job touches only the tables that it uses."""
 
@@ -133,20 +123,22 @@ class RawInputs(Inputs):
         return Raster(self.grids_of("land_use"), rasters.split_strips(self.table("land_use_strips"), "classes"))
 
 
+def read_stored(spark: SparkSession, interim_dir: str, name: str) -> DataFrame:
+    """One of the tables that the first stage wrote."""
+    path = f"{interim_dir}/{name}"
+    if not is_complete(spark, path):
+        raise FileNotFoundError(f"{path} is absent or incomplete; run the ingestion stage first.")
+    return spark.read.parquet(path)
+
+
 class StoredInputs(Inputs):
-    """The tables that the first stage wrote to `interim_dir`, and boundary rows with `crs` and `geojson` text."""
+    """The first stage's tables, which `table` gives by name, and boundary rows with `crs` and `geojson` text."""
 
-    def __init__(self, interim_dir: str, boundary_rows: DataFrame, settings: Settings = DEFAULTS) -> None:
+    def __init__(self, table: Callable[[str], DataFrame], boundary_rows: DataFrame, settings: Settings) -> None:
         super().__init__(boundary_rows.sparkSession, settings)
-        self.interim_dir = interim_dir
+        self.table = table
         self.boundary_rows = boundary_rows
 
-    def table(self, name: str) -> DataFrame:
-        path = f"{self.interim_dir}/{name}"
-        if not is_complete(self.spark, path):
-            raise FileNotFoundError(f"{path} is absent or incomplete; run the ingestion stage first.")
-        return self.spark.read.parquet(path)
-
     @once
     def stations(self) -> DataFrame:
         return stations.usable(self.table("stations"))
@@ -177,14 +169,15 @@ class PackageInputs(StoredInputs):
     """The stored first stage of the chosen `packages`. A package's name serves as its `city_id`."""
 
     def __init__(self, interim_dir: str, features: DataFrame, packages: DataFrame, settings: Settings) -> None:
+        self.interim_dir = interim_dir
         self.packages = packages
-        super().__init__(interim_dir, self._chosen(features).withColumnRenamed("feature_idx", "feature_id"), settings)
+        super().__init__(self._read, self._chosen(features).withColumnRenamed("feature_idx", "feature_id"), settings)
 
     def _chosen(self, table: DataFrame) -> DataFrame:
         return table.join(self.packages, "package", "left_semi").withColumnRenamed("package", "city_id")
 
-    def table(self, name: str) -> DataFrame:
-        table = self._chosen(super().table(name))
+    def _read(self, name: str) -> DataFrame:
+        table = self._chosen(read_stored(self.spark, self.interim_dir, name))
         return table.fillna(WGS84, "epsg") if name.endswith("_grids") else table  # for files that name no CRS
 
     @once

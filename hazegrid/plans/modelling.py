@@ -12,9 +12,8 @@ from hazegrid.operators.bias_model import WEATHER, BiasModel
 from hazegrid.operators.exposure import CITY_MONTH
 from hazegrid.operators.patches import Patches
 from hazegrid.operators.sampling import LAYER_CELL_KEY
-from hazegrid.plans.inputs import once
 from hazegrid.plans.study import Study
-from hazegrid.session import run_together
+from hazegrid.session import once, run_together
 from hazegrid.settings import DEFAULTS, Settings
 from hazegrid.storage import checkpoint, new_folder, save
 

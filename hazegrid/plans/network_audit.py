@@ -11,6 +11,7 @@ from hazegrid.functions.flags import in_box
 from hazegrid.operators import cubes, exposure, gap_filling, rasters, siting, station_months, surfaces
 from hazegrid.operators.boundaries import FEATURE_KEY
 from hazegrid.operators.exposure import CITY_MONTH
+from hazegrid.operators.patches import Patches
 from hazegrid.operators.sampling import LAYER_CELL_KEY
 from hazegrid.plans.alignment import SAMPLE_COLUMNS
 from hazegrid.plans.inputs import RawInputs
@@ -22,7 +23,8 @@ from hazegrid.storage import new_folder, save
 
 def city_exposure(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The PM2.5 that each city's average resident breathes, month by month."""
-    return Study.from_tables(spark, data_dir, settings).exposures
+    cells = Study.from_tables(spark, data_dir, settings).exposure_tiles.cells()
+    return exposure.exposure(cells).drop("n_cells", "max_pm25")
 
 
 def network_gap(
@@ -55,17 +57,17 @@ def gap_filled_exposure(spark: SparkSession, data_dir: str, settings: Settings =
     """Exposure before and after filling cloud gaps, to show what leaving out the people under them does to it."""
     study = Study.from_tables(spark, data_dir, settings)
 
-    def with_gaps_filled() -> DataFrame:
+    def filled_patches() -> Patches:
         cells = cubes.with_indices(study.inputs.satellite_cells, study.inputs.cube_axes)
-        filled = gap_filling.fill_gaps(cells.select(*LAYER_CELL_KEY, "pm25"))
-        raster = replace(study.inputs.satellite, segments=rasters.pack(filled, "pm25", CITY_MONTH))
-        patches = study.clipped_tiles.patches(raster, "pm25")
-        return exposure.exposure(study.resident_tiles.read(patches).cells()).selectExpr(
-            *CITY_MONTH, "covered_population AS filled_population", "exposure_pm25 AS filled_exposure_pm25"
-        )
+        segments = rasters.pack(gap_filling.fill_gaps(cells.select(*LAYER_CELL_KEY, "pm25")), "pm25", CITY_MONTH)
+        return study.clipped_tiles.patches(replace(study.inputs.satellite, segments=segments), "pm25")
 
-    observed, filled = run_together(spark, lambda: study.exposures, with_gaps_filled)
-    return observed.drop("area_pm25").join(filled, CITY_MONTH)
+    tiles, patches = run_together(spark, lambda: study.exposure_tiles, filled_patches)
+    observed = exposure.exposure(tiles.cells()).select(*CITY_MONTH, "population", "covered_population", "exposure_pm25")
+    filled = exposure.exposure(study.resident_tiles.read(patches).cells()).selectExpr(
+        *CITY_MONTH, "covered_population AS filled_population", "exposure_pm25 AS filled_exposure_pm25"
+    )
+    return observed.join(filled, CITY_MONTH)
 
 
 def ward_exposure(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -111,7 +113,7 @@ def ground_surface_idw(
 
 
 def _network(study: Study) -> siting.Network:
-    return siting.Network.assess(*study.together("exposure_tiles", "stations"))
+    return siting.Network.assess(*study.together("weighted_tiles", "stations"))
 
 
 def next_monitor_sites(

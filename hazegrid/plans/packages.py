@@ -103,7 +103,7 @@ def align_packages(
     complete = snapshot(status.select("package").distinct().join(source_problems, "package", "left_anti"), "packages")
     delivery = Delivery(spark, raw_dir, layout)
     outlines = delivery.boundaries()
-    study = Study(PackageInputs(interim_dir, outlines.rows, complete, settings))
+    study = Study(PackageInputs(interim_dir, outlines.rows, complete, settings), ground_positions=True)
 
     def report_skipped() -> None:
         without_grid = complete.join(study.clipped_grids.selectExpr("city_id AS package"), "package", "left_anti")

@@ -10,8 +10,8 @@ from hazegrid.operators import boundaries, calibration, exposure, grids, masks,
 from hazegrid.operators.boundaries import FEATURE_KEY
 from hazegrid.operators.patches import Patches
 from hazegrid.operators.tiles import Tiles
-from hazegrid.plans.inputs import Inputs, RawInputs, once
-from hazegrid.session import run_together
+from hazegrid.plans.inputs import Inputs, RawInputs
+from hazegrid.session import once, run_together
 from hazegrid.settings import DEFAULTS, Settings
 from hazegrid.storage import checkpoint
 
@@ -20,11 +20,13 @@ class Study:
     """Grids, aligned rasters and station samples for all cities at once.
 
     Each part is built on first use. Small parts that many others depend on are checkpointed, and cells never are: they
-    are expanded from tiles wherever they are needed.
+    are expanded from tiles wherever they are needed. The monthly means have the archive's own positions only with
+    `ground_positions`, since those would widen the largest shuffle of most jobs for nothing.
     """
 
-    def __init__(self, inputs: Inputs) -> None:
+    def __init__(self, inputs: Inputs, ground_positions: bool = False) -> None:
         self.inputs = inputs
+        self.ground_positions = ground_positions
         self.spark = inputs.spark
         self.settings = inputs.settings
 
@@ -141,6 +143,12 @@ class Study:
         tiles, patches = self.together("resident_tiles", "satellite_patches")
         return tiles.read(patches)
 
+    @once
+    def weighted_tiles(self) -> Tiles:
+        """`exposure_tiles` with `people` not rescaled. That saves a pass, and weighted means come out the same."""
+        tiles, patches = self.together("satellite_tiles", "population_patches")
+        return tiles.read(patches, "left")
+
     @once
     def ward_masks(self) -> DataFrame:
         return checkpoint(masks.per_tile_and_ward(self.mask_words))
@@ -175,7 +183,8 @@ class Study:
 
     @once
     def monthly_means(self) -> DataFrame:
-        return checkpoint(self.inputs.monthly_means)
+        means = self.inputs.monthly_means
+        return checkpoint(means if self.ground_positions else means.drop("latitude", "longitude"))
 
     @once
     def station_months(self) -> DataFrame:
@@ -196,7 +205,8 @@ class Study:
 
     @once
     def exposures(self) -> DataFrame:
-        return checkpoint(exposure.exposure(self.exposure_tiles.cells()).drop("n_cells", "max_pm25"))
+        """Each city's `exposure_pm25` by month."""
+        return checkpoint(exposure.exposure(self.weighted_tiles.cells()).select("city_id", "month", "exposure_pm25"))
 
     @once
     def gaps(self) -> DataFrame:

@@ -1,9 +1,11 @@
 """A Spark session tuned for these jobs, and a way to run independent jobs side by side on it."""
 
+import threading
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import copy_context
+from functools import cached_property
 from typing import Any
 
 from pyspark import cloudpickle, inheritable_thread_target
@@ -18,6 +20,7 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.sql.maxConcurrentOutputFileWriters": "12",  # a year of monthly partitions is written without a sort
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -46,6 +49,16 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     return [future.result() for future in running]
 
 
+class once(cached_property):
+    """A `cached_property` that is computed only once even when several threads ask for it together."""
+
+    def __get__(self, instance, owner=None):
+        if instance is None:
+            return self
+        with instance.__dict__.setdefault(f"_{self.attrname}_lock", threading.Lock()):
+            return super().__get__(instance, owner)
+
+
 def ship_to_executors() -> None:
     """Send this package's task functions along with the tasks, so that executors needn't have it installed.
 

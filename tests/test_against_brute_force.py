@@ -122,6 +122,11 @@ def test_components_of_long_shuffled_chains(spark):
     assert [roots.get(node, node) for node in range(600)] == smallest_connected(600, links).tolist()
 
 
+def test_a_very_long_chain_does_not_slow_the_passes_down(spark):
+    roots = components.component_roots(spark.range(10_000).selectExpr("id AS a", "id + 1 AS b"))
+    assert roots.groupBy("root").count().collect() == [(0, 10_000)]
+
+
 def test_site_groups_among_crowded_positions(spark):
     random = np.random.default_rng(8)
     metres = np.vstack(
