@@ -35,8 +35,8 @@ _ROWS_PER_CHUNK = 1024
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 # What bad content raises. OSError is left out on purpose: a storage fault must fail the task, so that Spark retries it.
-_CONTENT_ERRORS = (
-    ValueError, LookupError, ArithmeticError, EOFError, NotImplementedError,
+CONTENT_ERRORS = (
+    ValueError, LookupError, ArithmeticError, EOFError, RuntimeError,
     csv.Error, struct.error, zlib.error, zipfile.BadZipFile, ParseError,
 )
 
@@ -126,7 +126,7 @@ def inspect(blocks: DataFrame, describe: Callable[[dict], dict], columns: str =
             for row in rows:
                 try:
                     row.update({} if row["error"] else describe(row))
-                except _CONTENT_ERRORS as error:
+                except CONTENT_ERRORS as error:
                     row["error"] = f"{type(error).__name__}: {error}"
             yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
