@@ -19,6 +19,7 @@ ABSENT_COLUMNS = "absent_columns"
 
 
 def has_column(name: str) -> Column:
+    """Whether the row's source had this column."""
     return ~F.array_contains(ABSENT_COLUMNS, name)
 
 
@@ -32,6 +33,7 @@ def in_range(column: str, valid: Range) -> Column:
 
 
 def in_box(box: Box) -> Column:
+    """Whether `latitude` and `longitude` lie in the box; false if either is null."""
     return in_range("latitude", (box.lat_min, box.lat_max)) & in_range("longitude", (box.lon_min, box.lon_max))
 
 

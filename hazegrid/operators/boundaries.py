@@ -56,6 +56,7 @@ def usable(parsed: DataFrame) -> DataFrame:
 
 
 def rejected(parsed: DataFrame) -> DataFrame:
+    """The parsed rows that are no usable feature, each with the `reason`."""
     return parsed.where("rejection IS NOT NULL").select(*FEATURE_KEY, F.col("rejection").alias("reason"))
 
 
@@ -70,7 +71,10 @@ def vertices(features: DataFrame) -> DataFrame:
 
 
 def project(points: DataFrame, zones: DataFrame) -> DataFrame:
-    """Give vertices their `x` and `y` in the city's zone. `zones` has one row per city with its `epsg`."""
+    """Give vertices their `x` and `y` in the city's zone.
+
+    `zones` has one row per city with its `epsg`. Pass it checkpointed, so that adaptive execution can split a hot city.
+    """
     return projection.from_degrees(points.join(zones, "city_id", "left"), "lon", "lat", "epsg")
 
 

@@ -25,6 +25,7 @@ def axes(cells: DataFrame) -> DataFrame:
 
 
 def months(cube_axes: DataFrame) -> DataFrame:
+    """Each city's months, including those without a valid cell."""
     return cube_axes.where("axis = 'month'").selectExpr("city_id", "date_from_unix_date(int(coordinate)) AS month")
 
 
@@ -59,6 +60,7 @@ def with_indices(cells: DataFrame, cube_axes: DataFrame) -> DataFrame:
 
 
 def as_raster(validated: DataFrame, cube_axes: DataFrame) -> Raster:
+    """The cubes in the form that the resampler joins."""
     segments = rasters.pack(with_indices(validated, cube_axes), "pm25", ["city_id", "month"])
     return Raster(layers(cube_axes), segments, in_degrees=True)
 

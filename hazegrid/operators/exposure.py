@@ -188,7 +188,7 @@ def people_worse_off(samples: DataFrame, tiles: Tiles) -> DataFrame:
         "level",
         "salts",
         "higher_in_band + in_higher_bands AS people_worse_off",
-        "try_divide(people_worse_off, everyone) AS share_worse_off",
+        "try_divide(people_worse_off, greatest(everyone, people_worse_off)) AS share_worse_off",
     )
     answered = salting.join_groups(stations, salting.per_salt(answers), [*band_key, "level"], "row_id")
     return answered.drop("level", "band")

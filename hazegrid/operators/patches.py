@@ -37,14 +37,12 @@ class Patches:
     in_degrees: bool
 
     @classmethod
-    def gather(cls, targets: DataFrame, raster: Raster, name: str, method: Method, tasks: int) -> Self:
-        """Join the tiles of `targets`, which are grids with an extent, to the segments of `raster` that they need."""
+    def gather(cls, windows: DataFrame, raster: Raster, name: str, method: Method, tasks: int) -> Self:
+        """Fill the `source_windows` of some tiles with the segments of `raster`."""
         if method not in _KERNELS:
             raise ValueError(f"Unknown resampling method {method!r}; use one of {sorted(_KERNELS)}.")
-        tiles = cut_at_tiles(targets.join(raster.sources(), "city_id")).repartition(tasks, *TILE_KEY)
         wanted = (
-            _windows(_pieces(tiles), raster)
-            .selectExpr("*", "explode(sequence(first_row, last_row)) AS row_idx")
+            windows.selectExpr("*", "explode(sequence(first_row, last_row)) AS row_idx")
             .selectExpr("*", "explode(sequence(first_segment, last_segment)) AS segment")
         )
         frame = f"""struct(source.*, first_row, first_segment * {SEGMENT} AS first_col,
@@ -101,8 +99,12 @@ def _pieces(tiles: DataFrame) -> DataFrame:
     )
 
 
-def _windows(pieces: DataFrame, raster: Raster) -> DataFrame:
-    """For each piece and layer, the rows and segments of the source that its cells can touch."""
+def source_windows(targets: DataFrame, raster: Raster, tasks: int) -> DataFrame:
+    """For each layer and each piece of a tile of `targets`, the rows and segments of `raster` that its cells can touch.
+
+    `targets` are grids with an extent. The windows depend on the raster's georeferences and not on its values.
+    """
+    pieces = _pieces(cut_at_tiles(targets.join(raster.sources(), "city_id")).repartition(tasks, *TILE_KEY))
     corner_cells = "stack(4, row_from, col_from, row_from, col_to, row_to, col_from, row_to, col_to)"
     corners = grids.with_centres(pieces.selectExpr("*", f"{corner_cells} AS (row_idx, col_idx)"))
     corners, u, v = _source_position(corners, "source", raster.in_degrees)

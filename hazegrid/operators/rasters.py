@@ -83,6 +83,7 @@ def headers(raster_grids: DataFrame) -> DataFrame:
 
 
 def with_extent(georeferences: DataFrame) -> DataFrame:
+    """Add each raster's outer bounds, sorted whichever way its rows and columns run."""
     return georeferences.selectExpr(
         "*",
         "least(x0, x0 + width * dx) AS x_min",

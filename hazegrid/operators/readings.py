@@ -84,4 +84,5 @@ def lenient(readings: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
 
 
 def can_be_averaged() -> Column:
+    """Whether a checked reading has a location, a position in the box, a value and a time."""
     return ~F.col("_flag_out_of_bbox") & F.isnotnull("location_id") & F.isnotnull("value") & F.isnotnull("date")

@@ -61,6 +61,7 @@ def _absent_columns_note(layout: TableLayout) -> str:
 
 
 def station_metrics(validated: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The registry's size and flag counts, with notes on absent columns and shared coordinates."""
     totals = validated.groupBy(*by).agg(*_row_counts(stations.FLAGS, STATION_LAYOUT))
     notes = {
         "records_in": _absent_columns_note(STATION_LAYOUT),
@@ -96,6 +97,7 @@ def reading_metrics(
 
 
 def satellite_metrics(validated: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The cubes' masked cells and value statistics, with a note on their time span."""
     totals = cubes.profile(validated, by).withColumnRenamed("n_missing", "n_nan")
     checks = ["n_nan", "n_out_of_range"]
     notes = {"n_months": "'The layers run from ' || first_month || ' to ' || last_month || '.'"}
@@ -104,6 +106,7 @@ def satellite_metrics(validated: DataFrame, by: Sequence[str] = ()) -> DataFrame
 
 
 def population_metrics(validated: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The rasters' masked cells, value range and total."""
     names = {"n_missing": "n_nodata", "total": "total_population_sum"}
     totals = rasters.profile(validated, "people", by).withColumnsRenamed(names)
     checks = ["n_nodata", "n_out_of_range"]

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from hazegrid.functions import projection
 from hazegrid.operators.grids import CENTRE_X, CENTRE_Y, GRID, task_count
-from hazegrid.operators.patches import Method, Patches
+from hazegrid.operators.patches import Method, Patches, source_windows
 from hazegrid.operators.rasters import Raster
 from hazegrid.operators.tiling import EXTENT, TILE, TILE_KEY, cut_at_tiles, tile_key
 from hazegrid.storage import checkpoint
@@ -43,7 +43,8 @@ class Tiles:
 
     def patches(self, raster: Raster, name: str, method: Method = "bilinear") -> Patches:
         """Gather and checkpoint the parts of `raster` that these tiles need."""
-        return Patches.gather(self.grids.select(*GRID, *EXTENT), raster, name, method, self.tasks)
+        windows = source_windows(self.grids.select(*GRID, *EXTENT), raster, self.tasks)
+        return Patches.gather(windows, raster, name, method, self.tasks)
 
     def read(self, patches: Patches, how: str = "inner") -> Self:
         """Give the cells a raster's column and, if it is monthly, one row per `month`.

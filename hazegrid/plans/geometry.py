@@ -19,7 +19,8 @@ def reproject_boundaries(spark: SparkSession, data_dir: str, report_dir: str | N
     study = Study.from_tables(spark, data_dir)
     report = f"{report_dir or new_folder(spark, 'reports')}/rejected_features"
     run_together(spark, lambda: study.vertices, lambda: save(boundaries.rejected(study.inputs.boundaries), report))
-    return boundaries.project(study.vertices, study.envelopes.select("city_id", "epsg")).select(
+    zones = checkpoint(study.envelopes.select("city_id", "epsg"))
+    return boundaries.project(study.vertices, zones).select(
         "feature_id", "polygon_idx", "ring_idx", "vertex_idx", "city_id", "lon", "lat", "epsg", "x", "y"
     )
 
@@ -36,7 +37,7 @@ def common_grids(spark: SparkSession, data_dir: str, settings: Settings = DEFAUL
 
 def common_grid_cells(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every cell of the common grids with its centre in metres and in degrees, for maps and covariate lookups."""
-    cells = grids.grid_cells(checkpoint(Study.from_tables(spark, data_dir, settings).common_grids))
+    cells = grids.grid_cells(Study.from_tables(spark, data_dir, settings).common_grids)
     return cells.select("city_id", "row_idx", "col_idx", "x", "y", "lon", "lat")
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from hazegrid.functions.calendar import utc_month
 from hazegrid.operators import cubes, masks, rasters
+from hazegrid.operators.patches import Patches, source_windows
 from hazegrid.operators.rasters import Raster
 from hazegrid.operators.sampling import CELL_KEY
 from hazegrid.operators.tiles import Tiles
@@ -59,14 +60,14 @@ def upsert_late_readings(
 class AlignedCubeStore:
     """An aligned satellite cube below `folder` that grows by one month at a time.
 
-    The geometry (`grids`, `masks` and the source cubes' `axes` and `georeferences`) is fixed once. Each month has a
-    partition in `cells` and, written after it and so marking it complete, one in `layers` with its statistics.
+    The geometry is fixed once: `grids`, `masks`, the source cubes' `axes` and the tiles' `windows` in those cubes.
+    Each month has a partition in `cells` and, written last and so marking it complete, its statistics in `layers`.
     """
 
     _CELLS = "city_id BIGINT, month DATE, row_idx INT, col_idx INT, pm25 DOUBLE"
     _LAYERS = """city_id BIGINT, month DATE, n_cells BIGINT, n_valid BIGINT,
                  min_pm25 DOUBLE, mean_pm25 DOUBLE, max_pm25 DOUBLE"""
-    _GEOMETRY = ("grids", "masks", "axes", "georeferences")
+    _GEOMETRY = ("grids", "masks", "axes", "windows")
 
     def __init__(self, spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> None:
         self.spark, self.folder, self.settings = spark, folder, settings
@@ -76,12 +77,18 @@ class AlignedCubeStore:
 
     def fix_geometry(self, inputs: RawInputs) -> None:
         study = Study(inputs)
+
+        def windows() -> DataFrame:
+            tiles, cube = study.together("clipped_tiles", "inputs.satellite")
+            any_month = Raster(cube.grids.drop("month").distinct(), cube.segments.drop("month"), in_degrees=True)
+            return source_windows(tiles.grids, any_month, tiles.tasks)
+
         run_together(
             self.spark,
             lambda: save(study.clipped_grids, f"{self.folder}/grids"),
             lambda: save(masks.per_tile(study.mask_words), f"{self.folder}/masks"),
             lambda: save(inputs.cube_axes, f"{self.folder}/axes"),
-            lambda: save(cubes.georeferences(inputs.cube_axes), f"{self.folder}/georeferences"),
+            lambda: save(windows(), f"{self.folder}/windows"),
         )
 
     def has_month(self, month: datetime.date) -> bool:
@@ -89,14 +96,13 @@ class AlignedCubeStore:
 
     def append(self, month: datetime.date, satellite_cells: DataFrame) -> None:
         """Validate, align and store one month of raw cells, replacing that month and no other."""
-        tiles, axes, georeferences = self._geometry
+        tiles, axes, windows = self._geometry
         cells = rasters.validate(satellite_cells.where(F.col("month") == month), "pm25", self.settings.pm25_range)
-        layer = Raster(
-            cells.select("city_id").distinct().join(georeferences, "city_id", "left"),
-            rasters.pack(cubes.with_indices(cells, axes), "pm25"),
-            in_degrees=True,
-        )
-        stored = save(tiles.resample(layer, "pm25").select(*CELL_KEY, "pm25"), f"{self.folder}/cells/month={month}")
+        delivered = windows.join(cells.select("city_id").distinct(), "city_id", "left_semi")
+        segments = rasters.pack(cubes.with_indices(cells, axes), "pm25")
+        layer = Raster(cubes.georeferences(axes), segments, in_degrees=True)
+        aligned = tiles.read(Patches.gather(delivered, layer, "pm25", "bilinear", tiles.tasks)).cells()
+        stored = save(aligned.select(*CELL_KEY, "pm25"), f"{self.folder}/cells/month={month}")
         statistics = stored.groupBy("city_id").agg(
             F.count("*").alias("n_cells"),
             F.count("pm25").alias("n_valid"),
@@ -119,8 +125,8 @@ class AlignedCubeStore:
     @cached_property
     def _geometry(self) -> tuple[Tiles, DataFrame, DataFrame]:
         paths = (f"{self.folder}/{name}" for name in self._GEOMETRY)
-        grids, tile_masks, axes, georeferences = map(self.spark.read.parquet, paths)
-        return Tiles.over(grids).clip(tile_masks), axes, georeferences
+        grids, tile_masks, axes, windows = map(self.spark.read.parquet, paths)
+        return Tiles.over(grids).clip(tile_masks), axes, windows
 
 
 def append_satellite_month(

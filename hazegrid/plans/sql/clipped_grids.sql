@@ -1,7 +1,9 @@
 WITH windows AS (
     SELECT city_id, g.epsg, x0, y0,
-           greatest(0, floor((y0 - max(y)) / 100))::INT AS row_start, least(height, ceil((y0 - min(y)) / 100))::INT AS row_stop,
-           greatest(0, floor((min(x) - x0) / 100))::INT AS col_start, least(width, ceil((max(x) - x0) / 100))::INT AS col_stop
+           greatest(0, floor((y0 - max(y)) / 100))::INT AS row_start,
+           least(height, ceil((y0 - min(y)) / 100))::INT AS row_stop,
+           greatest(0, floor((min(x) - x0) / 100))::INT AS col_start,
+           least(width, ceil((max(x) - x0) / 100))::INT AS col_stop
     FROM common_grids g JOIN reproject_boundaries USING (city_id)
     GROUP BY city_id, g.epsg, x0, y0, width, height
 )

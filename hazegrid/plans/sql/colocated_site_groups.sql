@@ -10,6 +10,7 @@ WITH RECURSIVE points AS (
     UNION
     SELECT row_id, there FROM reached JOIN links ON other = here
 )
-SELECT row_id, station_id, group_id, count(*) OVER site AS group_size, count(DISTINCT (latitude, longitude)) OVER site AS n_positions
+SELECT row_id, station_id, group_id, count(*) OVER site AS group_size,
+       count(DISTINCT (latitude, longitude)) OVER site AS n_positions
 FROM stations_in_box JOIN (SELECT row_id, min(other) AS group_id FROM reached GROUP BY 1) USING (row_id)
 WINDOW site AS (PARTITION BY group_id)

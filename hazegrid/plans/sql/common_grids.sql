@@ -1,5 +1,6 @@
 WITH points AS (
-    SELECT city_id, epsg, unnest(['sw', 'ne']) AS corner, unnest([lon_min, lon_max]) AS lon, unnest([lat_min, lat_max]) AS lat
+    SELECT city_id, epsg, unnest(['sw', 'ne']) AS corner, unnest([lon_min, lon_max]) AS lon,
+           unnest([lat_min, lat_max]) AS lat
     FROM city_boxes
 ), corners AS ($utm_from_degrees)
 SELECT city_id, sw.epsg, sw.x - 200 AS x0, ne.y + 200 AS y0,

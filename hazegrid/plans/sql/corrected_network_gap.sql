@@ -1,5 +1,6 @@
 WITH corrected AS (
-    SELECT city_id, month, sum(least(1000, greatest(0, intercept + slope * pm25)) * people) / nullif(sum(people), 0) AS corrected_pm25
+    SELECT city_id, month, sum(least(1000, greatest(0, intercept + slope * pm25)) * people) / nullif(sum(people), 0)
+           AS corrected_pm25
     FROM paired_cells JOIN linear_bias_correction USING (city_id)
     WHERE pm25 IS NOT NULL AND slope IS NOT NULL
     GROUP BY city_id, month

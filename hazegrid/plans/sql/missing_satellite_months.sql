@@ -1,5 +1,6 @@
 WITH expected AS (
-    SELECT city_id, unnest((SELECT generate_series(min(month), max(month), INTERVAL 1 MONTH) FROM satellite_cells))::DATE AS month
+    SELECT city_id, unnest((SELECT generate_series(min(month), max(month), INTERVAL 1 MONTH)
+           FROM satellite_cells))::DATE AS month
     FROM (SELECT city_id FROM boundaries UNION SELECT city_id FROM satellite_cells)
 )
 SELECT city_id, month, if(count(lat) = 0, 'absent', 'all_invalid') AS reason

@@ -4,7 +4,8 @@ WITH scored AS (
     WINDOW city AS (PARTITION BY city_id)
 )
 SELECT city_id,
-       row_number() OVER (PARTITION BY city_id ORDER BY round(abs(target_pm25 - network_pm25), 6), row_idx, col_idx)::INT AS site_rank,
+       row_number() OVER (PARTITION BY city_id ORDER BY round(abs(target_pm25 - network_pm25), 6), row_idx,
+           col_idx)::INT AS site_rank,
        row_idx, col_idx, lon, lat, level_pm25, target_pm25, network_pm25
 FROM scored JOIN clipped_cells USING (city_id, row_idx, col_idx)
 WHERE people > 0 AND n_sites = 0

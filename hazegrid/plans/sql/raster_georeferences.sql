@@ -3,7 +3,8 @@ WITH grids AS (
            x0, y0, dx, dy, width, height
     FROM raster_grids
     UNION ALL BY NAME
-    SELECT city_id, 'satellite' AS layer, 4326 AS epsg, count(DISTINCT lon)::INT AS width, count(DISTINCT lat)::INT AS height,
+    SELECT city_id, 'satellite' AS layer, 4326 AS epsg, count(DISTINCT lon)::INT AS width,
+           count(DISTINCT lat)::INT AS height,
            (max(lon) - min(lon)) / (width - 1) AS dx, (min(lat) - max(lat)) / (height - 1) AS dy,
            min(lon) - dx / 2 AS x0, max(lat) - dy / 2 AS y0
     FROM satellite_cells

@@ -3,7 +3,8 @@ WITH cells AS (
     FROM (SELECT *, unnest(range(height))::INT AS row_idx FROM default_target_grids WHERE layer = 'satellite')
 ), centres AS (
     WITH points AS (
-        SELECT city_id, layer, row_idx, col_idx, epsg, x0 + cell_size * (col_idx + 0.5) AS x, y0 - cell_size * (row_idx + 0.5) AS y
+        SELECT city_id, layer, row_idx, col_idx, epsg, x0 + cell_size * (col_idx + 0.5) AS x,
+               y0 - cell_size * (row_idx + 0.5) AS y
         FROM cells
     )
     $degrees_from_utm

@@ -5,5 +5,6 @@ WITH assigned AS (
     FROM usable_readings
 ), points AS (FROM assigned LEFT JOIN clipped_grids USING (city_id))
 SELECT row_id, location_id, month, value, city_id, pm25 AS satellite_pm25
-FROM (SELECT *, round_even((y0 - y) / 100, 0) AS row_idx, round_even((x - x0) / 100, 0) AS col_idx FROM ($utm_from_degrees))
+FROM (SELECT *, round_even((y0 - y) / 100, 0) AS row_idx, round_even((x - x0) / 100, 0) AS col_idx
+    FROM ($utm_from_degrees))
 LEFT JOIN align_satellite USING (city_id, month, row_idx, col_idx)

@@ -12,18 +12,24 @@ SELECT 'OpenAQ', 'tabular', count(*),
             '_flag_out_of_bbox': count(*) FILTER (_flag_out_of_bbox),
             '_flag_out_of_range': count(*) FILTER (_flag_out_of_range),
             '_flag_duplicate': count(*) FILTER (_flag_duplicate),
-            'station_months_below_completeness_threshold': (SELECT count(*) FROM monthly_completeness WHERE below_threshold)},
-       MAP {'records_in': count(*), 'records_out': count(*), 'station_months': (SELECT count(*) FROM monthly_completeness)}
+            'station_months_below_completeness_threshold': (SELECT count(*)
+                FROM monthly_completeness WHERE below_threshold)},
+       MAP {'records_in': count(*), 'records_out': count(*),
+           'station_months': (SELECT count(*) FROM monthly_completeness)}
 FROM validate_readings
 UNION ALL
 SELECT 'SatPM', 'raster', count(*),
-       (SELECT MAP {'n_nan': coalesce(sum(n_nan), 0)::BIGINT, 'n_out_of_range': coalesce(sum(n_out_of_range), 0)::BIGINT}
+       (SELECT MAP {'n_nan': coalesce(sum(n_nan), 0)::BIGINT,
+           'n_out_of_range': coalesce(sum(n_out_of_range), 0)::BIGINT}
         FROM satellite_profile),
-       MAP {'n_cells': count(*), 'min': min(pm25), 'max': max(pm25), 'mean': avg(pm25), 'n_months': count(DISTINCT month)}
+       MAP {'n_cells': count(*), 'min': min(pm25), 'max': max(pm25), 'mean': avg(pm25),
+           'n_months': count(DISTINCT month)}
 FROM validate_satellite
 UNION ALL
 SELECT 'WorldPop', 'raster', count(*),
-       (SELECT MAP {'n_nodata': coalesce(sum(n_nodata), 0)::BIGINT, 'n_out_of_range': coalesce(sum(n_out_of_range), 0)::BIGINT}
+       (SELECT MAP {'n_nodata': coalesce(sum(n_nodata), 0)::BIGINT,
+           'n_out_of_range': coalesce(sum(n_out_of_range), 0)::BIGINT}
         FROM population_profile),
-       MAP {'n_cells': count(*), 'min': min(people), 'max': max(people), 'total_population_sum': coalesce(sum(people), 0)}
+       MAP {'n_cells': count(*), 'min': min(people), 'max': max(people),
+           'total_population_sum': coalesce(sum(people), 0)}
 FROM validate_population

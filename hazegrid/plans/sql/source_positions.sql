@@ -1,12 +1,14 @@
 -- Where the centres and the four outer corners of each common grid lie in the city's stored rasters, in their cells.
 WITH corners AS (
     WITH points AS (
-        SELECT city_id, epsg, x0 + 100 * width * unnest([0, 0, 1, 1]) AS x, y0 - 100 * height * unnest([0, 1, 0, 1]) AS y
+        SELECT city_id, epsg, x0 + 100 * width * unnest([0, 0, 1, 1]) AS x,
+               y0 - 100 * height * unnest([0, 1, 0, 1]) AS y
         FROM common_grids
     )
     $degrees_from_utm
 ), points AS (
-    FROM (SELECT city_id, row_idx, col_idx, lon, lat FROM common_grid_cells UNION ALL SELECT city_id, NULL, NULL, lon, lat FROM corners)
+    FROM (SELECT city_id, row_idx, col_idx, lon, lat FROM common_grid_cells UNION ALL SELECT city_id, NULL, NULL, lon,
+        lat FROM corners)
     JOIN raster_georeferences USING (city_id)
     WHERE layer != 'satellite'
 )

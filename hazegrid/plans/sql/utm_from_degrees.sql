@@ -10,7 +10,8 @@ SELECT * EXCLUDE (l, t, xi, eta),
            + 5.711757677865804e-15 * sin(10 * xi) * cosh(10 * eta)) AS y
 FROM (SELECT *,
              radians(lon - (epsg % 100 * 6 - 183)) AS l,
-             sinh(asinh(tan(radians(lat))) - 0.08181919084262149e0 * atanh(0.08181919084262149e0 * sin(radians(lat)))) AS t,
+             sinh(asinh(tan(radians(lat))) - 0.08181919084262149e0 * atanh(0.08181919084262149e0 * sin(radians(lat))))
+                 AS t,
              atan2(t, cos(l)) AS xi,
              atanh(sin(l) / sqrt(1 + t * t)) AS eta
       FROM points)

@@ -28,6 +28,7 @@ def is_finished(spark: SparkSession, interim_dir: str) -> bool:
 
 
 def read(spark: SparkSession, interim_dir: str) -> DataFrame:
+    """The status of a finished stage; an error if it never ran or stopped halfway."""
     if not is_finished(spark, interim_dir):
         raise RuntimeError(f"The ingestion stage has not finished in {interim_dir}; run it first.")
     return spark.read.parquet(_path(interim_dir))

@@ -54,7 +54,7 @@ class Study:
 
     @once
     def common_grids(self) -> DataFrame:
-        return grids.common_grids(self.envelopes, self.settings)
+        return checkpoint(grids.common_grids(self.envelopes, self.settings))
 
     @once
     def projected_vertices(self) -> DataFrame:
@@ -70,16 +70,18 @@ class Study:
 
     @once
     def common_tiles(self) -> Tiles:
-        return Tiles.over(self.crop_windows)
+        return Tiles.over(self.common_grids)
 
     @once
     def clipped_tiles(self) -> Tiles:
-        return Tiles.over(self.clipped_grids, self.common_tiles.tasks)
+        clipped, common = self.together("clipped_grids", "common_tiles")
+        return Tiles.over(clipped, common.tasks)
 
     @once
     def padded_tiles(self) -> Tiles:
         """The cells of `common_tiles` in the tiles of `clipped_tiles`, so that both can read the same patches."""
-        return Tiles.over(grids.in_clipped_indices(self.crop_windows), self.common_tiles.tasks)
+        windows, common = self.together("crop_windows", "common_tiles")
+        return Tiles.over(grids.in_clipped_indices(windows), common.tasks)
 
     @once
     def mask_words(self) -> DataFrame:

@@ -34,6 +34,7 @@ def build_session(app_name: str = "hazegrid", conf: dict[str, str] | None = None
 
 @contextmanager
 def temporary_conf(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Change a setting inside the block, and then restore the caller's."""
     before = spark.conf.get(key)
     spark.conf.set(key, value)
     try:

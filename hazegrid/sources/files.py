@@ -63,6 +63,7 @@ def open_file(uri: str) -> pa.NativeFile:
 
 
 def read_range(file: pa.NativeFile, start: int, length: int) -> bytes:
+    """Exactly `length` bytes. A range beyond the end means that the file is cut off."""
     if min(start, length) < 0 or start + length > file.size():
         raise EOFError("the file is cut off")
     return file.read_at(length, start)

@@ -76,6 +76,7 @@ def start_validation(
 
 
 def read_validated(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Every PM2.5 reading that has arrived so far, with its flags."""
     return read_or_empty(spark, f"{store_dir}/readings", _VALIDATED).drop("batch", "month")
 
 
@@ -88,6 +89,7 @@ def start_monthly_means(
 
 
 def read_monthly_means(spark: SparkSession, store_dir: str) -> DataFrame:
+    """One row per location and month, as of the last batch."""
     return MonthlyMeansStore(spark, store_dir).read().select(monthly.MEAN_COLUMNS)
 
 
@@ -105,6 +107,7 @@ def start_delivery_quality(
 
 
 def read_delivery_quality(spark: SparkSession, store_dir: str) -> DataFrame:
+    """One row per day of arrival, as of the last batch."""
     return read_or_empty(spark, f"{store_dir}/daily_quality", _DAILY_QUALITY)
 
 
@@ -132,4 +135,5 @@ def start_network_gap(
 
 
 def read_network_gap(spark: SparkSession, store_dir: str) -> DataFrame:
+    """One row per city and month that has a reliable station, as of the last batch."""
     return read_or_empty(spark, f"{store_dir}/gaps", _GAPS)

@@ -2,7 +2,7 @@
 
 import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from hazegrid.functions.calendar import utc_month
@@ -29,7 +29,7 @@ class MonthlyMeansStore:
         self._history, self._means = f"{folder}/history", f"{folder}/means"
 
     def read(self) -> DataFrame:
-        return read_or_empty(self.spark, self._means, _MEANS).where("location_id IS NOT NULL")
+        return read_or_empty(self.spark, self._means, _MEANS)
 
     def apply(self, load: int, raw: DataFrame) -> list[datetime.date]:
         """Merge a numbered load of standardised archive rows, and return the months that it touched.
@@ -56,11 +56,16 @@ class MonthlyMeansStore:
         else:
             untouched = self.read().where(in_months).join(touched, monthly.KEY, "left_anti")
             merged = self._aggregate(history.join(touched, monthly.KEY, "left_semi")).unionByName(untouched)
-        # An invalid first delivery that comes late can leave a month without rows. A blank row still replaces it.
-        blanks = self.spark.range(1, numPartitions=1).select(F.explode(F.lit(months)).alias("month"))
-        replace_partitions(merged.unionByName(blanks, allowMissingColumns=True), self._means, "month")
+        self._replace(months, merged)
         return months
 
+    def _replace(self, months: list[datetime.date], rows: DataFrame) -> None:
+        written = Observation()
+        replace_partitions(rows.observe(written, F.collect_set("month").alias("months")), self._means, "month")
+        # An invalid first delivery that comes late can leave a month without any row.
+        for month in set(months) - set(written.get["months"]):
+            save(rows.drop("month").limit(0), f"{self._means}/month={month}")
+
     def _aggregate(self, history: DataFrame) -> DataFrame:
         provenance = [
             F.count("*").alias("n_readings"),
