@@ -25,8 +25,9 @@ def salts(row_identity: str) -> Column:
 
 def per_salt(groups: DataFrame) -> DataFrame:
     """Repeat each group once for every `salt` in its `salts`."""
-    present = groups.selectExpr("*", f"explode(sequence(0, {_SALTS - 1})) AS bit").where("getbit(salts, bit) = 1")
-    return present.selectExpr("* EXCEPT (salts, bit)", "shiftleft(1L, bit) AS salt")
+    every_salt = ", ".join(f"shiftleft(1L, {bit})" for bit in range(_SALTS))
+    possible = f"if(bit_count(salts) = 1, array(salts), array({every_salt}))"
+    return groups.selectExpr("*", f"explode({possible}) AS salt").where("(salts & salt) != 0").drop("salts")
 
 
 def join_groups(rows: DataFrame, salted: DataFrame, keys: Sequence[str], row_identity: str) -> DataFrame:

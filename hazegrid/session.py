@@ -43,6 +43,16 @@ def temporary_conf(spark: SparkSession, key: str, value: str) -> Iterator[None]:
         spark.conf.set(key, before)
 
 
+def side_session(spark: SparkSession, conf: dict[str, str]) -> SparkSession:
+    """A session with the caller's settings and `conf` on top, so that jobs in other threads never see the change."""
+    side = spark.newSession()
+    inherited = side.conf.getAll
+    for key, value in {**spark.conf.getAll, **conf}.items():
+        if inherited.get(key) != value:
+            side.conf.set(key, value)
+    return side
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at once, so that one's last tasks don't leave the cluster idle."""
     with ThreadPoolExecutor(len(actions)) as pool:

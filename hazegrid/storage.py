@@ -58,15 +58,16 @@ def checkpoint(table: DataFrame) -> DataFrame:
     return table.checkpoint()
 
 
-def snapshot(table: DataFrame, label: str) -> DataFrame:
+def snapshot(table: DataFrame, label: str, reader: SparkSession | None = None) -> DataFrame:
     """Like `checkpoint`, but as Parquet, so that the planner knows the table's true size.
 
     A large table that joins a snapshot is not shuffled while the snapshot is under Spark's broadcast threshold, and
-    falls back to a shuffle join, with adaptive skew splitting, beyond it.
+    falls back to a shuffle join, with adaptive skew splitting, beyond it. `reader` is another session to go on in.
     """
     folder = new_folder(table.sparkSession, label)
     _snapshots_in_scope.get([]).append(folder)
-    return save(table, folder)
+    stored = save(table, folder)
+    return stored if reader is None else reader.read.schema(stored.schema).parquet(folder)
 
 
 @contextmanager

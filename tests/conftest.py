@@ -12,6 +12,7 @@ def spark(tmp_path_factory):
         "spark.master": "local[*]",
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "8",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.session.timeZone": "America/Los_Angeles",  # results must be in UTC whatever the session says
     })
