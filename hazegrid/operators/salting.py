@@ -42,3 +42,16 @@ def with_group_values(rows: DataFrame, keys: Sequence[str], row_identity: str, *
     """Add the `aggregates` of its group to each row."""
     groups = rows.groupBy(*keys).agg(*aggregates, salts(row_identity))
     return join_groups(rows, per_salt(groups), keys, row_identity)
+
+
+def join_spread(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], row_identity: str, how: str = "inner"
+) -> DataFrame:
+    """Join a table with few rows per key by repeating it for every salt, which takes no extra pass over `rows`.
+
+    Adaptive execution splits a hot key by its bytes alone, and can't see the work that each joined row will cause.
+    """
+    copies = lookup.selectExpr("*", f"explode(sequence(0, {_SALTS - 1})) AS _salt")
+    salted = rows.selectExpr("*", f"hash({row_identity}) & {_SALTS - 1} AS _salt")
+    # Size estimates ignore `explode`, so without the hint all those copies could be broadcast.
+    return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")

@@ -1,13 +1,14 @@
 """Writing tables, and keeping intermediate results where they survive the loss of an executor."""
 
+import json
 import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import closing, contextmanager, suppress
 from contextvars import ContextVar
 from urllib.parse import urlparse
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -44,12 +45,15 @@ def replace_partitions(table: DataFrame, path: str, column: str) -> None:
     table.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(path)
 
 
+def empty_table(spark: SparkSession, columns: str) -> DataFrame:
+    return spark.range(0).selectExpr(f"inline(CAST(NULL AS ARRAY<STRUCT<{columns}>>))").limit(0)
+
+
 def read_or_empty(spark: SparkSession, path: str, columns: str) -> DataFrame:
     """Read a Parquet table with the given columns, partition columns included, that may not have been written yet."""
-    schema = StructType.fromDDL(columns)
     if not exists(spark, path):
-        return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema)).limit(0)
-    return spark.read.schema(schema).parquet(path).select(schema.names)
+        return empty_table(spark, columns)
+    return spark.read.schema(columns).parquet(path).selectExpr(StructType.fromDDL(columns).names)
 
 
 def checkpoint(table: DataFrame) -> DataFrame:
@@ -58,6 +62,13 @@ def checkpoint(table: DataFrame) -> DataFrame:
     return table.checkpoint()
 
 
+def checkpoint_and_sum(table: DataFrame, *amounts: str) -> tuple[DataFrame, list[int]]:
+    """A `checkpoint`, and the sums of some expressions over it, which are taken as its rows pass."""
+    sums = Observation()
+    totals = [F.expr(f"coalesce(sum({amount}), 0) AS sum{number}") for number, amount in enumerate(amounts)]
+    return checkpoint(table.observe(sums, *totals)), [sums.get[f"sum{number}"] for number in range(len(amounts))]
+
+
 def snapshot(table: DataFrame, label: str, reader: SparkSession | None = None) -> DataFrame:
     """Like `checkpoint`, but as Parquet, so that the planner knows the table's true size.
 
@@ -99,9 +110,41 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return exists(spark, f"{path}/_SUCCESS")
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """`path` as an absolute URI."""
+    filesystem, location = _hadoop_path(spark, path)
+    return filesystem.makeQualified(location).toString()
+
+
 def require(spark: SparkSession, path: str, what: str) -> str:
     """Return `path` as an absolute URI, or fail with a message that says what was expected there."""
-    filesystem, location = _hadoop_path(spark, path)
-    if not filesystem.exists(location):
+    if not exists(spark, path):
         raise FileNotFoundError(f"Cannot find {what}: {path} does not exist.")
-    return filesystem.makeQualified(location).toString()
+    return qualified(spark, path)
+
+
+class Bookmark:
+    """A few values in `folder` that say how far a job has come.
+
+    Two files are written in turn, so a stop in the middle of one leaves the values before it.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self._files = [_hadoop_path(spark, f"{folder}/{name}.json") for name in ("even", "odd")]
+
+    def _latest(self) -> dict:
+        versions = [{"version": 0}]
+        for filesystem, location in self._files:
+            if filesystem.exists(location):
+                with closing(filesystem.open(location)) as stream, suppress(json.JSONDecodeError):
+                    versions.append(json.loads(stream.readAllBytes()))
+        return max(versions, key=lambda values: values["version"])
+
+    def read(self, name: str, default):
+        return self._latest().get(name, default)
+
+    def write(self, **values) -> None:
+        version = self._latest()["version"] + 1
+        filesystem, location = self._files[version % 2]
+        with closing(filesystem.create(location, True)) as stream:
+            stream.write(json.dumps({**values, "version": version}).encode())

@@ -64,7 +64,7 @@ def multipolygon(*polygons: list) -> str:
     return json.dumps({"type": "MultiPolygon", "coordinates": polygons})
 
 
-class _Builder:
+class Builder:
     def __init__(self) -> None:
         self.tables = defaultdict(list)
         self.random = np.random.default_rng(7)
@@ -123,7 +123,7 @@ class _Builder:
 
 
 def build() -> dict[str, list[tuple]]:
-    made = _Builder()
+    made = Builder()
     _add_large_city(made)
     _add_small_cities(made)
     _add_odd_stations(made)
@@ -140,7 +140,7 @@ def build() -> dict[str, list[tuple]]:
     return made.tables
 
 
-def _add_large_city(made: _Builder) -> None:
+def _add_large_city(made: Builder) -> None:
     """Several tiles wide, across the border of two zones, with overlapping wards and a crowd of stations."""
     with_hole = polygon(ring(77.99, 28.6, 0.035), ring(77.985, 28.595, 0.008)[::-1])
     for geojson in (with_hole, with_hole, polygon(ring(77.987, 28.596, 0.003)), polygon(ring(78.0, 28.61, 0.00002))):
@@ -158,7 +158,7 @@ def _add_large_city(made: _Builder) -> None:
         made.station(1, f"MAST-{number}", 78.00021, 28.61503, range(31))
 
 
-def _add_small_cities(made: _Builder) -> None:
+def _add_small_cities(made: Builder) -> None:
     made.ward(2, polygon([[x, y, 12.0] for x, y in ring(400_000, 2_500_000, 900)]), "EPSG:32645")
     made.cube(2, 86.005, 22.585, 4, 5, MONTHS[:2])
     made.cube(2, 86.005, 22.585, 4, 5, MONTHS[2:], cloudy=1)
@@ -189,7 +189,7 @@ def _add_small_cities(made: _Builder) -> None:
     made.station(7, "NO-GRID", 80.0, 20.0)
 
 
-def _add_odd_stations(made: _Builder) -> None:
+def _add_odd_stations(made: Builder) -> None:
     for code, lon, lat in [
         ("LATE-FIX", None, "28.6"), ("LATE-FIX", "78.01", "28.6"), ("L-1", "78.0", "28.6"), (None, "77.98", "28.61"),
         (None, "77.980", " 28.610 "), ("WRAPPED", "437.99", "28.6"), ("HUGE", "1e300", "-1e300"), ("ZERO", "0", "-0.0"),
@@ -205,7 +205,7 @@ def _add_odd_stations(made: _Builder) -> None:
         made.station(8, f"CHAIN-{link}", 83.988 + 0.0016 * (link * 5 % 14), 18.0, days=[])
 
 
-def _add_odd_readings(made: _Builder) -> None:
+def _add_odd_readings(made: Builder) -> None:
     def add(value, date, code="ODD", parameter="pm25", lat="28.6") -> None:
         made.reading(code, "77.99", lat, value, date, parameter=parameter)
 
