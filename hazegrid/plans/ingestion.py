@@ -14,7 +14,7 @@ from hazegrid.operators import cubes, quality, rasters, readings, reports, stati
 from hazegrid.plans import stage_status
 from hazegrid.plans.inputs import RawInputs
 from hazegrid.session import once, run_together
-from hazegrid.settings import DEFAULTS, Settings
+from hazegrid.settings import DEFAULTS, Range, Settings
 from hazegrid.sources import tabular
 from hazegrid.storage import new_folder, save, snapshot, temporary_snapshots
 
@@ -77,6 +77,15 @@ def _store(validated: DataFrame, path: str) -> DataFrame:
     return stored
 
 
+def store_rasters(scanned_files: DataFrame, cells: DataFrame, prefix: str, valid: Range) -> DataFrame:
+    """Write the masked cells of scanned files to `<prefix>_cells`, and their georeferences to `<prefix>_grids`."""
+    grids = scanned_files.where("error IS NULL AND width IS NOT NULL").drop("error", "remark")
+    column = "pm25" if "pm25" in cells.columns else "people"
+    masked = rasters.validate(cells.drop("epsg", "x", "y", "grid"), column, valid)
+    writes = partial(save, masked, f"{prefix}_cells"), partial(save, grids, f"{prefix}_grids")
+    return run_together(cells.sparkSession, *writes)[0]
+
+
 def ingest_and_validate(
     spark: SparkSession,
     data_dir: str,
@@ -186,13 +195,15 @@ def population_profile(spark: SparkSession, data_dir: str, settings: Settings =
 def ingest_csv_archive(
     spark: SparkSession, archive_path: str, interim_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Validate and store a reading archive that comes as one CSV file or a folder of them.
+    """Validate and store a reading archive that comes as one CSV file or a folder of them, plain or gzipped.
 
     The files count as one archive in the order of their names. `line` numbers its records, and decides which of two
-    repeats came first; it is stored as `row_id`, so the alignment stage can start from this table.
+    repeats came first; it is stored as `row_id`, so the alignment stage can start from this table. Other files in the
+    folder are listed in `interim_dir/skipped_files`.
     """
-    records = tabular.read_csv_archive(spark, archive_path).withColumnRenamed("line", "row_id")
+    interim_dir = interim_dir or new_folder(spark, "interim")
     with temporary_snapshots(spark):
-        parsed = snapshot(readings.parse(records, settings), "archive")  # validation reads it twice
-        stored = _store(readings.validate(parsed, settings), f"{interim_dir or new_folder(spark, 'interim')}/readings")
+        records = tabular.read_csv_archive(spark, archive_path, report_dir=interim_dir)
+        parsed = readings.parse(records.withColumnRenamed("line", "row_id"), settings)
+        stored = _store(readings.validate(parsed, settings), f"{interim_dir}/readings")
     return stored.select(F.col("row_id").alias("line"), *readings.COLUMNS, *readings.FLAGS)

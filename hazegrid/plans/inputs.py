@@ -3,6 +3,7 @@
 from abc import ABC, abstractmethod
 from collections.abc import Callable
 from dataclasses import replace
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -116,7 +117,7 @@ class RawInputs(Inputs):
     @once
     def population(self) -> Raster:
         masked = rasters.validate(self.table("population_cells"), "people", self.settings.population_range)
-        return Raster(self.grids_of("population"), rasters.pack(masked, "people")).checkpoint()
+        return Raster(self.grids_of("population"), rasters.pack(masked, "people"))
 
     @once
     def land_use(self) -> Raster:
@@ -132,11 +133,14 @@ def read_stored(spark: SparkSession, interim_dir: str, name: str) -> DataFrame:
 
 
 class StoredInputs(Inputs):
-    """The first stage's tables, which `table` gives by name, and boundary rows with `crs` and `geojson` text."""
+    """The first stage's tables, which `table` gives by name, and boundary rows with `crs` and `geojson` text.
+
+    A satellite cell has either `lat` and `lon`, or a `row_idx` and `col_idx` in its month's row of `satellite_grids`.
+    """
 
     def __init__(self, table: Callable[[str], DataFrame], boundary_rows: DataFrame, settings: Settings) -> None:
         super().__init__(boundary_rows.sparkSession, settings)
-        self.table = table
+        self.table = cache(table)
         self.boundary_rows = boundary_rows
 
     @once
@@ -153,7 +157,8 @@ class StoredInputs(Inputs):
 
     @once
     def satellite_cells(self) -> DataFrame:
-        return self.table("satellite_cells")
+        cells = self.table("satellite_cells")
+        return cells.where("row_idx IS NULL").drop("row_idx", "col_idx") if "row_idx" in cells.columns else cells
 
     @once
     def population_cells(self) -> DataFrame:
@@ -162,7 +167,17 @@ class StoredInputs(Inputs):
     @once
     def population(self) -> Raster:
         segments = rasters.pack(self.population_cells.where("people IS NOT NULL"), "people")
-        return Raster(self.table("population_grids"), segments).checkpoint()
+        return Raster(self.table("population_grids"), segments)
+
+    @once
+    def satellite(self) -> Raster:
+        """The cubes together with the layers that came as GeoTIFFs, each of which keeps its own georeference."""
+        cube, cells = cubes.as_raster(self.satellite_cells, self.cube_axes), self.table("satellite_cells")
+        if "row_idx" in cells.columns:
+            layers = self.table("satellite_grids").select(*cube.layer_key, *GEOREFERENCE)
+            segments = rasters.pack(cells, "pm25", cube.layer_key)
+            cube = Raster(cube.grids.unionByName(layers), cube.segments.unionByName(segments))
+        return replace(cube, grids=checkpoint(cube.grids))
 
 
 class PackageInputs(StoredInputs):
@@ -184,11 +199,3 @@ class PackageInputs(StoredInputs):
     def monthly_means(self) -> DataFrame:
         usable = quality.drop_flagged(self.table("readings"))
         return monthly.means(usable, self.settings.min_completeness, within=["city_id"])
-
-    @once
-    def satellite(self) -> Raster:
-        """The NetCDF cubes together with the monthly GeoTIFFs, each of which keeps its own georeference."""
-        cube = cubes.as_raster(self.satellite_cells, self.cube_axes)
-        layers = self.table("monthly_grids").select(*cube.layer_key, *GEOREFERENCE)
-        segments = rasters.pack(self.table("monthly_cells"), "pm25", cube.layer_key)
-        return Raster(checkpoint(cube.grids.unionByName(layers)), cube.segments.unionByName(segments))

@@ -12,14 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazegrid.functions.flags import ABSENT_COLUMNS
-from hazegrid.operators import rasters, readings, reports, stations
+from hazegrid.operators import readings, reports, stations
 from hazegrid.operators.reports import POPULATION_SOURCE, SATELLITE_SOURCE
 from hazegrid.plans import stage_status
 from hazegrid.plans.alignment import store_alignment
+from hazegrid.plans.ingestion import store_rasters
 from hazegrid.plans.inputs import PackageInputs
 from hazegrid.plans.study import Study
 from hazegrid.session import run_together
-from hazegrid.settings import DEFAULTS, Range, Settings
+from hazegrid.settings import DEFAULTS, Settings
+from hazegrid.sources import raster_files
 from hazegrid.sources.files import FILE_KEY, Scan
 from hazegrid.sources.headers import TableLayout
 from hazegrid.sources.packages import DEFAULT_LAYOUT, Delivery, PackageLayout
@@ -62,7 +64,13 @@ def ingest_packages(
     """
     delivery = Delivery(spark, raw_dir, layout, settings)
     stage_status.begin(spark, interim_dir)
-    loader = _Loader(delivery, interim_dir)
+    with temporary_snapshots(spark):
+        status = stage_status.finish(_load_sources(delivery, interim_dir, report_dir), interim_dir)
+    return status.select("package", "source", "status", "n_records", "n_flags")
+
+
+def _load_sources(delivery: Delivery, interim_dir: str, report_dir: str) -> DataFrame:
+    spark, settings, loader = delivery.spark, delivery.settings, _Loader(delivery, interim_dir)
     steps = {
         stations.SOURCE: loader.stations,
         readings.SOURCE: loader.readings,
@@ -78,10 +86,9 @@ def ingest_packages(
         delivery.status(scan.files, F.min("obstacle").alias("obstacle")).withColumn("source", F.lit(source))
         for source, scan in loaded.items()
     ]
-    status = reduce(DataFrame.union, statuses).join(counts, ["package", "source"], "left").withColumns({
+    return reduce(DataFrame.union, statuses).join(counts, ["package", "source"], "left").withColumns({
         name: F.expr(f"if(status = 'ok', coalesce({name}, 0), NULL)") for name in ("n_records", "n_flags")
     })
-    return stage_status.finish(status, interim_dir).select("package", "source", "status", "n_records", "n_flags")
 
 
 def align_packages(
@@ -147,39 +154,26 @@ class _Loader:
         return self._store_table("readings", scan, readings.validate, self.delivery.layout.reading_columns)
 
     def population(self) -> Scan:
-        return self._store_geotiffs("population", self.delivery.population(), "people", self.settings.population_range)
+        scan = self.delivery.population()
+        stored = store_rasters(scan.files, scan.rows, f"{self.interim_dir}/population", self.settings.population_range)
+        return Scan(scan.files.withColumn("obstacle", F.lit(None).cast("string")), stored)
 
     def satellite(self) -> Scan:
-        cubes, layers = run_together(self.delivery.spark, self._cubes, self._monthly_layers)
-        per_package = cubes.files.unionByName(layers.files, allowMissingColumns=True).groupBy("package").agg(
+        delivery = self.delivery
+        scans = run_together(delivery.spark, delivery.cubes, lambda: delivery.monthly_rasters(unless_cube=True))
+        scan = raster_files.satellite_layers(*scans)
+        stored = store_rasters(scan.files, scan.rows, f"{self.interim_dir}/satellite", self.settings.pm25_range)
+        per_package = scan.files.groupBy("package").agg(
             F.min("error").alias("error"),
             F.min("remark").alias("remark"),
             F.expr("if(count(month) > count(DISTINCT month), 'a month comes twice', NULL) AS obstacle"),
         )
-        return Scan(per_package, cubes.rows.unionByName(layers.rows, allowMissingColumns=True))
-
-    def _cubes(self) -> Scan:
-        scan = self.delivery.cubes()
-        masked = rasters.validate(scan.rows.drop("row_idx", "col_idx"), "pm25", self.settings.pm25_range)
-        stored = save(masked, f"{self.interim_dir}/satellite_cells")
-        return Scan(scan.files.withColumn("month", F.explode_outer("months")), stored)
-
-    def _monthly_layers(self) -> Scan:
-        scan = self.delivery.monthly_rasters(unless_cube=True)
-        return self._store_geotiffs("monthly", scan, "pm25", self.settings.pm25_range)
+        return Scan(per_package, stored)
 
     def _store_table(self, name: str, scan: Scan, validate: Callable[..., DataFrame], layout: TableLayout) -> Scan:
-        with temporary_snapshots(self.delivery.spark):
-            rows = snapshot(scan.rows.withColumnRenamed("line", "row_id"), name)  # validation reads them again
-            stored = save(validate(rows, self.settings, within=FILE_KEY), f"{self.interim_dir}/{name}")
+        rows = scan.rows.withColumnRenamed("line", "row_id")
+        stored = save(validate(rows, self.settings, within=FILE_KEY), f"{self.interim_dir}/{name}")
         needed = [column for column in layout.required if column not in _DISPENSABLE_COLUMNS]
         absent = F.array_join(F.array_intersect(ABSENT_COLUMNS, F.lit(needed)), ", ")
         obstacle = F.when(absent != "", F.format_string("required columns are absent: %s", absent))
         return Scan(scan.files.withColumn("obstacle", obstacle), stored)
-
-    def _store_geotiffs(self, name: str, scan: Scan, column: str, valid: Range) -> Scan:
-        grids = scan.files.where("error IS NULL AND width IS NOT NULL").drop("error", "remark")
-        save(grids, f"{self.interim_dir}/{name}_grids")
-        masked = rasters.validate(scan.rows.drop("epsg", "x", "y", "grid"), column, valid)
-        stored = save(masked, f"{self.interim_dir}/{name}_cells")
-        return Scan(scan.files.withColumn("obstacle", F.lit(None).cast("string")), stored)

@@ -1,17 +1,19 @@
 """Listing and reading delivered files on the executors.
 
-Every file source works in two passes. The first cuts the files into blocks and inspects each, which settles whether a
-file is readable before any of its rows is used. The second turns the blocks of readable files into rows. Blocks are
-read by byte range, so a large file is spread over many tasks.
+Files are cut into blocks that are read by byte range, so a large file is spread over many tasks. Each block is decoded
+once, into a staging table that also records how that went. Only then is it known which files are readable throughout,
+and only their rows are used.
 """
 
 import csv
+import gzip
 import math
 import struct
 import zipfile
 import zlib
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import batched
 from urllib.parse import quote
 from xml.etree.ElementTree import ParseError
 
@@ -24,20 +26,19 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, StructType
 
 from hazegrid.session import ship_to_executors
-from hazegrid.storage import checkpoint, require
+from hazegrid.storage import checkpoint, qualified, require, snapshot
 
 FILE_KEY = ["package", "path"]
 BLOCK_BYTES = 16 * 2**20
 
 _FILE_COST_BYTES = 2**16  # opening a file is counted like reading this much
-_FOLDERS_PER_TASK = 1000
 _ROWS_PER_CHUNK = 1024
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 # What bad content raises. OSError is left out on purpose: a storage fault must fail the task, so that Spark retries it.
 CONTENT_ERRORS = (
     ValueError, LookupError, ArithmeticError, EOFError, RuntimeError,
-    csv.Error, struct.error, zlib.error, zipfile.BadZipFile, ParseError,
+    csv.Error, struct.error, zlib.error, gzip.BadGzipFile, zipfile.BadZipFile, ParseError,
 )
 
 
@@ -69,42 +70,72 @@ def read_range(file: pa.NativeFile, start: int, length: int) -> bytes:
     return file.read_at(length, start)
 
 
-def _files_below(uri: str) -> list[dict]:
-    filesystem, folder = resolve(uri)
-    found = filesystem.get_file_info(folder)
+def _entries(row: dict, recursive: bool) -> Iterator[dict]:
+    """What lies at a row's `uri`: the file itself, or a folder's files and, unless `recursive`, its sub-folders."""
+    filesystem, location = resolve(row["uri"])
+    found = filesystem.get_file_info(location)
     if found.is_file:
-        return [{"path": found.base_name, "uri": uri, "size": found.size}]
-    entries = filesystem.get_file_info(fs.FileSelector(folder, recursive=True))
-    sizes = {entry.path[len(folder) + 1 :]: entry.size for entry in entries if entry.is_file}
-    return [{"path": path, "uri": f"{uri}/{path}", "size": size} for path, size in sizes.items()]
+        yield {**row, "path": found.base_name, "size": found.size}
+        return
+    entries = filesystem.get_file_info(fs.FileSelector(location, allow_not_found=True, recursive=recursive))
+    entries = [entry for entry in entries if entry.is_file or (entry.type == fs.FileType.Directory and not recursive)]
+    parent = f"{row['path']}/" if row["path"] else ""
+    for entry in entries:
+        name = entry.path[len(location) + 1 :]
+        yield {**row, "path": parent + name, "uri": f"{row['uri']}/{name}", "size": entry.size}
+    if not entries:
+        yield {**row, "path": None}
+
+
+def _descend(rows: DataFrame, recursive: bool) -> DataFrame:
+    """Replace every row that has no `size` yet by its entries; one without any stays, with a null `path`."""
+    ship_to_executors()
+    if "size" not in rows.columns:
+        rows = rows.selectExpr("*", "string(NULL) AS path", "bigint(NULL) AS size")
+    if recursive:
+        rows = rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, "uri")
+    schema = rows.schema.toNullable()
+    arrow_schema = to_arrow_schema(schema)
+
+    def list_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        given = (row for batch in batches for row in batch.to_pylist())
+        found = (entry for row in given for entry in (_entries(row, recursive) if row["size"] is None else [row]))
+        for entries in batched(found, _ROWS_PER_CHUNK):
+            yield pa.RecordBatch.from_pylist(list(entries), arrow_schema)
 
+    return rows.mapInArrow(list_all, schema)
 
-def _list(spark: SparkSession, folders: dict[str, str]) -> DataFrame:
-    names = pa.table([list(folders), list(folders.values())], schema=pa.schema({"package": "str", "folder": "str"}))
-    tasks = max(spark.sparkContext.defaultParallelism, len(folders) // _FOLDERS_PER_TASK)
-    listed = inspect(
-        spark.createDataFrame(names).repartition(tasks),
-        lambda row: {"files": _files_below(row["folder"])},
-        "files ARRAY<STRUCT<path: STRING, uri: STRING, size: BIGINT>>",
-    )
-    return checkpoint(listed.selectExpr("package", "inline_outer(files)"))
+
+def _top_level(spark: SparkSession, path: str, what: str) -> DataFrame:
+    return _descend(spark.range(0, 1, 1, 1).select(F.lit(require(spark, path, what)).alias("uri")), recursive=False)
 
 
 def list_packages(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The `package`, `path`, `uri` and `size` of every file in each sub-folder; an empty folder has a null `path`.
 
-    Only the folder names pass through this process. Spark's own listing isn't used because it hides empty files, which
-    have to be reported as broken and not as absent.
+    The sub-folders are listed side by side on the executors. Spark's own listing isn't used because it hides empty
+    files, which have to be reported as broken and not as absent.
     """
-    root = require(spark, raw_dir, "the folder of delivered packages")
-    filesystem, folder = resolve(root)
-    entries = filesystem.get_file_info(fs.FileSelector(folder))
-    return _list(spark, {e.base_name: f"{root}/{e.base_name}" for e in entries if e.type == fs.FileType.Directory})
+    folders = _top_level(spark, raw_dir, "the folder of delivered packages").where("path IS NOT NULL AND size IS NULL")
+    return checkpoint(_descend(folders.selectExpr("path AS package", "uri"), recursive=True))
 
 
 def list_files(spark: SparkSession, path: str, what: str) -> DataFrame:
     """Like `list_packages`, for a single file or folder that is taken as one package."""
-    return _list(spark, {"": require(spark, path, what)})
+    found = _descend(_top_level(spark, path, what), recursive=True)
+    return checkpoint(found.where("path IS NOT NULL").withColumn("package", F.lit("")))
+
+
+def list_named(named: DataFrame) -> DataFrame:
+    """The file at each row's `path`, or the files below it, with the row's other columns.
+
+    `path` becomes the name within what was given, and null if nothing is there.
+    """
+    root, here = (qualified(named.sparkSession, folder).removesuffix("/") for folder in ("/", "."))
+    path = F.regexp_replace("path", "/+$", "")
+    prefix = F.when(path.rlike("^[A-Za-z][A-Za-z0-9+.-]*:/"), "").when(path.startswith("/"), root).otherwise(f"{here}/")
+    uris = named.where("path != ''").withColumn("uri", F.regexp_replace(F.concat(prefix, path), "^file:/+", "file:/"))
+    return checkpoint(_descend(uris.drop("path"), recursive=True))
 
 
 def reader_count(files: DataFrame) -> int:
@@ -113,42 +144,91 @@ def reader_count(files: DataFrame) -> int:
     return max(files.sparkSession.sparkContext.defaultParallelism, math.ceil(volume / (4 * BLOCK_BYTES)))
 
 
+def _with_error(blocks: DataFrame) -> DataFrame:
+    return blocks if "error" in blocks.columns else blocks.withColumn("error", F.lit(None).cast("string"))
+
+
+def _extended(blocks: DataFrame, columns: str) -> StructType:
+    return StructType([*blocks.schema, *(StructType.fromDDL(columns) if columns else [])]).toNullable()
+
+
+def _failed(row: dict, error: Exception) -> dict:
+    return {**row, "error": f"{type(error).__name__}: {error}".encode(errors="replace").decode()}
+
+
 def inspect(blocks: DataFrame, describe: Callable[[dict], dict], columns: str = "") -> DataFrame:
     """Add the `columns` that `describe` returns for each row, or an `error` if it finds the content unreadable."""
     ship_to_executors()
-    if "error" not in blocks.columns:
-        blocks = blocks.withColumn("error", F.lit(None).cast("string"))
-    schema = StructType([*blocks.schema, *(StructType.fromDDL(columns) if columns else [])])
-    arrow_schema = to_arrow_schema(schema)
+    blocks = _with_error(blocks)
+    schema = _extended(blocks, columns)
+    row_type = pa.struct(to_arrow_schema(schema))
+
+    def described(row: dict) -> pa.Array:
+        try:  # the conversion can fail too, as on a name that isn't valid Unicode
+            return pa.array([row if row["error"] else {**row, **describe(row)}], row_type)
+        except CONTENT_ERRORS as error:
+            return pa.array([_failed(row, error)], row_type)
 
     def describe_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = batch.to_pylist()
-            for row in rows:
-                try:
-                    row.update({} if row["error"] else describe(row))
-                except CONTENT_ERRORS as error:
-                    row["error"] = f"{type(error).__name__}: {error}"
-            yield pa.RecordBatch.from_pylist(rows, arrow_schema)
+        for batch in filter(len, batches):
+            yield pa.RecordBatch.from_struct_array(pa.concat_arrays([described(row) for row in batch.to_pylist()]))
 
     return blocks.mapInArrow(describe_all, schema)
 
 
-def read(blocks: DataFrame, decode: Callable[[dict], Sequence], columns: str, keep: Sequence[str]) -> DataFrame:
-    """Turn each block into rows: `decode` returns one array for each of `columns`, and `keep` is copied from the block.
+def _chunks(block: dict, arrays: Sequence, schema: pa.Schema) -> pa.RecordBatch:
+    """Rows as the last column, `chunk`, so that the block's values don't cross into the JVM once per row."""
+    fields = list(schema.field("chunk").type.value_type)
+    typed = [pa.array(values, field.type) for values, field in zip(arrays, fields, strict=True)]
+    rows = pa.StructArray.from_arrays(typed, fields=fields)
+    chunks = pa.ListArray.from_arrays(np.append(np.arange(0, len(rows), _ROWS_PER_CHUNK), len(rows)), rows)
+    return pa.record_batch([*([block.get(name)] * len(chunks) for name in schema.names[:-1]), chunks], schema=schema)
 
-    Rows cross into the JVM in chunks, so the kept values aren't sent once per row.
-    """
+
+def read(blocks: DataFrame, decode: Callable[[dict], Sequence], columns: str, keep: Sequence[str]) -> DataFrame:
+    """Turn blocks that can't be broken into rows: `decode` returns an array for each of `columns`; `keep` is copied."""
     ship_to_executors()
     schema = blocks.select(*keep).schema.toNullable().add("chunk", ArrayType(StructType.fromDDL(columns)))
     arrow_schema = to_arrow_schema(schema)
-    fields = list(arrow_schema.field("chunk").type.value_type)
 
     def decode_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in (row for batch in batches for row in batch.to_pylist()):
-            arrays = [pa.array(values, field.type) for values, field in zip(decode(block), fields, strict=True)]
-            rows = pa.StructArray.from_arrays(arrays, fields=fields)
-            chunks = pa.ListArray.from_arrays(np.append(np.arange(0, len(rows), _ROWS_PER_CHUNK), len(rows)), rows)
-            yield pa.record_batch([*([block[name]] * len(chunks) for name in keep), chunks], schema=arrow_schema)
+            yield _chunks(block, decode(block), arrow_schema)
 
     return blocks.mapInArrow(decode_all, schema).selectExpr(*keep, "inline(chunk)")
+
+
+def stage(
+    blocks: DataFrame,
+    decode: Callable[[dict], Iterable[tuple[Sequence, dict]]],
+    columns: str,
+    keep: Sequence[str],
+    findings: str = "",
+) -> tuple[DataFrame, DataFrame]:
+    """Like `read`, for blocks that may be broken. Returns the blocks, with their `findings` or `error`, and the rows.
+
+    `decode` yields a block in parts: the arrays, and the findings so far. Rows of a block that broke later remain.
+    """
+    ship_to_executors()
+    blocks = _with_error(blocks)
+    schema = blocks.select(*keep).schema.toNullable().add("summary", _extended(blocks, findings))
+    arrow_schema = to_arrow_schema(schema.add("chunk", ArrayType(StructType.fromDDL(columns))))
+
+    def decode_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            summaries = []
+            for block in batch.to_pylist():
+                summary = block
+                try:
+                    for arrays, found in () if block["error"] else decode(block):
+                        summary = {**block, **found}
+                        yield _chunks(block, arrays, arrow_schema)
+                    pa.scalar(summary, arrow_schema.field("summary").type)
+                except CONTENT_ERRORS as error:
+                    summary = _failed(block, error)
+                summaries.append({"summary": summary})
+            yield pa.RecordBatch.from_pylist(summaries, arrow_schema)
+
+    decoded = blocks.mapInArrow(decode_all, schema).selectExpr("*", "summary IS NULL AS is_row", "inline_outer(chunk)")
+    staged = snapshot(decoded.drop("chunk"), "decoded")
+    return staged.where("NOT is_row").select("summary.*"), staged.where("is_row").drop("summary", "is_row")
