@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from hazegrid.functions import projection
 from hazegrid.functions.formulas import with_formulas
+from hazegrid.operators.salting import join_spread
 
 FEATURE_KEY = ["city_id", "feature_id"]
 
@@ -71,11 +72,9 @@ def vertices(features: DataFrame) -> DataFrame:
 
 
 def project(points: DataFrame, zones: DataFrame) -> DataFrame:
-    """Give vertices their `x` and `y` in the city's zone.
-
-    `zones` has one row per city with its `epsg`. Pass it checkpointed, so that adaptive execution can split a hot city.
-    """
-    return projection.from_degrees(points.join(zones, "city_id", "left"), "lon", "lat", "epsg")
+    """Give vertices their `x` and `y` in the city's zone. `zones` has one row per city with its `epsg`."""
+    zoned = join_spread(points, zones, ["city_id"], "feature_id, vertex_idx", "left")
+    return projection.from_degrees(zoned, "lon", "lat", "epsg")
 
 
 def envelopes(points: DataFrame, by: Sequence[str] = ("city_id",)) -> DataFrame:

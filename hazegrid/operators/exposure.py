@@ -33,7 +33,7 @@ def exposure(cells: DataFrame, by: Sequence[str] = CITY_MONTH) -> DataFrame:
     )
 
 
-def network_gap(exposures: DataFrame, station_months: DataFrame) -> DataFrame:
+def network_gap(exposures: DataFrame, station_months: DataFrame, *passed_on: str) -> DataFrame:
     """Compare each city's exposure with the mean of its reliable stations. A positive gap means that they understate.
 
     If the stations have a `satellite_pm25`, `siting_gap` compares satellite with satellite. That removes the
@@ -53,6 +53,7 @@ def network_gap(exposures: DataFrame, station_months: DataFrame) -> DataFrame:
         "exposure_pm25 - network_pm25 AS gap",
         "try_divide(100 * (exposure_pm25 - network_pm25), exposure_pm25) AS gap_pct",
         *(["exposure_pm25 - sites_pm25 AS siting_gap"] if sited else []),
+        *passed_on,
     )
 
 
@@ -141,7 +142,8 @@ def people_worse_off(samples: DataFrame, tiles: Tiles) -> DataFrame:
 
     Stations are never paired with cells. Both are put on one axis of pollution, and a running sum of people is read
     off at each station. The axis is cut into bands: cells in a band without a station collapse to one row before the
-    shuffle, and the sum runs within bands and across their totals, never over a whole city.
+    shuffle. The sum runs within even ranges of the remaining rows and across their totals, so neither a whole city
+    nor a band that holds most of it meets in one task.
     """
     band_key = [*CITY_MONTH, "band"]
     stations = checkpoint(
@@ -163,31 +165,28 @@ def people_worse_off(samples: DataFrame, tiles: Tiles) -> DataFrame:
         .withColumn("level", F.expr("if(array_contains(station_bands[month], band), pm25, NULL)"))
         .selectExpr(*band_key, "level", "people", "0L AS salt")
     )
-    levels = (
+    levels = checkpoint(
         residents.union(stations.selectExpr(*band_key, "level", "0D", salting.salt_bit("row_id")))
         .groupBy(*band_key, "level")
         .agg(F.sum("people").alias("people"), F.bit_or("salt").alias("salts"))
     )
+    downwards, range_key = [F.desc("band"), F.desc("level")], [*CITY_MONTH, "part"]
+    ranges = checkpoint(levels.repartitionByRange(*CITY_MONTH, *downwards).withColumn("part", F.spark_partition_id()))
 
-    # Within each band: the people above each station, and on the band's last row its total.
-    down_the_band = Window.partitionBy(*band_key).orderBy(F.desc("level"))
-    marks = checkpoint(
-        levels.withColumn("higher_in_band", _sum_before("people", down_the_band))
-        .withColumn("ends_band", F.lead("people").over(down_the_band).isNull())
-        .where("salts != 0 OR ends_band")
+    down_the_range = Window.partitionBy(*range_key).orderBy(*downwards)
+    marks = ranges.withColumn("higher_in_range", _sum_before("people", down_the_range)).where("salts != 0")
+    down_the_ranges = Window.partitionBy(*CITY_MONTH).orderBy("part")
+    all_ranges = down_the_ranges.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    totals = ranges.groupBy(*range_key).agg(F.sum("people").alias("in_range")).select(
+        *range_key,
+        _sum_before("in_range", down_the_ranges).alias("in_higher_ranges"),
+        F.sum("in_range").over(all_ranges).alias("everyone"),
     )
-    down_the_bands = Window.partitionBy(*CITY_MONTH).orderBy(F.desc("band"))
-    all_bands = down_the_bands.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    bands = marks.where("ends_band").withColumn("in_band", F.expr("higher_in_band + people")).select(
-        *band_key,
-        _sum_before("in_band", down_the_bands).alias("in_higher_bands"),
-        F.sum("in_band").over(all_bands).alias("everyone"),
-    )
-    answers = marks.join(bands, band_key).selectExpr(
+    answers = marks.join(totals, range_key).selectExpr(
         *band_key,
         "level",
         "salts",
-        "higher_in_band + in_higher_bands AS people_worse_off",
+        "higher_in_range + in_higher_ranges AS people_worse_off",
         "try_divide(people_worse_off, greatest(everyone, people_worse_off)) AS share_worse_off",
     )
     answered = salting.join_groups(stations, salting.per_salt(answers), [*band_key, "level"], "row_id")

@@ -6,7 +6,7 @@ east and rows run south, both from 0.
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazegrid.functions import projection
@@ -20,14 +20,18 @@ _CELLS_PER_TASK = 2_000_000
 _EDGE_STEPS = 20  # a raster's edges bend when projected, so each is followed through this many steps
 
 
-def task_count(grids: DataFrame) -> int:
-    """How many tasks the cells of these grids need.
+def tasks_for(spark: SparkSession, n_cells: int) -> int:
+    """How many tasks it takes to produce so many cells.
 
     Adaptive execution sizes partitions by shuffled bytes, and cannot know that a short row will expand into thousands
     of cells.
     """
-    cells = grids.selectExpr("coalesce(sum(bigint(width) * height), 0)").first()[0]
-    return max(grids.sparkSession.sparkContext.defaultParallelism, math.ceil(cells / _CELLS_PER_TASK))
+    return max(spark.sparkContext.defaultParallelism, math.ceil(n_cells / _CELLS_PER_TASK))
+
+
+def task_count(grids: DataFrame) -> int:
+    """How many tasks the cells of these grids need."""
+    return tasks_for(grids.sparkSession, grids.selectExpr("coalesce(sum(bigint(width) * height), 0)").first()[0])
 
 
 def common_grids(envelopes: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -61,13 +65,15 @@ def common_grids(envelopes: DataFrame, settings: Settings = DEFAULTS) -> DataFra
     ).where("width > 0 AND height > 0")
 
 
-def crop_windows(vertices: DataFrame) -> DataFrame:
-    """From vertices projected onto common grids, each grid with the window of cells around them, perhaps empty."""
-    windows = vertices.where("width IS NOT NULL").groupBy(*GRID).agg(
-        F.expr("int(least(height, greatest(0, floor((y0 - max(y)) / cell_size)))) AS row_start"),
-        F.expr("int(least(height, greatest(0, ceil((y0 - min(y)) / cell_size)))) AS row_stop"),
-        F.expr("int(least(width, greatest(0, floor((min(x) - x0) / cell_size)))) AS col_start"),
-        F.expr("int(least(width, greatest(0, ceil((max(x) - x0) / cell_size)))) AS col_stop"),
+def crop_windows(vertices: DataFrame, common: DataFrame) -> DataFrame:
+    """Each common grid with the window of cells around its city's projected vertices, perhaps empty."""
+    ends = (F.expr(f"{end}({axis}) AS {axis}_{end}") for axis in "xy" for end in ("min", "max"))
+    windows = vertices.groupBy("city_id").agg(*ends).join(common, "city_id").selectExpr(
+        *GRID,
+        "int(least(height, greatest(0, floor((y0 - y_max) / cell_size)))) AS row_start",
+        "int(least(height, greatest(0, ceil((y0 - y_min) / cell_size)))) AS row_stop",
+        "int(least(width, greatest(0, floor((x_min - x0) / cell_size)))) AS col_start",
+        "int(least(width, greatest(0, ceil((x_max - x0) / cell_size)))) AS col_stop",
     )
     return windows.selectExpr(
         *GRID,

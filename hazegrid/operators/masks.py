@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from hazegrid.operators.boundaries import FEATURE_KEY
 from hazegrid.operators.grids import GRID
-from hazegrid.operators.salting import with_group_values
+from hazegrid.operators.salting import join_spread, with_group_values
 from hazegrid.operators.tiling import TILE, TILE_KEY, tile_of
 from hazegrid.storage import checkpoint
 
@@ -25,9 +25,9 @@ _WARDS_PER_SHARE = 32
 def rasterise(vertices: DataFrame, grids: DataFrame) -> DataFrame:
     """From projected vertices, words for the cells whose centre lies in each feature. A word may take several rows."""
     next_vertex = "OVER (PARTITION BY city_id, feature_id, polygon_idx, ring_idx ORDER BY vertex_idx)"
+    points = vertices.select(*FEATURE_KEY, "polygon_idx", "ring_idx", "vertex_idx", "x", "y")
     crossings = (
-        vertices.select(*FEATURE_KEY, "polygon_idx", "ring_idx", "vertex_idx", "x", "y")
-        .join(grids.select(GRID), "city_id")
+        join_spread(points, grids.select(GRID), ["city_id"], "feature_id")
         .repartition(*FEATURE_KEY)  # by ward and not by city, so that a city with very many wards is spread out
         # In these units the cell centres lie on whole numbers.
         .selectExpr("*", "(x - x0) / cell_size - 0.5D AS u", "(y0 - y) / cell_size - 0.5D AS v")

@@ -1,6 +1,6 @@
 """Patches: the window of a source raster under one tile, as a dense array that the tile's cells interpolate in."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Literal, Self
 
 from pyspark.sql import DataFrame
@@ -10,9 +10,9 @@ from hazegrid.functions import projection
 from hazegrid.functions.formulas import with_formulas
 from hazegrid.functions.projection import METRES_PER_DEGREE, WGS84
 from hazegrid.operators import grids
-from hazegrid.operators.rasters import SEGMENT, Raster
+from hazegrid.operators.rasters import BLOCKS_IN_WINDOW, SEGMENT, Raster
 from hazegrid.operators.tiling import EXTENT, TILE, TILE_KEY, cut_at_tiles
-from hazegrid.storage import checkpoint
+from hazegrid.storage import checkpoint, checkpoint_and_sum
 
 Method = Literal["bilinear", "nearest"]
 
@@ -20,14 +20,15 @@ Method = Literal["bilinear", "nearest"]
 # more ground than this, which bounds how far its edges bend in the source's projection.
 _PIECE_SOURCE_CELLS = 256
 _PIECE_METRES = 50_000
+_MONTHS_PER_ROW = 12
 
 
 @dataclass(frozen=True)
 class Patches:
     """One raster's patches, keyed by tile, and how they are read into the column `name`.
 
-    A patch is a struct of `cells`, row by row, and the `frame` that says where they lie. The tile rows of a monthly
-    raster hold an array with one patch per month.
+    A patch is a struct of `cells`, row by row, and the `frame` that says where they lie. That of a monthly raster has
+    `layers` instead: the cells of up to a year of months with the same frame. `tasks` suits all cells in all months.
     """
 
     rows: DataFrame
@@ -35,12 +36,18 @@ class Patches:
     method: Method
     monthly: bool
     in_degrees: bool
+    tasks: int
 
     @classmethod
-    def gather(cls, windows: DataFrame, raster: Raster, name: str, method: Method, tasks: int) -> Self:
-        """Fill the `source_windows` of some tiles with the segments of `raster`."""
+    def gather(cls, windows: DataFrame, raster: Raster, name: str, method: Method) -> Self:
+        """Fill the `source_windows` of some tiles with the segments of `raster`, of which the rest is never moved."""
         if method not in _KERNELS:
             raise ValueError(f"Unknown resampling method {method!r}; use one of {sorted(_KERNELS)}.")
+        area = f"bigint(row_to - row_from + 1) * (col_to - col_from + 1) * {'size(months)' if raster.monthly else 1}"
+        windows, (n_cells, n_blocks) = checkpoint_and_sum(windows, area, BLOCKS_IN_WINDOW)
+        raster, tasks = raster.pruned(windows, n_blocks), grids.tasks_for(windows.sparkSession, n_cells)
+        if raster.monthly:
+            windows = windows.selectExpr("* EXCEPT (months)", "posexplode(months) AS (month_idx, month)")
         wanted = (
             windows.selectExpr("*", "explode(sequence(first_row, last_row)) AS row_idx")
             .selectExpr("*", "explode(sequence(first_segment, last_segment)) AS segment")
@@ -52,13 +59,22 @@ class Patches:
             raster.read(wanted)
             .withColumn("frame", F.expr(f"if(row_idx = first_row AND segment = first_segment, {frame}, NULL)"))
             .repartition(tasks, *TILE_KEY)
-            .groupBy(*raster.layer_key, "tile_row", "tile_col", *EXTENT)
-            .agg(F.expr(f"struct(first(frame, true) AS frame, {cells} AS cells) AS patch"))
+            .groupBy(*TILE_KEY, *EXTENT, *(["month_idx", "month"] if raster.monthly else []))
+            .agg(F.expr("first(frame, true) AS frame"), F.expr(f"{cells} AS cells"))
         )
         if raster.monthly:
-            rows = rows.groupBy(*TILE_KEY, *EXTENT).agg(F.expr("collect_list(struct(month, patch)) AS patch"))
-        stored = checkpoint(rows.withColumnRenamed("patch", f"{name}_patch"))
-        return cls(stored, name, method, raster.monthly, raster.in_degrees)
+            years = rows.groupBy(*TILE_KEY, *EXTENT, "frame", F.expr(f"month_idx div {_MONTHS_PER_ROW}"))
+            rows = years.agg(F.expr("collect_list(struct(month, cells)) AS layers"))
+        patch = F.struct("frame", "layers" if raster.monthly else "cells").alias(f"{name}_patch")
+        stored = checkpoint(rows.select(*TILE_KEY, *EXTENT, patch))
+        return cls(stored, name, method, raster.monthly, raster.in_degrees, tasks)
+
+    def by_month(self) -> Self:
+        """Monthly patches with one tile row per `month`, which later joins of the tiles then match too."""
+        patch = f"{self.name}_patch"
+        layers = self.rows.selectExpr(*TILE_KEY, *EXTENT, f"{patch}.frame", f"inline({patch}.layers)")
+        rows = layers.selectExpr("* EXCEPT (frame, cells)", f"struct(frame, cells) AS {patch}")
+        return replace(self, rows=rows, monthly=False)
 
     def interpolate(self, cells: DataFrame) -> DataFrame:
         """Add the value to cells that carry their centre and their tile's patch, times `<name>_scale` if they have it.
@@ -67,18 +83,19 @@ class Patches:
         valid ones among the four surrounding cells; 'nearest' takes that one cell, as categories need.
         """
         patch, frame, scale = f"{self.name}_patch", f"{self.name}_patch.frame", f"{self.name}_scale"
-        if self.monthly:
-            cells = cells.selectExpr(f"* EXCEPT ({patch})", f"inline({patch}) AS (month, {patch})")
         cells, u, v = _source_position(cells, frame, self.in_degrees)
+        values = f"{self.name}_layer" if self.monthly else f"{patch}.cells"
+        if self.monthly:
+            cells = cells.selectExpr("*", f"inline({patch}.layers) AS (month, {values})")
         lookup = {
             "_u": u,
             "_v": v,
             "_col": f"if(_u >= 0D AND _u < {frame}.width, int(_u), NULL)",
             "_row": f"if(_v >= 0D AND _v < {frame}.height, int(_v), NULL)",
             "_at": f"(_row - {frame}.first_row) * {frame}.stride + _col - {frame}.first_col",
-            "_own": f"get({patch}.cells, _at)",
+            "_own": f"get({values}, _at)",
         }
-        steps, value = _KERNELS[self.method](patch)
+        steps, value = _KERNELS[self.method](values, frame)
         if scale in cells.columns:
             value = f"({value}) * {scale}"
         return with_formulas(cells, {**lookup, **steps}, {self.name: value})
@@ -100,11 +117,15 @@ def _pieces(tiles: DataFrame) -> DataFrame:
 
 
 def source_windows(targets: DataFrame, raster: Raster, tasks: int) -> DataFrame:
-    """For each layer and each piece of a tile of `targets`, the rows and segments of `raster` that its cells can touch.
+    """For each piece of a tile of `targets`, the rows and segments of `raster` that its cells can touch.
 
-    `targets` are grids with an extent. The windows depend on the raster's georeferences and not on its values.
+    `targets` are grids with an extent. The windows depend only on a layer's georeference, so the `months` that have
+    the same one share them.
     """
-    pieces = _pieces(cut_at_tiles(targets.join(raster.sources(), "city_id")).repartition(tasks, *TILE_KEY))
+    sources, months = raster.sources(), ["months"] if raster.monthly else []
+    if raster.monthly:
+        sources = sources.groupBy("city_id", "source").agg(F.sort_array(F.collect_list("month")).alias("months"))
+    pieces = _pieces(cut_at_tiles(targets.join(sources, "city_id")).repartition(tasks, *TILE_KEY))
     corner_cells = "stack(4, row_from, col_from, row_from, col_to, row_to, col_from, row_to, col_to)"
     corners = grids.with_centres(pieces.selectExpr("*", f"{corner_cells} AS (row_idx, col_idx)"))
     corners, u, v = _source_position(corners, "source", raster.in_degrees)
@@ -112,7 +133,7 @@ def source_windows(targets: DataFrame, raster: Raster, tasks: int) -> DataFrame:
     left, right = _reach("u", "source.width")
     return (
         corners.selectExpr("*", f"{u} AS u", f"{v} AS v")
-        .groupBy(*raster.layer_key, "tile_row", "tile_col", *EXTENT, "source")
+        .groupBy(*TILE_KEY, *EXTENT, "source", *months)
         .agg(
             F.expr(f"int(floor({top})) AS first_row"),
             F.expr(f"int(floor({bottom})) AS last_row"),
@@ -140,22 +161,22 @@ def _source_position(points: DataFrame, source: str, in_degrees: bool) -> tuple[
     return points, f"({x} - {source}.x0) / {source}.dx", f"({y} - {source}.y0) / {source}.dy"
 
 
-def _nearest(patch: str) -> tuple[dict[str, str], str]:
+def _nearest(values: str, frame: str) -> tuple[dict[str, str], str]:
     return {}, "_own"
 
 
-def _bilinear(patch: str) -> tuple[dict[str, str], str]:
+def _bilinear(values: str, frame: str) -> tuple[dict[str, str], str]:
     """The containing cell, moved towards its neighbours on the centre's side. A flat field stays exactly flat."""
     steps = {
         "_a": "abs(_u - _col - 0.5D)",
         "_b": "abs(_v - _row - 0.5D)",
         "_across": "if(_u - _col < 0.5D, -1, 1)",
-        "_down": f"if(_v - _row < 0.5D, -1, 1) * {patch}.frame.stride",
+        "_down": f"if(_v - _row < 0.5D, -1, 1) * {frame}.stride",
     }
     neighbours = {"_across": "_a * (1D - _b)", "_down": "(1D - _a) * _b", "_across + _down": "_a * _b"}
     pulls, weights = [], ["(1D - _a) * (1D - _b)"]
     for n, (offset, weight) in enumerate(neighbours.items()):
-        steps[f"_next{n}"] = f"get({patch}.cells, _at + {offset})"
+        steps[f"_next{n}"] = f"get({values}, _at + {offset})"
         pulls.append(f"coalesce({weight} * (_next{n} - _own), 0D)")
         weights.append(f"if(_next{n} IS NULL, 0D, {weight})")
     return steps, f"_own + ({' + '.join(pulls)}) / ({' + '.join(weights)})"

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazegrid.functions import projection
-from hazegrid.operators.rasters import SEGMENT, Raster
+from hazegrid.operators.rasters import BLOCKS_IN_WINDOW, SEGMENT, Raster
 from hazegrid.operators.tiles import Tiles
+from hazegrid.storage import checkpoint_and_sum
 
 
 def footprint_windows(grids: DataFrame, raster: Raster) -> DataFrame:
@@ -34,16 +35,23 @@ def footprint_totals(target: Tiles, raster: Raster) -> DataFrame:
 
     Cells on the window's rim count in full, so the total is a little more than the people strictly under the grid.
     """
+    windows = footprint_windows(target.grids, raster).selectExpr(
+        "*",
+        "row_start AS first_row",
+        "row_stop AS last_row",  # the stops keep empty windows in
+        f"int(col_start div {SEGMENT}) AS first_segment",
+        f"int(col_stop div {SEGMENT}) AS last_segment",
+    )
+    windows, [n_blocks] = checkpoint_and_sum(windows, BLOCKS_IN_WINDOW)
     wanted = (
-        footprint_windows(target.grids, raster)
-        .selectExpr("*", "explode(sequence(row_start, row_stop)) AS row_idx")  # the stop keeps empty windows in
+        windows.selectExpr("*", "explode(sequence(first_row, last_row)) AS row_idx")
         .repartition(target.tasks, "city_id", "row_idx")
-        .selectExpr("*", f"explode(sequence(int(col_start div {SEGMENT}), int(col_stop div {SEGMENT}))) AS segment")
+        .selectExpr("*", "explode(sequence(first_segment, last_segment)) AS segment")
     )
     first, stop = f"greatest(0, col_start - segment * {SEGMENT})", f"col_stop - segment * {SEGMENT}"
     in_window = f"slice(cells, {first} + 1, if(row_idx < row_stop, {stop} - {first}, 0))"
     return (
-        raster.read(wanted)
+        raster.pruned(windows, n_blocks).read(wanted)
         .selectExpr(
             "city_id",
             "bigint(row_stop - row_start) * (col_stop - col_start) AS n_cells",

@@ -15,19 +15,25 @@ from hazegrid.functions import projection
 from hazegrid.functions.formulas import percentage, sum_or_zero
 from hazegrid.operators.grids import grid_rows
 from hazegrid.settings import Range
-from hazegrid.storage import checkpoint
 
 GEOREFERENCE = ["epsg", "x0", "y0", "dx", "dy", "width", "height"]
 SEGMENT = 16  # cells
 _SEGMENT_KEY = ["city_id", "row_idx", "segment"]
 
+# Rasters are pruned in blocks of 64 by 64 cells. The keys of this many blocks take some 50 MB to broadcast.
+_BLOCK_ROW, _BLOCK_COL = "shiftright({}, 6)".format, "shiftright({}, 2)".format
+_MAX_BROADCAST_BLOCKS = 1_000_000
+BLOCKS_IN_WINDOW = f"""bigint({_BLOCK_ROW('last_row')} - {_BLOCK_ROW('first_row')} + 1)
+                       * ({_BLOCK_COL('last_segment')} - {_BLOCK_COL('first_segment')} + 1)"""
+
 
 @dataclass(frozen=True)
 class Raster:
     """One raster per city, or per city and `month`, in the form that the resampler joins.
 
     `grids` has one georeference per layer, and perhaps its `nodata` marker. `segments` cuts each raster row into runs
-    of `SEGMENT` cells, held in the array `cells`, so shuffles move a sixteenth of the rows.
+    of `SEGMENT` cells, held in the array `cells`, so shuffles move a sixteenth of the rows. Segments without a
+    `city_id` are one raster that all the cities of `grids` share.
     """
 
     grids: DataFrame
@@ -42,8 +48,21 @@ class Raster:
     def layer_key(self) -> list[str]:
         return ["city_id", "month"] if self.monthly else ["city_id"]
 
-    def checkpoint(self) -> Self:
-        return replace(self, segments=checkpoint(self.segments))
+    def pruned(self, windows: DataFrame, n_blocks: int) -> Self:
+        """Leave out what lies far from all `windows`, which span `n_blocks` in all; see `BLOCKS_IN_WINDOW`.
+
+        The blocks are broadcast, so the other cells are dropped as they are scanned, before they are packed or
+        shuffled. If they are too many for that, `read` drops those cells instead.
+        """
+        if n_blocks > _MAX_BROADCAST_BLOCKS:
+            return self
+        city = ["city_id"] if "city_id" in self.segments.columns else []
+        rows = f"explode(sequence({_BLOCK_ROW('first_row')}, {_BLOCK_ROW('last_row')})) AS block_row"
+        cols = f"explode(sequence({_BLOCK_COL('first_segment')}, {_BLOCK_COL('last_segment')})) AS block_col"
+        blocks = windows.selectExpr("*", rows).selectExpr(*city, "block_row", cols)
+        own = f"{_BLOCK_ROW('row_idx')} AS block_row", f"{_BLOCK_COL('segment')} AS block_col"
+        near = self.segments.selectExpr("*", *own).join(F.broadcast(blocks), blocks.columns, "left_semi")
+        return replace(self, segments=near.select(self.segments.columns))
 
     def sources(self) -> DataFrame:
         """One row per layer, with its georeference and `nodata` in the struct `source`."""
@@ -60,19 +79,21 @@ class Raster:
         """
         on_grid = f"if(row_idx >= 0 AND row_idx < source.height, source.width - segment * {SEGMENT}, 0)"
         slots = (f"if({at} < _on_grid, nullif(get(cells, {at}), _nodata), NULL)" for at in range(SEGMENT))
+        key = [name for name in (*self.layer_key, "row_idx", "segment") if name in self.segments.columns]
         return (
-            wanted.join(self.segments.hint("merge"), [*self.layer_key, "row_idx", "segment"], "left")
+            wanted.join(self.segments.hint("merge"), key, "left")
             .selectExpr("*", f"{on_grid} AS _on_grid", "source.nodata AS _nodata")
             .selectExpr("* EXCEPT (cells, _on_grid, _nodata)", f"array({', '.join(slots)}) AS cells")
         )
 
-    def cells(self, column: str) -> DataFrame:
-        """Exactly one row per cell of each grid, with its value as `column`."""
+    def cells(self, column: str, *header_fields: str) -> DataFrame:
+        """Exactly one row per cell of each grid, with its value as `column` and the named parts of its georeference."""
+        header = [f"source.{name}" for name in header_fields]
         rows = grid_rows(self.sources().selectExpr("*", "source.width", "source.height"))
         return (
             self.read(rows.selectExpr("*", f"explode(sequence(0, int((width - 1) div {SEGMENT}))) AS segment"))
             .selectExpr("*", f"posexplode(slice(cells, 1, width - segment * {SEGMENT})) AS (slot, {column})")
-            .selectExpr(*self.layer_key, "row_idx", f"segment * {SEGMENT} + slot AS col_idx", column)
+            .selectExpr(*self.layer_key, "row_idx", f"segment * {SEGMENT} + slot AS col_idx", column, *header)
         )
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from hazegrid.functions import projection
 from hazegrid.functions.formulas import with_formulas
 from hazegrid.operators.grids import GRID
+from hazegrid.operators.salting import join_spread
 
 CELL_KEY = ["city_id", "row_idx", "col_idx"]
 LAYER_CELL_KEY = ["city_id", "month", "row_idx", "col_idx"]
@@ -26,7 +27,9 @@ def place(points: DataFrame, grids: DataFrame, how: str = "inner") -> DataFrame:
     Adds the struct `grid` and the position in cells from its top-left corner, `grid_x` and `grid_y`. Impossible
     coordinates get a null position.
     """
-    with_grid = points.join(grids.select("city_id", F.struct(*GRID[1:]).alias("grid")), "city_id", how)
+    identity = "row_id" if "row_id" in points.columns else "latitude, longitude"
+    by_city = grids.select("city_id", F.struct(*GRID[1:]).alias("grid"))
+    with_grid = join_spread(points, by_city, ["city_id"], identity, how)
     longitude = "if(abs(latitude) <= 90 AND abs(longitude) <= 180, longitude, NULL)"
     return projection.from_degrees(with_grid, longitude, "latitude", "grid.epsg", into=("_x", "_y")).selectExpr(
         "* EXCEPT (_x, _y)", "(_x - grid.x0) / grid.cell_size AS grid_x", "(grid.y0 - _y) / grid.cell_size AS grid_y"
@@ -49,6 +52,12 @@ def sample(points: DataFrame, cells: DataFrame, column: str, name: str) -> DataF
     return points.join(cells.select(*key, F.col(column).alias(name)), key, "left")
 
 
+def in_each_month(rows: DataFrame, months: DataFrame, row_identity: str) -> DataFrame:
+    """Repeat rows for every `month` that `months` lists for their city."""
+    calendars = months.groupBy("city_id").agg(F.collect_list("month").alias("month"))
+    return join_spread(rows, calendars, ["city_id"], row_identity).withColumn("month", F.explode("month"))
+
+
 def containing_city(positions: DataFrame, envelopes: DataFrame) -> DataFrame:
     """Give distinct rows of `positions` the smallest `city_id` whose envelope holds them; the others are left out.
 
@@ -62,9 +71,9 @@ def containing_city(positions: DataFrame, envelopes: DataFrame) -> DataFrame:
         envelopes.selectExpr("*", f"explode(sequence({bucket('lat_min')}, {bucket('lat_max')})) AS lat_bucket")
         .selectExpr("*", f"explode(sequence({bucket('lon_min')}, {bucket('lon_max')})) AS lon_bucket")
     )
+    bucketed = positions.selectExpr("*", f"{bucket('latitude')} AS lat_bucket", f"{bucket('longitude')} AS lon_bucket")
     return (
-        positions.selectExpr("*", f"{bucket('latitude')} AS lat_bucket", f"{bucket('longitude')} AS lon_bucket")
-        .join(boxes.hint("merge"), ["lat_bucket", "lon_bucket"])
+        join_spread(bucketed, boxes, ["lat_bucket", "lon_bucket"], "latitude, longitude")
         .where("latitude BETWEEN lat_min AND lat_max AND longitude BETWEEN lon_min AND lon_max")
         .groupBy(*positions.columns)
         .agg(F.min("city_id").alias("city_id"))

@@ -3,8 +3,10 @@
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from hazegrid.functions.formulas import sum_or_zero
+from hazegrid.operators.salting import join_spread
 from hazegrid.settings import DEFAULTS
 
 COLUMNS = [
@@ -49,16 +51,20 @@ def summarise(
     `stations` are the usable ones with their `population_at_station`. A `low_match` usually means that the registry
     and the archive use different identifiers.
     """
-    months = satellite_months.selectExpr("city_id", "month", "1 AS n_months")
-    reported = ground_months(stations.select("city_id", "station_id"), means).join(months, ["city_id", "month"], "left")
+    months = satellite_months.groupBy("city_id").agg(F.collect_list("month").alias("months"))
+    with_months = join_spread(stations.select("city_id", "station_id"), months, ["city_id"], "station_id", "left")
+    reported = ground_months(with_months, means)
     # Each table contributes its own columns to one union, so a single aggregate replaces a chain of outer joins.
     contributions = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), [
-        months.select("city_id", "n_months"),
+        months.selectExpr("city_id", "size(months) AS n_months"),
         source_population.selectExpr("city_id", "people AS population_before"),
         aligned_population.selectExpr("city_id", "people AS population_after"),
         stations.selectExpr("city_id", "1 AS n_stations", "int(population_at_station IS NULL) AS n_without_pixel"),
         reported.selectExpr(
-            "city_id", "1 AS ground_months", "int(reliable) AS reliable_months", "n_months AS n_matched"
+            "city_id",
+            "1 AS ground_months",
+            "int(reliable) AS reliable_months",
+            "int(array_contains(months, month)) AS n_matched",
         ),
         windows.select("city_id"),
     ])

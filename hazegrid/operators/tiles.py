@@ -44,14 +44,15 @@ class Tiles:
     def patches(self, raster: Raster, name: str, method: Method = "bilinear") -> Patches:
         """Gather and checkpoint the parts of `raster` that these tiles need."""
         windows = source_windows(self.grids.select(*GRID, *EXTENT), raster, self.tasks)
-        return Patches.gather(windows, raster, name, method, self.tasks)
+        return Patches.gather(windows, raster, name, method)
 
     def read(self, patches: Patches, how: str = "inner") -> Self:
         """Give the cells a raster's column and, if it is monthly, one row per `month`.
 
         With `how="left"`, cities without the raster stay.
         """
-        return replace(self.join(patches.rows, how), layers=(*self.layers, patches))
+        tasks = max(self.tasks, patches.tasks)
+        return replace(self.join(patches.rows, how), layers=(*self.layers, patches), tasks=tasks)
 
     def clip(self, tile_masks: DataFrame) -> Self:
         """Limit the rasters' values to the cells inside a boundary."""
@@ -61,7 +62,7 @@ class Tiles:
         """Attach a table keyed by tile. If its rows have an extent of their own, only the common cells remain.
 
         A table with very many rows for one tile should have a `share` column and come last: each share of a tile is
-        then expanded in a task of its own.
+        then expanded in a task of its own. Tables that have a `month` are matched on it.
         """
         return replace(self, joins=(*self.joins, (table, how)))
 
@@ -100,7 +101,7 @@ class Tiles:
     def _rows(self) -> DataFrame:
         rows = cut_at_tiles(self.grids).repartition(self.tasks, *TILE_KEY)
         for table, how in self.joins:
-            key = TILE_KEY
+            key = [*TILE_KEY, *({"month"} & set(rows.columns) & set(table.columns))]
             if "share" in table.columns:
                 key = [*TILE_KEY, "share"]
                 rows = self._attach(rows, table.select(key).distinct(), TILE_KEY, how).repartition(self.tasks, *key)

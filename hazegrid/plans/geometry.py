@@ -41,12 +41,18 @@ def common_grid_cells(spark: SparkSession, data_dir: str, settings: Settings = D
     return cells.select("city_id", "row_idx", "col_idx", "x", "y", "lon", "lat")
 
 
-def clipped_grids(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Each common grid cropped to the window around its boundary. Boundaries that miss it are logged as errors."""
+def clipped_grids(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, report_dir: str | None = None
+) -> DataFrame:
+    """Each common grid cropped to the window around its boundary.
+
+    All boundaries that miss their grid are listed in `report_dir/missed_grids`, and their number is logged as an error.
+    """
     study = Study.from_tables(spark, data_dir, settings)
-    missed = study.crop_windows.where("clipped_width = 0 OR clipped_height = 0")
-    if examples := [row.city_id for row in missed.take(10)]:
-        log.error("The boundaries of %d cities miss their grids, among them %s.", missed.count(), examples)
+    missed = study.crop_windows.where("clipped_width = 0 OR clipped_height = 0").select(grids.GRID)
+    report = f"{report_dir or new_folder(spark, 'reports')}/missed_grids"
+    if count := save(missed, report).count():
+        log.error("The boundaries of %d cities miss their grids; see %s.", count, report)
     return study.clipped_grids.drop("cell_size")
 
 

@@ -10,7 +10,7 @@ from hazegrid.operators.tiles import Tiles
 from hazegrid.plans.inputs import RawInputs
 from hazegrid.plans.study import Study
 from hazegrid.settings import DEFAULTS, Settings
-from hazegrid.storage import checkpoint, new_folder
+from hazegrid.storage import checkpoint, new_folder, save, temporary_snapshots
 
 
 def _cube_georeferences(inputs: RawInputs) -> DataFrame:
@@ -48,11 +48,15 @@ def missing_satellite_months(spark: SparkSession, data_dir: str, settings: Setti
     return cubes.missing_months(inputs.satellite_cells, inputs.table("boundaries"))
 
 
-def fill_satellite_gaps(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The satellite cubes with cloud gaps filled from their edges inward."""
+def fill_satellite_gaps(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
+) -> DataFrame:
+    """Write the satellite cubes with cloud gaps filled from their edges inward."""
     inputs = RawInputs(spark, data_dir, settings)
     cells = cubes.with_indices(inputs.satellite_cells, inputs.cube_axes).select(*LAYER_CELL_KEY, "lat", "lon", "pm25")
-    return gap_filling.fill_gaps(cells).drop("row_idx", "col_idx")
+    with temporary_snapshots(spark):
+        filled = gap_filling.fill_gaps(cells).drop("row_idx", "col_idx")
+        return save(filled, f"{output_dir or new_folder(spark, 'output')}/filled_satellite")
 
 
 def resample_satellite_bilinear(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -13,7 +13,7 @@ from hazegrid.operators.tiles import Tiles
 from hazegrid.plans.inputs import Inputs, RawInputs
 from hazegrid.session import once, run_together
 from hazegrid.settings import DEFAULTS, Settings
-from hazegrid.storage import checkpoint
+from hazegrid.storage import checkpoint, checkpoint_and_sum
 
 
 class Study:
@@ -52,36 +52,36 @@ class Study:
     def envelopes(self) -> DataFrame:
         return boundaries.envelopes(self.vertices)
 
+    @once
+    def common_tiles(self) -> Tiles:
+        common = grids.common_grids(self.envelopes, self.settings)
+        common, [n_cells] = checkpoint_and_sum(common, "bigint(width) * height")
+        return Tiles.over(common, grids.tasks_for(self.spark, n_cells))
+
     @once
     def common_grids(self) -> DataFrame:
-        return checkpoint(grids.common_grids(self.envelopes, self.settings))
+        return self.common_tiles.grids.select(grids.GRID)
 
     @once
     def projected_vertices(self) -> DataFrame:
-        return checkpoint(boundaries.project(self.vertices, self.common_grids))
+        return checkpoint(boundaries.project(self.vertices, self.envelopes.select("city_id", "epsg")))
 
     @once
     def crop_windows(self) -> DataFrame:
-        return checkpoint(grids.crop_windows(self.projected_vertices))
+        return checkpoint(grids.crop_windows(*self.together("projected_vertices", "common_grids")))
 
     @once
     def clipped_grids(self) -> DataFrame:
         return grids.clipped_grids(self.crop_windows)
 
-    @once
-    def common_tiles(self) -> Tiles:
-        return Tiles.over(self.common_grids)
-
     @once
     def clipped_tiles(self) -> Tiles:
-        clipped, common = self.together("clipped_grids", "common_tiles")
-        return Tiles.over(clipped, common.tasks)
+        return Tiles.over(self.clipped_grids, self.common_tiles.tasks)
 
     @once
     def padded_tiles(self) -> Tiles:
         """The cells of `common_tiles` in the tiles of `clipped_tiles`, so that both can read the same patches."""
-        windows, common = self.together("crop_windows", "common_tiles")
-        return Tiles.over(grids.in_clipped_indices(windows), common.tasks)
+        return Tiles.over(grids.in_clipped_indices(self.crop_windows), self.common_tiles.tasks)
 
     @once
     def mask_words(self) -> DataFrame:
@@ -180,7 +180,7 @@ class Study:
     def satellite_samples(self) -> DataFrame:
         """Every station in every month of its city, with `satellite_pm25`."""
         tiles, stations = self.together("satellite_tiles", "stations")
-        in_each_month = stations.join(self.months, "city_id")
+        in_each_month = sampling.in_each_month(stations, self.months, "row_id")
         return sampling.sample(in_each_month, tiles.cells_at(stations), "pm25", "satellite_pm25")
 
     @once

@@ -11,10 +11,11 @@ from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from hazegrid import storage
-from hazegrid.operators import exposure, gap_filling, quality, salting, surfaces
+from hazegrid.operators import exposure, gap_filling, grids, patches, quality, rasters, salting, sampling, surfaces
+from hazegrid.operators.tiles import Tiles
 from hazegrid.plans import ground
 from hazegrid.plans.modelling import CovariateStudy
-from hazegrid.session import run_together, ship_to_executors
+from hazegrid.session import run_together, ship_to_executors, side_session
 from hazegrid.sources import raster_files, records
 
 
@@ -80,3 +81,60 @@ def test_a_cluster_must_name_a_shared_folder():
     assert storage.shared_root(session_stub("yarn", {"spark.checkpoint.dir": "hdfs:///scratch/"})) == "hdfs:///scratch"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         storage.shared_root(session_stub("yarn", {}))
+
+
+def test_a_bookmark_survives_a_torn_write(spark, tmp_path):
+    bookmark = storage.Bookmark(spark, str(tmp_path))
+    assert bookmark.read("step", 0) == 0
+    for step in (1, 2, 3):
+        bookmark.write(step=step)
+    assert storage.Bookmark(spark, str(tmp_path)).read("step", 0) == 3
+    (tmp_path / "odd.json").write_bytes(b"")
+    assert bookmark.read("step", 0) == 2
+
+
+CITY_GRID = "1L AS city_id, 32643 AS epsg, 5e5D AS x0, 3e6D AS y0, 100D AS cell_size, 50 AS width, 50 AS height"
+
+
+def sloped_raster(spark, side: int, n_months: int) -> rasters.Raster:
+    """A square raster with the corner and the cells of `CITY_GRID`."""
+    month = f"explode(transform(sequence(1, {n_months}), n -> add_months(DATE '2000-01-01', n))) AS month"
+    header = spark.sql(f"SELECT {CITY_GRID}, 100D AS dx, -100D AS dy, {month}")
+    cells = spark.range(side**2).selectExpr(
+        "1L AS city_id", f"int(id div {side}) AS row_idx", f"int(id % {side}) AS col_idx", "row_idx - col_idx AS pm25"
+    )
+    segments = rasters.pack(cells.selectExpr("*", month), "pm25", ["city_id", "month"])
+    return rasters.Raster(header.withColumns({"width": F.lit(side), "height": F.lit(side)}), segments)
+
+
+def test_source_cells_far_from_the_city_are_dropped_before_any_shuffle(spark, capsys):
+    tiles, vast = Tiles.over(spark.sql(f"SELECT {CITY_GRID}")), sloped_raster(spark, 640, 1)
+    cells = tiles.resample(vast, "pm25")
+    assert cells.selectExpr("count_if(abs(pm25 - row_idx + col_idx) < 1e-9)").first()[0] == 2500
+
+    segments = vast.pruned(patches.source_windows(tiles.grids, vast, 1).checkpoint(), n_blocks=4).segments
+    assert segments.count() == 64 * 64 // rasters.SEGMENT
+    plan = explained(segments, capsys)
+    assert plan.index("Exchange hashpartitioning") < plan.index("partial_max") < plan.index("LeftSemi")
+
+
+def test_a_long_series_makes_more_tasks_and_no_wider_rows(spark, monkeypatch):
+    tiles = Tiles.over(spark.sql(f"SELECT {CITY_GRID}"))
+    monkeypatch.setattr(grids, "_CELLS_PER_TASK", 2500)
+    n_months = tiles.tasks + 20
+    series = tiles.patches(sloped_raster(spark, 50, n_months), "pm25")
+    assert tiles.read(series).tasks == n_months
+    assert series.rows.agg(F.max(F.size("pm25_patch.layers"))).first()[0] == 12
+    assert tiles.read(series).cells().where("pm25 IS NOT NULL").count() == 2500 * n_months
+
+
+def test_the_points_of_one_huge_city_are_spread_over_all_tasks(spark):
+    unhelped = side_session(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    assert spark.conf.get("spark.sql.adaptive.enabled") == "true"
+    points = unhelped.range(8000).selectExpr("27.11D + id / 1e7D AS latitude", "75.01D AS longitude")
+    city = unhelped.sql(f"SELECT {CITY_GRID}, 27.1D AS lat_min, 27.2D AS lat_max, 75D AS lon_min, 75.1D AS lon_max")
+    placed = sampling.place(sampling.containing_city(points, city), city)
+    monthly = sampling.in_each_month(placed, city.selectExpr("city_id", "current_date() AS month"), "latitude")
+    for table in (placed, monthly):
+        sizes = [row["count"] for row in table.groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(sizes) == 8000 and max(sizes) < 2500
