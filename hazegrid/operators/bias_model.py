@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from functools import partial, reduce
 from typing import Self
 
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 
 from hazegrid.functions.calendar import month_of
 from hazegrid.functions.formulas import clamp
+from hazegrid.operators.sampling import LAYER_CELL_KEY
 from hazegrid.session import run_together
 from hazegrid.settings import DEFAULTS, Range
 from hazegrid.storage import checkpoint, save
@@ -24,9 +26,9 @@ from hazegrid.storage import checkpoint, save
 WEATHER = ["temperature_c", "humidity_pct", "wind_ms"]
 
 _LAND_CLASSES = range(1, 7)  # dense housing, sparse housing, industry, fields, trees, water
-_SITE_TYPES = 16  # the most frequent types get a term of their own; rarer ones share the intercept
 _SITE_TERM = "site:"
-_SITE_TYPE = "coalesce(lower(trim(station_type)), '')"
+# Every site type has a term. Types are free text, so they are hashed, which bounds the size of the model.
+_SITE_CODE = "int(pmod(xxhash64(coalesce(lower(trim(station_type)), '')), 65536))"
 _PENALTY = 1e-3
 
 # Each covariate is measured from a typical value, which also stands in for a missing one.
@@ -50,10 +52,10 @@ def monthly_weather(weather_days: DataFrame) -> DataFrame:
     return days.groupBy("city_id", month_of("day").alias("month")).agg(*(F.avg(name).alias(name) for name in WEATHER))
 
 
-def _term(name: str) -> Column:
-    if name.startswith(_SITE_TERM):
-        return (F.expr(_SITE_TYPE) == name.removeprefix(_SITE_TERM)).cast("double")
-    return F.expr(_TERMS[name])
+def _by_site_type(values: Mapping[int, float]) -> Column:
+    """The value for a row's site code, or 0."""
+    entries = ", ".join(f"{code}, {float(value)!r}D" for code, value in values.items())
+    return F.expr(f"coalesce(CAST(map({entries}) AS MAP<INT, DOUBLE>)[{_SITE_CODE}], 0D)")
 
 
 @dataclass(frozen=True)
@@ -65,25 +67,44 @@ class BiasModel:
     @classmethod
     def fit(cls, rows: DataFrame) -> Self:
         """Learn from rows of the training table."""
-        counts = rows.groupBy(F.expr(_SITE_TYPE).alias("site_type")).count()
-        site_types = [row.site_type for row in counts.orderBy(F.desc("count"), "site_type").take(_SITE_TYPES)]
-        if not site_types:
+        codes = sorted(code for (code,) in rows.selectExpr(_SITE_CODE).distinct().collect())
+        if not codes:
             return cls({"intercept": 0.0})
-        names = [*list(_TERMS)[1:], *(_SITE_TERM + site_type for site_type in site_types)]
+        names = [*list(_TERMS)[1:], *(f"{_SITE_TERM}{code}" for code in codes)]
+        categories = {"ml_attr": {"type": "nominal", "num_vals": len(codes) + 1}}  # the encoder drops the last
         examples = rows.select(
-            array_to_vector(F.array(*map(_term, names))).alias("features"),
+            array_to_vector(F.array(*map(F.expr, list(_TERMS.values())[1:]))).alias("covariates"),
+            _by_site_type({code: index for index, code in enumerate(codes)}).alias("site", metadata=categories),
             F.expr("log1p(ground_pm25) - log1p(satellite_pm25) AS label"),
         )
-        fitted = LinearRegression(regParam=_PENALTY, solver="normal").fit(examples)
+        examples = OneHotEncoder(inputCol="site", outputCol="sites").fit(examples).transform(examples)
+        sized = examples.withMetadata("covariates", {"ml_attr": {"num_attrs": len(_TERMS) - 1}})
+        examples = VectorAssembler(inputCols=["covariates", "sites"], outputCol="features").transform(sized)
+        fitted = LinearRegression(regParam=_PENALTY).fit(examples)
         return cls({"intercept": fitted.intercept, **dict(zip(names, fitted.coefficients.toArray().tolist()))})
 
     def predict(self, rows: DataFrame, valid: Range = DEFAULTS.pm25_range) -> DataFrame:
         """Add `predicted_pm25`, which is never null or outside `valid`, whatever the covariates are."""
-        log_factor = sum(_term(name) * coefficient for name, coefficient in self.coefficients.items())
+        terms = self.coefficients.items()
+        sites = {int(name.removeprefix(_SITE_TERM)): value for name, value in terms if name not in _TERMS}
+        log_factor = _by_site_type(sites) + sum(F.expr(_TERMS[name]) * value for name, value in terms if name in _TERMS)
         satellite = F.col("satellite_pm25")
         estimated = rows.withColumn("predicted_pm25", satellite + (satellite + 1) * F.expm1(log_factor))
         return estimated.withColumn("predicted_pm25", clamp(F.col("predicted_pm25"), *valid))
 
+    def correct_cells(self, cells: DataFrame, valid: Range = DEFAULTS.pm25_range) -> DataFrame:
+        """The `corrected_pm25` of the aligned cells that have a `pm25`, from their `people`, land class and weather.
+
+        A cell has no site type, so it is taken as a residential site: the map is about the air where people live, not
+        at the kerb.
+        """
+        as_sites = cells.where("pm25 IS NOT NULL").selectExpr(
+            *LAYER_CELL_KEY, "people", "people AS population_at_station", "pm25 AS satellite_pm25", "land_class",
+            "'residential' AS station_type", *WEATHER,
+        )
+        corrected = self.predict(as_sites, valid)
+        return corrected.selectExpr(*LAYER_CELL_KEY, "people", "satellite_pm25", "predicted_pm25 AS corrected_pm25")
+
     def save(self, spark: SparkSession, path: str) -> None:
         terms = F.arrays_zip(F.lit(list(self.coefficients)), F.lit(list(self.coefficients.values())))
         save(spark.range(1, numPartitions=1).select(F.inline(terms).alias("term", "coefficient")), path)

@@ -1,17 +1,16 @@
 """Comparing satellite estimates with ground means, and straight-line corrections from one to the other.
 
-Everything here is computed from sums, which combine before the shuffle; no city's pairs are ever gathered.
+Everything here is computed from moments that can be merged; no city's pairs are ever gathered.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazegrid.functions.formulas import clamp
-from hazegrid.operators.salting import with_group_values
 from hazegrid.settings import DEFAULTS, Range
-from hazegrid.storage import checkpoint
 
 _MIN_PAIRS = 3
+_STATION_GROUPS = 128  # per city
 _MIN_SPREAD = 1e-6  # µg/m³; values closer together than this count as constant
 
 
@@ -61,41 +60,47 @@ def corrected(pm25: str, valid: Range = DEFAULTS.pm25_range) -> Column:
     return clamp(F.expr(f"intercept + slope * {pm25}"), *valid)
 
 
+def _moments(over: str = "") -> str:
+    """The count, means, centred sums of products and range of `x` and `y`, in a group or `over` a window."""
+    return f"""struct(count(*) {over} AS n, avg(x) {over} AS x, avg(y) {over} AS y,
+                      var_pop(x) {over} * count(*) {over} AS xx, covar_pop(x, y) {over} * count(*) {over} AS xy,
+                      min(x) {over} AS low, max(x) {over} AS high)"""
+
+
+def _merged(moments: str) -> str:
+    """The moments of a union, from an array of those of its parts (Chan, Golub and LeVeque, 1979); null if empty."""
+    share = "b.n / (a.n + b.n)"
+    both = f"""struct(a.n + b.n AS n, a.x + (b.x - a.x) * {share} AS x, a.y + (b.y - a.y) * {share} AS y,
+                      a.xx + b.xx + (b.x - a.x) * (b.x - a.x) * a.n * {share} AS xx,
+                      a.xy + b.xy + (b.x - a.x) * (b.y - a.y) * a.n * {share} AS xy,
+                      least(a.low, b.low) AS low, greatest(a.high, b.high) AS high)"""
+    nothing = "CAST(NULL AS STRUCT<n BIGINT, x DOUBLE, y DOUBLE, xx DOUBLE, xy DOUBLE, low DOUBLE, high DOUBLE>)"
+    return f"aggregate(filter({moments}, part -> part.n > 0), {nothing}, (a, b) -> if(a IS NULL, b, {both}))"
+
+
 def leave_one_station_out(city_pairs: DataFrame) -> DataFrame:
     """Predict each pair from the line through its city's other stations.
 
-    No line is refitted from rows: the sums without a station are the city's sums minus the station's own.
+    Subtracting a station's sums from its city's would cancel the digits that a narrow spread needs. Instead the
+    stations are dealt into groups, and the others' moments are merged from three parts that the station isn't in: the
+    other groups, and the stations before and after it in its own.
     """
-    terms = {"n": "1L", "x": "x", "y": "y", "xx": "x * x", "xy": "x * y"}
-    rows = city_pairs.selectExpr("row_id", "month", "city_id", "satellite_pm25 AS x", "ground_pm25 AS y")
-    stations = rows.groupBy("city_id", "row_id").agg(
-        F.expr(f"struct({', '.join(f'sum({term}) AS {name}' for name, term in terms.items())}) AS own"),
-        F.min("x").alias("low"),
-        F.max("x").alias("high"),
-        F.expr("collect_list(struct(month, x AS satellite_pm25, y AS ground_pm25)) AS months"),
+    group = f"pmod(hash(row_id), {_STATION_GROUPS}) AS lot"
+    rows = city_pairs.selectExpr("row_id", "month", "city_id", "satellite_pm25 AS x", "ground_pm25 AS y", group)
+    other_groups = (
+        rows.groupBy("city_id", "lot").agg(F.expr(f"{_moments()} AS moments"))
+        .groupBy("city_id").agg(F.expr("sort_array(collect_list(struct(lot, moments))) AS lots"))
+        .selectExpr("*", "explode(lots.lot) AS lot")
+        .selectExpr("city_id", "lot", f"{_merged('filter(lots, other -> other.lot != lot).moments')} AS elsewhere")
     )
-    city_sums = [
-        F.expr(f"struct({', '.join(f'sum(own.{name}) AS {name}' for name in terms)}) AS everyone"),
-        F.expr("min(struct(low, row_id)) AS lowest"),
-        F.expr("max(struct(high, row_id)) AS highest"),
-    ]
-    # The others' range is the city's, except for the two stations that set its ends.
-    runners_up = [
-        F.expr("min(if(row_id = lowest.row_id, NULL, low)) AS next_low"),
-        F.expr("max(if(row_id = highest.row_id, NULL, high)) AS next_high"),
-    ]
-    for aggregates in (city_sums, runners_up):
-        stations = with_group_values(checkpoint(stations), ["city_id"], "row_id", *aggregates)
-    others = stations.selectExpr(
-        "row_id",
-        "city_id",
-        "months",
-        *(f"everyone.{name} - own.{name} AS {name}" for name in terms),
-        "if(row_id = highest.row_id, next_high, highest.high) AS top",
-        "if(row_id = lowest.row_id, next_low, lowest.low) AS bottom",
+    frame = "OVER (PARTITION BY city_id, lot ORDER BY row_id {} RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    neighbours = f"{_moments(frame.format('ASC'))} AS before", f"{_moments(frame.format('DESC'))} AS after"
+    trained = (
+        rows.selectExpr("*", *neighbours).join(other_groups, ["city_id", "lot"])
+        .selectExpr("*", f"{_merged('array(elsewhere, before, after)')} AS train")
     )
-    line = "try_divide(y + try_divide(n * xy - x * y, n * xx - x * x) * (n * satellite_pm25 - x), n)"
-    return others.selectExpr("*", "inline(months)").selectExpr(
-        "row_id", "month", "city_id", "satellite_pm25", "ground_pm25", "n AS n_train",
-        f"if(n >= {_MIN_PAIRS} AND top - bottom >= {_MIN_SPREAD}, {line}, NULL) AS predicted_pm25",
+    determined = f"train.n >= {_MIN_PAIRS} AND train.high - train.low >= {_MIN_SPREAD}"
+    return trained.selectExpr(
+        "row_id", "month", "city_id", "x AS satellite_pm25", "y AS ground_pm25", "coalesce(train.n, 0) AS n_train",
+        f"if({determined}, train.y + try_divide(train.xy, train.xx) * (x - train.x), NULL) AS predicted_pm25",
     )

@@ -14,6 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hazegrid.operators.grids import tasks_for
 from hazegrid.operators.ordering import top_rows
 from hazegrid.operators.tiling import TILE, cut_at_tiles
 from hazegrid.storage import checkpoint, snapshot
@@ -24,12 +25,13 @@ PLACED_STATION = ["grid.width", "grid.height", "grid_x AS site_x", "grid_y AS si
 _BOX = ["box_size", "box_col", "box_row"]
 _SPLIT = 4  # children along each side; a power of two, so that boxes nest exactly in floating point
 _SPARE_SITES = 64  # a box is split when its list is this much longer than k
+_LONGEST_LIST = 512  # even the smallest box of cells is split beyond this
 _SMALLEST_BOX_M = 1e-4
 
 
-def _split(candidates: DataFrame) -> DataFrame:
+def _split(candidates: DataFrame, n_rows: int) -> DataFrame:
     """Copy each row to its box's children, after dealing the rows out so that a crowded box isn't one task's work."""
-    candidates = candidates.repartition(candidates.sparkSession.sparkContext.defaultParallelism)
+    candidates = candidates.repartition(tasks_for(candidates.sparkSession, n_rows * _SPLIT**2))
     for index in ("box_col", "box_row"):
         children = f"explode(sequence({index} * {_SPLIT}, {index} * {_SPLIT} + {_SPLIT - 1}))"
         candidates = candidates.withColumn(index, F.expr(children))
@@ -72,11 +74,11 @@ def _shortlists(
     settled = []
     while True:
         crowded = pending.groupBy(*box).count().where(f"count > {k + _SPARE_SITES} AND {worth_splitting}")
-        if crowded.isEmpty():
+        if not (n_rows := crowded.agg(F.sum("count")).first()[0]):
             return reduce(DataFrame.unionByName, settled, pending), len(settled)
         crowded = checkpoint(crowded)  # as a plain input, adaptive execution can split the joins on a hot box
         settled.append(pending.join(crowded, box, "left_anti"))
-        pending = checkpoint(_prune(needed(_split(pending.join(crowded, box, "left_semi"))), box, k, inset))
+        pending = checkpoint(_prune(needed(_split(pending.join(crowded, box, "left_semi"), n_rows)), box, k, inset))
 
 
 def candidates_within(points: DataFrame, sites: DataFrame, keys: Sequence[str], radius: float) -> DataFrame:
@@ -119,8 +121,9 @@ def sites_near_tiles(layers: DataFrame, sites: DataFrame, keys: Sequence[str], k
     listed = sites.selectExpr("*", f"{whole_grid} AS box_size", "0L AS box_col", "0L AS box_row")
     on_grid = "box_col * box_size < width AND box_row * box_size < height"
     # A box smaller than a tile may keep a longer list, as long as it makes no more pairs of cell and site.
-    many_pairs = f"box_size > 1 AND count * box_size * box_size > {_SPARE_SITES * TILE**2}"
-    lists, _ = _shortlists(listed, plane, k, lambda boxes: boxes.where(on_grid), many_pairs, inset=0.5)
+    many_pairs = f"count * box_size * box_size > {_SPARE_SITES * TILE**2}"
+    too_long = f"box_size > 1 AND ({many_pairs} OR count > {_LONGEST_LIST})"
+    lists, _ = _shortlists(listed, plane, k, lambda boxes: boxes.where(on_grid), too_long, inset=0.5)
 
     site = F.struct("site_order", *(name for name in sites.columns if name not in (*plane, "site_order")))
     boxes = lists.groupBy(*plane, *_BOX).agg(F.sort_array(F.collect_list(site)).alias("sites"))

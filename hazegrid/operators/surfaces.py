@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazegrid.operators import nearest
+from hazegrid.operators.patches import Patches
 from hazegrid.operators.sampling import LAYER_CELL_KEY
 from hazegrid.operators.tiles import Tiles
 from hazegrid.operators.tiling import EXTENT, TILE_KEY, cut_at_tiles
@@ -58,7 +59,8 @@ def inverse_distance(city: Tiles, inputs: DataFrame, radius_m: float = 5000.0) -
 
 
 def krige_residuals(
-    satellite: Tiles,
+    city: Tiles,
+    satellite: Patches,
     layers: DataFrame,
     pairs: DataFrame,
     neighbours: int = 16,
@@ -79,17 +81,18 @@ def krige_residuals(
         return pd.Series(estimates, dtype=object)
 
     sites = pairs.selectExpr("city_id", "month", *nearest.PLACED_STATION, "ground_pm25 - satellite_pm25 AS residual")
-    pieces = nearest.sites_near_tiles(layers.join(satellite.grids, "city_id"), sites, ["city_id", "month"], neighbours)
+    pieces = nearest.sites_near_tiles(layers.join(city.grids, "city_id"), sites, ["city_id", "month"], neighbours)
     site_columns = [F.col("sites")[name].alias(name) for name in ("site_x", "site_y", "residual")]
     at = "(row_idx - row_from) * (col_to - col_from + 1) + col_idx - col_from"
     return (
-        satellite.join(pieces.withColumnRenamed("month", "solved_month"))
+        city.read(satellite.by_month())
+        .join(pieces)
         .cells(
             inside_only=True,
             residuals=estimate(F.struct(*EXTENT, "cell_size", *site_columns)),
             n_stations=F.expr(f"least({neighbours}, coalesce(array_size(sites), 0))"),
         )
-        .where("month = solved_month AND pm25 IS NOT NULL")
+        .where("pm25 IS NOT NULL")
         .selectExpr(*LAYER_CELL_KEY, "n_stations", f"pm25 + coalesce(residuals[{at}], 0D) AS corrected_pm25")
     )
 
@@ -119,9 +122,9 @@ def _krige_piece(piece, neighbours: int, range_m: float, nugget: float) -> np.nd
         _, examples, team_of_cell = np.unique(signatures, return_index=True, return_inverse=True)
         teams = np.nonzero(chosen[examples])[1].reshape(-1, size)
 
-    between_sites = covariance((x[:, None] - x) ** 2 + (y[:, None] - y) ** 2) + nugget * np.eye(len(x))
+    between = sum((axis[teams][:, :, None] - axis[teams][:, None, :]) ** 2 for axis in (x, y))
     system = np.ones((len(teams), size + 1, size + 1))
-    system[:, :size, :size] = between_sites[teams[:, :, None], teams[:, None, :]]
+    system[:, :size, :size] = covariance(between) + nugget * np.eye(size)
     system[:, size, size] = 0
     known = np.zeros((len(teams), size + 1, 1))
     known[:, :size, 0] = piece.residual[teams]

@@ -112,8 +112,7 @@ def corrected_network_gap(
 def kriged_residual_surface(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The satellite map corrected locally, by kriging the stations' residuals onto every city cell."""
     study = Study.from_tables(spark, data_dir, settings)
-    tiles, months, pairs = study.together("satellite_tiles", "months", "pairs")
-    return surfaces.krige_residuals(tiles, months, pairs)
+    return surfaces.krige_residuals(*study.together("city_tiles", "satellite_patches", "months", "pairs"))
 
 
 def cross_validated_bias_model(
@@ -139,8 +138,7 @@ def learned_exposure_surface(
 ) -> DataFrame:
     """A corrected PM2.5 map: the stored bias model applied to every city cell and month that has a satellite value.
 
-    Without `model_dir` a model is trained and stored first. A cell has no site type, so it is taken as a residential
-    site: the map is about the air where people live, not at the kerb. `people` is there to weight exposure.
+    Without `model_dir` a model is trained and stored first. `people` is there to weight exposure.
     """
     study = CovariateStudy.from_tables(spark, data_dir, settings)
 
@@ -156,11 +154,6 @@ def learned_exposure_surface(
         tiles.annotate(study.weather.groupBy("city_id").agg(by_month.alias("weather")))
         .read(study.land_use_patches, "left")
         .cells(inside_only=True)
-        .where("pm25 IS NOT NULL")
-        .selectExpr(
-            *LAYER_CELL_KEY, "people", "people AS population_at_station", "pm25 AS satellite_pm25", "land_class",
-            "'residential' AS station_type", *(f"weather[month].{name} AS {name}" for name in WEATHER),
-        )
+        .withColumns({name: F.expr(f"weather[month].{name}") for name in WEATHER})
     )
-    corrected = model.predict(cells, settings.pm25_range)
-    return corrected.selectExpr(*LAYER_CELL_KEY, "people", "satellite_pm25", "predicted_pm25 AS corrected_pm25")
+    return model.correct_cells(cells, settings.pm25_range)

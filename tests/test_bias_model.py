@@ -84,3 +84,12 @@ def test_the_stored_model_beats_the_satellite_and_maps_every_cell(spark, medium_
     at_sites = predicted.toPandas().merge(sites).merge(surface, on=["city_id", "month", "row_idx", "col_idx"])
     assert len(at_sites) > 10
     np.testing.assert_allclose(at_sites.corrected_pm25, at_sites.predicted_pm25, rtol=1e-6)
+
+
+def test_the_rarest_of_forty_site_types_is_learned(rows):
+    typed = rows.withColumns({
+        "station_type": F.expr("if(row_id < 4, 'kiln', 'type ' || row_id % 39)"),
+        "ground_pm25": F.expr("satellite_pm25 * if(row_id < 4, 2, 1)"),
+    })
+    errors = BiasModel.fit(typed).predict(typed).selectExpr("max(abs(predicted_pm25 / ground_pm25 - 1))")
+    assert errors.first()[0] < 0.03
