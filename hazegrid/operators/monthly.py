@@ -33,6 +33,11 @@ def means(
         F.min_by("longitude", "row_id").alias("longitude"),
         *extra,
     )
+    return with_reliability(months, min_completeness)
+
+
+def with_reliability(months: DataFrame, min_completeness: float) -> DataFrame:
+    """Add `days_in_month`, `completeness` and `reliable` to rows with a `month` and its `days_reported`."""
     return _with_completeness(months).withColumn("reliable", F.col("completeness") >= min_completeness)
 
 

@@ -37,7 +37,7 @@ def stream_delivery_quality(
     spark: SparkSession, feed_dir: str, store_dir: str, settings: Settings = DEFAULTS, every_seconds: int | None = None
 ) -> DataFrame:
     """Watch the feed day by day for missing fields, implausible values and late rows."""
-    arriving = feed.read_feed(spark, feed_dir)
+    arriving = feed.read_feed(feed.small_state_session(spark), feed_dir)
     feed.start_delivery_quality(arriving, store_dir, settings, _trigger(every_seconds)).awaitTermination()
     return feed.read_delivery_quality(spark, store_dir)
 

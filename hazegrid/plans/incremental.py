@@ -4,13 +4,14 @@ Jobs that are given no folder write to a new one below `spark.checkpoint.dir`.
 """
 
 import datetime
-from functools import cached_property
+from dataclasses import replace
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazegrid.functions.calendar import utc_month
-from hazegrid.operators import cubes, masks, rasters
+from hazegrid.operators import cubes, rasters
 from hazegrid.operators.patches import Patches, source_windows
 from hazegrid.operators.rasters import Raster
 from hazegrid.operators.sampling import CELL_KEY
@@ -20,7 +21,7 @@ from hazegrid.plans.study import Study
 from hazegrid.session import run_together
 from hazegrid.settings import DEFAULTS, Settings
 from hazegrid.sources import tables
-from hazegrid.storage import is_complete, new_folder, read_or_empty, save, temporary_snapshots
+from hazegrid.storage import checkpoint, is_complete, new_folder, read_or_empty, save, snapshot, temporary_snapshots
 from hazegrid.streaming.monthly_store import MonthlyMeansStore
 
 
@@ -34,13 +35,8 @@ def apply_monthly_load(
     """Merge the readings that arrived in one UTC month into the stored means. The load's number is its YYYYMM."""
     start = datetime.datetime(month.year, month.month, 1, tzinfo=datetime.UTC)
     stop = (start + datetime.timedelta(days=31)).replace(day=1)
-    archive = tables.read_readings(spark, data_dir)
-    load = archive.where((F.col("received_at") >= start) & (F.col("received_at") < stop))
-    cores = spark.sparkContext.defaultParallelism
-    if archive.rdd.getNumPartitions() < 4 * cores:  # one month of such an archive would leave most cores idle
-        load = load.repartition(cores, "row_id")
-    with temporary_snapshots(spark):
-        MonthlyMeansStore(spark, store_dir, settings).apply(month.year * 100 + month.month, load)
+    load = tables.read_readings(spark, data_dir).where((F.col("received_at") >= start) & (F.col("received_at") < stop))
+    MonthlyMeansStore(spark, store_dir, settings).apply(month.year * 100 + month.month, load)
 
 
 def upsert_late_readings(
@@ -57,52 +53,98 @@ def upsert_late_readings(
     )
 
 
+def _layer_digests(source_cells: DataFrame) -> DataFrame:
+    return source_cells.groupBy("city_id", "month").agg(F.expr("bit_xor(xxhash64(lat, lon, pm25)) AS digest"))
+
+
 class AlignedCubeStore:
     """An aligned satellite cube below `folder` that grows by one month at a time.
 
-    The geometry is fixed once: `grids`, `masks`, the source cubes' `axes` and the tiles' `windows` in those cubes.
-    Each month has a partition in `cells` and, written last and so marking it complete, its statistics in `layers`.
+    Each month has a partition in `source` (the validated cells as delivered), in `cells` (aligned) and, written last,
+    in `layers`. That holds each city's statistics, and a `signature` of all that its cells came from: the month's
+    source cells, the axes of the city's cube over all months, its boundary and its grid. A layer is aligned when that
+    differs, and only then. So a new city costs only its own layers, and a cube that widens redoes only its city.
     """
 
+    _SOURCE = "city_id BIGINT, month DATE, lat DOUBLE, lon DOUBLE, pm25 DOUBLE"
     _CELLS = "city_id BIGINT, month DATE, row_idx INT, col_idx INT, pm25 DOUBLE"
     _LAYERS = """city_id BIGINT, month DATE, n_cells BIGINT, n_valid BIGINT,
                  min_pm25 DOUBLE, mean_pm25 DOUBLE, max_pm25 DOUBLE"""
-    _GEOMETRY = ("grids", "masks", "axes", "windows")
 
-    def __init__(self, spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> None:
-        self.spark, self.folder, self.settings = spark, folder, settings
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self.spark, self.folder = spark, folder
 
-    def has_geometry(self) -> bool:
-        return all(is_complete(self.spark, f"{self.folder}/{name}") for name in self._GEOMETRY)
+    def source(self) -> DataFrame:
+        return read_or_empty(self.spark, f"{self.folder}/source", self._SOURCE)
 
-    def fix_geometry(self, inputs: RawInputs) -> None:
-        study = Study(inputs)
+    def cells(self) -> DataFrame:
+        return read_or_empty(self.spark, f"{self.folder}/cells", self._CELLS)
 
-        def windows() -> DataFrame:
-            tiles, cube = study.together("clipped_tiles", "inputs.satellite")
-            any_month = Raster(cube.grids.drop("month").distinct(), cube.segments.drop("month"), in_degrees=True)
-            return source_windows(tiles.grids, any_month, tiles.tasks)
-
-        run_together(
-            self.spark,
-            lambda: save(study.clipped_grids, f"{self.folder}/grids"),
-            lambda: save(masks.per_tile(study.mask_words), f"{self.folder}/masks"),
-            lambda: save(inputs.cube_axes, f"{self.folder}/axes"),
-            lambda: save(windows(), f"{self.folder}/windows"),
-        )
+    def layers(self) -> DataFrame:
+        return read_or_empty(self.spark, f"{self.folder}/layers", self._LAYERS)
+
+    def outstanding_months(self, published: DataFrame) -> list[datetime.date]:
+        """The months of some validated cells that the store lacks, or has in another version."""
+        theirs = checkpoint(_layer_digests(published))
+        ours = _layer_digests(self.source()).join(theirs.select("month").distinct(), "month", "left_semi")
+        unmatched = theirs.unionByName(ours).groupBy(theirs.columns).count().where("count = 1")
+        return _distinct_months(unmatched.select("month"))
+
+    def append(self, months: list[datetime.date], inputs: RawInputs) -> None:
+        """Take in some months of the published cells, each replacing itself, and align whatever is out of date."""
+        published = inputs.satellite_cells.select("city_id", "month", "lat", "lon", "pm25")
+        for month in months:
+            save(published.where(F.col("month") == month).drop("month"), self._partition("source", month))
+        study = Study(inputs)
+        with temporary_snapshots(self.spark):
+            axes = cubes.axes(self.source().union(published))
+            tiles, axes = run_together(self.spark, lambda: study.city_tiles, partial(snapshot, axes, "cube-axes"))
+            wanted = snapshot(self._signatures(study, axes), "signatures")
+            stale = snapshot(self._stale(wanted), "stale-layers")
+            cube = Raster(cubes.layers(axes).drop("month").distinct(), self._segments(published, axes), in_degrees=True)
+            windows = checkpoint(source_windows(tiles.grids, cube, tiles.tasks))
+            for month in _distinct_months(stale.select("month")):
+                cities, signatures, cells = (
+                    table.where(F.col("month") == month).drop("month") for table in (stale, wanted, self.source())
+                )
+                layer = replace(cube, segments=self._segments(cells, axes))
+                needed = windows.join(cities.join(signatures, "city_id"), "city_id", "left_semi")
+                aligned = tiles.read(Patches.gather(needed, layer, "pm25", "bilinear")).cells()
+                self._replace(month, cities, aligned.select(*CELL_KEY, "pm25"), signatures)
+        save(cubes.band_lookup(self.layers()), f"{self.folder}/band_months")
 
-    def has_month(self, month: datetime.date) -> bool:
-        return all(is_complete(self.spark, f"{self.folder}/{name}/month={month}") for name in ("cells", "layers"))
-
-    def append(self, month: datetime.date, satellite_cells: DataFrame) -> None:
-        """Validate, align and store one month of raw cells, replacing that month and no other."""
-        tiles, axes, windows = self._geometry
-        cells = rasters.validate(satellite_cells.where(F.col("month") == month), "pm25", self.settings.pm25_range)
-        delivered = windows.join(cells.select("city_id").distinct(), "city_id", "left_semi")
-        segments = rasters.pack(cubes.with_indices(cells, axes), "pm25")
-        layer = Raster(cubes.georeferences(axes), segments, in_degrees=True)
-        aligned = tiles.read(Patches.gather(delivered, layer, "pm25", "bilinear", tiles.tasks)).cells()
-        stored = save(aligned.select(*CELL_KEY, "pm25"), f"{self.folder}/cells/month={month}")
+    def _partition(self, table: str, month: datetime.date) -> str:
+        return f"{self.folder}/{table}/month={month}"
+
+    def _is_complete(self, month: datetime.date) -> bool:
+        return all(is_complete(self.spark, self._partition(table, month)) for table in ("cells", "layers"))
+
+    @staticmethod
+    def _segments(cells: DataFrame, axes: DataFrame) -> DataFrame:
+        return rasters.pack(cubes.with_indices(cells, axes), "pm25")
+
+    def _signatures(self, study: Study, axes: DataFrame) -> DataFrame:
+        geometry = study.clipped_grids, study.vertices, axes.where("axis != 'month'")
+        hashes = reduce(DataFrame.union, (part.selectExpr("city_id", "xxhash64(*) AS hash") for part in geometry))
+        cities = hashes.groupBy("city_id").agg(F.bit_xor("hash").alias("hash"))
+        layers = _layer_digests(self.source()).join(cities, "city_id").join(study.clipped_grids, "city_id", "left_semi")
+        return layers.selectExpr("city_id", "month", "xxhash64(digest, hash) AS signature")
+
+    def _stale(self, wanted: DataFrame) -> DataFrame:
+        """The layers that are absent, outdated, no longer wanted, or in a month whose writing was interrupted."""
+        complete = [month for month in _distinct_months(self.layers().select("month")) if self._is_complete(month)]
+        stored = read_or_empty(self.spark, f"{self.folder}/layers", wanted.schema.toDDL())
+        both = wanted.union(stored.where(F.col("month").isin(complete)))
+        return both.groupBy(wanted.columns).count().where("count = 1").select("city_id", "month").distinct()
+
+    def _replace(self, month: datetime.date, cities: DataFrame, aligned: DataFrame, signatures: DataFrame) -> None:
+        """Replace the cells of some cities in one month, and then that month's statistics."""
+        path = self._partition("cells", month)
+        with temporary_snapshots(self.spark):
+            if self._is_complete(month):
+                others = self.spark.read.parquet(path).join(cities, "city_id", "left_anti")
+                aligned = aligned.unionByName(snapshot(others, "other-cities"))
+            stored = save(aligned, path)
         statistics = stored.groupBy("city_id").agg(
             F.count("*").alias("n_cells"),
             F.count("pm25").alias("n_valid"),
@@ -110,50 +152,21 @@ class AlignedCubeStore:
             F.avg("pm25").alias("mean_pm25"),
             F.max("pm25").alias("max_pm25"),
         )
-        save(statistics, f"{self.folder}/layers/month={month}")
-        self.refresh_band_lookup()
-
-    def refresh_band_lookup(self) -> None:
-        save(cubes.band_lookup(self.layers()), f"{self.folder}/band_months")
-
-    def cells(self) -> DataFrame:
-        return read_or_empty(self.spark, f"{self.folder}/cells", self._CELLS)
-
-    def layers(self) -> DataFrame:
-        return read_or_empty(self.spark, f"{self.folder}/layers", self._LAYERS)
-
-    @cached_property
-    def _geometry(self) -> tuple[Tiles, DataFrame, DataFrame]:
-        paths = (f"{self.folder}/{name}" for name in self._GEOMETRY)
-        grids, tile_masks, axes, windows = map(self.spark.read.parquet, paths)
-        return Tiles.over(grids).clip(tile_masks), axes, windows
+        save(statistics.join(signatures, "city_id"), self._partition("layers", month))
 
 
 def append_satellite_month(
     spark: SparkSession, data_dir: str, store_dir: str, month: datetime.date, settings: Settings = DEFAULTS
 ) -> None:
     """Add or replace one month of the stored aligned cube."""
-    inputs = RawInputs(spark, data_dir, settings)
-    _open_cube(inputs, store_dir).append(month, inputs.table("satellite_cells"))
+    AlignedCubeStore(spark, store_dir).append([month], RawInputs(spark, data_dir, settings))
 
 
 def append_satellite_months(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Add every month that isn't completely stored yet, one at a time, and return a summary per city and month."""
+    """Add every month that is new, changed or not completely stored, and return a summary per city and month."""
     inputs = RawInputs(spark, data_dir, settings)
-    store = _open_cube(inputs, store_dir or new_folder(spark, "aligned-cube"))
-    published = inputs.table("satellite_cells")
-    outstanding = [month for month in _distinct_months(published.select("month")) if not store.has_month(month)]
-    for month in outstanding:
-        store.append(month, published)
-    if not outstanding:
-        store.refresh_band_lookup()  # an earlier run may have stopped just before this step
+    store = AlignedCubeStore(spark, store_dir or new_folder(spark, "aligned-cube"))
+    store.append(store.outstanding_months(inputs.satellite_cells), inputs)
     return store.layers()
-
-
-def _open_cube(inputs: RawInputs, store_dir: str) -> AlignedCubeStore:
-    store = AlignedCubeStore(inputs.spark, store_dir, inputs.settings)
-    if not store.has_geometry():
-        store.fix_geometry(inputs)
-    return store

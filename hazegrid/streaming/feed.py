@@ -2,24 +2,20 @@
 
 Each `start_` function returns a running query that keeps its table and its progress below `store_dir`; the matching
 `read_` function returns the table. By default a query works off what has arrived and stops; `trigger` changes that.
-Every batch overwrites what belongs to it, so a batch that is replayed after a stop is never counted twice.
-
-A repeat may come any time later, so no watermark could ever expire the memory of earlier measurements. That memory is
-therefore kept in month-partitioned Parquet, of which a batch reads only its own months, and not in the state store.
+A batch that is replayed after a stop is never counted twice.
 """
 
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from hazegrid.functions.calendar import utc_month
 from hazegrid.operators import archive_audit, exposure, monthly, readings, station_months
-from hazegrid.session import temporary_conf
+from hazegrid.session import side_session
 from hazegrid.settings import DEFAULTS, Settings
 from hazegrid.sources.headers import READING_LAYOUT, standardise
 from hazegrid.storage import read_or_empty, replace_partitions, save, snapshot, temporary_snapshots
+from hazegrid.streaming.history import Batch, History, on_shelves, shelf_of
 from hazegrid.streaming.monthly_store import MonthlyMeansStore
 
 FEED_SCHEMA = """row_id BIGINT, location_id STRING, city STRING, latitude STRING, longitude STRING, parameter STRING,
@@ -27,8 +23,8 @@ FEED_SCHEMA = """row_id BIGINT, location_id STRING, city STRING, latitude STRING
 
 _VALIDATED = """row_id BIGINT, location_id STRING, city STRING, latitude DOUBLE, longitude DOUBLE, parameter STRING,
                 value DOUBLE, unit STRING, date TIMESTAMP_LTZ, source STRING, _flag_missing_core BOOLEAN,
-                _flag_out_of_bbox BOOLEAN, _flag_out_of_range BOOLEAN, _flag_duplicate BOOLEAN,
-                batch BIGINT, month DATE"""
+                _flag_out_of_bbox BOOLEAN, _flag_out_of_range BOOLEAN, _flag_duplicate BOOLEAN"""
+_FIRST_KEYS = "row_id BIGINT, location_id STRING, date TIMESTAMP_LTZ, parameter STRING"
 _DAILY_QUALITY = """day DATE, n_rows BIGINT, n_pm25 BIGINT, n_missing_core BIGINT, n_out_of_bbox BIGINT,
                     n_out_of_range BIGINT, n_late BIGINT"""
 _GAPS = "city_id BIGINT, month DATE, exposure_pm25 DOUBLE, n_stations BIGINT, network_pm25 DOUBLE, gap DOUBLE"
@@ -60,24 +56,21 @@ def start_validation(
     feed: DataFrame, store_dir: str, settings: Settings = DEFAULTS, trigger: Trigger = None
 ) -> StreamingQuery:
     """Append every PM2.5 reading with its four flags; repeats are flagged however late they come."""
-    path = f"{store_dir}/readings"
-
-    def append(raw: DataFrame, batch: int) -> None:
-        parsed = snapshot(readings.parse(raw, settings).withColumn("month", utc_month("date")), "batch")
-        months = [row.month for row in parsed.select("month").distinct().collect()]  # bounded by the calendar
-        same_months = F.col("month").isin(months) | (F.isnull("month") & F.lit(None in months))
-        stored = read_or_empty(raw.sparkSession, path, _VALIDATED)
-        earlier = stored.where(same_months & (F.col("batch") < batch) & ~F.col("_flag_duplicate"))
-        validated = readings.validate(parsed, settings, earlier=earlier)
+    history = History(feed.sparkSession, f"{store_dir}/history", _FIRST_KEYS)
+
+    def append(raw: DataFrame, number: int) -> None:
+        batch = Batch.of(readings.parse(raw, settings))
+        validated = readings.validate(batch.rows, settings, earlier=batch.repeated_in(history.read()))
         flagged = validated.select("row_id", *readings.COLUMNS, *readings.FLAGS, "month")
-        save(flagged, f"{path}/batch={batch}", ["month"])
+        stored = save(flagged, f"{store_dir}/readings/batch={number}")
+        history.append(stored.where("NOT _flag_duplicate").withColumn("shelf", shelf_of("month")))
 
     return _start(feed, store_dir, append, trigger)
 
 
 def read_validated(spark: SparkSession, store_dir: str) -> DataFrame:
     """Every PM2.5 reading that has arrived so far, with its flags."""
-    return read_or_empty(spark, f"{store_dir}/readings", _VALIDATED).drop("batch", "month")
+    return read_or_empty(spark, f"{store_dir}/readings", _VALIDATED)
 
 
 def start_monthly_means(
@@ -93,6 +86,11 @@ def read_monthly_means(spark: SparkSession, store_dir: str) -> DataFrame:
     return MonthlyMeansStore(spark, store_dir).read().select(monthly.MEAN_COLUMNS)
 
 
+def small_state_session(spark: SparkSession) -> SparkSession:
+    """A session to read the feed of a query with little state in: each partition commits files on every batch."""
+    return side_session(spark, {"spark.sql.shuffle.partitions": "2"})
+
+
 def start_delivery_quality(
     feed: DataFrame, store_dir: str, settings: Settings = DEFAULTS, trigger: Trigger = None
 ) -> StreamingQuery:
@@ -101,9 +99,7 @@ def start_delivery_quality(
     def overwrite(days: DataFrame, batch: int) -> None:
         save(days.repartition(1), f"{store_dir}/daily_quality")
 
-    # A query keeps the partition count that it starts with, and each partition commits state files on every batch.
-    with temporary_conf(feed.sparkSession, "spark.sql.shuffle.partitions", "2"):
-        return _start(archive_audit.delivery_quality(feed, settings), store_dir, overwrite, trigger, mode="complete")
+    return _start(archive_audit.delivery_quality(feed, settings), store_dir, overwrite, trigger, mode="complete")
 
 
 def read_delivery_quality(spark: SparkSession, store_dir: str) -> DataFrame:
@@ -126,10 +122,10 @@ def start_network_gap(
 
     def update(raw: DataFrame, batch: int) -> None:
         registered = raw.join(stations.selectExpr("station_id AS location_id"), "location_id", "left_semi")
-        if months := store.apply(batch, registered):
-            network = station_months.ground_months(stations, store.read().where(F.col("month").isin(months)))
+        if shelves := store.apply(batch, registered):
+            network = station_months.ground_months(stations, store.read().where(on_shelves(shelves)))
             gaps = exposure.network_gap(exposures, network).where("n_stations > 0").drop("gap_pct")
-            replace_partitions(gaps, f"{store_dir}/gaps", "month")
+            replace_partitions(gaps.withColumn("shelf", shelf_of("month")), f"{store_dir}/gaps", "shelf")
 
     return _start(feed, store_dir, update, trigger)
 

@@ -1,77 +1,121 @@
 """Stored monthly means that take in one load of readings at a time, however late its rows are."""
 
-import datetime
-
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazegrid.functions.calendar import utc_month
-from hazegrid.operators import monthly, quality, readings
+from hazegrid.functions.calendar import day_bits, utc_day
+from hazegrid.functions.flags import any_flag
+from hazegrid.operators import monthly, readings
 from hazegrid.operators.readings import MEASUREMENT_KEY
 from hazegrid.settings import DEFAULTS, Settings
-from hazegrid.storage import exists, read_or_empty, replace_partitions, save, snapshot
+from hazegrid.storage import read_or_empty, replace_partitions, snapshot, temporary_snapshots
+from hazegrid.streaming.history import Batch, History, on_shelves
 
+_FIRSTS = """location_id STRING, date TIMESTAMP_LTZ, parameter STRING, month DATE, row_id BIGINT, load BIGINT,
+             latitude DOUBLE, longitude DOUBLE, value DOUBLE"""
 _MEANS = """location_id STRING, month DATE, mean_pm25 DOUBLE, days_reported INT, latitude DOUBLE, longitude DOUBLE,
             n_readings BIGINT, first_load BIGINT, last_load BIGINT, n_loads BIGINT,
-            days_in_month INT, completeness DOUBLE, reliable BOOLEAN"""
+            days_in_month INT, completeness DOUBLE, reliable BOOLEAN,
+            total DOUBLE, days INT, first_row_id BIGINT, shelf INT"""
+_KEY = [*monthly.KEY, "shelf"]
+
+# How the running sums of two sets of readings, from different loads, add up.
+_COMBINED = {
+    "total": "sum(total)",
+    "n_readings": "coalesce(sum(n_readings), 0)",
+    "days": "bit_or(days)",
+    "first_row_id": "min(first_row_id)",
+    "latitude": "min_by(latitude, first_row_id)",
+    "longitude": "min_by(longitude, first_row_id)",
+    "first_load": "min(first_load)",
+    "last_load": "max(last_load)",
+    "n_loads": "sum(n_loads)",
+}
+
+
+def _earliest(deliveries: DataFrame, *extra: Column) -> DataFrame:
+    """Per measurement, the delivery with the smallest `row_id`."""
+    chosen = [F.min_by(name, "row_id").alias(name) for name in ("row_id", "load", "latitude", "longitude", "value")]
+    return deliveries.groupBy(*MEASUREMENT_KEY, "month", "shelf").agg(*chosen, *extra)
+
+
+def _running_sums(firsts: DataFrame) -> DataFrame:
+    return firsts.where("value IS NOT NULL").groupBy(*_KEY).agg(
+        F.sum("value").alias("total"),
+        F.count("*").alias("n_readings"),
+        day_bits(utc_day("date")).alias("days"),
+        F.min("row_id").alias("first_row_id"),
+        *(F.min_by(name, "row_id").alias(name) for name in ("latitude", "longitude")),
+        F.min("load").alias("first_load"),
+        F.max("load").alias("last_load"),
+        F.count_distinct("load").alias("n_loads"),
+    )
 
 
 class MonthlyMeansStore:
     """Two Parquet tables below `folder`.
 
-    `history` keeps every load's checked readings, by load and month of measurement. It decides which delivery of a
-    measurement came first, with no limit on lateness. `means` has one row per location and month, by month. A load
-    reads and rewrites only the months that it has rows in.
+    `history` keeps the first delivery of every measurement, with a null `value` if that is flagged, and sets no limit
+    on lateness. `means` has one row per location and month, with the running sums that a load's new measurements are
+    added to. A row without `n_readings` is what remains of a month whose readings were all overtaken.
     """
 
     def __init__(self, spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> None:
         self.spark, self.settings = spark, settings
-        self._history, self._means = f"{folder}/history", f"{folder}/means"
+        self._history, self._means = History(spark, f"{folder}/history", _FIRSTS), f"{folder}/means"
 
     def read(self) -> DataFrame:
-        return read_or_empty(self.spark, self._means, _MEANS)
+        return read_or_empty(self.spark, self._means, _MEANS).where("n_readings > 0")
 
-    def apply(self, load: int, raw: DataFrame) -> list[datetime.date]:
-        """Merge a numbered load of standardised archive rows, and return the months that it touched.
+    def apply(self, load: int, raw: DataFrame) -> int:
+        """Merge a numbered load of standardised archive rows, and return the shelves that it touched, as bits.
 
-        The location-months in the load are recomputed from the history rather than incremented, so applying a load
-        twice changes nothing. After a stop, apply the interrupted load again before any other.
+        A load that is applied again has only repeats, and changes nothing. If the one before stopped halfway, its
+        months are first rebuilt from the history, which it never reached.
         """
-        path = f"{self._history}/load={load}"
-        started_before = exists(self.spark, path)
         parsed = readings.parse(raw.where("location_id IS NOT NULL"), self.settings)
         checked = readings.check_rows(parsed, self.settings)
-        columns = ["row_id", *MEASUREMENT_KEY, "latitude", "longitude", "value", *quality.flag_columns(checked)]
-        loaded = save(checked.select(*columns, utc_month("date").alias("month")), path, partition_by=["month"])
-
-        touched = snapshot(loaded.select(monthly.KEY).where("month IS NOT NULL").distinct(), "touched")
-        months = [row.month for row in touched.select("month").distinct().collect()]  # bounded by the calendar
-        if not months:
-            return months
-        in_months = F.col("month").isin(months)
-        history = read_or_empty(self.spark, self._history, f"{loaded.schema.toDDL()}, load BIGINT").where(in_months)
-        if started_before:
-            # The earlier attempt may have stopped while replacing these months, so their stored rows aren't trusted.
-            merged = self._aggregate(history)
-        else:
-            untouched = self.read().where(in_months).join(touched, monthly.KEY, "left_anti")
-            merged = self._aggregate(history.join(touched, monthly.KEY, "left_semi")).unionByName(untouched)
-        self._replace(months, merged)
-        return months
-
-    def _replace(self, months: list[datetime.date], rows: DataFrame) -> None:
-        written = Observation()
-        replace_partitions(rows.observe(written, F.collect_set("month").alias("months")), self._means, "month")
-        # An invalid first delivery that comes late can leave a month without any row.
-        for month in set(months) - set(written.get["months"]):
-            save(rows.drop("month").limit(0), f"{self._means}/month={month}")
-
-    def _aggregate(self, history: DataFrame) -> DataFrame:
-        provenance = [
-            F.count("*").alias("n_readings"),
-            F.min("load").alias("first_load"),
-            F.max("load").alias("last_load"),
-            F.count_distinct("load").alias("n_loads"),
-        ]
-        usable = quality.unflagged_firsts(history, MEASUREMENT_KEY)
-        return monthly.means(usable, self.settings.min_completeness, extra=provenance)
+        value = F.when(~any_flag(checked.columns), F.col("value")).alias("value")
+        with temporary_snapshots(self.spark):
+            batch = Batch.of(checked.select("row_id", *MEASUREMENT_KEY, "latitude", "longitude", value))
+            history = self._history.read()
+            firsts = snapshot(self._new_firsts(batch, history, load), "first-deliveries")
+
+            unfinished = self._history.begin(batch.shelves)
+            shelves = batch.shelves | unfinished
+            stored = read_or_empty(self.spark, self._means, _MEANS).where(on_shelves(shelves)).select(*_KEY, *_COMBINED)
+            if unfinished:
+                rebuilt = _running_sums(_earliest(history.where(on_shelves(shelves))))
+                stored = rebuilt.unionByName(stored.select(_KEY), allowMissingColumns=True)
+            self._replace(self._parts(stored, firsts, history.where(on_shelves(shelves)), load))
+            self._history.append(firsts)
+        return shelves
+
+    def _new_firsts(self, batch: Batch, history: DataFrame, load: int) -> DataFrame:
+        """The load's rows that are the first of their measurement: new ones, and those that overtake a known one."""
+        arrived = batch.rows.where("month IS NOT NULL").withColumn("load", F.lit(load).cast("bigint"))
+        known = batch.repeated_in(history).withColumn("known_row_id", F.col("row_id"))
+        deliveries = arrived.unionByName(known, allowMissingColumns=True)
+        earliest = _earliest(deliveries, F.min("known_row_id").alias("known_row_id"))
+        return earliest.where("row_id IS DISTINCT FROM known_row_id")
+
+    def _parts(self, stored: DataFrame, firsts: DataFrame, history: DataFrame, load: int) -> DataFrame:
+        """Running sums that add up to the new means.
+
+        Sums can't give back an overtaken reading, or tell whether they already count a load that comes out of turn.
+        The rare location-months where that matters are summed anew from the history.
+        """
+        out_of_turn = stored.where(F.col("last_load") >= load).join(firsts.select(_KEY).distinct(), _KEY, "left_semi")
+        overtaken = firsts.where("known_row_id IS NOT NULL")
+        revised = snapshot(overtaken.select(_KEY).union(out_of_turn.select(_KEY)).distinct(), "revised-months")
+        added = stored.unionByName(_running_sums(firsts))
+        if revised.isEmpty():
+            return added
+        deliveries = history.unionByName(firsts, allowMissingColumns=True).join(revised, _KEY, "left_semi")
+        anew = _running_sums(_earliest(deliveries)).unionByName(revised, allowMissingColumns=True)
+        return added.join(revised, _KEY, "left_anti").unionByName(anew)
+
+    def _replace(self, parts: DataFrame) -> None:
+        sums = parts.groupBy(*_KEY).agg(*(F.expr(f"{rule} AS {name}") for name, rule in _COMBINED.items()))
+        means = sums.withColumns({"mean_pm25": F.try_divide("total", "n_readings"), "days_reported": F.bit_count("days")})
+        replace_partitions(monthly.with_reliability(means, self.settings.min_completeness), self._means, "shelf")

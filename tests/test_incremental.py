@@ -8,12 +8,17 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from hazegrid.plans import feeds, incremental, sql
+from hazegrid.plans import feeds, ground, incremental, ingestion, sql
+from hazegrid.plans.study import Study
 from hazegrid.sources import tables
 from hazegrid.streaming import feed, monthly_store
+from hazegrid.streaming.history import Batch, History
 from hazegrid.streaming.monthly_store import MonthlyMeansStore
+from tests import awkward_tables
 from tests.comparison import assert_same_rows, run_sql
 
+JANUARY_SHELF = (2024 * 12 + 1) % 60
+
 
 @pytest.fixture(scope="module")
 def feed_dir(awkward_dir, tmp_path_factory):
@@ -36,6 +41,7 @@ def stop_after_second_call(monkeypatch, module, name: str) -> None:
         calls.append(write(*arguments))
         if len(calls) == 2:
             raise RuntimeError("stopped for the test")
+        return calls[-1]
 
     monkeypatch.setattr(module, name, failing)
 
@@ -67,7 +73,10 @@ def test_delivery_quality_survives_a_stop(spark, awkward_dir, feed_dir, tmp_path
     assert_same_rows(result.toArrow(), run_sql(sql.statement("delivery_quality"), awkward_dir))
 
 
-def test_the_streamed_gap_equals_the_batch_gap(spark, awkward_dir, feed_dir, tmp_path):
+def test_the_streamed_gap_survives_a_stop(spark, awkward_dir, feed_dir, tmp_path, monkeypatch):
+    static = Study.from_tables(spark, awkward_dir).together("stations", "exposures")
+    stop_after_second_call(monkeypatch, feed, "replace_partitions")
+    run_until_stopped(spark, lambda rows, folder: feed.start_network_gap(rows, *static, folder), feed_dir, tmp_path)
     result = feeds.stream_network_gap(spark, feed_dir, awkward_dir, str(tmp_path)).toArrow()
     expected = run_sql(sql.statement("network_gap"), awkward_dir).filter(pc.field("n_stations") > 0)
     assert_same_rows(result, expected.select(result.column_names))
@@ -77,12 +86,12 @@ def test_a_later_load_can_bring_the_first_delivery(spark, awkward_dir, tmp_path)
     store, archive = MonthlyMeansStore(spark, str(tmp_path)), tables.read_readings(spark, awkward_dir)
     overtaken = "value = '5000'"
     store.apply(1, archive.where(f"({overtaken}) IS NOT TRUE"))
-    before, january = set(store.read().collect()), sorted(tmp_path.glob("means/month=2024-01-01/*"))
+    before, january = set(store.read().collect()), sorted(tmp_path.glob(f"means/shelf={JANUARY_SHELF}/*"))
 
-    assert store.apply(2, archive.where(overtaken)) == [datetime.date(2024, 2, 1)]
+    assert store.apply(2, archive.where(overtaken)) == 1 << JANUARY_SHELF + 1
     [revised] = set(store.read().collect()) - before
     assert revised.location_id == "ODD"
-    assert sorted(tmp_path.glob("means/month=2024-01-01/*")) == january
+    assert sorted(tmp_path.glob(f"means/shelf={JANUARY_SHELF}/*")) == january != []
 
     store.apply(2, archive.where(overtaken))
     expected = run_sql(sql.statement("monthly_station_means"), awkward_dir)
@@ -110,3 +119,62 @@ def test_satellite_months_come_in_any_order_and_are_not_redone(spark, awkward_di
     assert_same_rows(stored.toArrow(), run_sql(sql.statement("align_satellite"), awkward_dir))
     bands = spark.read.parquet(f"{tmp_path}/band_months").where("city_id = 1").select("band", "label")
     assert sorted(bands.collect()) == [(1, "2024-01"), (2, "2024-02"), (3, "2024-04")]
+
+
+def test_loads_may_come_out_of_turn_or_grow(spark, awkward_dir, tmp_path):
+    store, archive = MonthlyMeansStore(spark, str(tmp_path)), tables.read_readings(spark, awkward_dir)
+    sent = archive.where("location_id = 'LONE' AND date LIKE '2024-03%'")
+    for load, rows in [(2, "row_id % 4 = 0"), (1, "row_id % 2 = 1"), (2, "row_id % 2 = 0")]:
+        store.apply(load, sent.where(rows))
+    assert store.read().select("n_readings", "first_load", "last_load", "n_loads").collect() == [(sent.count(), 1, 2, 2)]
+
+
+def test_dates_beyond_the_calendar_stop_nothing(spark, tmp_path):
+    arrived = datetime.datetime(2024, 1, 5, tzinfo=datetime.UTC)
+    dates = ["0001-01-01T00:00:00+05:30", "9999-12-31T23:00:00-05:00", *(f"2024-01-{day:02}" for day in range(1, 17))]
+    rows = [(n, "A", None, "28", "77", "pm25", "50", None, date, arrived) for n, date in enumerate(dates + dates[:2])]
+    data_dir, feed_dir = awkward_tables.write(tmp_path, {"readings": rows}), str(tmp_path / "feed")
+    spark.read.parquet(f"{data_dir}/readings.parquet").write.parquet(feed_dir)
+    means = ground.monthly_station_means(spark, data_dir).toArrow()
+    assert means.num_rows == 3
+
+    validated = feeds.stream_validate_readings(spark, feed_dir, str(tmp_path / "validated"))
+    assert_same_rows(validated.toArrow(), ingestion.validate_readings(spark, data_dir).toArrow())
+    assert_same_rows(feeds.stream_monthly_station_means(spark, feed_dir, str(tmp_path / "means")).toArrow(), means)
+    shared = ["location_id", "month", "mean_pm25", "days_reported", "reliable"]
+    assert_same_rows(incremental.upsert_late_readings(spark, data_dir).select(shared).toArrow(), means.select(shared))
+    city = spark.sql("SELECT 'A' AS station_id, 1L AS city_id, DATE '2024-01-01' AS month, 80D AS exposure_pm25")
+    feed.start_network_gap(feed.read_feed(spark, feed_dir), city, city, str(tmp_path / "gap")).awaitTermination()
+    assert feed.read_network_gap(spark, str(tmp_path / "gap")).select("n_stations", "gap").collect() == [(1, 30)]
+
+
+def test_a_batch_meets_only_its_repeats_in_a_history_that_stays_compact(spark, tmp_path, capsys):
+    history = History(spark, str(tmp_path), "location_id STRING, date TIMESTAMP_LTZ, parameter STRING")
+    key = "string(id) AS location_id", "TIMESTAMP '2024-01-15' AS date", "'pm25' AS parameter"
+    for number in range(30):
+        history.append(spark.range(100 * number, 100 * number + 100, 1, 1).selectExpr(*key, f"{JANUARY_SHELF} AS shelf"))
+    assert sorted(int(row.location_id) for row in history.read().collect()) == list(range(3000))
+    assert len(history.read().inputFiles()) == 3 + 6 and len(list(tmp_path.glob("part-*"))) == 3 + 7
+
+    repeats = Batch.of(spark.range(2990, 3100).selectExpr(*key)).repeated_in(history.read())
+    assert repeats.count() == 10
+    repeats.explain()
+    assert "Exchange hashpartitioning" not in capsys.readouterr().out
+
+
+@pytest.mark.parametrize("first", [0, 1])
+def test_the_cube_follows_a_table_that_gains_a_city_and_grows_wider(spark, tmp_path, first):
+    months, made = awkward_tables.MONTHS[:2], awkward_tables.Builder()
+    for city in (1, 2, 3):
+        made.ward(city, awkward_tables.polygon(awkward_tables.ring(76.0 + city, 28.6, 0.008)))
+    made.cube(1, 76.98, 28.58, 5, 5, months)
+    made.cube(2, 77.98, 28.58, 3, 5, months[:1])
+    made.cube(2, 77.96, 28.57, 8, 7, months[1:])
+    made.cube(3, 78.98, 28.58, 5, 5, months[1:])
+    early = [cell for cell in made.tables["satellite_cells"] if cell[1] == months[first]]
+    for cells in (early, made.tables["satellite_cells"]):
+        data_dir = awkward_tables.write(tmp_path, {**made.tables, "satellite_cells": cells})
+        summary = incremental.append_satellite_months(spark, data_dir, str(tmp_path / "store"))
+    assert_same_rows(summary.toArrow(), run_sql(sql.statement("aligned_layer_statistics"), data_dir))
+    stored = incremental.AlignedCubeStore(spark, str(tmp_path / "store")).cells()
+    assert_same_rows(stored.toArrow(), run_sql(sql.statement("align_satellite"), data_dir))
