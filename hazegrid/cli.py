@@ -13,6 +13,7 @@ from collections.abc import Callable, Sequence
 
 from hazegrid.plans import (
     alignment,
+    city_audit,
     deliveries,
     feeds,
     geometry,
@@ -20,6 +21,8 @@ from hazegrid.plans import (
     incremental,
     ingestion,
     modelling,
+    named_files,
+    national,
     network_audit,
     packages,
     resampling,
@@ -31,8 +34,8 @@ from hazegrid.sources.packages import DEFAULT_LAYOUT
 log = logging.getLogger(__name__)
 
 _MODULES = (
-    ingestion, alignment, packages, deliveries, ground, geometry, resampling, network_audit, modelling, incremental,
-    feeds,
+    ingestion, alignment, city_audit, packages, named_files, national, deliveries, ground, geometry, resampling,
+    network_audit, modelling, incremental, feeds,
 )
 _FILE_NAMES = [field.name for field in dataclasses.fields(DEFAULT_LAYOUT) if field.type is str]
 

@@ -43,6 +43,7 @@ class Network:
 
     cities: DataFrame  # city_id, last_tile_row, target_pm25, n_sites and the sites' level_sum
     candidates: DataFrame  # inhabited cells with a level_pm25 and no monitor
+    residents: DataFrame | None = None  # all inhabited cells with a level_pm25, and their people
 
     @classmethod
     def assess(cls, tiles: Tiles, stations: DataFrame) -> Self:
@@ -68,6 +69,7 @@ class Network:
         return cls(
             snapshot(cities.where("target_pm25 IS NOT NULL"), "networks"),
             levels.where("people > 0 AND n_sites IS NULL").select(*CELL_KEY, "tile_row", "level_pm25"),
+            levels.where("people > 0").select("city_id", "level_pm25", "people"),
         )
 
     def _scored(self, cities: DataFrame) -> DataFrame:

@@ -4,9 +4,11 @@ Jobs that are given no folder write to a new one below `spark.checkpoint.dir`.
 """
 
 import logging
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hazegrid.functions.calendar import utc_month
 from hazegrid.operators import cubes, grids, proximity, salting, sampling, station_months
@@ -17,7 +19,8 @@ from hazegrid.plans.inputs import RawInputs, StoredInputs, read_stored
 from hazegrid.plans.study import Study
 from hazegrid.session import run_together
 from hazegrid.settings import DEFAULTS, Settings
-from hazegrid.storage import checkpoint, new_folder, require, save, snapshot
+from hazegrid.sources.manifest import read_boundaries
+from hazegrid.storage import checkpoint, new_folder, save, snapshot, temporary_snapshots
 
 log = logging.getLogger(__name__)
 
@@ -45,13 +48,18 @@ def run_alignment(
     output_dir: str,
     report_dir: str,
     settings: Settings = DEFAULTS,
+    city_id: str | None = None,
 ) -> DataFrame:
-    """Run the second stage from the validated tables in `interim_dir` and a Parquet table of boundaries."""
-    if stage_status.was_begun(spark, interim_dir):  # a failed source's table may be left over from an older run
-        if failed := stage_status.read(spark, interim_dir).where("status = 'failed'").first():
-            raise RuntimeError(f"The ingestion stage could not load {failed.source}. {failed.reason}")
-    boundary_rows = spark.read.parquet(require(spark, boundary_path, "the boundary table"))
-    inputs = StoredInputs(partial(read_stored, spark, interim_dir), boundary_rows, settings)
+    """Run the second stage from the validated tables in `interim_dir`.
+
+    `boundary_path` is a Parquet table of boundaries, a manifest that names GeoJSON files, or one GeoJSON file. The
+    features of the last belong to `city_id` or, without it, to the city in their property of that name.
+    """
+    stage_status.require_success(spark, interim_dir)
+    stored = partial(read_stored, spark, interim_dir)
+    city = F.col("city_id").cast(stored("stations").schema["city_id"].dataType)
+    boundary_rows = read_boundaries(spark, boundary_path, report_dir, city_id).withColumn("city_id", city)
+    inputs = StoredInputs(stored, boundary_rows, settings)
     return store_alignment(Study(inputs, ground_positions=True), output_dir, report_dir)
 
 
@@ -61,9 +69,8 @@ def store_alignment(study: Study, output_dir: str, report_dir: str) -> DataFrame
         study.spark,
         lambda: _store_station_months(study, output_dir),
         lambda: _store_satellite(study, output_dir),
-        lambda: _store_population(study, output_dir),
         lambda: _store_grids(study, output_dir),
-        lambda: _store_summary(study, report_dir),
+        lambda: _store_summary(study, partial(_store_population, study, output_dir), report_dir),
         lambda: _report_unaligned_cities(study, report_dir),
     )
     return table
@@ -93,13 +100,15 @@ def _store_population(study: Study, output_dir: str) -> DataFrame:
     return save(study.population_tiles.cells().select(*CELL_KEY, "people"), f"{output_dir}/population")
 
 
-def _store_summary(study: Study, report_dir: str) -> DataFrame:
-    tiles, stations, months, means = study.together("population_tiles", "population_samples", "months", "monthly_means")
+def _store_summary(study: Study, aligned_population: Callable[[], DataFrame], report_dir: str) -> DataFrame:
+    people, (stations, months, means) = run_together(
+        study.spark, aligned_population, lambda: study.together("population_samples", "months", "monthly_means")
+    )
     summary = station_months.summarise(
         study.crop_windows,
         months,
         study.inputs.population_cells,
-        tiles.cells(inside_only=True),
+        people,
         stations,
         means,
         study.settings.low_match_share,
@@ -138,7 +147,8 @@ def alignment_summary(
     spark: SparkSession, data_dir: str, report_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Write, per city, the grid, the population before and after clipping, station coverage and ground match rate."""
-    return _store_summary(Study.from_tables(spark, data_dir, settings), report_dir or new_folder(spark, "reports"))
+    study, folder = Study.from_tables(spark, data_dir, settings), report_dir or new_folder(spark, "reports")
+    return _store_summary(study, lambda: study.population_tiles.cells(inside_only=True), folder)
 
 
 def sample_population_at_stations(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -175,13 +185,20 @@ def sample_satellite_at_stations(spark: SparkSession, data_dir: str, settings: S
     return Study.from_tables(spark, data_dir, settings).satellite_samples.select(SAMPLE_COLUMNS)
 
 
-def sample_satellite_at_readings(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """A city and a satellite value for every usable reading by its position alone, so moving sensors get one too.
+def sample_satellite_at_readings(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
+) -> DataFrame:
+    """Write a city and a satellite value for every usable reading by its position alone, so moving sensors get one too.
 
     The geometry is done once per distinct position and month, and the answer is joined back to the readings.
     """
-    inputs = RawInputs(spark, data_dir, settings)
-    study = Study(inputs)
+    with temporary_snapshots(spark):
+        sampled = _sample_at_readings(RawInputs(spark, data_dir, settings))
+        return save(sampled, f"{output_dir or new_folder(spark, 'output')}/satellite_at_readings")
+
+
+def _sample_at_readings(inputs: RawInputs) -> DataFrame:
+    spark, study = inputs.spark, Study(inputs)
     spot = ["latitude", "longitude", "month"]
     dated = inputs.usable_readings.withColumn("month", utc_month("date"))
     dated = dated.select("row_id", "location_id", "value", *spot)

@@ -8,7 +8,17 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from hazegrid.functions.flags import in_box
-from hazegrid.operators import cubes, exposure, gap_filling, rasters, siting, station_months, surfaces
+from hazegrid.operators import (
+    cubes,
+    exposure,
+    gap_filling,
+    random_networks,
+    rasters,
+    sampling,
+    siting,
+    station_months,
+    surfaces,
+)
 from hazegrid.operators.boundaries import FEATURE_KEY
 from hazegrid.operators.exposure import CITY_MONTH
 from hazegrid.operators.patches import Patches
@@ -18,7 +28,7 @@ from hazegrid.plans.inputs import RawInputs
 from hazegrid.plans.study import Study
 from hazegrid.session import run_together
 from hazegrid.settings import DEFAULTS, Settings
-from hazegrid.storage import new_folder, save
+from hazegrid.storage import new_folder, save, temporary_snapshots
 
 
 def city_exposure(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -58,9 +68,11 @@ def gap_filled_exposure(spark: SparkSession, data_dir: str, settings: Settings =
     study = Study.from_tables(spark, data_dir, settings)
 
     def filled_patches() -> Patches:
+        tiles, cube = study.together("clipped_tiles", "inputs.satellite")
         cells = cubes.with_indices(study.inputs.satellite_cells, study.inputs.cube_axes)
-        segments = rasters.pack(gap_filling.fill_gaps(cells.select(*LAYER_CELL_KEY, "pm25")), "pm25", CITY_MONTH)
-        return study.clipped_tiles.patches(replace(study.inputs.satellite, segments=segments), "pm25")
+        with temporary_snapshots(spark):
+            segments = rasters.pack(gap_filling.fill_gaps(cells.select(*LAYER_CELL_KEY, "pm25")), "pm25", CITY_MONTH)
+            return tiles.patches(replace(cube, segments=segments), "pm25")
 
     tiles, patches = run_together(spark, lambda: study.exposure_tiles, filled_patches)
     observed = exposure.exposure(tiles.cells()).select(*CITY_MONTH, "population", "covered_population", "exposure_pm25")
@@ -76,9 +88,9 @@ def ward_exposure(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
     ward_month = [*FEATURE_KEY, "month"]
     measured = exposure.exposure(study.ward_tiles.cells(inside_only=True), ward_month)
     sums = ["n_cells", "population", "covered_population"]
+    aligned_months = study.months.join(study.clipped_grids, "city_id", "left_semi")
     return (
-        study.features.join(study.months, "city_id")
-        .join(study.clipped_grids, "city_id", "left_semi")
+        sampling.in_each_month(study.features, aligned_months, "feature_id")
         .join(measured, ward_month, "left")
         .select("feature_id", "month", "city_id", "ward_name", *sums, "exposure_pm25", "max_pm25")
         .fillna(0, sums)  # wards too small to hold a cell centre
@@ -121,12 +133,24 @@ def next_monitor_sites(
 ) -> DataFrame:
     """Write the `count` cells per city where one more monitor would bring the network closest to exposure."""
     study = Study.from_tables(spark, data_dir, settings)
-    sites = _network(study).best_sites(study.clipped_grids, count)
-    return save(sites, f"{output_dir or new_folder(spark, 'output')}/next_monitor_sites")
+    with temporary_snapshots(spark):
+        sites = _network(study).best_sites(study.clipped_grids, count)
+        return save(sites, f"{output_dir or new_folder(spark, 'output')}/next_monitor_sites")
 
 
 def greedy_monitor_placement(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, budget: int = 10, tolerance: float = 0.01
 ) -> DataFrame:
     """Plan new monitors one after another until each city's network represents its residents or its budget is spent."""
-    return _network(Study.from_tables(spark, data_dir, settings)).greedy_plan(budget, tolerance)
+    with temporary_snapshots(spark):
+        plan = _network(Study.from_tables(spark, data_dir, settings)).greedy_plan(budget, tolerance)
+        return save(plan, new_folder(spark, "monitor-placement"))
+
+
+def siting_bias_significance(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, trials: int = 20_000
+) -> DataFrame:
+    """How often monitors placed at random among a city's residents would see air as clean as its real ones do."""
+    with temporary_snapshots(spark):
+        network = _network(Study.from_tables(spark, data_dir, settings))
+        return save(random_networks.p_values(network, trials), new_folder(spark, "siting-significance"))

@@ -19,10 +19,6 @@ def finish(status: DataFrame, interim_dir: str) -> DataFrame:
     return save(status, _path(interim_dir))
 
 
-def was_begun(spark: SparkSession, interim_dir: str) -> bool:
-    return exists(spark, _path(interim_dir))
-
-
 def is_finished(spark: SparkSession, interim_dir: str) -> bool:
     return is_complete(spark, _path(interim_dir)) and "source" in spark.read.parquet(_path(interim_dir)).columns
 
@@ -32,3 +28,9 @@ def read(spark: SparkSession, interim_dir: str) -> DataFrame:
     if not is_finished(spark, interim_dir):
         raise RuntimeError(f"The ingestion stage has not finished in {interim_dir}; run it first.")
     return spark.read.parquet(_path(interim_dir))
+
+
+def require_success(spark: SparkSession, interim_dir: str) -> None:
+    """Fail if the stage was begun and didn't load every source; that source's table may be left from an older run."""
+    if exists(spark, _path(interim_dir)) and (failed := read(spark, interim_dir).where("status = 'failed'").first()):
+        raise RuntimeError(f"The ingestion stage could not load {failed.source}. {failed.reason}")

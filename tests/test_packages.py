@@ -1,13 +1,15 @@
 """Delivered packages from files to station-months. The towns and their faulty files are made up for the tests."""
 
 import datetime
+import gzip
 import json
 
 import numpy as np
 import pytest
 
-from hazegrid.plans import deliveries, packages
+from hazegrid.plans import alignment, deliveries, named_files, packages
 from tests.awkward_tables import polygon, ring
+from tests.comparison import assert_same_rows
 from tests.file_writers import geotiff, netcdf, workbook
 
 
@@ -102,7 +104,7 @@ def test_each_source_of_each_package_stands_alone(spark, status, work_dir):
         ("impossible", "SatPM"): failed,
         ("undated", "SatPM"): failed,
     }
-    stored = spark.read.parquet(f"{work_dir}/interim/monthly_cells").select("package").distinct()
+    stored = spark.read.parquet(f"{work_dir}/interim/satellite_cells").where("row_idx >= 0").select("package").distinct()
     assert {row.package for row in stored.collect()} == {"monthly", "layer twice"}
     recorded = spark.read.parquet(f"{work_dir}/interim/source_status")
     assert recorded.where("status = 'failed' AND reason IS NULL").isEmpty()
@@ -161,3 +163,59 @@ def test_file_schemas_and_flag_counts(spark, raw_dir):
     assert {row.flag: row.n_flagged for row in counts} == {
         "_flag_missing_core": 0, "_flag_out_of_bbox": 0, "_flag_out_of_range": 0, "_flag_duplicate": 1
     }
+
+
+def test_each_kind_of_file_is_scanned_on_its_own(spark, raw_dir):
+    def of(table, package, *measures):
+        return tuple(table.where(table.package == package).selectExpr("count(*)", *measures).first())
+
+    assert of(deliveries.scan_readings_csv(spark, raw_dir), "sound", "max(line)", "sum(value)") == (17, 33, 1780)
+    assert of(deliveries.scan_readings_json(spark, raw_dir), "json", "max(location_id)", "sum(value)") == (1, "far", 9)
+    assert of(deliveries.scan_satellite_cubes(spark, raw_dir), "sound", "sum(pm25)") == (32, 1500 + 15 * 40 + 16 * 60)
+    assert of(deliveries.scan_population_rasters(spark, raw_dir), "sound", "sum(people)", "min(x)") == (1600, 16000, 703_400)
+
+
+def test_files_named_one_by_one_make_one_national_table(spark, tmp_path):
+    second_registry = workbook([["ID", "Lat", "Long"], ["007", 28.6, 77.1], ["B", 28.6, 77.1]])
+    # Without a pollutant column. Its first record repeats one of the first archive; its second is for the first city.
+    second_archive = json.dumps([
+        {"location": "007", "lat": 28.6, "lon": 77.1, "value": 9, "date": date} for date in ("2024-01-02", "2024-02-02")
+    ])
+    entries = [
+        ("stations", "a", "x1.xlsx", SOUND["stations.xlsx"]),
+        ("stations", "b", "x0.xlsx", second_registry),
+        ("stations", "c", "x2.xlsx", workbook([["ID", "Lat", "Long"], ["C", 28.6, 77.1]])),
+        ("readings", "", "x3.csv.gz", gzip.compress(SOUND["readings.csv"])),
+        ("readings", "", "x4.json", b"[cut off"),
+        ("readings", "b", "x5.JSON", second_archive.encode()),
+        ("satellite", "a", "x6.nc", cube()),
+        ("satellite", "b", "x7", None),
+        ("satellite", "c", "x8.nc", cube(days=(0, 30))),
+        ("population", "a", "x9.tif", SOUND["population.tif"]),
+        ("population", "b", "xa.tif", b"II*"),
+        ("population", "c", "xb.tif", None),
+        *(("boundary", city, "xc.geojson", SOUND["boundary.geojson"]) for city in "abc"),
+    ]
+    (tmp_path / "x7").mkdir()
+    contents = {"x7/2024-01.tif": JANUARY, "x7/202402.tif": FEBRUARY, "x7/overview.tif": b""}
+    for name, content in (contents | {name: content for *_, name, content in entries if content}).items():
+        (tmp_path / name).write_bytes(content)
+    lines = [f"{at},{source},{city},{tmp_path}/{name}" for at, (source, city, name, _) in enumerate(entries)]
+    (tmp_path / "manifest.csv").write_text("\n".join(["position,source,city_id,path", *reversed(lines)]))
+
+    table = named_files.named_files_to_station_months(spark, str(tmp_path / "manifest.csv"), str(tmp_path / "work"))
+    found = table.selectExpr(
+        "city_id", "line", "month(month)", "satellite_pm25", "population_at_station IS NOT NULL", "ground_pm25"
+    )
+    assert sorted(found.collect()) == [
+        ("a", 1, 1, 40, True, 80), ("a", 1, 2, 60, True, 9), ("a", 3, 1, None, False, None),
+        ("a", 3, 2, None, False, None), ("b", 2, 1, 40, False, None), ("b", 2, 2, 60, False, None),
+    ]
+    problems = spark.read.parquet(f"{tmp_path}/work/reports/file_status").where("status != 'ok'")
+    assert dict(problems.selectExpr("substring_index(uri, '/', -1)", "status").collect()) == {
+        "x4.json": "skipped", "overview.tif": "skipped", "x8.nc": "failed", "xa.tif": "failed", "xb.tif": "missing",
+    }
+
+    folders = (str(tmp_path / name) for name in ("xc.geojson", "work/interim", "one/output", "one/reports"))
+    one_city = alignment.run_alignment(spark, *folders, city_id="a")
+    assert_same_rows(one_city.toArrow(), table.where("city_id = 'a'").select(one_city.columns).toArrow())
