@@ -22,7 +22,8 @@ UNDETERMINED = "und"
 _LONGEST_GRAM = 4
 _FEATURE_BITS = 18
 _PASSAGE_CHARS = 120
-_EPOCHS, _BATCH_PASSAGES, _LEARNING_RATE = 3, 64, 0.5
+# Small steps and few epochs, because some passages are quotes in another language than their document's label.
+_EPOCHS, _BATCH_PASSAGES, _LEARNING_RATE = 2, 64, 0.1
 _RUN_BYTES = 1 << 17
 _PREDICTION = pa.struct({"lang_pred": pa.string(), "score": pa.float64(), "ambiguous": pa.bool_()})
 
