@@ -31,7 +31,7 @@ ODD_ROWS = [
     (904, prose(904, 30)),
     (905, prose(905, 30)),
     (905, prose(906, 30)),
-    (-907, "İstanbul ǅ \x00 😀😀 ÀB cd e\x1cf 漢字 ﻿"),
+    (-907, "İstanbul ǅ \x00 😀😀 ÀB\u00a0cd\u2028e\x1cf 漢字 \ufeff"),
     (2**63 - 1, LONG_TEXT),
 ]
 

@@ -44,7 +44,7 @@ def test_the_filter_loses_nothing_that_full_alignment_finds(rule, letters, monke
     draw = random.Random(5)
     patterns = [prose(number, n_words, letters) for number, n_words in enumerate([2, 6, 9, 14, 20, 30])]
     quotes = [corrupt(pattern, draw.randrange(len(pattern) // 4 + 1), draw) for pattern in patterns * 6]
-    texts = [f"{prose(50 + n, n % 3 * 5, letters)} {quote} {prose(n + 99, n % 2 * 9)}" for n, quote in enumerate(quotes)]
+    texts = [f"{prose(50 + n, n % 3 * 5, letters)} {text} {prose(n + 99, n % 2 * 9)}" for n, text in enumerate(quotes)]
     expected = {}
     for number, pattern in enumerate(patterns):
         width = min(len(pattern), rule.window)

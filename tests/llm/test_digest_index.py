@@ -7,7 +7,7 @@ from hazegrid.llm.digest_index import DigestIndex, drop_exact_duplicates
 from tests.comparison import assert_same_rows, run_sql
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, documents, rows_of
 
-SPACED = [(5, "a b"), (3, "a \t\r\n b"), (None, "a\x0bb"), (4, "a b "), (6, "A b"), (7, "a b"), (8, LONG_TEXT)]
+SPACED = [(5, "a b"), (3, "a \t\r\n b"), (None, "a\x0bb"), (4, "a b "), (6, "A b"), (7, "a\u00a0b"), (8, LONG_TEXT)]
 
 
 def test_odd_rows_agree_with_sql(spark, tmp_path):
@@ -35,7 +35,9 @@ def test_the_index_outlives_sessions_and_repeated_loads(spark, tmp_path):
     load = documents(later, [(1, "text  150"), (3, "new"), (2, "new")])
     for _ in range(2):
         decisions = index.add(load)
-        assert rows_of(decisions, "doc_id", "keep_id", "kept") == Counter([(1, 150, False), (2, 2, True), (3, 2, False)])
+        assert rows_of(decisions, "doc_id", "keep_id", "kept") == Counter(
+            [(1, 150, False), (2, 2, True), (3, 2, False)]
+        )
 
     stored = [pq.read_table(file)["digest"].to_pylist() for file in folder.glob("digests/*.parquet")]
     assert len(stored) == 5 and sum(map(len, stored)) == 101 and all(own == sorted(own) for own in stored)

@@ -87,7 +87,8 @@ def test_packed_numbers_come_back(numbers):
     pytest.param(2, ROWS + ODD_ROWS[:-1], {"block_bytes": 3000, "fan_in": 3}, id="a tree of exchanges"),
 ])
 def test_scores_equal_those_of_a_plain_model(spark, order, rows, layout):
-    scores = score_documents(documents(spark, rows), F.expr("doc_id % 5 != 0"), order, F.expr("doc_id % 3 = 0"), **layout)
+    train, tune = F.expr("doc_id % 5 != 0"), F.expr("doc_id % 3 = 0")
+    scores = score_documents(documents(spark, rows), train, order, tune, **layout)
 
     def ordered(results):
         return sorted(map(tuple, results), key=lambda row: (str(row[0]), row[-1]))

@@ -31,7 +31,7 @@ def test_own_notices_come_first_and_then_the_nearest_folder(spark):
         ("r/own.c", as_comment(FULL_TEXT["Apache-2.0"]), "Apache-2.0", "header", "r/own.c"),
         ("r/two.c", as_comment(FULL_TEXT["GPL-2.0"]), "GPL-2.0", "header", "r/two.c"),
         ("r/lesser.c", as_comment(FULL_TEXT["LGPL-3.0"]), "LGPL-3.0", "header", "r/lesser.c"),
-        ("r/bsd.c", "All rights reserved.\n" + as_comment(FULL_TEXT["BSD-3-Clause"]), "BSD-3-Clause", "header", "r/bsd.c"),
+        ("r/b.c", "All rights reserved.\n" + as_comment(FULL_TEXT["BSD-3-Clause"]), "BSD-3-Clause", "header", "r/b.c"),
         ("r/mine.c", "Copyright 2021 Quill Works. All rights reserved.", "LicenseRef-Reserved", "header", "r/mine.c"),
         ("r/long.txt", LONG_TEXT + "\nLicensed under CC BY-NC 4.0.", "CC-BY-NC-4.0", "header", "r/long.txt"),
         ("r/v/COPYING", f"{prose(1, 900)}\n\n{FULL_TEXT['GPL-3.0']}", "GPL-3.0", "license_file", "r/v/COPYING"),
@@ -67,7 +67,8 @@ def test_similarity_is_the_cosine_of_tf_idf_vectors(spark):
 
     def vector(text):
         users = {term: {name for name, other in templates if term in terms(other)} for term in terms(text)}
-        weights = {term: (1 + math.log(n)) * math.log(1 + 4 / (len(users[term]) or 1)) for term, n in terms(text).items()}
+        idf = {term: math.log(1 + 4 / (len(names) or 1)) for term, names in users.items()}
+        weights = {term: (1 + math.log(count)) * idf[term] for term, count in terms(text).items()}
         return {term: weight / math.hypot(*weights.values()) for term, weight in weights.items()}
 
     result = match_templates(

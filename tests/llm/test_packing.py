@@ -14,7 +14,7 @@ from hazegrid.llm.packing import OpenBins, assemble_sequences, pack_documents
 from hazegrid.llm.tokens import BatchEncoder
 from tests.llm.corpus import ODD_ROWS, documents, prose, rows_of
 
-FRAGMENTS = [*" \n\t\r.,!?;:'s1aZéà \u0085 　漢😀\x00\x1c", "  ", "'ll", " the", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\r.,!?;:'s1aZéà\u00a0\u0085\u2028\u3000漢😀\x00\x1c", "  ", "'ll", " the", "<|endoftext|>"]
 
 
 @pytest.mark.parametrize("vocabulary", ["byte_bpe_50k.json", "word_bpe_49k.json"])

@@ -9,8 +9,12 @@ from hazegrid.storage import save
 from tests.llm.corpus import documents, prose, rows_of, table
 
 ITEM = prose(77, 40, "abcdefg")
-CLEAN = [(n, prose(n, 200, letters), lang) for n, (lang, letters) in enumerate([("x", "abcdefg"), ("y", "tuvwxyz")] * 9)]
-CLEAN += [(None, prose(50, 99, "abcdefg"), None), (3, prose(51, 99, "abcdefg"), "x"), (20, prose(0, 80_000, "tuvwxyz"), "y")]
+CLEAN = [
+    *((n, prose(n, 200, letters), lang) for n, (lang, letters) in enumerate([("x", "abcdefg"), ("y", "tuvwxyz")] * 9)),
+    (None, prose(50, 99, "abcdefg"), None),
+    (3, prose(51, 99, "abcdefg"), "x"),
+    (20, prose(0, 80_000, "tuvwxyz"), "y"),
+]
 DROPPED = {
     "language_id": [(30, None, "x"), (31, "", None), (32, "12 345", "y")],
     "exact_dedup": [CLEAN[2], (40, CLEAN[0][1].replace(" ", "\n "), "x")],

@@ -43,7 +43,7 @@ def test_pseudonyms_are_valid_and_linked_across_spellings(spark):
     assert not any(set(new[kind]) & set(SPELLINGS[kind]) for kind in KINDS)
 
     for kind in ("card", "iban", "ssn", "phone"):
-        assert [re.sub(r"\d", "0", value) for value in new[kind]] == [re.sub(r"\d", "0", old) for old in SPELLINGS[kind]]
+        assert re.sub(r"\d", "0", ";".join(new[kind])) == re.sub(r"\d", "0", ";".join(SPELLINGS[kind]))
         assert len({re.sub(r"^\+1|\D", "", value) for value in new[kind]}) == 1
     assert passes_luhn(new["card"][0]) and new["card"][0].startswith("4")
     assert int("".join(str(int(char, 36)) for char in new["iban"][0][4:] + new["iban"][0][:4])) % 97 == 1

@@ -18,7 +18,7 @@ from tests.llm.corpus import ODD_ROWS, assert_native, documents
 TEXTS = [
     '😀é token = "' + "0f" * 20 + '" and AKIA' + "A" * 16 + " AKIA" + "B" * 15,
     "secret=token: abcdefg PassWord':'hunter22 APIKEY=123456 api_key : 12345",
-    "toKen=abcdef toKen=abcdef " + "a" * 23 + " " + "b" * 24,
+    "toKen=abcdef to\u212aen=abcdef " + "a" * 23 + " " + "b" * 24,
     "-----BEGIN RSA PRIVATE KEY----- ghp_" + "x" * 36 + " xoxb-" + "1" * 20 + " sk_live_" + "z" * 24,
     "AIza" + "y" * 35 + " Bearer eyJ" + "h" * 9 + ".eyJ" + "p" * 9 + "." + "s" * 20 + " db://me:pass@host",
     "tok oke ken, but nothing to find",

@@ -64,16 +64,17 @@ def test_links_connect_what_all_pairs_would(spark, distance, crowd):
 
 def test_the_table_and_odd_rows_agree_with_brute_force(spark, small_dir, tmp_path):
     stored = pq.read_table(f"{small_dir}/documents.parquet").to_pylist()
-    rows = [*((row["doc_id"], row["text"]) for row in stored), *ODD_ROWS, (910, "One"), (911, "one  TWO"), (912, "a b c d")]
+    rows = [(row["doc_id"], row["text"]) for row in stored]
+    rows += [*ODD_ROWS, (910, "One"), (911, "one  TWO"), (912, "a b c d")]
     rows += [(1000 + n, f"{prose(1, 500)} {prose(n, 6)}") for n in range(150)]
     documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
     prints = [(doc_id, plain_fingerprint(text)) for doc_id, text in rows]
     distinct = {own for _, own in prints}
     class_of = classes(distinct, close_pairs(distinct, 2))
     assert max(map(len, class_of.values())) > 16
+    ids = {own: [n for n, other in prints if other in class_of[own] and n is not None] for own in distinct}
     assert rows_of(queries.near_duplicates(spark, str(tmp_path)), "*") == Counter(
-        (doc_id, f"{own:016x}", min((n for n, other in prints if other in class_of[own] and n is not None), default=None))
-        for doc_id, own in prints
+        (doc_id, f"{own:016x}", min(ids[own], default=None)) for doc_id, own in prints
     )
 
 
