@@ -23,7 +23,7 @@ def _histograms(residents: DataFrame) -> DataFrame:
     """
     levels = residents.groupBy("city_id", "level_pm25").agg(F.sum("people").alias("people"))
     city = map(F.expr, ["sum(people) AS everyone", "min(level_pm25) AS low", "max(level_pm25) AS high"])
-    shares = with_group_values(levels, ["city_id"], "level_pm25", *city).withColumn("share", F.expr("people / everyone"))
+    shares = with_group_values(levels, ["city_id"], "level_pm25", *city).selectExpr("*", "people / everyone AS share")
     bins = running_total(shares, ["city_id", "level_pm25"], F.col("share"), "so_far").groupBy(
         "city_id",
         F.expr(f"floor((so_far - share) * {_SHARE_BINS} + 0.3)"),  # the offset keeps round shares off the borders

@@ -1,4 +1,4 @@
-"""Each city's verdict: its corrected exposure, the monitors' gap from it, and the cell where one more would help most."""
+"""Each city's verdict: its corrected exposure, the monitors' gap from it, and where one more would help most."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -43,7 +43,8 @@ def _best_sites(corrected: DataFrame, audited: DataFrame, occupied: DataFrame) -
 def verdicts(gaps: DataFrame, corrected: DataFrame, occupied: DataFrame, clipped_grids: DataFrame) -> DataFrame:
     """One row per grid, from the months in which the city has a gap. `occupied` are the cells with a monitor."""
     audited, measures = gaps.where("gap IS NOT NULL"), ["exposure_pm25", "network_pm25", "corrected_pm25"]
-    means = audited.groupBy("city_id").agg(F.count("*").alias("n_months"), *(F.avg(name).alias(name) for name in measures))
+    averages = [F.avg(name).alias(name) for name in measures]
+    means = audited.groupBy("city_id").agg(F.count("*").alias("n_months"), *averages)
     sites = _best_sites(corrected, audited, occupied)
     cities = clipped_grids.join(means, "city_id", "left").join(sites, "city_id", "left")
     return grids.with_centres(cities).selectExpr(

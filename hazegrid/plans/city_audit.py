@@ -45,8 +45,8 @@ class _Audit(CovariateStudy):
     """A study whose aligned parts are read from `work_dir`, and the stages that fill that folder."""
 
     def __init__(self, spark: SparkSession, data_dir: str, work_dir: str, settings: Settings) -> None:
-        self.data_dir = data_dir
-        self.interim_dir, self.output_dir, self.report_dir = (f"{work_dir}/{n}" for n in ("interim", "output", "reports"))
+        self.data_dir, self.interim_dir = data_dir, f"{work_dir}/interim"
+        self.output_dir, self.report_dir = f"{work_dir}/output", f"{work_dir}/reports"
         super().__init__(_Covariates(spark, data_dir, self.interim_dir, settings))
 
     def stored(self, name: str) -> DataFrame:

@@ -15,7 +15,6 @@ from hazegrid.operators import cubes, rasters
 from hazegrid.operators.patches import Patches, source_windows
 from hazegrid.operators.rasters import Raster
 from hazegrid.operators.sampling import CELL_KEY
-from hazegrid.operators.tiles import Tiles
 from hazegrid.plans.inputs import RawInputs
 from hazegrid.plans.study import Study
 from hazegrid.session import run_together

@@ -107,7 +107,7 @@ def ingest_named_files(
 def named_files_to_station_months(
     spark: SparkSession, manifest_path: str, work_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Run both stages on the files of a manifest, below `work_dir`. Each station also has its `line` in its workbook."""
+    """Run both stages on the files of a manifest, below `work_dir`. Stations also have their `line` in the workbook."""
     interim_dir, report_dir = f"{work_dir}/interim", f"{work_dir}/reports"
     ingest_named_files(spark, manifest_path, interim_dir, report_dir, settings)
     table = run_alignment(spark, manifest_path, interim_dir, f"{work_dir}/output", report_dir, settings)

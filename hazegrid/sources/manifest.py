@@ -67,8 +67,8 @@ class Manifest:
                           WHEN error IS NOT NULL THEN struct('failed', error AS col2)
                           WHEN scanned THEN struct('ok', NULL)
                           ELSE struct('skipped', 'not a dated GeoTIFF') END"""
-        judged = self.listing.where(F.col("source") == source).join(errors, FILE_KEY, "left")
-        return self.by_city(judged).selectExpr("city_id", "source", "uri", f"inline(array({verdict})) AS (status, reason)")
+        judged = self.by_city(self.listing.where(F.col("source") == source).join(errors, FILE_KEY, "left"))
+        return judged.selectExpr("city_id", "source", "uri", f"inline(array({verdict})) AS (status, reason)")
 
 
 def read_boundaries(spark: SparkSession, path: str, report_dir: str, city_id: str | None = None) -> DataFrame:

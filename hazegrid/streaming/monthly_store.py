@@ -117,5 +117,5 @@ class MonthlyMeansStore:
 
     def _replace(self, parts: DataFrame) -> None:
         sums = parts.groupBy(*_KEY).agg(*(F.expr(f"{rule} AS {name}") for name, rule in _COMBINED.items()))
-        means = sums.withColumns({"mean_pm25": F.try_divide("total", "n_readings"), "days_reported": F.bit_count("days")})
+        means = sums.selectExpr("*", "try_divide(total, n_readings) AS mean_pm25", "bit_count(days) AS days_reported")
         replace_partitions(monthly.with_reliability(means, self.settings.min_completeness), self._means, "shelf")

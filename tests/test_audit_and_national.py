@@ -57,8 +57,9 @@ def test_an_interrupted_audit_goes_on_to_the_right_verdicts(spark, awkward_dir,
 
 
 def test_a_national_cell_is_the_mean_of_the_valid_centres_in_it(spark):
-    points = spark.sql("""SELECT * FROM VALUES (77.001D, 28.019D, 10D), (77.019D, 28.001D, 40D), (77.01D, 28.01D, NULL),
-                          (77.021D, 28.001D, 7D), (NULL, NULL, 1D), (double('nan'), 0D, 1D) AS points(lon, lat, pm25)""")
+    points = spark.sql("""
+        SELECT * FROM VALUES (77.001D, 28.019D, 10D), (77.019D, 28.001D, 40D), (77.01D, 28.01D, NULL),
+            (77.021D, 28.001D, 7D), (NULL, NULL, 1D), (double('nan'), 0D, 1D) AS points(lon, lat, pm25)""")
     assert sorted(mosaic.mean_per_cell(points, "pm25", 50).collect()) == [(3099, 12850, 25), (3099, 12851, 7)]
 
 
@@ -74,7 +75,7 @@ def surroundings(cells: pd.DataFrame, centres: pd.DataFrame, per_degree: int):
 
 def test_sharing_a_raster_equals_giving_each_city_its_own_cut_of_it(spark, awkward_dir, tmp_path):
     aligned = national.align_national_rasters(spark, awkward_dir, str(tmp_path)).toArrow()
-    satellite, population = (pd.read_parquet(tmp_path / f"rasters/{name}/cells") for name in ("satellite", "population"))
+    satellite, population = (pd.read_parquet(f"{tmp_path}/rasters/{n}/cells") for n in ("satellite", "population"))
     assert "city_id" not in {*satellite, *population}
 
     made = awkward_tables.Builder()

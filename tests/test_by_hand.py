@@ -144,8 +144,8 @@ def test_p_values_are_close_to_the_exact_ones(spark):
 
 
 def test_a_held_out_station_gets_the_others_line_however_narrow_their_spread(spark):
-    rows = []
-    for city, (step, at, label) in enumerate([(2e-6, 1.5, 7.0), (2e-6, 1.5, 900.0), (1e-5, 1.5, 7.0), (1e-3, 5e5, 7.0)]):
+    rows, cases = [], [(2e-6, 1.5, 7.0), (2e-6, 1.5, 900.0), (1e-5, 1.5, 7.0), (1e-3, 5e5, 7.0)]
+    for city, (step, at, label) in enumerate(cases):
         rows += [(1 + n // 2, n, city, 180.3 + n * step, 50.0 + n) for n in range(3)]
         rows.append((9, 0, city, 180.3 + at * step, label))
     rows += [(station, 0, 9, station / 7, 3 * station + 2.0 + (station == 9) * 99) for station in range(600)]
@@ -163,9 +163,9 @@ def test_kriging_beside_ten_thousand_stations_in_200_metres(spark):
     sites = pd.DataFrame({**grid, "site_x": x, "site_y": y, "residual": residual, "site_order": range(10_000)})
     layers = spark.createDataFrame(pd.DataFrame([grid]))
     pieces = nearest.sites_near_tiles(layers, spark.createDataFrame(sites), ["city_id"], 16).toPandas()
-    pieces = pieces.assign(cell_size=100.0, **{
-        name: [np.array([site[name] for site in own]) for own in pieces.sites] for name in ("site_x", "site_y", "residual")
-    })
+    pieces["cell_size"] = 100.0
+    for name in ("site_x", "site_y", "residual"):
+        pieces[name] = [np.array([site[name] for site in own]) for own in pieces.sites]
     assert pieces.sites.map(len).max() <= 512
     for piece in pieces.itertuples():
         distance = np.hypot(x - piece.col_from - 0.5, y - piece.row_from - 0.5)

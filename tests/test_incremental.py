@@ -126,7 +126,8 @@ def test_loads_may_come_out_of_turn_or_grow(spark, awkward_dir, tmp_path):
     sent = archive.where("location_id = 'LONE' AND date LIKE '2024-03%'")
     for load, rows in [(2, "row_id % 4 = 0"), (1, "row_id % 2 = 1"), (2, "row_id % 2 = 0")]:
         store.apply(load, sent.where(rows))
-    assert store.read().select("n_readings", "first_load", "last_load", "n_loads").collect() == [(sent.count(), 1, 2, 2)]
+    provenance = store.read().select("n_readings", "first_load", "last_load", "n_loads")
+    assert provenance.collect() == [(sent.count(), 1, 2, 2)]
 
 
 def test_dates_beyond_the_calendar_stop_nothing(spark, tmp_path):
@@ -151,8 +152,8 @@ def test_dates_beyond_the_calendar_stop_nothing(spark, tmp_path):
 def test_a_batch_meets_only_its_repeats_in_a_history_that_stays_compact(spark, tmp_path, capsys):
     history = History(spark, str(tmp_path), "location_id STRING, date TIMESTAMP_LTZ, parameter STRING")
     key = "string(id) AS location_id", "TIMESTAMP '2024-01-15' AS date", "'pm25' AS parameter"
-    for number in range(30):
-        history.append(spark.range(100 * number, 100 * number + 100, 1, 1).selectExpr(*key, f"{JANUARY_SHELF} AS shelf"))
+    for first in range(0, 3000, 100):
+        history.append(spark.range(first, first + 100, 1, 1).selectExpr(*key, f"{JANUARY_SHELF} AS shelf"))
     assert sorted(int(row.location_id) for row in history.read().collect()) == list(range(3000))
     assert len(history.read().inputFiles()) == 3 + 6 and len(list(tmp_path.glob("part-*"))) == 3 + 7
 

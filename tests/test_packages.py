@@ -104,7 +104,7 @@ def test_each_source_of_each_package_stands_alone(spark, status, work_dir):
         ("impossible", "SatPM"): failed,
         ("undated", "SatPM"): failed,
     }
-    stored = spark.read.parquet(f"{work_dir}/interim/satellite_cells").where("row_idx >= 0").select("package").distinct()
+    stored = spark.read.parquet(f"{work_dir}/interim/satellite_cells").where("row_idx >= 0").select("package")
     assert {row.package for row in stored.collect()} == {"monthly", "layer twice"}
     recorded = spark.read.parquet(f"{work_dir}/interim/source_status")
     assert recorded.where("status = 'failed' AND reason IS NULL").isEmpty()
@@ -172,7 +172,8 @@ def test_each_kind_of_file_is_scanned_on_its_own(spark, raw_dir):
     assert of(deliveries.scan_readings_csv(spark, raw_dir), "sound", "max(line)", "sum(value)") == (17, 33, 1780)
     assert of(deliveries.scan_readings_json(spark, raw_dir), "json", "max(location_id)", "sum(value)") == (1, "far", 9)
     assert of(deliveries.scan_satellite_cubes(spark, raw_dir), "sound", "sum(pm25)") == (32, 1500 + 15 * 40 + 16 * 60)
-    assert of(deliveries.scan_population_rasters(spark, raw_dir), "sound", "sum(people)", "min(x)") == (1600, 16000, 703_400)
+    population = deliveries.scan_population_rasters(spark, raw_dir)
+    assert of(population, "sound", "sum(people)", "min(x)") == (1600, 16000, 703_400)
 
 
 def test_files_named_one_by_one_make_one_national_table(spark, tmp_path):

@@ -129,7 +129,8 @@ def test_a_long_series_makes_more_tasks_and_no_wider_rows(spark, monkeypatch):
 
 
 def test_the_points_of_one_huge_city_are_spread_over_all_tasks(spark):
-    unhelped = side_session(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    conf = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    unhelped = side_session(spark, conf)
     assert spark.conf.get("spark.sql.adaptive.enabled") == "true"
     points = unhelped.range(8000).selectExpr("27.11D + id / 1e7D AS latitude", "75.01D AS longitude")
     city = unhelped.sql(f"SELECT {CITY_GRID}, 27.1D AS lat_min, 27.2D AS lat_max, 75D AS lon_min, 75.1D AS lon_max")
