@@ -5,6 +5,7 @@ east and rows run south, both from 0.
 """
 
 import math
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -114,14 +115,12 @@ def in_clipped_indices(windows: DataFrame) -> DataFrame:
 
 def cities_without_grid(cities: DataFrame, features: DataFrame, clipped: DataFrame) -> DataFrame:
     """Those of the `city_id` values in `cities` that cannot be aligned, with the `reason`."""
-    outlined = features.select("city_id", F.lit(True).alias("outlined")).distinct()
+    steps = (table.selectExpr("city_id", f"{step} AS step") for step, table in enumerate([cities, features, clipped]))
     return (
-        cities.select("city_id")
-        .where("city_id IS NOT NULL")
-        .distinct()
-        .join(clipped, "city_id", "left_anti")
-        .join(outlined, "city_id", "left")
-        .selectExpr("city_id", "if(outlined, 'boundary misses its grid', 'no usable boundary') AS reason")
+        reduce(DataFrame.union, steps)
+        .groupBy("city_id").agg(F.max("step").alias("reached"))
+        .where("city_id IS NOT NULL AND reached < 2")
+        .selectExpr("city_id", "if(reached = 1, 'boundary misses its grid', 'no usable boundary') AS reason")
     )
 
 
