@@ -27,17 +27,22 @@ class ChatTemplate:
         return text
 
 
-def _parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
-    """Gather the turns of each `block` in order. A block that ties overfill is cut by turn, and then by hash."""
+def _with_part(turns: DataFrame, turns_per_part: int) -> DataFrame:
+    """Add the `part` that a turn is rendered in: its `block`, cut by turn and then by hash if ties overfill it."""
     sizes = turns.groupBy("dialogue", "block").agg(F.ceil(F.count("*") / turns_per_part).alias("n_cuts"))
     overfull = snapshot(sizes.where("n_cuts > 1"), "overfull-blocks")
     cut = F.struct("turn", F.pmod(F.xxhash64("speaker", "text"), F.col("n_cuts")).alias("tie"))
-    in_order = F.struct(F.isnull("turn").alias("unnumbered"), "turn", "speaker", "text")
-    return (
-        turns.join(overfull, ["dialogue", "block"], "left")
-        .groupBy("dialogue", "block", F.when(F.col("n_cuts").isNotNull(), cut).alias("cut"))
-        .agg(F.sort_array(F.collect_set(in_order)).alias("turns"))
-    )
+    part = F.struct("dialogue.conv_id", "block.number", F.when(F.isnotnull("n_cuts"), cut).alias("cut"))
+    return turns.join(overfull, ["dialogue", "block"], "left").withColumn("part", part)
+
+
+def _perspectives(turns: DataFrame, system_speaker: str) -> DataFrame:
+    """Every `part` with each participant of its dialogue as the `perspective`. No text is shuffled for this."""
+    participants = turns.where(F.col("speaker") != system_speaker).selectExpr("dialogue", "speaker AS perspective")
+    parts = turns.select("dialogue", "part").distinct()
+    salted = per_salt(participants.distinct().join(parts.groupBy("dialogue").agg(salts("part")), "dialogue"))
+    pairs = parts.withColumn("salt", F.expr(salt_bit("part"))).join(salted, ["dialogue", "salt"])
+    return pairs.select("part", "perspective")
 
 
 def rotate_perspectives(
@@ -71,9 +76,8 @@ def rotate_perspectives(
         F.col(speaker).cast("string").alias("speaker"),
         whole_text().alias("text"),
     )
-    participants = turns.where(F.col("speaker") != system_speaker).selectExpr("dialogue", "speaker AS perspective")
-    salted = per_salt(participants.distinct().join(turns.groupBy("dialogue").agg(salts("block")), "dialogue"))
-    parts = _parts(turns, turns_per_part).withColumn("salt", F.expr(salt_bit("block")))
+    turns = _with_part(turns, turns_per_part)
+    parts = turns.groupBy("part").agg(F.sort_array(F.collect_set(F.struct("turn", "speaker", "text"))).alias("turns"))
 
     def is_own(turn: Column) -> Column:
         return turn["speaker"].eqNullSafe(F.col("perspective"))
@@ -87,17 +91,17 @@ def rotate_perspectives(
         )
         return F.concat_ws("", F.when(place > 0, "\n"), F.lit(template.opening), role, F.lit("\n"))
 
-    rendered = parts.join(salted, ["dialogue", "salt"]).withColumns({
+    rendered = parts.join(_perspectives(turns, system_speaker), "part").withColumns({
         "headers": F.transform("turns", header),
         "bodies": F.transform("turns", lambda turn: F.concat(template.defused(turn["text"]), F.lit(template.closing))),
     })
     headers, bodies = F.col("headers"), F.col("bodies")
     own_spans = F.zip_with("turns", spans_between(headers, bodies), lambda turn, span: F.when(is_own(turn), span))
     return rendered.select(
-        "dialogue.conv_id",
+        "part.conv_id",
         "perspective",
         F.col("turns")[0]["turn"].alias("first_turn"),
-        F.coalesce("cut.tie", F.lit(0)).alias("tie"),
+        F.coalesce("part.cut.tie", F.lit(0)).alias("tie"),
         F.size("turns").alias("n_turns"),
         interleave(headers, bodies).alias("text"),
         F.array_compact(own_spans).alias("mask"),
