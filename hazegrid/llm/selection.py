@@ -15,7 +15,9 @@ def text_hash() -> Column:
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
-    return docs.select(F.struct("doc_id", text_hash()).alias("key"), F.struct("*").alias("document"))
+    # With the nullable fields of a stored key; a cast in the join itself would shuffle the texts a second time.
+    key = F.struct("doc_id", text_hash()).cast(docs.select("doc_id", text_hash()).schema.toNullable())
+    return docs.select(key.alias("key"), F.struct("*").alias("document"))
 
 
 def _keys(decisions: DataFrame) -> DataFrame:

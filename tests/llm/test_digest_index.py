@@ -23,6 +23,7 @@ def test_exactly_one_row_of_each_text_stays(spark):
     docs = documents(spark, [*ODD_ROWS, *SPACED, (3, "a  b"), *((number, "hot") for number in range(1000, 4000))])
     kept = drop_exact_duplicates(docs, DigestIndex(spark))
     assert kept.columns == docs.columns
+    assert "hashpartitioning(cast(" not in kept._jdf.queryExecution().executedPlan().toString()
     assert rows_of(kept, "doc_id") == Counter(zip([900, 902, None, 904, 905, 905, -907, 3, 4, 6, 7, 8, 1000]))
     assert drop_exact_duplicates(documents(spark, []), DigestIndex(spark)).isEmpty()
 
