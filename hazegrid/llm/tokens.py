@@ -6,6 +6,7 @@ import re
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from hazegrid.llm.batches import binaries, flat_bytes, offsets_of, runs_of
 
@@ -23,13 +24,16 @@ _KINDS[list(b".,;:!?")] |= _STOP
 
 
 def _encodes_words_apart(definition: dict) -> bool:
-    """Whether no token can span a cut of `_word_offsets`, as with byte-level BPE and its standard split pattern."""
-    splitter = definition["pre_tokenizer"] or {}
+    """Whether tokens spell out a text's bytes and never span a cut of `_word_offsets`, as in plain byte-level BPE."""
+    model, splitter = definition["model"], definition["pre_tokenizer"] or {}
     return (
         definition["normalizer"] is None
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
+        and model.get("type") == "BPE"
+        and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
+        and all(byte in model["vocab"] for byte in ByteLevel.alphabet())
         and not any(
             token["lstrip"] or token["rstrip"] or token["single_word"] or re.search(r"[\s.,;:!?]", token["content"])
             for token in definition["added_tokens"]
@@ -60,23 +64,37 @@ class BatchEncoder:
         self._by_word = _encodes_words_apart(json.loads(definition))
         self._known: dict[bytes, bytes] = {}
         self._known_bytes = 0
+        vocabulary = self._tokenizer.get_vocab()
+        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        for number, token in self._tokenizer.get_added_tokens_decoder().items():
+            self._token_bytes[number] = len(token.content.encode())
+
+    def _ids(self, parts: list[str]) -> np.ndarray:
+        [encoding] = self._tokenizer.encode_batch_fast([parts], is_pretokenized=True, add_special_tokens=False)
+        return np.array(encoding.ids, ID_TYPE)
 
     def _learn(self, words: list[bytes]) -> None:
+        """Encode new words. They are strung together wherever a cut would fall between them anyway, which is faster."""
         sizes = np.fromiter(map(len, words), np.int64, len(words))
         for run in runs_of(sizes, _ENCODED_BYTES_AT_ONCE):
-            decoded = [word.decode() for word in words[run]]
-            encoding = self._tokenizer.encode(decoded, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(encoding.ids, ID_TYPE)
-            counts = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(decoded))
-            self._known.update(zip(words[run], binaries(ids, offsets_of(counts) * ID_TYPE.itemsize).to_pylist()))
-            self._known_bytes += ids.nbytes + sizes[run].sum() + _CACHE_ENTRY_BYTES * len(decoded)
+            data, offsets = np.frombuffer(b"".join(words[run]), np.uint8), offsets_of(sizes[run])
+            breaks = np.setdiff1d(offsets, _word_offsets(data, offsets[:0]), assume_unique=True)
+            ids = self._ids(binaries(data, breaks).cast(pa.large_string()).to_pylist())
+            first_ids = np.searchsorted(offsets_of(self._token_bytes[ids]), offsets)
+            encoded = binaries(ids, first_ids * ID_TYPE.itemsize).to_numpy(zero_copy_only=False)
+            self._known.update(zip(words[run], encoded))
+            self._known_bytes += ids.nbytes + data.nbytes + _CACHE_ENTRY_BYTES * len(encoded)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts back to back, and each text's offset in them."""
+        if not self._by_word:
+            encoded = [self._ids([text]) for text in texts.to_pylist()]
+            return np.concatenate(encoded), offsets_of(np.array([len(ids) for ids in encoded]))
         if self._known_bytes > _CACHE_BYTES:
             self._known, self._known_bytes = {}, 0
         data, text_offsets = flat_bytes(texts)
-        word_offsets = _word_offsets(data, text_offsets) if self._by_word else np.unique(text_offsets)
+        word_offsets = _word_offsets(data, text_offsets)
         words = binaries(data, word_offsets).dictionary_encode()
         distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
         self._learn([word for word in distinct if word not in self._known])
