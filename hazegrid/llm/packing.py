@@ -14,7 +14,7 @@ from hazegrid.llm.columns import whole_text
 from hazegrid.llm.tokens import ID_TYPE, BatchEncoder
 from hazegrid.session import ship_to_executors
 
-_RUN_BYTES = 1 << 22
+_RUN_BYTES = 1 << 20
 
 
 def _lowest_bit(bits: int) -> int:
@@ -84,6 +84,7 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int)
                 "length": length,
                 "ids": binaries(ids, offsets_of(length) * ID_TYPE.itemsize).cast(pa.binary()),
             })
+        pa.default_memory_pool().release_unused()  # the worker lives on for other stages
 
     texts = docs.select("doc_id", whole_text().alias("text"))
     pieces = texts.mapInArrow(cut, f"doc_id {texts.dtypes[0][1]}, piece int, start long, length long, ids binary")
@@ -111,29 +112,32 @@ def pack_documents(
         raise ValueError("capacity, open_bins and docs_per_shard must be positive.")
     n_docs = max(docs.count(), 1)
     n_shards = -(-n_docs // docs_per_shard)
+    n_tasks = min(n_shards, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     n_waves = n_shards * -(-n_docs // (n_shards * open_bins))
 
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.arrow_udf("sequence_id long, offset long")
+    def place(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         current = bins = None
-        for batch in batches:
-            sequences, offsets = np.empty((2, len(batch)), np.int64)
-            for row, (shard, length) in enumerate(zip(batch["shard"].to_pylist(), batch["length"].to_pylist())):
+        for shards, lengths in batches:
+            sequences, offsets = np.empty((2, len(shards)), np.int64)
+            for row, (shard, length) in enumerate(zip(shards.to_pylist(), lengths.to_pylist())):
                 if shard != current:
                     current, bins = shard, OpenBins(capacity, open_bins)
                 number, offsets[row] = bins.place(length)
                 sequences[row] = number * n_shards + shard
-            yield batch.append_column("sequence_id", pa.array(sequences)).append_column("offset", pa.array(offsets))
+            yield pa.StructArray.from_arrays([sequences, offsets], ["sequence_id", "offset"])
 
     identity, payload = ["doc_id", "piece", "start", "length", "ids_crc32"], ["ids"] if with_ids else []
     queue = (
         cut_pieces(docs, tokenizer_file, capacity, end_id)
         .select(*identity, *payload, F.pmod(F.xxhash64(*identity), F.lit(n_waves)).alias("wave"))
         .withColumn("shard", F.col("wave") % n_shards)
-        .repartition("shard")
+        .repartitionById(n_tasks, F.col("shard").cast("int"))
         .sortWithinPartitions("shard", "wave", F.desc("length"), *identity)
     )
-    placed = queue.mapInArrow(place, f"{queue.schema.toNullable().toDDL()}, sequence_id long, offset long")
-    return placed.select(*identity, "sequence_id", "offset", *payload)
+    # Only shards and lengths leave the JVM. The answers depend on the order, which Spark must therefore leave alone.
+    placed = queue.withColumn("place", place.asNondeterministic()("shard", "length"))
+    return placed.select(*identity, "place.*", *payload)
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from hazegrid.llm.batches import binaries, flat_bytes, offsets_of, runs_of
 
 ID_TYPE = np.dtype("<u4")
 _ENCODED_BYTES_AT_ONCE = 1 << 16
-_CACHE_BYTES, _CACHE_ENTRY_BYTES = 1 << 27, 150
+_CACHE_BYTES, _CACHE_ENTRY_BYTES = 1 << 26, 150
 
 # Kinds of bytes, as bits. A word ends where the kind of one byte, moved two bits up, meets the kind of the next.
 _VISIBLE, _LETTER, _BLANK, _STOP = 1, 2, 4, 8
