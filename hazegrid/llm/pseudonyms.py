@@ -2,6 +2,7 @@
 
 A value is validated, reduced to its canonical symbols, permuted under a key and written back as it was spelt. So equal
 values get equal pseudonyms in all documents and spellings, different ones never do, and every pseudonym is valid.
+Dates like 25/12/2020 are a format of their own: only a day beyond 12 shows that it comes first, so they keep one.
 """
 
 import datetime
@@ -17,17 +18,34 @@ from hazegrid.llm.feistel import Feistel
 # Every spelling of a date, as a regular expression and as a Spark pattern.
 _MONTH = "(?:January|February|March|April|May|June|July|August|September|October|November|December)"
 _YEAR = r"(?:19|20)\d\d"
+_DAY_FIRST = rf"(?:1[3-9]|[23]\d)/\d\d/{_YEAR}"
 _DATE_SPELLINGS = {
     rf"{_YEAR}-\d\d-\d\d": "yyyy-MM-dd",
+    rf"{_YEAR}/\d\d/\d\d": "yyyy/MM/dd",
     rf"\d\d\.\d\d\.{_YEAR}": "dd.MM.yyyy",
-    rf"\d\d/\d\d/{_YEAR}": "MM/dd/yyyy",
+    _DAY_FIRST: "dd/MM/yyyy",
+    rf"(?:0\d|1[0-2])/\d\d/{_YEAR}": "MM/dd/yyyy",
     rf"[1-9]\d? {_MONTH} {_YEAR}": "d MMMM yyyy",
     rf"{_MONTH} [1-9]\d?, {_YEAR}": "MMMM d, yyyy",
 }
 _FIRST_DAY, _DAY_RADICES = datetime.date(1900, 1, 1), (17, 4297)  # 1900 to 2099 have 17 × 4,297 days
+_LONGEST_WALK = 64  # for one key in 10^21, some date would need more steps to reach a day beyond 12
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 _MAILBOX = r"[\p{L}\d._%+-]"
 
+# The countries whose IBANs end in a full group of four, by length. Only that tells them from a number that follows.
+_IBAN_LENGTHS = {
+    16: "BE",
+    20: "AT|BA|EE|KZ|LT|LU|XK",
+    24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    28: "AL|AZ|BY|CY|DO|GT|HU|LB|PL|SV",
+    32: "LC",
+}
+_IBAN = "|".join([
+    *(rf"(?:{countries})\d\d(?: [A-Z\d]{{4}}){{{length // 4 - 1}}}" for length, countries in _IBAN_LENGTHS.items()),
+    r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: \d{1,3})?)",
+])
+
 # A number must not be part of a word or of a longer dotted number; only the time of an ISO timestamp may follow.
 _BEFORE, _AFTER = r"(?=[\dA-Z+(])(?<!\w)(?<!\d\.)", r"(?:(?=T\d)|(?!\w|\.\d))"
 
@@ -109,18 +127,26 @@ def _ip_address(value: Column, cipher: Feistel) -> Column:
 
 
 def _date(value: Column, cipher: Feistel) -> Column:
+    """A day-first date is permuted again until it can't be read month first (cycle walking)."""
+
     def by_spelling(use: Callable[[str], Column]) -> Column:
         return F.coalesce(*(F.when(value.rlike(f"^{shape}$"), use(form)) for shape, form in _DATE_SPELLINGS.items()))
 
-    def spell(new: Column) -> Column:
-        day = F.date_add(F.lit(_FIRST_DAY), new[0] * _DAY_RADICES[1] + new[1])
+    def spell(day: Column) -> Column:
         return by_spelling(lambda form: F.date_format(day, form))
 
-    def permute(number: Column) -> Column:
+    def step(day: Column, n_taken: Column) -> Column:
+        number = F.datediff(day, F.lit(_FIRST_DAY))
         halves = F.array(F.floor(number / _DAY_RADICES[1]), number % _DAY_RADICES[1])
-        return F.when(number.isNotNull(), bind(cipher.symbols(halves, F.lit(list(_DAY_RADICES)), F.lit("date")), spell))
+        permuted = cipher.symbols(halves, F.lit(list(_DAY_RADICES)), F.lit("date"))
+        reached = bind(permuted, lambda new: F.date_add(F.lit(_FIRST_DAY), new[0] * _DAY_RADICES[1] + new[1]))
+        return F.when((n_taken == 0) | (F.dayofmonth(day) <= 12), reached).otherwise(day)
+
+    def walk(day: Column) -> Column:
+        steps = F.sequence(F.lit(0), F.when(value.rlike(f"^{_DAY_FIRST}$"), _LONGEST_WALK).otherwise(0))
+        return F.when(day.isNotNull(), bind(F.aggregate(steps, day, step), spell))
 
-    return bind(F.datediff(by_spelling(lambda form: F.try_to_date(value, form)), F.lit(_FIRST_DAY)), permute)
+    return bind(by_spelling(lambda form: F.try_to_date(value, form)), walk)
 
 
 def _email(value: Column, cipher: Feistel) -> Column:
@@ -139,7 +165,7 @@ class _Format:
 # Where several formats match at one place, the earliest of these counts.
 _FORMATS = {
     "email": _Format(rf"(?<!{_MAILBOX}){_MAILBOX}{{1,64}}+@[\p{{L}}\d-]++(?:\.[\p{{L}}\d-]++)++", _email, False),
-    "iban": _Format(r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: \d{1,3})?)", _iban),
+    "iban": _Format(_IBAN, _iban),
     "card": _Format(r"[2-6]\d{3}(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{4,5})", _card),
     "ssn": _Format(r"\d{3}-\d\d-\d{4}", _social_security),
     "ipv4": _Format(rf"{_OCTET}(?:\.{_OCTET}){{3}}", _ip_address),

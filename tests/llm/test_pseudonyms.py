@@ -95,3 +95,21 @@ def test_no_personal_value_of_the_table_survives(spark, medium_dir):
         assert values or hidden[doc_id].text == text
         n_values += len(values)
     assert n_values > 20
+
+
+def test_day_first_dates_are_permuted_among_themselves(spark):
+    days = (datetime.date(2019, 1, 1) + datetime.timedelta(number) for number in range(731))
+    dates = [f"{day:%d/%m/%Y}" for day in days if day.day > 12]
+    hidden = [value for _, value in replacements(spark, [" ".join(dates)], kinds=["date"])[0]]
+    assert len(set(hidden)) == len(dates) and sum(old == new for old, new in zip(dates, hidden)) <= 1
+    assert all(datetime.datetime.strptime(value, "%d/%m/%Y").day > 12 for value in hidden)
+    assert [value for _, value in replacements(spark, [" ".join(hidden)], kinds=["date"], restore=True)[0]] == dates
+
+
+def test_spelling_and_neighbours_do_not_hide_a_value(spark):
+    iban = "BE68 5390 0754 7034"
+    texts = [iban, f"{iban} 100 EUR", f"{iban} 2024", f"{iban} BANK", "2020-12-25", "2020/12/25", "31/02/2020"]
+    hidden = pseudonymise(documents(spark, list(enumerate(texts))), "a key")
+    alone, *followed, dashed, slashed, impossible = (row.text for row in sorted(hidden.collect()))
+    assert alone != iban and followed == [f"{alone} 100 EUR", f"{alone} 2024", f"{alone} BANK"]
+    assert dashed == slashed.replace("/", "-") != "2020-12-25" and impossible == "31/02/2020"
