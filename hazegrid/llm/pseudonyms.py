@@ -32,6 +32,9 @@ _FIRST_DAY, _DAY_RADICES = datetime.date(1900, 1, 1), (17, 4297)  # 1900 to 2099
 _LONGEST_WALK = 64  # for one key in 10^21, some date would need more steps to reach a day beyond 12
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 _MAILBOX = r"[\p{L}\d._%+-]"
+_GROUPED_CARD_CHARS = 19  # no other spelling of a card is longer
+_FIFTH_GROUP = rf"[ -]\d{{4}}(?![ -]\d{{4}}|[-/]\d|{_MAILBOX}{{0,60}}@)"  # unless it begins a card, date or mailbox
+_CARD = rf"[2-6]\d{{3}}(?:\d{{9,15}}|(?:[ -]\d{{4}}){{3}}(?:{_FIFTH_GROUP})?|[ -]\d{{6}}[ -]\d{{4,5}})"
 
 # The countries whose IBANs end in a full group of four, by length. Only that tells them from a number that follows.
 _IBAN_LENGTHS = {
@@ -68,15 +71,40 @@ def _with_luhn_digit(payload: Column) -> Column:
     return F.concat(payload, F.pmod(-total, F.lit(10)).cast("string"))
 
 
+def _is_card(value: Column) -> Column:
+    def passes(digits: Column) -> Column:
+        return digits.rlike("^[2-6]") & (_with_luhn_digit(F.left(digits, F.length(digits) - 1)) == digits)
+
+    return bind(F.regexp_replace(value, r"\D", ""), passes)
+
+
 def _card(value: Column, cipher: Feistel) -> Column:
-    """The first digit, which names the network, stays, and the check digit is computed anew."""
+    """The first digit, which names the network, stays, and the check digit is computed anew.
+
+    Of five groups of four digits, the card is the first four if they are valid, or else the last four. Those are
+    permuted again until the first four stay invalid (cycle walking), so that the same four are found to restore.
+    """
+    five_groups = F.length(value) > _GROUPED_CARD_CHARS
+
+    def begins_with_card(groups: Column) -> Column:
+        return _is_card(F.substring(groups, 1, _GROUPED_CARD_CHARS))
 
     def change(digits: Column) -> Column:
-        payload = F.left(digits, F.length(digits) - 1)
-        permuted = _keeping(F.lit(1), payload, cipher, F.concat(F.lit("card"), F.left(digits, F.lit(1))))
-        return F.when(_with_luhn_digit(payload) == digits, bind(permuted, _with_luhn_digit))
+        payload, tweak = F.left(digits, F.length(digits) - 1), F.concat(F.lit("card"), F.left(digits, F.lit(1)))
+        return bind(_keeping(F.lit(1), payload, cipher, tweak), _with_luhn_digit)
 
-    return _with_digits(value, change)
+    def walk(start: Column) -> Column:
+        def card_in(groups: Column) -> Column:
+            return F.substr(groups, start, F.lit(_GROUPED_CARD_CHARS))
+
+        def step(groups: Column, n_taken: Column) -> Column:
+            reached = F.overlay(groups, _with_digits(card_in(groups), change), start)
+            return F.when((n_taken == 0) | begins_with_card(groups), reached).otherwise(groups)
+
+        steps = F.sequence(F.lit(0), F.when(start > 1, _LONGEST_WALK).otherwise(0))
+        return F.when(_is_card(card_in(value)), F.aggregate(steps, value, step))
+
+    return bind(F.when(five_groups & ~begins_with_card(value), 6).otherwise(1), walk)
 
 
 def _iban_check_digits(iban: Column) -> Column:
@@ -166,7 +194,7 @@ class _Format:
 _FORMATS = {
     "email": _Format(rf"(?<!{_MAILBOX}){_MAILBOX}{{1,64}}+@[\p{{L}}\d-]++(?:\.[\p{{L}}\d-]++)++", _email, False),
     "iban": _Format(_IBAN, _iban),
-    "card": _Format(r"[2-6]\d{3}(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{4,5})", _card),
+    "card": _Format(_CARD, _card),
     "ssn": _Format(r"\d{3}-\d\d-\d{4}", _social_security),
     "ipv4": _Format(rf"{_OCTET}(?:\.{_OCTET}){{3}}", _ip_address),
     "date": _Format("|".join(_DATE_SPELLINGS), _date),

@@ -113,3 +113,17 @@ def test_spelling_and_neighbours_do_not_hide_a_value(spark):
     alone, *followed, dashed, slashed, impossible = (row.text for row in sorted(hidden.collect()))
     assert alone != iban and followed == [f"{alone} 100 EUR", f"{alone} 2024", f"{alone} BANK"]
     assert dashed == slashed.replace("/", "-") != "2020-12-25" and impossible == "31/02/2020"
+
+
+def test_a_card_is_found_among_five_groups_of_digits(spark):
+    card = "4539 1488 0343 6467"
+    followers = ["2024", "2024-01-31", "2024@example.com", card]
+    texts = [card, *followers, *(f"{card} {follower}" for follower in followers)]
+    texts += [f"{number} {card} 12/29" for number in range(2000, 2100)]
+    hidden = [row.text for row in sorted(pseudonymise(documents(spark, list(enumerate(texts))), "k").collect())]
+    assert not any(card in text for text in hidden)
+    assert hidden[5:9] == [f"{hidden[0]} {follower}" for follower in hidden[1:5]]
+    # One number in ten passes the Luhn check with the card's first groups, and one in ten with its pseudonym's.
+    assert sum(text == original.replace(card, hidden[0]) for original, text in zip(texts[9:], hidden[9:])) >= 80
+    restored = pseudonymise(documents(spark, list(enumerate(hidden))), "k", restore=True)
+    assert [row.text for row in sorted(restored.collect())] == texts
