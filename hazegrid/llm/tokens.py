@@ -2,9 +2,12 @@
 
 import json
 import re
+from collections.abc import Callable
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
@@ -12,7 +15,15 @@ from hazegrid.llm.batches import binaries, flat_bytes, offsets_of, runs_of
 
 ID_TYPE = np.dtype("<u4")
 _ENCODED_BYTES_AT_ONCE = 1 << 16
-_CACHE_BYTES, _CACHE_ENTRY_BYTES = 1 << 26, 150
+_WORDS_PER_STRING = 100
+_CACHE_BYTES = 1 << 25
+
+# Byte-level BPE spells a printable byte as itself, and the others, in their order, from U+0100 on.
+_SYMBOLS = np.arange(256, dtype="<u2")
+_UNPRINTABLE = np.setdiff1d(_SYMBOLS, list(map(ord, ByteLevel.alphabet())))
+_SYMBOLS[_UNPRINTABLE] = 256 + np.arange(len(_UNPRINTABLE))
+_SEPARATOR = 0xFF  # no UTF-8 text has this byte
+_PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏΑ-ΡΣ-ώЀ-џ]+$"  # Latin, Greek and Cyrillic letters, which the splitter leaves whole
 
 # Kinds of bytes, as bits. A word ends where the kind of one byte, moved two bits up, meets the kind of the next.
 _VISIBLE, _LETTER, _BLANK, _STOP = 1, 2, 4, 8
@@ -32,7 +43,8 @@ def _encodes_words_apart(definition: dict) -> bool:
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
         and model.get("type") == "BPE"
-        and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
+        and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")))
+        and [token for token in model["vocab"] if chr(_SEPARATOR) in token] == [chr(_SEPARATOR)]
         and all(byte in model["vocab"] for byte in ByteLevel.alphabet())
         and not any(
             token["lstrip"] or token["rstrip"] or token["single_word"] or re.search(r"[\s.,;:!?]", token["content"])
@@ -51,6 +63,11 @@ def _word_offsets(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
     return np.flatnonzero(cut)
 
 
+def _ids(tokenizer: Tokenizer, parts: list[str]) -> np.ndarray:
+    [encoding] = tokenizer.encode_batch_fast([parts], is_pretokenized=True, add_special_tokens=False)
+    return np.array(encoding.ids, ID_TYPE)
+
+
 class BatchEncoder:
     """Gives the ids of `Tokenizer.encode(text, add_special_tokens=False)`, without truncation or padding.
 
@@ -61,43 +78,62 @@ class BatchEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._merger = Tokenizer(self._tokenizer.model)
         self._by_word = _encodes_words_apart(json.loads(definition))
-        self._known: dict[bytes, bytes] = {}
-        self._known_bytes = 0
+        self._forget()
         vocabulary = self._tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
         for number, token in self._tokenizer.get_added_tokens_decoder().items():
             self._token_bytes[number] = len(token.content.encode())
 
-    def _ids(self, parts: list[str]) -> np.ndarray:
-        [encoding] = self._tokenizer.encode_batch_fast([parts], is_pretokenized=True, add_special_tokens=False)
-        return np.array(encoding.ids, ID_TYPE)
-
-    def _learn(self, words: list[bytes]) -> None:
-        """Encode new words. They are strung together wherever a cut would fall between them anyway, which is faster."""
-        sizes = np.fromiter(map(len, words), np.int64, len(words))
-        for run in runs_of(sizes, _ENCODED_BYTES_AT_ONCE):
-            data, offsets = np.frombuffer(b"".join(words[run]), np.uint8), offsets_of(sizes[run])
-            breaks = np.setdiff1d(offsets, _word_offsets(data, offsets[:0]), assume_unique=True)
-            ids = self._ids(binaries(data, breaks).cast(pa.large_string()).to_pylist())
+    def _forget(self) -> None:
+        self._known_words = self._known_ids = pa.array([], pa.large_binary())
+
+    def _merge(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """The ids of plain words. They skip the splitter, which takes half the time; no merge crosses a separator."""
+        symbols = _SYMBOLS[np.insert(data, offsets[1:], _SEPARATOR)].tobytes().decode("utf-16-le")
+        cuts = [*(offsets + np.arange(len(offsets)))[:-1:_WORDS_PER_STRING].tolist(), len(symbols)]
+        ids = _ids(self._merger, [symbols[start:end] for start, end in pairwise(cuts)])
+        return ids[ids != self._merger.token_to_id(chr(_SEPARATOR))]
+
+    def _split_and_merge(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """The ids of any words. They are strung together wherever a cut would fall between them anyway."""
+        breaks = np.setdiff1d(offsets, _word_offsets(data, offsets[:0]), assume_unique=True)
+        return _ids(self._tokenizer, binaries(data, breaks).cast(pa.large_string()).to_pylist())
+
+    def _learn(self, words: pa.Array, encode: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+        """Add new words to the known ones, and return their places there."""
+        encoded, n_known = [], len(self._known_words)
+        for run in runs_of(pc.binary_length(words).to_numpy(), _ENCODED_BYTES_AT_ONCE):
+            data, offsets = flat_bytes(words[run])
+            ids = encode(data, offsets)
             first_ids = np.searchsorted(offsets_of(self._token_bytes[ids]), offsets)
-            encoded = binaries(ids, first_ids * ID_TYPE.itemsize).to_numpy(zero_copy_only=False)
-            self._known.update(zip(words[run], encoded))
-            self._known_bytes += ids.nbytes + data.nbytes + _CACHE_ENTRY_BYTES * len(encoded)
+            encoded.append(binaries(ids, first_ids * ID_TYPE.itemsize))
+        self._known_words = pa.concat_arrays([self._known_words, words])
+        self._known_ids = pa.concat_arrays([self._known_ids, *encoded])
+        return n_known + np.arange(len(words))
+
+    def _look_up(self, distinct: pa.Array) -> pa.Array:
+        """The ids of each of some distinct words, as bytes."""
+        if self._known_words.nbytes + self._known_ids.nbytes > _CACHE_BYTES:
+            self._forget()
+        asked = pc.index_in(self._known_words, distinct)
+        places = np.full(len(distinct), -1)
+        places[asked.drop_null().to_numpy()] = np.flatnonzero(asked.is_valid())
+        new = np.flatnonzero(places < 0)
+        plain = np.asarray(pc.match_substring_regex(distinct.take(new).cast(pa.large_string()), _PLAIN_WORD))
+        for chosen, encode in ((new[plain], self._merge), (new[~plain], self._split_and_merge)):
+            places[chosen] = self._learn(distinct.take(chosen), encode)
+        return self._known_ids.take(places)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts back to back, and each text's offset in them."""
         if not self._by_word:
-            encoded = [self._ids([text]) for text in texts.to_pylist()]
+            encoded = [_ids(self._tokenizer, [text]) for text in texts.to_pylist()]
             return np.concatenate(encoded), offsets_of(np.array([len(ids) for ids in encoded]))
-        if self._known_bytes > _CACHE_BYTES:
-            self._known, self._known_bytes = {}, 0
         data, text_offsets = flat_bytes(texts)
         word_offsets = _word_offsets(data, text_offsets)
         words = binaries(data, word_offsets).dictionary_encode()
-        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
-        self._learn([word for word in distinct if word not in self._known])
-        encoded = pa.array([self._known[word] for word in distinct], pa.large_binary())
-        ids, id_offsets = flat_bytes(encoded.take(words.indices))
+        ids, id_offsets = flat_bytes(self._look_up(words.dictionary).take(words.indices))
         return ids.view(ID_TYPE), id_offsets[np.searchsorted(word_offsets, text_offsets)] // ID_TYPE.itemsize

@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from hazegrid.llm import queries
+from hazegrid.llm import queries, tokens
 from hazegrid.llm.packing import OpenBins, assemble_sequences, pack_documents
 from hazegrid.llm.tokens import BatchEncoder
 from tests.llm.corpus import ODD_ROWS, documents, prose, rows_of
@@ -33,6 +33,18 @@ def test_batches_get_the_ids_of_whole_texts(vocabulary):
     agree()
 
 
+def test_every_letter_keeps_its_ids_whether_its_word_is_new_known_or_forgotten(monkeypatch):
+    monkeypatch.setattr(tokens, "_CACHE_BYTES", 50_000)
+    plain = Tokenizer.from_file(queries.byte_bpe_file())
+    encoder = BatchEncoder(plain.to_str())
+    for first in range(0, 0x800, 100):
+        texts = [f"{char}the in{char}ing {char}{char}, and{char}\n" for char in map(chr, range(first, first + 200))]
+        ids, offsets = encoder.encode(pa.array(texts))
+        assert [own.tolist() for own in np.split(ids, offsets[1:-1])] == [
+            plain.encode(text, add_special_tokens=False).ids for text in texts
+        ]
+
+
 @given(st.lists(st.integers(1, 20), max_size=80), st.integers(1, 5))
 def test_the_bitset_packs_like_a_plain_search(lengths, limit):
     bins, fills, used = OpenBins(20, limit), [], Counter()
