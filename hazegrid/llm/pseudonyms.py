@@ -8,6 +8,7 @@ Dates like 25/12/2020 are a format of their own: only a day beyond 12 shows that
 import datetime
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
+from itertools import starmap
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,21 +34,41 @@ _LONGEST_WALK = 64  # for one key in 10^21, some date would need more steps to r
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 _MAILBOX = r"[\p{L}\d._%+-]"
 _GROUPED_CARD_CHARS = 19  # no other spelling of a card is longer
-_FIFTH_GROUP = rf"[ -]\d{{4}}(?![ -]\d{{4}}|[-/]\d|{_MAILBOX}{{0,60}}@)"  # unless it begins a card, date or mailbox
-_CARD = rf"[2-6]\d{{3}}(?:\d{{9,15}}|(?:[ -]\d{{4}}){{3}}(?:{_FIFTH_GROUP})?|[ -]\d{{6}}[ -]\d{{4,5}})"
+_GROUP_CHARS = 5  # four digits and a separator
+_FURTHER_GROUP = rf"[ -]\d{{4}}(?!\w|\.\d|[-/]\d\d[-/]|{_MAILBOX}{{0,60}}@)"  # unless it begins a date or a mailbox
+_CARD = rf"[2-6]\d{{3}}(?:\d{{9,15}}|(?:[ -]\d{{4}}){{3}}(?:{_FURTHER_GROUP})*+|[ -]\d{{6}}[ -]\d{{4,5}})"
 
-# The countries whose IBANs end in a full group of four, by length. Only that tells them from a number that follows.
+# The countries of the IBAN registry (ISO 13616), by length. Only that tells an IBAN from a number that follows it.
 _IBAN_LENGTHS = {
+    15: "NO",
     16: "BE",
-    20: "AT|BA|EE|KZ|LT|LU|XK",
+    18: "DK|FI|FK|FO|GL|NL|SD",
+    19: "MK|SI",
+    20: "AT|BA|EE|KZ|LT|LU|MN|XK",
+    21: "CH|HR|LI|LV",
+    22: "BG|BH|CR|DE|GB|GE|IE|ME|RS|VA",
+    23: "AE|GI|IL|IQ|OM|SO|TL",
     24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
-    28: "AL|AZ|BY|CY|DO|GT|HU|LB|PL|SV",
+    25: "LY|PT|ST",
+    26: "IS|TR",
+    27: "BI|DJ|FR|GR|IT|MC|MR|SM",
+    28: "AL|AZ|BY|CY|DO|GT|HU|LB|NI|PL|SV",
+    29: "BR|EG|PS|QA|UA",
+    30: "JO|KW|MU|YE",
+    31: "MT|SC",
     32: "LC",
+    33: "RU",
 }
-_IBAN = "|".join([
-    *(rf"(?:{countries})\d\d(?: [A-Z\d]{{4}}){{{length // 4 - 1}}}" for length, countries in _IBAN_LENGTHS.items()),
-    r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: \d{1,3})?)",
-])
+
+
+def _grouped_iban(length: int, countries: str) -> str:
+    n_groups, rest = divmod(length - 4, 4)
+    return rf"(?:{countries})\d\d(?: [A-Z\d]{{4}}){{{n_groups}}}" + (rf" [A-Z\d]{{{rest}}}" if rest else "")
+
+
+# Any other two letters may begin an IBAN too, unless the groups of a card follow them.
+_OTHER_IBAN = r"[A-Z]{2}\d\d(?! [2-6]\d{3}(?: \d{4}){3})(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: \d{1,3})?)"
+_IBAN = rf"(?=[A-Z]{{2}}\d\d)(?:{'|'.join(starmap(_grouped_iban, _IBAN_LENGTHS.items()))}|{_OTHER_IBAN})"
 
 # A number must not be part of a word or of a longer dotted number; only the time of an ISO timestamp may follow.
 _BEFORE, _AFTER = r"(?=[\dA-Z+(])(?<!\w)(?<!\d\.)", r"(?:(?=T\d)|(?!\w|\.\d))"
@@ -78,33 +99,53 @@ def _is_card(value: Column) -> Column:
     return bind(F.regexp_replace(value, r"\D", ""), passes)
 
 
+def _cut_at_cards(candidate: Column) -> Column:
+    """The pieces of a run of five or more groups of four digits, in linear time; any other candidate is one piece.
+
+    Cards are the leftmost valid windows of four groups that don't overlap. Each ends a piece, which also holds up to
+    three groups before it. All other groups and separators are pieces of their own.
+    """
+
+    def marked(groups: Column) -> Column:
+        def with_mark(group: Column, place: Column) -> Column:
+            window = F.concat(*(F.get(groups, place + ahead) for ahead in range(4)))
+            return F.concat_ws("", F.when(_is_card(window), "!"), group)
+
+        return F.array_join(F.transform(groups, with_mark), "")
+
+    piece = F.lit(r"(?:\d{4}[ -]){0,3}!\d{4}(?:[ -]!?\d{4}){3}|\d{4}|[ -]")
+    pieces = F.regexp_extract_all(bind(F.regexp_extract_all(candidate, F.lit(r"\d{4}[ -]?"), 0), marked), piece, 0)
+    is_run = candidate.rlike(r"^\d{4}(?:[ -]\d{4}){4,}+$")
+    return F.when(is_run, F.transform(pieces, lambda own: F.replace(own, F.lit("!")))).otherwise(F.array(candidate))
+
+
 def _card(value: Column, cipher: Feistel) -> Column:
     """The first digit, which names the network, stays, and the check digit is computed anew.
 
-    Of five groups of four digits, the card is the first four if they are valid, or else the last four. Those are
-    permuted again until the first four stay invalid (cycle walking), so that the same four are found to restore.
+    The card ends the value. If groups stand before it, it is permuted again until none of them begins a valid card
+    (cycle walking), so that the same four groups are found to restore.
     """
-    five_groups = F.length(value) > _GROUPED_CARD_CHARS
+    n_before = F.greatest(F.length(value) - _GROUPED_CARD_CHARS, F.lit(0))
+
+    def card_in(groups: Column) -> Column:
+        return F.substr(groups, n_before + 1)
 
-    def begins_with_card(groups: Column) -> Column:
-        return _is_card(F.substring(groups, 1, _GROUPED_CARD_CHARS))
+    def has_earlier_card(groups: Column) -> Column:
+        def begins_at(offset: Column) -> Column:
+            return (offset < n_before) & _is_card(F.substr(groups, offset + 1, F.lit(_GROUPED_CARD_CHARS)))
+
+        return F.exists(F.lit([0, _GROUP_CHARS, 2 * _GROUP_CHARS]), begins_at)
 
     def change(digits: Column) -> Column:
         payload, tweak = F.left(digits, F.length(digits) - 1), F.concat(F.lit("card"), F.left(digits, F.lit(1)))
         return bind(_keeping(F.lit(1), payload, cipher, tweak), _with_luhn_digit)
 
-    def walk(start: Column) -> Column:
-        def card_in(groups: Column) -> Column:
-            return F.substr(groups, start, F.lit(_GROUPED_CARD_CHARS))
-
-        def step(groups: Column, n_taken: Column) -> Column:
-            reached = F.overlay(groups, _with_digits(card_in(groups), change), start)
-            return F.when((n_taken == 0) | begins_with_card(groups), reached).otherwise(groups)
+    def step(groups: Column, n_taken: Column) -> Column:
+        reached = F.overlay(groups, _with_digits(card_in(groups), change), n_before + 1)
+        return F.when((n_taken == 0) | has_earlier_card(groups), reached).otherwise(groups)
 
-        steps = F.sequence(F.lit(0), F.when(start > 1, _LONGEST_WALK).otherwise(0))
-        return F.when(_is_card(card_in(value)), F.aggregate(steps, value, step))
-
-    return bind(F.when(five_groups & ~begins_with_card(value), 6).otherwise(1), walk)
+    steps = F.sequence(F.lit(0), F.when(n_before > 0, _LONGEST_WALK).otherwise(0))
+    return F.when(_is_card(card_in(value)), F.aggregate(steps, value, step))
 
 
 def _iban_check_digits(iban: Column) -> Column:
@@ -188,13 +229,14 @@ class _Format:
     pattern: str
     pseudonym: Callable[[Column, Feistel], Column]  # null for a value that fails validation
     is_number: bool = True
+    lead: str = ""  # what may stand before the value in its piece
 
 
 # Where several formats match at one place, the earliest of these counts.
 _FORMATS = {
     "email": _Format(rf"(?<!{_MAILBOX}){_MAILBOX}{{1,64}}+@[\p{{L}}\d-]++(?:\.[\p{{L}}\d-]++)++", _email, False),
     "iban": _Format(_IBAN, _iban),
-    "card": _Format(_CARD, _card),
+    "card": _Format(_CARD, _card, lead=r"(?:\d{4}[ -]){0,3}"),
     "ssn": _Format(r"\d{3}-\d\d-\d{4}", _social_security),
     "ipv4": _Format(rf"{_OCTET}(?:\.{_OCTET}){{3}}", _ip_address),
     "date": _Format("|".join(_DATE_SPELLINGS), _date),
@@ -219,7 +261,7 @@ def _replaced(text: Column, cipher: Feistel, kinds: Collection[str]) -> Column:
     def judge(value: Column) -> Column:
         def as_kind(kind: str, form: _Format) -> Column:
             verdict = F.struct(F.lit(kind).alias("kind"), form.pseudonym(value, cipher).alias("pseudonym"))
-            return F.when(value.rlike(f"^(?:{form.pattern})$"), verdict)
+            return F.when(value.rlike(f"^{form.lead}(?:{form.pattern})$"), verdict)
 
         def outcome(verdict: Column) -> Column:
             kind = F.when(verdict["pseudonym"].isNotNull(), verdict["kind"])
@@ -229,17 +271,23 @@ def _replaced(text: Column, cipher: Feistel, kinds: Collection[str]) -> Column:
 
     def rebuild(outcomes: Column, gaps: Column) -> Column:
         def labelled(kind: Column, span: Column) -> Column:
-            fields = F.struct(kind.alias("kind"), span["start"].alias("start"), span["end"].alias("end"))
+            start = F.greatest(span["start"], F.when(kind == "card", span["end"] - _GROUPED_CARD_CHARS))
+            fields = F.struct(kind.alias("kind"), start.alias("start"), span["end"].alias("end"))
             return F.when(kind.isNotNull(), fields)
 
         spans = F.zip_with(outcomes["kind"], spans_between(gaps, outcomes["value"]), labelled)
         return F.struct(interleave(gaps, outcomes["value"]).alias("text"), F.array_compact(spans).alias("spans"))
 
-    def rewrite(outcomes: Column) -> Column:
-        return F.when(F.size(outcomes) > 0, bind(F.split(text, candidate), lambda gaps: rebuild(outcomes, gaps)))
+    def gaps_of_pieces(gap: Column, pieces: Column) -> Column:
+        return F.array_prepend(F.array_repeat(F.lit(""), F.coalesce(F.array_size(pieces), F.lit(1)) - 1), gap)
+
+    def rewrite(candidates: Column) -> Column:
+        outcomes = F.transform(F.flatten(candidates), judge)
+        gaps = F.flatten(F.zip_with(F.split(text, candidate), candidates, gaps_of_pieces))
+        return F.when(F.size(candidates) > 0, bind(outcomes, lambda new: bind(gaps, lambda old: rebuild(new, old))))
 
     found = F.regexp_extract_all(text, F.lit(candidate), 0)
-    return F.when(text.rlike(r"[\d@]"), bind(F.transform(found, judge), rewrite))
+    return F.when(text.rlike(r"[\d@]"), bind(F.transform(found, _cut_at_cards), rewrite))
 
 
 def pseudonymise(docs: DataFrame, key: str, kinds: Collection[str] = KINDS, restore: bool = False) -> DataFrame:

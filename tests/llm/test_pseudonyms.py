@@ -2,6 +2,7 @@
 
 import datetime
 import ipaddress
+import random
 import re
 from collections import Counter
 
@@ -127,3 +128,40 @@ def test_a_card_is_found_among_five_groups_of_digits(spark):
     assert sum(text == original.replace(card, hidden[0]) for original, text in zip(texts[9:], hidden[9:])) >= 80
     restored = pseudonymise(documents(spark, list(enumerate(hidden))), "k", restore=True)
     assert [row.text for row in sorted(restored.collect())] == texts
+
+
+def cards_in(groups):
+    """The places of the leftmost windows of four groups that are valid cards and don't overlap."""
+    places = []
+    for place in range(len(groups) - 3):
+        number = "".join(groups[place : place + 4])
+        if number[0] in "23456" and passes_luhn(number) and (not places or place >= places[-1] + 4):
+            places.append(place)
+    return places
+
+
+def test_cards_in_runs_of_any_length_agree_with_brute_force(spark):
+    draw, card = random.Random(0), ["4539", "1488", "0343", "6467"]
+
+    def numbers(count):
+        return [str(draw.randrange(2000, 7000)) for _ in range(count)]
+
+    runs = [numbers(before) + card + numbers(after) for before in range(12) for after in range(6)]
+    runs += [card * 3, numbers(20_000) + card]
+    texts = [draw.choice(" -").join(run) for run in runs]
+    hidden = sorted(pseudonymise(documents(spark, list(enumerate(texts))), "k").collect())
+    for run, row in zip(runs, hidden, strict=True):
+        assert "".join(card) not in re.sub(r"\D", "", row.text)
+        assert row.spans == [("card", 5 * place, 5 * place + 19) for place in cards_in(run)]
+    restored = pseudonymise(documents(spark, [(row.doc_id, row.text) for row in hidden]), "k", restore=True)
+    assert [row.text for row in sorted(restored.collect())] == texts
+
+
+def test_ibans_are_cut_at_their_own_length_and_hide_no_card(spark):
+    card = "4539 1488 0343 6467"
+    ibans = ["DE89 3704 0044 0532 0130 00", "MT84 MALT 0110 0001 2345 MTLC AST0 01S", "NO93 8601 1117 947"]
+    texts = [card, f"FY24 {card}", f"PO17 {card} 123", *ibans, *(iban.replace(" ", "") for iban in ibans)]
+    found = replacements(spark, texts)
+    assert found[0] == found[1] == found[2] != []
+    assert [[(kind, value.replace(" ", "")) for kind, value in own] for own in found[3:6]] == found[6:]
+    assert [kind for own in found[6:] for kind, _ in own] == ["iban"] * 3
