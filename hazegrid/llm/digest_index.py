@@ -21,7 +21,8 @@ class DigestIndex:
 
     New data is shuffled into the index's buckets, so the index itself never moves, however large it grows. `buckets`
     (by default the number of shuffle partitions) counts only when the index is created; allow one per 10 million
-    distinct texts. Any later session can open the folder, but only one at a time may add to it.
+    distinct texts, and see `compact_into` for more. Any later session can open the folder, but only one at a time may
+    add to it.
     """
 
     def __init__(self, spark: SparkSession, folder: str | None = None, buckets: int | None = None):
@@ -74,6 +75,17 @@ class DigestIndex:
             )
             return save(decisions, new_folder(self.spark, "exact-duplicates"))
 
+    def compact_into(self, folder: str, buckets: int | None = None) -> "DigestIndex":
+        """Copy the index to a new `folder`, as one sorted file for each of `buckets` (by default as many as here).
+
+        Every load adds a file to each bucket, and buckets grow with the corpus; the copy undoes both. This index stays
+        as it is. Copying again, as after a failure, adds only the digests that the copy lacks.
+        """
+        copy = DigestIndex(self.spark, folder, buckets or self.buckets)
+        with self.as_table() as source, copy.as_table() as target:
+            copy.unseen(self.spark.table(source), target).write.insertInto(target)
+        return copy
+
 
 def drop_exact_duplicates(docs: DataFrame, index: DigestIndex) -> DataFrame:
     """Exactly one row of `docs`, with all its columns, for each text that no earlier document in `index` has."""

@@ -45,3 +45,18 @@ def test_the_index_outlives_sessions_and_repeated_loads(spark, tmp_path):
     with index.as_table() as name:
         plan = index.unseen(decisions.select("digest"), name)._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin" in plan and "LeftAnti" in plan and "Bucketed: true" in plan and plan.count("Exchange") == 1
+
+
+def test_a_compacted_index_has_one_file_per_bucket_and_decides_alike(spark, tmp_path):
+    index = DigestIndex(spark, str(tmp_path / "grown"), buckets=2)
+    assert index.compact_into(str(tmp_path / "empty")).buckets == 2
+    for first in (100, 200):
+        index.add(documents(spark, [(n, f"text {n}") for n in range(first, first + 100)]))
+    for _ in range(2):
+        copy = index.compact_into(str(tmp_path / "compact"), buckets=3)
+
+    stored = [pq.read_table(file)["digest"].to_pylist() for file in tmp_path.glob("compact/digests/*.parquet")]
+    assert len(stored) == 3 and sum(map(len, stored)) == 200 and all(own == sorted(own) for own in stored)
+    load = documents(spark, [(1, "text 150"), (2, "text 250"), (3, "new")])
+    for either in (index, copy):
+        assert rows_of(either.add(load), "doc_id", "keep_id") == Counter([(1, 150), (2, 250), (3, 3)])
