@@ -4,6 +4,7 @@ The DuckDB statements say a second time what some of them return; the tests comp
 """
 
 import os
+import warnings
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -127,7 +128,9 @@ def pseudonymised_documents(spark: SparkSession, data_dir: str, key: str | None
     """Every document with pseudonyms for its personal data.
 
     Without a `key`, it is the session's `spark.hazegrid.pseudonym.secret`. Without that too it is a public one, with
-    which anyone can undo the pseudonyms.
+    which anyone can undo the pseudonyms, and a warning says so.
     """
     key = key or spark.conf.get(PSEUDONYM_KEY_SETTING, _PUBLIC_TRIAL_KEY)
+    if key == _PUBLIC_TRIAL_KEY:
+        warnings.warn(f"{PSEUDONYM_KEY_SETTING} is not set, so anyone can undo these pseudonyms.", stacklevel=2)
     return pseudonymise(read_table(spark, data_dir, "documents"), key).withColumn("n_replaced", F.size("spans"))

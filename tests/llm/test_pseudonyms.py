@@ -87,7 +87,8 @@ def test_an_empty_table_and_bad_arguments(spark):
 
 
 def test_no_personal_value_of_the_table_survives(spark, medium_dir):
-    hidden = {row.doc_id: row for row in queries.pseudonymised_documents(spark, medium_dir).collect()}
+    with pytest.warns(UserWarning, match="anyone can undo"):
+        hidden = {row.doc_id: row for row in queries.pseudonymised_documents(spark, medium_dir).collect()}
     n_values = 0
     for doc_id, text in spark.read.parquet(f"{medium_dir}/documents.parquet").select("doc_id", "text").collect():
         values = re.findall(r"(?<![\w.])[\w.]+@\w+\.\w+|\(\d{3}\) \d{3}-\d{4}|\b\d+\.\d+\.\d+\.\d+", text)
