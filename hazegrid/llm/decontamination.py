@@ -40,13 +40,9 @@ def _search_block(texts: DataFrame, items: list[tuple], rule: MatchRule, schema:
         item_ids = pa.array([item_id for item_id, _ in block.value], columns.field("item_id").type)
         index = PatternIndex([text for _, text in block.value], rule, alphabet)
         for docs in (batch[run] for batch in batches for run in text_runs(batch["text"], _RUN_BYTES)):
-            alignments = pa.table(index.search(docs["text"].to_pylist()))
-            pairs = alignments.group_by(["text", "pattern"], use_threads=False).aggregate(
-                [("edits", "min"), ("window", "count_distinct"), ("start", "min"), ("end", "max")]
-            )
-            coverage = pairs["window_count_distinct"].to_numpy() / index.n_windows[pairs["pattern"].to_numpy()]
+            pairs = index.search(docs["text"].to_pylist())
             names = [docs[name].take(pairs["text"]) for name in ("doc_id", "text_hash")]
-            evidence = [pairs["edits_min"], coverage, pairs["start_min"], pairs["end_max"]]
+            evidence = [pairs[name] for name in ("edits", "coverage", "start", "end")]
             yield from pa.table([*names, item_ids.take(pairs["pattern"]), *evidence], schema=columns).to_batches()
 
     return texts.mapInArrow(search, schema)
@@ -58,8 +54,9 @@ def find_benchmark_items(
     """One row for each row of `docs` and each item of `benchmark` (`item_id`, `text`) that it contains by `rule`.
 
     `edits` is that of the best window, `coverage` the share of the item's windows found, and `start` and `end` enclose
-    them all, in code points of the raw text. Null texts match nothing, repeated items count once, and null ids are
-    passed on.
+    them all, in code points of the raw text. If no window aligns, they describe the whole item, with a coverage of 1,
+    or else its verbatim parts, with the share of its characters in them. Null texts match nothing, repeated items count
+    once, and null ids are passed on.
 
     The corpus is never shuffled. The benchmark is broadcast in blocks of `block_chars` characters plus at most one
     item, and each block is one pass over the corpus; the result doesn't depend on their size.

@@ -2,7 +2,8 @@
 
 By the q-gram lemma (Jokinen and Ukkonen, 1991), a window of n characters that aligns with at most k edits keeps at
 least n + 1 - q(k + 1) of its q-grams, and these lie on k + 1 neighbouring diagonals. Bands of diagonals overlap by
-half, so one of them holds the whole alignment (Rasmussen, Stoye and Myers, 2006). The filter thus loses no match.
+half, so one of them holds the whole alignment (Rasmussen, Stoye and Myers, 2006). If a whole pattern aligns within
+an error rate, so does one of the disjoint pieces that it is cut into. The filter thus loses no match.
 """
 
 from collections.abc import Iterator
@@ -10,20 +11,28 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from hazegrid.llm.batches import GOLDEN_RATIO, fold, offsets_of, ranges, runs_of
+from hazegrid.llm.batches import GOLDEN_RATIO, Folded, fold, offsets_of, ranges, runs_of
 
 _HITS_AT_ONCE = 1 << 20
 _ALIGNMENTS_AT_ONCE = 1 << 13
+_ROWS_BETWEEN_PRUNINGS = 8
 _LEAST_SHARED_GRAMS = 4
+_SPACE = ord(" ")
 
 
 @dataclass(frozen=True)
 class MatchRule:
     """When a text contains a pattern. Lengths count letters and digits, and one space for whatever lies between words.
 
-    A pattern is cut into windows of `window` characters, one every `stride`; a shorter one is a single window. It is
-    contained if any window aligns with at most `error_rate` edits per character, or as many of these as leave the
-    lemma four q-grams to count. Patterns under `min_chars` can't be told from chance, and match nothing.
+    Any of these is enough:
+
+    - The whole pattern aligns with at most `error_rate` edits per character.
+    - One of its windows of `window` characters, one every `stride`, aligns at that rate, or with as many of these
+      edits as leave the lemma four q-grams to count. A shorter pattern is a single window.
+    - The text repeats a part of it verbatim, from any offset: `part_chars` characters, or `part_words` words that
+      have at least `min_chars`. Unrelated texts share shorter phrases by chance.
+
+    Patterns under `min_chars` can't be told from chance, and match nothing.
     """
 
     window: int = 100
@@ -31,32 +40,106 @@ class MatchRule:
     error_rate: float = 0.1
     q: int = 8
     min_chars: int = 30
+    part_chars: int = 55
+    part_words: int = 13
 
     def __post_init__(self):
         if not (0 < self.stride <= self.window and 0 <= self.error_rate <= 0.25):
             raise ValueError("stride must be between 1 and window, and error_rate between 0 and 0.25.")
         if not (self.q > 0 and self.q + _LEAST_SHARED_GRAMS <= self.min_chars <= self.window):
             raise ValueError(f"q must be positive, and min_chars between q + {_LEAST_SHARED_GRAMS} and window.")
+        if not (self.part_chars > 0 and self.part_words > 0):
+            raise ValueError("part_chars and part_words must be positive.")
+
+    def full_budget(self, length: np.ndarray | int) -> np.ndarray:
+        return np.floor(length * self.error_rate + 1e-9).astype(np.int64)
 
     def edit_budget(self, length: np.ndarray | int) -> np.ndarray:
-        allowed = np.floor(length * self.error_rate + 1e-9).astype(np.int64)
-        return np.minimum(allowed, (length + 1 - _LEAST_SHARED_GRAMS) // self.q - 1)
+        return np.minimum(self.full_budget(length), (length + 1 - _LEAST_SHARED_GRAMS) // self.q - 1)
 
     def shared_grams(self, length: np.ndarray) -> np.ndarray:
         return length + 1 - self.q * (self.edit_budget(length) + 1)
 
 
+class _GramTable:
+    """Entries by the hash of the q-gram at their place in `codes`."""
+
+    def __init__(self, codes: np.ndarray, q: int, places: np.ndarray, entries: np.ndarray):
+        self.q, self.hash_bits = q, max(len(places).bit_length() + 4, 16)
+        hashes = self._hashes(codes)[places]
+        self.entries = entries[np.argsort(hashes)]
+        self.hash_offsets = offsets_of(np.bincount(hashes, minlength=1 << self.hash_bits)).astype(np.int32)
+        self.occupied = np.diff(self.hash_offsets) > 0
+
+    def _hashes(self, codes: np.ndarray) -> np.ndarray:
+        """Unequal q-grams with the same hash only let more candidates through to be verified."""
+        grams, length, factor = codes * GOLDEN_RATIO, 1, np.array([GOLDEN_RATIO])
+        while step := min(length, self.q - length):
+            longer = grams[:-step] * factor
+            longer += grams[step:]
+            grams, length, factor = longer, length + step, factor * factor
+        grams >>= np.uint64(64 - self.hash_bits)
+        return grams.view(np.int64)
+
+    def hits(self, codes: np.ndarray, overlap: int = 0) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The position in `codes` and the entry of every shared q-gram, in portions that share `overlap` positions."""
+        hashes = self._hashes(codes)
+        positions = np.flatnonzero(self.occupied[hashes])
+        hashes = hashes[positions]
+        firsts = self.hash_offsets[hashes]
+        counts = self.hash_offsets[hashes + 1] - firsts
+        for run in runs_of(counts, _HITS_AT_ONCE):
+            run = slice(run.start, run.stop + overlap)
+            yield np.repeat(positions[run], counts[run]), self.entries[ranges(firsts[run], counts[run])]
+
+
+class _Phrases:
+    """Stretches of `codes` that are searched verbatim, by the hash of as many characters as the shortest has."""
+
+    def __init__(self, codes: np.ndarray, starts: np.ndarray, widths: np.ndarray):
+        self.codes, self.starts, self.widths = codes, starts, widths
+        self.grams = _GramTable(codes, int(widths.min()) if len(widths) else 1, starts, np.arange(len(starts)))
+
+    def find(self, codes: np.ndarray) -> np.ndarray:
+        """Rows of (the phrase's start, its width, its position in `codes`)."""
+        found = [np.empty((0, 3), np.int64)]
+        for positions, phrases in self.grams.hits(codes):
+            for run in runs_of(self.widths[phrases], _HITS_AT_ONCE):
+                starts, widths = self.starts[phrases[run]], self.widths[phrases[run]]
+                equal = self.codes[ranges(starts, widths)] == codes.take(ranges(positions[run], widths), mode="clip")
+                same = np.logical_and.reduceat(equal, offsets_of(widths)[:-1])
+                found.append(np.column_stack([starts, widths, positions[run]])[same])
+        return np.concatenate(found)
+
+
+def _best_end(pattern: list[int], text: list[int]) -> tuple[int, int]:
+    """The least edits of a pattern to any substring of a text, and where the first such ends (Myers, 1999)."""
+    masks = {}
+    for place, code in enumerate(pattern):
+        masks[code] = masks.get(code, 0) | 1 << place
+    ones, last = (1 << len(pattern)) - 1, len(pattern) - 1
+    up, down, edits, best = ones, 0, len(pattern), (len(pattern), 0)
+    for end, code in enumerate(text, 1):
+        equal = masks.get(code, 0) | down
+        level = (((equal & up) + up) ^ up | equal) & ones
+        gain, loss = down | ones ^ (level | up), up & level
+        edits += (gain >> last) - (loss >> last)
+        best = min(best, (edits, end))
+        up, down = (loss << 1 | ~(level | gain << 1)) & ones, gain << 1 & level
+    return best
+
+
 class PatternIndex:
-    """The windows of some patterns, and the places of their q-grams by hash."""
+    """The windows, pieces and parts of some patterns, and the places of their q-grams by hash."""
 
     def __init__(self, patterns: list[str], rule: MatchRule, alphabet: np.ndarray):
         self.rule, self.alphabet = rule, alphabet
         self.half_band = 1 << int(rule.edit_budget(rule.window)).bit_length()
-        self.padding = max(self.half_band, rule.q)  # more than any edit budget, so no match spans two texts
+        self.padding = max(self.half_band, rule.q)  # more than any edit budget, so no window spans two texts
         folded = fold(patterns, alphabet, self.padding)
         self.codes = folded.codes
-        firsts = folded.offsets[:-1] + self.padding + 1
-        lengths = folded.offsets[1:] - 1 - firsts
+        self.firsts = firsts = folded.offsets[:-1] + self.padding + 1
+        self.lengths = lengths = folded.offsets[1:] - 1 - firsts
         searched = lengths >= rule.min_chars
 
         widths = np.minimum(lengths, rule.window)
@@ -70,31 +153,35 @@ class PatternIndex:
         self.needed = np.zeros(len(self.codes), np.int32)
         self.needed[places] = np.repeat(rule.shared_grams(widths), n_grams)
         self.place_bits = (len(self.codes) + rule.window).bit_length()
-        self.hash_bits = self.place_bits + 4
-        hashes = self._gram_hashes(self.codes)[places]
-        self.places = places[np.argsort(hashes)]
-        self.hash_offsets = offsets_of(np.bincount(hashes, minlength=1 << self.hash_bits)).astype(np.int32)
-        self.occupied = np.diff(self.hash_offsets) > 0
+        self.grams = [_GramTable(self.codes, rule.q, places, places)]
+        self._index_pieces(firsts[searched], lengths[searched])
+        self._index_parts(firsts[searched], lengths[searched])
 
-    def _gram_hashes(self, codes: np.ndarray) -> np.ndarray:
-        """Unequal q-grams with the same hash only let more regions through to the alignment."""
-        grams = np.zeros(len(codes) - self.rule.q + 1, np.uint64)
-        for shift in range(self.rule.q):
-            grams += codes[shift : shift + len(grams)]
-            grams *= GOLDEN_RATIO
-        return (grams >> np.uint64(64 - self.hash_bits)).view(np.int64)
-
-    def _shared_grams(self, codes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The diagonal and pattern place of every shared q-gram, in portions that overlap by a window."""
-        hashes = self._gram_hashes(codes)
-        positions = np.flatnonzero(self.occupied[hashes])
-        hashes = hashes[positions]
-        firsts = self.hash_offsets[hashes]
-        counts = self.hash_offsets[hashes + 1] - firsts
-        for run in runs_of(counts, _HITS_AT_ONCE):
-            run = slice(run.start, run.stop + self.rule.window + self.half_band)
-            places = self.places[ranges(firsts[run], counts[run])]
-            yield np.repeat(positions[run], counts[run]) - places, places
+    def _index_pieces(self, firsts: np.ndarray, lengths: np.ndarray) -> None:
+        """Cut patterns evenly into pieces under two windows. Those that may keep no q-gram get shorter grams."""
+        counts = np.maximum(lengths // self.rule.window, 1)
+        number, (first, length, count) = ranges(0, counts), np.repeat([firsts, lengths, counts], counts, axis=1)
+        self.piece_starts = starts = first + number * length // count
+        self.piece_widths = widths = first + (number + 1) * length // count - starts
+        self.piece_budgets = budgets = self.rule.full_budget(widths)
+        sizes = np.minimum(widths // (budgets + 1), self.rule.q)
+        self.piece_needed = widths + 1 - sizes * (budgets + 1)
+        self.piece_at = np.searchsorted(starts, np.arange(len(self.codes)), "right") - 1
+        for q in np.unique(sizes[sizes < self.rule.q]).tolist():
+            places = ranges(starts[sizes == q], widths[sizes == q] - q + 1)
+            self.grams.append(_GramTable(self.codes, q, places, places))
+
+    def _index_parts(self, firsts: np.ndarray, lengths: np.ndarray) -> None:
+        """From every place in the patterns, take the shortest part that counts."""
+        starts, spaces = ranges(firsts, lengths), np.append(np.flatnonzero(self.codes == _SPACE), len(self.codes))
+        of_words = spaces.take(np.searchsorted(spaces, starts) + self.rule.part_words - 1, mode="clip") - starts
+        of_words = np.minimum(np.maximum(of_words, self.rule.min_chars), self.rule.part_chars)
+        widths = np.where(self.codes[starts - 1] == _SPACE, of_words, self.rule.part_chars)
+        fits = starts + widths <= np.repeat(firsts + lengths, lengths)
+        self.parts = _Phrases(self.codes, starts[fits], widths[fits])
+
+    def _pattern_at(self, places: np.ndarray) -> np.ndarray:
+        return np.searchsorted(self.firsts, places, "right") - 1
 
     def _regions(self, diagonals: np.ndarray, places: np.ndarray, phase: int) -> np.ndarray:
         """Rows of (window, first diagonal of a band) that meet the lemma's bound, among the bands of one phase."""
@@ -112,44 +199,125 @@ class PatternIndex:
         shared = np.searchsorted(hits, highs, "right") - np.searchsorted(hits, lows)
         return np.column_stack([windows, lows >> self.place_bits])[shared >= self.needed[lows & place_mask]]
 
-    def _align(self, codes: np.ndarray, regions: np.ndarray) -> np.ndarray:
-        """Rows of (window, edits, start, end) for the regions whose best alignment in their band is within budget.
+    def _piece_regions(self, diagonals: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """Rows of (piece, first diagonal of a band of twice its budget) that meet the lemma's bound."""
+        diagonal_bits = (int(diagonals.max()) + 2 * len(self.codes)).bit_length()
+        hits = np.sort(self.piece_at[places] << diagonal_bits | diagonals + len(self.codes))
+        pieces = hits >> diagonal_bits
+        beyond = np.append(hits, np.iinfo(np.int64).max)
+        last_needed = beyond.take(np.arange(-1, len(hits) - 1) + self.piece_needed[pieces], mode="clip")
+        seeds = np.unique(hits[last_needed - hits <= self.piece_budgets[pieces]])
+        pieces, shifted = np.divmod(seeds, 1 << diagonal_bits)
+        return np.column_stack([pieces, shifted - len(self.codes) - self.piece_budgets[pieces]])
 
-        All regions advance together, one pattern character at a time. A cell holds its edits times the band's width
-        plus the diagonal that its path began on.
+    def _align(self, codes: np.ndarray, regions: np.ndarray, stretches: tuple, band: int) -> Iterator[np.ndarray]:
+        """Rows of (stretch, edits, start, end) for the regions whose best alignment in their band is within budget.
+
+        `stretches` are the starts, widths and budgets of the windows or pieces. Many regions advance together, one
+        pattern character at a time, until they are over budget. A cell holds its edits times the band's width plus
+        the diagonal that its path began on.
         """
-        windows, lowest = regions.T
-        starts, widths, edit = self.starts[windows], self.widths[windows], 2 * self.half_band
-        rows = np.arange(widths.max() + edit)[:, None]
-        pattern, text = self.codes.take(starts + rows, mode="clip"), codes.take(starts + lowest + rows, mode="clip")
-        lanes = np.arange(edit, dtype=np.int32)[:, None]
-        cells = np.repeat(lanes, len(windows), axis=1)
-        for row in range(widths.max()):
-            step = cells + np.int32(edit) * (text[row : row + edit] != pattern[row])
-            np.minimum(step[:-1], cells[1:] + edit, out=step[:-1])
-            step = np.minimum.accumulate(step - lanes * edit) + lanes * edit
-            cells = np.where(row < widths, step, cells)
-        edits, first_lane = np.divmod(cells.min(axis=0), edit)
-        origin = starts + lowest
-        alignments = np.column_stack([windows, edits, origin + first_lane, origin + widths + cells.argmin(axis=0)])
-        return alignments[edits <= self.rule.edit_budget(widths)]
+        lanes = np.arange(band, dtype=np.int32)[:, None]
+        for first in range(0, len(regions), _ALIGNMENTS_AT_ONCE):
+            batch = regions[first : first + _ALIGNMENTS_AT_ONCE]
+            cells, done = np.repeat(lanes, len(batch), axis=1), 0
+            while len(batch):
+                starts, widths, budgets = (column[batch[:, 0]] for column in stretches)
+                origin, rows = starts + batch[:, 1], done + np.arange(_ROWS_BETWEEN_PRUNINGS + band)[:, None]
+                text = codes.take(origin + rows, mode="clip")
+                for row, wanted in enumerate(self.codes.take(starts + rows[:_ROWS_BETWEEN_PRUNINGS], mode="clip")):
+                    step = cells + np.int32(band) * (text[row : row + band] != wanted)
+                    np.minimum(step[:-1], cells[1:] + band, out=step[:-1])
+                    step = np.minimum.accumulate(step - lanes * band) + lanes * band
+                    cells = np.where(done + row < widths, step, cells)
+                done += _ROWS_BETWEEN_PRUNINGS
+                edits, first_lane = np.divmod(cells.min(axis=0), band)
+                ended, going = (edits <= budgets) & (widths <= done), (edits <= budgets) & (widths > done)
+                ends = (origin + widths)[ended] + cells[:, ended].argmin(axis=0)
+                yield np.column_stack([batch[ended, 0], edits[ended], (origin + first_lane)[ended], ends])
+                batch, cells = batch[going], cells.compress(going, axis=1)
+
+    def _alignments(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The rows of `_align` for all windows, and for all pieces."""
+        windows = self.starts, self.widths, self.rule.edit_budget(self.widths)
+        pieces = self.piece_starts, self.piece_widths, self.piece_budgets
+        piece_band = 2 * int(self.piece_budgets.max(initial=0)) + 1
+        of_windows, of_pieces = [np.empty((0, 4), np.int64)], [np.empty((0, 4), np.int64)]
+        for grams in self.grams:
+            for positions, places in grams.hits(codes, 2 * self.rule.window + piece_band):
+                diagonals = positions - places
+                if grams.q == self.rule.q:
+                    regions = np.concatenate([self._regions(diagonals, places, phase) for phase in (0, self.half_band)])
+                    of_windows.extend(self._align(codes, regions, windows, 2 * self.half_band))
+                of_pieces.extend(self._align(codes, self._piece_regions(diagonals, places), pieces, piece_band))
+        return np.concatenate(of_windows), np.concatenate(of_pieces)
+
+    def _by_windows(self, folded: Folded, alignments: np.ndarray) -> dict:
+        windows, edits, starts, ends = alignments.T
+        found = {}
+        for pair, own in _per_pair(folded, (starts + ends) // 2, self.pattern[windows]):
+            coverage = len(np.unique(windows[own])) / self.n_windows[pair[1]]
+            found[pair] = coverage, edits[own].min(), starts[own].min(), ends[own].max()
+        return found
+
+    def _as_wholes(self, folded: Folded, alignments: np.ndarray, known: dict) -> dict:
+        """Align whole patterns around their aligned pieces, but for the pairs that are `known` to match."""
+        pieces, _, starts, ends = alignments.T
+        patterns = self._pattern_at(self.piece_starts[pieces])
+        origins = starts - (self.piece_starts[pieces] - self.firsts[patterns])
+        found = {}
+        for (text, pattern), own in _per_pair(folded, (starts + ends) // 2, patterns):
+            if (text, pattern) in known:
+                continue
+            first, length = self.firsts[pattern], self.lengths[pattern]
+            whole, budget = self.codes[first : first + length].tolist(), self.rule.full_budget(length)
+            slack = budget + 2 * self.piece_budgets.max()  # a piece's best alignment may lie anywhere in its band
+            nearby = np.unique(origins[own])
+            for cluster in np.split(nearby, np.flatnonzero(np.diff(nearby) > length) + 1):
+                low = max(cluster[0] - slack, folded.offsets[text] + self.padding)
+                around = folded.codes[low : min(cluster[-1] + length + slack, folded.offsets[text + 1])].tolist()
+                edits, end = _best_end(whole, around)
+                if edits <= budget:
+                    _, width = _best_end(whole[::-1], around[:end][::-1])
+                    found[text, pattern], budget = (1.0, edits, low + end - width, low + end), edits - 1
+        return found
+
+    def _by_parts(self, folded: Folded) -> dict:
+        places, widths, starts = self.parts.find(folded.codes).T
+        found = {}
+        for pair, own in _per_pair(folded, starts, self._pattern_at(places)):
+            own = own[np.argsort(places[own])]
+            reached = np.maximum.accumulate(places[own] + widths[own])
+            covered = np.minimum(np.diff(reached, prepend=0), widths[own]).sum()
+            found[pair] = covered / self.lengths[pair[1]], 0, starts[own].min(), (starts[own] + widths[own]).max()
+        return found
 
     def search(self, texts: list[str]) -> dict[str, np.ndarray]:
-        """Every verified alignment: its `text`, `pattern` and `window`, its `edits`, and its span in the raw text."""
+        """Every `text` and `pattern` that it contains, with the `edits`, the `coverage` and the span in the raw text.
+
+        These describe the windows that align; without any, the whole pattern; or else its verbatim parts.
+        """
         folded = fold(texts, self.alphabet, self.padding)
-        found = [np.empty((0, 4), np.int64)]
-        for diagonals, places in self._shared_grams(folded.codes):
-            regions = np.concatenate([self._regions(diagonals, places, phase) for phase in (0, self.half_band)])
-            for first in range(0, len(regions), _ALIGNMENTS_AT_ONCE):
-                found.append(self._align(folded.codes, regions[first : first + _ALIGNMENTS_AT_ONCE]))
-        windows, edits, starts, ends = np.concatenate(found).T
-        text = np.searchsorted(folded.offsets, (starts + ends) // 2, "right") - 1
+        of_windows, of_pieces = self._alignments(folded.codes)
+        found = self._by_windows(folded, of_windows)
+        found = self._by_parts(folded) | self._as_wholes(folded, of_pieces, found) | found
+        text, pattern = np.array(list(found), np.int64).reshape(-1, 2).T
+        edits, starts, ends = np.array([evidence[1:] for evidence in found.values()], np.int64).reshape(-1, 3).T
         origins, lengths = folded.origins[text], np.array([len(raw) for raw in texts])[text]
         return {
             "text": text,
-            "pattern": self.pattern[windows],
-            "window": windows,
+            "pattern": pattern,
             "edits": edits,
+            "coverage": np.array([evidence[0] for evidence in found.values()]),
             "start": np.maximum(folded.sources.take(starts, mode="clip") - origins, 0),
             "end": np.minimum(folded.sources.take(ends - 1, mode="clip") + 1 - origins, lengths),
         }
+
+
+def _per_pair(folded: Folded, positions: np.ndarray, patterns: np.ndarray) -> Iterator[tuple[tuple, np.ndarray]]:
+    """Each (text, pattern) among matches at `positions` of the folded texts, with the indices of its matches."""
+    texts = np.searchsorted(folded.offsets, positions, "right") - 1
+    order = np.lexsort([patterns, texts])
+    firsts = np.flatnonzero(np.diff(texts[order], prepend=-1) | np.diff(patterns[order], prepend=-1))
+    for own in np.split(order, firsts)[1:]:
+        yield (int(texts[own[0]]), int(patterns[own[0]])), own

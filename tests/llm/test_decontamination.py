@@ -37,6 +37,19 @@ def least_edits(pattern, text):
     return costs.min()
 
 
+def parts_of(pattern, rule):
+    words = pattern.split()
+    parts = [pattern[at : at + rule.part_chars] for at in range(len(pattern) - rule.part_chars + 1)]
+    runs = [" ".join(words[at : at + rule.part_words]) for at in range(len(words) - rule.part_words + 1)]
+    return parts + [run for run in runs if len(run) >= rule.min_chars]
+
+
+def matches(patterns, texts, rule=MatchRule()):
+    """The edits, coverage, start and end per text and pattern."""
+    found = PatternIndex(patterns, rule, folding_table("LMN")).search(texts)
+    return {(text, pattern): tuple(evidence) for text, pattern, *evidence in zip(*found.values())}
+
+
 @pytest.mark.parametrize("rule", [MatchRule(), MatchRule(40, 10, 0.15, 4, 20), MatchRule(50, 50, 0, 11, 30)])
 @pytest.mark.parametrize("letters", ["ab", "abcdefghij"])
 def test_the_filter_loses_nothing_that_full_alignment_finds(rule, letters, monkeypatch):
@@ -50,9 +63,16 @@ def test_the_filter_loses_nothing_that_full_alignment_finds(rule, letters, monke
         width = min(len(pattern), rule.window)
         shifts = {*range(0, len(pattern) - width, rule.stride), len(pattern) - width}
         for place, text in enumerate(texts):
-            edits = min(least_edits(pattern[at : at + width], f" {' '.join(text.split())} ") for at in shifts)
-            if len(pattern) >= rule.min_chars and edits <= rule.edit_budget(width):
+            text = f" {' '.join(text.split())} "
+            edits = min(least_edits(pattern[at : at + width], text) for at in shifts)
+            if len(pattern) < rule.min_chars:
+                continue
+            if edits <= rule.edit_budget(width):
                 expected[place, number] = edits
+            elif (edits := least_edits(pattern, text)) <= len(pattern) * rule.error_rate:
+                expected[place, number] = edits
+            elif any(part in text for part in parts_of(pattern, rule)):
+                expected[place, number] = 0
 
     found, actual = PatternIndex(patterns, rule, folding_table("LMN")).search(texts), {}
     for *pair, edits in zip(found["text"], found["pattern"], found["edits"]):
@@ -60,6 +80,38 @@ def test_the_filter_loses_nothing_that_full_alignment_finds(rule, letters, monke
     assert actual == expected and 0 < len(expected)
 
 
+def test_a_verbatim_part_is_found_from_any_offset_and_a_shared_phrase_is_not():
+    item, terse = prose(1, 40), " ".join(word[:2] for word in prose(2, 60).split())
+    for pattern in (item, terse):
+        words = pattern.split()
+        parts = [" ".join(words[at : at + 13]) for at in range(len(words) - 12)]
+        assert set(matches([pattern], [f"123 {part} 456" for part in parts])) == {(n, 0) for n in range(len(parts))}
+        assert not matches([pattern], [f"123 {' '.join(words[at : at + 6])} 456" for at in range(len(words))])
+    parts = [f"0{item[at : at + 55]}0" for at in range(len(item) - 54)]
+    assert matches([item], parts) == {(n, 0): (0, 55 / len(item), 1, 56) for n in range(len(parts))}
+    assert not matches([item], [f"0{item[at : at + 54]}0" for at in range(len(item))])
+
+
+def test_a_quote_with_two_changed_middle_words_is_aligned_whole():
+    head, tail = prose(3, 20)[:50].strip(), prose(4, 20)[:50].strip()
+    item, quote = f"{head} yellow river {tail}", f"{head} 123456 12345 {tail}"
+    texts = [f"So: {quote}.", f"{head} 1234567 12345 {tail}", head, tail]
+    assert matches([item], texts) == {(0, 0): (11, 1.0, 4, 4 + len(quote))}
+
+
+@pytest.mark.parametrize("length", [30, 31, 40, 50, 110, 150, 199, 330, 1999])
+def test_a_whole_item_may_have_a_tenth_of_edits_and_no_more(length):
+    item = "".join(random.Random(length).choices("abcdefghij", k=length))
+
+    def spoilt(n_edits):
+        places = set(np.linspace(0, length - 1, n_edits + 2)[1:-1].astype(int))
+        return "".join("0" if at in places else char for at, char in enumerate(item))
+
+    found = matches([item], [spoilt(length // 10), spoilt(length // 10 + 1)], MatchRule(q=26))
+    assert found == {(0, 0): (length // 10, 1.0, 0, length)}
+    assert (0, 0) in matches([item], [spoilt(length // 10)])
+
+
 def test_quotes_are_found_in_odd_rows_whatever_the_blocks(spark):
     item, other = prose(1, 40), prose(2, 12)
     shouted = item.upper().replace(" ", "!!\n")
@@ -67,16 +119,18 @@ def test_quotes_are_found_in_odd_rows_whatever_the_blocks(spark):
         (1, f"😀😀 {shouted}. And so on"),
         (2, corrupt(item, 12, random.Random(0))),
         (3, f"{LONG_TEXT} {other}"),
+        (4, item[:60]),
+        (5, item[60:120]),
         (None, f"{other} {item[:130]}"),
         (905, other),
         (905, other),
     ]
-    clean = [*ODD_ROWS, (4, item[:60]), (5, item[60:120]), (6, "Yes, it is")]
+    clean = [*ODD_ROWS, (6, "Yes, it is"), (7, item[:50]), (8, item[60:110])]
     docs = documents(spark, clean + dirty)
     items = benchmark(spark, [(1, item), (1, item), (None, other), (3, None), (4, ""), (5, "Yes"), (6, "?" * 50)])
     found = find_benchmark_items(docs, items)
     assert rows_of(found, "doc_id", "item_id") == Counter(
-        [(1, 1), (2, 1), (3, None), (None, None), (None, 1), (905, None), (905, None)]
+        [(1, 1), (2, 1), (3, None), (4, 1), (5, 1), (None, None), (None, 1), (905, None), (905, None)]
     )
     assert rows_of(found.where("doc_id = 1"), "edits", "coverage", "start", "end") == {(0, 1.0, 3, 3 + len(shouted)): 1}
     assert rows_of(find_benchmark_items(docs, items, block_chars=1), "*") == rows_of(found, "*")
