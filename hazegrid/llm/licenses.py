@@ -11,15 +11,44 @@ from hazegrid.storage import new_folder, save, snapshot, temporary_snapshots
 UNRECOGNISED = "NOASSERTION"
 
 _LICENSE_FILE = r"(?i)(?:^|/)(?:(?:un)?licen[cs]e|copying)(?:[-_][\w-]+(?:\.\d+)*)?(?:\.(?:txt|md|rst|lesser|lib))?$"
-_CUE = r"(?i)licen[cs]e|copyright|rights reserved|public domain|permission|redistribut"
+_CUE = r"(?i)licen[cs]e|copyright|rights\W++reserved|public\W++domain|permission|redistribut"
+_CUE_CHAIN = rf"(?im)^.*?(?:{_CUE})(?:(?s:.){{0,500}}?(?:{_CUE}|warrant|\bliab|damage))*+.*"
+_PARAGRAPH_BREAK = r"\n[^\p{L}\p{N}]*\n"
+_RUN_PARAGRAPHS = 5  # the BSD 3-Clause License has as many; a notice with more is taken whole as a chain of cues
+_DELIMITERS = [(r"/\*", r"\*/"), ("<!--", "-->"), ('"{3}', '"{3}'), ("'{3}", "'{3}")]
 _COMMENT_BLOCK = r"(?m)(?:^[ \t]*+(?:#|//|/?\*|--|;|%)[^\n]*+\n?)++"
 _HOLDER = r"(?m)^[^\w\n]*+copyright\W++(?:c\W++)?\d{4}.*?(?=all rights reserved|licen[cs]e|released|permission|$)"
 _WORD = r"\d++(?:\.\d++)*+|\p{L}++"
 
 
+def _paragraph_runs(paragraphs: Column) -> Column:
+    """Paragraphs with a cue, alone and joined: the runs that have at most one paragraph without a cue at either end."""
+
+    def runs(cued: Column) -> Column:
+        def of_length(length: int) -> Column:
+            inward = min(length - 1, 1)
+
+            def is_framed(first: Column) -> Column:
+                last = first + length - 1
+                opens = F.get(cued, first) | F.get(cued, first + inward)
+                return (last < F.size(cued)) & opens & (F.get(cued, last) | F.get(cued, last - inward))
+
+            firsts = F.filter(F.sequence(F.lit(0), F.size(cued) - 1), is_framed)
+            return F.transform(firsts, lambda first: F.array_join(F.slice(paragraphs, first + 1, length), "\n\n"))
+
+        return F.concat(*map(of_length, range(1, _RUN_PARAGRAPHS + 1)))
+
+    return bind(F.transform(paragraphs, lambda paragraph: paragraph.rlike(_CUE)), runs)
+
+
 def _passages(text: Column, is_license_file: Column) -> Column:
-    """What may state a licence, anywhere in a text: lines and comment blocks; a licence file, and its paragraphs."""
-    of_any_file = F.concat(F.split(text, "\n"), F.regexp_extract_all(text, F.lit(_COMMENT_BLOCK), 0))
+    """What may state a licence, anywhere in a text: lines, comments, docstrings and paragraphs; a licence file whole.
+
+    A notice that nothing sets off from its surroundings is taken as the lines in which cues follow each other closely.
+    """
+    delimited = (rf"(?s){opening}.*?(?:{closing}|\z)" for opening, closing in _DELIMITERS)
+    blocks = (F.regexp_extract_all(text, F.lit(block), 0) for block in (_COMMENT_BLOCK, _CUE_CHAIN, *delimited))
+    of_any_file = F.concat(F.split(text, "\n"), *blocks, bind(F.split(text, _PARAGRAPH_BREAK), _paragraph_runs))
     of_license_file = F.when(is_license_file, F.array_append(F.split(text, r"\n\s*\n"), text)).otherwise(F.array())
     with_cue = F.filter(F.concat(of_any_file, of_license_file), lambda passage: passage.rlike(_CUE))
     return F.when(text.rlike(_CUE), F.array_distinct(with_cue))
@@ -55,7 +84,8 @@ def match_templates(passages: DataFrame, templates: DataFrame) -> DataFrame:
     posting = F.struct("template", (F.col("weight") / F.col("norm")).alias("unit_weight"))
     postings = weighted.join(norms, "template").groupBy("term", "idf").agg(F.collect_list(posting).alias("postings"))
 
-    terms = _term_frequencies(passages, "passage").join(snapshot(postings, "template-postings"), "term", "left")
+    together = passages.repartition("passage")  # every sum below is within a passage, so no term is shuffled
+    terms = _term_frequencies(together, "passage").join(snapshot(postings, "template-postings"), "term", "left")
     vectors = terms.select("passage", "postings", (F.col("tf") * F.coalesce("idf", rarest)).alias("weight"))
     lengths = vectors.groupBy("passage").agg(F.expr("sqrt(sum(weight * weight)) AS norm"))
     products = (

@@ -53,6 +53,25 @@ def test_own_notices_come_first_and_then_the_nearest_folder(spark):
     assert rows_of(result, "path", "license", "origin", "license_path") == expected
 
 
+def test_wrapped_notices_need_no_marker_on_each_line(spark):
+    before, after = (textwrap.fill(prose(seed, 600), 76) for seed in (1, 2))
+    frames = [("\n", "\n"), ("", ""), ("/*\n", "\n*/"), ("<!-- ", " -->"), ('"' * 3, '"' * 3), ("'" * 3, "'" * 3)]
+    cases = [("r/LICENSE", FULL_TEXT["MIT"], "MIT", "license_file")]
+    for name in ("MIT", "ISC", "BSD-2-Clause", "BSD-3-Clause", "GPL-2.0", "GPL-3.0", "Apache-2.0"):
+        wrapped = textwrap.fill(FULL_TEXT[name], 76)
+        in_paragraphs = ".\n\n".join(textwrap.fill(part, 76) for part in " ".join(wrapped.split()).split(". "))
+        for notice in (wrapped, in_paragraphs, wrapped.replace("\n", "\r\n\r\n")):
+            for opening, closing in frames:
+                cases.append((f"r/{len(cases)}", f"{before}\n{opening}{notice}{closing}\n{after}", name, "header"))
+    cases += [
+        ("r/free", FULL_TEXT["Unlicense"].replace("public ", "public\n"), "Unlicense", "header"),
+        ("r/talk", f"{before}\n\nA driving license is needed,\nand permission.\n\n{after}", "MIT", "inherited"),
+        ("r/unclosed", "license " + "a/* <!-- " * 50_000, "MIT", "inherited"),
+    ]
+    result = scan_licenses(files(spark, [(None, path, text) for path, text, *_ in cases]))
+    assert rows_of(result, "path", "license", "origin") == Counter((path, *verdict) for path, _, *verdict in cases)
+
+
 def test_an_empty_table(spark):
     assert scan_licenses(files(spark, [])).isEmpty()
 
