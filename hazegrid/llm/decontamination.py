@@ -1,5 +1,6 @@
 """Finding and removing documents that quote benchmark items, even with typos, other case or other punctuation."""
 
+import logging
 from collections.abc import Iterator
 from functools import reduce
 
@@ -8,27 +9,34 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from hazegrid.llm.batches import folding_table, text_runs
+from hazegrid.llm.batches import fold, folding_table, text_runs
 from hazegrid.llm.columns import whole_text
 from hazegrid.llm.qgram_filter import MatchRule, PatternIndex
 from hazegrid.llm.selection import text_hash, without
 from hazegrid.session import ship_to_executors
 from hazegrid.storage import snapshot
 
+log = logging.getLogger(__name__)
+
 _RUN_BYTES = 1 << 19
 _EVIDENCE = "edits long, coverage double, start long, end long"
 
 
-def _item_blocks(benchmark: DataFrame, min_chars: int, block_chars: int) -> Iterator[list[tuple]]:
+def _item_blocks(benchmark: DataFrame, block_chars: int) -> Iterator[list[tuple]]:
     """The distinct items in at least one block; a block ends with the item that takes it to `block_chars`."""
-    items = benchmark.select("item_id", whole_text().alias("text")).where(f"length(text) >= {min_chars}").distinct()
-    block, size = [], 0
+    items = benchmark.select("item_id", whole_text().alias("text")).distinct()
+    block, size, skipped = [], 0, []
     for item_id, text in items.toLocalIterator():
+        if len(fold([text], folding_table("LMN"), 0).codes) == 1:  # a single space
+            skipped.append(item_id)
+            continue
         if size >= block_chars:
             yield block
             block, size = [], 0
         block.append((item_id, text))
         size += len(text)
+    if skipped:
+        log.warning("%d benchmark items have no letter or digit and were skipped: %s", len(skipped), skipped)
     yield block
 
 
@@ -56,7 +64,7 @@ def find_benchmark_items(
     `edits` is that of the best window, `coverage` the share of the item's windows found, and `start` and `end` enclose
     them all, in code points of the raw text. If no window aligns, they describe the whole item, with a coverage of 1,
     or else its verbatim parts, with the share of its characters in them. Null texts match nothing, repeated items count
-    once, and null ids are passed on.
+    once, and null ids are passed on. Items without a letter or digit are skipped, and a warning lists their ids.
 
     The corpus is never shuffled. The benchmark is broadcast in blocks of `block_chars` characters plus at most one
     item, and each block is one pass over the corpus; the result doesn't depend on their size.
@@ -65,7 +73,7 @@ def find_benchmark_items(
     texts = docs.select("doc_id", text_hash(), whole_text().alias("text"))
     names = [texts.schema["doc_id"], texts.schema["text_hash"], *benchmark.select("item_id").schema]
     schema = StructType([*names, *StructType.fromDDL(_EVIDENCE)]).toNullable()
-    blocks = _item_blocks(benchmark, rule.min_chars, block_chars)
+    blocks = _item_blocks(benchmark, block_chars)
     return reduce(DataFrame.unionByName, (_search_block(texts, items, rule, schema) for items in blocks))
 
 

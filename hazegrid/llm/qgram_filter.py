@@ -6,6 +6,7 @@ half, so one of them holds the whole alignment (Rasmussen, Stoye and Myers, 2006
 an error rate, so does one of the disjoint pieces that it is cut into. The filter thus loses no match.
 """
 
+import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -32,7 +33,8 @@ class MatchRule:
     - The text repeats a part of it verbatim, from any offset: `part_chars` characters, or `part_words` words that
       have at least `min_chars`. Unrelated texts share shorter phrases by chance.
 
-    Patterns under `min_chars` can't be told from chance, and match nothing.
+    Within a sentence, patterns under `min_chars` can't be told from chance. They match without edits, where they form
+    whole lines; or anywhere, if they reach `min_chars` when East Asian wide characters count twice.
     """
 
     window: int = 100
@@ -156,6 +158,7 @@ class PatternIndex:
         self.grams = [_GramTable(self.codes, rule.q, places, places)]
         self._index_pieces(firsts[searched], lengths[searched])
         self._index_parts(firsts[searched], lengths[searched])
+        self._index_short(firsts[~searched], lengths[~searched])
 
     def _index_pieces(self, firsts: np.ndarray, lengths: np.ndarray) -> None:
         """Cut patterns evenly into pieces under two windows. Those that may keep no q-gram get shorter grams."""
@@ -180,6 +183,16 @@ class PatternIndex:
         fits = starts + widths <= np.repeat(firsts + lengths, lengths)
         self.parts = _Phrases(self.codes, starts[fits], widths[fits])
 
+    def _index_short(self, firsts: np.ndarray, lengths: np.ndarray) -> None:
+        """Lines are searched with the spaces around them, and by size, so that a tiny one doesn't blunt every hash."""
+        wide = offsets_of([unicodedata.east_asian_width(chr(c)) == "W" for c in self.codes[ranges(firsts, lengths)]])
+        telling = lengths + np.diff(wide[offsets_of(lengths)]) >= self.rule.min_chars
+        self.short_anywhere = [_Phrases(self.codes, firsts[telling], lengths[telling])] if telling.any() else []
+        in_lines = ~telling & (lengths > 0)
+        starts, widths = firsts[in_lines] - 1, lengths[in_lines] + 2
+        sizes = np.log2(widths).astype(np.int64)
+        self.short_lines = [_Phrases(self.codes, starts[sizes == n], widths[sizes == n]) for n in np.unique(sizes)]
+
     def _pattern_at(self, places: np.ndarray) -> np.ndarray:
         return np.searchsorted(self.firsts, places, "right") - 1
 
@@ -292,6 +305,17 @@ class PatternIndex:
             found[pair] = covered / self.lengths[pair[1]], 0, starts[own].min(), (starts[own] + widths[own]).max()
         return found
 
+    def _as_short(self, folded: Folded, texts: list[str]) -> dict:
+        matches = [np.empty((0, 3), np.int64), *(phrases.find(folded.codes) for phrases in self.short_anywhere)]
+        borders = _line_borders(folded, texts) if self.short_lines else None
+        for rows in (phrases.find(folded.codes) for phrases in self.short_lines):
+            places, widths, starts = rows.T
+            without_spaces = np.column_stack([places + 1, widths - 2, starts + 1])
+            matches.append(without_spaces[borders[starts] & borders[starts + widths - 1]])
+        places, widths, starts = np.concatenate(matches).T
+        pairs = _per_pair(folded, starts, self._pattern_at(places))
+        return {pair: (1.0, 0, starts[own].min(), (starts[own] + widths[own]).max()) for pair, own in pairs}
+
     def search(self, texts: list[str]) -> dict[str, np.ndarray]:
         """Every `text` and `pattern` that it contains, with the `edits`, the `coverage` and the span in the raw text.
 
@@ -301,6 +325,7 @@ class PatternIndex:
         of_windows, of_pieces = self._alignments(folded.codes)
         found = self._by_windows(folded, of_windows)
         found = self._by_parts(folded) | self._as_wholes(folded, of_pieces, found) | found
+        found |= self._as_short(folded, texts)
         text, pattern = np.array(list(found), np.int64).reshape(-1, 2).T
         edits, starts, ends = np.array([evidence[1:] for evidence in found.values()], np.int64).reshape(-1, 3).T
         origins, lengths = folded.origins[text], np.array([len(raw) for raw in texts])[text]
@@ -314,6 +339,16 @@ class PatternIndex:
         }
 
 
+def _line_borders(folded: Folded, texts: list[str]) -> np.ndarray:
+    """Per folded code, whether it is a space that stands for a line break or for either end of a text."""
+    places = []
+    for origin, text in zip(folded.origins, texts):
+        places += [origin - 1 + offsets_of([len(line) for line in text.splitlines(True)]), [origin + len(text)]]
+    borders = np.zeros(len(folded.codes), bool)
+    borders[np.searchsorted(folded.sources, np.concatenate(places), "right") - 1] = True
+    return borders
+
+
 def _per_pair(folded: Folded, positions: np.ndarray, patterns: np.ndarray) -> Iterator[tuple[tuple, np.ndarray]]:
     """Each (text, pattern) among matches at `positions` of the folded texts, with the indices of its matches."""
     texts = np.searchsorted(folded.offsets, positions, "right") - 1

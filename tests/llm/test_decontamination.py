@@ -66,8 +66,9 @@ def test_the_filter_loses_nothing_that_full_alignment_finds(rule, letters, monke
             text = f" {' '.join(text.split())} "
             edits = min(least_edits(pattern[at : at + width], text) for at in shifts)
             if len(pattern) < rule.min_chars:
-                continue
-            if edits <= rule.edit_budget(width):
+                if text == f" {pattern} ":
+                    expected[place, number] = 0
+            elif edits <= rule.edit_budget(width):
                 expected[place, number] = edits
             elif (edits := least_edits(pattern, text)) <= len(pattern) * rule.error_rate:
                 expected[place, number] = edits
@@ -139,6 +140,19 @@ def test_quotes_are_found_in_odd_rows_whatever_the_blocks(spark):
     assert kept.columns == docs.columns and rows_of(kept, "doc_id", "text") == Counter(clean)
 
 
+def test_short_items_match_exactly_and_skipped_ones_are_reported(spark, caplog):
+    chinese = "小明有三个苹果又买了五个现在一共有几个苹果"
+    items = benchmark(spark, [(1, "Who wrote Emma?"), (2, chinese), (3, "2 + 2\n= 4"), (4, "x"), (5, "?!"), (6, None)])
+    dirty = [(1, "who wrote EMMA"), (2, "Quiz\r\n- Who wrote Emma?\nAusten"), (3, f"问题{chinese}呢"), (4, "2+2\n=4\nX")]
+    clean = [(5, "She who wrote Emma"), (6, "Who wrote Emmas"), (7, "Who wrote Emmy?"), (8, chinese[1:]), (9, "?!")]
+    docs = documents(spark, dirty + clean + [(10, None)])
+    assert rows_of(find_benchmark_items(docs, items), "doc_id", "item_id", "edits", "start", "end") == Counter(
+        [(1, 1, 0, 0, 14), (2, 1, 0, 8, 22), (3, 2, 0, 2, 2 + len(chinese)), (4, 3, 0, 0, 6), (4, 4, 0, 7, 8)]
+    )
+    assert re.search(r"2 benchmark items .* skipped: \[(5, 6|6, 5)\]", caplog.text)
+    assert rows_of(drop_contaminated(docs, items), "doc_id", "text") == Counter(clean + [(10, None)])
+
+
 def test_empty_tables(spark):
     assert drop_contaminated(documents(spark, []), benchmark(spark, [(1, prose(1, 40))])).isEmpty()
     assert drop_contaminated(documents(spark, ODD_ROWS), benchmark(spark, [])).count() == len(ODD_ROWS)
