@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hazegrid.storage import checkpoint
+from hazegrid.storage import checkpoint, snapshot
 
 
 def top_rows(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], k: int, rank: str) -> DataFrame:
@@ -25,3 +25,22 @@ def running_total(rows: DataFrame, order: Sequence[Column | str], amount: Column
     starts = totals.select("_range", (F.sum("_total").over(so_far.orderBy("_range")) - F.col("_total")).alias("_start"))
     within = F.sum(amount).over(so_far.partitionBy("_range").orderBy(*order))
     return ranges.join(starts, "_range").withColumn(name, F.col("_start") + within).drop("_range", "_start")
+
+
+def number_within(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """Add each row's `position` in its group, from 0, and the `group_size`. The columns `by` must not be null.
+
+    A large group is sorted in many ranges, and only their counts meet in one task. `rows` is read twice. The sorted
+    ranges are stored, so tied rows keep their numbers when a task runs again.
+    """
+    in_order = rows.repartitionByRange(*by, *order).sortWithinPartitions(*by, *order)
+    marks = {"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
+    ranges = snapshot(in_order.withColumns(marks), "sorted-ranges")
+    counts = ranges.groupBy(*by, "_range").agg(F.count("*").alias("_count"), F.min("_serial").alias("_first"))
+    group = Window.partitionBy(*by)
+    before = F.sum("_count").over(group.orderBy("_range")) - F.col("_count")
+    shifts = counts.select(
+        *by, "_range", (before - F.col("_first")).alias("_shift"), F.sum("_count").over(group).alias("group_size")
+    )
+    numbered = ranges.join(snapshot(shifts, "range-starts"), [*by, "_range"])
+    return numbered.selectExpr("* EXCEPT (_range, _serial, _shift)", "_serial + _shift AS position")
