@@ -12,8 +12,11 @@ from pyspark.sql import functions as F
 from hazegrid.llm.chat import rotate_perspectives
 from hazegrid.llm.decontamination import find_benchmark_items
 from hazegrid.llm.digest_index import DigestIndex
+from hazegrid.llm.first_fit import pack_first_fit
 from hazegrid.llm.interpolation import score_documents
 from hazegrid.llm.language import fit_languages, identify_languages
+from hazegrid.llm.lexical_search import rank_documents
+from hazegrid.llm.merkle import FIELDS, build_manifest, fold_proof, leaf_digest
 from hazegrid.llm.packing import pack_documents
 from hazegrid.llm.pseudonyms import pseudonymise
 from hazegrid.llm.secret_scan import BASE_RULES, scan_secrets
@@ -35,9 +38,20 @@ def chat_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:
     return rotate_perspectives(read_table(spark, data_dir, "conversations"))
 
 
+def _vocabulary_file(name: str, tokenizer_dir: str | None) -> str:
+    if folder := tokenizer_dir or os.environ.get("TOKENIZER_DIR"):
+        return os.path.join(folder, name)
+    raise ValueError(f"Name the folder that holds {name}, as an argument or in the variable TOKENIZER_DIR.")
+
+
 def byte_bpe_file(tokenizer_dir: str | None = None) -> str:
-    """The production vocabulary, in `tokenizer_dir` or else in the folder that TOKENIZER_DIR names."""
-    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    """The byte-level vocabulary, in `tokenizer_dir` or else in the folder that TOKENIZER_DIR names."""
+    return _vocabulary_file("byte_bpe_50k.json", tokenizer_dir)
+
+
+def word_bpe_file(tokenizer_dir: str | None = None) -> str:
+    """The lower-case vocabulary with word ends, from the same folder."""
+    return _vocabulary_file("word_bpe_49k.json", tokenizer_dir)
 
 
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -134,3 +148,56 @@ def pseudonymised_documents(spark: SparkSession, data_dir: str, key: str | None
     if key == _PUBLIC_TRIAL_KEY:
         warnings.warn(f"{PSEUDONYM_KEY_SETTING} is not set, so anyone can undo these pseudonyms.", stacklevel=2)
     return pseudonymise(read_table(spark, data_dir, "documents"), key).withColumn("n_replaced", F.size("spans"))
+
+
+def merkle_proofs(spark: SparkSession, data_dir: str, manifest_dir: str | None = None) -> DataFrame:
+    """Per document: its place in the corpus's manifest, and a drill that shows its proof to catch a change.
+
+    In the drill, the documents whose id has an even checksum are presented without their line feeds.
+    """
+    is_drilled = F.crc32(F.col("doc_id").cast("string")) % 2 == 0
+    presented = F.when(is_drilled, F.replace("text", F.lit("\n"))).otherwise(F.col("text"))
+    note = F.unhex(leaf_digest([presented if field == "text" else field for field in FIELDS]))
+    proofs = build_manifest(read_table(spark, data_dir, "documents"), manifest_dir, note=note).proofs()
+    siblings = F.array_join(F.transform("proof", lambda step: F.concat(step["left"], step["right"])), "")
+    return proofs.select(
+        "doc_id",
+        "leaf",
+        "subroot",
+        "root",
+        F.sha2(siblings, 256).alias("proof_sha256"),
+        fold_proof(F.lower(F.hex("note")), "proof").alias("folded_root"),
+    ).selectExpr("*", "folded_root = root AS verified")
+
+
+BENCHMARK_NEIGHBOURS_SQL = r"""
+WITH terms AS (
+    SELECT is_item, id, unnest(regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+    FROM (SELECT false AS is_item, doc_id AS id, text FROM documents UNION ALL SELECT true, item_id, text FROM benchmark)
+), postings AS (
+    SELECT id AS doc_id, term, count(*) AS tf, sum(count(*)) OVER (PARTITION BY id) AS n,
+           count(*) OVER (PARTITION BY term) AS df
+    FROM terms WHERE NOT is_item GROUP BY id, term
+), corpus AS (
+    SELECT count(DISTINCT doc_id) AS n_docs, sum(tf) AS n_terms FROM postings
+), scores AS (
+    SELECT id AS item_id, doc_id,
+           sum(floor(1000 * ln((2 * n_docs + 2) / (2 * df + 1)))::BIGINT
+               * (1000000000 * tf // (1000 * tf + 8 * (25 + 75 * n * n_docs // n_terms))))::BIGINT AS score
+    FROM terms JOIN postings USING (term), corpus WHERE is_item GROUP BY ALL
+)
+SELECT item_id, row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id)::INT AS rank, doc_id, score
+FROM scores WHERE score > 0 QUALIFY rank <= 10
+"""
+
+
+def benchmark_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per benchmark item: the ten documents that BM25 ranks highest, where a paraphrased leak would be found."""
+    return rank_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def first_fit_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """The manifest of the corpus packed into sequences of 4,096 tokens: per piece, its place and its checksum."""
+    return pack_first_fit(read_table(spark, data_dir, "documents"), word_bpe_file(tokenizer_dir), with_ids=False)

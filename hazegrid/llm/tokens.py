@@ -19,9 +19,9 @@ _WORDS_PER_STRING = 100
 _CACHE_BYTES = 1 << 25
 
 # Byte-level BPE spells a printable byte as itself, and the others, in their order, from U+0100 on.
-_SYMBOLS = np.arange(256, dtype="<u2")
-_UNPRINTABLE = np.setdiff1d(_SYMBOLS, list(map(ord, ByteLevel.alphabet())))
-_SYMBOLS[_UNPRINTABLE] = 256 + np.arange(len(_UNPRINTABLE))
+BYTE_SYMBOLS = np.arange(256, dtype="<u2")
+_UNPRINTABLE = np.setdiff1d(BYTE_SYMBOLS, list(map(ord, ByteLevel.alphabet())))
+BYTE_SYMBOLS[_UNPRINTABLE] = 256 + np.arange(len(_UNPRINTABLE))
 _SEPARATOR = 0xFF  # no UTF-8 text has this byte
 _PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏΑ-ΡΣ-ώЀ-џ]+$"  # Latin, Greek and Cyrillic letters, which the splitter leaves whole
 
@@ -35,7 +35,7 @@ _KINDS[list(b".,;:!?")] |= _STOP
 
 
 def _encodes_words_apart(definition: dict) -> bool:
-    """Whether tokens spell out a text's bytes and never span a cut of `_word_offsets`, as in plain byte-level BPE."""
+    """Whether tokens spell out a text's bytes and never span a cut of `word_offsets`, as in plain byte-level BPE."""
     model, splitter = definition["model"], definition["pre_tokenizer"] or {}
     return (
         definition["normalizer"] is None
@@ -53,7 +53,7 @@ def _encodes_words_apart(definition: dict) -> bool:
     )
 
 
-def _word_offsets(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
+def word_offsets(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
     """Cuts between texts, between a visible character and a blank, and between an ASCII letter and a stop."""
     kinds = _KINDS[data]
     kinds[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)  # U+00C0 to U+07FF are all visible
@@ -63,11 +63,50 @@ def _word_offsets(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
     return np.flatnonzero(cut)
 
 
-def _ids(tokenizer: Tokenizer, parts: list[str]) -> np.ndarray:
+def encoded_ids(tokenizer: Tokenizer, parts: list[str]) -> np.ndarray:
     [encoding] = tokenizer.encode_batch_fast([parts], is_pretokenized=True, add_special_tokens=False)
     return np.array(encoding.ids, ID_TYPE)
 
 
+def interleaved(is_first: np.ndarray, firsts: pa.Array, others: pa.Array) -> pa.Array:
+    """Undo the split of an array by a mask."""
+    places = np.where(is_first, np.cumsum(is_first), len(firsts) + np.cumsum(~is_first)) - 1
+    return pa.concat_arrays([firsts, others]).take(places)
+
+
+def encode_by_word(texts: pa.Array, look_up: Callable[[pa.Array], pa.Array]) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all texts back to back and each text's offset in them, given a way to the ids of distinct words."""
+    data, text_offsets = flat_bytes(texts)
+    cuts = word_offsets(data, text_offsets)
+    words = binaries(data, cuts).view(pa.large_string()).dictionary_encode()
+    ids, id_offsets = flat_bytes(look_up(words.dictionary).take(words.indices))
+    return ids.view(ID_TYPE), id_offsets[np.searchsorted(cuts, text_offsets)] // ID_TYPE.itemsize
+
+
+class WordCache:
+    """The ids of the words met so far. It starts afresh when it has outgrown a fixed size."""
+
+    def __init__(self) -> None:
+        self._forget()
+
+    def _forget(self) -> None:
+        self._words, self._ids = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
+
+    def look_up(self, distinct: pa.Array, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
+        """The ids of each of some distinct words, as bytes. `encode` gives them for a short run of new words."""
+        if self._words.nbytes + self._ids.nbytes > _CACHE_BYTES:
+            self._forget()
+        asked = pc.index_in(self._words, distinct)
+        places = np.full(len(distinct), -1)
+        places[asked.drop_null().to_numpy()] = np.flatnonzero(asked.is_valid())
+        new = distinct.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new))
+        runs = runs_of(pc.binary_length(new).to_numpy(), _ENCODED_BYTES_AT_ONCE)
+        self._ids = pa.concat_arrays([self._ids, *(encode(new[run]) for run in runs)])
+        self._words = pa.concat_arrays([self._words, new])
+        return self._ids.take(places)
+
+
 class BatchEncoder:
     """Gives the ids of `Tokenizer.encode(text, add_special_tokens=False)`, without truncation or padding.
 
@@ -80,60 +119,42 @@ class BatchEncoder:
         self._tokenizer.no_padding()
         self._merger = Tokenizer(self._tokenizer.model)
         self._by_word = _encodes_words_apart(json.loads(definition))
-        self._forget()
+        self._plain_words, self._other_words = WordCache(), WordCache()
         vocabulary = self._tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
         for number, token in self._tokenizer.get_added_tokens_decoder().items():
             self._token_bytes[number] = len(token.content.encode())
 
-    def _forget(self) -> None:
-        self._known_words = self._known_ids = pa.array([], pa.large_binary())
-
-    def _merge(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    def _merge(self, words: pa.Array) -> pa.Array:
         """The ids of plain words. They skip the splitter, which takes half the time; no merge crosses a separator."""
-        symbols = _SYMBOLS[np.insert(data, offsets[1:], _SEPARATOR)].tobytes().decode("utf-16-le")
+        data, offsets = flat_bytes(words)
+        symbols = BYTE_SYMBOLS[np.insert(data, offsets[1:], _SEPARATOR)].tobytes().decode("utf-16-le")
         cuts = [*(offsets + np.arange(len(offsets)))[:-1:_WORDS_PER_STRING].tolist(), len(symbols)]
-        ids = _ids(self._merger, [symbols[start:end] for start, end in pairwise(cuts)])
-        return ids[ids != self._merger.token_to_id(chr(_SEPARATOR))]
+        ids = encoded_ids(self._merger, [symbols[start:end] for start, end in pairwise(cuts)])
+        return self._per_word(ids[ids != self._merger.token_to_id(chr(_SEPARATOR))], offsets)
 
-    def _split_and_merge(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    def _split_and_merge(self, words: pa.Array) -> pa.Array:
         """The ids of any words. They are strung together wherever a cut would fall between them anyway."""
-        breaks = np.setdiff1d(offsets, _word_offsets(data, offsets[:0]), assume_unique=True)
-        return _ids(self._tokenizer, binaries(data, breaks).cast(pa.large_string()).to_pylist())
-
-    def _learn(self, words: pa.Array, encode: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
-        """Add new words to the known ones, and return their places there."""
-        encoded, n_known = [], len(self._known_words)
-        for run in runs_of(pc.binary_length(words).to_numpy(), _ENCODED_BYTES_AT_ONCE):
-            data, offsets = flat_bytes(words[run])
-            ids = encode(data, offsets)
-            first_ids = np.searchsorted(offsets_of(self._token_bytes[ids]), offsets)
-            encoded.append(binaries(ids, first_ids * ID_TYPE.itemsize))
-        self._known_words = pa.concat_arrays([self._known_words, words])
-        self._known_ids = pa.concat_arrays([self._known_ids, *encoded])
-        return n_known + np.arange(len(words))
+        data, offsets = flat_bytes(words)
+        breaks = np.setdiff1d(offsets, word_offsets(data, offsets[:0]), assume_unique=True)
+        strings = binaries(data, breaks).cast(pa.large_string()).to_pylist()
+        return self._per_word(encoded_ids(self._tokenizer, strings), offsets)
+
+    def _per_word(self, ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
+        """Share out ids, which spell the bytes between `offsets`, among those words."""
+        return binaries(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), offsets) * ID_TYPE.itemsize)
 
     def _look_up(self, distinct: pa.Array) -> pa.Array:
         """The ids of each of some distinct words, as bytes."""
-        if self._known_words.nbytes + self._known_ids.nbytes > _CACHE_BYTES:
-            self._forget()
-        asked = pc.index_in(self._known_words, distinct)
-        places = np.full(len(distinct), -1)
-        places[asked.drop_null().to_numpy()] = np.flatnonzero(asked.is_valid())
-        new = np.flatnonzero(places < 0)
-        plain = np.asarray(pc.match_substring_regex(distinct.take(new).cast(pa.large_string()), _PLAIN_WORD))
-        for chosen, encode in ((new[plain], self._merge), (new[~plain], self._split_and_merge)):
-            places[chosen] = self._learn(distinct.take(chosen), encode)
-        return self._known_ids.take(places)
+        is_plain = np.asarray(pc.match_substring_regex(distinct, _PLAIN_WORD))
+        plain = self._plain_words.look_up(distinct.filter(is_plain), self._merge)
+        others = self._other_words.look_up(distinct.filter(~is_plain), self._split_and_merge)
+        return interleaved(is_plain, plain, others)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts back to back, and each text's offset in them."""
         if not self._by_word:
-            encoded = [_ids(self._tokenizer, [text]) for text in texts.to_pylist()]
+            encoded = [encoded_ids(self._tokenizer, [text]) for text in texts.to_pylist()]
             return np.concatenate(encoded), offsets_of(np.array([len(ids) for ids in encoded]))
-        data, text_offsets = flat_bytes(texts)
-        word_offsets = _word_offsets(data, text_offsets)
-        words = binaries(data, word_offsets).dictionary_encode()
-        ids, id_offsets = flat_bytes(self._look_up(words.dictionary).take(words.indices))
-        return ids.view(ID_TYPE), id_offsets[np.searchsorted(word_offsets, text_offsets)] // ID_TYPE.itemsize
+        return encode_by_word(texts, self._look_up)
