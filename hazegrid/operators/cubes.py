@@ -50,12 +50,12 @@ def layers(cube_axes: DataFrame) -> DataFrame:
     return months(cube_axes).join(georeferences(cube_axes), "city_id", "left")
 
 
-def with_indices(cells: DataFrame, cube_axes: DataFrame) -> DataFrame:
+def with_indices(cells: DataFrame, cube_axes: DataFrame, how: str = "inner") -> DataFrame:
     """Add `row_idx` and `col_idx`. Each join key is a single line of one cube, so no city is a hot key."""
     for axis, index in (("lon", "col_idx"), ("lat", "row_idx")):
         ticks = cube_axes.where(F.col("axis") == axis)
         positions = ticks.selectExpr("city_id", f"coordinate AS {axis}", f"position AS {index}")
-        cells = cells.join(positions, ["city_id", axis])
+        cells = cells.join(positions, ["city_id", axis], how)
     return cells
 
 

@@ -10,7 +10,7 @@ from hazegrid.functions import projection
 from hazegrid.functions.formulas import with_formulas
 from hazegrid.functions.projection import METRES_PER_DEGREE, WGS84
 from hazegrid.operators import grids
-from hazegrid.operators.rasters import BLOCKS_IN_WINDOW, SEGMENT, Raster
+from hazegrid.operators.rasters import SEGMENT, Raster, cell_position, is_turned
 from hazegrid.operators.tiling import EXTENT, TILE, TILE_KEY, cut_at_tiles
 from hazegrid.storage import checkpoint, checkpoint_and_sum
 
@@ -44,19 +44,15 @@ class Patches:
         if method not in _KERNELS:
             raise ValueError(f"Unknown resampling method {method!r}; use one of {sorted(_KERNELS)}.")
         area = f"bigint(row_to - row_from + 1) * (col_to - col_from + 1) * {'size(months)' if raster.monthly else 1}"
-        windows, (n_cells, n_blocks) = checkpoint_and_sum(windows, area, BLOCKS_IN_WINDOW)
-        raster, tasks = raster.pruned(windows, n_blocks), grids.tasks_for(windows.sparkSession, n_cells)
+        windows, [n_cells] = checkpoint_and_sum(windows, area)
+        raster, tasks = raster.pruned(windows), grids.tasks_for(windows.sparkSession, n_cells)
         if raster.monthly:
             windows = windows.selectExpr("* EXCEPT (months)", "posexplode(months) AS (month_idx, month)")
-        wanted = (
-            windows.selectExpr("*", "explode(sequence(first_row, last_row)) AS row_idx")
-            .selectExpr("*", "explode(sequence(first_segment, last_segment)) AS segment")
-        )
         frame = f"""struct(source.*, first_row, first_segment * {SEGMENT} AS first_col,
                            (last_segment - first_segment + 1) * {SEGMENT} AS stride)"""
         cells = "flatten(sort_array(collect_list(struct(row_idx, segment, cells))).cells)"
         rows = (
-            raster.read(wanted)
+            raster.read_windows(windows)
             .withColumn("frame", F.expr(f"if(row_idx = first_row AND segment = first_segment, {frame}, NULL)"))
             .repartition(tasks, *TILE_KEY)
             .groupBy(*TILE_KEY, *EXTENT, *(["month_idx", "month"] if raster.monthly else []))
@@ -83,7 +79,7 @@ class Patches:
         valid ones among the four surrounding cells; 'nearest' takes that one cell, as categories need.
         """
         patch, frame, scale = f"{self.name}_patch", f"{self.name}_patch.frame", f"{self.name}_scale"
-        cells, u, v = _source_position(cells, frame, self.in_degrees)
+        cells, u, v = source_position(cells, frame, self.in_degrees)
         values = f"{self.name}_layer" if self.monthly else f"{patch}.cells"
         if self.monthly:
             cells = cells.selectExpr("*", f"inline({patch}.layers) AS (month, {values})")
@@ -102,7 +98,10 @@ class Patches:
 
 
 def _pieces(tiles: DataFrame) -> DataFrame:
-    source_cell_m = f"least(abs(source.dx), abs(source.dy)) * if(source.epsg = {WGS84}, {METRES_PER_DEGREE}D, 1D)"
+    sides = "abs(source.dx), abs(source.dy)"
+    if is_turned(tiles, "source"):
+        sides = "hypot(source.dx, source.y_per_col), hypot(source.dy, source.x_per_row)"
+    source_cell_m = f"least({sides}) * if(source.epsg = {WGS84}, {METRES_PER_DEGREE}D, 1D)"
     piece_m = f"least({_PIECE_METRES}D, {_PIECE_SOURCE_CELLS}D * {source_cell_m})"
     return (
         tiles.selectExpr("*", f"int(greatest(1D, least({TILE}D, {piece_m} / cell_size))) AS side")
@@ -116,24 +115,26 @@ def _pieces(tiles: DataFrame) -> DataFrame:
     )
 
 
-def source_windows(targets: DataFrame, raster: Raster, tasks: int) -> DataFrame:
+def source_windows(targets: DataFrame, raster: Raster, tasks: int, whole_cells: bool = False) -> DataFrame:
     """For each piece of a tile of `targets`, the rows and segments of `raster` that its cells can touch.
 
     `targets` are grids with an extent. The windows depend only on a layer's georeference, so the `months` that have
-    the same one share them.
+    the same one share them. With `whole_cells` they reach to the target cells' edges, and not just their centres.
     """
     sources, months = raster.sources(), ["months"] if raster.monthly else []
     if raster.monthly:
         sources = sources.groupBy("city_id", "source").agg(F.sort_array(F.collect_list("month")).alias("months"))
     pieces = _pieces(cut_at_tiles(targets.join(sources, "city_id")).repartition(tasks, *TILE_KEY))
-    corner_cells = "stack(4, row_from, col_from, row_from, col_to, row_to, col_from, row_to, col_to)"
+    rim = "0.5D" if whole_cells else 0
+    north, south, west, east = f"row_from - {rim}", f"row_to + {rim}", f"col_from - {rim}", f"col_to + {rim}"
+    corner_cells = f"stack(4, {north}, {west}, {north}, {east}, {south}, {west}, {south}, {east})"
     corners = grids.with_centres(pieces.selectExpr("*", f"{corner_cells} AS (row_idx, col_idx)"))
-    corners, u, v = _source_position(corners, "source", raster.in_degrees)
+    corners, u, v = source_position(corners, "source", raster.in_degrees)
     top, bottom = _reach("v", "source.height")
     left, right = _reach("u", "source.width")
     return (
         corners.selectExpr("*", f"{u} AS u", f"{v} AS v")
-        .groupBy(*TILE_KEY, *EXTENT, "source", *months)
+        .groupBy(*TILE_KEY, *EXTENT, "epsg", "x0", "y0", "cell_size", "source", *months)
         .agg(
             F.expr(f"int(floor({top})) AS first_row"),
             F.expr(f"int(floor({bottom})) AS last_row"),
@@ -150,7 +151,7 @@ def _reach(position: str, size: str) -> list[str]:
     return [f"greatest(-1D, least(double({size}), {end}))" for end in ends]
 
 
-def _source_position(points: DataFrame, source: str, in_degrees: bool) -> tuple[DataFrame, str, str]:
+def source_position(points: DataFrame, source: str, in_degrees: bool) -> tuple[DataFrame, str, str]:
     """Expressions for where target points lie in the raster described by the struct `source`, in its cells."""
     x, y = "lon", "lat"
     if not in_degrees:
@@ -158,7 +159,7 @@ def _source_position(points: DataFrame, source: str, in_degrees: bool) -> tuple[
         x, y = "source_x", "source_y"
         epsg = f"if({same}, {WGS84}, {source}.epsg)"  # conversion to WGS84 passes coordinates on untouched
         points = projection.from_degrees(points, f"if({same}, x, lon)", f"if({same}, y, lat)", epsg, into=(x, y))
-    return points, f"({x} - {source}.x0) / {source}.dx", f"({y} - {source}.y0) / {source}.dy"
+    return points, *cell_position(points, source, x, y)
 
 
 def _nearest(values: str, frame: str) -> tuple[dict[str, str], str]:

@@ -8,50 +8,53 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazegrid.functions import projection
-from hazegrid.operators.rasters import BLOCKS_IN_WINDOW, SEGMENT, Raster
-from hazegrid.operators.tiles import Tiles
-from hazegrid.storage import checkpoint_and_sum
+from hazegrid.operators.rasters import SEGMENT, Raster, cell_position
 
 
 def footprint_windows(grids: DataFrame, raster: Raster) -> DataFrame:
-    """The half-open window of source cells around each target grid's four corners, rounded outward."""
+    """Per layer, the half-open window of source cells around the box of its target grid's corners, rounded outward."""
     corners = (
         grids.join(raster.sources(), "city_id")
         .selectExpr("*", "explode(array(x0, x0 + width * cell_size)) AS corner_x")
         .selectExpr("*", "explode(array(y0, y0 - height * cell_size)) AS corner_y")
     )
-    converted = projection.reproject(corners, "corner_x", "corner_y", "epsg", "source.epsg", into=("x", "y"))
-    positions = converted.selectExpr("*", "(x - source.x0) / source.dx AS u", "(y - source.y0) / source.dy AS v")
-    return positions.groupBy("city_id", "source").agg(
-        F.expr("int(least(source.height, greatest(0, floor(min(v))))) AS row_start"),
-        F.expr("int(least(source.height, greatest(0, ceil(max(v))))) AS row_stop"),
-        F.expr("int(least(source.width, greatest(0, floor(min(u))))) AS col_start"),
-        F.expr("int(least(source.width, greatest(0, ceil(max(u))))) AS col_stop"),
+    box_corners = (
+        projection.reproject(corners, "corner_x", "corner_y", "epsg", "source.epsg", into=("x", "y"))
+        .groupBy(*raster.layer_key, "source")
+        .agg(F.expr("array(min(x), max(x)) AS xs"), F.expr("array(min(y), max(y)) AS ys"))
+        .selectExpr("*", "explode(xs) AS x")
+        .selectExpr("*", "explode(ys) AS y")
     )
-
-
-def footprint_totals(target: Tiles, raster: Raster) -> DataFrame:
-    """Per city, the `n_cells` of its footprint window and their `footprint_total`.
-
-    Cells on the window's rim count in full, so the total is a little more than the people strictly under the grid.
-    """
-    windows = footprint_windows(target.grids, raster).selectExpr(
+    u, v = cell_position(box_corners, "source", "x", "y")
+    windows = box_corners.groupBy(*raster.layer_key, "source").agg(
+        F.expr(f"int(least(source.height, greatest(0, floor(min({v}))))) AS row_start"),
+        F.expr(f"int(least(source.height, greatest(0, ceil(max({v}))))) AS row_stop"),
+        F.expr(f"int(least(source.width, greatest(0, floor(min({u}))))) AS col_start"),
+        F.expr(f"int(least(source.width, greatest(0, ceil(max({u}))))) AS col_stop"),
+    )
+    return windows.selectExpr(
         "*",
         "row_start AS first_row",
         "row_stop AS last_row",  # the stops keep empty windows in
         f"int(col_start div {SEGMENT}) AS first_segment",
         f"int(col_stop div {SEGMENT}) AS last_segment",
     )
-    windows, [n_blocks] = checkpoint_and_sum(windows, BLOCKS_IN_WINDOW)
+
+
+def footprint_totals(windows: DataFrame, raster: Raster, tasks: int) -> DataFrame:
+    """Per city, the `n_cells` of its footprint window and their `footprint_total`.
+
+    Cells on the window's rim count in full, so the total is a little more than the people strictly under the grid.
+    """
     wanted = (
         windows.selectExpr("*", "explode(sequence(first_row, last_row)) AS row_idx")
-        .repartition(target.tasks, "city_id", "row_idx")
+        .repartition(tasks, "city_id", "row_idx")
         .selectExpr("*", "explode(sequence(first_segment, last_segment)) AS segment")
     )
     first, stop = f"greatest(0, col_start - segment * {SEGMENT})", f"col_stop - segment * {SEGMENT}"
     in_window = f"slice(cells, {first} + 1, if(row_idx < row_stop, {stop} - {first}, 0))"
     return (
-        raster.pruned(windows, n_blocks).read(wanted)
+        raster.pruned(windows).read(wanted)
         .selectExpr(
             "city_id",
             "bigint(row_stop - row_start) * (col_stop - col_start) AS n_cells",

@@ -1,31 +1,33 @@
 """Source rasters: validating and profiling their cells, and packing them for resampling.
 
 A *georeference* is `epsg`, `x0`, `y0`, `dx`, `dy`, `width` and `height`. Cell (`row_idx`, `col_idx`) has its centre at
-`x0 + (col_idx + 0.5) * dx` and `y0 + (row_idx + 0.5) * dy`. A missing value is null, never NaN.
+`x0 + (col_idx + 0.5) * dx` and `y0 + (row_idx + 0.5) * dy`. That of a turned or sheared raster also has `x_per_row` and
+`y_per_col`, which are added for every row and column. A missing value is null, never NaN.
+
+A *window* of a city's raster runs from `first_row` to `last_row` and from `first_segment` to `last_segment`.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
 from typing import Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazegrid.functions import projection
+from hazegrid.functions import projection, zorder
 from hazegrid.functions.formulas import percentage, sum_or_zero
 from hazegrid.operators.grids import grid_rows
 from hazegrid.settings import Range
+from hazegrid.sorted_store import ROWS_PER_PAGE, Cover, SortedTable
+from hazegrid.storage import checkpoint, save
 
 GEOREFERENCE = ["epsg", "x0", "y0", "dx", "dy", "width", "height"]
+TURN = ["x_per_row", "y_per_col"]
+WINDOW = ["city_id", "first_row", "last_row", "first_segment", "last_segment"]
 SEGMENT = 16  # cells
 _SEGMENT_KEY = ["city_id", "row_idx", "segment"]
 
-# Rasters are pruned in blocks of 64 by 64 cells. The keys of this many blocks take some 50 MB to broadcast.
-_BLOCK_ROW, _BLOCK_COL = "shiftright({}, 6)".format, "shiftright({}, 2)".format
-_MAX_BROADCAST_BLOCKS = 1_000_000
-BLOCKS_IN_WINDOW = f"""bigint({_BLOCK_ROW('last_row')} - {_BLOCK_ROW('first_row')} + 1)
-                       * ({_BLOCK_COL('last_segment')} - {_BLOCK_COL('first_segment')} + 1)"""
-
 
 @dataclass(frozen=True)
 class Raster:
@@ -39,6 +41,41 @@ class Raster:
     grids: DataFrame
     segments: DataFrame
     in_degrees: bool = False  # every layer is known to be in WGS84, so readers can skip a projection
+    fetch: Callable[[Cover], DataFrame] | None = None  # the segments at some places, if they are stored by place
+    is_cut_out: bool = False
+
+    @classmethod
+    def stored(
+        cls, grids: DataFrame, path: str, to_segments: Callable[[DataFrame], DataFrame], in_degrees: bool = False
+    ) -> Self:
+        """The raster whose values are in the table at `path`. If that is sorted by place, windows read only theirs."""
+        spark = grids.sparkSession
+        if not SortedTable.exists(spark, path):
+            return cls(grids, to_segments(spark.read.parquet(path)), in_degrees)
+        table = SortedTable.open(spark, path)
+        return cls(grids, to_segments(table.rows), in_degrees, lambda cover: to_segments(table.within(cover).rows))
+
+    def save(self, folder: str) -> None:
+        """Store the grids, and the segments by place, so that they needn't be packed again."""
+        save(self.grids, f"{folder}/grids")
+        placed = self.segments.withColumn("place", self._place)
+        SortedTable.write(placed, f"{folder}/segments", ROWS_PER_PAGE // SEGMENT)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str, in_degrees: bool = False) -> Self | None:
+        """What `save` has stored, or None if it hasn't."""
+        if not SortedTable.exists(spark, f"{folder}/segments"):
+            return None
+        grids = spark.read.parquet(f"{folder}/grids")
+        return cls.stored(grids, f"{folder}/segments", lambda rows: rows.drop("place"), in_degrees)
+
+    @property
+    def _owner(self) -> str | None:
+        return "city_id" if "city_id" in self.segments.columns else None
+
+    @property
+    def _place(self) -> Column:
+        return zorder.place(col=f"segment * {SEGMENT}", city=self._owner)
 
     @property
     def monthly(self) -> bool:
@@ -48,28 +85,33 @@ class Raster:
     def layer_key(self) -> list[str]:
         return ["city_id", "month"] if self.monthly else ["city_id"]
 
-    def pruned(self, windows: DataFrame, n_blocks: int) -> Self:
-        """Leave out what lies far from all `windows`, which span `n_blocks` in all; see `BLOCKS_IN_WINDOW`.
+    def pruned(self, windows: DataFrame) -> Self:
+        """Leave out what lies far from all `windows`, before anything is packed or shuffled.
 
-        The blocks are broadcast, so the other cells are dropped as they are scanned, before they are packed or
-        shuffled. If they are too many for that, `read` drops those cells instead.
+        Of a raster that is stored by place, it isn't even read.
         """
-        if n_blocks > _MAX_BROADCAST_BLOCKS:
+        if self.is_cut_out:
             return self
-        city = ["city_id"] if "city_id" in self.segments.columns else []
-        rows = f"explode(sequence({_BLOCK_ROW('first_row')}, {_BLOCK_ROW('last_row')})) AS block_row"
-        cols = f"explode(sequence({_BLOCK_COL('first_segment')}, {_BLOCK_COL('last_segment')})) AS block_col"
-        blocks = windows.selectExpr("*", rows).selectExpr(*city, "block_row", cols)
-        own = f"{_BLOCK_ROW('row_idx')} AS block_row", f"{_BLOCK_COL('segment')} AS block_col"
-        near = self.segments.selectExpr("*", *own).join(F.broadcast(blocks), blocks.columns, "left_semi")
-        return replace(self, segments=near.select(self.segments.columns))
+        cols = f"first_segment * {SEGMENT}", f"last_segment * {SEGMENT}"
+        cover = Cover.of(zorder.with_places(windows, ("first_row", "last_row"), cols, self._owner))
+        return replace(self, segments=cover.keep(self.fetch(cover) if self.fetch else self.segments, self._place))
+
+    def cut_out(self, *windows: DataFrame) -> Self:
+        """Read and pack once what several tables of windows need. The result serves those windows only."""
+        near = self.pruned(reduce(DataFrame.union, (table.select(WINDOW) for table in windows)))
+        return replace(near, segments=checkpoint(near.segments), is_cut_out=True)
 
     def sources(self) -> DataFrame:
         """One row per layer, with its georeference and `nodata` in the struct `source`."""
+        fields = [*GEOREFERENCE, *(name for name in TURN if name in self.grids.columns)]
         nodata = "nodata" if "nodata" in self.grids.columns else "NULL"
-        return self.grids.selectExpr(
-            *self.layer_key, f"struct({', '.join(GEOREFERENCE)}, double({nodata}) AS nodata) AS source"
-        )
+        source = f"struct({', '.join(fields)}, double({nodata}) AS nodata) AS source"
+        return self.grids.selectExpr(*self.layer_key, source)
+
+    def read_windows(self, windows: DataFrame) -> DataFrame:
+        """Repeat windows, which carry their `source`, for each `row_idx` and `segment` in them, and `read` those."""
+        rows = windows.selectExpr("*", "explode(sequence(first_row, last_row)) AS row_idx")
+        return self.read(rows.selectExpr("*", "explode(sequence(first_segment, last_segment)) AS segment"))
 
     def read(self, wanted: DataFrame) -> DataFrame:
         """Add `cells` to rows of `sources` that name a `row_idx` and `segment`.
@@ -97,12 +139,49 @@ class Raster:
         )
 
 
+def store_by_place(cells: DataFrame, path: str, city: str | None = "city_id", observed: Sequence = ()) -> SortedTable:
+    """Write cells along the Z-order curve of each `city`'s raster, or of one that all share; see `Raster.stored`."""
+    return SortedTable.write(cells.select(zorder.place(city=city).alias("place"), "*"), path, observed=observed)
+
+
+def is_turned(table: DataFrame, source: str) -> bool:
+    """Whether the georeference in the struct `source` has the terms of a turned raster."""
+    return TURN[0] in table.select(f"{source}.*").columns
+
+
+def coordinates(table: DataFrame, source: str, col: str, row: str) -> tuple[str, str]:
+    """Expressions for the x and y of a fractional column and row of the georeference `source`."""
+    x, y = f"{source}.x0 + {col} * {source}.dx", f"{source}.y0 + {row} * {source}.dy"
+    if is_turned(table, source):
+        x, y = f"{x} + {row} * {source}.x_per_row", f"{y} + {col} * {source}.y_per_col"
+    return f"({x})", f"({y})"
+
+
+def cell_position(table: DataFrame, source: str, x: str, y: str) -> tuple[str, str]:
+    """Expressions for the fractional column and row of a point in the system of the georeference `source`."""
+    east, north = f"({x} - {source}.x0)", f"({y} - {source}.y0)"
+    if not is_turned(table, source):
+        return f"{east} / {source}.dx", f"{north} / {source}.dy"
+    determinant = f"{source}.dx * {source}.dy - {source}.x_per_row * {source}.y_per_col"
+    area = f"if({determinant} = 0D, NULL, {determinant})"  # with `nullif`, Spark 4.1 prunes the struct too early
+    return (
+        f"({east} * {source}.dy - {north} * {source}.x_per_row) / {area}",
+        f"({north} * {source}.dx - {east} * {source}.y_per_col) / {area}",
+    )
+
+
 def headers(raster_grids: DataFrame) -> DataFrame:
     """Replace each raster header's `crs` by its `epsg`. A raster that names no CRS is taken to be in WGS84."""
     epsg = F.when(F.isnull("crs"), projection.WGS84).otherwise(projection.epsg_code(F.col("crs")))
     return raster_grids.withColumn("epsg", epsg).drop("crs")
 
 
+def affine_headers(grids: DataFrame) -> DataFrame:
+    """Like `headers`, for rasters with x = `a` col + `b` row + `c` and y = `d` col + `e` row + `f`."""
+    terms = {"a": "dx", "b": "x_per_row", "c": "x0", "d": "y_per_col", "e": "dy", "f": "y0"}
+    return headers(grids).withColumnsRenamed(terms)
+
+
 def with_extent(georeferences: DataFrame) -> DataFrame:
     """Add each raster's outer bounds, sorted whichever way its rows and columns run."""
     return georeferences.selectExpr(

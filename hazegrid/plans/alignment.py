@@ -37,8 +37,8 @@ def aligned_station_months(
     """
     work_dir = work_dir or new_folder(spark, "alignment")
     validated = ValidatedTables(spark, data_dir, f"{work_dir}/interim", settings)
-    study = Study(StoredInputs(validated.table, validated.raw.table("boundaries"), settings), ground_positions=True)
-    return store_alignment(study, f"{work_dir}/output", f"{work_dir}/reports")
+    inputs = StoredInputs(validated.interim_dir, validated.raw.table("boundaries"), settings, validated.table)
+    return store_alignment(Study(inputs, ground_positions=True), f"{work_dir}/output", f"{work_dir}/reports")
 
 
 def run_alignment(
@@ -56,10 +56,9 @@ def run_alignment(
     features of the last belong to `city_id` or, without it, to the city in their property of that name.
     """
     stage_status.require_success(spark, interim_dir)
-    stored = partial(read_stored, spark, interim_dir)
-    city = F.col("city_id").cast(stored("stations").schema["city_id"].dataType)
+    city = F.col("city_id").cast(read_stored(spark, interim_dir, "stations").schema["city_id"].dataType)
     boundary_rows = read_boundaries(spark, boundary_path, report_dir, city_id).withColumn("city_id", city)
-    inputs = StoredInputs(stored, boundary_rows, settings)
+    inputs = StoredInputs(interim_dir, boundary_rows, settings)
     return store_alignment(Study(inputs, ground_positions=True), output_dir, report_dir)
 
 

@@ -16,7 +16,7 @@ from hazegrid.plans.inputs import RawInputs
 from hazegrid.session import once, run_together
 from hazegrid.settings import DEFAULTS, Range, Settings
 from hazegrid.sources import tabular
-from hazegrid.storage import new_folder, save, temporary_snapshots
+from hazegrid.storage import new_folder, save, snapshot, temporary_snapshots
 
 log = logging.getLogger(__name__)
 
@@ -48,9 +48,13 @@ class ValidatedTables:
             validated = readings.validate(self.raw.parsed_readings, self.raw.settings)
             return _store(validated, f"{self.interim_dir}/readings")
 
+    @once
+    def satellite_grids(self) -> DataFrame:
+        return save(cubes.layers(self.raw.cube_axes), f"{self.interim_dir}/satellite_grids")
+
     @once
     def satellite_cells(self) -> DataFrame:
-        return _store(self.raw.satellite_cells, f"{self.interim_dir}/satellite_cells")
+        return self._store_raster("satellite", cubes.with_indices(self.raw.satellite_cells, self.raw.cube_axes, "left"))
 
     @once
     def population_grids(self) -> DataFrame:
@@ -58,19 +62,22 @@ class ValidatedTables:
 
     @once
     def population_cells(self) -> DataFrame:
-        cells, _ = run_together(
-            self.raw.spark,
-            lambda: _store(self.raw.population_cells, f"{self.interim_dir}/population_cells"),
-            lambda: self.population_grids,
-        )
-        return cells
+        return self._store_raster("population", self.raw.population_cells)
+
+    def _store_raster(self, name: str, cells: DataFrame) -> DataFrame:
+        writes = partial(_store, cells, f"{self.interim_dir}/{name}_cells"), partial(self.table, f"{name}_grids")
+        return run_together(self.raw.spark, *writes)[0]
 
 
 def _store(validated: DataFrame, path: str) -> DataFrame:
-    """Write a validated table, and log its flag counts, which are taken as the rows pass."""
+    """Write a validated table, a raster by place, and log its flag counts, which are taken as the rows pass."""
     counts = Observation()
     flagged = [F.count_if(flag).alias(flag) for flag in quality.flag_columns(validated)]
-    stored = save(validated.observe(counts, F.count("*").alias("rows"), *flagged), path)
+    observed = counts, F.count("*").alias("rows"), *flagged
+    if "col_idx" in validated.columns:
+        stored = rasters.store_by_place(validated, path, observed=observed).rows
+    else:
+        stored = save(validated.observe(*observed), path)
     log.info("Stored %s: %s", path, counts.get)
     if shared := counts.get.get("_flag_duplicate_location"):
         log.warning("%d stations share their coordinates with an earlier one; see colocated_site_groups.", shared)
@@ -78,12 +85,25 @@ def _store(validated: DataFrame, path: str) -> DataFrame:
 
 
 def store_rasters(scanned_files: DataFrame, cells: DataFrame, prefix: str, valid: Range) -> DataFrame:
-    """Write the masked cells of scanned files to `<prefix>_cells`, and their georeferences to `<prefix>_grids`."""
+    """Write the masked cells of scanned files by place to `<prefix>_cells`, their georeferences to `<prefix>_grids`."""
     grids = scanned_files.where("error IS NULL AND width IS NOT NULL").drop("error", "remark")
     column = "pm25" if "pm25" in cells.columns else "people"
+    owner = "city_id" if "city_id" in cells.columns else "package"
     masked = rasters.validate(cells.drop("epsg", "x", "y", "grid"), column, valid)
-    writes = partial(save, masked, f"{prefix}_cells"), partial(save, grids, f"{prefix}_grids")
-    return run_together(cells.sparkSession, *writes)[0]
+    if "lat" in cells.columns:
+        masked, cube_grids = _index_cubes(snapshot(masked, "decoded-cells"), owner)
+        grids = grids.unionByName(cube_grids, allowMissingColumns=True)
+    writes = partial(rasters.store_by_place, masked, f"{prefix}_cells", owner), partial(save, grids, f"{prefix}_grids")
+    return run_together(cells.sparkSession, *writes)[0].rows
+
+
+def _index_cubes(cells: DataFrame, owner: str) -> tuple[DataFrame, DataFrame]:
+    """Give indices to the cells that have only coordinates. Returns all cells, and the grids inferred for those."""
+    cells = cells.withColumnRenamed(owner, "city_id")
+    in_cubes = cells.where("row_idx IS NULL").drop("row_idx", "col_idx")
+    axes = snapshot(cubes.axes(in_cubes), "cube-axes")
+    indexed = cells.where("row_idx IS NOT NULL").unionByName(cubes.with_indices(in_cubes, axes, "left"))
+    return indexed.withColumnRenamed("city_id", owner), cubes.layers(axes).withColumnRenamed("city_id", owner)
 
 
 def ingest_and_validate(

@@ -3,7 +3,7 @@
 from abc import ABC, abstractmethod
 from collections.abc import Callable
 from dataclasses import replace
-from functools import cache
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from hazegrid.operators.rasters import GEOREFERENCE, Raster
 from hazegrid.session import once
 from hazegrid.settings import DEFAULTS, Settings
 from hazegrid.sources import tables
-from hazegrid.storage import checkpoint, is_complete, snapshot
+from hazegrid.storage import checkpoint, checkpoint_and_sum, is_complete, new_folder, snapshot
 
 
 class Inputs(ABC):
@@ -51,17 +51,8 @@ class Inputs(ABC):
 
     @property
     @abstractmethod
-    def satellite_cells(self) -> DataFrame:
-        """The masked cubes."""
-
-    @once
-    def cube_axes(self) -> DataFrame:
-        return snapshot(cubes.axes(self.satellite_cells), "cube-axes")
-
-    @once
     def satellite(self) -> Raster:
-        cube = cubes.as_raster(self.satellite_cells, self.cube_axes)
-        return replace(cube, grids=checkpoint(cube.grids))
+        """The masked monthly layers, packed for resampling."""
 
 
 class RawInputs(Inputs):
@@ -102,6 +93,15 @@ class RawInputs(Inputs):
     def satellite_cells(self) -> DataFrame:
         return rasters.validate(self.table("satellite_cells"), "pm25", self.settings.pm25_range)
 
+    @once
+    def cube_axes(self) -> DataFrame:
+        return snapshot(cubes.axes(self.satellite_cells), "cube-axes")
+
+    @once
+    def satellite(self) -> Raster:
+        cube = cubes.as_raster(self.satellite_cells, self.cube_axes)
+        return replace(cube, grids=checkpoint(cube.grids))
+
     @once
     def raster_headers(self) -> DataFrame:
         return rasters.headers(self.table("raster_grids"))
@@ -124,6 +124,41 @@ class RawInputs(Inputs):
         return Raster(self.grids_of("land_use"), rasters.split_strips(self.table("land_use_strips"), "classes"))
 
 
+class PlacedInputs(RawInputs):
+    """Like `RawInputs`, with the rasters stored by place in `raster_dir`, from which only the cities' windows are read.
+
+    A raster that isn't there yet is validated, packed and stored on first use. One that is there is used as it is.
+    """
+
+    RASTERS = ("satellite", "population", "land_use")
+
+    def __init__(self, spark: SparkSession, data_dir: str, raster_dir: str | None, settings: Settings) -> None:
+        super().__init__(spark, data_dir, settings)
+        self.raster_dir = raster_dir or new_folder(spark, "rasters")
+
+    def store(self, name: str) -> None:
+        getattr(RawInputs(self.spark, self.data_dir, self.settings), name).save(f"{self.raster_dir}/{name}")
+
+    def _placed(self, name: str) -> Raster:
+        load = partial(Raster.load, self.spark, f"{self.raster_dir}/{name}", in_degrees=name == "satellite")
+        if raster := load():
+            return raster
+        self.store(name)
+        return load()
+
+    @once
+    def satellite(self) -> Raster:
+        return self._placed("satellite")
+
+    @once
+    def population(self) -> Raster:
+        return self._placed("population")
+
+    @once
+    def land_use(self) -> Raster:
+        return self._placed("land_use")
+
+
 def read_stored(spark: SparkSession, interim_dir: str, name: str) -> DataFrame:
     """One of the tables that the first stage wrote."""
     path = f"{interim_dir}/{name}"
@@ -133,15 +168,36 @@ def read_stored(spark: SparkSession, interim_dir: str, name: str) -> DataFrame:
 
 
 class StoredInputs(Inputs):
-    """The first stage's tables, which `table` gives by name, and boundary rows with `crs` and `geojson` text.
+    """The first stage's tables in `interim_dir`, and boundary rows with `crs` and `geojson` text.
 
-    A satellite cell has either `lat` and `lon`, or a `row_idx` and `col_idx` in its month's row of `satellite_grids`.
+    `read` gives a table by its name, and may write it first. Of the rasters, only the cities' windows are read.
     """
 
-    def __init__(self, table: Callable[[str], DataFrame], boundary_rows: DataFrame, settings: Settings) -> None:
+    def __init__(
+        self,
+        interim_dir: str,
+        boundary_rows: DataFrame,
+        settings: Settings,
+        read: Callable[[str], DataFrame] | None = None,
+    ) -> None:
         super().__init__(boundary_rows.sparkSession, settings)
-        self.table = cache(table)
-        self.boundary_rows = boundary_rows
+        self.interim_dir, self.boundary_rows = interim_dir, boundary_rows
+        self._read = cache(read or partial(read_stored, self.spark, interim_dir))
+
+    def table(self, name: str) -> DataFrame:
+        return self._by_city(self._read(name))
+
+    def _by_city(self, stored: DataFrame) -> DataFrame:
+        return stored
+
+    def _raster(self, name: str, column: str, layer_key: list[str]) -> Raster:
+        def packed(cells: DataFrame) -> DataFrame:
+            return rasters.pack(self._by_city(cells).where(F.isnotnull(column)), column, layer_key)
+
+        self._read(f"{name}_cells")
+        grids = self.table(f"{name}_grids").select(*layer_key, *GEOREFERENCE)
+        grids, [n_projected] = checkpoint_and_sum(grids, f"int(width > 0 AND epsg IS DISTINCT FROM {WGS84})")
+        return Raster.stored(grids, f"{self.interim_dir}/{name}_cells", packed, in_degrees=not n_projected)
 
     @once
     def stations(self) -> DataFrame:
@@ -155,44 +211,31 @@ class StoredInputs(Inputs):
     def boundaries(self) -> DataFrame:
         return boundaries.parse(self.boundary_rows)
 
-    @once
-    def satellite_cells(self) -> DataFrame:
-        cells = self.table("satellite_cells")
-        return cells.where("row_idx IS NULL").drop("row_idx", "col_idx") if "row_idx" in cells.columns else cells
-
     @once
     def population_cells(self) -> DataFrame:
         return self.table("population_cells")
 
     @once
     def population(self) -> Raster:
-        segments = rasters.pack(self.population_cells.where("people IS NOT NULL"), "people")
-        return Raster(self.table("population_grids"), segments)
+        return self._raster("population", "people", ["city_id"])
 
     @once
     def satellite(self) -> Raster:
-        """The cubes together with the layers that came as GeoTIFFs, each of which keeps its own georeference."""
-        cube, cells = cubes.as_raster(self.satellite_cells, self.cube_axes), self.table("satellite_cells")
-        if "row_idx" in cells.columns:
-            layers = self.table("satellite_grids").select(*cube.layer_key, *GEOREFERENCE)
-            segments = rasters.pack(cells, "pm25", cube.layer_key)
-            cube = Raster(cube.grids.unionByName(layers), cube.segments.unionByName(segments))
-        return replace(cube, grids=checkpoint(cube.grids))
+        return self._raster("satellite", "pm25", ["city_id", "month"])
 
 
 class PackageInputs(StoredInputs):
     """The stored first stage of the chosen `packages`. A package's name serves as its `city_id`."""
 
     def __init__(self, interim_dir: str, features: DataFrame, packages: DataFrame, settings: Settings) -> None:
-        self.interim_dir = interim_dir
         self.packages = packages
-        super().__init__(self._read, self._chosen(features).withColumnRenamed("feature_idx", "feature_id"), settings)
+        super().__init__(interim_dir, self._by_city(features).withColumnRenamed("feature_idx", "feature_id"), settings)
 
-    def _chosen(self, table: DataFrame) -> DataFrame:
-        return table.join(self.packages, "package", "left_semi").withColumnRenamed("package", "city_id")
+    def _by_city(self, stored: DataFrame) -> DataFrame:
+        return stored.join(self.packages, "package", "left_semi").withColumnRenamed("package", "city_id")
 
-    def _read(self, name: str) -> DataFrame:
-        table = self._chosen(read_stored(self.spark, self.interim_dir, name))
+    def table(self, name: str) -> DataFrame:
+        table = super().table(name)
         return table.fillna(WGS84, "epsg") if name.endswith("_grids") else table  # for files that name no CRS
 
     @once

@@ -1,38 +1,49 @@
-"""Aligning every city from one national satellite cube and one national population raster.
+"""One national satellite cube and one national population raster, from which every city takes its own window.
 
 A national raster is a folder with two tables and no city key. `cells` has `row_idx`, `col_idx` and either `people`, or
-`month` and `pm25`; a cell without a row is missing. `grid` has the georeference: one row, or one per `month`.
+`month` and `pm25`; a cell without a row is missing. `grid` has the georeference: one row, or one per `month`. If the
+cells are stored by place, as the jobs here write them, a city's window is read without the rest of the country.
 
 Jobs that are given no folder write to a new one below `spark.checkpoint.dir`.
 """
 
-from functools import partial
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from hazegrid.functions import zorder
 from hazegrid.functions.formulas import sum_or_zero
-from hazegrid.operators import cubes, mosaic, rasters
+from hazegrid.operators import cubes, mosaic, population, rasters
 from hazegrid.operators.rasters import Raster
 from hazegrid.operators.sampling import LAYER_CELL_KEY
 from hazegrid.plans.inputs import RawInputs, StoredInputs
 from hazegrid.plans.study import Study
 from hazegrid.session import once, run_together
 from hazegrid.settings import DEFAULTS, Settings
+from hazegrid.sorted_store import Cover, SortedTable
 from hazegrid.sources.manifest import read_boundaries
-from hazegrid.storage import new_folder, require, save, snapshot
+from hazegrid.storage import new_folder, require, save, snapshot, temporary_snapshots
+
+_VALUE_COLUMNS = {"satellite": "pm25", "population": "people"}
+
+
+def _masked(cells: DataFrame, settings: Settings) -> DataFrame:
+    column, valid = ("pm25", settings.pm25_range) if "pm25" in cells.columns else ("people", settings.population_range)
+    return rasters.validate(cells, column, valid).select(cells.columns)
 
 
 class _NationalInputs(StoredInputs):
     """Boundaries, and two rasters that all their cities share. There are no stations or readings."""
 
     def __init__(self, boundary_rows: DataFrame, satellite_dir: str, population_dir: str, settings: Settings) -> None:
-        self._folders = {"satellite": satellite_dir, "population": population_dir}
-        super().__init__(self._read, boundary_rows, settings)
+        self.folders = {"satellite": satellite_dir, "population": population_dir}
+        super().__init__("", boundary_rows, settings, self._read_part)
 
-    def _read(self, name: str) -> DataFrame:
+    def _read_part(self, name: str) -> DataFrame:
         raster, table = name.split("_")
-        return self.spark.read.parquet(require(self.spark, f"{self._folders[raster]}/{table}", f"the {raster} raster"))
+        return self.spark.read.parquet(require(self.spark, f"{self.folders[raster]}/{table}", f"the {raster} raster"))
 
     def _for_every_city(self, grid: DataFrame) -> DataFrame:
         """A raster has one header row per layer, so they are few enough to go into the plan."""
@@ -40,23 +51,32 @@ class _NationalInputs(StoredInputs):
         headers = F.inline(F.from_json(F.lit(layers), f"ARRAY<{grid.schema.simpleString()}>"))
         return snapshot(self.boundary_rows.select("city_id").distinct().select("city_id", headers), "shared-grids")
 
-    @once
-    def satellite_cells(self) -> DataFrame:
-        return rasters.validate(self.table("satellite_cells"), "pm25", self.settings.pm25_range)
+    def _raster(self, name: str, column: str, layer_key: list[str]) -> Raster:
+        def packed(cells: DataFrame) -> DataFrame:
+            return rasters.pack(_masked(cells, self.settings), column, layer_key[1:])
 
-    @once
-    def population_cells(self) -> DataFrame:
-        return rasters.validate(self.table("population_cells"), "people", self.settings.population_range)
+        return Raster.stored(self._for_every_city(self.table(f"{name}_grid")), f"{self.folders[name]}/cells", packed)
 
     @once
-    def satellite(self) -> Raster:
-        segments = rasters.pack(self.satellite_cells, "pm25", ["month"])
-        return Raster(self._for_every_city(self.table("satellite_grid")), segments)
+    def national_population(self) -> float:
+        """The total that was noted when the raster was stored, or else the sum of all its cells."""
+        grid = self.table("population_grid")
+        if "total" in grid.columns:
+            return grid.first().total
+        return _masked(self.table("population_cells"), self.settings).agg(sum_or_zero("people")).first()[0]
 
-    @once
-    def population(self) -> Raster:
-        segments = rasters.pack(self.population_cells, "people", [])
-        return Raster(self._for_every_city(self.table("population_grid")), segments)
+
+def _store(cells: DataFrame, grid: DataFrame, folder: str) -> None:
+    seen = Observation()
+    observed = (seen, sum_or_zero("people").alias("total")) if "people" in cells.columns else ()
+    rasters.store_by_place(cells, f"{folder}/cells", city=None, observed=observed)
+    save(grid.withColumn("total", F.lit(seen.get["total"])) if observed else grid, f"{folder}/grid")
+
+
+def store_national_raster(spark: SparkSession, source_dir: str, raster_dir: str, settings: Settings = DEFAULTS) -> None:
+    """Copy a national raster whose cells are in any order to another folder, masked and stored by place."""
+    cells, grid = (spark.read.parquet(require(spark, f"{source_dir}/{part}", "a raster")) for part in ("cells", "grid"))
+    _store(_masked(cells.drop("place"), settings), grid, raster_dir)
 
 
 def merge_national_rasters(
@@ -76,13 +96,75 @@ def merge_national_rasters(
     pm25 = mosaic.mean_per_cell(inputs.satellite_cells, "pm25", satellite_cells_per_degree, ["month"])
     people = mosaic.mean_per_cell(mosaic.centres(inputs.population, "people"), "people", population_cells_per_degree)
     months = inputs.satellite_cells.select("month").distinct()
-    tables = {
-        "satellite/cells": pm25,
-        "satellite/grid": months.selectExpr("month", *mosaic.global_grid(satellite_cells_per_degree)),
-        "population/cells": people,
-        "population/grid": spark.range(0, 1, 1, 1).selectExpr(*mosaic.global_grid(population_cells_per_degree)),
+    cube_grid = months.selectExpr("month", *mosaic.global_grid(satellite_cells_per_degree))
+    people_grid = spark.range(0, 1, 1, 1).selectExpr(*mosaic.global_grid(population_cells_per_degree))
+    run_together(
+        spark,
+        partial(_store, pm25, cube_grid, f"{raster_dir}/satellite"),
+        partial(_store, people, people_grid, f"{raster_dir}/population"),
+    )
+
+
+def _window_cells(study: Study, layer: str) -> tuple[DataFrame, dict]:
+    """The cells of one national raster in every city's window, and how much of it is read for them."""
+    grids, raster = study.together("common_grids", f"inputs.{layer}")
+    path = f"{study.inputs.folders[layer]}/cells"
+    if not SortedTable.exists(study.spark, path):
+        raise ValueError(f"{path} is not stored by place; see store_national_raster.")
+    windows = population.footprint_windows(grids, raster).where("row_start < row_stop AND col_start < col_stop")
+    windows = windows.select(*raster.layer_key, "row_start", "row_stop", "col_start", "col_stop")
+    spans = ("row_start", "row_stop - 1"), ("col_start", "col_stop - 1")
+    blocks = snapshot(zorder.with_places(windows, *spans), "window-blocks")
+    table = SortedTable.open(study.spark, path)
+    excerpt, stored = run_together(study.spark, lambda: table.within(Cover.of(blocks)), table.size)
+    cells = (
+        excerpt.rows.join(blocks, ["place", *raster.layer_key[1:]])
+        .where("row_idx >= row_start AND row_idx < row_stop AND col_idx >= col_start AND col_idx < col_stop")
+        .selectExpr(
+            "city_id", f"'{layer}' AS layer", "month" if raster.monthly else "date(NULL) AS month", "row_idx",
+            "col_idx", f"{_VALUE_COLUMNS[layer]} AS value",
+        )
+    )
+    reading = {
+        "layer": layer,
+        "files_read": excerpt.n_files, "files_stored": stored.n_files,
+        "rows_read": excerpt.n_rows, "rows_stored": stored.n_rows,
+        "bytes_read": excerpt.n_bytes, "bytes_stored": stored.n_bytes,
     }
-    run_together(spark, *(partial(save, table, f"{raster_dir}/{name}") for name, table in tables.items()))
+    return cells.where("value IS NOT NULL"), reading
+
+
+def cut_city_windows(
+    spark: SparkSession,
+    boundary_path: str,
+    raster_dir: str,
+    output_dir: str,
+    report_dir: str,
+    settings: Settings = DEFAULTS,
+    city_id: str | None = None,
+) -> DataFrame:
+    """Write the national cells under the grid of one city or many, neither resampled nor clipped.
+
+    `raster_dir` holds the rasters `satellite` and `population`, stored by place. Only the files and pages that
+    the windows reach are read; `report_dir/raster_reads` sets their size beside that of the whole. A cell in several
+    windows comes once for each city. `boundary_path` and `city_id` are those of `run_alignment`.
+    """
+    folders = (f"{raster_dir}/{layer}" for layer in _VALUE_COLUMNS)
+    with temporary_snapshots(spark):
+        study = Study(_NationalInputs(read_boundaries(spark, boundary_path, report_dir, city_id), *folders, settings))
+        cells, readings = zip(*run_together(spark, *(partial(_window_cells, study, layer) for layer in _VALUE_COLUMNS)))
+        save(spark.createDataFrame(pa.Table.from_pylist(list(readings))).coalesce(1), f"{report_dir}/raster_reads")
+        return save(reduce(DataFrame.union, cells), f"{output_dir}/city_windows")
+
+
+def extract_city_windows(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Store the two national rasters by place below `work_dir`, and cut each city's source cells out of them."""
+    work_dir = work_dir or new_folder(spark, "national")
+    merge_national_rasters(spark, data_dir, f"{work_dir}/rasters", settings)
+    folders = (f"{work_dir}/{name}" for name in ("rasters", "output", "reports"))
+    return cut_city_windows(spark, f"{data_dir}/boundaries.parquet", *folders, settings)
 
 
 def align_shared_rasters(
@@ -96,7 +178,7 @@ def align_shared_rasters(
 ) -> DataFrame:
     """Write `pm25` and `people` for every cell inside every city, in every month of the national cube.
 
-    Only the parts of the rasters under the cities are moved. People are rescaled to the total under the city's own
+    Only the parts of the rasters under the cities are read. People are rescaled to the total under the city's own
     grid, never to the national total; `report_dir/population_totals` has the two side by side. The clipped grids and
     the band lookup are written as well.
     """
@@ -112,7 +194,7 @@ def align_shared_rasters(
         save(cubes.band_lookup(study.months.join(stored, "city_id", "left_semi")), f"{output_dir}/band_months")
 
     def report_totals() -> None:
-        national = F.lit(inputs.population_cells.agg(sum_or_zero("people")).first()[0])
+        national = F.lit(inputs.national_population)
         cities = study.population_tiles.cells().groupBy("city_id").agg(sum_or_zero("people").alias("population_after"))
         save(cities.withColumn("national_population", national), f"{report_dir}/population_totals")
 

@@ -1,14 +1,21 @@
-"""Queries on the source rasters in `data_dir`: where they lie, what they lack, and what they give on other grids."""
+"""Queries on the source rasters in `data_dir`: where they lie, what they lack, and what they give on other grids.
+
+Jobs with a `raster_dir` read only the cities' windows of the rasters that are stored by place there. A raster that is
+absent is stored first, so the folder makes every later run, for any boundaries and resolution, cost its cities alone.
+"""
+
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazegrid.operators import cubes, gap_filling, grids, rasters
+from hazegrid.operators import cubes, gap_filling, grids, population, rasters
 from hazegrid.operators.rasters import GEOREFERENCE
 from hazegrid.operators.sampling import CELL_KEY, LAYER_CELL_KEY
 from hazegrid.operators.tiles import Tiles
-from hazegrid.plans.inputs import RawInputs
+from hazegrid.plans.inputs import PlacedInputs, RawInputs
 from hazegrid.plans.study import Study
+from hazegrid.session import run_together
 from hazegrid.settings import DEFAULTS, Settings
 from hazegrid.storage import checkpoint, new_folder, save, temporary_snapshots
 
@@ -59,9 +66,18 @@ def fill_satellite_gaps(
         return save(filled, f"{output_dir or new_folder(spark, 'output')}/filled_satellite")
 
 
-def resample_satellite_bilinear(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def store_city_rasters(spark: SparkSession, data_dir: str, raster_dir: str, settings: Settings = DEFAULTS) -> None:
+    """Validate the cities' satellite, population and land-use rasters and store them by place, replacing older ones."""
+    inputs = PlacedInputs(spark, data_dir, raster_dir, settings)
+    run_together(spark, *(partial(inputs.store, name) for name in inputs.RASTERS))
+
+
+def resample_satellite_bilinear(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, raster_dir: str | None = None
+) -> DataFrame:
     """Every monthly satellite layer interpolated onto its city's whole common grid."""
-    tiles, satellite = Study.from_tables(spark, data_dir, settings).together("common_tiles", "inputs.satellite")
+    study = Study(PlacedInputs(spark, data_dir, raster_dir, settings))
+    tiles, satellite = study.together("common_tiles", "inputs.satellite")
     return tiles.resample(satellite, "pm25").select(*LAYER_CELL_KEY, "pm25")
 
 
@@ -74,22 +90,28 @@ def reproject_satellite_native(spark: SparkSession, data_dir: str, settings: Set
     return tiles.resample(satellite, "pm25").select(*LAYER_CELL_KEY, "pm25")
 
 
-def resample_land_use_nearest(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def resample_land_use_nearest(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, raster_dir: str | None = None
+) -> DataFrame:
     """Each city's land-use categories on its whole common grid. Codes are picked, never blended."""
-    tiles, land_use = Study.from_tables(spark, data_dir, settings).together("common_tiles", "inputs.land_use")
+    study = Study(PlacedInputs(spark, data_dir, raster_dir, settings))
+    tiles, land_use = study.together("common_tiles", "inputs.land_use")
     return tiles.resample(land_use, "land_class", "nearest").select(*CELL_KEY, F.col("land_class").cast("int"))
 
 
-def footprint_population(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def footprint_population(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, raster_dir: str | None = None
+) -> DataFrame:
     """The people in the source raster under each common grid: the total that resampling must keep."""
-    return Study.from_tables(spark, data_dir, settings).footprint_totals
+    study = Study(PlacedInputs(spark, data_dir, raster_dir, settings))
+    return population.footprint_totals(study.footprint_windows, study.inputs.population, study.common_tiles.tasks)
 
 
 def resample_population_preserving_total(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, raster_dir: str | None = None
 ) -> DataFrame:
     """Population counts on each whole common grid, rescaled so that nobody appears or vanishes."""
-    study = Study.from_tables(spark, data_dir, settings)
+    study = Study(PlacedInputs(spark, data_dir, raster_dir, settings))
     per_city = study.population_scale.join(study.crop_windows.select("city_id", "row_start", "col_start"), "city_id")
     cells = study.padded_tiles.annotate(per_city).read(study.population_patches).cells()
     return cells.selectExpr("city_id", "row_idx + row_start AS row_idx", "col_idx + col_start AS col_idx", "people")

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hazegrid.operators import boundaries, calibration, exposure, grids, masks, population, sampling, station_months
 from hazegrid.operators.boundaries import FEATURE_KEY
-from hazegrid.operators.patches import Patches
+from hazegrid.operators.patches import Patches, source_windows
+from hazegrid.operators.rasters import Raster
 from hazegrid.operators.tiles import Tiles
 from hazegrid.plans.inputs import Inputs, RawInputs
 from hazegrid.session import once, run_together
@@ -109,14 +110,30 @@ class Study:
         tiles, patches = self.together("city_tiles", "satellite_patches")
         return tiles.read(patches)
 
+    @once
+    def footprint_windows(self) -> DataFrame:
+        return checkpoint(population.footprint_windows(*self.together("common_grids", "inputs.population")))
+
+    @once
+    def population_windows(self) -> DataFrame:
+        tiles, raster = self.together("padded_tiles", "inputs.population")
+        return checkpoint(source_windows(tiles.grids, raster, tiles.tasks))
+
+    @once
+    def population_source(self) -> Raster:
+        """The source cells under the cities, read once for both the footprints and the patches."""
+        windows = self.together("footprint_windows", "population_windows")
+        return self.inputs.population.cut_out(*windows)
+
     @once
     def footprint_totals(self) -> DataFrame:
-        return checkpoint(population.footprint_totals(*self.together("common_tiles", "inputs.population")))
+        source = self.population_source
+        return checkpoint(population.footprint_totals(self.footprint_windows, source, self.common_tiles.tasks))
 
     @once
     def population_patches(self) -> Patches:
-        tiles, raster = self.together("padded_tiles", "inputs.population")
-        return tiles.patches(raster, "people")
+        source = self.population_source
+        return Patches.gather(self.population_windows, source, "people", "bilinear")
 
     @once
     def resampled_totals(self) -> DataFrame:

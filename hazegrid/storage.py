@@ -3,7 +3,7 @@
 import json
 import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager, suppress
 from contextvars import ContextVar
 from urllib.parse import urlparse
@@ -33,9 +33,10 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_root(spark)}/hazegrid-{label}-{uuid.uuid4().hex}"
 
 
-def save(table: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def save(table: DataFrame, path: str, partition_by: Sequence[str] = (), options: Mapping | None = None) -> DataFrame:
     """Write a Parquet table, replacing an earlier one, and return it as read back."""
-    table.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(path)
+    writer = table.write.mode("overwrite").options(partitionOverwriteMode="static", **(options or {}))
+    writer.partitionBy(*partition_by).parquet(path)
     stored = table.sparkSession.read.schema(table.schema).parquet(path)
     return stored.select(table.columns) if partition_by else stored
 

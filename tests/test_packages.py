@@ -104,7 +104,7 @@ def test_each_source_of_each_package_stands_alone(spark, status, work_dir):
         ("impossible", "SatPM"): failed,
         ("undated", "SatPM"): failed,
     }
-    stored = spark.read.parquet(f"{work_dir}/interim/satellite_cells").where("row_idx >= 0").select("package")
+    stored = spark.read.parquet(f"{work_dir}/interim/satellite_cells").where("lat IS NULL").select("package")
     assert {row.package for row in stored.collect()} == {"monthly", "layer twice"}
     recorded = spark.read.parquet(f"{work_dir}/interim/source_status")
     assert recorded.where("status = 'failed' AND reason IS NULL").isEmpty()

@@ -112,7 +112,7 @@ def test_source_cells_far_from_the_city_are_dropped_before_any_shuffle(spark, ca
     cells = tiles.resample(vast, "pm25")
     assert cells.selectExpr("count_if(abs(pm25 - row_idx + col_idx) < 1e-9)").first()[0] == 2500
 
-    segments = vast.pruned(patches.source_windows(tiles.grids, vast, 1).checkpoint(), n_blocks=4).segments
+    segments = vast.pruned(patches.source_windows(tiles.grids, vast, 1).checkpoint()).segments
     assert segments.count() == 64 * 64 // rasters.SEGMENT
     plan = explained(segments, capsys)
     assert plan.index("Exchange hashpartitioning") < plan.index("partial_max") < plan.index("LeftSemi")
