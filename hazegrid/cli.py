@@ -13,6 +13,7 @@ from collections.abc import Callable, Sequence
 
 from hazegrid.plans import (
     alignment,
+    catchments,
     city_audit,
     deliveries,
     feeds,
@@ -20,22 +21,24 @@ from hazegrid.plans import (
     ground,
     incremental,
     ingestion,
+    maps,
     modelling,
     named_files,
     national,
     network_audit,
     packages,
+    regridding,
     resampling,
 )
 from hazegrid.session import build_session
-from hazegrid.settings import DEFAULTS, Box, Settings
+from hazegrid.settings import Box, Settings
 from hazegrid.sources.packages import DEFAULT_LAYOUT
 
 log = logging.getLogger(__name__)
 
 _MODULES = (
     ingestion, alignment, city_audit, packages, named_files, national, deliveries, ground, geometry, resampling,
-    network_audit, modelling, incremental, feeds,
+    regridding, catchments, maps, network_audit, modelling, incremental, feeds,
 )
 _FILE_NAMES = [field.name for field in dataclasses.fields(DEFAULT_LAYOUT) if field.type is str]
 
@@ -55,7 +58,7 @@ def jobs() -> dict[str, Callable]:
 
 def _add_argument(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     if parameter.name == "settings":
-        for name, default in dataclasses.asdict(DEFAULTS).items():
+        for name, default in dataclasses.asdict(parameter.default).items():
             parser.add_argument(_option(name), default=default, help=f"default: {default}", **_shape(default))
     elif parameter.name == "layout":
         for name in _FILE_NAMES:
