@@ -22,12 +22,32 @@ from hazegrid.settings import DEFAULTS, Settings
 from hazegrid.sources import tables
 from hazegrid.storage import checkpoint, is_complete, new_folder, read_or_empty, save, snapshot, temporary_snapshots
 from hazegrid.streaming.monthly_store import MonthlyMeansStore
+from hazegrid.streaming.validation import ValidatedStore
 
 
 def _distinct_months(table: DataFrame) -> list[datetime.date]:
     return sorted(month for (month,) in table.distinct().collect())  # bounded by the calendar
 
 
+def validate_in_loads(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, settings: Settings = DEFAULTS, n_loads: int = 4
+) -> DataFrame:
+    """Validate the archive in equal ranges of `row_id`, so that a stop loses only one; the flags are those of one run.
+
+    Called again with the same archive, it carries on behind the last finished load. `store_dir/history_reads` says how
+    much of the earlier loads each one had to read to find its repeats.
+    """
+    store = ValidatedStore(spark, store_dir or new_folder(spark, "validated"), settings)
+    archive = tables.read_readings(spark, data_dir)
+    first, last = (end or 0 for end in archive.agg(F.min("row_id"), F.max("row_id")).first())
+    for load in range(store.history.n_batches, n_loads):
+        start, stop = (first + (last + 1 - first) * number // n_loads for number in (load, load + 1))
+        read = store.apply(load, archive.where(F.col("row_id").between(start, stop - 1)))
+        sizes = f"{read.n_files}L AS files_read", f"{read.n_rows}L AS rows_read", f"{read.n_bytes}L AS bytes_read"
+        save(spark.range(0, 1, 1, 1).selectExpr(*sizes), f"{store.folder}/history_reads/load={load}")
+    return store.read()
+
+
 def apply_monthly_load(
     spark: SparkSession, data_dir: str, store_dir: str, month: datetime.date, settings: Settings = DEFAULTS
 ) -> None:

@@ -7,7 +7,7 @@ The index names the files that those reach, and Parquet's own statistics skip th
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
-from itertools import batched, count
+from itertools import batched
 from typing import Self
 
 import numpy as np
@@ -36,18 +36,18 @@ class Cover:
     shift: int
 
     @classmethod
-    def of(cls, places: DataFrame) -> Self:
+    def of(cls, places: DataFrame, least_shift: int = 0) -> Self:
         """The finest cover of the column `place`. The more places there are, the more neighbours it takes in."""
-        for shift in count(0, 4):
+        for shift in [*range(least_shift, 63, 4), 63]:
             distinct = places.select(F.shiftright("place", shift)).dropna().distinct()
             prefixes = distinct.limit(_MAX_PREFIXES + 1).toArrow()[0].to_numpy()
             if len(prefixes) <= _MAX_PREFIXES:
                 return cls(np.sort(prefixes), shift)
 
-    def ranges(self) -> list[KeyRange]:
-        """Closed ranges of keys that hold the cover. If it takes too many, the narrowest gaps are bridged."""
+    def ranges(self, limit: int) -> list[KeyRange]:
+        """Closed ranges of keys that hold the cover. Beyond `limit` of them, the narrowest gaps are bridged."""
         gaps = np.diff(self.prefixes).view(np.uint64)
-        widest = np.argsort(gaps, kind="stable")[::-1][: _MAX_RANGES - 1]
+        widest = np.argsort(gaps, kind="stable")[::-1][: limit - 1]
         runs = np.split(self.prefixes, np.sort(widest[gaps[widest] > 1]) + 1)
         return [(int(run[0]) << self.shift, (int(run[-1]) + 1 << self.shift) - 1) for run in runs if len(run)]
 
@@ -67,12 +67,39 @@ class Excerpt:
     n_bytes: int
 
 
-def _in_ranges(ranges: Sequence[KeyRange]) -> str:
-    """A binary search as a predicate, which Parquet can also put to the statistics of a page."""
+def _paged(rows_per_page: int) -> dict[str, int]:
+    return {
+        "parquet.page.row.count.limit": rows_per_page,
+        "parquet.page.size.row.check.min": 1,
+        "parquet.block.row.count.limit": rows_per_page * _PAGES_PER_GROUP,
+        "parquet.dictionary.page.size": _DICTIONARY_BYTES,
+    }
+
+
+def _reaches(ranges: Sequence[KeyRange], first: str = "place", last: str = "place") -> str:
+    """Whether a span meets any of the ranges: a binary search that Parquet can also put to its statistics."""
     if len(ranges) == 1:
-        return "place >= {}L AND place <= {}L".format(*ranges[0])
+        return f"{last} >= {ranges[0][0]}L AND {first} <= {ranges[0][1]}L"
     lower, upper = ranges[: len(ranges) // 2], ranges[len(ranges) // 2 :]
-    return f"(place <= {lower[-1][1]}L AND {_in_ranges(lower)} OR place >= {upper[0][0]}L AND {_in_ranges(upper)})"
+    below = f"{first} <= {lower[-1][1]}L AND {_reaches(lower, first, last)}"
+    return f"({below} OR {last} >= {upper[0][0]}L AND {_reaches(upper, first, last)})"
+
+
+def join_pages(places: DataFrame, pages: DataFrame) -> DataFrame:
+    """Pair each `place` with the rows of an index whose range holds it.
+
+    A range lies under at most two key prefixes of about its own width, which turns the search into an equi-join.
+    """
+    pages = pages.selectExpr("*", "least(63, (length(bin(last div 2 - first div 2)) + 3) & -2) AS _shift")
+    shifts = [shift for (shift,) in pages.select("_shift").distinct().collect()]
+    prefixes = "explode(sequence(shiftright(first, _shift), shiftright(last, _shift))) AS _prefix"
+    return (
+        places.withColumn("_shift", F.explode(F.lit(shifts).cast("array<int>")))
+        .selectExpr("*", "shiftright(place, _shift) AS _prefix")
+        .join(pages.selectExpr("*", prefixes), ["_shift", "_prefix"])
+        .where("place >= first AND place <= last")
+        .drop("_shift", "_prefix")
+    )
 
 
 def _count_up_to(ascending: Sequence[int], limit: Column) -> Column:
@@ -108,23 +135,19 @@ class SortedTable:
     ) -> Self:
         """Store a table that has a `place`, replacing an earlier one. `observed` are arguments of `observe`.
 
-        Rows are dealt to files by a sample of their keys, so the files are even however the places are crowded.
+        Rows are dealt to files by a sample of their keys, so the files are even however the places are crowded. The
+        `summaries` are aggregates of a page; they may be large, for those of each page can be read alone.
         """
         tie_break = F.hash(*(name for name, kind in table.dtypes if kind in ("int", "bigint", "date")))
         in_order = table.repartitionByRange("place", tie_break).sortWithinPartitions("place")
-        options = {
-            "parquet.page.row.count.limit": rows_per_page,
-            "parquet.block.row.count.limit": rows_per_page * _PAGES_PER_GROUP,
-            "parquet.dictionary.page.size": _DICTIONARY_BYTES,
-        }
-        rows = save(in_order.observe(*observed) if observed else in_order, path, options=options)
+        rows = save(in_order.observe(*observed) if observed else in_order, path, options=_paged(rows_per_page))
         position = "_metadata.file_name AS file", f"_metadata.row_index div {rows_per_page} AS page"
         pages = rows.selectExpr("*", *position, "_metadata.file_size").groupBy("file", "page", "file_size").agg(
             F.min("place").alias("first"), F.max("place").alias("last"), F.count("*").alias("n_rows"), *summaries
         )
         share = "file_size * n_rows div sum(n_rows) OVER (PARTITION BY file) AS n_bytes"
         index = pages.selectExpr("* EXCEPT (file_size)", share).sortWithinPartitions("first")
-        return cls(rows, save(index, f"{path}/{_INDEX}", options={"parquet.block.size": 1 << 20}))
+        return cls(rows, save(index, f"{path}/{_INDEX}", options=_paged(1 if summaries else ROWS_PER_PAGE)))
 
     @classmethod
     def open(cls, spark: SparkSession, *paths: str) -> Self:
@@ -140,9 +163,14 @@ class SortedTable:
         totals = (F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in ("n_rows", "n_bytes"))
         return self.index.agg(F.expr("count_if(page = 0) AS n_files"), *totals).first()
 
+    def pages_near(self, cover: Cover) -> DataFrame:
+        """The rows of the index that a cover reaches, and perhaps some between them. Other summaries aren't read."""
+        ranges = cover.ranges(_RANGES_PER_SCAN)
+        return self.index.where(_reaches(ranges, "first", "last") if ranges else "false")
+
     def within(self, cover: Cover) -> Excerpt:
         """Read the pages that a cover reaches, and no other file or page."""
-        ranges = cover.ranges()
+        ranges = cover.ranges(_MAX_RANGES)
         runs = self._runs(ranges) if ranges else []
         stretches: list[tuple[KeyRange, set[str]]] = []
         for run in sorted(runs, key=lambda run: run.first_range):
@@ -161,7 +189,7 @@ class SortedTable:
         )
 
     def _scan(self, ranges: Sequence[KeyRange], files: Sequence[set[str]]) -> DataFrame:
-        return self.rows.where(F.col("_metadata.file_name").isin(sorted(set().union(*files)))).where(_in_ranges(ranges))
+        return self.rows.where(F.col("_metadata.file_name").isin(sorted(set().union(*files)))).where(_reaches(ranges))
 
     def _runs(self, ranges: Sequence[KeyRange]) -> list[Row]:
         """The runs of neighbouring pages that some ranges reach: per table, one for each range and file at most."""

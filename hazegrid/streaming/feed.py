@@ -10,21 +10,18 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from hazegrid.operators import archive_audit, exposure, monthly, readings, station_months
+from hazegrid.operators import archive_audit, exposure, monthly, station_months
 from hazegrid.session import side_session
 from hazegrid.settings import DEFAULTS, Settings
 from hazegrid.sources.headers import READING_LAYOUT, standardise
 from hazegrid.storage import read_or_empty, replace_partitions, save, snapshot, temporary_snapshots
-from hazegrid.streaming.history import Batch, History, on_shelves, shelf_of
+from hazegrid.streaming.history import on_shelves, shelf_of
 from hazegrid.streaming.monthly_store import MonthlyMeansStore
+from hazegrid.streaming.validation import ValidatedStore
 
 FEED_SCHEMA = """row_id BIGINT, location_id STRING, city STRING, latitude STRING, longitude STRING, parameter STRING,
                  value STRING, unit STRING, date STRING, received_at TIMESTAMP_LTZ"""
 
-_VALIDATED = """row_id BIGINT, location_id STRING, city STRING, latitude DOUBLE, longitude DOUBLE, parameter STRING,
-                value DOUBLE, unit STRING, date TIMESTAMP_LTZ, source STRING, _flag_missing_core BOOLEAN,
-                _flag_out_of_bbox BOOLEAN, _flag_out_of_range BOOLEAN, _flag_duplicate BOOLEAN"""
-_FIRST_KEYS = "row_id BIGINT, location_id STRING, date TIMESTAMP_LTZ, parameter STRING"
 _DAILY_QUALITY = """day DATE, n_rows BIGINT, n_pm25 BIGINT, n_missing_core BIGINT, n_out_of_bbox BIGINT,
                     n_out_of_range BIGINT, n_late BIGINT"""
 _GAPS = "city_id BIGINT, month DATE, exposure_pm25 DOUBLE, n_stations BIGINT, network_pm25 DOUBLE, gap DOUBLE"
@@ -56,21 +53,13 @@ def start_validation(
     feed: DataFrame, store_dir: str, settings: Settings = DEFAULTS, trigger: Trigger = None
 ) -> StreamingQuery:
     """Append every PM2.5 reading with its four flags; repeats are flagged however late they come."""
-    history = History(feed.sparkSession, f"{store_dir}/history", _FIRST_KEYS)
-
-    def append(raw: DataFrame, number: int) -> None:
-        batch = Batch.of(readings.parse(raw, settings))
-        validated = readings.validate(batch.rows, settings, earlier=batch.repeated_in(history.read()))
-        flagged = validated.select("row_id", *readings.COLUMNS, *readings.FLAGS, "month")
-        stored = save(flagged, f"{store_dir}/readings/batch={number}")
-        history.append(stored.where("NOT _flag_duplicate").withColumn("shelf", shelf_of("month")))
-
-    return _start(feed, store_dir, append, trigger)
+    store = ValidatedStore(feed.sparkSession, store_dir, settings)
+    return _start(feed, store_dir, lambda raw, batch: store.apply(batch, raw), trigger)
 
 
 def read_validated(spark: SparkSession, store_dir: str) -> DataFrame:
     """Every PM2.5 reading that has arrived so far, with its flags."""
-    return read_or_empty(spark, f"{store_dir}/readings", _VALIDATED)
+    return ValidatedStore(spark, store_dir).read()
 
 
 def start_monthly_means(

@@ -1,24 +1,27 @@
-"""The memory of earlier measurements that streams and monthly loads compare new rows with.
+"""The memory of earlier batches that streams and monthly loads compare new rows with.
 
 A repeat may come any time later, so no watermark could ever expire that memory. It is therefore kept in Parquet and not
-in the state store. A batch scans only its own months of it, and shuffles only the rows that it repeats.
+in the state store, sorted by day and by the hash of a row's key, with a Bloom filter for every page. A batch reads the
+filters of its own days, and then only the pages that may hold one of its keys: its cost follows the batch.
 """
 
-from dataclasses import dataclass
-from functools import reduce
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from hazegrid.functions.calendar import utc_month
+from hazegrid.functions import bloom
+from hazegrid.functions.calendar import utc_day, utc_month
 from hazegrid.operators.readings import MEASUREMENT_KEY
-from hazegrid.storage import Bookmark, empty_table, read_or_empty, save, snapshot
+from hazegrid.sorted_store import Cover, Excerpt, SortedTable, join_pages
+from hazegrid.storage import Bookmark, empty_table, snapshot
 
 _SHELVES = 60
 _MERGED_AT = 8
-_ROWS_PER_FILE = 5_000_000
-_MAX_BROADCAST_KEYS = 4_000_000  # as 64-bit hashes, some 150 MB
+_HASH_BITS = 40
+_NO_DAY = -(1 << 22)  # before the year 1
 
 
 def shelf_of(month: Column | str) -> Column:
@@ -33,61 +36,89 @@ def on_shelves(shelves: int) -> Column:
 
 @dataclass(frozen=True)
 class Batch:
-    """Parsed readings with their `month` and `shelf`, stored once, with their number and a bit for each shelf."""
+    """Parsed readings with their `month` and `shelf`, stored once, with a bit for each shelf."""
 
     rows: DataFrame
-    n_rows: int
     shelves: int
 
     @classmethod
     def of(cls, parsed: DataFrame) -> Self:
         seen = Observation()
         dated = parsed.withColumn("month", utc_month("date")).withColumn("shelf", shelf_of("month"))
-        totals = F.expr("count(*) AS n_rows"), F.expr("coalesce(bit_or(shiftleft(1L, shelf)), 0) AS shelves")
-        return cls(snapshot(dated.observe(seen, *totals), "batch"), **seen.get)
-
-    def repeated_in(self, history: DataFrame) -> DataFrame:
-        """The rows of `history` that have the measurement key of a row here, and very rarely another."""
-        keys = self.rows.select(F.xxhash64(*MEASUREMENT_KEY).alias("key_hash"))
-        keys = F.broadcast(keys) if self.n_rows <= _MAX_BROADCAST_KEYS else keys.distinct()
-        hashed = history.where(on_shelves(self.shelves)).withColumn("key_hash", F.xxhash64(*MEASUREMENT_KEY))
-        return hashed.join(keys, "key_hash", "left_semi").drop("key_hash")
+        shelves = F.expr("coalesce(bit_or(shiftleft(1L, shelf)), 0) AS shelves")
+        return cls(snapshot(dated.observe(seen, shelves), "batch"), **seen.get)
 
 
 class History:
-    """A table below `folder` that grows batch by batch and stays compact.
+    """A table below `folder` that grows batch by batch, stays compact, and is searched by its `key`.
 
-    Every eighth part of a size is merged with the seven before it, so the octal digits of the number of batches say
-    which parts make up the table. An append only overwrites a part that is no longer among them, and counts once the
-    bookmark has moved: a stop before that leaves the table as it was.
+    The key includes the time `date` or the `month`. Every eighth part of a size is merged with the seven before it,
+    through `compact` if that is given, so the octal digits of the number of batches say which parts make up the table.
+    A new part only overwrites one that is no longer among them, and counts once the `bookmark` has moved: a stop before
+    that leaves the table as it was. Tables that share a bookmark therefore change together.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, columns: str) -> None:
-        self.spark, self.folder, self.columns = spark, folder, f"{columns}, shelf INT"
-        self._bookmark = Bookmark(spark, folder)
-
-    def _parts(self, n_batches: int, level: int) -> list[DataFrame]:
-        count = n_batches // _MERGED_AT**level % _MERGED_AT
-        return [read_or_empty(self.spark, f"{self.folder}/part-{level}-{n}", self.columns) for n in range(count)]
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        columns: str,
+        key: Sequence[str] = MEASUREMENT_KEY,
+        bookmark: Bookmark | None = None,
+        compact: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> None:
+        self.spark, self.folder, self._key, self._compact = spark, folder, key, compact
+        self._empty, self._bookmark = empty_table(spark, columns), bookmark or Bookmark(spark, folder)
+
+    @property
+    def n_batches(self) -> int:
+        return self._bookmark.read("n_batches", 0)
+
+    def _place(self) -> Column:
+        day = F.coalesce(F.unix_date("month" if "month" in self._key else utc_day("date")), F.lit(_NO_DAY))
+        key_hash = F.xxhash64(*self._key).bitwiseAND((1 << _HASH_BITS) - 1)
+        return F.shiftleft(day.cast("long"), _HASH_BITS).bitwiseOR(key_hash).alias("place")
+
+    def _parts(self, n_batches: int, level: int) -> list[str]:
+        return [f"{self.folder}/part-{level}-{n}" for n in range(n_batches // _MERGED_AT**level % _MERGED_AT)]
+
+    def _stored(self) -> SortedTable | None:
+        n_batches = self.n_batches
+        parts = [part for level in range(n_batches.bit_length()) for part in self._parts(n_batches, level)]
+        return SortedTable.open(self.spark, *parts) if parts else None
 
     def read(self) -> DataFrame:
-        n_batches = self._bookmark.read("n_batches", 0)
-        parts = (part for level in range(n_batches.bit_length()) for part in self._parts(n_batches, level))
-        return reduce(DataFrame.union, parts, empty_table(self.spark, self.columns))
-
-    def begin(self, shelves: int) -> int:
-        """Note the shelves that a batch is about to change elsewhere, and return those of batches that never ended."""
-        unfinished = self._bookmark.read("unfinished", 0)
-        self._bookmark.write(n_batches=self._bookmark.read("n_batches", 0), unfinished=unfinished | shelves)
-        return unfinished
+        stored = self._stored()
+        return stored.rows.drop("place") if stored else self._empty
+
+    def matching(self, rows: DataFrame) -> Excerpt:
+        """The stored rows that have the key of one of `rows`, and very rarely another, and what is read for them."""
+        if not (stored := self._stored()):
+            return Excerpt(self._empty, n_files=0, n_rows=0, n_bytes=0)
+        keys = rows.select(self._place())
+        probes = join_pages(keys, stored.pages_near(Cover.of(keys, least_shift=_HASH_BITS)))
+        suspects = snapshot(probes.where(bloom.might_contain("filter", "place")).select("place", "file"), "suspects")
+        in_their_files = replace(stored, index=stored.index.join(suspects.select("file").distinct(), "file"))
+        excerpt = in_their_files.within(Cover.of(suspects))
+        return replace(excerpt, rows=excerpt.rows.join(suspects, "place", "left_semi").drop("place"))
+
+    def prepare(self, rows: DataFrame) -> None:
+        """Write the part of the next batch. It counts only after `commit`."""
+        n_batches, level, merged = self.n_batches, 0, []
+        while len(parts := self._parts(n_batches, level)) == _MERGED_AT - 1:
+            merged, level = merged + parts, level + 1
+        rows = rows.select(self._empty.columns).to(self._empty.schema)
+        if merged:
+            rows = rows.union(self.spark.read.schema(self._empty.schema).parquet(*merged))
+            rows = self._compact(rows) if self._compact else rows
+        filters = [bloom.filter_of("place").alias("filter")]
+        placed = rows.select(*self._empty.columns, self._place())
+        SortedTable.write(placed, f"{self.folder}/part-{level}-{len(parts)}", bloom.CAPACITY, filters)
+
+    def commit(self) -> None:
+        self._bookmark.write(n_batches=self.n_batches + 1)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows, and thereby end the batch."""
-        n_batches, level = self._bookmark.read("n_batches", 0), 0
-        rows = rows.select(empty_table(self.spark, self.columns).columns)
-        while len(parts := self._parts(n_batches, level)) == _MERGED_AT - 1:
-            rows, level = reduce(DataFrame.union, parts, rows), level + 1
-        if level:
-            rows = rows.coalesce(1 + rows.count() // _ROWS_PER_FILE)
-        save(rows, f"{self.folder}/part-{level}-{len(parts)}", ["shelf"])
-        self._bookmark.write(n_batches=n_batches + 1)
+        self.prepare(rows)
+        self.commit()

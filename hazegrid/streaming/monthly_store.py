@@ -1,5 +1,7 @@
 """Stored monthly means that take in one load of readings at a time, however late its rows are."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,16 +9,15 @@ from hazegrid.functions.calendar import day_bits, utc_day
 from hazegrid.functions.flags import any_flag
 from hazegrid.operators import monthly, readings
 from hazegrid.operators.readings import MEASUREMENT_KEY
+from hazegrid.session import run_together
 from hazegrid.settings import DEFAULTS, Settings
-from hazegrid.storage import read_or_empty, replace_partitions, snapshot, temporary_snapshots
+from hazegrid.storage import Bookmark, snapshot, temporary_snapshots
 from hazegrid.streaming.history import Batch, History, on_shelves
 
 _FIRSTS = """location_id STRING, date TIMESTAMP_LTZ, parameter STRING, month DATE, row_id BIGINT, load BIGINT,
-             latitude DOUBLE, longitude DOUBLE, value DOUBLE"""
-_MEANS = """location_id STRING, month DATE, mean_pm25 DOUBLE, days_reported INT, latitude DOUBLE, longitude DOUBLE,
-            n_readings BIGINT, first_load BIGINT, last_load BIGINT, n_loads BIGINT,
-            days_in_month INT, completeness DOUBLE, reliable BOOLEAN,
-            total DOUBLE, days INT, first_row_id BIGINT, shelf INT"""
+             latitude DOUBLE, longitude DOUBLE, value DOUBLE, shelf INT"""
+_SUMS = """location_id STRING, month DATE, shelf INT, version BIGINT, total DOUBLE, n_readings BIGINT, days INT,
+           first_row_id BIGINT, latitude DOUBLE, longitude DOUBLE, first_load BIGINT, last_load BIGINT, n_loads BIGINT"""
 _KEY = [*monthly.KEY, "shelf"]
 
 # How the running sums of two sets of readings, from different loads, add up.
@@ -52,54 +53,62 @@ def _running_sums(firsts: DataFrame) -> DataFrame:
     )
 
 
+def _latest(versions: DataFrame) -> DataFrame:
+    return versions.groupBy(*_KEY).agg(*(F.max_by(name, "version").alias(name) for name in ("version", *_COMBINED)))
+
+
 class MonthlyMeansStore:
-    """Two Parquet tables below `folder`.
+    """Two tables below `folder` that change together, and of which a load reads and writes only what it touches.
 
     `history` keeps the first delivery of every measurement, with a null `value` if that is flagged, and sets no limit
-    on lateness. `means` has one row per location and month, with the running sums that a load's new measurements are
-    added to. A row without `n_readings` is what remains of a month whose readings were all overtaken.
+    on lateness. `means` has the running sums of each location and month. A load adds a new version of those that it
+    changes, and older versions go when parts are merged. Sums without `n_readings` are what remains of a month whose
+    readings were all overtaken.
     """
 
     def __init__(self, spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> None:
-        self.spark, self.settings = spark, settings
-        self._history, self._means = History(spark, f"{folder}/history", _FIRSTS), f"{folder}/means"
+        self.spark, self.settings, progress = spark, settings, Bookmark(spark, f"{folder}/loads")
+        self._history = History(spark, f"{folder}/history", _FIRSTS, MEASUREMENT_KEY, progress)
+        self._sums = History(spark, f"{folder}/means", _SUMS, monthly.KEY, progress, _latest)
 
     def read(self) -> DataFrame:
-        return read_or_empty(self.spark, self._means, _MEANS).where("n_readings > 0")
+        """One row per location and month."""
+        sums = _latest(self._sums.read()).where("n_readings > 0").drop("version")
+        means = sums.selectExpr("*", "total / n_readings AS mean_pm25", "bit_count(days) AS days_reported")
+        return monthly.with_reliability(means, self.settings.min_completeness)
 
     def apply(self, load: int, raw: DataFrame) -> int:
         """Merge a numbered load of standardised archive rows, and return the shelves that it touched, as bits.
 
-        A load that is applied again has only repeats, and changes nothing. If the one before stopped halfway, its
-        months are first rebuilt from the history, which it never reached.
+        A load that is applied again has only repeats, and changes nothing. One that stops halfway leaves no trace.
         """
         parsed = readings.parse(raw.where("location_id IS NOT NULL"), self.settings)
         checked = readings.check_rows(parsed, self.settings)
         value = F.when(~any_flag(checked.columns), F.col("value")).alias("value")
+        tables = self._history, self._sums
         with temporary_snapshots(self.spark):
             batch = Batch.of(checked.select("row_id", *MEASUREMENT_KEY, "latitude", "longitude", value))
-            history = self._history.read()
-            firsts = snapshot(self._new_firsts(batch, history, load), "first-deliveries")
-
-            unfinished = self._history.begin(batch.shelves)
-            shelves = batch.shelves | unfinished
-            stored = read_or_empty(self.spark, self._means, _MEANS).where(on_shelves(shelves)).select(*_KEY, *_COMBINED)
-            if unfinished:
-                rebuilt = _running_sums(_earliest(history.where(on_shelves(shelves))))
-                stored = rebuilt.unionByName(stored.select(_KEY), allowMissingColumns=True)
-            self._replace(self._parts(stored, firsts, history.where(on_shelves(shelves)), load))
-            self._history.append(firsts)
-        return shelves
-
-    def _new_firsts(self, batch: Batch, history: DataFrame, load: int) -> DataFrame:
+            known, stored = run_together(self.spark, *(partial(table.matching, batch.rows) for table in tables))
+            firsts = snapshot(self._new_firsts(batch, known.rows, load), "first-deliveries")
+
+            def prepare_sums() -> None:
+                parts = self._parts(_latest(stored.rows).drop("version"), firsts, batch.shelves, load)
+                sums = parts.groupBy(*_KEY).agg(*(F.expr(f"{rule} AS {name}") for name, rule in _COMBINED.items()))
+                self._sums.prepare(sums.withColumn("version", F.lit(self._sums.n_batches)))
+
+            run_together(self.spark, prepare_sums, partial(self._history.prepare, firsts))
+            self._history.commit()
+        return batch.shelves
+
+    def _new_firsts(self, batch: Batch, known: DataFrame, load: int) -> DataFrame:
         """The load's rows that are the first of their measurement: new ones, and those that overtake a known one."""
         arrived = batch.rows.where("month IS NOT NULL").withColumn("load", F.lit(load).cast("bigint"))
-        known = batch.repeated_in(history).withColumn("known_row_id", F.col("row_id"))
+        known = known.withColumn("known_row_id", F.col("row_id"))
         deliveries = arrived.unionByName(known, allowMissingColumns=True)
         earliest = _earliest(deliveries, F.min("known_row_id").alias("known_row_id"))
         return earliest.where("row_id IS DISTINCT FROM known_row_id")
 
-    def _parts(self, stored: DataFrame, firsts: DataFrame, history: DataFrame, load: int) -> DataFrame:
+    def _parts(self, stored: DataFrame, firsts: DataFrame, shelves: int, load: int) -> DataFrame:
         """Running sums that add up to the new means.
 
         Sums can't give back an overtaken reading, or tell whether they already count a load that comes out of turn.
@@ -111,11 +120,7 @@ class MonthlyMeansStore:
         added = stored.unionByName(_running_sums(firsts))
         if revised.isEmpty():
             return added
+        history = self._history.read().where(on_shelves(shelves))
         deliveries = history.unionByName(firsts, allowMissingColumns=True).join(revised, _KEY, "left_semi")
         anew = _running_sums(_earliest(deliveries)).unionByName(revised, allowMissingColumns=True)
         return added.join(revised, _KEY, "left_anti").unionByName(anew)
-
-    def _replace(self, parts: DataFrame) -> None:
-        sums = parts.groupBy(*_KEY).agg(*(F.expr(f"{rule} AS {name}") for name, rule in _COMBINED.items()))
-        means = sums.selectExpr("*", "try_divide(total, n_readings) AS mean_pm25", "bit_count(days) AS days_reported")
-        replace_partitions(monthly.with_reliability(means, self.settings.min_completeness), self._means, "shelf")

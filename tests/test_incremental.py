@@ -8,14 +8,16 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from hazegrid.functions import bloom
 from hazegrid.plans import feeds, ground, incremental, ingestion, sql
 from hazegrid.plans.study import Study
 from hazegrid.sources import tables
-from hazegrid.streaming import feed, monthly_store
-from hazegrid.streaming.history import Batch, History
+from hazegrid.streaming import feed, validation
+from hazegrid.streaming.history import History
 from hazegrid.streaming.monthly_store import MonthlyMeansStore
 from tests import awkward_tables
 from tests.comparison import assert_same_rows, run_sql
+from tests.reading_meter import metered
 
 JANUARY_SHELF = (2024 * 12 + 1) % 60
 
@@ -52,15 +54,18 @@ def run_until_stopped(spark, start, feed_dir: str, store_dir) -> None:
 
 
 def test_validation_survives_a_stop(spark, awkward_dir, feed_dir, tmp_path, monkeypatch):
-    stop_after_second_call(monkeypatch, feed, "save")
+    stop_after_second_call(monkeypatch, validation, "save")
     run_until_stopped(spark, feed.start_validation, feed_dir, tmp_path)
     result = feeds.stream_validate_readings(spark, feed_dir, str(tmp_path))
     assert len(list(tmp_path.glob("readings/batch=*"))) == 3
     assert_same_rows(result.toArrow(), run_sql(sql.statement("validate_readings"), awkward_dir))
 
 
-def test_monthly_means_survive_a_stop(spark, awkward_dir, feed_dir, tmp_path, monkeypatch):
-    stop_after_second_call(monkeypatch, monthly_store, "replace_partitions")
+@pytest.mark.parametrize(
+    ("owner", "step"), [(MonthlyMeansStore, "_parts"), (History, "commit")], ids=["between its tables", "after both"]
+)
+def test_monthly_means_survive_a_stop(spark, awkward_dir, feed_dir, tmp_path, monkeypatch, owner, step):
+    stop_after_second_call(monkeypatch, owner, step)
     run_until_stopped(spark, feed.start_monthly_means, feed_dir, tmp_path)
     result = feeds.stream_monthly_station_means(spark, feed_dir, str(tmp_path))
     assert_same_rows(result.toArrow(), run_sql(sql.statement("monthly_station_means"), awkward_dir))
@@ -86,12 +91,13 @@ def test_a_later_load_can_bring_the_first_delivery(spark, awkward_dir, tmp_path)
     store, archive = MonthlyMeansStore(spark, str(tmp_path)), tables.read_readings(spark, awkward_dir)
     overtaken = "value = '5000'"
     store.apply(1, archive.where(f"({overtaken}) IS NOT TRUE"))
-    before, january = set(store.read().collect()), sorted(tmp_path.glob(f"means/shelf={JANUARY_SHELF}/*"))
+    before, first_files = set(store.read().collect()), sorted(tmp_path.glob("means/part-0-0/*"))
 
     assert store.apply(2, archive.where(overtaken)) == 1 << JANUARY_SHELF + 1
     [revised] = set(store.read().collect()) - before
     assert revised.location_id == "ODD"
-    assert sorted(tmp_path.glob(f"means/shelf={JANUARY_SHELF}/*")) == january != []
+    assert sorted(tmp_path.glob("means/part-0-0/*")) == first_files != []
+    assert pq.read_table(tmp_path / "means/part-0-1").num_rows == 1
 
     store.apply(2, archive.where(overtaken))
     expected = run_sql(sql.statement("monthly_station_means"), awkward_dir)
@@ -149,20 +155,50 @@ def test_dates_beyond_the_calendar_stop_nothing(spark, tmp_path):
     assert feed.read_network_gap(spark, str(tmp_path / "gap")).select("n_stations", "gap").collect() == [(1, 30)]
 
 
-def test_a_batch_meets_only_its_repeats_in_a_history_that_stays_compact(spark, tmp_path, capsys):
+def test_a_bloom_filter_passes_all_its_keys_and_few_others(spark):
+    [words] = spark.range(bloom.CAPACITY).agg(bloom.filter_of("id")).first()
+    probes = spark.createDataFrame([(words,)], "words ARRAY<BIGINT>").selectExpr("*", "explode(sequence(0L, 400000)) id")
+    passed = [key for (key,) in probes.where(bloom.might_contain("words", "id")).select("id").collect()]
+    assert passed[: bloom.CAPACITY] == list(range(bloom.CAPACITY)) and len(passed) < bloom.CAPACITY + 80
+
+
+def test_thirty_equal_batches_read_about_as_much_of_a_history_that_stays_compact(spark, tmp_path, capsys):
     history = History(spark, str(tmp_path), "location_id STRING, date TIMESTAMP_LTZ, parameter STRING")
-    key = "string(id) AS location_id", "TIMESTAMP '2024-01-15' AS date", "'pm25' AS parameter"
-    for first in range(0, 3000, 100):
-        history.append(spark.range(first, first + 100, 1, 1).selectExpr(*key, f"{JANUARY_SHELF} AS shelf"))
-    assert sorted(int(row.location_id) for row in history.read().collect()) == list(range(3000))
-    assert len(history.read().inputFiles()) == 3 + 6 and len(list(tmp_path.glob("part-*"))) == 3 + 7
-
-    repeats = Batch.of(spark.range(2990, 3100).selectExpr(*key)).repeated_in(history.read())
-    assert repeats.count() == 10
-    repeats.explain()
+
+    def measured(locations: range, day: int):
+        return spark.range(locations.start, locations.stop, 1, 1).selectExpr(
+            "string(id) AS location_id", f"timestamp_seconds({19_700 + day} * 86400L) AS date", "'pm25' AS parameter"
+        )
+
+    bytes_read = {}
+    for day in range(30):
+        if day in (6, 14, 22, 29):
+            late = measured(range(9000, 9040), day - 2).union(measured(range(9000, 9040), day // 2))
+            batch = measured(range(8192), day).union(late).union(measured(range(10), day // 3))
+            with metered(spark) as used:
+                repeats = history.matching(batch)
+                assert sorted(repeats.rows.collect()) == sorted(measured(range(10), day // 3).collect())
+            assert repeats.n_rows == 8192  # the days of the late rows are ruled out by their filters
+            bytes_read[day] = used["read"]
+        history.append(measured(range(8192), day))
+
+    assert max(bytes_read.values()) < 1.5 * bytes_read[6]
+    assert history.read().distinct().count() == history.read().count() == 30 * 8192
+    assert len({path.rsplit("/", 1)[0] for path in history.read().inputFiles()}) == 3 + 6
+    assert len(list(tmp_path.glob("part-*"))) == 3 + 7
+    repeats.rows.explain()
     assert "Exchange hashpartitioning" not in capsys.readouterr().out
 
 
+def test_validating_in_loads_carries_on_after_a_stop_and_flags_like_one_run(spark, awkward_dir, tmp_path, monkeypatch):
+    stop_after_second_call(monkeypatch, History, "prepare")
+    with pytest.raises(RuntimeError, match="stopped for the test"):
+        incremental.validate_in_loads(spark, awkward_dir, str(tmp_path), n_loads=3)
+    flagged = incremental.validate_in_loads(spark, awkward_dir, str(tmp_path), n_loads=3)
+    assert_same_rows(flagged.toArrow(), run_sql(sql.statement("validate_readings"), awkward_dir))
+    assert pq.read_table(tmp_path / "history_reads").num_rows == 3
+
+
 @pytest.mark.parametrize("first", [0, 1])
 def test_the_cube_follows_a_table_that_gains_a_city_and_grows_wider(spark, tmp_path, first):
     months, made = awkward_tables.MONTHS[:2], awkward_tables.Builder()

@@ -66,7 +66,7 @@ def test_more_places_than_a_cover_holds_make_it_coarser_and_lose_none(spark, num
     wanted = spark.range(3000).selectExpr("id % 1000 + array(-90000, -85000, 70000)[int(id div 1000)] AS place")
     cover = Cover.of(wanted)
     excerpt = numbers.within(cover)
-    assert cover.shift == 8 and len(cover.ranges()) == 2 and excerpt.n_rows < 3000
+    assert cover.shift == 8 and len(cover.ranges(9)) == 3 and len(cover.ranges(2)) == 2 and excerpt.n_rows < 3000
     assert excerpt.rows.join(wanted, "place").count() == 900
 
 
