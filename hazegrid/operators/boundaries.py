@@ -14,6 +14,7 @@ from hazegrid.functions.formulas import with_formulas
 from hazegrid.operators.salting import join_spread
 
 FEATURE_KEY = ["city_id", "feature_id"]
+EDGE = ["x1", "y1", "x2", "y2"]
 
 STRICT_JSON = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'unparsed')"
@@ -71,6 +72,34 @@ def vertices(features: DataFrame) -> DataFrame:
     return projection.to_degrees(exploded, "vertex[0]", "vertex[1]", "source_epsg").drop("vertex")
 
 
+def edges(points: DataFrame, x: str = "lon", y: str = "lat") -> DataFrame:
+    """From `vertices`, the `EDGE`s of each `polygon`, a struct of its feature and number. Ring direction is dropped."""
+    in_ring = "OVER (PARTITION BY city_id, feature_id, polygon_idx, ring_idx ORDER BY vertex_idx)"
+    ends = points.selectExpr("*", f"{x} AS x1", f"{y} AS y1").selectExpr(
+        "city_id", "struct(feature_id, polygon_idx) AS polygon", "x1", "y1",
+        f"lead(x1) {in_ring} AS x2", f"lead(y1) {in_ring} AS y2",
+    )
+    return from_smaller_end(ends)
+
+
+def from_smaller_end(segments: DataFrame) -> DataFrame:
+    """Let every edge run eastward, or else northward, so that equal edges have equal rows. Mere points go."""
+    return reversed_where(segments.where("x1 != x2 OR y1 != y2"), "x1 > x2 OR x1 = x2 AND y1 > y2")
+
+
+def reversed_where(segments: DataFrame, condition: str) -> DataFrame:
+    return segments.withColumns({
+        own: F.expr(f"if({condition}, {other}, {own})") for own, other in zip(EDGE, [*EDGE[2:], *EDGE[:2]])
+    })
+
+
+def distinct_shapes(features: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """Of features with the same geometry, the one with the smallest `feature_id`, and their number `n_copies`."""
+    first = F.min_by(F.struct(*features.columns), "feature_id").alias("first")
+    geometry = F.expr("sha2(to_json(struct(source_epsg, polygons)), 256)")
+    return features.groupBy(*within, geometry).agg(first, F.count("*").alias("n_copies")).select("first.*", "n_copies")
+
+
 def project(points: DataFrame, zones: DataFrame) -> DataFrame:
     """Give vertices their `x` and `y` in the city's zone. `zones` has one row per city with its `epsg`."""
     zoned = join_spread(points, zones, ["city_id"], "feature_id, vertex_idx", "left")
@@ -111,7 +140,7 @@ def dissolve(parsed: DataFrame) -> DataFrame:
     """One row per city with a usable feature: its feature counts, its envelope and a GeoJSON `outline`.
 
     The outline lists every distinct polygon once and so covers exactly what the wards cover; inner borders stay. It is
-    for export only: the alignment jobs never gather a city's polygons in one row.
+    for export only: the alignment jobs never gather a city's polygons in one row. `outlines` gives the true union.
     """
     polygons = _polygons_in_degrees(usable(parsed).select(*FEATURE_KEY, "source_epsg", "polygons")).selectExpr(
         "city_id",

@@ -3,13 +3,14 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from hazegrid.operators import boundaries, grids, masks
+from hazegrid.operators import boundaries, grids, masks, outlines, wards
 from hazegrid.plans.inputs import RawInputs
 from hazegrid.plans.study import Study
 from hazegrid.session import run_together
 from hazegrid.settings import DEFAULTS, Settings
-from hazegrid.storage import checkpoint, new_folder, save
+from hazegrid.storage import checkpoint, new_folder, save, snapshot, temporary_snapshots
 
 log = logging.getLogger(__name__)
 
@@ -30,6 +31,30 @@ def dissolve_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
     return boundaries.dissolve(checkpoint(RawInputs(spark, data_dir).boundaries))
 
 
+def trace_city_outlines(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, report_dir: str | None = None
+) -> DataFrame:
+    """Write each city's true outline, without inner borders or overlaps, as ordered rings for maps and clipping.
+
+    Cities that have none are listed in `report_dir/cities_without_outline`, with the reason.
+    """
+    output_dir, report_dir = output_dir or new_folder(spark, "output"), report_dir or new_folder(spark, "reports")
+    with temporary_snapshots(spark):
+        parsed = snapshot(RawInputs(spark, data_dir).boundaries, "features")
+        rings = save(outlines.trace(boundaries.usable(parsed)), f"{output_dir}/outlines")
+        reason = F.expr("if(bool_or(rejection IS NULL), 'its wards enclose no area', 'no usable boundary') AS reason")
+        lacking = parsed.groupBy("city_id").agg(reason).join(rings.select("city_id").distinct(), "city_id", "left_anti")
+        save(lacking, f"{report_dir}/cities_without_outline")
+    return rings
+
+
+def assign_readings_to_wards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every PM2.5 reading with the ward whose polygon holds its own position, so that moving sensors count too."""
+    inputs = RawInputs(spark, data_dir)
+    placed = wards.with_ward(inputs.parsed_readings, boundaries.usable(inputs.boundaries))
+    return placed.select("row_id", "location_id", "n_features", "feature_id", "city_id", "ward_name")
+
+
 def common_grids(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each city's UTM zone and the grid, at `settings.resolution_m`, that all its layers share."""
     return Study.from_tables(spark, data_dir, settings).common_grids.drop("cell_size")
