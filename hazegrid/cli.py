@@ -70,7 +70,8 @@ def _add_argument(parser: argparse.ArgumentParser, parameter: inspect.Parameter)
         kind = (typing.get_args(parameter.annotation) or [parameter.annotation])[0]
         convert = datetime.date.fromisoformat if kind is datetime.date else kind
         if parameter.default is parameter.empty:
-            parser.add_argument(parameter.name, type=convert)
+            several = typing.get_origin(parameter.annotation) is list
+            parser.add_argument(parameter.name, type=convert, nargs="+" if several else None)
         else:
             parser.add_argument(_option(parameter.name), type=convert, default=parameter.default)
 

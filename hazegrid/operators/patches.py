@@ -155,10 +155,12 @@ def source_position(points: DataFrame, source: str, in_degrees: bool) -> tuple[D
     """Expressions for where target points lie in the raster described by the struct `source`, in its cells."""
     x, y = "lon", "lat"
     if not in_degrees:
-        same = f"{source}.epsg = epsg"
+        # Conversion to WGS84 passes coordinates on untouched. The systems get columns of their own, because Spark 4.1
+        # may prune a struct too early if a generator reads it.
+        zoned = points.selectExpr("*", f"{source}.epsg = epsg AS _same", f"if(_same, {WGS84}, {source}.epsg) AS _to")
         x, y = "source_x", "source_y"
-        epsg = f"if({same}, {WGS84}, {source}.epsg)"  # conversion to WGS84 passes coordinates on untouched
-        points = projection.from_degrees(points, f"if({same}, x, lon)", f"if({same}, y, lat)", epsg, into=(x, y))
+        converted = projection.from_degrees(zoned, "if(_same, x, lon)", "if(_same, y, lat)", "_to", into=(x, y))
+        points = converted.drop("_same", "_to")
     return points, *cell_position(points, source, x, y)
 
 

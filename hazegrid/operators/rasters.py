@@ -162,11 +162,10 @@ def cell_position(table: DataFrame, source: str, x: str, y: str) -> tuple[str, s
     east, north = f"({x} - {source}.x0)", f"({y} - {source}.y0)"
     if not is_turned(table, source):
         return f"{east} / {source}.dx", f"{north} / {source}.dy"
-    determinant = f"{source}.dx * {source}.dy - {source}.x_per_row * {source}.y_per_col"
-    area = f"if({determinant} = 0D, NULL, {determinant})"  # with `nullif`, Spark 4.1 prunes the struct too early
+    area = f"{source}.dx * {source}.dy - {source}.x_per_row * {source}.y_per_col"
     return (
-        f"({east} * {source}.dy - {north} * {source}.x_per_row) / {area}",
-        f"({north} * {source}.dx - {east} * {source}.y_per_col) / {area}",
+        f"try_divide({east} * {source}.dy - {north} * {source}.x_per_row, {area})",
+        f"try_divide({north} * {source}.dx - {east} * {source}.y_per_col, {area})",
     )
 
 

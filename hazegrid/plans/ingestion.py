@@ -10,12 +10,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from hazegrid.operators import cubes, quality, rasters, readings, reports, stations
+from hazegrid.functions.flags import has_column
+from hazegrid.operators import cubes, date_layouts, quality, rasters, readings, reports, stations
 from hazegrid.plans import stage_status
 from hazegrid.plans.inputs import RawInputs
 from hazegrid.session import once, run_together
 from hazegrid.settings import DEFAULTS, Range, Settings
-from hazegrid.sources import tabular
+from hazegrid.sources import files, tabular
+from hazegrid.sources.files import FILE_KEY
+from hazegrid.sources.headers import READING_LAYOUT, TableLayout
 from hazegrid.storage import new_folder, save, snapshot, temporary_snapshots
 
 log = logging.getLogger(__name__)
@@ -26,6 +29,7 @@ _TABLE_OF_SOURCE = {
     reports.SATELLITE_SOURCE: "satellite_cells",
     reports.POPULATION_SOURCE: "population_cells",
 }
+_NUMBERED_READINGS = TableLayout({**READING_LAYOUT.aliases, "record_id": ("row_id",)}, READING_LAYOUT.required)
 
 
 class ValidatedTables:
@@ -227,3 +231,36 @@ def ingest_csv_archive(
         parsed = readings.parse(records.withColumnRenamed("line", "row_id"), settings)
         stored = _store(readings.validate(parsed, settings), f"{interim_dir}/readings")
     return stored.select(F.col("row_id").alias("line"), *readings.COLUMNS, *readings.FLAGS)
+
+
+def ingest_dated_archives(
+    spark: SparkSession, paths: list[str], interim_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Validate and store CSV or JSON files, or folders of them, that each write their dates in a way of their own.
+
+    A file's dates are read by the one layout that reads most of them; see `date_layouts`. `interim_dir/date_layouts`
+    says for each file which that is, whether another reads as many, and how many dates stay unread. Repeats are judged
+    across files: by `row_id` if all files have one, and otherwise by the order of the paths, names and records.
+    """
+    named = spark.createDataFrame(pa.table({"position": range(len(paths)), "path": paths}))
+    with temporary_snapshots(spark):
+        listing = files.list_named(named.withColumn("package", F.col("position").cast("string")))
+        if absent := listing.where("path IS NULL").first():
+            raise FileNotFoundError(f"Cannot find the reading archive: nothing lies at {absent.uri}.")
+        listing = listing.where(F.col("path").rlike(r"(?i)^(?![._]|.*/[._]).*\.(csv|csv\.gz|json)\z")).where("size > 0")
+        archive = tabular.scan(listing, _NUMBERED_READINGS, keep_unknown=False, file_order=["position", "path"])
+        if broken := archive.files.where("error IS NOT NULL").first():
+            raise ValueError(f"{broken.path} at {paths[int(broken.package)]} is unreadable. {broken.error}")
+
+        layouts = snapshot(date_layouts.vote(archive.rows, FILE_KEY), "date-layouts")
+        report = listing.select(*FILE_KEY, "uri").join(layouts, FILE_KEY, "left").drop(*FILE_KEY)
+        report = report.fillna({"ambiguous": False, "n_records": 0, "n_unread": 0})
+        spelling = F.get(F.lit(list(date_layouts.LAYOUTS)), "layout")
+        save(report.withColumn("spelling", spelling), f"{interim_dir}/date_layouts")
+
+        records = archive.rows.join(layouts.select(*FILE_KEY, "layout", "ambiguous"), FILE_KEY)
+        if archive.files.where(~has_column("record_id")).isEmpty():
+            records = records.withColumn("row_id", F.col("record_id").cast("bigint"))
+        dated = records.withColumn("date", date_layouts.parse_by_layout()).drop(*FILE_KEY, "line", "record_id")
+        parsed = snapshot(readings.parse(dated, settings), "parsed-readings")
+        return _store(readings.validate(parsed, settings), f"{interim_dir}/readings")

@@ -141,7 +141,7 @@ def test_a_fine_checkerboard_comes_out_near_its_mean_and_equals_a_plain_convolut
 
 
 def test_a_turned_raster_reproduces_a_plane_and_has_the_footprint_of_the_boxed_corners(spark):
-    affine = turned(45, 110, WEST + 4000, NORTH - 21_000, shear=9)
+    affine = turned(45, 110, WEST + 9000, NORTH - 21_000, shear=9)
     x, y = position(affine, *(np.indices((500, 500))[::-1] + 0.5))
     source, grid = raster_of(spark, plane := 0.3 * (x - WEST) - 0.2 * (y - NORTH), affine), target(spark, 100, 90)
     cells = Tiles.over(grid).resample(source, "value").select("x", "y", "value").toPandas()
