@@ -1,14 +1,18 @@
 """Turning dialogues between any number of people into chat training text, with DataFrame functions only."""
 
 from dataclasses import dataclass
+from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazegrid.llm.columns import interleave, spans_between, whole_text
-from hazegrid.operators.salting import per_salt, salt_bit, salts
+from hazegrid.operators.ordering import number_within
 from hazegrid.storage import snapshot
 
+# What a name can't hold as it is: the escape sign, whatever ends a line, and the mark that breaks up markers.
+_ESCAPED_IN_NAMES = "%\n\r\x0b\x0c\x85\u2028\u2029\u200b"
+
 
 @dataclass(frozen=True)
 class ChatTemplate:
@@ -17,6 +21,7 @@ class ChatTemplate:
     opening: str = "<|im_start|>"
     closing: str = "<|im_end|>"
     assistant: str = "assistant"
+    user: str = "user"
     named_user: str = "user name="  # followed by the speaker's name
     system: str = "system"
 
@@ -26,23 +31,26 @@ class ChatTemplate:
             text = F.replace(text, F.lit(marker), F.lit(f"{marker[0]}\u200b{marker[1:]}"))
         return text
 
-
-def _with_part(turns: DataFrame, turns_per_part: int) -> DataFrame:
-    """Add the `part` that a turn is rendered in: its `block`, cut by turn and then by hash if ties overfill it."""
-    sizes = turns.groupBy("dialogue", "block").agg(F.ceil(F.count("*") / turns_per_part).alias("n_cuts"))
-    overfull = snapshot(sizes.where("n_cuts > 1"), "overfull-blocks")
-    cut = F.struct("turn", F.pmod(F.xxhash64("speaker", "text"), F.col("n_cuts")).alias("tie"))
-    part = F.struct("dialogue.conv_id", "block.number", F.when(F.isnotnull("n_cuts"), cut).alias("cut"))
-    return turns.join(overfull, ["dialogue", "block"], "left").withColumn("part", part)
+    def role_of_user(self, name: Column) -> Column:
+        """Names are escaped as in a URL, so that different ones stay different. A null name is the plain user."""
+        for character in _ESCAPED_IN_NAMES:
+            name = F.replace(name, F.lit(character), F.lit(quote(character)))
+        return F.coalesce(F.concat(F.lit(self.named_user), self.defused(name)), F.lit(self.user))
 
 
-def _perspectives(turns: DataFrame, system_speaker: str) -> DataFrame:
-    """Every `part` with each participant of its dialogue as the `perspective`. No text is shuffled for this."""
-    participants = turns.where(F.col("speaker") != system_speaker).selectExpr("dialogue", "speaker AS perspective")
-    parts = turns.select("dialogue", "part").distinct()
-    salted = per_salt(participants.distinct().join(parts.groupBy("dialogue").agg(salts("part")), "dialogue"))
-    pairs = parts.withColumn("salt", F.expr(salt_bit("part"))).join(salted, ["dialogue", "salt"])
-    return pairs.select("part", "perspective")
+def _in_parts(turns: DataFrame, is_system: Column, turns_per_part: int, context_turns: int) -> DataFrame:
+    """Deal the turns of long dialogues to parts by their rank, and repeat some as the `context` of later parts."""
+    counts = turns.groupBy("dialogue").count()
+    long = snapshot(counts.where(F.col("count") > turns_per_part), "long-dialogues")
+    if long.isEmpty():
+        return turns
+    distinct = turns.join(long, "dialogue", "left_semi").distinct()
+    ranked = number_within(distinct, ["dialogue"], ["unnumbered", "turn", "speaker", "text"])
+    position, own = F.col("position"), F.expr(f"position div {turns_per_part}")
+    reach = F.when(~(is_system & (position < context_turns)), position + context_turns)
+    last = F.floor(F.least(reach, F.col("group_size") - 1) / turns_per_part)
+    dealt = ranked.withColumn("part", F.explode(F.sequence(own, last))).withColumn("context", F.col("part") > own)
+    return turns.join(long, "dialogue", "left_anti").unionByName(dealt.select(turns.columns))
 
 
 def rotate_perspectives(
@@ -50,7 +58,8 @@ def rotate_perspectives(
     speaker: str = "role",
     system_speaker: str = "system",
     template: ChatTemplate = ChatTemplate(),
-    turns_per_part: int = 1024,
+    turns_per_part: int | None = None,
+    context_turns: int = 32,
 ) -> DataFrame:
     """Render each dialogue (`conv_id`, `turn`, `speaker`, `text`) once for every participant.
 
@@ -58,51 +67,57 @@ def rotate_perspectives(
     stays the system. `mask` lists the spans of `text` to train on, in code points with an exclusive end: what the
     participant said, with the closing marker.
 
-    A dialogue is one row per participant unless its turn numbers reach `turns_per_part` or it has more rows than
-    that. It then comes in several rows, so that no task holds it whole: join their texts by line breaks in the order
-    of `first_turn` and `tie`. Turns without a number come last, in rows of their own with a null `first_turn`.
+    A dialogue is one row per participant, however its turns are numbered. Set `turns_per_part` if one may be too long
+    for a row. A longer dialogue then comes as numbered `part`s, one row for each participant who speaks in it. A part
+    opens with the system's turns among the dialogue's first `context_turns`, and the `context_turns` before it. Those
+    are not trained on again.
 
-    Tied turns are ordered by speaker and text within a row, and exact repeats count once. A null text is empty. A
-    null speaker is the user `unknown` and has no perspective, so a dialogue of such and system turns alone gives no
-    row. Turns with a null `conv_id` form one dialogue.
+    Turns without a number come last, tied turns are ordered by speaker and text, and exact repeats count once. A null
+    text is empty. A null speaker is a user without a name and has no perspective, so a dialogue of such and system
+    turns alone gives no row. Turns with a null `conv_id` form one dialogue.
     """
-    if turns_per_part < 1:
-        raise ValueError("turns_per_part must be positive.")
-    # Keys are structs, because those are equal in joins even if their fields are null.
+    if context_turns < 0 or (turns_per_part is not None and turns_per_part < 1):
+        raise ValueError("turns_per_part must be positive, and context_turns not negative.")
     turns = conversations.select(
-        F.struct("conv_id").alias("dialogue"),
-        F.struct(F.expr(f"turn DIV {turns_per_part} AS number")).alias("block"),
+        F.struct("conv_id").alias("dialogue"),  # structs are equal in joins even if their fields are null
+        F.lit(0).cast("long").alias("part"),
+        F.isnull("turn").alias("unnumbered"),
         "turn",
         F.col(speaker).cast("string").alias("speaker"),
         whole_text().alias("text"),
+        F.lit(False).alias("context"),
+    )
+    if turns_per_part:
+        turns = _in_parts(turns, F.col("speaker").eqNullSafe(system_speaker), turns_per_part, context_turns)
+    in_order = F.sort_array(F.collect_set(F.struct("unnumbered", "turn", "speaker", "text", "context")))
+    new_turns = F.filter("turns", lambda turn: ~turn["context"] & (turn["speaker"] != system_speaker))
+    views = turns.groupBy("dialogue", "part").agg(in_order.alias("turns")).withColumn(
+        "perspective", F.explode(F.array_distinct(new_turns["speaker"]))
     )
-    turns = _with_part(turns, turns_per_part)
-    parts = turns.groupBy("part").agg(F.sort_array(F.collect_set(F.struct("turn", "speaker", "text"))).alias("turns"))
 
     def is_own(turn: Column) -> Column:
         return turn["speaker"].eqNullSafe(F.col("perspective"))
 
     def header(turn: Column, place: Column) -> Column:
-        name = template.defused(F.regexp_replace(F.coalesce(turn["speaker"], F.lit("unknown")), r"\s", "_"))
         role = (
             F.when(is_own(turn), template.assistant)
             .when(turn["speaker"] == system_speaker, template.system)
-            .otherwise(F.concat(F.lit(template.named_user), name))
+            .otherwise(template.role_of_user(turn["speaker"]))
         )
         return F.concat_ws("", F.when(place > 0, "\n"), F.lit(template.opening), role, F.lit("\n"))
 
-    rendered = parts.join(_perspectives(turns, system_speaker), "part").withColumns({
+    rendered = views.withColumns({
         "headers": F.transform("turns", header),
         "bodies": F.transform("turns", lambda turn: F.concat(template.defused(turn["text"]), F.lit(template.closing))),
     })
     headers, bodies = F.col("headers"), F.col("bodies")
-    own_spans = F.zip_with("turns", spans_between(headers, bodies), lambda turn, span: F.when(is_own(turn), span))
+    spans = spans_between(headers, bodies)
+    trained = F.zip_with("turns", spans, lambda turn, span: F.when(is_own(turn) & ~turn["context"], span))
     return rendered.select(
-        "part.conv_id",
+        "dialogue.conv_id",
         "perspective",
-        F.col("turns")[0]["turn"].alias("first_turn"),
-        F.coalesce("part.cut.tie", F.lit(0)).alias("tie"),
+        "part",
         F.size("turns").alias("n_turns"),
         interleave(headers, bodies).alias("text"),
-        F.array_compact(own_spans).alias("mask"),
+        F.array_compact(trained).alias("mask"),
     )
