@@ -5,7 +5,7 @@ subtrees of a fixed height, the *blocks*, one table row each in the layout of `v
 blocks are the leaves of the next, so no task holds more than a block of a source, however large that is.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
 
 import numpy as np
@@ -21,6 +21,7 @@ from hazegrid.storage import Bookmark, new_folder, save, snapshot, temporary_sna
 
 FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 _PATH = "array<struct<left: string, right: string>>"
+_ABOVE_THE_ROOT = "'' AS subroot", f"CAST(array() AS {_PATH}) AS proof"
 _MAX_BLOCK_LEAVES = 1 << 16
 
 
@@ -96,11 +97,11 @@ class Manifest:
         entries = self._read("entries")
         if wanted is not None:
             entries = entries.join(wanted.selectExpr("doc_id AS wanted"), F.expr("doc_id <=> wanted"), "left_semi")
-        summit = self.spark.sql(f"SELECT '' AS tree, '' AS subroot, CAST(array() AS {_PATH}) AS proof")
-        crown = self._lowest_blocks("crown", summit)
+        crown = self._lowest_blocks("crown", lambda top: top.selectExpr("*", *_ABOVE_THE_ROOT))
         subroots = self._prove(self._read("subroots"), crown)
         tops = subroots.selectExpr("source_tree AS tree", "lower(hex(leaf)) AS subroot", "proof")
-        return self._prove(entries, self._lowest_blocks("sources", tops)).select(
+        blocks = self._lowest_blocks("sources", lambda top: top.join(tops.hint("merge"), "tree"))
+        return self._prove(entries, blocks).select(
             "doc_id",
             F.expr("if(tree = '', NULL, substring(tree, 2)) AS source"),
             "position",
@@ -111,12 +112,12 @@ class Manifest:
             "note",
         )
 
-    def _lowest_blocks(self, trees: str, tops: DataFrame) -> DataFrame:
+    def _lowest_blocks(self, trees: str, prove_tops: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """The first tier, each block with its tree's `subroot` and the `proof` of its own root, handed down to it."""
         blocks = None
         for number in reversed(range(self._shape[trees])):
             tier = self._read(f"{trees}/tier-{number}")
-            proven = tier.where("n_blocks = 1").join(tops.hint("merge"), "tree")
+            proven = prove_tops(tier.where("n_blocks = 1"))
             if blocks is not None:
                 positions = f"sequence(block * {self._capacity}, block * {self._capacity} + n_leaves - 1)"
                 children = f"transform({positions}, at -> struct(tree, at AS position)) AS leaves"
