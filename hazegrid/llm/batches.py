@@ -1,8 +1,11 @@
 """Vectorised helpers for tasks that get texts as Arrow batches."""
 
+import ctypes
+import gc
 import unicodedata
-from collections.abc import Iterator
-from functools import cache
+from collections.abc import Callable, Iterator
+from contextlib import suppress
+from functools import cache, wraps
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -16,6 +19,23 @@ _SPACE = ord(" ")
 _PADDING = "\ud800"  # a lone surrogate, which no valid text holds
 
 
+def releasing(task: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
+    """Make a task hand its freed memory back to the system when it ends.
+
+    Python workers live on between stages, and their allocators would otherwise hold on to the peak of every one.
+    """
+
+    @wraps(task)
+    def run(batches):
+        yield from task(batches)
+        gc.collect()
+        pa.default_memory_pool().release_unused()
+        with suppress(AttributeError, OSError, TypeError):  # only the GNU C library has this call
+            ctypes.CDLL(None).malloc_trim(0)
+
+    return run
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each of consecutive runs starts, followed by their total length."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
@@ -83,12 +103,26 @@ class Folded(NamedTuple):
     origins: np.ndarray  # per text, that place of its first character
 
 
-def fold(texts: list[str], table: np.ndarray, padding: int) -> Folded:
-    """Map texts through a `folding_table`, squeeze runs of spaces, and keep them apart by `padding` zeros."""
+def padded(texts: list[str], padding: int) -> tuple[str, np.ndarray]:
+    """The texts in the layout of `Folded`, but unmapped and unsqueezed, and where each one's padding starts."""
     gap = _PADDING * padding
-    joined = "".join(f"{gap} {text} " for text in texts) + gap
-    codes = table.take(np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), np.uint32), mode="clip")
+    joined = "".join(part for text in texts for part in (gap, " ", text, " ")) + gap
+    return joined, offsets_of(np.array([len(text) + padding + 2 for text in texts]))
+
+
+def mapped(text: str, table: np.ndarray) -> np.ndarray:
+    return table.take(np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32), mode="clip")
+
+
+def squeezed(codes: np.ndarray) -> np.ndarray:
+    """The places of all codes but the spaces that follow another."""
     blank = codes == _SPACE
-    sources = np.flatnonzero(np.concatenate([[True], ~(blank[1:] & blank[:-1])]))
-    starts = offsets_of(np.array([len(text) + padding + 2 for text in texts]))
+    return np.flatnonzero(np.concatenate([[True], ~(blank[1:] & blank[:-1])]))
+
+
+def fold(texts: list[str], table: np.ndarray, padding: int) -> Folded:
+    """Map texts through a `folding_table`, squeeze runs of spaces, and keep them apart by `padding` zeros."""
+    joined, starts = padded(texts, padding)
+    codes = mapped(joined, table)
+    sources = squeezed(codes)
     return Folded(codes[sources], np.searchsorted(sources, starts), sources, starts[:-1] + padding + 1)

@@ -89,4 +89,4 @@ class DigestIndex:
 
 def drop_exact_duplicates(docs: DataFrame, index: DigestIndex) -> DataFrame:
     """Exactly one row of `docs`, with all its columns, for each text that no earlier document in `index` has."""
-    return one_per_group(docs, index.add(docs).where("kept"), "digest")
+    return one_per_group(docs, index.add(docs), "digest")

@@ -5,6 +5,7 @@ codeword with the least loss, each bit weighted by how well it recognises that l
 Escalera, Pujol and Radeva, 2010). If a second codeword is almost as near, the text is ambiguous.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hazegrid.llm.batches import GOLDEN_RATIO, fold, folding_table, text_runs
+from hazegrid.llm.batches import GOLDEN_RATIO, fold, folding_table, mapped, padded, releasing, squeezed, text_runs
 from hazegrid.llm.columns import whole_text
 from hazegrid.operators.ordering import top_rows
 from hazegrid.session import ship_to_executors
@@ -25,6 +26,7 @@ _PASSAGE_CHARS = 120
 # Small steps and few epochs, because some passages are quotes in another language than their document's label.
 _EPOCHS, _BATCH_PASSAGES, _LEARNING_RATE = 2, 64, 0.1
 _RUN_BYTES = 1 << 17
+_SLICE_CHARS = 1 << 15
 _PREDICTION = pa.struct({"lang_pred": pa.string(), "score": pa.float64(), "ambiguous": pa.bool_()})
 
 
@@ -38,35 +40,33 @@ def codewords(n_languages: int) -> np.ndarray:
     return np.where(bits & 1, 1, -1).astype(np.float32)
 
 
-def _features(texts: list[str], letters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The hashed n-grams of every length (rows) at every position (columns), and each text's offset in them."""
-    folded = fold(texts, letters, _LONGEST_GRAM - 1)
-    positions = folded.offsets[-1]
+def _hashed_grams(codes: np.ndarray) -> np.ndarray:
+    """The hashed n-grams of every length (rows) at every position (columns) that has room for the longest."""
+    positions = len(codes) - _LONGEST_GRAM + 1
     features = np.empty((_LONGEST_GRAM, positions), np.uint64)
     gram = np.ones(positions, np.uint64)
     for length, row in enumerate(features):
-        gram += folded.codes[length : length + positions]
+        gram += codes[length : length + positions]
         gram *= GOLDEN_RATIO
         np.right_shift(gram, 64 - _FEATURE_BITS, out=row)
-    return features.view(np.int64), folded.offsets
+    return features.view(np.int64)
 
 
-def _pooling(offsets: np.ndarray) -> np.ndarray:
+def _pooling(lengths: np.ndarray) -> np.ndarray:
     """Per text, the factor of its summed weights.
 
     Evidence grows up to the length of a training passage and is an average from there on, so that a long text in two
     languages stays between their codewords.
     """
-    lengths = np.diff(offsets)
     return (np.sqrt(np.minimum(lengths, _PASSAGE_CHARS)) / lengths).astype(np.float32)[:, None]
 
 
-def _margins(weights: np.ndarray, features: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Every bit classifier's output for every text."""
+def _summed_weights(weights: np.ndarray, features: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Per run of positions and per bit classifier, the sum of the features' weights."""
     evidence = weights.take(features[0], axis=0)
     for row in features[1:]:
         evidence += weights.take(row, axis=0)
-    return np.add.reduceat(evidence, offsets[:-1]) * _pooling(offsets)
+    return np.add.reduceat(evidence, starts)
 
 
 @dataclass(frozen=True)
@@ -76,10 +76,29 @@ class LanguageModel:
     weights: np.ndarray  # feature × bit
     reliability: np.ndarray  # language × bit; every row has the mean 1
 
+    def margins(self, texts: list[str], letters: np.ndarray) -> np.ndarray:
+        """Every bit classifier's output for every text, summed slice by slice so that a text's length costs no memory."""
+        carried = _LONGEST_GRAM - 1
+        joined, starts = padded(texts, carried)
+        evidence, lengths = np.zeros((len(texts), self.weights.shape[1])), np.zeros(len(texts), np.int64)
+        codes, sources = np.empty(0, np.uint32), np.empty(0, np.int64)
+        for at in range(0, len(joined), _SLICE_CHARS):
+            new = mapped(joined[at : at + _SLICE_CHARS], letters)
+            codes, sources = np.append(codes[-carried:], new), np.append(sources[-carried:], at + np.arange(len(new)))
+            kept = squeezed(codes)
+            codes, sources = codes[kept], sources[kept]
+            offsets = np.searchsorted(sources[:-carried], starts)
+            present = np.flatnonzero(np.diff(offsets))
+            evidence[present] += _summed_weights(self.weights, _hashed_grams(codes), offsets[present])
+            lengths += np.diff(offsets)
+        return evidence * _pooling(lengths)
+
     def decode(self, margins: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Per text: the nearest codeword, its share of the likelihood of all, and its lead in loss over the second."""
-        bit_losses = np.logaddexp(0, -margins[:, None, :].astype(np.float64) * self.code)
-        losses = (bit_losses * self.reliability).sum(axis=2)
+        margins = margins.astype(np.float64)
+        losses = np.column_stack([
+            (np.logaddexp(0, -margins * word) * trust).sum(axis=1) for word, trust in zip(self.code, self.reliability)
+        ])
         behind = np.sort(losses - losses.min(axis=1, keepdims=True), axis=1)
         return losses.argmin(axis=1), 1 / np.exp(-behind).sum(axis=1), behind[:, 1:].min(axis=1, initial=np.inf)
 
@@ -114,11 +133,13 @@ def _fit_bits(passages: list[str], targets: np.ndarray, importance: np.ndarray)
     shuffler = np.random.default_rng(0)
     for epoch in range(_EPOCHS):
         for batch in np.array_split(shuffler.permutation(len(passages)), -(-len(passages) // _BATCH_PASSAGES)):
-            features, offsets = _features([passages[index] for index in batch], letters)
-            agreement = _margins(weights, features, offsets) * targets[batch]
+            codes, offsets, *_ = fold([passages[index] for index in batch], letters, _LONGEST_GRAM - 1)
+            features = _hashed_grams(codes)
+            pooling = _pooling(np.diff(offsets))
+            agreement = _summed_weights(weights, features, offsets[:-1]) * pooling * targets[batch]
             if epoch == 0:
                 right[batch] = agreement > 0
-            pull = targets[batch] * np.exp(-np.logaddexp(0, agreement)) * _pooling(offsets) * importance[batch, None]
+            pull = targets[batch] * np.exp(-np.logaddexp(0, agreement)) * pooling * importance[batch, None]
             seen, places = np.unique(features, return_inverse=True)
             cells = places * len(batch) + np.repeat(np.arange(len(batch)), np.diff(offsets))
             counts = np.bincount(cells.ravel(), minlength=len(seen) * len(batch)).reshape(len(seen), -1)
@@ -161,14 +182,16 @@ def predict_language(model: LanguageModel, min_lead: float = 0.5) -> Column:
         score, lead = np.zeros(len(texts)), np.full(len(texts), np.inf)
         readable = np.flatnonzero(pc.match_substring_regex(texts, r"\pL"))
         if model.languages and len(readable):
-            margins = _margins(model.weights, *_features(texts.take(readable).to_pylist(), letters))
+            margins = model.margins(texts.take(readable).to_pylist(), letters)
             nearest[readable], score[readable], lead[readable] = model.decode(margins)
         return pa.StructArray.from_arrays([names.take(nearest), score, lead < min_lead], fields=list(_PREDICTION))
 
     @F.arrow_udf("lang_pred string, score double, ambiguous boolean")
-    def language(texts: pa.Array) -> pa.Array:
-        runs = [predict(texts[run]) for run in text_runs(texts, _RUN_BYTES)]
-        return pa.chunked_array(runs, _PREDICTION).combine_chunks()
+    @releasing
+    def language(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            runs = [predict(texts[run]) for run in text_runs(texts, _RUN_BYTES)]
+            yield pa.chunked_array(runs, _PREDICTION).combine_chunks()
 
     return language(whole_text())
 

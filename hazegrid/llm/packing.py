@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hazegrid.llm.batches import binaries, offsets_of, ranges, text_runs
+from hazegrid.llm.batches import binaries, offsets_of, ranges, releasing, text_runs
 from hazegrid.llm.columns import whole_text
 from hazegrid.llm.tokens import ID_TYPE, BatchEncoder
 from hazegrid.session import ship_to_executors
@@ -67,6 +67,7 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int)
     ship_to_executors()
     definition = Path(tokenizer_file).read_text("utf-8")
 
+    @releasing
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = None
         for texts in (batch[run] for batch in batches for run in text_runs(batch["text"], _RUN_BYTES)):
@@ -84,7 +85,6 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int)
                 "length": length,
                 "ids": binaries(ids, offsets_of(length) * ID_TYPE.itemsize).cast(pa.binary()),
             })
-        pa.default_memory_pool().release_unused()  # the worker lives on for other stages
 
     texts = docs.select("doc_id", whole_text().alias("text"))
     pieces = texts.mapInArrow(cut, f"doc_id {texts.dtypes[0][1]}, piece int, start long, length long, ids binary")

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazegrid.llm.columns import whole_text
+from hazegrid.storage import snapshot
 
 
 def text_hash() -> Column:
@@ -29,10 +30,18 @@ def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     return _keyed(docs).join(_keys(unwanted), "key", "left_anti").select("document.*")
 
 
-def one_per_group(docs: DataFrame, leaders: DataFrame, group: str) -> DataFrame:
-    """One row of `docs` for each `group`, given the members (`doc_id`, `text_hash`) that bear its smallest id.
+def one_per_group(docs: DataFrame, members: DataFrame, group: str) -> DataFrame:
+    """One row of `docs` for each `group` of `members` (`doc_id`, `text_hash`) in which some are marked as `kept`.
 
-    Of several texts under that id, the one with the smallest hash stays. Of rows equal in id and text, any one does.
+    Of several such texts, the one with the smallest hash stays. Of rows equal in id and text, any one does. Only the
+    keys that lose a row are joined, so the texts aren't shuffled while those are few enough for Spark to broadcast.
     """
-    chosen = leaders.groupBy(group, "doc_id").agg(F.min("text_hash").alias("text_hash"))
-    return _keyed(docs).dropDuplicates(["key"]).join(_keys(chosen), "key", "left_semi").select("document.*")
+    chosen = members.where("kept").groupBy(group, "doc_id").agg(F.min("text_hash").alias("text_hash"))
+    votes = _keys(members).withColumn("stays", F.lit(False)).union(_keys(chosen).withColumn("stays", F.lit(True)))
+    counted = votes.groupBy("key").agg(F.bool_or("stays").alias("stays"), F.count_if(~F.col("stays")).alias("n_rows"))
+    losing = snapshot(counted.where("n_rows > 1 OR NOT stays").select("key.*", "stays"), "losing-keys")
+    repeated = losing.where("stays")
+    if repeated.isEmpty():
+        return without(docs, losing)
+    once = _keyed(docs).join(_keys(repeated), "key", "left_semi").dropDuplicates(["key"])
+    return without(docs, losing).union(once.select("document.*"))

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from hazegrid.llm.batches import ascii_words, flat_bytes, offsets_of, ranges, text_runs
+from hazegrid.llm.batches import ascii_words, flat_bytes, offsets_of, ranges, releasing, text_runs
 from hazegrid.llm.columns import whole_text
 from hazegrid.llm.golay import bit_patterns, fuzzy_keys
 from hazegrid.llm.selection import one_per_group, text_hash
@@ -19,7 +19,7 @@ from hazegrid.session import ship_to_executors
 from hazegrid.storage import new_folder, save, snapshot, temporary_snapshots
 
 _SEED = 42
-_RUN_BYTES = 1 << 20
+_RUN_BYTES = 1 << 18
 _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(np.float64)
 
 
@@ -57,9 +57,11 @@ def fingerprint(shingle_words: int = 3) -> Column:
     ship_to_executors()
 
     @F.arrow_udf("long")
-    def simhash(texts: pa.Array) -> pa.Array:
-        runs = (_majority_bits(*_shingle_hashes(texts[run], shingle_words)) for run in text_runs(texts, _RUN_BYTES))
-        return pa.chunked_array(runs, pa.int64()).combine_chunks()
+    @releasing
+    def simhash(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            runs = (_majority_bits(*_shingle_hashes(texts[run], shingle_words)) for run in text_runs(texts, _RUN_BYTES))
+            yield pa.chunked_array(runs, pa.int64()).combine_chunks()
 
     return simhash(whole_text())
 
@@ -72,7 +74,7 @@ def _shared_buckets(fingerprints: DataFrame, max_distance: int) -> DataFrame:
             yield pa.record_batch(list(fuzzy_keys(batch[0].to_numpy(), max_distance)), ["fingerprint", "key"])
 
     ship_to_executors()
-    keyed = fingerprints.select("fingerprint").mapInArrow(keys, "fingerprint long, key long")
+    keyed = fingerprints.select("fingerprint").mapInArrow(releasing(keys), "fingerprint long, key long")
     varying = F.expr("bit_or(fingerprint) ^ bit_and(fingerprint) AS varying")
     buckets = keyed.groupBy("key").agg(F.count("*").alias("members"), varying, salts("fingerprint"))
     salted = keyed.selectExpr("*", f"{salt_bit('fingerprint')} AS salt")
@@ -144,4 +146,4 @@ def near_duplicate_classes(docs: DataFrame, shingle_words: int = 3, max_distance
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
     """Exactly one row of `docs` per class, the one with the smallest id, with all its columns."""
     classes = near_duplicate_classes(docs, shingle_words, max_distance)
-    return one_per_group(docs, classes.where("doc_id <=> component_id"), "root")
+    return one_per_group(docs, classes.selectExpr("*", "doc_id <=> component_id AS kept"), "root")

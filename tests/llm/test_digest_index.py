@@ -1,3 +1,5 @@
+import random
+import re
 from collections import Counter
 
 import pyarrow.parquet as pq
@@ -60,3 +62,13 @@ def test_a_compacted_index_has_one_file_per_bucket_and_decides_alike(spark, tmp_
     load = documents(spark, [(1, "text 150"), (2, "text 250"), (3, "new")])
     for either in (index, copy):
         assert rows_of(either.add(load), "doc_id", "keep_id") == Counter([(1, 150), (2, 250), (3, 3)])
+
+
+def test_several_loads_agree_with_a_plain_dictionary(spark):
+    draw, index, keepers = random.Random(2), DigestIndex(spark), {}
+    for _ in range(3):
+        rows = [(n, "".join(draw.choices("ab \t\n", k=draw.randint(0, 7)))) for n in draw.sample(range(999), 120)]
+        plain = sorted((doc_id, re.sub(r"\s+", " ", text)) for doc_id, text in rows)
+        sizes = Counter(text for _, text in plain)
+        expected = [(n, keepers.setdefault(text, n), sizes[text], keepers[text] == n) for n, text in plain]
+        assert rows_of(index.add(documents(spark, rows)), "doc_id", "keep_id", "group_size", "kept") == Counter(expected)

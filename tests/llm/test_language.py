@@ -1,12 +1,16 @@
 """The languages here are made up for the tests: each draws its words from its own letters."""
 
+import math
+import re
+import tracemalloc
 from collections import Counter
 from itertools import combinations
 
 import numpy as np
 import pytest
 
-from hazegrid.llm import queries
+from hazegrid.llm import language, queries
+from hazegrid.llm.batches import folding_table
 from hazegrid.llm.language import LanguageModel, codewords, drop_unidentified, fit_languages, identify_languages
 from tests.llm.corpus import ODD_ROWS, documents, prose, rows_of
 
@@ -74,3 +78,43 @@ def test_held_out_accuracy_on_the_table(spark, medium_dir):
     held_out = queries.document_languages(spark, medium_dir).where("held_out").join(labels, "doc_id")
     n_documents, accuracy = held_out.selectExpr("count(*)", "avg(int(lang = lang_pred))").first()
     assert n_documents > 200 and accuracy > 0.97
+
+
+def random_model(n_languages: int) -> LanguageModel:
+    draw, code = np.random.default_rng(0), codewords(n_languages)
+    weights = draw.standard_normal((1 << 18, code.shape[1]), np.float32)
+    return LanguageModel(tuple(map(str, range(n_languages))), code, weights, draw.uniform(0.2, 2, code.shape))
+
+
+def plain_losses(model: LanguageModel, text: str) -> list[float]:
+    codes = [0, 0, 0, *map(ord, re.sub(r"[\W\d_]+", " ", f" {text.lower()} ")), 0, 0, 0]
+    total, n = np.zeros(model.code.shape[1]), len(codes) - 3
+    for at in range(n):
+        gram = 1
+        for code in codes[at : at + 4]:
+            gram = (gram + code) * 0x9E3779B97F4A7C15 % 2**64
+            total += model.weights[gram >> 46]
+    margins = total * math.sqrt(min(n, 120)) / n
+    return [
+        sum(weight * math.log1p(math.exp(-bit * margin)) for bit, margin, weight in zip(word, margins, weights))
+        for word, weights in zip(model.code, model.reliability)
+    ]
+
+
+def test_sliced_margins_and_weighted_decoding_equal_plain_loops(monkeypatch):
+    monkeypatch.setattr(language, "_SLICE_CHARS", 7)
+    model, texts = random_model(9), ["a", "Ab,  c" + " " * 30 + "Д", *(prose(n, n) for n in range(1, 40))]
+    nearest, score, lead = model.decode(model.margins(texts, folding_table("LM")))
+    for at, losses in enumerate(plain_losses(model, text) for text in texts):
+        best, second = sorted(losses)[:2]
+        expected = losses.index(best), 1 / sum(math.exp(best - loss) for loss in losses), second - best
+        assert (nearest[at], score[at], lead[at]) == pytest.approx(expected, abs=1e-4)
+
+
+def test_a_long_text_in_a_hundred_languages_needs_little_memory():
+    model, text, letters = random_model(100), prose(1, 1000) * 340, folding_table("LM")
+    tracemalloc.start()
+    model.decode(model.margins([text], letters))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert len(text) > 2e6 and peak < 50e6

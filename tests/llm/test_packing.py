@@ -14,6 +14,8 @@ from hazegrid.llm.packing import OpenBins, assemble_sequences, pack_documents
 from hazegrid.llm.tokens import BatchEncoder
 from tests.llm.corpus import ODD_ROWS, documents, prose, rows_of
 
+pytestmark = pytest.mark.usefixtures("tokenizer_dir")
+
 FRAGMENTS = [*" \n\t\r.,!?;:'s1aZéà\u00a0\u0085\u2028\u3000漢😀\x00\x1c", "  ", "'ll", " the", "<|endoftext|>"]
 
 

@@ -3,11 +3,14 @@
 from collections import Counter
 
 import pyarrow as pa
+import pytest
 
 import corpus_pipeline
 from hazegrid.storage import save
 from tests.llm.corpus import documents, prose, rows_of, table
 
+pytestmark = pytest.mark.usefixtures("tokenizer_dir")
+
 ITEM = prose(77, 40, "abcdefg")
 CLEAN = [
     *((n, prose(n, 200, letters), lang) for n, (lang, letters) in enumerate([("x", "abcdefg"), ("y", "tuvwxyz")] * 9)),

@@ -9,7 +9,7 @@ from xxhash import xxh64_intdigest
 
 from hazegrid.llm import queries
 from hazegrid.llm.golay import bit_patterns, fuzzy_keys, nearby_codewords
-from hazegrid.llm.simhash import drop_near_duplicates, link_fingerprints
+from hazegrid.llm.simhash import drop_near_duplicates, link_fingerprints, near_duplicate_classes
 from tests.llm.corpus import ODD_ROWS, documents, prose, rows_of
 
 
@@ -83,3 +83,7 @@ def test_exactly_one_row_of_each_class_stays(spark):
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert rows_of(kept, "doc_id") == Counter(zip([900, None, None, 904, 905, 905, -907, 7]))
+
+
+def test_an_empty_table(spark):
+    assert near_duplicate_classes(documents(spark, [])).isEmpty() and drop_near_duplicates(documents(spark, [])).isEmpty()
