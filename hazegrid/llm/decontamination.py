@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from hazegrid.llm.batches import fold, folding_table, text_runs
+from hazegrid.llm.batches import fold, folding_table, releasing, text_runs
 from hazegrid.llm.columns import whole_text
 from hazegrid.llm.qgram_filter import MatchRule, PatternIndex
 from hazegrid.llm.selection import text_hash, without
@@ -19,16 +19,17 @@ from hazegrid.storage import snapshot
 log = logging.getLogger(__name__)
 
 _RUN_BYTES = 1 << 19
-_EVIDENCE = "edits long, coverage double, start long, end long"
+_EVIDENCE = "edits long, coverage double, start long, end long, kind string"
+_SKIPPED_NAMED = 20
 
 
 def _item_blocks(benchmark: DataFrame, block_chars: int) -> Iterator[list[tuple]]:
     """The distinct items in at least one block; a block ends with the item that takes it to `block_chars`."""
     items = benchmark.select("item_id", whole_text().alias("text")).distinct()
-    block, size, skipped = [], 0, []
+    block, size, skipped, n_skipped = [], 0, [], 0
     for item_id, text in items.toLocalIterator():
         if len(fold([text], folding_table("LMN"), 0).codes) == 1:  # a single space
-            skipped.append(item_id)
+            skipped, n_skipped = [*skipped, item_id][:_SKIPPED_NAMED], n_skipped + 1
             continue
         if size >= block_chars:
             yield block
@@ -36,7 +37,7 @@ def _item_blocks(benchmark: DataFrame, block_chars: int) -> Iterator[list[tuple]
         block.append((item_id, text))
         size += len(text)
     if skipped:
-        log.warning("%d benchmark items have no letter or digit and were skipped: %s", len(skipped), skipped)
+        log.warning("%d benchmark items have no letter or digit and were skipped: %s", n_skipped, skipped)
     yield block
 
 
@@ -50,10 +51,12 @@ def _search_block(texts: DataFrame, items: list[tuple], rule: MatchRule, schema:
         for docs in (batch[run] for batch in batches for run in text_runs(batch["text"], _RUN_BYTES)):
             pairs = index.search(docs["text"].to_pylist())
             names = [docs[name].take(pairs["text"]) for name in ("doc_id", "text_hash")]
-            evidence = [pairs[name] for name in ("edits", "coverage", "start", "end")]
+            evidence = [pairs[name] for name in ("edits", "coverage", "start", "end", "kind")]
             yield from pa.table([*names, item_ids.take(pairs["pattern"]), *evidence], schema=columns).to_batches()
 
-    return texts.mapInArrow(search, schema)
+    found = snapshot(texts.mapInArrow(releasing(search), schema), "benchmark-matches")
+    block.destroy()
+    return found
 
 
 def find_benchmark_items(
@@ -61,13 +64,14 @@ def find_benchmark_items(
 ) -> DataFrame:
     """One row for each row of `docs` and each item of `benchmark` (`item_id`, `text`) that it contains by `rule`.
 
-    `edits` is that of the best window, `coverage` the share of the item's windows found, and `start` and `end` enclose
-    them all, in code points of the raw text. If no window aligns, they describe the whole item, with a coverage of 1,
-    or else its verbatim parts, with the share of its characters in them. Null texts match nothing, repeated items count
-    once, and null ids are passed on. Items without a letter or digit are skipped, and a warning lists their ids.
+    For the `kind` 'window', `edits` is that of the best window, `coverage` the share of the item's windows found, and
+    `start` and `end` enclose them all, in code points of the raw text. If no window aligns, they describe the 'whole'
+    item, with a coverage of 1. The other kinds are exact lookups: a verbatim 'part', or a short item as a whole 'line'.
+    Null texts match nothing, repeated items count once, and null ids are passed on. Items without a letter or digit are
+    skipped, with a warning.
 
     The corpus is never shuffled. The benchmark is broadcast in blocks of `block_chars` characters plus at most one
-    item, and each block is one pass over the corpus; the result doesn't depend on their size.
+    item, one at a time, and each block is one pass over the corpus; the result doesn't depend on their size.
     """
     ship_to_executors()
     texts = docs.select("doc_id", text_hash(), whole_text().alias("text"))
@@ -77,7 +81,12 @@ def find_benchmark_items(
     return reduce(DataFrame.unionByName, (_search_block(texts, items, rule, schema) for items in blocks))
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: MatchRule = MatchRule()) -> DataFrame:
-    """The rows of `docs` that contain no benchmark item, with all their columns; repeated rows stay repeated."""
-    found = find_benchmark_items(docs, benchmark, rule).select("doc_id", "text_hash").distinct()
-    return without(docs, snapshot(found, "contaminated"))
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, rule: MatchRule = MatchRule(), on_short_lines: bool = False
+) -> DataFrame:
+    """The rows of `docs` that contain no benchmark item, with all their columns; repeated rows stay repeated.
+
+    A line that equals a short item, such as "42" or "True", is no evidence, and counts only with `on_short_lines`.
+    """
+    found = find_benchmark_items(docs, benchmark, rule).where(f"kind != 'line' OR {on_short_lines}")
+    return without(docs, snapshot(found.select("doc_id", "text_hash").distinct(), "contaminated"))

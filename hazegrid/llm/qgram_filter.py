@@ -7,7 +7,7 @@ an error rate, so does one of the disjoint pieces that it is cut into. The filte
 """
 
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -305,29 +305,36 @@ class PatternIndex:
             found[pair] = covered / self.lengths[pair[1]], 0, starts[own].min(), (starts[own] + widths[own]).max()
         return found
 
-    def _as_short(self, folded: Folded, texts: list[str]) -> dict:
-        matches = [np.empty((0, 3), np.int64), *(phrases.find(folded.codes) for phrases in self.short_anywhere)]
+    def _short_lines(self, folded: Folded, texts: list[str]) -> Iterator[np.ndarray]:
         borders = _line_borders(folded, texts) if self.short_lines else None
         for rows in (phrases.find(folded.codes) for phrases in self.short_lines):
             places, widths, starts = rows.T
             without_spaces = np.column_stack([places + 1, widths - 2, starts + 1])
-            matches.append(without_spaces[borders[starts] & borders[starts + widths - 1]])
-        places, widths, starts = np.concatenate(matches).T
+            yield without_spaces[borders[starts] & borders[starts + widths - 1]]
+
+    def _verbatim(self, folded: Folded, matches: Iterable[np.ndarray]) -> dict:
+        places, widths, starts = np.concatenate([np.empty((0, 3), np.int64), *matches]).T
         pairs = _per_pair(folded, starts, self._pattern_at(places))
         return {pair: (1.0, 0, starts[own].min(), (starts[own] + widths[own]).max()) for pair, own in pairs}
 
     def search(self, texts: list[str]) -> dict[str, np.ndarray]:
         """Every `text` and `pattern` that it contains, with the `edits`, the `coverage` and the span in the raw text.
 
-        These describe the windows that align; without any, the whole pattern; or else its verbatim parts.
+        These describe the first `kind` of match that there is: `window`, `whole`, a verbatim `part`, or a short `line`.
         """
         folded = fold(texts, self.alphabet, self.padding)
         of_windows, of_pieces = self._alignments(folded.codes)
-        found = self._by_windows(folded, of_windows)
-        found = self._by_parts(folded) | self._as_wholes(folded, of_pieces, found) | found
-        found |= self._as_short(folded, texts)
+        in_windows = self._by_windows(folded, of_windows)
+        short = self._verbatim(folded, (phrases.find(folded.codes) for phrases in self.short_anywhere))
+        by_kind = {
+            "line": self._verbatim(folded, self._short_lines(folded, texts)),
+            "part": self._by_parts(folded) | short,
+            "whole": self._as_wholes(folded, of_pieces, in_windows),
+            "window": in_windows,
+        }
+        found = {pair: (*evidence, kind) for kind, matches in by_kind.items() for pair, evidence in matches.items()}
         text, pattern = np.array(list(found), np.int64).reshape(-1, 2).T
-        edits, starts, ends = np.array([evidence[1:] for evidence in found.values()], np.int64).reshape(-1, 3).T
+        edits, starts, ends = np.array([evidence[1:4] for evidence in found.values()], np.int64).reshape(-1, 3).T
         origins, lengths = folded.origins[text], np.array([len(raw) for raw in texts])[text]
         return {
             "text": text,
@@ -336,6 +343,7 @@ class PatternIndex:
             "coverage": np.array([evidence[0] for evidence in found.values()]),
             "start": np.maximum(folded.sources.take(starts, mode="clip") - origins, 0),
             "end": np.minimum(folded.sources.take(ends - 1, mode="clip") + 1 - origins, lengths),
+            "kind": np.array([evidence[4] for evidence in found.values()], str),
         }
 
 

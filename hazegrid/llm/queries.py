@@ -34,8 +34,8 @@ def _held_out(n_folds: int) -> Column:
 
 
 def chat_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every conversation as each of its participants would be trained on it."""
-    return rotate_perspectives(read_table(spark, data_dir, "conversations"))
+    """Every conversation as each of its participants would be trained on it; in parts if it has over 16,384 turns."""
+    return rotate_perspectives(read_table(spark, data_dir, "conversations"), turns_per_part=16_384)
 
 
 def _vocabulary_file(name: str, tokenizer_dir: str | None) -> str:
@@ -89,14 +89,15 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: whether it is `contaminated`, and its `matches` with benchmark items."""
+    """Per document: its `matches` with benchmark items, and whether more than short lines make it `contaminated`."""
     docs = read_table(spark, data_dir, "documents")
     found = find_benchmark_items(docs, read_table(spark, data_dir, "benchmark"))
-    matches = F.sort_array(F.collect_set(F.struct("item_id", "edits", "coverage", "start", "end"))).alias("matches")
+    evidence = F.struct("item_id", "edits", "coverage", "start", "end", "kind")
+    matches = F.sort_array(F.collect_set(evidence)).alias("matches")
     per_document = found.groupBy(F.struct("doc_id", "text_hash").alias("key")).agg(matches)
     return docs.select(F.struct("doc_id", text_hash()).alias("key")).join(per_document, "key", "left").selectExpr(
         "key.doc_id",
-        "matches IS NOT NULL AS contaminated",
+        "exists(matches, found -> found.kind != 'line') IS TRUE AS contaminated",
         "coalesce(array_size(matches), 0) AS n_items",
         "coalesce(matches, array()) AS matches",
     )

@@ -47,7 +47,7 @@ def parts_of(pattern, rule):
 def matches(patterns, texts, rule=MatchRule()):
     """The edits, coverage, start and end per text and pattern."""
     found = PatternIndex(patterns, rule, folding_table("LMN")).search(texts)
-    return {(text, pattern): tuple(evidence) for text, pattern, *evidence in zip(*found.values())}
+    return {(text, pattern): tuple(evidence) for text, pattern, *evidence, _ in zip(*found.values())}
 
 
 @pytest.mark.parametrize("rule", [MatchRule(), MatchRule(40, 10, 0.15, 4, 20), MatchRule(50, 50, 0, 11, 30)])
@@ -134,6 +134,7 @@ def test_quotes_are_found_in_odd_rows_whatever_the_blocks(spark):
         [(1, 1), (2, 1), (3, None), (4, 1), (5, 1), (None, None), (None, 1), (905, None), (905, None)]
     )
     assert rows_of(found.where("doc_id = 1"), "edits", "coverage", "start", "end") == {(0, 1.0, 3, 3 + len(shouted)): 1}
+    assert rows_of(found.where("doc_id IN (1, 4)"), "doc_id", "kind") == {(1, "window"): 1, (4, "part"): 1}
     assert rows_of(find_benchmark_items(docs, items, block_chars=1), "*") == rows_of(found, "*")
 
     kept = drop_contaminated(docs, items)
@@ -150,7 +151,8 @@ def test_short_items_match_exactly_and_skipped_ones_are_reported(spark, caplog):
         [(1, 1, 0, 0, 14), (2, 1, 0, 8, 22), (3, 2, 0, 2, 2 + len(chinese)), (4, 3, 0, 0, 6), (4, 4, 0, 7, 8)]
     )
     assert re.search(r"2 benchmark items .* skipped: \[(5, 6|6, 5)\]", caplog.text)
-    assert rows_of(drop_contaminated(docs, items), "doc_id", "text") == Counter(clean + [(10, None)])
+    assert rows_of(drop_contaminated(docs, items, on_short_lines=True), "doc_id", "text") == Counter([*clean, (10, None)])
+    assert rows_of(docs, "doc_id") - rows_of(drop_contaminated(docs, items), "doc_id") == {(3,): 1}
 
 
 def test_empty_tables(spark):
