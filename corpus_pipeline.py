@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences.
 
 Every stage takes a session, the documents that its predecessor kept, and the folder of the input tables. All but the
-last return those documents' own columns, whatever they are called. A null text counts as empty, and no documents give
-no rows.
+last return those documents' own columns, whatever they are called. A null text counts as empty, a text of any length
+is judged whole, and no documents give no rows. Repeated rows stay repeated, except in the two deduplicating stages.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,7 +33,7 @@ def deduplicate_nearly(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the texts that quote an item of the table `benchmark`."""
+    """Drop the texts that quote an item of the table `benchmark`; a line that equals a short item is not enough."""
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
