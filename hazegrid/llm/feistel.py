@@ -9,7 +9,7 @@ from hazegrid.llm.columns import bind
 
 _PASSES = 10
 
-# A character is replaced by another of its own alphabet, in the same case. Those of no alphabet stay.
+# A character is replaced by another of its own alphabet, in the same case.
 _ALPHABETS = (
     "0123456789",
     "abcdefghijklmnopqrstuvwxyz",
@@ -17,6 +17,34 @@ _ALPHABETS = (
     "αβγδεζηθικλμνξοπρστυφχψω",
     "абвгдежзийклмнопрстуфхцчшщъыьэюя",
 )
+_BLOCK = 128  # any other letter or mark has as its alphabet those of its kind among this many code points
+
+
+def _uncased(character: Column) -> Column:
+    """The lower case of a character if that leads back to it, and otherwise the character."""
+    lower = F.lower(character)
+    return F.when((F.upper(lower) == character) & (F.length(lower) == 1), lower).otherwise(character)
+
+
+def _kind(character: Column) -> Column:
+    has_capital = (F.upper(character) != character) & (_uncased(F.upper(character)) == character)
+    return F.when(
+        (_uncased(character) == character) & ~F.lit("".join(_ALPHABETS)).contains(character),
+        F.when(character.rlike(r"\p{M}"), 0).when(character.rlike(r"\p{L}"), 1 + has_capital.cast("int")),
+    )
+
+
+def _alphabet_of(character: Column) -> Column:
+    """The characters that an uncased one may become; only itself if it is no letter, mark or digit."""
+
+    def of_kind(kind: Column) -> Column:
+        first = F.ascii(character).bitwiseAND(-_BLOCK)
+        codes = F.sequence(first, first + _BLOCK - 1)
+        block = F.transform(codes, lambda code: F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32"))
+        return F.when(kind.isNotNull(), F.array_join(F.filter(block, lambda other: _kind(other) == kind), ""))
+
+    listed = F.get(F.filter(F.lit(list(_ALPHABETS)), lambda own: own.contains(character)), 0)
+    return F.coalesce(listed, bind(_kind(character), of_kind), character)
 
 
 class Feistel:
@@ -26,30 +54,44 @@ class Feistel:
         if not key:
             raise ValueError("The key must not be empty.")
         self._key = hashlib.sha256(key.encode()).hexdigest()
-        self._inverse = inverse
+        self._step = -1 if inverse else 1
 
     def symbols(self, values: Column, radices: Column, tweak: Column) -> Column:
-        """Permute arrays of integers in which each is below its radix.
+        """Permute arrays of integers in which each is below its radix. No array stays as it is, if there is another.
 
         The two halves are the even and the odd places. Each pass adds to one of them numbers that are drawn by
-        SHA-256 from the key and the other, so that the same pass can subtract them again.
+        SHA-256 from the key and the other, so that the same pass can subtract them again. An array goes through all
+        passes, is counted up by one, and goes back through them.
         """
 
         def one_pass(state: Column, number: Column) -> Column:
             def moves(place: Column) -> Column:
-                return place % 2 == number % 2
+                return place % 2 == F.abs(number) % 2
 
             def shifted(seed: Column, value: Column, place: Column) -> Column:
                 draw = F.conv(F.substring(F.sha2(F.concat_ws("|", seed, place), 256), 1, 15), 16, 10).cast("long")
-                moved = F.pmod(value - draw if self._inverse else value + draw, F.get(radices, place))
+                moved = F.pmod(value + F.signum(number).cast("int") * draw, F.get(radices, place))
                 return F.when(moves(place), moved.cast("int")).otherwise(value)
 
             other_half = F.filter(state, lambda _, place: ~moves(place)).cast("array<string>")
-            seed = F.sha2(F.concat_ws("|", F.lit(self._key), tweak, F.size(state), number, other_half), 256)
+            seed = F.sha2(F.concat_ws("|", F.lit(self._key), tweak, F.size(state), F.abs(number), other_half), 256)
             return bind(seed, lambda drawn: F.transform(state, lambda value, place: shifted(drawn, value, place)))
 
-        first, last = (_PASSES, 1) if self._inverse else (1, _PASSES)
-        return F.aggregate(F.sequence(F.lit(first), F.lit(last)), values.cast("array<int>"), one_pass)
+        def count_on(state: Column) -> Column:
+            def moved(value: Column, place: Column) -> Column:
+                return F.pmod(value + self._step, F.get(radices, place)).cast("int")
+
+            def up_to(last: Column) -> Column:
+                return F.transform(state, lambda value, at: F.when(at > last, value).otherwise(moved(value, at)))
+
+            without_carry = F.transform(state, lambda value, at: F.when(moved(value, at) == value + self._step, at))
+            return bind(F.array_min(without_carry), up_to)
+
+        def advance(state: Column, number: Column) -> Column:
+            return F.when(number == 0, count_on(state)).otherwise(one_pass(state, number))
+
+        numbers = F.lit([*range(1, _PASSES + 1), 0, *range(-_PASSES, 0)])
+        return F.aggregate(numbers, values.cast("array<int>"), advance)
 
     def digits(self, number: Column, tweak: Column) -> Column:
         """Permute the strings of decimal digits of each length."""
@@ -60,18 +102,13 @@ class Feistel:
         """Permute the strings that have the same alphabet at each place. Spellings that differ in case stay linked."""
         characters = F.split(word, "")
 
-        def alphabet_of(character: Column) -> Column:
-            holding = F.filter(F.lit(list(_ALPHABETS)), lambda own: F.concat(own, F.upper(own)).contains(character))
-            return F.coalesce(F.get(holding, 0), character)
-
         def permuted(alphabets: Column) -> Column:
-            places = F.zip_with(alphabets, characters, lambda own, character: F.position(F.lower(character), own))
-            values = F.transform(places, lambda place: F.greatest(place - 1, F.lit(0)))
-            moved = self.symbols(values, F.transform(alphabets, lambda own: F.length(own)), tweak)
+            values = F.zip_with(alphabets, characters, lambda own, character: F.position(_uncased(character), own) - 1)
+            moved = bind(F.transform(alphabets, F.length), lambda radices: self.symbols(values, radices, tweak))
             return F.zip_with(alphabets, moved, lambda own, value: F.substr(own, value + 1, F.lit(1)))
 
         def in_same_case(old: Column, new: Column) -> Column:
-            return F.when((old == F.lower(old)) | (old == new), new).otherwise(F.upper(new))
+            return F.when(old == _uncased(old), new).otherwise(F.upper(new))
 
-        replaced = bind(F.transform(characters, alphabet_of), permuted)
+        replaced = bind(F.transform(F.transform(characters, _uncased), _alphabet_of), permuted)
         return F.array_join(F.zip_with(characters, replaced, in_same_case), "")

@@ -2,10 +2,8 @@
 
 A value is validated, reduced to its canonical symbols, permuted under a key and written back as it was spelt. So equal
 values get equal pseudonyms in all documents and spellings, different ones never do, and every pseudonym is valid.
-Dates like 25/12/2020 are a format of their own: only a day beyond 12 shows that it comes first, so they keep one.
 """
 
-import datetime
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from itertools import starmap
@@ -16,23 +14,21 @@ from pyspark.sql import functions as F
 from hazegrid.llm.columns import bind, interleave, spans_between, whole_text
 from hazegrid.llm.feistel import Feistel
 
-# Every spelling of a date, as a regular expression and as a Spark pattern.
-_MONTH = "(?:January|February|March|April|May|June|July|August|September|October|November|December)"
-_YEAR = r"(?:19|20)\d\d"
-_DAY_FIRST = rf"(?:1[3-9]|[23]\d)/\d\d/{_YEAR}"
+# Every spelling of a date, by the order of its year, month and day. With slashes, only a day beyond 12 comes first.
+_MONTHS = "January February March April May June July August September October November December".split()
+_MONTH = "(?:{})".format("|".join([*_MONTHS, *(name[:3] for name in _MONTHS)]))
+_FIRST_YEAR, _N_YEARS, _YEAR = 1900, 200, r"(?:19|20)\d\d"
 _DATE_SPELLINGS = {
-    rf"{_YEAR}-\d\d-\d\d": "yyyy-MM-dd",
-    rf"{_YEAR}/\d\d/\d\d": "yyyy/MM/dd",
-    rf"\d\d\.\d\d\.{_YEAR}": "dd.MM.yyyy",
-    _DAY_FIRST: "dd/MM/yyyy",
-    rf"(?:0\d|1[0-2])/\d\d/{_YEAR}": "MM/dd/yyyy",
-    rf"[1-9]\d? {_MONTH} {_YEAR}": "d MMMM yyyy",
-    rf"{_MONTH} [1-9]\d?, {_YEAR}": "MMMM d, yyyy",
+    "ymd": rf"{_YEAR}(?:-\d\d?-|/\d\d?/)\d\d?",
+    "dmy": rf"(?:\d\d?\.\d\d?\.|(?:1[3-9]|[23]\d)/\d\d?/|\d\d? {_MONTH} |\d\d?-{_MONTH}-){_YEAR}",
+    "mdy": rf"(?:(?:0?\d|1[0-2])/\d\d?/|{_MONTH}\.? \d\d?, ){_YEAR}",
 }
-_FIRST_DAY, _DAY_RADICES = datetime.date(1900, 1, 1), (17, 4297)  # 1900 to 2099 have 17 × 4,297 days
-_LONGEST_WALK = 64  # for one key in 10^21, some date would need more steps to reach a day beyond 12
+# Days and months that look alike in every spelling. May is its own abbreviation.
+_DAY_CLASSES = [[*range(1, 10)], [10, 11, 12], [*range(13, 32)]]
+_MONTH_CLASSES = [[1, 2, 3, 4, 6, 7, 8, 9], [5], [10, 11, 12]]
+_LONGEST_WALK = 64  # for under one key in 10^20, some value would need more steps
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
-_MAILBOX = r"[\p{L}\d._%+-]"
+_MAILBOX, _DOMAIN_PART = r"[\p{L}\p{M}\d._%+-]", r"[\p{L}\p{M}\d-]++"
 _GROUPED_CARD_CHARS = 19  # no other spelling of a card is longer
 _GROUP_CHARS = 5  # four digits and a separator
 _FURTHER_GROUP = rf"[ -]\d{{4}}(?!\w|\.\d|[-/]\d\d[-/]|{_MAILBOX}{{0,60}}@)"  # unless it begins a date or a mailbox
@@ -70,6 +66,22 @@ def _grouped_iban(length: int, countries: str) -> str:
 _OTHER_IBAN = r"[A-Z]{2}\d\d(?! [2-6]\d{3}(?: \d{4}){3})(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: \d{1,3})?)"
 _IBAN = rf"(?=[A-Z]{{2}}\d\d)(?:{'|'.join(starmap(_grouped_iban, _IBAN_LENGTHS.items()))}|{_OTHER_IBAN})"
 
+# Calling codes whose ordinary numbers all have so many digits, the code included. Elsewhere there are 8 to 15.
+_PHONE_LENGTHS = {
+    10: "45|47|65",
+    11: "7|27|31|33|34|40|41|48|56|61|852",
+    12: "30|44|52|57|90|91|351|380|420|421",
+    13: "86",
+}
+_PHONE_DIGIT = r"\)?[ .-]?\(?\d"
+_OTHER_VALUE = rf"""(?x:
+    \d{{4}}(?:[\ -]\d{{4}}){{3}} | \d{{4}}[\ -]\d{{6}}[\ -]\d{{4}} | \d++[./-]\d++[./-]\d | \(\d{{3}}\)
+    | \d\d?[\ -]{_MONTH}[\ -]\d{{4}} | {_MAILBOX}{{1,64}}+@)"""
+_PHONE_ABROAD = r"\+(?:{})".format("|".join(
+    rf"(?={codes})\d(?:{_PHONE_DIGIT}){{7}}(?:(?! {_OTHER_VALUE}){_PHONE_DIGIT}){{{further}}}"
+    for further, codes in [*((length - 8, codes) for length, codes in _PHONE_LENGTHS.items()), ("0,7", "[2-9]")]
+))
+
 # A number must not be part of a word or of a longer dotted number; only the time of an ISO timestamp may follow.
 _BEFORE, _AFTER = r"(?=[\dA-Z+(])(?<!\w)(?<!\d\.)", r"(?:(?=T\d)|(?!\w|\.\d))"
 
@@ -196,26 +208,50 @@ def _ip_address(value: Column, cipher: Feistel) -> Column:
 
 
 def _date(value: Column, cipher: Feistel) -> Column:
-    """A day-first date is permuted again until it can't be read month first (cycle walking)."""
+    """Month and day stay in their class, so that the pseudonym can be spelt just as the date was, and read back.
+
+    An impossible result is permuted again (cycle walking).
+    """
+    order = F.coalesce(*(F.when(value.rlike(f"^(?:{shape})$"), own) for own, shape in _DATE_SPELLINGS.items()))
+    words = F.regexp_extract_all(value, F.lit(r"\w+"), 0)
+
+    def number_of(word: Column) -> Column:
+        named = F.array_position(F.lit([name[:3] for name in _MONTHS]), F.substring(word, 1, 3))
+        return F.when(named > 0, named).otherwise(word.try_cast("int")).cast("int")
 
-    def by_spelling(use: Callable[[str], Column]) -> Column:
-        return F.coalesce(*(F.when(value.rlike(f"^{shape}$"), use(form)) for shape, form in _DATE_SPELLINGS.items()))
+    def is_possible(date: Column) -> Column:
+        first = F.make_date(date[0], date[1], F.lit(1))
+        return F.when(date[1].between(1, 12), date[2].between(1, F.dayofmonth(F.last_day(first)))).otherwise(False)
 
-    def spell(day: Column) -> Column:
-        return by_spelling(lambda form: F.date_format(day, form))
+    def permuted(date: Column) -> Column:
+        def within(classes: Column) -> Column:
+            ranks = F.zip_with(classes, date, lambda own, part: F.array_position(own, part) - 1)
+            tweak = F.concat_ws("|", F.lit("date"), classes[1][0], classes[2][0])
+            new = cipher.symbols(ranks, F.transform(classes, F.size), tweak)
+            return F.zip_with(classes, new, lambda own, rank: F.get(own, rank))
 
-    def step(day: Column, n_taken: Column) -> Column:
-        number = F.datediff(day, F.lit(_FIRST_DAY))
-        halves = F.array(F.floor(number / _DAY_RADICES[1]), number % _DAY_RADICES[1])
-        permuted = cipher.symbols(halves, F.lit(list(_DAY_RADICES)), F.lit("date"))
-        reached = bind(permuted, lambda new: F.date_add(F.lit(_FIRST_DAY), new[0] * _DAY_RADICES[1] + new[1]))
-        return F.when((n_taken == 0) | (F.dayofmonth(day) <= 12), reached).otherwise(day)
+        years = F.sequence(F.lit(_FIRST_YEAR), F.lit(_FIRST_YEAR + _N_YEARS - 1))
+        choices = F.array(F.array(years), F.lit(_MONTH_CLASSES), F.lit(_DAY_CLASSES))
+        own = F.zip_with(choices, date, lambda some, part: F.filter(some, lambda one: F.array_contains(one, part))[0])
+        return bind(own, within)
 
-    def walk(day: Column) -> Column:
-        steps = F.sequence(F.lit(0), F.when(value.rlike(f"^{_DAY_FIRST}$"), _LONGEST_WALK).otherwise(0))
-        return F.when(day.isNotNull(), bind(F.aggregate(steps, day, step), spell))
+    def step(date: Column, n_taken: Column) -> Column:
+        return F.when((n_taken == 0) | ~is_possible(date), permuted(date)).otherwise(date)
 
-    return bind(by_spelling(lambda form: F.try_to_date(value, form)), walk)
+    def spell(date: Column) -> Column:
+        def like(word: Column, part: Column) -> Column:
+            number = F.element_at(date, F.position(part, F.lit("ymd")))
+            name = F.left(F.get(F.lit(_MONTHS), number - 1), F.when(F.length(word) == 3, 3).otherwise(9))
+            return F.when(word.rlike(r"\d"), F.lpad(number.cast("string"), F.length(word), "0")).otherwise(name)
+
+        return interleave(F.split(value, r"\w+"), F.zip_with(words, F.split(order, ""), like))
+
+    def walk(date: Column) -> Column:
+        steps = F.sequence(F.lit(0), F.lit(_LONGEST_WALK))
+        return F.when(is_possible(date), bind(F.aggregate(steps, date, step), spell))
+
+    in_order = F.transform(F.lit(list("ymd")), lambda part: F.element_at(words, F.position(part, order)))
+    return bind(F.transform(in_order, number_of), walk)
 
 
 def _email(value: Column, cipher: Feistel) -> Column:
@@ -234,16 +270,16 @@ class _Format:
 
 # Where several formats match at one place, the earliest of these counts.
 _FORMATS = {
-    "email": _Format(rf"(?<!{_MAILBOX}){_MAILBOX}{{1,64}}+@[\p{{L}}\d-]++(?:\.[\p{{L}}\d-]++)++", _email, False),
+    "email": _Format(rf"(?<!{_MAILBOX}){_MAILBOX}{{1,64}}+@{_DOMAIN_PART}(?:\.{_DOMAIN_PART})++", _email, False),
     "iban": _Format(_IBAN, _iban),
     "card": _Format(_CARD, _card, lead=r"(?:\d{4}[ -]){0,3}"),
     "ssn": _Format(r"\d{3}-\d\d-\d{4}", _social_security),
     "ipv4": _Format(rf"{_OCTET}(?:\.{_OCTET}){{3}}", _ip_address),
-    "date": _Format("|".join(_DATE_SPELLINGS), _date),
+    "date": _Format("|".join(_DATE_SPELLINGS.values()), _date),
     "phone": _Format(
         r"\+1[ .-]?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}"
         r"|(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}"
-        r"|\+[2-9](?:\)?[ .-]?\(?\d){7,14}",
+        f"|{_PHONE_ABROAD}",
         _phone,
     ),
 }
@@ -264,7 +300,7 @@ def _replaced(text: Column, cipher: Feistel, kinds: Collection[str]) -> Column:
             return F.when(value.rlike(f"^{form.lead}(?:{form.pattern})$"), verdict)
 
         def outcome(verdict: Column) -> Column:
-            kind = F.when(verdict["pseudonym"].isNotNull(), verdict["kind"])
+            kind = F.when(verdict["pseudonym"] != value, verdict["kind"])
             return F.struct(kind.alias("kind"), F.coalesce(verdict["pseudonym"], value).alias("value"))
 
         return bind(F.coalesce(*(as_kind(kind, form) for kind, form in formats.items())), outcome)
@@ -294,8 +330,12 @@ def pseudonymise(docs: DataFrame, key: str, kinds: Collection[str] = KINDS, rest
     """Per row of `docs`: `doc_id`, the `text` with pseudonyms, and their `spans` (`kind`, `start`, `end`) in it.
 
     Cards must pass the Luhn check, IBANs the check modulo 97, and dates the calendar, from 1900 to 2099; look-alikes
-    that fail stay as they are. A null text stays null, and has no spans. With `restore`, the same key gives the
-    original text back. A digest of the key is part of the query plan, so guard plans and event logs like the key.
+    that fail stay as they are. No pseudonym equals its value. A date keeps the little that its spellings show: whether
+    the day is under 10 or over 12, and whether the month is May or has two digits. A phone number of a country without
+    a fixed length takes in plain numbers that follow it, but no other personal value.
+
+    A null text stays null, and has no spans. With `restore`, the same key gives the original text back. A digest of
+    the key is part of the query plan, so guard plans and event logs like the key.
     """
     if not kinds or not set(kinds) <= set(KINDS):
         raise ValueError(f"kinds must be some of {KINDS}.")

@@ -5,6 +5,7 @@ import ipaddress
 import random
 import re
 from collections import Counter
+from hashlib import sha256
 
 import pytest
 
@@ -166,3 +167,72 @@ def test_ibans_are_cut_at_their_own_length_and_hide_no_card(spark):
     assert found[0] == found[1] == found[2] != []
     assert [[(kind, value.replace(" ", "")) for kind, value in own] for own in found[3:6]] == found[6:]
     assert [kind for own in found[6:] for kind, _ in own] == ["iban"] * 3
+
+
+def hide_and_restore(spark, texts):
+    hidden = [row.text for row in sorted(pseudonymise(documents(spark, list(enumerate(texts))), "k").collect())]
+    restored = pseudonymise(documents(spark, list(enumerate(hidden))), "k", restore=True)
+    assert [row.text for row in sorted(restored.collect())] == texts
+    return hidden
+
+
+def test_mailboxes_change_in_every_script(spark):
+    names = ["张伟", "राम", "محمد", "김", "さくら", "𠮷", "Łukasz", "łUKASZ", "ǅß", "İı", "Ωμέγας", "a", "7"]
+    hidden = hide_and_restore(spark, [f"to {name}@example.in" for name in names])
+    new = [text.removeprefix("to ").removesuffix("@example.in") for text in hidden]
+    assert all(old != own and len(old) == len(own) for old, own in zip(names, new))
+    assert all(ord(a) // 128 == ord(b) // 128 for a, b in zip("".join(names[:6]), "".join(new[:6])))
+    assert new[6].swapcase() == new[7]
+
+
+def plain_permutation(values, radices, tweak):
+    def passes(numbers, sign):
+        for number in numbers:
+            parts = sha256(b"k").hexdigest(), tweak, len(state), number, *state[1 - number % 2 :: 2]
+            seed = sha256("|".join(map(str, parts)).encode()).hexdigest()
+            for at in range(number % 2, len(state), 2):
+                state[at] = (state[at] + sign * int(sha256(f"{seed}|{at}".encode()).hexdigest()[:15], 16)) % radices[at]
+
+    state = list(values)
+    passes(range(1, 11), 1)
+    for at, radix in enumerate(radices):
+        state[at] = (state[at] + 1) % radix
+        if state[at]:
+            break
+    passes(range(10, 0, -1), -1)
+    return state
+
+
+def plain_digits(value, n_kept, tweak, checked=False):
+    digits = re.sub(r"\D", "", value)[: -1 if checked else None]
+    moved = plain_permutation(map(int, digits[n_kept:]), [10] * (len(digits) - n_kept), tweak + digits[:n_kept])
+    digits = digits[:n_kept] + "".join(map(str, moved))
+    new = iter(next(filter(passes_luhn, (digits + last for last in "0123456789"))) if checked else digits)
+    return re.sub(r"\d", lambda _: next(new), value)
+
+
+def plain_date(form):
+    months, ranks = [1, 2, 3, 4, 6, 7, 8, 9], plain_permutation([84, 2, 6], [200, 8, 9], "date|1|1")
+    return datetime.date(1900 + ranks[0], months[ranks[1]], ranks[2] + 1).strftime(form)
+
+
+def test_mixtures_of_neighbouring_values_get_the_pseudonyms_of_a_plain_cipher(spark):
+    area, group, serial = plain_permutation([218, 8, 9998], [898, 99, 9999], "ssn")
+    letter, digit = plain_permutation([7, 1], [10, 26], "emailexample.com")[::-1]
+    forms = ["%-m/%-d/%Y", "%-d.%-m.%Y", "%d %B %Y", "%-d %b %Y", "%B %d, %Y", "%b %-d, %Y", "%d-%b-%Y", "%Y-%m-%d"]
+    pseudonyms = {
+        **{card: plain_digits(card, 1, "card", True) for card in ("4111111111111111", "3782 822463 10005")},
+        "4539 1488 0343 6467;": plain_digits("4539 1488 0343 6467;", 1, "card", True),
+        **{phone: plain_digits(phone, 3, "phone") for phone in ("+49 30 901820", "+33 1 23 45 67 89", "+352 47 11 22")},
+        "+44 20 7946 0018 24 hours": plain_digits("+44 20 7946 0018", 3, "phone") + " 24 hours",
+        **{phone: plain_digits(phone, 0, "phone") for phone in ("(202) 555-0143", "202.555.0143")},
+        "219-09-9999": f"{area + 1 + (area >= 665):03}-{group + 1:02}-{serial + 1:04}",
+        "192.0.2.17": ".".join(map(str, plain_permutation([192, 0, 2, 17], [256] * 4, "ipv4"))),
+        "7B@example.com": f"{digit}{chr(65 + letter)}@example.com",
+        **{datetime.date(1984, 3, 7).strftime(form): plain_date(form) for form in forms},
+        "and": "and",
+    }
+    mixtures = [random.Random(seed).choices(list(pseudonyms), k=12) for seed in range(250)]
+    assert hide_and_restore(spark, [" ".join(values) for values in mixtures]) == [
+        " ".join(map(pseudonyms.get, values)) for values in mixtures
+    ]
