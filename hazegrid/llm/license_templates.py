@@ -59,12 +59,16 @@ _GNU_DISCLAIMER = """This program is distributed in the hope that it will be use
 even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the {name} for more details. You
 should have received a copy of the {name} along with this program."""
 
+_GNU_TITLE = "{name} Version {version}, {date}"
+
 _GNU = {
-    "GPL-2.0": ("GNU General Public License", "2"),
-    "GPL-3.0": ("GNU General Public License", "3"),
-    "LGPL-2.1": ("GNU Lesser General Public License", "2.1"),
-    "LGPL-3.0": ("GNU Lesser General Public License", "3"),
-    "AGPL-3.0": ("GNU Affero General Public License", "3"),
+    "GPL-1.0": ("GNU General Public License", "1", "February 1989"),
+    "GPL-2.0": ("GNU General Public License", "2", "June 1991"),
+    "GPL-3.0": ("GNU General Public License", "3", "29 June 2007"),
+    "LGPL-2.0": ("GNU Library General Public License", "2", "June 1991"),
+    "LGPL-2.1": ("GNU Lesser General Public License", "2.1", "February 1999"),
+    "LGPL-3.0": ("GNU Lesser General Public License", "3", "29 June 2007"),
+    "AGPL-3.0": ("GNU Affero General Public License", "3", "19 November 2007"),
 }
 
 _CREATIVE_COMMONS = {"BY": "Attribution", "NC": "NonCommercial", "ND": "NoDerivatives", "SA": "ShareAlike"}
@@ -75,10 +79,11 @@ _NAMES = {
     "BSD-2-Clause": "BSD 2-Clause License",
     "BSD-3-Clause": "BSD 3-Clause License",
     "Apache-2.0": "Apache License, Version 2.0",
+    "MPL-1.1": "Mozilla Public License, Version 1.1",
     "MPL-2.0": "Mozilla Public License, Version 2.0",
     "Unlicense": "Unlicense",
     "CC0-1.0": "CC0 1.0 Universal Public Domain Dedication",
-    **{spdx: f"{name}, version {version}" for spdx, (name, version) in _GNU.items()},
+    **{spdx: f"{name}, version {version}" for spdx, (name, version, _) in _GNU.items()},
     **{
         f"CC-{terms}-4.0": f"Creative Commons {'-'.join(map(_CREATIVE_COMMONS.get, terms.split('-')))} 4.0 License"
         for terms in ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND")
@@ -102,11 +107,12 @@ TEMPLATES = (
     ("Apache-2.0", _APACHE),
     ("MPL-2.0", _MOZILLA),
     ("Unlicense", _UNLICENSE),
+    ("CC0-1.0", "Creative Commons Legal Code CC0 1.0 Universal"),
     (RESERVED, "All rights reserved."),
     *(
-        (spdx, wording.format(name=name, version=version))
-        for spdx, (name, version) in _GNU.items()
-        for wording in (_GNU_GRANT, f"{_GNU_GRANT}\n\n{_GNU_DISCLAIMER}")
+        (spdx, wording.format(name=name, version=version, date=date))
+        for spdx, (name, version, date) in _GNU.items()
+        for wording in (_GNU_TITLE, _GNU_GRANT, f"{_GNU_GRANT}\n\n{_GNU_DISCLAIMER}")
     ),
     *((spdx, notice.format(name=name, spdx=spdx)) for spdx, name in _NAMES.items() for notice in _NOTICES),
 )

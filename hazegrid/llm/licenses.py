@@ -3,16 +3,20 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hazegrid.llm.columns import bind, whole_text
+from hazegrid.llm.columns import bind, spans_between, whole_text
 from hazegrid.llm.license_templates import RESERVED, builtin_templates
 from hazegrid.operators.salting import join_groups, per_salt, salts
 from hazegrid.storage import new_folder, save, snapshot, temporary_snapshots
 
 UNRECOGNISED = "NOASSERTION"
 
-_LICENSE_FILE = r"(?i)(?:^|/)(?:(?:un)?licen[cs]e|copying)(?:[-_][\w-]+(?:\.\d+)*)?(?:\.(?:txt|md|rst|lesser|lib))?$"
-_CUE = r"(?i)licen[cs]e|copyright|rights\W++reserved|public\W++domain|permission|redistribut"
-_CUE_CHAIN = rf"(?im)^.*?(?:{_CUE})(?:(?s:.){{0,500}}?(?:{_CUE}|warrant|\bliab|damage))*+.*"
+_FAMILY = r"(?:mit|bsd|apache|[al]?gpl|mpl|isc|cc0)(?:[-_]?v?\d++(?:\.\d++)*+)?"
+_LICENSE_FILE = (
+    rf"(?i)(?:^|/)(?:{_FAMILY}[-_.])?(?:(?:un)?licen[cs]e|copying)(?:[-_][\w-]+(?:\.\d+)*|\.{_FAMILY})?"
+    r"(?:\.(?:txt|md|rst|lesser|lib))?$"
+)
+_CUE = r"licen[cs]e|copyright|rights\W++reserved|public\W++domain|permission|redistribut|creative\W++commons"
+_MAX_FURTHER_CUES = 300
 _PARAGRAPH_BREAK = r"\n[^\p{L}\p{N}]*\n"
 _RUN_PARAGRAPHS = 5  # the BSD 3-Clause License has as many; a notice with more is taken whole as a chain of cues
 _DELIMITERS = [(r"/\*", r"\*/"), ("<!--", "-->"), ('"{3}', '"{3}'), ("'{3}", "'{3}")]
@@ -20,10 +24,47 @@ _COMMENT_BLOCK = r"(?m)(?:^[ \t]*+(?:#|//|/?\*|--|;|%)[^\n]*+\n?)++"
 _HOLDER = r"(?m)^[^\w\n]*+copyright\W++(?:c\W++)?\d{4}.*?(?=all rights reserved|licen[cs]e|released|permission|$)"
 _WORD = r"\d++(?:\.\d++)*+|\p{L}++"
 
+_SPDX_TAG = "SPDX-License-Identifier:"
+_SPDX_NAME = r"[ \t(]*+\w++(?:[.-]\w++)*+\+?[ \t)]*+"
+_SPDX_LINE = rf"{_SPDX_TAG}({_SPDX_NAME}(?:(?i:AND|OR|WITH)\b{_SPDX_NAME})*+)"
 
-def _paragraph_runs(paragraphs: Column) -> Column:
+
+def _words(text: Column) -> Column:
+    """The words and numbers of a text, in one spelling. Names of copyright holders don't count."""
+    cleaned = F.regexp_replace(F.lower(text), _HOLDER, "")
+    uniform = F.regexp_replace(F.replace(cleaned, F.lit("licence"), F.lit("license")), r"(?<=\d)\.0\b", "")
+    return F.regexp_extract_all(uniform, F.lit(_WORD), 0)
+
+
+def _cue(templates: DataFrame) -> str:
+    """What a passage must hold to be compared: a usual word of licences, or a longest of a template without any."""
+    longest_first = F.array_sort(F.array_distinct(_words(F.col("text"))), lambda a, b: F.length(b) - F.length(a))
+    further = templates.where(~F.col("text").rlike(f"(?i){_CUE}")).select(F.explode(F.slice(longest_first, 1, 3)))
+    words = [word for (word,) in further.distinct().take(_MAX_FURTHER_CUES + 1)]
+    if len(words) > _MAX_FURTHER_CUES:
+        return f"(?:{_WORD})"
+    return f"(?iu:{'|'.join([_CUE, *words])})" if words else f"(?i:{_CUE})"
+
+
+def _located(text: Column, pattern: str, between: bool = False) -> Column:
+    """The matches of a pattern, or the stretches `between` them, each with its `start`, `end` and `text`."""
+
+    def with_spans(parts: Column) -> Column:
+        gaps = F.array_prepend(matches, F.lit("")) if between else F.split(text, pattern)
+        return F.zip_with(spans_between(gaps, parts), parts, lambda span, part: span.withField("text", part))
+
+    matches = F.regexp_extract_all(text, F.lit(pattern), 0)
+    wanted = F.split(text, pattern) if between else matches
+    return bind(wanted, lambda parts: F.when(F.size(parts) > 0, with_spans(parts)))
+
+
+def _paragraph_runs(paragraphs: Column, cue: str) -> Column:
     """Paragraphs with a cue, alone and joined: the runs that have at most one paragraph without a cue at either end."""
 
+    def joined(run: Column) -> Column:
+        ends = run[0]["start"].alias("start"), F.element_at(run, -1)["end"].alias("end")
+        return F.struct(*ends, F.array_join(run["text"], "\n\n").alias("text"))
+
     def runs(cued: Column) -> Column:
         def of_length(length: int) -> Column:
             inward = min(length - 1, 1)
@@ -34,86 +75,133 @@ def _paragraph_runs(paragraphs: Column) -> Column:
                 return (last < F.size(cued)) & opens & (F.get(cued, last) | F.get(cued, last - inward))
 
             firsts = F.filter(F.sequence(F.lit(0), F.size(cued) - 1), is_framed)
-            return F.transform(firsts, lambda first: F.array_join(F.slice(paragraphs, first + 1, length), "\n\n"))
+            return F.transform(firsts, lambda first: F.slice(paragraphs, first + 1, length))
 
-        return F.concat(*map(of_length, range(1, _RUN_PARAGRAPHS + 1)))
+        return F.transform(F.concat(*map(of_length, range(1, _RUN_PARAGRAPHS + 1))), joined)
 
-    return bind(F.transform(paragraphs, lambda paragraph: paragraph.rlike(_CUE)), runs)
+    return bind(F.transform(paragraphs, lambda paragraph: paragraph["text"].rlike(cue)), runs)
 
 
-def _passages(text: Column, is_license_file: Column) -> Column:
+def _passages(text: Column, is_license_file: Column, cue: str) -> Column:
     """What may state a licence, anywhere in a text: lines, comments, docstrings and paragraphs; a licence file whole.
 
     A notice that nothing sets off from its surroundings is taken as the lines in which cues follow each other closely.
     """
+    chain = rf"(?im)^.*?{cue}(?:(?s:.){{0,500}}?(?:{cue}|warrant|\bliab|damage))*+.*"
     delimited = (rf"(?s){opening}.*?(?:{closing}|\z)" for opening, closing in _DELIMITERS)
-    blocks = (F.regexp_extract_all(text, F.lit(block), 0) for block in (_COMMENT_BLOCK, _CUE_CHAIN, *delimited))
-    of_any_file = F.concat(F.split(text, "\n"), *blocks, bind(F.split(text, _PARAGRAPH_BREAK), _paragraph_runs))
-    of_license_file = F.when(is_license_file, F.array_append(F.split(text, r"\n\s*\n"), text)).otherwise(F.array())
-    with_cue = F.filter(F.concat(of_any_file, of_license_file), lambda passage: passage.rlike(_CUE))
-    return F.when(text.rlike(_CUE), F.array_distinct(with_cue))
+    kinds = F.array(
+        _located(text, "\n", between=True),
+        *(_located(text, block) for block in (_COMMENT_BLOCK, chain, *delimited)),
+        bind(_located(text, _PARAGRAPH_BREAK, between=True), lambda paragraphs: _paragraph_runs(paragraphs, cue)),
+        F.when(is_license_file, _located(text, r"\n\s*\n", between=True)),
+    )
+    cued = F.filter(F.flatten(F.array_compact(kinds)), lambda passage: passage["text"].rlike(cue))
+    whole = F.array(F.struct(F.lit(0).alias("start"), F.length(text).alias("end"), text.alias("text")))
+    both = F.array(F.when(text.rlike(cue), cued), F.when(is_license_file, whole))
+    return F.flatten(F.array_compact(both))
+
+
+def _declared(text: Column) -> Column:
+    """The licences that a text's SPDX expressions name, in lower case, without exceptions and without "or later"."""
+    expressions = F.lower(F.array_join(F.regexp_extract_all(text, F.lit(_SPDX_LINE), 1), " "))
+    names = F.regexp_replace(expressions, r"(?<![\w.-])(?:and|or|with\s++\S++)(?![\w.-])|-only\b|-or-later\b", " ")
+    return F.when(text.contains(_SPDX_TAG), F.array_distinct(F.regexp_extract_all(names, F.lit(r"[\w.-]++"), 0)))
 
 
 def _term_frequencies(texts: DataFrame, key: str) -> DataFrame:
-    """Per `key` and `term` (a word or two neighbours), 1 + log of its count. Names of copyright holders don't count."""
-    cleaned = F.regexp_replace(F.lower("text"), _HOLDER, "")
-    uniform = F.regexp_replace(F.replace(cleaned, F.lit("licence"), F.lit("license")), r"(?<=\d)\.0\b", "")
+    """Per `key` and `term` (a word or two neighbours), 1 + log of its count."""
 
     def with_pairs(words: Column) -> Column:
         pairs = F.transform(words, lambda word, place: F.concat(word, F.lit(" "), F.get(words, place + 1)))
         return F.concat(words, F.array_compact(pairs))
 
-    term = F.explode(bind(F.regexp_extract_all(uniform, F.lit(_WORD), 0), with_pairs)).alias("term")
+    term = F.explode(bind(_words(F.col("text")), with_pairs)).alias("term")
     return texts.select(key, term).groupBy(key, "term").agg((1 + F.log(F.count("*"))).alias("tf"))
 
 
 def match_templates(passages: DataFrame, templates: DataFrame) -> DataFrame:
-    """Per `passage` (with a `text`) that shares a term with a template: the nearest `license` and the `similarity`.
+    """Per `passage` (with a `text`) that shares a term with a template: each nearest `license` and the `similarity`.
 
-    That is the cosine of sparse TF-IDF vectors, joined on their terms; a tie goes to the first licence in the
-    alphabet. Inverse frequencies count licences, so that a verdict doesn't depend on what else is scanned, and a term
-    of no template weighs like the rarest.
+    That is the cosine of sparse TF-IDF vectors, joined on their terms. Inverse frequencies count licences, so that a
+    verdict doesn't depend on what else is scanned, and a term of no template weighs like the rarest. `same_version`
+    says whether the passage has all those numbers of the licence's name that the template has.
     """
     named = templates.select(F.struct("license", F.xxhash64("text").alias("wording")).alias("template"), "text")
     template_terms = snapshot(_term_frequencies(named.distinct(), "template"), "template-terms")
     n_licenses = template_terms.select("template.license").distinct().count()
     rarest = F.log(F.lit(1.0 + n_licenses))
     idf = template_terms.groupBy("term").agg(F.log(1 + n_licenses / F.count_distinct("template.license")).alias("idf"))
-    weighted = template_terms.join(idf, "term").withColumn("weight", F.col("tf") * F.col("idf"))
-    norms = weighted.groupBy("template").agg(F.expr("sqrt(sum(weight * weight)) AS norm"))
-    posting = F.struct("template", (F.col("weight") / F.col("norm")).alias("unit_weight"))
+    is_version = F.col("term").rlike(r"^\d") & F.array_contains(_words(F.col("template.license")), F.col("term"))
+    weighted = template_terms.join(idf, "term").withColumns({"weight": F.expr("tf * idf"), "is_version": is_version})
+    norms = weighted.groupBy("template").agg(
+        F.expr("sqrt(sum(weight * weight)) AS norm"), F.count_if("is_version").alias("n_numbers")
+    )
+    posting = F.expr("struct(template, weight / norm AS unit_weight, is_version, n_numbers)")
     postings = weighted.join(norms, "template").groupBy("term", "idf").agg(F.collect_list(posting).alias("postings"))
 
-    together = passages.repartition("passage")  # every sum below is within a passage, so no term is shuffled
+    # Every sum below is within a passage, so no term is shuffled. Terms multiply the bytes, so no tasks are merged.
+    together = passages.repartition(4 * int(passages.sparkSession.conf.get("spark.sql.shuffle.partitions")), "passage")
     terms = _term_frequencies(together, "passage").join(snapshot(postings, "template-postings"), "term", "left")
     vectors = terms.select("passage", "postings", (F.col("tf") * F.coalesce("idf", rarest)).alias("weight"))
     lengths = vectors.groupBy("passage").agg(F.expr("sqrt(sum(weight * weight)) AS norm"))
     products = (
         vectors.select("passage", "weight", F.inline("postings"))
-        .groupBy("passage", "template").agg(F.expr("round(sum(weight * unit_weight), 9) AS product"))
-        .groupBy("passage").agg(F.expr("min(struct(-product AS behind, template.license)) AS nearest"))
+        .groupBy("passage", "template", "n_numbers")
+        .agg(F.expr("round(sum(weight * unit_weight), 9) AS product"), F.expr("count_if(is_version) AS n_shared"))
+        .withColumn("rank", F.expr("rank() OVER (PARTITION BY passage ORDER BY product DESC)"))
+        .where("rank = 1")
+        .groupBy("passage", "template.license", "product").agg(F.expr("bool_or(n_shared = n_numbers) AS same_version"))
     )
     return products.join(lengths, "passage").selectExpr(
-        "passage", "nearest.license", "round(-nearest.behind / norm, 6) AS similarity"
+        "passage", "license", "round(product / norm, 6) AS similarity", "same_version"
     )
 
 
+def _separate_notices(claims: Column) -> Column:
+    """From the most similar down, the claims that overlap none that is more similar and stands."""
+
+    def add(standing: Column, claim: Column) -> Column:
+        def overrules(other: Column) -> Column:
+            overlaps = (other["start"] < claim["end"]) & (claim["start"] < other["end"])
+            return overlaps & (other["similarity"] > claim["similarity"])
+
+        return F.when(F.exists(standing, overrules), standing).otherwise(F.array_append(standing, claim))
+
+    return F.aggregate(F.sort_array(claims, asc=False), F.slice(claims, 1, 0), add)
+
+
 def _own_licenses(files: DataFrame, templates: DataFrame, min_similarity: float) -> DataFrame:
-    """Per `file` that states a licence, the best match among its passages. A shared notice is compared only once."""
-    claims = files.select("file", F.explode("passages").alias("text")).withColumn("passage", F.unhex(F.md5("text")))
-    distinct = snapshot(claims.groupBy("passage", "text").agg(salts("file")), "license-passages")
+    """Per `file` that states any: its `licenses`, and the least `similarity`. A shared notice is compared only once."""
+    passages = files.select("file", F.inline("passages")).withColumn("passage", F.unhex(F.md5("text")))
+    distinct = snapshot(passages.groupBy("passage", "text").agg(salts("file")), "license-passages")
     matches = match_templates(distinct, templates).where(F.col("similarity") >= min_similarity)
     verdicts = per_salt(distinct.select("passage", "salts").join(matches, "passage"))
-    rank = F.struct(F.col("license") == RESERVED, -F.col("similarity"), "license")
-    stated = join_groups(claims.drop("text"), verdicts, ["passage"], "file").where("license IS NOT NULL")
-    return stated.groupBy("file").agg(F.min_by(F.struct("license", "similarity"), rank).alias("own"))
+    noticed = join_groups(passages.drop("text"), verdicts, ["passage"], "file").where("license IS NOT NULL").selectExpr(
+        "file",
+        f"if(license = '{RESERVED}', 0, if(same_version, 2, 1)) AS weight",
+        f"struct(similarity, if(same_version, license, '{UNRECOGNISED}') AS license, start, end) AS claim",
+    )
+    known = templates.groupBy(F.lower("license").alias("name")).agg(F.min("license").alias("license"))
+    declared = files.selectExpr("file", "explode(declared) AS name").join(snapshot(known, "names"), "name", "left")
+    claims = noticed.union(declared.selectExpr(
+        "file", "2", f"struct(if(license IS NULL, NULL, 1D), coalesce(license, '{UNRECOGNISED}'), 0, 0)"
+    ))
+    weightiest = (
+        claims.groupBy("file", "weight").agg(F.collect_set("claim").alias("claims"))
+        .groupBy("file").agg(F.max_by("claims", "weight").alias("claims"))
+    )
+    stated = weightiest.select("file", F.inline(_separate_notices(F.col("claims"))))
+    own = "struct(sort_array(collect_list(license)) AS licenses, min(similarity) AS similarity) AS own"
+    per_license = stated.groupBy("file", "license").agg(F.max("similarity").alias("similarity"))
+    return per_license.groupBy("file").agg(F.expr(own))
 
 
 def _inherited_licenses(files: DataFrame) -> DataFrame:
     """Per `folder`, with its salts, what the licence files of its nearest ancestor that has any say."""
-    terms = F.array_join(F.sort_array(F.collect_set(F.coalesce("own.license", F.lit(UNRECOGNISED)))), " AND ")
+    terms = F.array_join(F.sort_array(F.collect_set(F.coalesce("license", F.lit(UNRECOGNISED)))), " AND ")
     grant = F.struct(terms.alias("license"), F.min("own.similarity").alias("similarity"), F.min("path").alias("path"))
-    granting = files.where("is_license_file").groupBy(F.col("folder").alias("ancestor")).agg(grant.alias("inherited"))
+    stated = files.where("is_license_file").withColumn("license", F.explode_outer("own.licenses"))
+    granting = stated.groupBy(F.col("folder").alias("ancestor")).agg(grant.alias("inherited"))
 
     folders = files.where("folder IS NOT NULL").groupBy("folder").agg(salts("file"))
     ancestry = folders.selectExpr(
@@ -127,10 +215,13 @@ def _inherited_licenses(files: DataFrame) -> DataFrame:
 def scan_licenses(files: DataFrame, templates: DataFrame | None = None, min_similarity: float = 0.7) -> DataFrame:
     """Per row of `files` (`doc_id`, `path`, `text`): its `license`, the `similarity`, `origin` and `license_path`.
 
-    A file whose own text matches one of `templates` (`license`, `text`) has the origin `header`, or `license_file` if
-    it is named like one. A grant outranks a mere "all rights reserved". Any other file has `inherited` from the nearest
-    folder above it with licence files, whose licences are joined by AND, or else has `none` and a null licence. A
-    licence file that matches nothing is NOASSERTION, and hands that down instead of the terms from further up.
+    A file whose own text matches some of `templates` (`license`, `text`) has the origin `header`, or `license_file` if
+    it is named like one. It has the best match of every separate notice, both of a tie, and every licence that an SPDX
+    expression names, even as a choice; they are joined by AND. An unknown SPDX name is NOASSERTION. So is a notice in a
+    version that no template has, unless the file also has a known one. All of these outrank "all rights reserved".
+
+    Any other file has `inherited` from the nearest folder above it with licence files, or else has `none` and a null
+    licence. A licence file that matches nothing is NOASSERTION, and hands that down instead of the terms further up.
 
     Paths are separated by slashes and start with the repository's name. A file without a path can't inherit. Rows
     with null or repeated ids or paths are each judged on their own text.
@@ -141,27 +232,29 @@ def scan_licenses(files: DataFrame, templates: DataFrame | None = None, min_simi
     folder = bind(steps, lambda names: F.slice(names, 1, F.greatest(F.size(names) - 1, F.lit(0))))
     is_license_file = F.coalesce(F.col("path").rlike(_LICENSE_FILE), F.lit(False))
     texts = files.select("doc_id", F.col("path").cast("string"), whole_text().alias("text"))
+    undeclared = F.when(F.col("text").contains(_SPDX_TAG), F.regexp_replace("text", _SPDX_LINE, ""))
     with temporary_snapshots(spark):
-        listed = snapshot(texts.select(
+        listed = snapshot(texts.withColumn("undeclared", F.coalesce(undeclared, "text")).select(
             "doc_id",
             "path",
             F.monotonically_increasing_id().alias("file"),
             folder.alias("folder"),
             is_license_file.alias("is_license_file"),
-            _passages(F.col("text"), is_license_file).alias("passages"),
+            _passages(F.col("undeclared"), is_license_file, _cue(templates)).alias("passages"),
+            _declared(F.col("text")).alias("declared"),
         ), "files")
         own = _own_licenses(listed, templates, min_similarity)
-        judged = snapshot(listed.drop("passages").join(own, "file", "left"), "own-licenses")
+        judged = snapshot(listed.drop("passages", "declared").join(own, "file", "left"), "own-licenses")
         resolved = join_groups(judged, per_salt(_inherited_licenses(judged)), ["folder"], "file")
 
         def verdict(origin: str, name: Column | str, similarity: Column | str, path: Column | str) -> Column:
             fields = F.struct(name, similarity, F.lit(origin), path)
             return fields.cast("struct<license: string, similarity: double, origin: string, license_path: string>")
 
-        own_or_unknown = F.coalesce("own.license", F.lit(UNRECOGNISED))
+        own_or_unknown = F.coalesce(F.array_join("own.licenses", " AND "), F.lit(UNRECOGNISED))
         found = (
             F.when(F.col("is_license_file"), verdict("license_file", own_or_unknown, "own.similarity", "path"))
-            .when(F.isnotnull("own"), verdict("header", "own.license", "own.similarity", "path"))
+            .when(F.isnotnull("own"), verdict("header", own_or_unknown, "own.similarity", "path"))
             .when(F.isnull("inherited"), verdict("none", F.lit(None), F.lit(None), F.lit(None)))
             .otherwise(verdict("inherited", "inherited.license", "inherited.similarity", "inherited.path"))
         )

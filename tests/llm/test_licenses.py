@@ -3,6 +3,7 @@
 import math
 import textwrap
 from collections import Counter
+from pathlib import Path
 
 import pyarrow as pa
 import pytest
@@ -101,3 +102,54 @@ def test_similarity_is_the_cosine_of_tf_idf_vectors(spark):
         own = vector(passages[row.passage][1])
         cosine, name = max((sum(own.get(t, 0) * w for t, w in vector(text).items()), name) for name, text in templates)
         assert (row.license, row.similarity) == (name, pytest.approx(cosine, abs=1e-6))
+
+
+# Notices as projects word them, which differs from the templates.
+GPL_HEADER = """# This file is part of Quillpress.
+#
+# Quillpress is free software; you can redistribute it and/or modify it under
+# the terms of the GNU General Public License as published by the Free Software
+# Foundation; either version {}, or (at your option) any later version.
+#
+# Quillpress is distributed in the hope that it will be useful, but WITHOUT ANY
+# WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR
+# A PARTICULAR PURPOSE.  See the GNU General Public License for more details.
+"""
+MIT_NOTICE = as_comment(FULL_TEXT["MIT"].replace("the authors or copyright\nholders", "Quill Works"))
+BSD_TERMS = FULL_TEXT["BSD-2-Clause"].replace("the copyright holders", "Quill Works").upper()
+
+
+def test_every_licence_of_a_file_is_reported_and_an_unknown_one_inherits_nothing(spark):
+    cases = {
+        "r/MIT-LICENSE": (MIT_NOTICE, "MIT"),
+        "r/plain.c": ("", "MIT"),
+        "r/both.c": (f"{GPL_HEADER.format(3)}\n{MIT_NOTICE}", "GPL-3.0 AND MIT"),
+        "r/old.c": (GPL_HEADER.format(1), "GPL-1.0"),
+        "r/future.c": (GPL_HEADER.format(7), "NOASSERTION"),
+        "r/kernel.h": ("/* SPDX-License-Identifier: GPL-2.0 WITH Linux-syscall-note */", "GPL-2.0"),
+        "r/choice.rs": ("// SPDX-License-Identifier: (LGPL-2.1-or-later OR apache-2.0)", "Apache-2.0 AND LGPL-2.1"),
+        "r/eclipse.java": ("// SPDX-License-Identifier: EPL-2.0", "NOASSERTION"),
+        "r/mixed.html": ("<!-- SPDX-License-Identifier: BUSL-1.1 AND GPL-3.0+-->", "GPL-3.0 AND NOASSERTION"),
+        "s/LICENSE": (f"{GPL_HEADER.format(3).replace('#', '')}\n\n{BSD_TERMS}", "BSD-2-Clause AND GPL-3.0"),
+        "s/a.c": ("", "BSD-2-Clause AND GPL-3.0"),
+        "t/LICENSE.MIT": (MIT_NOTICE, "MIT"),
+        "t/a.c": ("", "MIT"),
+    }
+    installed = {
+        "Apache-2.0": "Apache-2.0", "BSD": "BSD-3-Clause", "CC0-1.0": "CC0-1.0", "GPL-1": "GPL-1.0", "GPL-2": "GPL-2.0",
+        "GPL-3": "GPL-3.0", "LGPL-2": "LGPL-2.0", "LGPL-2.1": "LGPL-2.1", "LGPL-3": "LGPL-3.0", "MPL-1.1": "MPL-1.1",
+        "MPL-2.0": "MPL-2.0", "Artistic": "NOASSERTION", "GFDL-1.3": "NOASSERTION",
+    }
+    for path in Path("/usr/share/common-licenses").glob("*"):  # whole texts, on systems that have them
+        if path.name in installed:
+            cases[f"{path.name}/COPYING"] = path.read_text(), installed[path.name]
+    result = scan_licenses(files(spark, [(None, path, text) for path, (text, _) in cases.items()]))
+    assert dict(result.select("path", "license").collect()) == {path: name for path, (_, name) in cases.items()}
+
+
+def test_templates_need_no_english_cue_and_a_tie_names_both(spark):
+    terms = "Dieses Werk darf frei vervielfältigt und weitergegeben werden."
+    templates = table(spark, [("Frei", terms), ("Auch-Frei", terms)], license=pa.string(), text=pa.string())
+    rows = [(1, "a/x.txt", f"{prose(1, 50)}\n{terms.upper()}\n"), (2, "b/LICENSE", terms), (3, "c/y.txt", "frei")]
+    found = scan_licenses(files(spark, rows), templates).select("doc_id", "license")
+    assert dict(found.collect()) == {1: "Auch-Frei AND Frei", 2: "Auch-Frei AND Frei", 3: None}
