@@ -23,7 +23,7 @@ _RUN_BYTES = 1 << 21
 
 
 class TournamentTree:
-    """The free space of `n_bins` bins at the leaves of a binary tree, in which each node holds its children's larger."""
+    """The free space of `n_bins` bins at the leaves of a binary tree, whose nodes hold their larger child."""
 
     def __init__(self, n_bins: int, capacity: int) -> None:
         self._capacity = capacity

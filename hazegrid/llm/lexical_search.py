@@ -79,7 +79,8 @@ def _search_trees(vectors: DataFrame, search: Broadcast, k: int, k1_tenths: int)
                 ids, norms = (batch[name][run].to_pylist() for name in ("doc_id", "norm"))
                 terms, counts = (batch[name][run].flatten().to_numpy() for name in ("terms", "counts"))
                 leaders.search(grow_tree(ids, norms, offsets_of(sizes[run]), frequency_rank[terms], counts))
-        yield pa.RecordBatch.from_pylist([{**row, "item": serials[row["item"]]} for row in leaders.rows()], arrow_schema)
+        rows = [{**row, "item": serials[row["item"]]} for row in leaders.rows()]
+        yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
     return vectors.mapInArrow(search_all, schema)
 

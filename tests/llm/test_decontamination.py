@@ -151,7 +151,8 @@ def test_short_items_match_exactly_and_skipped_ones_are_reported(spark, caplog):
         [(1, 1, 0, 0, 14), (2, 1, 0, 8, 22), (3, 2, 0, 2, 2 + len(chinese)), (4, 3, 0, 0, 6), (4, 4, 0, 7, 8)]
     )
     assert re.search(r"2 benchmark items .* skipped: \[(5, 6|6, 5)\]", caplog.text)
-    assert rows_of(drop_contaminated(docs, items, on_short_lines=True), "doc_id", "text") == Counter([*clean, (10, None)])
+    strictly_kept = drop_contaminated(docs, items, on_short_lines=True)
+    assert rows_of(strictly_kept, "doc_id", "text") == Counter([*clean, (10, None)])
     assert rows_of(docs, "doc_id") - rows_of(drop_contaminated(docs, items), "doc_id") == {(3,): 1}
 
 

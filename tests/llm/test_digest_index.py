@@ -71,4 +71,5 @@ def test_several_loads_agree_with_a_plain_dictionary(spark):
         plain = sorted((doc_id, re.sub(r"\s+", " ", text)) for doc_id, text in rows)
         sizes = Counter(text for _, text in plain)
         expected = [(n, keepers.setdefault(text, n), sizes[text], keepers[text] == n) for n, text in plain]
-        assert rows_of(index.add(documents(spark, rows)), "doc_id", "keep_id", "group_size", "kept") == Counter(expected)
+        decisions = index.add(documents(spark, rows))
+        assert rows_of(decisions, "doc_id", "keep_id", "group_size", "kept") == Counter(expected)

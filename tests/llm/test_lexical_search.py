@@ -63,7 +63,7 @@ def items(spark, rows):
     return table(spark, rows, item_id=pa.int64(), text=pa.string())
 
 
-@pytest.mark.parametrize(("k", "k1", "b", "block_chars", "entries"), [(10, 8, 75, 10**6, 10**6), (3, 12, 100, 1500, 90)])
+@pytest.mark.parametrize("k, k1, b, block_chars, entries", [(10, 8, 75, 10**6, 10**6), (3, 12, 100, 1500, 90)])
 def test_rankings_equal_brute_force(spark, monkeypatch, k, k1, b, block_chars, entries):
     monkeypatch.setattr(lexical_search, "_ENTRIES_PER_TREE", entries)
     ranked = rank_documents(documents(spark, DOCS), items(spark, ITEMS), k, k1, b, block_chars)

@@ -105,7 +105,7 @@ def test_an_empty_corpus_has_no_root(spark):
 
 
 def test_the_drill_fails_exactly_the_changed_documents(spark, small_dir):
-    rows = [tuple(row.values()) for row in pq.read_table(f"{small_dir}/documents.parquet", columns=[*FIELDS]).to_pylist()]
+    rows = [*zip(*pq.read_table(f"{small_dir}/documents.parquet", columns=[*FIELDS]).to_pydict().values())]
     expected = Counter()
     for row, subroot, root, proof in plain_manifest(rows):
         text = row[4] if zlib.crc32(str(row[0]).encode()) % 2 else row[4] and row[4].replace("\n", "")

@@ -86,4 +86,5 @@ def test_exactly_one_row_of_each_class_stays(spark):
 
 
 def test_an_empty_table(spark):
-    assert near_duplicate_classes(documents(spark, [])).isEmpty() and drop_near_duplicates(documents(spark, [])).isEmpty()
+    assert near_duplicate_classes(documents(spark, [])).isEmpty()
+    assert drop_near_duplicates(documents(spark, [])).isEmpty()
