@@ -66,7 +66,8 @@ def convolve(windows: DataFrame, raster: Raster, name: str, tasks: int) -> DataF
         .selectExpr("*", f"segment * {SEGMENT} + slot AS col_idx")
         .selectExpr(
             "*",
-            "greatest(0D, 1D - abs(col_idx + 0.5D - u) / rx) * greatest(0D, 1D - abs(row_idx + 0.5D - v) / ry) AS weight",
+            "greatest(0D, 1D - abs(col_idx + 0.5D - u) / rx) AS across",
+            "across * greatest(0D, 1D - abs(row_idx + 0.5D - v) / ry) AS weight",
             "value IS NOT NULL AND row_idx = floor(v) AND col_idx = floor(u) AS holds_centre",
         )
     )

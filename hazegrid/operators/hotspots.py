@@ -43,7 +43,9 @@ def _hot_cells(tiles: Tiles, exposures: DataFrame, stations: DataFrame) -> DataF
         F.expr(f"map_from_entries(collect_list(struct(month, exposure_pm25 + {WORSE_BY}D))) AS limits")
     )
     per_cell = stations.where("row_idx IS NOT NULL").groupBy(CELL_KEY).count()
-    sites = per_cell.groupBy(*tile_key()).agg(F.expr(f"map_from_entries(collect_list(struct({_SLOT}, count))) AS sites"))
+    sites = per_cell.groupBy(*tile_key()).agg(
+        F.expr(f"map_from_entries(collect_list(struct({_SLOT}, count))) AS sites")
+    )
     return tiles.annotate(limits).join(sites, "left").cells().where("pm25 > limits[month]").selectExpr(
         *TILE_KEY, "month", f"struct({_SLOT} AS slot, pm25, people, sites[{_SLOT}] AS n_stations) AS cell"
     )

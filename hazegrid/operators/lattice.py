@@ -34,7 +34,8 @@ def fit_axes(cube_axes: DataFrame, max_positions_per_line: int = 1000) -> DataFr
             f"max(distance) OVER ({_AXIS}) / min(gap) OVER ({_AXIS}) AS gaps_in_span",
             f"count(*) OVER ({_AXIS}) AS n_lines",
         )
-        .selectExpr("*", f"if(gaps_in_span < n_lines * {max_positions_per_line}, int(gaps_in_span + 0.5D), NULL) AS n_steps")
+        .selectExpr("*", f"gaps_in_span < n_lines * {max_positions_per_line} AS is_plausible")
+        .selectExpr("*", "if(is_plausible, int(gaps_in_span + 0.5D), NULL) AS n_steps")
         .selectExpr("*", "int(try_divide(distance, span) * n_steps + 0.5D) AS position")
         .selectExpr("city_id", "axis", "coordinate", "position", f"lag(position) {in_order} AS previous", "n_steps")
     )

@@ -25,7 +25,7 @@ _MIDPOINT = "(x1 + x2) * 0.5D AS x", "(y1 + y2) * 0.5D AS y"
 
 
 def _in_squares(edges: DataFrame) -> DataFrame:
-    """List each distinct edge under the squares within a pixel of it. They are as wide as its city's mean edge is long."""
+    """List each distinct edge under the squares within a pixel of it. Their side is its city's mean edge."""
     mean_length = F.expr("greatest(4, ceil(avg(hypot(x2 - x1, y2 - y1)))) AS size")
     sized = with_group_values(edges.select(_CITY_EDGE).distinct(), ["city_id"], "x1, y1", mean_length)
 
@@ -74,8 +74,8 @@ def _split(edges: DataFrame) -> DataFrame:
     along = f"OVER (PARTITION BY {', '.join(_CITY_EDGE)} ORDER BY x, if(y2 > y1, y, -y))"
     pieces = passed.selectExpr(*_CITY_EDGE, "x", "y", f"lead(x) {along} AS next_x", f"lead(y) {along} AS next_y")
     owned = edges.join(pieces, _CITY_EDGE).select("city_id", "polygon", "x", "y", "next_x", "next_y")
-    counted = boundaries.from_smaller_end(owned.toDF("city_id", "polygon", *EDGE)).groupBy(*_CITY_EDGE, "polygon").count()
-    return counted.where("count % 2 = 1").drop("count")
+    undirected = boundaries.from_smaller_end(owned.toDF("city_id", "polygon", *EDGE))
+    return undirected.groupBy(*_CITY_EDGE, "polygon").count().where("count % 2 = 1").drop("count")
 
 
 def _border(pieces: DataFrame) -> DataFrame:
@@ -108,7 +108,7 @@ def _walks(border: DataFrame, within: Sequence[str], around_city: bool) -> DataF
 
 
 def _rings(border: DataFrame) -> DataFrame:
-    """Walks around the city keep apart areas that meet in a point. Those that touch themselves there fall into rings."""
+    """Walks around the city keep apart areas that meet in a point. One that touches itself falls into rings."""
     walks = _walks(border, ["city_id"], around_city=True)
     revisiting = walks.groupBy("cycle", "x1", "y1").count().where("count > 1").select("cycle").distinct()
     revisiting = snapshot(revisiting, "revisiting-walks")

@@ -68,7 +68,7 @@ def _with_edge_term(pairs: DataFrame, a: int, b: int) -> DataFrame:
 
 
 def _pairs(tiles: Tiles, raster: Raster) -> DataFrame:
-    """Every source cell with the target cells under its box. A row without a value stands for all cells of its piece."""
+    """Every source cell with the target cells under its box. A row without a value gets all cells of its piece."""
     boxed = with_formulas(_with_corners(_source_cells(tiles, raster)), {}, {
         "top": "int(greatest(row_from, floor(least(v0, v1, v2, v3))))",
         "bottom": "int(least(row_to, floor(greatest(v0, v1, v2, v3))))",

@@ -87,7 +87,8 @@ def downsample_rasters(
 
     Population is rescaled to the people under the grid. The grids are written as well.
     """
-    study, folder = Study(PlacedInputs(spark, data_dir, raster_dir, settings)), output_dir or new_folder(spark, "output")
+    study = Study(PlacedInputs(spark, data_dir, raster_dir, settings))
+    folder = output_dir or new_folder(spark, "output")
     columns = ["city_id", "layer", "month", "row_idx", "col_idx", "value"]
     with temporary_snapshots(spark):
         pm25, people = run_together(spark, partial(_coarse_satellite, study), partial(_coarse_population, study))
@@ -108,11 +109,13 @@ def restore_cube_grids(
     return store_restored_cubes(cells, *folders, settings)
 
 
-def store_restored_cubes(cells: DataFrame, output_dir: str, report_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def store_restored_cubes(
+    cells: DataFrame, output_dir: str, report_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Write every position of each cube's lattice, with the delivered cells in place and the others marked as absent.
 
-    `output_dir/satellite_cells.parquet` can take the place of the input table in every other job, and `output_dir/grids`
-    has the georeferences. `report_dir` gets the `absent_lines` and the `cubes_without_grid`.
+    `output_dir/satellite_cells.parquet` can take the place of the input table in every other job.
+    `output_dir/grids` has the georeferences. `report_dir` gets the `absent_lines` and the `cubes_without_grid`.
     """
     masked = rasters.validate(cells.where("abs(lat) <= 90 AND abs(lon) <= 360"), "pm25", settings.pm25_range)
     with temporary_snapshots(cells.sparkSession):
@@ -153,7 +156,7 @@ def align_affine_rasters(
     report_dir: str,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
-    """Align rasters whose rows and columns run in any direction; `source_dir` has the tables of `store_affine_alignment`."""
+    """Align rasters whose rows run in any direction. `source_dir` has the tables of `store_affine_alignment`."""
     names = "grids", "satellite_cells", "population_cells"
     tables = (spark.read.parquet(require(spark, f"{source_dir}/{name}", f"the table {name}")) for name in names)
     return store_affine_alignment(read_boundaries(spark, boundary_path, report_dir), *tables, output_dir, settings)

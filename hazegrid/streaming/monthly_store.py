@@ -17,7 +17,8 @@ from hazegrid.streaming.history import Batch, History, on_shelves
 _FIRSTS = """location_id STRING, date TIMESTAMP_LTZ, parameter STRING, month DATE, row_id BIGINT, load BIGINT,
              latitude DOUBLE, longitude DOUBLE, value DOUBLE, shelf INT"""
 _SUMS = """location_id STRING, month DATE, shelf INT, version BIGINT, total DOUBLE, n_readings BIGINT, days INT,
-           first_row_id BIGINT, latitude DOUBLE, longitude DOUBLE, first_load BIGINT, last_load BIGINT, n_loads BIGINT"""
+           first_row_id BIGINT, latitude DOUBLE, longitude DOUBLE,
+           first_load BIGINT, last_load BIGINT, n_loads BIGINT"""
 _KEY = [*monthly.KEY, "shelf"]
 
 # How the running sums of two sets of readings, from different loads, add up.

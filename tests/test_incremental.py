@@ -157,7 +157,7 @@ def test_dates_beyond_the_calendar_stop_nothing(spark, tmp_path):
 
 def test_a_bloom_filter_passes_all_its_keys_and_few_others(spark):
     [words] = spark.range(bloom.CAPACITY).agg(bloom.filter_of("id")).first()
-    probes = spark.createDataFrame([(words,)], "words ARRAY<BIGINT>").selectExpr("*", "explode(sequence(0L, 400000)) id")
+    probes = spark.createDataFrame([(words,)], ["words"]).selectExpr("*", "explode(sequence(0L, 400000)) AS id")
     passed = [key for (key,) in probes.where(bloom.might_contain("words", "id")).select("id").collect()]
     assert passed[: bloom.CAPACITY] == list(range(bloom.CAPACITY)) and len(passed) < bloom.CAPACITY + 80
 

@@ -61,4 +61,5 @@ def test_one_level_and_month_of_the_pyramid_can_be_read_alone_with_its_grid(spar
 
     last_levels = spark.read.parquet(f"{tmp_path}/grids").where("width = 1 AND height = 1")
     expected = run_sql(sql.statement("city_exposure"), awkward_dir)
-    assert_same_rows(blocks.join(last_levels, ["city_id", "zoom_out"]).select(expected.column_names).toArrow(), expected)
+    tops = blocks.join(last_levels, ["city_id", "zoom_out"])
+    assert_same_rows(tops.select(expected.column_names).toArrow(), expected)

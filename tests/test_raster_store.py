@@ -88,8 +88,9 @@ def write_country(spark, folder, side: int) -> None:
 
 def test_a_raster_a_hundred_times_larger_gives_the_same_rows_from_about_the_same_bytes(spark, tmp_path):
     town = tmp_path / "town.geojson"
-    feature = {"type": "Feature", "geometry": json.loads(awkward_tables.polygon(awkward_tables.ring(77.2, 28.6, 0.09)))}
-    town.write_text(json.dumps({"type": "FeatureCollection", "features": [{**feature, "properties": {"city_id": "T"}}]}))
+    outline = json.loads(awkward_tables.polygon(awkward_tables.ring(77.2, 28.6, 0.09)))
+    feature = {"type": "Feature", "geometry": outline, "properties": {"city_id": "T"}}
+    town.write_text(json.dumps({"type": "FeatureCollection", "features": [feature]}))
     cuts, reports, meters = [], [], []
     for side in (256, 2560):
         write_country(spark, folder := tmp_path / str(side), side)

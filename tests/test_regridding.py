@@ -71,7 +71,8 @@ def test_overlaps_equal_those_of_clipped_polygons(spark, affine):
         us, vs = zip(*(cell := [((x - WEST) / 100, (NORTH - y) / 100) for x, y in corners]))
         if 0 <= min(us + vs) and max(us + vs) <= 70:
             wholly_under.append((row, col))
-        for down, across in product(*(range(max(0, math.floor(min(ts))), min(70, math.ceil(max(ts)))) for ts in (vs, us))):
+        box = (range(max(0, math.floor(min(ends))), min(70, math.ceil(max(ends)))) for ends in (vs, us))
+        for down, across in product(*box):
             part = [(u - across, v - down) for u, v in cell]
             for axis, (limit, side) in product((0, 1), [(0, 1), (1, -1)]):
                 part = clipped(part, axis, limit, side)
@@ -96,7 +97,8 @@ def test_overlaps_equal_those_of_clipped_polygons(spark, affine):
 
 
 def test_regridding_keeps_exactly_the_people_under_each_grid(spark, awkward_dir, tmp_path):
-    cells = regridding.regrid_population_by_area(spark, awkward_dir, f"{tmp_path}/out", f"{tmp_path}/reports").toPandas()
+    folders = f"{tmp_path}/out", f"{tmp_path}/reports"
+    cells = regridding.regrid_population_by_area(spark, awkward_dir, *folders).toPandas()
     corners = run_sql(f"""
         WITH points AS (
             SELECT city_id, row_idx, col_idx, people, g.epsg, r.epsg = g.epsg AS is_same, g.x0, g.y0, g.width, g.height,
@@ -108,7 +110,8 @@ def test_regridding_keeps_exactly_the_people_under_each_grid(spark, awkward_dir,
         )
         SELECT city_id, people, width, height,
                list([(if(is_same, lon, x) - x0) / 100, (y0 - if(is_same, lat, y)) / 100] ORDER BY corner) AS cell
-        FROM ({sql.RELATIONS["utm_from_degrees"]}) GROUP BY city_id, row_idx, col_idx, people, width, height""", awkward_dir)
+        FROM ({sql.RELATIONS["utm_from_degrees"]})
+        GROUP BY city_id, row_idx, col_idx, people, width, height""", awkward_dir)
     expected = dict.fromkeys([1, 2, 3, 4, 6], 0.0)
     for city, people, width, height, cell in zip(*corners.to_pydict().values()):
         part = cell
@@ -166,7 +169,8 @@ def test_rasters_stored_a_quarter_turn_round_align_like_the_originals(spark, awk
 
     grids = sql.statement("raster_georeferences")
     store("grids", f"""SELECT city_id, layer, 'EPSG:' || coalesce(epsg, 1) AS crs, height AS width, width AS height,
-                              0e0 AS a, dx AS b, x0 AS c, -dy AS d, 0e0 AS e, y0 + g.height * dy AS f FROM ({grids}) g""")
+                              0e0 AS a, dx AS b, x0 AS c, -dy AS d, 0e0 AS e, y0 + g.height * dy AS f
+                       FROM ({grids}) g""")
     store("population_cells", f"""SELECT city_id, col_idx AS row_idx, height - 1 - row_idx AS col_idx, people
         FROM ({sql.statement("validate_population")}) JOIN ({grids}) USING (city_id) WHERE layer = 'population'""")
     store("satellite_cells", f"""
@@ -196,7 +200,7 @@ def test_any_window_of_the_running_totals_equals_the_direct_sum(spark, awkward_d
     found = catchments.window_population(spark, store, f"{tmp_path}/windows.csv").collect()
     people = [row.people for row in sorted(found, key=lambda row: int(row.label))]
     assert people[:-1] == pytest.approx([
-        cells.people[(cells.city_id == city) & cells.row_idx.between(top, bottom) & cells.col_idx.between(west, east)].sum()
+        cells.query(f"city_id == {city} and {top} <= row_idx <= {bottom} and {west} <= col_idx <= {east}").people.sum()
         for top, bottom, west, east, city in windows[:-1].to_numpy()
     ])
     assert people[-3:] == [0, 0, None]  # cells without a row add up to exactly nothing
