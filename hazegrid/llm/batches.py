@@ -12,13 +12,25 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 
 GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)  # the odd multiplier of Fibonacci hashing
 _ROW_OVERHEAD_BYTES = 64
+_BATCH_SIZE_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SPACE = ord(" ")
 _PADDING = "\ud800"  # a lone surrogate, which no valid text holds
 
 
+def in_small_batches(docs: DataFrame) -> DataFrame:
+    """Have the session send Python batches of 2 MB, unless it has been given a size.
+
+    At Spark's 64 MB, the copies of a batch of texts take hundreds of megabytes beside the executor's heap.
+    """
+    if _BATCH_SIZE_SETTING not in docs.sparkSession.conf.getAll:
+        docs.sparkSession.conf.set(_BATCH_SIZE_SETTING, "2m")
+    return docs
+
+
 def releasing(task: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
     """Make a task hand its freed memory back to the system when it ends.
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from hazegrid.llm.batches import fold, folding_table, releasing, text_runs
+from hazegrid.llm.batches import fold, folding_table, in_small_batches, releasing, text_runs
 from hazegrid.llm.columns import whole_text
 from hazegrid.llm.qgram_filter import MatchRule, PatternIndex
 from hazegrid.llm.selection import text_hash, without
@@ -74,7 +74,7 @@ def find_benchmark_items(
     item, one at a time, and each block is one pass over the corpus; the result doesn't depend on their size.
     """
     ship_to_executors()
-    texts = docs.select("doc_id", text_hash(), whole_text().alias("text"))
+    texts = in_small_batches(docs).select("doc_id", text_hash(), whole_text().alias("text"))
     names = [texts.schema["doc_id"], texts.schema["text_hash"], *benchmark.select("item_id").schema]
     schema = StructType([*names, *StructType.fromDDL(_EVIDENCE)]).toNullable()
     blocks = _item_blocks(benchmark, block_chars)

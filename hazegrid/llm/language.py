@@ -14,7 +14,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hazegrid.llm.batches import GOLDEN_RATIO, fold, folding_table, mapped, padded, releasing, squeezed, text_runs
+from hazegrid.llm.batches import (
+    GOLDEN_RATIO, fold, folding_table, in_small_batches, mapped, padded, releasing, squeezed, text_runs
+)
 from hazegrid.llm.columns import whole_text
 from hazegrid.operators.ordering import top_rows
 from hazegrid.session import ship_to_executors
@@ -77,7 +79,7 @@ class LanguageModel:
     reliability: np.ndarray  # language × bit; every row has the mean 1
 
     def margins(self, texts: list[str], letters: np.ndarray) -> np.ndarray:
-        """Every bit classifier's output for every text, summed slice by slice so that a text's length costs no memory."""
+        """Every bit classifier's output for every text, summed in slices so that length costs no memory."""
         carried = _LONGEST_GRAM - 1
         joined, starts = padded(texts, carried)
         evidence, lengths = np.zeros((len(texts), self.weights.shape[1])), np.zeros(len(texts), np.int64)
@@ -198,7 +200,8 @@ def predict_language(model: LanguageModel, min_lead: float = 0.5) -> Column:
 
 def identify_languages(docs: DataFrame, model: LanguageModel, min_lead: float = 0.5) -> DataFrame:
     """Per row of `docs`, repeated ones too: `doc_id` and the fields of `predict_language`."""
-    return docs.select("doc_id", predict_language(model, min_lead).alias("language")).select("doc_id", "language.*")
+    language = predict_language(model, min_lead).alias("language")
+    return in_small_batches(docs).select("doc_id", language).select("doc_id", "language.*")
 
 
 def drop_unidentified(docs: DataFrame, model: LanguageModel, min_lead: float = 0.5) -> DataFrame:
@@ -209,4 +212,4 @@ def drop_unidentified(docs: DataFrame, model: LanguageModel, min_lead: float = 0
     if not model.languages:
         return docs.where(whole_text().rlike(r"\p{L}"))
     language = predict_language(model, min_lead)
-    return docs.where((language["lang_pred"] != UNDETERMINED) & ~language["ambiguous"])
+    return in_small_batches(docs).where((language["lang_pred"] != UNDETERMINED) & ~language["ambiguous"])

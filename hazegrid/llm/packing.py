@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hazegrid.llm.batches import binaries, offsets_of, ranges, releasing, text_runs
+from hazegrid.llm.batches import binaries, in_small_batches, offsets_of, ranges, releasing, text_runs
 from hazegrid.llm.columns import whole_text
 from hazegrid.llm.tokens import ID_TYPE, BatchEncoder
 from hazegrid.session import ship_to_executors
@@ -86,7 +86,7 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int)
                 "ids": binaries(ids, offsets_of(length) * ID_TYPE.itemsize).cast(pa.binary()),
             })
 
-    texts = docs.select("doc_id", whole_text().alias("text"))
+    texts = in_small_batches(docs).select("doc_id", whole_text().alias("text"))
     pieces = texts.mapInArrow(cut, f"doc_id {texts.dtypes[0][1]}, piece int, start long, length long, ids binary")
     return pieces.selectExpr("* EXCEPT (ids)", "crc32(ids) AS ids_crc32", "ids")
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from hazegrid.llm.batches import ascii_words, flat_bytes, offsets_of, ranges, releasing, text_runs
+from hazegrid.llm.batches import ascii_words, flat_bytes, in_small_batches, offsets_of, ranges, releasing, text_runs
 from hazegrid.llm.columns import whole_text
 from hazegrid.llm.golay import bit_patterns, fuzzy_keys
 from hazegrid.llm.selection import one_per_group, text_hash
@@ -130,7 +130,7 @@ def near_duplicate_classes(docs: DataFrame, shingle_words: int = 3, max_distance
     """
     spark = docs.sparkSession
     with temporary_snapshots(spark):
-        hashed = docs.select("doc_id", text_hash(), fingerprint(shingle_words).alias("fingerprint"))
+        hashed = in_small_batches(docs).select("doc_id", text_hash(), fingerprint(shingle_words).alias("fingerprint"))
         rows = snapshot(hashed.withColumn("row", F.monotonically_increasing_id()), "fingerprints")
         nodes = snapshot(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"), salts("row")), "nodes")
         roots = component_roots(link_fingerprints(nodes, max_distance)).withColumnRenamed("node", "fingerprint")
