@@ -14,7 +14,7 @@ from hazegrid.llm.columns import whole_text
 from hazegrid.llm.tokens import ID_TYPE, BatchEncoder
 from hazegrid.session import ship_to_executors
 
-_RUN_BYTES = 1 << 20
+_RUN_BYTES = 3 << 20  # a small batch is one run
 
 
 def _lowest_bit(bits: int) -> int:

@@ -119,7 +119,7 @@ class BatchEncoder:
         self._tokenizer.no_padding()
         self._merger = Tokenizer(self._tokenizer.model)
         self._by_word = _encodes_words_apart(json.loads(definition))
-        self._plain_words, self._other_words = WordCache(), WordCache()
+        self._cache = WordCache()
         vocabulary = self._tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
@@ -145,16 +145,15 @@ class BatchEncoder:
         """Share out ids, which spell the bytes between `offsets`, among those words."""
         return binaries(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), offsets) * ID_TYPE.itemsize)
 
-    def _look_up(self, distinct: pa.Array) -> pa.Array:
-        """The ids of each of some distinct words, as bytes."""
-        is_plain = np.asarray(pc.match_substring_regex(distinct, _PLAIN_WORD))
-        plain = self._plain_words.look_up(distinct.filter(is_plain), self._merge)
-        others = self._other_words.look_up(distinct.filter(~is_plain), self._split_and_merge)
-        return interleaved(is_plain, plain, others)
+    def _encode_new(self, words: pa.Array) -> pa.Array:
+        """The ids of each of some words, as bytes."""
+        is_plain = np.asarray(pc.match_substring_regex(words, _PLAIN_WORD))
+        plain, others = words.filter(is_plain), words.filter(~is_plain)
+        return interleaved(is_plain, self._merge(plain), self._split_and_merge(others))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts back to back, and each text's offset in them."""
         if not self._by_word:
             encoded = [encoded_ids(self._tokenizer, [text]) for text in texts.to_pylist()]
             return np.concatenate(encoded), offsets_of(np.array([len(ids) for ids in encoded]))
-        return encode_by_word(texts, self._look_up)
+        return encode_by_word(texts, lambda distinct: self._cache.look_up(distinct, self._encode_new))
