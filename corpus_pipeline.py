@@ -16,6 +16,9 @@ from hazegrid.llm.simhash import drop_near_duplicates
 from hazegrid.sources.tables import read_table
 from hazegrid.storage import new_folder, save, snapshot, temporary_snapshots
 
+# The filters don't shuffle a small corpus, so it takes small row groups to spread one over all cores.
+_SPLITTABLE = {"parquet.block.size": 2 << 20}
+
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the rows that have a `lang`; drop texts without a letter or of ambiguous language."""
@@ -57,5 +60,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     *filters, (last_name, last_stage) = STAGES
     with temporary_snapshots(spark):
         for name, stage in filters:
-            docs = snapshot(stage(spark, docs, sf_dir), name)
+            docs = snapshot(stage(spark, docs, sf_dir), name, options=_SPLITTABLE)
         return save(last_stage(spark, docs, sf_dir), new_folder(spark, last_name))

@@ -70,7 +70,9 @@ def checkpoint_and_sum(table: DataFrame, *amounts: str) -> tuple[DataFrame, list
     return checkpoint(table.observe(sums, *totals)), [sums.get[f"sum{number}"] for number in range(len(amounts))]
 
 
-def snapshot(table: DataFrame, label: str, reader: SparkSession | None = None) -> DataFrame:
+def snapshot(
+    table: DataFrame, label: str, reader: SparkSession | None = None, options: Mapping | None = None
+) -> DataFrame:
     """Like `checkpoint`, but as Parquet, so that the planner knows the table's true size.
 
     A large table that joins a snapshot is not shuffled while the snapshot is under Spark's broadcast threshold, and
@@ -78,7 +80,7 @@ def snapshot(table: DataFrame, label: str, reader: SparkSession | None = None) -
     """
     folder = new_folder(table.sparkSession, label)
     _snapshots_in_scope.get([]).append(folder)
-    stored = save(table, folder)
+    stored = save(table, folder, options=options)
     return stored if reader is None else reader.read.schema(stored.schema).parquet(folder)
 
 
