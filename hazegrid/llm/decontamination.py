@@ -1,11 +1,15 @@
 """Finding and removing documents that quote benchmark items, even with typos, other case or other punctuation."""
 
 import logging
-from collections.abc import Iterator
-from functools import reduce
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -19,44 +23,58 @@ from hazegrid.storage import snapshot
 log = logging.getLogger(__name__)
 
 _RUN_BYTES = 1 << 19
+_HELD_BYTES = 16 << 20  # enough text that indexing a block takes a small share of the time spent searching with it
+_ITEMS_PER_READ = 256
+_SMALL_ROW_GROUPS = {"parquet.block.size": 4 << 20}
 _EVIDENCE = "edits long, coverage double, start long, end long, kind string"
 _SKIPPED_NAMED = 20
 
 
-def _item_blocks(benchmark: DataFrame, block_chars: int) -> Iterator[list[tuple]]:
-    """The distinct items in at least one block; a block ends with the item that takes it to `block_chars`."""
-    items = benchmark.select("item_id", whole_text().alias("text")).distinct()
-    block, size, skipped, n_skipped = [], 0, [], 0
-    for item_id, text in items.toLocalIterator():
-        if len(fold([text], folding_table("LMN"), 0).codes) == 1:  # a single space
-            skipped, n_skipped = [*skipped, item_id][:_SKIPPED_NAMED], n_skipped + 1
-            continue
-        if size >= block_chars:
-            yield block
-            block, size = [], 0
-        block.append((item_id, text))
-        size += len(text)
-    if skipped:
-        log.warning("%d benchmark items have no letter or digit and were skipped: %s", n_skipped, skipped)
-    yield block
-
-
-def _search_block(texts: DataFrame, items: list[tuple], rule: MatchRule, schema: StructType) -> DataFrame:
-    block = texts.sparkSession.sparkContext.broadcast(items)
-    alphabet, columns = folding_table("LMN"), to_arrow_schema(schema)
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        item_ids = pa.array([item_id for item_id, _ in block.value], columns.field("item_id").type)
-        index = PatternIndex([text for _, text in block.value], rule, alphabet)
-        for docs in (batch[run] for batch in batches for run in text_runs(batch["text"], _RUN_BYTES)):
-            pairs = index.search(docs["text"].to_pylist())
-            names = [docs[name].take(pairs["text"]) for name in ("doc_id", "text_hash")]
-            evidence = [pairs[name] for name in ("edits", "coverage", "start", "end", "kind")]
-            yield from pa.table([*names, item_ids.take(pairs["pattern"]), *evidence], schema=columns).to_batches()
-
-    found = snapshot(texts.mapInArrow(releasing(search), schema), "benchmark-matches")
-    block.destroy()
-    return found
+def _portions(things: Iterable, size_of: Callable, budget: int) -> Iterator[list]:
+    """At least one list of consecutive things; a list ends with the thing that takes it to `budget`."""
+    portion, size = [], 0
+    for thing in things:
+        if size >= budget:
+            yield portion
+            portion, size = [], 0
+        portion.append(thing)
+        size += size_of(thing)
+    yield portion
+
+
+def _read_items(files: list[str]) -> Iterator[tuple]:
+    for uri in files:
+        filesystem, path = FileSystem.from_uri(uri)
+        with pq.ParquetFile(path, filesystem=filesystem) as stored:
+            for batch in stored.iter_batches(_ITEMS_PER_READ, use_threads=False):
+                yield from zip(batch["item_id"].to_pylist(), batch["text"].to_pylist())
+
+
+def _share_items(benchmark: DataFrame, block_chars: int) -> tuple[Callable[[], Iterator[tuple]], bool]:
+    """How a task gets the distinct items, and whether they are one block. Only then do they pass through the driver."""
+    distinct = benchmark.select("item_id", whole_text().alias("text")).distinct()
+    items = snapshot(distinct, "benchmark-items", options=_SMALL_ROW_GROUPS)
+    blank = ~F.col("text").rlike(r"[\p{L}\p{M}\p{N}]")
+    size, n_blank = items.agg(F.coalesce(F.sum(F.length("text") + 1), F.lit(0)), F.count_if(blank)).first()
+    if n_blank:
+        named = [item_id for (item_id,) in items.where(blank).select("item_id").take(_SKIPPED_NAMED)]
+        log.warning("%d benchmark items have no letter or digit and were skipped: %s", n_blank, named)
+    if size <= block_chars:
+        return partial(iter, [tuple(item) for item in items.collect()]), True
+    return partial(_read_items, items.inputFiles()), False
+
+
+def _search_block(
+    runs: Iterable[pa.RecordBatch], items: list[tuple], rule: MatchRule, alphabet: np.ndarray, columns: pa.Schema
+) -> Iterator[pa.RecordBatch]:
+    items = [(item_id, text) for item_id, text in items if len(fold([text], alphabet, 0).codes) > 1]  # not just a space
+    item_ids = pa.array([item_id for item_id, _ in items], columns.field("item_id").type)
+    index = PatternIndex([text for _, text in items], rule, alphabet)
+    for docs in runs:
+        pairs = index.search(docs["text"].to_pylist())
+        names = [docs[name].take(pairs["text"]) for name in ("doc_id", "text_hash")]
+        evidence = [pairs[name] for name in ("edits", "coverage", "start", "end", "kind")]
+        yield from pa.table([*names, item_ids.take(pairs["pattern"]), *evidence], schema=columns).to_batches()
 
 
 def find_benchmark_items(
@@ -70,15 +88,25 @@ def find_benchmark_items(
     Null texts match nothing, repeated items count once, and null ids are passed on. Items without a letter or digit are
     skipped, with a warning.
 
-    The corpus is never shuffled. The benchmark is broadcast in blocks of `block_chars` characters plus at most one
-    item, one at a time, and each block is one pass over the corpus; the result doesn't depend on their size.
+    The corpus is read once and never shuffled, whatever the benchmark's size. A benchmark of up to `block_chars`
+    characters is sent with the tasks. A larger one is stored in the shared folder, which `pyarrow.fs` must be able to
+    open, and streams from there past the texts that a task holds, in blocks of `block_chars` plus at most one item.
+    Memory thus stays that of one block, while time grows with their number. The result doesn't depend on their size.
     """
     ship_to_executors()
     texts = in_small_batches(docs).select("doc_id", text_hash(), whole_text().alias("text"))
     names = [texts.schema["doc_id"], texts.schema["text_hash"], *benchmark.select("item_id").schema]
     schema = StructType([*names, *StructType.fromDDL(_EVIDENCE)]).toNullable()
-    blocks = _item_blocks(benchmark, block_chars)
-    return reduce(DataFrame.unionByName, (_search_block(texts, items, rule, schema) for items in blocks))
+    alphabet, columns = folding_table("LMN"), to_arrow_schema(schema)
+    read_items, is_one_block = _share_items(benchmark, block_chars)
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        runs = (batch[run] for batch in batches for run in text_runs(batch["text"], _RUN_BYTES))
+        for held in [runs] if is_one_block else filter(None, _portions(runs, lambda run: run.nbytes, _HELD_BYTES)):
+            for items in _portions(read_items(), lambda item: len(item[1]) + 1, block_chars):
+                yield from _search_block(held, items, rule, alphabet, columns)
+
+    return snapshot(texts.mapInArrow(releasing(search), schema), "benchmark-matches")
 
 
 def drop_contaminated(

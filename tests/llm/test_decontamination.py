@@ -9,11 +9,12 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from hazegrid.llm import qgram_filter, queries
+from hazegrid.llm import decontamination, qgram_filter, queries
 from hazegrid.llm.batches import folding_table
 from hazegrid.llm.decontamination import drop_contaminated, find_benchmark_items
 from hazegrid.llm.qgram_filter import MatchRule, PatternIndex
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, documents, prose, rows_of, table
+from tests.reading_meter import metered
 
 
 def benchmark(spark, rows):
@@ -141,6 +142,32 @@ def test_quotes_are_found_in_odd_rows_whatever_the_blocks(spark):
     assert kept.columns == docs.columns and rows_of(kept, "doc_id", "text") == Counter(clean)
 
 
+def test_a_benchmark_of_many_blocks_takes_one_scan_and_stays_off_the_driver(spark, tmp_path, monkeypatch):
+    draw, items = random.Random(3), [prose(n, 20)[:90].strip() for n in range(600)]
+    quotes = {n: " ".join(corrupt(items[n], n % 17, draw).split()) for n in range(0, 600, 5)}
+    rows = [(n, f"{prose(1000 + n, 600)} {quotes.get(n, 'clean')} end") for n in range(600)]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents"))
+    corpus_bytes = sum(file.stat().st_size for file in tmp_path.glob("documents/*.parquet"))
+    docs, suite = spark.read.parquet(str(tmp_path / "documents")), benchmark(spark, list(enumerate(items)))
+
+    collect, collected = type(docs).collect, []
+
+    def recording_collect(frame):
+        collected.append(collect(frame))
+        return collected[-1]
+
+    with monkeypatch.context() as patch, metered(spark) as used:
+        patch.setattr(decontamination, "_HELD_BYTES", 100_000)
+        patch.setattr(type(docs), "collect", recording_collect)
+        found = find_benchmark_items(docs, suite, block_chars=2_000)
+    assert 0.9 * corpus_bytes < used["read"] < 1.5 * corpus_bytes and sum(map(len, collected)) == 1
+
+    edits = {n: least_edits(items[n], rows[n][1]) for n in quotes}
+    within_budget = {(n, n, own) for n, own in edits.items() if own <= len(items[n]) // 10}
+    assert rows_of(found.where("kind != 'part'"), "doc_id", "item_id", "edits") == Counter(within_budget)
+    assert 40 < len(within_budget) < len(quotes)
+
+
 def test_short_items_match_exactly_and_skipped_ones_are_reported(spark, caplog):
     chinese = "小明有三个苹果又买了五个现在一共有几个苹果"
     items = benchmark(spark, [(1, "Who wrote Emma?"), (2, chinese), (3, "2 + 2\n= 4"), (4, "x"), (5, "?!"), (6, None)])
