@@ -48,10 +48,18 @@ class DigestIndex:
         finally:
             self.spark.sql(f"DROP TABLE {name}")  # an external table: its files stay
 
+    def _without(self, groups: DataFrame, entries: DataFrame) -> DataFrame:
+        known = entries.select("digest").hint("merge")
+        return groups.repartition(self.buckets, "digest").join(known, "digest", "left_anti")
+
     def unseen(self, groups: DataFrame, table: str) -> DataFrame:
         """The `groups` whose digest the index lacks, by a sort-merge anti-join within each bucket."""
-        known = self.spark.table(table).select("digest").hint("merge")
-        return groups.repartition(self.buckets, "digest").join(known, "digest", "left_anti")
+        return self._without(groups, self.spark.table(table))
+
+    def entries_of(self, groups: DataFrame, table: str) -> DataFrame:
+        """The index's rows for the digests of `groups`, by a sort-merge join within each bucket."""
+        wanted = groups.select("digest").repartition(self.buckets, "digest")
+        return self.spark.table(table).hint("merge").join(wanted, "digest", "left_semi")
 
     def add(self, docs: DataFrame) -> DataFrame:
         """Append the texts that are new, and decide on every row of `docs`.
@@ -60,6 +68,8 @@ class DigestIndex:
         the `group_size` of that digest within `docs`, and as `keep_id` the smallest id of the first load that had it;
         it is `kept` if that is its own id. A null id loses to any other, and repeated rows get the same answer. Adding
         a load again, as after a failure, changes nothing and returns the same rows.
+
+        The index is read once. The entries that the load meets there serve both the anti-join and the `keep_id`.
         """
         digest = F.unhex(F.sha2(F.regexp_replace(whole_text(), _IRREGULAR_SPACE, " "), 256)).alias("digest")
         with temporary_snapshots(self.spark), self.as_table() as table:
@@ -67,9 +77,11 @@ class DigestIndex:
             rows = snapshot(numbered, "digests")
             first_id, size = F.min("doc_id").alias("first_id"), F.count("*").alias("group_size")
             groups = snapshot(rows.groupBy("digest").agg(first_id, size, salts("row")), "copies")
-            self.unseen(groups.select("digest", "first_id"), table).write.insertInto(table)
+            met = snapshot(self.entries_of(groups, table), "known-digests")
+            fresh = self._without(groups, met).withColumn("keep_id", F.col("first_id").cast("long"))
+            fresh.select("digest", "keep_id").write.insertInto(table)
 
-            owned = groups.repartition(self.buckets, "digest").join(self.spark.table(table).hint("merge"), "digest")
+            owned = fresh.unionByName(groups.join(met, "digest"))
             decisions = join_groups(rows, per_salt(owned), ["digest"], "row").selectExpr(
                 "doc_id", "text_hash", "digest", "keep_id", "group_size", "doc_id <=> keep_id AS kept"
             )

@@ -8,6 +8,7 @@ from hazegrid.llm import queries
 from hazegrid.llm.digest_index import DigestIndex, drop_exact_duplicates
 from tests.comparison import assert_same_rows, run_sql
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, documents, rows_of
+from tests.reading_meter import metered
 
 SPACED = [(5, "a b"), (3, "a \t\r\n b"), (None, "a\x0bb"), (4, "a b "), (6, "A b"), (7, "a\u00a0b"), (8, LONG_TEXT)]
 
@@ -73,3 +74,13 @@ def test_several_loads_agree_with_a_plain_dictionary(spark):
         expected = [(n, keepers.setdefault(text, n), sizes[text], keepers[text] == n) for n, text in plain]
         decisions = index.add(documents(spark, rows))
         assert rows_of(decisions, "doc_id", "keep_id", "group_size", "kept") == Counter(expected)
+
+
+def test_a_load_reads_the_index_once(spark, tmp_path):
+    index = DigestIndex(spark, str(tmp_path), buckets=2)
+    index.add(spark.range(100_000).selectExpr("id AS doc_id", "concat('text ', id) AS text"))
+    index_bytes = sum(file.stat().st_size for file in tmp_path.glob("digests/*.parquet"))
+    with metered(spark) as used:
+        decisions = index.add(documents(spark, [(-1, "text 150"), (-2, "new")]))
+    assert rows_of(decisions, "doc_id", "keep_id") == Counter([(-1, 150), (-2, -2)])
+    assert used["read"] < 1.3 * index_bytes
