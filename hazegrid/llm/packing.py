@@ -99,19 +99,22 @@ def pack_documents(
     open_bins: int = 2048,
     docs_per_shard: int = 16_384,
     with_ids: bool = True,
+    bytes_per_shard: int = 64 << 20,
 ) -> DataFrame:
     """The rows of `cut_pieces`, each with the `sequence_id` that it goes to and its `offset` there, gapless from 0.
 
-    Pieces are dealt by their hash to shards, one for every `docs_per_shard` documents, and each shard streams through
-    a packer with `open_bins` open sequences. They arrive in waves of about as many documents, each wave longest first,
+    Pieces are dealt by their hash to shards: one for every `docs_per_shard` documents or, if that gives more, for every
+    `bytes_per_shard` of text, which bounds a shard's tokens however long the documents are. Each shard streams through
+    a packer with `open_bins` open sequences. Pieces arrive in waves of about as many documents, each longest first,
     so that short pieces find the gaps that long ones left. The result depends on the rows alone, not on partitioning
     or retries. An empty text is one piece of one id. Every row is packed, whether its id is null or repeated. Without
     `with_ids` the places are the same, but the ids are neither shuffled nor returned.
     """
-    if min(capacity, open_bins, docs_per_shard) < 1:
-        raise ValueError("capacity, open_bins and docs_per_shard must be positive.")
-    n_docs = max(docs.count(), 1)
-    n_shards = -(-n_docs // docs_per_shard)
+    if min(capacity, open_bins, docs_per_shard, bytes_per_shard) < 1:
+        raise ValueError("capacity, open_bins, docs_per_shard and bytes_per_shard must be positive.")
+    n_rows, n_bytes = docs.agg(F.count("*"), F.sum(F.octet_length(F.col("text").cast("string")))).first()
+    n_docs = max(n_rows, 1)
+    n_shards = max(-(-n_docs // docs_per_shard), -(-(n_bytes or 0) // bytes_per_shard))
     n_tasks = min(n_shards, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     n_waves = n_shards * -(-n_docs // (n_shards * open_bins))
 

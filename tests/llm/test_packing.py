@@ -100,3 +100,16 @@ def test_odd_rows_are_cut_and_packed_whole(spark):
 def test_the_table_needs_hardly_more_sequences_than_its_tokens_fill(spark, medium_dir):
     filled = assert_gapless(queries.packed_pieces(spark, medium_dir).collect(), 2048)
     assert len(filled) <= 1.005 * sum(filled.values()) / 2048 + 1
+
+
+def test_a_few_long_documents_are_spread_over_tasks(spark, byte_vocabulary):
+    docs = documents(spark, [(number, prose(number, 5_000)) for number in range(3)])
+    together, spread = (pack_documents(docs, byte_vocabulary, 128, bytes_per_shard=size) for size in (10**6, 25_000))
+    assert together.selectExpr("spark_partition_id()", "sequence_id").toArrow()[0].unique().to_pylist() == [0]
+    assert len(spread.selectExpr("spark_partition_id()", "sequence_id").toArrow()[0].unique()) == 4
+    pieces = "doc_id", "piece", "start", "length", "ids_crc32"
+    assert rows_of(spread, *pieces) == rows_of(together, *pieces)
+    filled = Counter()
+    for sequence, offset, length in sorted(rows_of(spread, "sequence_id", "offset", "length").elements()):
+        assert offset == filled[sequence] and offset + length <= 128
+        filled[sequence] += length
