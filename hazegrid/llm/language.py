@@ -25,6 +25,7 @@ UNDETERMINED = "und"
 _LONGEST_GRAM = 4
 _FEATURE_BITS = 18
 _PASSAGE_CHARS = 120
+_HADAMARD_LANGUAGES, _BITS_PER_DOUBLING = 64, 8
 # Small steps and few epochs, because some passages are quotes in another language than their document's label.
 _EPOCHS, _BATCH_PASSAGES, _LEARNING_RATE = 2, 64, 0.1
 _RUN_BYTES = 1 << 17
@@ -32,13 +33,34 @@ _SLICE_CHARS = 1 << 15
 _PREDICTION = pa.struct({"lang_pred": pa.string(), "score": pa.float64(), "ambiguous": pa.bool_()})
 
 
+def _parity_masks(width: int) -> np.ndarray:
+    """The columns of a linear code for numbers of `width` bits, each as the bits whose parity it takes.
+
+    All masks make a Hadamard code. Where that would be long, each next mask is the one that does most for the pairs of
+    codewords that are still near each other.
+    """
+    masks = np.arange(1, 1 << width)
+    if len(masks) < _HADAMARD_LANGUAGES:
+        return masks
+    separates = np.bitwise_count(masks[:, None] & masks) & 1  # mask × the bits in which two numbers differ
+    chosen: list[int] = []
+    for _ in range(_BITS_PER_DOUBLING * width):
+        gains = separates @ 0.5 ** separates[chosen].sum(axis=0)
+        gains[chosen] = 0
+        chosen.append(gains.argmax())
+    return masks[chosen]
+
+
 def codewords(n_languages: int) -> np.ndarray:
-    """A row of -1 and 1 per language: every split in two for up to five languages, a Hadamard code beyond."""
+    """A row of -1 and 1 per language: every split in two for up to five languages, and a Hadamard code for up to 64.
+
+    Beyond that the code, and with it the model's size and the time per character, grows with their logarithm.
+    """
     languages = np.arange(n_languages)[:, None]
     if n_languages <= 5:
         bits = np.arange(1, 1 << max(n_languages - 1, 0)) >> languages
     else:
-        bits = np.bitwise_count(np.arange(1, 1 << (n_languages - 1).bit_length()) & languages)
+        bits = np.bitwise_count(_parity_masks((n_languages - 1).bit_length()) & languages)
     return np.where(bits & 1, 1, -1).astype(np.float32)
 
 

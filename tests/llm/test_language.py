@@ -25,6 +25,23 @@ def test_codewords_differ_in_at_least_half_their_bits(n_languages):
     assert (np.ptp(code, axis=0) == 2).all()
 
 
+@pytest.mark.parametrize(("n_languages", "n_bits"), [(65, 56), (100, 56), (256, 64), (1000, 80)])
+def test_the_code_of_many_languages_grows_with_their_logarithm(n_languages, n_bits):
+    code = codewords(n_languages)
+    distances = (n_bits - code @ code.T)[np.triu_indices(n_languages, 1)] / 2
+    assert code.shape == (n_languages, n_bits) and distances.min() >= 0.375 * n_bits
+    assert (np.ptp(code, axis=0) == 2).all()
+
+
+def test_a_hundred_languages_are_told_apart_with_the_short_code(spark):
+    draw, alphabet = np.random.default_rng(0), list("abcdefghijklmnopqrstuvwxyzабвгдежзиклмнопрстуф")
+    letters = {f"l{n}": "".join(draw.choice(alphabet, 5, replace=False)) for n in range(100)}
+    model = fit_languages(documents(spark, [(n, prose(n, 800, letters[lang]), lang) for n, lang in enumerate(letters)]))
+    unseen = [prose(1000 + n, 40, letters[lang]) for n, lang in enumerate(model.languages)]
+    nearest, _, _ = model.decode(model.margins(unseen, folding_table("LM")))
+    assert (nearest == np.arange(100)).mean() >= 0.98 and model.weights.nbytes < 60e6
+
+
 def test_decoding_corrects_a_wrong_bit_and_sees_a_tie():
     code = codewords(4)
     model = LanguageModel(("a", "b", "c", "d"), code, np.zeros((0, 7)), np.ones((4, 7)))
