@@ -41,11 +41,6 @@ def save(table: DataFrame, path: str, partition_by: Sequence[str] = (), options:
     return stored.select(table.columns) if partition_by else stored
 
 
-def replace_partitions(table: DataFrame, path: str, column: str) -> None:
-    """Replace the stored partitions in which `table` has rows, and leave the others alone."""
-    table.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(path)
-
-
 def empty_table(spark: SparkSession, columns: str) -> DataFrame:
     return spark.range(0).selectExpr(f"inline(CAST(NULL AS ARRAY<STRUCT<{columns}>>))").limit(0)
 

@@ -10,12 +10,12 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from hazegrid.operators import archive_audit, exposure, monthly, station_months
+from hazegrid.operators import archive_audit, monthly
 from hazegrid.session import side_session
 from hazegrid.settings import DEFAULTS, Settings
 from hazegrid.sources.headers import READING_LAYOUT, standardise
-from hazegrid.storage import read_or_empty, replace_partitions, save, snapshot, temporary_snapshots
-from hazegrid.streaming.history import on_shelves, shelf_of
+from hazegrid.storage import read_or_empty, save, snapshot, temporary_snapshots
+from hazegrid.streaming.gap_store import NetworkGapStore
 from hazegrid.streaming.monthly_store import MonthlyMeansStore
 from hazegrid.streaming.validation import ValidatedStore
 
@@ -24,7 +24,6 @@ FEED_SCHEMA = """row_id BIGINT, location_id STRING, city STRING, latitude STRING
 
 _DAILY_QUALITY = """day DATE, n_rows BIGINT, n_pm25 BIGINT, n_missing_core BIGINT, n_out_of_bbox BIGINT,
                     n_out_of_range BIGINT, n_late BIGINT"""
-_GAPS = "city_id BIGINT, month DATE, exposure_pm25 DOUBLE, n_stations BIGINT, network_pm25 DOUBLE, gap DOUBLE"
 
 BatchHandler = Callable[[DataFrame, int], object]
 Trigger = Mapping[str, object] | None  # the arguments of `DataStreamWriter.trigger`
@@ -105,20 +104,12 @@ def start_network_gap(
     trigger: Trigger = None,
 ) -> StreamingQuery:
     """Keep each city's monitor mean and its gap from exposure current, given the usable stations and the exposures."""
-    store = MonthlyMeansStore(feed.sparkSession, store_dir, settings)
+    store = NetworkGapStore(feed.sparkSession, store_dir, settings)
     stations = snapshot(stations.select("station_id", "city_id"), "stations")
     exposures = snapshot(exposures, "exposures")
-
-    def update(raw: DataFrame, batch: int) -> None:
-        registered = raw.join(stations.selectExpr("station_id AS location_id"), "location_id", "left_semi")
-        if shelves := store.apply(batch, registered):
-            network = station_months.ground_months(stations, store.read().where(on_shelves(shelves)))
-            gaps = exposure.network_gap(exposures, network).where("n_stations > 0").drop("gap_pct")
-            replace_partitions(gaps.withColumn("shelf", shelf_of("month")), f"{store_dir}/gaps", "shelf")
-
-    return _start(feed, store_dir, update, trigger)
+    return _start(feed, store_dir, lambda raw, batch: store.apply(batch, raw, stations, exposures), trigger)
 
 
 def read_network_gap(spark: SparkSession, store_dir: str) -> DataFrame:
     """One row per city and month that has a reliable station, as of the last batch."""
-    return read_or_empty(spark, f"{store_dir}/gaps", _GAPS)
+    return NetworkGapStore(spark, store_dir).read()

@@ -1,59 +1,42 @@
 """The memory of earlier batches that streams and monthly loads compare new rows with.
 
 A repeat may come any time later, so no watermark could ever expire that memory. It is therefore kept in Parquet and not
-in the state store, sorted by day and by the hash of a row's key, with a Bloom filter for every page. A batch reads the
-filters of its own days, and then only the pages that may hold one of its keys: its cost follows the batch.
+in the state store, sorted by day, location and the hash of a row's key, with a Bloom filter for every page. A batch
+reads the filters of its own days, and then only the pages that may hold one of its keys: its cost follows the batch.
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
-from typing import Self
+from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazegrid.functions import bloom
-from hazegrid.functions.calendar import utc_day, utc_month
+from hazegrid.functions.calendar import utc_day
 from hazegrid.operators.readings import MEASUREMENT_KEY
 from hazegrid.sorted_store import Cover, Excerpt, SortedTable, join_pages
 from hazegrid.storage import Bookmark, empty_table, snapshot
 
-_SHELVES = 60
 _MERGED_AT = 8
-_HASH_BITS = 40
+_OWNER_BITS, _KEY_BITS = 24, 16  # of a place, below its day
 _NO_DAY = -(1 << 22)  # before the year 1
 
 
-def shelf_of(month: Column | str) -> Column:
-    """The folder of a month. Months five years apart share one, so that even absurd dates make no more than 60."""
-    return F.coalesce(F.pmod(F.year(month) * 12 + F.month(month), F.lit(_SHELVES)), F.lit(0))
-
-
-def on_shelves(shelves: int) -> Column:
-    """The filter that prunes a table to the shelves whose bits are set."""
-    return F.col("shelf").isin([shelf for shelf in range(_SHELVES) if shelves >> shelf & 1])
-
-
-@dataclass(frozen=True)
-class Batch:
-    """Parsed readings with their `month` and `shelf`, stored once, with a bit for each shelf."""
-
-    rows: DataFrame
-    shelves: int
-
-    @classmethod
-    def of(cls, parsed: DataFrame) -> Self:
-        seen = Observation()
-        dated = parsed.withColumn("month", utc_month("date")).withColumn("shelf", shelf_of("month"))
-        shelves = F.expr("coalesce(bit_or(shiftleft(1L, shelf)), 0) AS shelves")
-        return cls(snapshot(dated.observe(seen, shelves), "batch"), **seen.get)
+def newest(versions: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Per key, the row with the highest `version`."""
+    others = [name for name in versions.columns if name not in key]
+    return versions.groupBy(*key).agg(*(F.max_by(name, "version").alias(name) for name in others))
 
 
 class History:
     """A table below `folder` that grows batch by batch, stays compact, and is searched by its `key`.
 
-    The key includes the time `date` or the `month`. Every eighth part of a size is merged with the seven before it,
-    through `compact` if that is given, so the octal digits of the number of batches say which parts make up the table.
+    The key begins with the rows' owner, such as a location, and includes the time `date` or the `month`. An owner's
+    rows of one day lie together, and on many pages and in many files if they are many.
+
+    Every eighth part of a size is merged with the seven before it, through `compact` if that is given, so the octal
+    digits of the number of batches say which parts make up the table.
+
     A new part only overwrites one that is no longer among them, and counts once the `bookmark` has moved: a stop before
     that leaves the table as it was. Tables that share a bookmark therefore change together.
     """
@@ -69,15 +52,20 @@ class History:
     ) -> None:
         self.spark, self.folder, self._key, self._compact = spark, folder, key, compact
         self._empty, self._bookmark = empty_table(spark, columns), bookmark or Bookmark(spark, folder)
+        self._owner, self._digest = key[0], f"xxhash64({', '.join(key)})"
 
     @property
     def n_batches(self) -> int:
         return self._bookmark.read("n_batches", 0)
 
+    def _first_place(self, day: Column) -> Column:
+        """Where the owner's rows of a day begin."""
+        owner = F.xxhash64(self._owner).bitwiseAND((1 << _OWNER_BITS) - 1)
+        return F.shiftleft(F.shiftleft(day.cast("long"), _OWNER_BITS).bitwiseOR(owner), _KEY_BITS)
+
     def _place(self) -> Column:
         day = F.coalesce(F.unix_date("month" if "month" in self._key else utc_day("date")), F.lit(_NO_DAY))
-        key_hash = F.xxhash64(*self._key).bitwiseAND((1 << _HASH_BITS) - 1)
-        return F.shiftleft(day.cast("long"), _HASH_BITS).bitwiseOR(key_hash).alias("place")
+        return self._first_place(day).bitwiseOR(F.expr(self._digest).bitwiseAND((1 << _KEY_BITS) - 1)).alias("place")
 
     def _parts(self, n_batches: int, level: int) -> list[str]:
         return [f"{self.folder}/part-{level}-{n}" for n in range(n_batches // _MERGED_AT**level % _MERGED_AT)]
@@ -92,15 +80,28 @@ class History:
         return stored.rows.drop("place") if stored else self._empty
 
     def matching(self, rows: DataFrame) -> Excerpt:
-        """The stored rows that have the key of one of `rows`, and very rarely another, and what is read for them."""
+        """The stored rows whose key has the 64-bit hash of one of `rows`, and what is read for them."""
         if not (stored := self._stored()):
             return Excerpt(self._empty, n_files=0, n_rows=0, n_bytes=0)
-        keys = rows.select(self._place())
-        probes = join_pages(keys, stored.pages_near(Cover.of(keys, least_shift=_HASH_BITS)))
-        suspects = snapshot(probes.where(bloom.might_contain("filter", "place")).select("place", "file"), "suspects")
+        digest = F.expr(self._digest).alias("digest")
+        keys = rows.select(self._place(), digest)
+        probes = join_pages(keys, stored.pages_near(Cover.of(keys, least_shift=_OWNER_BITS + _KEY_BITS)))
+        passed = probes.where(bloom.might_contain("filter", "digest"))
+        suspects = snapshot(passed.select("place", "digest", "file"), "suspects")
         in_their_files = replace(stored, index=stored.index.join(suspects.select("file").distinct(), "file"))
         excerpt = in_their_files.within(Cover.of(suspects))
-        return replace(excerpt, rows=excerpt.rows.join(suspects, "place", "left_semi").drop("place"))
+        found = excerpt.rows.select("*", digest).join(suspects, "digest", "left_semi")
+        return replace(excerpt, rows=found.drop("place", "digest"))
+
+    def of_months(self, months: DataFrame) -> Excerpt:
+        """All stored rows of some owners in some months, and what is read for them. Both tables need a `month`."""
+        if not (stored := self._stored()):
+            return Excerpt(self._empty, n_files=0, n_rows=0, n_bytes=0)
+        days = months.selectExpr(self._owner, "explode(sequence(unix_date(month), unix_date(last_day(month)))) AS day")
+        starts = days.select(self._first_place(F.col("day")).alias("place"))
+        excerpt = stored.within(Cover.of(starts, least_shift=_KEY_BITS))
+        found = excerpt.rows.join(months, [self._owner, "month"], "left_semi")
+        return replace(excerpt, rows=found.select(self._empty.columns))
 
     def prepare(self, rows: DataFrame) -> None:
         """Write the part of the next batch. It counts only after `commit`."""
@@ -111,7 +112,7 @@ class History:
         if merged:
             rows = rows.union(self.spark.read.schema(self._empty.schema).parquet(*merged))
             rows = self._compact(rows) if self._compact else rows
-        filters = [bloom.filter_of("place").alias("filter")]
+        filters = [bloom.filter_of(self._digest).alias("filter")]
         placed = rows.select(*self._empty.columns, self._place())
         SortedTable.write(placed, f"{self.folder}/part-{level}-{len(parts)}", bloom.CAPACITY, filters)
 

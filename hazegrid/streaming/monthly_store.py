@@ -5,21 +5,21 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazegrid.functions.calendar import day_bits, utc_day
+from hazegrid.functions.calendar import day_bits, utc_day, utc_month
 from hazegrid.functions.flags import any_flag
 from hazegrid.operators import monthly, readings
 from hazegrid.operators.readings import MEASUREMENT_KEY
 from hazegrid.session import run_together
 from hazegrid.settings import DEFAULTS, Settings
 from hazegrid.storage import Bookmark, snapshot, temporary_snapshots
-from hazegrid.streaming.history import Batch, History, on_shelves
+from hazegrid.streaming.history import History, newest
 
 _FIRSTS = """location_id STRING, date TIMESTAMP_LTZ, parameter STRING, month DATE, row_id BIGINT, load BIGINT,
-             latitude DOUBLE, longitude DOUBLE, value DOUBLE, shelf INT"""
-_SUMS = """location_id STRING, month DATE, shelf INT, version BIGINT, total DOUBLE, n_readings BIGINT, days INT,
+             latitude DOUBLE, longitude DOUBLE, value DOUBLE"""
+_SUMS = """location_id STRING, month DATE, version BIGINT, total DOUBLE, n_readings BIGINT, days INT,
            first_row_id BIGINT, latitude DOUBLE, longitude DOUBLE,
            first_load BIGINT, last_load BIGINT, n_loads BIGINT"""
-_KEY = [*monthly.KEY, "shelf"]
+_KEY = monthly.KEY
 
 # How the running sums of two sets of readings, from different loads, add up.
 _COMBINED = {
@@ -38,7 +38,7 @@ _COMBINED = {
 def _earliest(deliveries: DataFrame, *extra: Column) -> DataFrame:
     """Per measurement, the delivery with the smallest `row_id`."""
     chosen = [F.min_by(name, "row_id").alias(name) for name in ("row_id", "load", "latitude", "longitude", "value")]
-    return deliveries.groupBy(*MEASUREMENT_KEY, "month", "shelf").agg(*chosen, *extra)
+    return deliveries.groupBy(*MEASUREMENT_KEY, "month").agg(*chosen, *extra)
 
 
 def _running_sums(firsts: DataFrame) -> DataFrame:
@@ -55,7 +55,7 @@ def _running_sums(firsts: DataFrame) -> DataFrame:
 
 
 def _latest(versions: DataFrame) -> DataFrame:
-    return versions.groupBy(*_KEY).agg(*(F.max_by(name, "version").alias(name) for name in ("version", *_COMBINED)))
+    return newest(versions, _KEY)
 
 
 class MonthlyMeansStore:
@@ -70,50 +70,51 @@ class MonthlyMeansStore:
     def __init__(self, spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> None:
         self.spark, self.settings, progress = spark, settings, Bookmark(spark, f"{folder}/loads")
         self._history = History(spark, f"{folder}/history", _FIRSTS, MEASUREMENT_KEY, progress)
-        self._sums = History(spark, f"{folder}/means", _SUMS, monthly.KEY, progress, _latest)
+        self._sums = History(spark, f"{folder}/means", _SUMS, _KEY, progress, _latest)
 
-    def read(self) -> DataFrame:
-        """One row per location and month."""
-        sums = _latest(self._sums.read()).where("n_readings > 0").drop("version")
+    def read(self, wanted: DataFrame | None = None) -> DataFrame:
+        """One row per location and month. Given the `location_id` and `month` of those `wanted`, no others are read."""
+        versions = self._sums.read() if wanted is None else self._sums.matching(wanted).rows
+        sums = _latest(versions).where("n_readings > 0").drop("version")
         means = sums.selectExpr("*", "total / n_readings AS mean_pm25", "bit_count(days) AS days_reported")
         return monthly.with_reliability(means, self.settings.min_completeness)
 
-    def apply(self, load: int, raw: DataFrame) -> int:
-        """Merge a numbered load of standardised archive rows, and return the shelves that it touched, as bits.
+    def apply(self, load: int, raw: DataFrame) -> None:
+        """Merge a numbered load of standardised archive rows.
 
         A load that is applied again has only repeats, and changes nothing. One that stops halfway leaves no trace.
         """
         parsed = readings.parse(raw.where("location_id IS NOT NULL"), self.settings)
         checked = readings.check_rows(parsed, self.settings)
         value = F.when(~any_flag(checked.columns), F.col("value")).alias("value")
+        dated = checked.withColumn("month", utc_month("date"))
         tables = self._history, self._sums
         with temporary_snapshots(self.spark):
-            batch = Batch.of(checked.select("row_id", *MEASUREMENT_KEY, "latitude", "longitude", value))
-            known, stored = run_together(self.spark, *(partial(table.matching, batch.rows) for table in tables))
+            batch = snapshot(dated.select("row_id", *MEASUREMENT_KEY, "month", "latitude", "longitude", value), "batch")
+            known, stored = run_together(self.spark, *(partial(table.matching, batch) for table in tables))
             firsts = snapshot(self._new_firsts(batch, known.rows, load), "first-deliveries")
 
             def prepare_sums() -> None:
-                parts = self._parts(_latest(stored.rows).drop("version"), firsts, batch.shelves, load)
+                parts = self._parts(_latest(stored.rows).drop("version"), firsts, load)
                 sums = parts.groupBy(*_KEY).agg(*(F.expr(f"{rule} AS {name}") for name, rule in _COMBINED.items()))
                 self._sums.prepare(sums.withColumn("version", F.lit(self._sums.n_batches)))
 
             run_together(self.spark, prepare_sums, partial(self._history.prepare, firsts))
             self._history.commit()
-        return batch.shelves
 
-    def _new_firsts(self, batch: Batch, known: DataFrame, load: int) -> DataFrame:
+    def _new_firsts(self, batch: DataFrame, known: DataFrame, load: int) -> DataFrame:
         """The load's rows that are the first of their measurement: new ones, and those that overtake a known one."""
-        arrived = batch.rows.where("month IS NOT NULL").withColumn("load", F.lit(load).cast("bigint"))
+        arrived = batch.where("month IS NOT NULL").withColumn("load", F.lit(load).cast("bigint"))
         known = known.withColumn("known_row_id", F.col("row_id"))
         deliveries = arrived.unionByName(known, allowMissingColumns=True)
         earliest = _earliest(deliveries, F.min("known_row_id").alias("known_row_id"))
         return earliest.where("row_id IS DISTINCT FROM known_row_id")
 
-    def _parts(self, stored: DataFrame, firsts: DataFrame, shelves: int, load: int) -> DataFrame:
+    def _parts(self, stored: DataFrame, firsts: DataFrame, load: int) -> DataFrame:
         """Running sums that add up to the new means.
 
         Sums can't give back an overtaken reading, or tell whether they already count a load that comes out of turn.
-        The rare location-months where that matters are summed anew from the history.
+        The rare location-months where that matters are summed anew, from their own pages of the history.
         """
         out_of_turn = stored.where(F.col("last_load") >= load).join(firsts.select(_KEY).distinct(), _KEY, "left_semi")
         overtaken = firsts.where("known_row_id IS NOT NULL")
@@ -121,7 +122,7 @@ class MonthlyMeansStore:
         added = stored.unionByName(_running_sums(firsts))
         if revised.isEmpty():
             return added
-        history = self._history.read().where(on_shelves(shelves))
-        deliveries = history.unionByName(firsts, allowMissingColumns=True).join(revised, _KEY, "left_semi")
+        arrived = firsts.join(revised, _KEY, "left_semi")
+        deliveries = self._history.of_months(revised).rows.unionByName(arrived, allowMissingColumns=True)
         anew = _running_sums(_earliest(deliveries)).unionByName(revised, allowMissingColumns=True)
         return added.join(revised, _KEY, "left_anti").unionByName(anew)

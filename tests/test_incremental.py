@@ -13,14 +13,13 @@ from hazegrid.plans import feeds, ground, incremental, ingestion, sql
 from hazegrid.plans.study import Study
 from hazegrid.sources import tables
 from hazegrid.streaming import feed, validation
+from hazegrid.streaming.gap_store import NetworkGapStore
 from hazegrid.streaming.history import History
 from hazegrid.streaming.monthly_store import MonthlyMeansStore
 from tests import awkward_tables
 from tests.comparison import assert_same_rows, run_sql
 from tests.reading_meter import metered
 
-JANUARY_SHELF = (2024 * 12 + 1) % 60
-
 
 @pytest.fixture(scope="module")
 def feed_dir(awkward_dir, tmp_path_factory):
@@ -78,24 +77,45 @@ def test_delivery_quality_survives_a_stop(spark, awkward_dir, feed_dir, tmp_path
     assert_same_rows(result.toArrow(), run_sql(sql.statement("delivery_quality"), awkward_dir))
 
 
-def test_the_streamed_gap_survives_a_stop(spark, awkward_dir, feed_dir, tmp_path, monkeypatch):
+@pytest.mark.parametrize("store", [MonthlyMeansStore, NetworkGapStore], ids=["after the means", "after the gaps"])
+def test_the_streamed_gap_survives_a_stop(spark, awkward_dir, feed_dir, tmp_path, monkeypatch, store):
     static = Study.from_tables(spark, awkward_dir).together("stations", "exposures")
-    stop_after_second_call(monkeypatch, feed, "replace_partitions")
+    stop_after_second_call(monkeypatch, store, "apply")
     run_until_stopped(spark, lambda rows, folder: feed.start_network_gap(rows, *static, folder), feed_dir, tmp_path)
     result = feeds.stream_network_gap(spark, feed_dir, awkward_dir, str(tmp_path)).toArrow()
     expected = run_sql(sql.statement("network_gap"), awkward_dir).filter(pc.field("n_stations") > 0)
     assert_same_rows(result, expected.select(result.column_names))
 
 
+def test_a_late_reading_renews_the_gap_of_its_own_city_alone(spark, tmp_path):
+    def reading(row_id: int, station: int, day: int, value: int) -> tuple:
+        return row_id, f"S{station}", None, "28", "77", "pm25", str(value), None, f"2024-01-{day:02}", None
+
+    on_time = [reading(100 * station + day, station, day, 50) for station in range(1, 6) for day in range(1, 17)]
+    late, implausible_and_earlier = reading(900, 2, 17, 84), reading(0, 1, 16, 5000)
+    data_dir = awkward_tables.write(tmp_path, {"readings": [*on_time, late, implausible_and_earlier]})
+    archive, store = tables.read_readings(spark, data_dir), NetworkGapStore(spark, str(tmp_path / "store"))
+    stations = spark.range(1, 6).selectExpr("'S' || id AS station_id", "id div 2 AS city_id")
+    exposures = spark.range(3).selectExpr("id AS city_id", "DATE '2024-01-01' AS month", "80D AS exposure_pm25")
+    for number, (rows, n_written, expected) in enumerate([
+        ("row_id BETWEEN 1 AND 899", 3, [(0, 1, 30), (1, 2, 30), (2, 2, 30)]),
+        ("row_id = 900", 1, [(0, 1, 30), (1, 2, 29), (2, 2, 30)]),
+        ("row_id = 0", 1, [(1, 2, 29), (2, 2, 30)]),  # the only station of city 0 is left with 15 days of 31
+    ]):
+        store.apply(number, archive.where(rows), stations, exposures)
+        assert sorted(store.read().select("city_id", "n_stations", "gap").collect()) == expected
+        assert pq.read_table(tmp_path / f"store/gaps/part-0-{number}").num_rows == n_written
+
+
 def test_a_later_load_can_bring_the_first_delivery(spark, awkward_dir, tmp_path):
     store, archive = MonthlyMeansStore(spark, str(tmp_path)), tables.read_readings(spark, awkward_dir)
     overtaken = "value = '5000'"
     store.apply(1, archive.where(f"({overtaken}) IS NOT TRUE"))
     before, first_files = set(store.read().collect()), sorted(tmp_path.glob("means/part-0-0/*"))
 
-    assert store.apply(2, archive.where(overtaken)) == 1 << JANUARY_SHELF + 1
+    store.apply(2, archive.where(overtaken))
     [revised] = set(store.read().collect()) - before
-    assert revised.location_id == "ODD"
+    assert (revised.location_id, revised.month) == ("ODD", datetime.date(2024, 2, 1))
     assert sorted(tmp_path.glob("means/part-0-0/*")) == first_files != []
     assert pq.read_table(tmp_path / "means/part-0-1").num_rows == 1
 
@@ -190,6 +210,23 @@ def test_thirty_equal_batches_read_about_as_much_of_a_history_that_stays_compact
     assert "Exchange hashpartitioning" not in capsys.readouterr().out
 
 
+def test_a_location_is_read_from_its_own_pages_of_the_history(spark, tmp_path):
+    history = History(spark, str(tmp_path), "location_id STRING, date TIMESTAMP_LTZ, parameter STRING, month DATE")
+    rows = spark.range(900_000).selectExpr(  # from 30 January to 1 February; a third is from one location
+        "if(id % 3 = 0, 'hot', string(id % 30000)) AS location_id",
+        "timestamp_millis(19752 * 86400000L + id * 288) AS date",
+        "'pm25' AS parameter",
+        "if(id < 600000, DATE '2024-01-01', DATE '2024-02-01') AS month",
+    )
+    assert history.of_months(rows.select("location_id", "month")).rows.isEmpty()
+    history.append(rows)
+    for location, n_rows in [("7", 20), ("hot", 200_000)]:
+        own = rows.where(f"location_id = '{location}' AND month = '2024-01-01'")
+        for found in history.of_months(own.select("location_id", "month").limit(1)), history.matching(own):
+            assert found.rows.count() == n_rows and own.exceptAll(found.rows).isEmpty()
+            assert found.n_rows <= n_rows + 4 * bloom.CAPACITY
+
+
 def test_validating_in_loads_carries_on_after_a_stop_and_flags_like_one_run(spark, awkward_dir, tmp_path, monkeypatch):
     stop_after_second_call(monkeypatch, History, "prepare")
     with pytest.raises(RuntimeError, match="stopped for the test"):
