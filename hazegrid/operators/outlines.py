@@ -7,10 +7,12 @@
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hazegrid.functions.formulas import with_formulas
 from hazegrid.operators import boundaries
 from hazegrid.operators.boundaries import EDGE
 from hazegrid.operators.cycles import rank_cycles
@@ -22,53 +24,84 @@ from hazegrid.storage import snapshot
 _PER_DEGREE = "1e11D"
 _CITY_EDGE = ["city_id", *EDGE]
 _MIDPOINT = "(x1 + x2) * 0.5D AS x", "(y1 + y2) * 0.5D AS y"
+_SQUARE = ["city_id", "size", "square_x", "square_y"]
+_IN_SQUARE = "floor(x / size) = square_x AND floor(y / size) = square_y"
+_CROWD = 64  # vertices in a square
+_SPLIT = 16  # parts along each side of a square that has more
 
 
-def _in_squares(edges: DataFrame) -> DataFrame:
-    """List each distinct edge under the squares within a pixel of it. Their side is its city's mean edge."""
-    mean_length = F.expr("greatest(4, ceil(avg(hypot(x2 - x1, y2 - y1)))) AS size")
-    sized = with_group_values(edges.select(_CITY_EDGE).distinct(), ["city_id"], "x1, y1", mean_length)
+def _listed(edges: DataFrame) -> DataFrame:
+    """List edges under the squares of their `size` within a pixel of them.
+
+    Given a `first_x` and `first_y`, only the parts of the larger square that begins there are used.
+    """
 
     def y_at(x: str, if_upright: str) -> str:
         return f"if(x1 = x2, {if_upright}, y1 + ({x} - x1) / (x2 - x1) * (y2 - y1))"
 
+    def squares(axis: str, low: str, high: str) -> str:
+        first = f"greatest(first_{axis}, floor(({low} - 1) / size))"
+        last = f"least(first_{axis} + {_SPLIT - 1}, floor(({high} + 1) / size))"
+        return f"explode(if({first} <= {last}, sequence({first}, {last}), NULL)) AS square_{axis}"
+
     return (
-        sized.selectExpr("*", "explode(sequence(floor((x1 - 1) / size), floor((x2 + 1) / size))) AS square_x")
+        edges.selectExpr("*", squares("x", "x1", "x2"))
         .selectExpr(
             "*",
             f"{y_at('greatest(x1, square_x * size - 1)', 'y1')} AS enters",
             f"{y_at('least(x2, (square_x + 1) * size + 1)', 'y2')} AS leaves",
         )
-        .selectExpr(*_CITY_EDGE, "size", "square_x", """explode(sequence(
-            floor((least(enters, leaves) - 1) / size), floor((greatest(enters, leaves) + 1) / size))) AS square_y""")
+        .selectExpr(*_CITY_EDGE, "size", "square_x", squares("y", "least(enters, leaves)", "greatest(enters, leaves)"))
     )
 
 
+def _vertices(squares: DataFrame) -> DataFrame:
+    return squares.selectExpr(*_SQUARE, "stack(2, x1, y1, x2, y2) AS (x, y)").where(_IN_SQUARE)
+
+
+def _in_squares(edges: DataFrame) -> DataFrame:
+    """List each distinct edge under the squares within a pixel of it.
+
+    A square's side starts near its city's mean edge, and is split until it holds few vertices. A finely drawn shore
+    therefore isn't paired with itself just because the city also has long straight borders, or one stray vertex.
+    """
+    size = F.expr("shiftleft(1L, int(log2(greatest(4, avg(hypot(x2 - x1, y2 - y1)))))) AS size")
+    sized = with_group_values(edges.select(_CITY_EDGE).distinct(), ["city_id"], "x1, y1", size)
+    sized, settled = sized.selectExpr("*", "bigint(NULL) AS first_x", "bigint(NULL) AS first_y"), []
+    while True:
+        listed = snapshot(_listed(sized), "edge-squares")
+        counted = _vertices(listed).distinct().groupBy(_SQUARE).count()
+        crowded = snapshot(counted.where(f"count > {_CROWD} AND size > {_SPLIT}"), "crowded-squares")
+        if crowded.isEmpty():
+            return reduce(DataFrame.unionByName, settled, listed)
+        settled.append(listed.join(crowded, _SQUARE, "left_anti"))
+        corner = (f"square_{axis} * {_SPLIT} AS first_{axis}" for axis in "xy")
+        sized = listed.join(crowded, _SQUARE, "semi").selectExpr(*_CITY_EDGE, f"size div {_SPLIT} AS size", *corner)
+
+
 def _turn(edge: str, x: str, y: str) -> str:
     """Twice the area of the triangle of an edge and a point: positive if the point is on its left."""
     return f"(double({edge}x2 - {edge}x1) * ({y} - {edge}y1) - double({edge}y2 - {edge}y1) * ({x} - {edge}x1))"
 
 
 def _crossings(squares: DataFrame) -> DataFrame:
-    a, b = (squares.selectExpr("* EXCEPT (x1, y1, x2, y2)", f"struct(x1, y1, x2, y2) AS {side}") for side in "ab")
+    a, b = (squares.selectExpr(*_SQUARE, f"struct(x1, y1, x2, y2) AS {side}") for side in "ab")
     return (
-        a.join(b, ["city_id", "size", "square_x", "square_y"])
+        a.join(b, _SQUARE)
         .selectExpr("*", f"{_turn('b.', 'a.x1', 'a.y1')} AS starts", f"{_turn('b.', 'a.x2', 'a.y2')} AS ends")
         .where(f"a < b AND starts * ends < 0 AND {_turn('a.', 'b.x1', 'b.y1')} * {_turn('a.', 'b.x2', 'b.y2')} < 0")
         .selectExpr("*", "if(starts * ends < 0, starts / (starts - ends), NULL) AS share")
-        .selectExpr("city_id", "size", *(f"a.{v}1 + floor(share * (a.{v}2 - a.{v}1) + 0.5D) AS {v}" for v in "xy"))
+        .transform(with_formulas, {}, {v: f"a.{v}1 + floor(share * (a.{v}2 - a.{v}1) + 0.5D)" for v in "xy"})
+        .where(_IN_SQUARE)
+        .select(*_SQUARE, "x", "y")
     )
 
 
 def _split(edges: DataFrame) -> DataFrame:
     """Each polygon's edges as pieces that meet others only at their ends. A piece that it has twice cancels itself."""
-    squares = snapshot(_in_squares(edges), "edge-squares")
-    pixels = (
-        squares.selectExpr("city_id", "size", "stack(2, x1, y1, x2, y2) AS (x, y)")
-        .union(_crossings(squares)).distinct()
-        .selectExpr("city_id", "x", "y", "floor(x / size) AS square_x", "floor(y / size) AS square_y")
-    )
-    passed = squares.join(pixels.hint("merge"), ["city_id", "square_x", "square_y"]).where(f"""
+    squares = _in_squares(edges)
+    pixels = _vertices(squares).union(_crossings(squares)).distinct()
+    passed = squares.join(pixels.hint("merge"), _SQUARE).where(f"""
         x >= x1 AND x <= x2 AND y >= least(y1, y2) AND y <= greatest(y1, y2)
         AND abs({_turn('', 'x', 'y')}) <= 0.5001D * (x2 - x1 + abs(y2 - y1))""")
     along = f"OVER (PARTITION BY {', '.join(_CITY_EDGE)} ORDER BY x, if(y2 > y1, y, -y))"
