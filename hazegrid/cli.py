@@ -84,7 +84,7 @@ def _shape(default: object) -> dict:
         return {"nargs": "+", "metavar": "TEXT"}
     if isinstance(default, tuple):
         return {"nargs": len(default), "type": float, "metavar": "N"}
-    return {"type": type(default), "metavar": "N"}
+    return {"type": type(default), "metavar": "PATH" if isinstance(default, str) else "N"}
 
 
 def _option(name: str) -> str:

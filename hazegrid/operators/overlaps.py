@@ -12,7 +12,7 @@ from hazegrid.functions import projection
 from hazegrid.functions.formulas import sum_or_zero, with_formulas
 from hazegrid.operators.grids import tasks_for
 from hazegrid.operators.patches import source_windows
-from hazegrid.operators.rasters import SEGMENT, Raster, coordinates
+from hazegrid.operators.rasters import SEGMENT, Raster, coordinates, pack
 from hazegrid.operators.tiles import Tiles
 from hazegrid.operators.tiling import TILE_KEY
 from hazegrid.storage import checkpoint_and_sum
@@ -106,3 +106,11 @@ def regrid(tiles: Tiles, raster: Raster, name: str) -> DataFrame:
         F.expr("sum(value * source_share)").alias(name), sum_or_zero("target_share").alias("covered_share")
     )
     return received.drop("tile_row", "tile_col")
+
+
+def regridded(tiles: Tiles, raster: Raster) -> Raster:
+    """The result of `regrid` as a raster of its own. Resampling it onto the same cells changes nothing."""
+    grids = tiles.grids.join(raster.grids.select(raster.layer_key), "city_id").selectExpr(
+        *raster.layer_key, "epsg", "x0", "y0", "cell_size AS dx", "-cell_size AS dy", "width", "height"
+    )
+    return Raster(grids, pack(regrid(tiles, raster, "received"), "received", raster.layer_key))

@@ -62,10 +62,8 @@ class Raster:
         SortedTable.write(placed, f"{folder}/segments", ROWS_PER_PAGE // SEGMENT)
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str, in_degrees: bool = False) -> Self | None:
-        """What `save` has stored, or None if it hasn't."""
-        if not SortedTable.exists(spark, f"{folder}/segments"):
-            return None
+    def load(cls, spark: SparkSession, folder: str, in_degrees: bool = False) -> Self:
+        """What `save` has stored."""
         grids = spark.read.parquet(f"{folder}/grids")
         return cls.stored(grids, f"{folder}/segments", lambda rows: rows.drop("place"), in_degrees)
 

@@ -1,9 +1,9 @@
-"""Placing rows with a position in the ward that holds it."""
+"""Placing rows with a position in the ward that holds it, and summing up readings by ward."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hazegrid.operators import boundaries, salting
+from hazegrid.operators import boundaries, monthly, salting
 from hazegrid.operators.polygon_index import PolygonIndex
 from hazegrid.session import run_together
 from hazegrid.storage import snapshot
@@ -38,3 +38,17 @@ def with_ward(rows: DataFrame, features: DataFrame) -> DataFrame:
     )
     placed = salting.join_groups(rows, snapshot(salting.per_salt(answers), "position-wards"), _POSITION, "row_id")
     return placed.fillna(0, "n_features")
+
+
+def ground_means(usable: DataFrame, features: DataFrame, min_completeness: float) -> DataFrame:
+    """Per ward and month: the `n_locations` that reported from it, and the mean `ground_pm25` of the `n_reliable`.
+
+    A location counts with the readings that it took inside the ward, so one that moves is reliable only where it stays
+    long enough. Every location weighs the same, however often it reports. Where wards overlap, the first takes all.
+    """
+    placed = with_ward(usable, features).where("feature_id IS NOT NULL")
+    return monthly.means(placed, min_completeness, within=["feature_id"]).groupBy("feature_id", "month").agg(
+        F.count("*").alias("n_locations"),
+        F.count_if("reliable").alias("n_reliable"),
+        F.expr("avg(mean_pm25) FILTER (WHERE reliable) AS ground_pm25"),
+    )

@@ -15,7 +15,7 @@ from hazegrid.operators import cubes, grids, proximity, salting, sampling, stati
 from hazegrid.operators.sampling import CELL_KEY, LAYER_CELL_KEY
 from hazegrid.plans import stage_status
 from hazegrid.plans.ingestion import ValidatedTables
-from hazegrid.plans.inputs import RawInputs, StoredInputs, read_stored
+from hazegrid.plans.inputs import RawInputs, StoredInputs, open_tables, read_stored
 from hazegrid.plans.study import Study
 from hazegrid.session import run_together
 from hazegrid.settings import DEFAULTS, Settings
@@ -192,7 +192,7 @@ def sample_satellite_at_readings(
     The geometry is done once per distinct position and month, and the answer is joined back to the readings.
     """
     with temporary_snapshots(spark):
-        sampled = _sample_at_readings(RawInputs(spark, data_dir, settings))
+        sampled = _sample_at_readings(open_tables(spark, data_dir, settings))
         return save(sampled, f"{output_dir or new_folder(spark, 'output')}/satellite_at_readings")
 
 
@@ -216,7 +216,7 @@ def station_months_by_proximity(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, radius_m: float = proximity.MATCH_RADIUS_M
 ) -> DataFrame:
     """The station-month table, falling back to the nearest unregistered location where the id finds no ground value."""
-    study = Study(RawInputs(spark, data_dir, settings), ground_positions=True)
+    study = Study(open_tables(spark, data_dir, settings), ground_positions=True)
     samples, means = study.together("satellite_samples", "monthly_means")
     matched = proximity.join_ground_by_proximity(samples, study.inputs.stations, means, radius_m, settings.valid_box)
     return matched.select(*SAMPLE_COLUMNS, "matched_by", "location_id", "ground_pm25", "reliable")

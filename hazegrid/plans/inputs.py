@@ -14,7 +14,7 @@ from hazegrid.operators.rasters import GEOREFERENCE, Raster
 from hazegrid.session import once
 from hazegrid.settings import DEFAULTS, Settings
 from hazegrid.sources import tables
-from hazegrid.storage import checkpoint, checkpoint_and_sum, is_complete, new_folder, snapshot
+from hazegrid.storage import Bookmark, checkpoint, checkpoint_and_sum, is_complete, new_folder, snapshot
 
 
 class Inputs(ABC):
@@ -125,26 +125,33 @@ class RawInputs(Inputs):
 
 
 class PlacedInputs(RawInputs):
-    """Like `RawInputs`, with the rasters stored by place in `raster_dir`, from which only the cities' windows are read.
+    """Like `RawInputs`, with the rasters in `settings.raster_store`, from which only the cities' windows are read.
 
-    A raster that isn't there yet is validated, packed and stored on first use. One that is there is used as it is.
+    A raster that isn't there yet is validated, packed and stored on first use. One that is there is used as it is,
+    without a look at its source table. It is an error if it was masked by another range than the settings'.
     """
 
     RASTERS = ("satellite", "population", "land_use")
 
-    def __init__(self, spark: SparkSession, data_dir: str, raster_dir: str | None, settings: Settings) -> None:
+    def __init__(self, spark: SparkSession, data_dir: str, settings: Settings) -> None:
         super().__init__(spark, data_dir, settings)
-        self.raster_dir = raster_dir or new_folder(spark, "rasters")
+        self.folder = settings.raster_store or new_folder(spark, "rasters")
+        self._ranges = {"satellite": [*settings.pm25_range], "population": [*settings.population_range], "land_use": []}
+
+    def _label(self, name: str) -> Bookmark:
+        return Bookmark(self.spark, f"{self.folder}/{name}/label")
 
     def store(self, name: str) -> None:
-        getattr(RawInputs(self.spark, self.data_dir, self.settings), name).save(f"{self.raster_dir}/{name}")
+        self._label(name).write(valid=None)
+        getattr(RawInputs(self.spark, self.data_dir, self.settings), name).save(f"{self.folder}/{name}")
+        self._label(name).write(valid=self._ranges[name])
 
     def _placed(self, name: str) -> Raster:
-        load = partial(Raster.load, self.spark, f"{self.raster_dir}/{name}", in_degrees=name == "satellite")
-        if raster := load():
-            return raster
-        self.store(name)
-        return load()
+        if (valid := self._label(name).read("valid", None)) is None:
+            self.store(name)
+        elif valid != self._ranges[name]:
+            raise ValueError(f"{self.folder}/{name} was masked to the range {valid}; run store_city_rasters again.")
+        return Raster.load(self.spark, f"{self.folder}/{name}", in_degrees=name == "satellite")
 
     @once
     def satellite(self) -> Raster:
@@ -159,6 +166,11 @@ class PlacedInputs(RawInputs):
         return self._placed("land_use")
 
 
+def open_tables(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> RawInputs:
+    """The national tables, with their rasters from the store if the settings name one."""
+    return (PlacedInputs if settings.raster_store else RawInputs)(spark, data_dir, settings)
+
+
 def read_stored(spark: SparkSession, interim_dir: str, name: str) -> DataFrame:
     """One of the tables that the first stage wrote."""
     path = f"{interim_dir}/{name}"

@@ -18,6 +18,7 @@ from hazegrid.operators import (
     siting,
     station_months,
     surfaces,
+    wards,
 )
 from hazegrid.operators.boundaries import FEATURE_KEY
 from hazegrid.operators.exposure import CITY_MONTH
@@ -28,7 +29,7 @@ from hazegrid.plans.inputs import RawInputs
 from hazegrid.plans.study import Study
 from hazegrid.session import run_together
 from hazegrid.settings import DEFAULTS, Settings
-from hazegrid.storage import new_folder, save, temporary_snapshots
+from hazegrid.storage import new_folder, save, snapshot, temporary_snapshots
 
 
 def city_exposure(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -37,6 +38,11 @@ def city_exposure(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
     return exposure.exposure(cells).drop("n_cells", "max_pm25")
 
 
+def exposure_by_area(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """`city_exposure` with people shared among the cells by area, so that rescaling inflates no city's population."""
+    return city_exposure(spark, data_dir, replace(settings, population_by_area=True))
+
+
 def network_gap(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -65,7 +71,7 @@ def monitor_removal_impact(spark: SparkSession, data_dir: str, settings: Setting
 
 def gap_filled_exposure(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Exposure before and after filling cloud gaps, to show what leaving out the people under them does to it."""
-    study = Study.from_tables(spark, data_dir, settings)
+    study = Study(RawInputs(spark, data_dir, settings))  # a gap may be filled from far outside the city's window
 
     def filled_patches() -> Patches:
         tiles, cube = study.together("clipped_tiles", "inputs.satellite")
@@ -84,7 +90,34 @@ def gap_filled_exposure(spark: SparkSession, data_dir: str, settings: Settings =
 
 def ward_exposure(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Population and exposure per ward and month. A cell in overlapping wards counts in full for each."""
+    return _ward_exposure(Study.from_tables(spark, data_dir, settings))
+
+
+def ward_network_gap(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Write each ward's exposure beside what the sensors inside it report, registered or not, month by month.
+
+    A positive `gap` means that they understate. Wards without a reliable sensor stay, with a null gap, so the table
+    also shows how many people live where nothing is measured.
+    """
     study = Study.from_tables(spark, data_dir, settings)
+
+    def measure_on_the_ground() -> DataFrame:
+        usable = study.inputs.usable_readings.select("row_id", "location_id", "date", "value", "latitude", "longitude")
+        return wards.ground_means(snapshot(usable, "usable-readings"), study.features, settings.min_completeness)
+
+    with temporary_snapshots(spark):
+        exposures, ground = run_together(spark, lambda: _ward_exposure(study), measure_on_the_ground)
+        gaps = exposures.join(ground, ["feature_id", "month"], "left").selectExpr(
+            "feature_id", "month", "city_id", "ward_name", "population", "exposure_pm25",
+            "coalesce(n_locations, 0) AS n_locations", "coalesce(n_reliable, 0) AS n_reliable", "ground_pm25",
+            "exposure_pm25 - ground_pm25 AS gap",
+        )
+        return save(gaps, f"{output_dir or new_folder(spark, 'output')}/ward_network_gap")
+
+
+def _ward_exposure(study: Study) -> DataFrame:
     ward_month = [*FEATURE_KEY, "month"]
     measured = exposure.exposure(study.ward_tiles.cells(inside_only=True), ward_month)
     sums = ["n_cells", "population", "covered_population"]

@@ -1,6 +1,6 @@
 """Ways onto a city's grid beyond plain interpolation: by area, to coarse cells, and from turned or gappy rasters.
 
-Jobs that are given no folder write to a new one below `spark.checkpoint.dir`. For `raster_dir`, see `resampling`.
+Jobs that are given no folder write to a new one below `spark.checkpoint.dir`. Rasters are read as in `resampling`.
 """
 
 from functools import partial
@@ -29,14 +29,13 @@ def regrid_population_by_area(
     output_dir: str | None = None,
     report_dir: str | None = None,
     settings: Settings = DEFAULTS,
-    raster_dir: str | None = None,
 ) -> DataFrame:
     """Share each source cell's people among the grid cells that it overlaps, and write those with their grids.
 
     Nobody moves farther than a source cell, and nothing is rescaled. `report_dir/population_totals` sets each city's
     total beside the footprint total that interpolation is rescaled to, and says by how much that `overstates_pct`.
     """
-    study = Study(PlacedInputs(spark, data_dir, raster_dir, settings))
+    study = Study(PlacedInputs(spark, data_dir, settings))
     output_dir, report_dir = output_dir or new_folder(spark, "output"), report_dir or new_folder(spark, "reports")
     tiles, source = study.together("common_tiles", "inputs.population")
     cells, footprints, _ = run_together(
@@ -51,11 +50,9 @@ def regrid_population_by_area(
     return cells
 
 
-def population_overlap_weights(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, raster_dir: str | None = None
-) -> DataFrame:
+def population_overlap_weights(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The shares by which population cells go to grid cells, to regrid other counts on the same rasters by a join."""
-    study = Study(PlacedInputs(spark, data_dir, raster_dir, settings))
+    study = Study(PlacedInputs(spark, data_dir, settings))
     return overlaps.overlap_weights(*study.together("common_tiles", "inputs.population"))
 
 
@@ -81,13 +78,12 @@ def downsample_rasters(
     data_dir: str,
     output_dir: str | None = None,
     settings: Settings = KILOMETRE_GRID,
-    raster_dir: str | None = None,
 ) -> DataFrame:
     """Write the satellite and population rasters on coarse city grids, with a kernel in which every source cell counts.
 
     Population is rescaled to the people under the grid. The grids are written as well.
     """
-    study = Study(PlacedInputs(spark, data_dir, raster_dir, settings))
+    study = Study(PlacedInputs(spark, data_dir, settings))
     folder = output_dir or new_folder(spark, "output")
     columns = ["city_id", "layer", "month", "row_idx", "col_idx", "value"]
     with temporary_snapshots(spark):

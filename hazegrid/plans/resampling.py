@@ -1,9 +1,10 @@
 """Queries on the source rasters in `data_dir`: where they lie, what they lack, and what they give on other grids.
 
-Jobs with a `raster_dir` read only the cities' windows of the rasters that are stored by place there. A raster that is
+The jobs on the common grids read only the cities' windows of the rasters in `settings.raster_store`. A raster that is
 absent is stored first, so the folder makes every later run, for any boundaries and resolution, cost its cities alone.
 """
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -68,50 +69,44 @@ def fill_satellite_gaps(
 
 def store_city_rasters(spark: SparkSession, data_dir: str, raster_dir: str, settings: Settings = DEFAULTS) -> None:
     """Validate the cities' satellite, population and land-use rasters and store them by place, replacing older ones."""
-    inputs = PlacedInputs(spark, data_dir, raster_dir, settings)
+    inputs = PlacedInputs(spark, data_dir, replace(settings, raster_store=raster_dir))
     run_together(spark, *(partial(inputs.store, name) for name in inputs.RASTERS))
 
 
-def resample_satellite_bilinear(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, raster_dir: str | None = None
-) -> DataFrame:
+def resample_satellite_bilinear(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every monthly satellite layer interpolated onto its city's whole common grid."""
-    study = Study(PlacedInputs(spark, data_dir, raster_dir, settings))
+    study = Study(PlacedInputs(spark, data_dir, settings))
     tiles, satellite = study.together("common_tiles", "inputs.satellite")
     return tiles.resample(satellite, "pm25").select(*LAYER_CELL_KEY, "pm25")
 
 
 def reproject_satellite_native(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Whole satellite cubes in metric coordinates at their own resolution, for when no target grid is given."""
-    study = Study.from_tables(spark, data_dir, settings)
+    study = Study(RawInputs(spark, data_dir, settings))
     zones, satellite = study.together("common_grids", "inputs.satellite")
     sources = cubes.georeferences(study.inputs.cube_axes).withColumn("layer", F.lit("satellite"))
     tiles = Tiles.over(checkpoint(grids.native_grids(sources, zones)))
     return tiles.resample(satellite, "pm25").select(*LAYER_CELL_KEY, "pm25")
 
 
-def resample_land_use_nearest(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, raster_dir: str | None = None
-) -> DataFrame:
+def resample_land_use_nearest(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each city's land-use categories on its whole common grid. Codes are picked, never blended."""
-    study = Study(PlacedInputs(spark, data_dir, raster_dir, settings))
+    study = Study(PlacedInputs(spark, data_dir, settings))
     tiles, land_use = study.together("common_tiles", "inputs.land_use")
     return tiles.resample(land_use, "land_class", "nearest").select(*CELL_KEY, F.col("land_class").cast("int"))
 
 
-def footprint_population(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, raster_dir: str | None = None
-) -> DataFrame:
+def footprint_population(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The people in the source raster under each common grid: the total that resampling must keep."""
-    study = Study(PlacedInputs(spark, data_dir, raster_dir, settings))
+    study = Study(PlacedInputs(spark, data_dir, settings))
     return population.footprint_totals(study.footprint_windows, study.inputs.population, study.common_tiles.tasks)
 
 
 def resample_population_preserving_total(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, raster_dir: str | None = None
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Population counts on each whole common grid, rescaled so that nobody appears or vanishes."""
-    study = Study(PlacedInputs(spark, data_dir, raster_dir, settings))
+    study = Study(PlacedInputs(spark, data_dir, settings))
     per_city = study.population_scale.join(study.crop_windows.select("city_id", "row_start", "col_start"), "city_id")
     cells = study.padded_tiles.annotate(per_city).read(study.population_patches).cells()
     return cells.selectExpr("city_id", "row_idx + row_start AS row_idx", "col_idx + col_start AS col_idx", "people")

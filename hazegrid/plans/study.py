@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hazegrid.operators import boundaries, calibration, exposure, grids, masks, population, sampling, station_months
 from hazegrid.operators.boundaries import FEATURE_KEY
+from hazegrid.operators.overlaps import regridded
 from hazegrid.operators.patches import Patches, source_windows
 from hazegrid.operators.rasters import Raster
 from hazegrid.operators.tiles import Tiles
-from hazegrid.plans.inputs import Inputs, RawInputs
+from hazegrid.plans.inputs import Inputs, open_tables
 from hazegrid.session import once, run_together
 from hazegrid.settings import DEFAULTS, Settings
 from hazegrid.storage import checkpoint, checkpoint_and_sum
@@ -33,7 +34,7 @@ class Study:
 
     @classmethod
     def from_tables(cls, spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> Self:
-        return cls(RawInputs(spark, data_dir, settings))
+        return cls(open_tables(spark, data_dir, settings))
 
     def together(self, *parts: str) -> list:
         """Build the named parts side by side and return them."""
@@ -110,20 +111,27 @@ class Study:
         tiles, patches = self.together("city_tiles", "satellite_patches")
         return tiles.read(patches)
 
+    @once
+    def population_raster(self) -> Raster:
+        """The delivered raster or, by the settings, its people shared by area among the cells of the common grids."""
+        if self.settings.population_by_area:
+            return regridded(*self.together("common_tiles", "inputs.population"))
+        return self.inputs.population
+
     @once
     def footprint_windows(self) -> DataFrame:
-        return checkpoint(population.footprint_windows(*self.together("common_grids", "inputs.population")))
+        return checkpoint(population.footprint_windows(*self.together("common_grids", "population_raster")))
 
     @once
     def population_windows(self) -> DataFrame:
-        tiles, raster = self.together("padded_tiles", "inputs.population")
+        tiles, raster = self.together("padded_tiles", "population_raster")
         return checkpoint(source_windows(tiles.grids, raster, tiles.tasks))
 
     @once
     def population_source(self) -> Raster:
         """The source cells under the cities, read once for both the footprints and the patches."""
         windows = self.together("footprint_windows", "population_windows")
-        return self.inputs.population.cut_out(*windows)
+        return self.population_raster.cut_out(*windows)
 
     @once
     def footprint_totals(self) -> DataFrame:

@@ -28,6 +28,8 @@ class Settings:
     padding_cells: int = 2  # margin around a boundary's envelope
     grid_on_all_corners: bool = False  # fit grids around all four corners of the envelope, not just two
     low_match_share: float = 0.5  # a city is marked when fewer of its station-months have a ground value
+    population_by_area: bool = False  # share people among grid cells by overlap, instead of interpolating and rescaling
+    raster_store: str = ""  # a folder that keeps the cities' rasters by place, so that jobs read only their windows
 
     def __post_init__(self) -> None:
         if not self.resolution_m > 0:

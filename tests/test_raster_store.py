@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from hazegrid import sorted_store
 from hazegrid.functions import zorder
 from hazegrid.operators import mosaic
-from hazegrid.plans import national, resampling, sql
+from hazegrid.plans import national, network_audit, resampling, sql
 from hazegrid.session import side_session
+from hazegrid.settings import Settings
 from hazegrid.sorted_store import Cover, SortedTable
 from tests import awkward_tables
 from tests.comparison import assert_same_rows, run_sql
@@ -119,5 +120,9 @@ def test_a_raster_a_hundred_times_larger_gives_the_same_rows_from_about_the_same
 def test_stored_city_rasters_serve_later_runs_without_their_source_tables(spark, awkward_dir, tmp_path):
     resampling.store_city_rasters(spark, awkward_dir, rasters := str(tmp_path / "rasters"))
     only_boundaries = awkward_tables.write(tmp_path, {"boundaries": awkward_tables.build()["boundaries"]})
-    totals = resampling.footprint_population(spark, only_boundaries, raster_dir=rasters)
+    totals = resampling.footprint_population(spark, only_boundaries, settings := Settings(raster_store=rasters))
     assert_same_rows(totals.toArrow(), run_sql(sql.statement("footprint_population"), awkward_dir))
+    exposures = network_audit.city_exposure(spark, only_boundaries, settings)
+    assert_same_rows(exposures.toArrow(), run_sql(sql.statement("city_exposure"), awkward_dir))
+    with pytest.raises(ValueError, match="was masked to the range"):
+        resampling.footprint_population(spark, awkward_dir, Settings(raster_store=rasters, population_range=(0.0, 9.0)))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from hazegrid.operators import downsampling, overlaps, population, rasters
 from hazegrid.operators.rasters import Raster
 from hazegrid.operators.tiles import Tiles
-from hazegrid.plans import catchments, regridding, resampling, sql
+from hazegrid.plans import catchments, network_audit, regridding, resampling, sql
 from tests import awkward_tables
 from tests.comparison import assert_same_rows, run_sql
 
@@ -126,6 +126,27 @@ def test_regridding_keeps_exactly_the_people_under_each_grid(spark, awkward_dir,
     assert cells.covered_share.between(0, 1 + 1e-9).all() and (cells.people.isna() == (cells.covered_share == 0)).all()
 
 
+def test_exposure_by_area_weighs_the_regridded_people_inside_each_city(spark, awkward_dir, tmp_path):
+    regridding.regrid_population_by_area(spark, awkward_dir, str(tmp_path))
+    expected = run_sql(f"""
+        WITH residents AS (
+            SELECT city_id, row_idx - round((whole.y0 - crop.y0) / 100) AS row_idx,
+                   col_idx - round((crop.x0 - whole.x0) / 100) AS col_idx, people
+            FROM '{tmp_path}/population/*.parquet' JOIN ({sql.statement("common_grids")}) whole USING (city_id)
+            JOIN ({sql.statement("clipped_grids")}) crop USING (city_id)
+        ), inside AS (
+            FROM residents SEMI JOIN ({sql.statement("city_mask")}) USING (city_id, row_idx, col_idx)
+        ), paired_cells AS (
+            FROM ({sql.statement("align_satellite")}) LEFT JOIN inside USING (city_id, row_idx, col_idx)
+        ) {sql.RELATIONS["city_exposure"]}""", awkward_dir)
+    assert_same_rows(network_audit.exposure_by_area(spark, awkward_dir).toArrow(), expected)
+    by_area, rescaled = (
+        table.to_pandas().groupby("city_id").population.first()[[1, 3]]
+        for table in (expected, run_sql(sql.statement("city_exposure"), awkward_dir))
+    )
+    assert (by_area / rescaled).between(0.8, 1, inclusive="neither").all()
+
+
 def test_a_fine_checkerboard_comes_out_near_its_mean_and_equals_a_plain_convolution(spark):
     board = 100.0 * (np.indices((110, 110)).sum(axis=0) % 2)
     board[34:37, 44:47] = np.nan
