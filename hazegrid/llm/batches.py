@@ -4,7 +4,7 @@ import ctypes
 import gc
 import unicodedata
 from collections.abc import Callable, Iterator
-from contextlib import suppress
+from contextlib import contextmanager, suppress
 from functools import cache, wraps
 from itertools import pairwise
 from typing import NamedTuple
@@ -48,6 +48,17 @@ def releasing(task: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iter
     return run
 
 
+@contextmanager
+def one_allocator() -> Iterator[None]:
+    """Have Arrow allocate where NumPy and the tokenizer do, so that each uses again what the others have freed."""
+    own = pa.default_memory_pool()
+    pa.set_memory_pool(pa.system_memory_pool())
+    try:
+        yield
+    finally:
+        pa.set_memory_pool(own)
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each of consecutive runs starts, followed by their total length."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hazegrid.llm.batches import binaries, in_small_batches, offsets_of, ranges, releasing, text_runs
+from hazegrid.llm.batches import binaries, in_small_batches, offsets_of, one_allocator, ranges, releasing, text_runs
 from hazegrid.llm.columns import whole_text
 from hazegrid.llm.tokens import ID_TYPE, BatchEncoder
 from hazegrid.session import ship_to_executors
@@ -72,7 +72,8 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int)
         encoder = None
         for texts in (batch[run] for batch in batches for run in text_runs(batch["text"], _RUN_BYTES)):
             encoder = encoder or BatchEncoder(definition)
-            ids, offsets = encoder.encode(texts["text"])
+            with one_allocator():
+                ids, offsets = encoder.encode(texts["text"])
             ids, sizes = np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1
             n_pieces = -(-sizes // capacity)
             owner, piece = np.repeat(np.arange(len(texts)), n_pieces), ranges(0, n_pieces)
