@@ -3,6 +3,8 @@
 A polygon's box is listed in the few squares that it overlaps, of a grid whose squares are about its own size; a point
 looks into one square of each size in use. A polygon's edges are listed in horizontal bands that are a few edges high,
 and a point meets only those of its own band. No row holds a whole polygon, so none is too large or too detailed.
+
+No side of these joins is broadcast: each is exploded from a small file, whose size is all that the planner sees.
 """
 
 from collections.abc import Sequence
@@ -44,7 +46,7 @@ class PolygonIndex:
         ).withColumn("size", F.expr("pow(2, ceil(log2(greatest(east - west, north - south, 1e-9))))"))
         boxes = snapshot(boxes.observe(seen, F.collect_set("size").alias("sizes")), "polygon-boxes")
         band = "explode(sequence(floor((y1 - south) / band_height), floor((y2 - south) / band_height))) AS band"
-        bands = join_groups(rising, per_salt(boxes), key, "x1, y1").selectExpr(*key, *EDGE, band)
+        bands = join_groups(rising, per_salt(boxes).hint("merge"), key, "x1, y1").selectExpr(*key, *EDGE, band)
         return cls(boxes.drop("salts"), snapshot(bands, "polygon-bands"), sorted(seen.get["sizes"]), within)
 
     def containing(self, points: DataFrame) -> DataFrame:
@@ -61,11 +63,11 @@ class PolygonIndex:
             points.select(*self.within, "x", "y", F.struct(*points.columns).alias("point"))
             .withColumn("size", F.explode(F.lit(self.sizes).cast("array<double>")))
             .selectExpr("*", "floor(x / size) AS square_x", "floor(y / size) AS square_y")
-            .join(squares, [*self.within, "size", "square_x", "square_y"])
+            .join(squares.hint("merge"), [*self.within, "size", "square_x", "square_y"])
             .where("x >= west AND x <= east AND y >= south AND y < north")
             .selectExpr("*", "floor((y - south) / band_height) AS band")
         )
-        crossed = candidates.join(self.bands, [*self.within, "polygon", "band"]).where(
+        crossed = candidates.join(self.bands.hint("merge"), [*self.within, "polygon", "band"]).where(
             "y >= y1 AND y < y2 AND (x - x1) * (y2 - y1) < (y - y1) * (x2 - x1)"
         )
         counted = crossed.select("point.*", "polygon").groupBy(*points.columns, "polygon").count()

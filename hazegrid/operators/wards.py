@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hazegrid.functions.formulas import quoted
 from hazegrid.operators import boundaries, monthly, salting
 from hazegrid.operators.polygon_index import PolygonIndex
 from hazegrid.session import run_together
@@ -15,7 +16,7 @@ def with_ward(rows: DataFrame, features: DataFrame) -> DataFrame:
     """Add `n_features` that hold a row's position, and the `feature_id`, `city_id` and `ward_name` of the first.
 
     Edges are straight in degrees. Every row stays; one in no ward, or without a possible position, gets 0 and nulls.
-    The geometry is done once per distinct position and distinct shape, and the answers return under salts of `row_id`.
+    The geometry is done once per distinct position and distinct shape, and the answers are joined back to the rows.
     """
 
     def index_wards() -> tuple[DataFrame, PolygonIndex]:
@@ -23,21 +24,21 @@ def with_ward(rows: DataFrame, features: DataFrame) -> DataFrame:
         return shapes, PolygonIndex.of(snapshot(boundaries.edges(boundaries.vertices(shapes)), "ward-edges"))
 
     def distinct_positions() -> DataFrame:
-        possible = rows.where("abs(longitude) <= 180 AND abs(latitude) <= 90")
-        return snapshot(possible.groupBy(_POSITION).agg(salting.salts("row_id")), "positions")
+        return snapshot(rows.groupBy(_POSITION).count(), "positions")
 
     (shapes, index), positions = run_together(rows.sparkSession, index_wards, distinct_positions)
+    possible = positions.where("abs(longitude) <= 180 AND abs(latitude) <= 90")
     holders = (
-        index.containing(positions.selectExpr("longitude AS x", "latitude AS y", "salts"))
-        .selectExpr("x AS longitude", "y AS latitude", "salts", "polygon.feature_id").distinct()
-        .join(shapes.select("feature_id", "city_id", "ward_name", "n_copies"), "feature_id")
+        index.containing(possible.selectExpr("longitude AS x", "latitude AS y"))
+        .selectExpr("x AS longitude", "y AS latitude", "polygon.feature_id").distinct()
+        .join(shapes.select("feature_id", "city_id", "ward_name", "n_copies").hint("merge"), "feature_id")
     )
-    answers = holders.groupBy(*_POSITION, "salts").agg(
+    answers = holders.groupBy(_POSITION).agg(
         F.sum("n_copies").alias("n_features"),
         *(F.min_by(name, "feature_id").alias(name) for name in ("feature_id", "city_id", "ward_name")),
     )
-    placed = salting.join_groups(rows, snapshot(salting.per_salt(answers), "position-wards"), _POSITION, "row_id")
-    return placed.fillna(0, "n_features")
+    placed = salting.join_answers(rows, positions, snapshot(answers, "position-wards"), _POSITION, "row_id")
+    return placed.select(*map(quoted, rows.columns), *answers.drop(*_POSITION).columns).fillna(0, "n_features")
 
 
 def ground_means(usable: DataFrame, features: DataFrame, min_completeness: float) -> DataFrame:

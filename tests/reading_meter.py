@@ -36,3 +36,21 @@ def rows_scanned(table: DataFrame) -> int:
     table.collect()
     scans = table._jdf.queryExecution().executedPlan().collectLeaves()
     return sum(scans.apply(at).metrics().apply("numOutputRows").value() for at in range(scans.size()))
+
+
+def rows_moved(table: DataFrame) -> Counter:
+    """Run a plan, and count the rows that it has `broadcast` and `shuffled`."""
+    table.collect()
+    counters = {"BroadcastExchange": ("broadcast", "numOutputRows"), "Exchange": ("shuffled", "shuffleRecordsWritten")}
+    moved, nodes = Counter(), [table._jdf.queryExecution().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        if node.nodeName() == "AdaptiveSparkPlan":
+            nodes.append(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            nodes.append(node.plan())
+        elif node.nodeName() in counters:
+            name, metric = counters[node.nodeName()]
+            moved[name] += node.metrics().apply(metric).value()
+        nodes.extend(node.children().apply(at) for at in range(node.children().size()))
+    return moved
