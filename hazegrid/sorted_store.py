@@ -89,14 +89,18 @@ def join_pages(places: DataFrame, pages: DataFrame) -> DataFrame:
     """Pair each `place` with the rows of an index whose range holds it.
 
     A range lies under at most two key prefixes of about its own width, which turns the search into an equi-join.
+    Neither side is broadcast: the places grow with a batch, and the pages' summaries with the table. Places beyond all
+    ranges of a width, as those of new days are, go before the shuffle.
     """
     pages = pages.selectExpr("*", "least(63, (length(bin(last div 2 - first div 2)) + 3) & -2) AS _shift")
-    shifts = [shift for (shift,) in pages.select("_shift").distinct().collect()]
+    spans = pages.groupBy("_shift").agg(F.min("first"), F.max("last")).collect()
+    shifts = F.array(*(F.when(F.col("place").between(first, last), shift) for shift, first, last in spans))
     prefixes = "explode(sequence(shiftright(first, _shift), shiftright(last, _shift))) AS _prefix"
     return (
-        places.withColumn("_shift", F.explode(F.lit(shifts).cast("array<int>")))
+        places.withColumn("_shift", F.explode(shifts.cast("array<int>")))
+        .where("_shift IS NOT NULL")
         .selectExpr("*", "shiftright(place, _shift) AS _prefix")
-        .join(pages.selectExpr("*", prefixes), ["_shift", "_prefix"])
+        .join(pages.selectExpr("*", prefixes).hint("merge"), ["_shift", "_prefix"])
         .where("place >= first AND place <= last")
         .drop("_shift", "_prefix")
     )

@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from hazegrid.operators import boundaries, wards
 from hazegrid.operators.polygon_index import PolygonIndex
+from hazegrid.sorted_store import join_pages
 from tests.reading_meter import rows_moved
 
 
@@ -27,3 +28,11 @@ def test_neither_points_nor_edges_are_broadcast(spark):
     index = PolygonIndex.of(boundaries.edges(boundaries.vertices(square_ward(spark))))
     inside = index.containing(spark.range(200).selectExpr("77.005D + id / 100 AS x", "28.5D AS y"))
     assert rows_moved(inside)["broadcast"] == 0 and inside.count() == 100
+
+
+def test_a_batch_meets_its_pages_without_a_broadcast_and_new_places_stay_where_they_are(spark):
+    pages = spark.range(10).selectExpr("id AS page", "id * 100 AS first", "id * 100 + 99 AS last")
+    paired = join_pages(spark.range(500, 50_000).toDF("place"), pages)
+    moved = rows_moved(paired)
+    assert moved["broadcast"] == 0 and moved["shuffled"] < 1100
+    assert sorted(paired.select("place", "page").collect()) == [(place, place // 100) for place in range(500, 1000)]
