@@ -8,16 +8,18 @@ reads the filters of its own days, and then only the pages that may hold one of
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from hazegrid.functions import bloom
 from hazegrid.functions.calendar import utc_day
 from hazegrid.operators.readings import MEASUREMENT_KEY
+from hazegrid.operators.sieve import Sieve
 from hazegrid.sorted_store import Cover, Excerpt, SortedTable, join_pages
 from hazegrid.storage import Bookmark, empty_table, snapshot
 
 _MERGED_AT = 8
+_FEW_SUSPECTS = 50_000  # up to here their hashes are broadcast, and beyond it a sieve of bounded size
 _OWNER_BITS, _KEY_BITS = 24, 16  # of a place, below its day
 _NO_DAY = -(1 << 22)  # before the year 1
 
@@ -87,10 +89,16 @@ class History:
         keys = rows.select(self._place(), digest)
         probes = join_pages(keys, stored.pages_near(Cover.of(keys, least_shift=_OWNER_BITS + _KEY_BITS)))
         passed = probes.where(bloom.might_contain("filter", "digest"))
-        suspects = snapshot(passed.select("place", "digest", "file"), "suspects")
+        suspects, seen = passed.select("place", "digest", "file").distinct(), Observation()
+        suspects = snapshot(suspects.observe(seen, F.count("*").alias("n_suspects")), "suspects")
         in_their_files = replace(stored, index=stored.index.join(suspects.select("file").distinct(), "file"))
         excerpt = in_their_files.within(Cover.of(suspects))
-        found = excerpt.rows.select("*", digest).join(suspects, "digest", "left_semi")
+        found = excerpt.rows.select("*", digest)
+        if seen.get["n_suspects"] <= _FEW_SUSPECTS:
+            found = found.join(F.broadcast(suspects), "digest", "left_semi")
+        else:
+            sifted, _ = Sieve.of(suspects).split(found, F.col("digest"))
+            found = sifted.join(suspects.hint("merge"), "digest", "left_semi")
         return replace(excerpt, rows=found.drop("place", "digest"))
 
     def of_months(self, months: DataFrame) -> Excerpt:

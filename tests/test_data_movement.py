@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from hazegrid.operators import boundaries, wards
 from hazegrid.operators.polygon_index import PolygonIndex
 from hazegrid.sorted_store import join_pages
+from hazegrid.streaming.history import History
 from tests.reading_meter import rows_moved
 
 
@@ -36,3 +37,17 @@ def test_a_batch_meets_its_pages_without_a_broadcast_and_new_places_stay_where_t
     moved = rows_moved(paired)
     assert moved["broadcast"] == 0 and moved["shuffled"] < 1100
     assert sorted(paired.select("place", "page").collect()) == [(place, place // 100) for place in range(500, 1000)]
+
+
+def measurements(spark, number: str, n_rows: int):
+    return spark.range(n_rows).selectExpr(
+        "id AS row_id", f"string({number}) AS location_id", "timestamp_seconds(1704067200) AS date", "'pm25' AS parameter"
+    )
+
+
+def test_a_key_that_a_load_repeats_is_looked_up_once(spark, tmp_path):
+    history = History(spark, str(tmp_path), "location_id STRING, date TIMESTAMP_LTZ, parameter STRING")
+    history.append(measurements(spark, "id", 100))
+    found = history.matching(measurements(spark, "id % 10", 20_000)).rows
+    assert rows_moved(found)["broadcast"] == 10
+    assert sorted(int(row.location_id) for row in found.collect()) == list(range(10))
