@@ -9,6 +9,7 @@ from hazegrid.functions.calendar import day_bits, utc_day, utc_month
 from hazegrid.functions.flags import any_flag
 from hazegrid.operators import monthly, readings
 from hazegrid.operators.readings import MEASUREMENT_KEY
+from hazegrid.operators.sieve import Sieve
 from hazegrid.session import run_together
 from hazegrid.settings import DEFAULTS, Settings
 from hazegrid.storage import Bookmark, snapshot, temporary_snapshots
@@ -88,11 +89,13 @@ class MonthlyMeansStore:
         checked = readings.check_rows(parsed, self.settings)
         value = F.when(~any_flag(checked.columns), F.col("value")).alias("value")
         dated = checked.withColumn("month", utc_month("date"))
-        tables = self._history, self._sums
         with temporary_snapshots(self.spark):
             batch = snapshot(dated.select("row_id", *MEASUREMENT_KEY, "month", "latitude", "longitude", value), "batch")
-            known, stored = run_together(self.spark, *(partial(table.matching, batch) for table in tables))
-            firsts = snapshot(self._new_firsts(batch, known.rows, load), "first-deliveries")
+            firsts, stored = run_together(
+                self.spark,
+                lambda: snapshot(self._new_firsts(batch, self._history.matching(batch).rows, load), "first-deliveries"),
+                partial(self._sums.matching, batch.select(_KEY).distinct()),
+            )
 
             def prepare_sums() -> None:
                 parts = self._parts(_latest(stored.rows).drop("version"), firsts, load)
@@ -103,12 +106,16 @@ class MonthlyMeansStore:
             self._history.commit()
 
     def _new_firsts(self, batch: DataFrame, known: DataFrame, load: int) -> DataFrame:
-        """The load's rows that are the first of their measurement: new ones, and those that overtake a known one."""
+        """The load's rows that are the first of their measurement: new ones, and those that overtake a known one.
+
+        Only rows that may share their measurement with another are shuffled to be compared.
+        """
         arrived = batch.where("month IS NOT NULL").withColumn("load", F.lit(load).cast("bigint"))
-        known = known.withColumn("known_row_id", F.col("row_id"))
+        known = snapshot(known, "known-deliveries").withColumn("known_row_id", F.col("row_id"))
         deliveries = arrived.unionByName(known, allowMissingColumns=True)
-        earliest = _earliest(deliveries, F.min("known_row_id").alias("known_row_id"))
-        return earliest.where("row_id IS DISTINCT FROM known_row_id")
+        rivals, single = Sieve.of_repeats(deliveries, MEASUREMENT_KEY).split(deliveries, F.xxhash64(*MEASUREMENT_KEY))
+        earliest = _earliest(rivals, F.min("known_row_id").alias("known_row_id"))
+        return earliest.unionByName(single).where("row_id IS DISTINCT FROM known_row_id")
 
     def _parts(self, stored: DataFrame, firsts: DataFrame, load: int) -> DataFrame:
         """Running sums that add up to the new means.

@@ -6,6 +6,7 @@ from hazegrid.operators import boundaries, wards
 from hazegrid.operators.polygon_index import PolygonIndex
 from hazegrid.sorted_store import join_pages
 from hazegrid.streaming.history import History
+from hazegrid.streaming.monthly_store import MonthlyMeansStore
 from tests.reading_meter import rows_moved
 
 
@@ -51,3 +52,13 @@ def test_a_key_that_a_load_repeats_is_looked_up_once(spark, tmp_path):
     found = history.matching(measurements(spark, "id % 10", 20_000)).rows
     assert rows_moved(found)["broadcast"] == 10
     assert sorted(int(row.location_id) for row in found.collect()) == list(range(10))
+
+
+def test_a_load_shuffles_only_its_repeats_to_find_the_first_deliveries(spark, tmp_path):
+    rest = "DATE '2024-01-01' AS month", "28D AS latitude", "77D AS longitude", "50D AS value"
+    batch = measurements(spark, "id % 20000", 20_100).selectExpr("*", *rest)
+    known = batch.where("row_id IN (500, 501)").withColumns({"load": F.lit(1), "row_id": F.expr("row_id * 2 - 500")})
+    firsts = MonthlyMeansStore(spark, str(tmp_path))._new_firsts(batch, known, 2)
+    assert rows_moved(firsts)["shuffled"] < 300
+    assert sorted(row.row_id for row in firsts.collect()) == [*range(500), *range(501, 20_000)]
+    assert firsts.where("known_row_id IS NOT NULL").select("row_id", "known_row_id").collect() == [(501, 502)]
