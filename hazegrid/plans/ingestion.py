@@ -228,7 +228,7 @@ def ingest_csv_archive(
     interim_dir = interim_dir or new_folder(spark, "interim")
     with temporary_snapshots(spark):
         records = tabular.read_csv_archive(spark, archive_path, report_dir=interim_dir)
-        parsed = readings.parse(records.withColumnRenamed("line", "row_id"), settings)
+        parsed = snapshot(readings.parse(records.withColumnRenamed("line", "row_id"), settings), "parsed-readings")
         stored = _store(readings.validate(parsed, settings), f"{interim_dir}/readings")
     return stored.select(F.col("row_id").alias("line"), *readings.COLUMNS, *readings.FLAGS)
 

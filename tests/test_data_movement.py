@@ -1,9 +1,11 @@
 """What grows with the archive must not be broadcast, and should be shuffled once at most. All rows are made up."""
 
+import pytest
 from pyspark.sql import functions as F
 
-from hazegrid.operators import boundaries, wards
+from hazegrid.operators import boundaries, readings, sieve, wards
 from hazegrid.operators.polygon_index import PolygonIndex
+from hazegrid.session import side_session
 from hazegrid.sorted_store import join_pages
 from hazegrid.streaming.history import History
 from hazegrid.streaming.monthly_store import MonthlyMeansStore
@@ -62,3 +64,16 @@ def test_a_load_shuffles_only_its_repeats_to_find_the_first_deliveries(spark, tm
     assert rows_moved(firsts)["shuffled"] < 300
     assert sorted(row.row_id for row in firsts.collect()) == [*range(500), *range(501, 20_000)]
     assert firsts.where("known_row_id IS NOT NULL").select("row_id", "known_row_id").collect() == [(501, 502)]
+
+
+@pytest.mark.parametrize("is_full", [False, True])
+def test_validation_shuffles_only_the_repeats_and_stays_exact_with_a_full_sieve(spark, monkeypatch, is_full):
+    if is_full:
+        monkeypatch.setattr(sieve, "_WORD", "0L")
+    unhelped = side_session(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rest = "28D AS latitude", "77D AS longitude", "50D AS value", "CAST(array() AS ARRAY<STRING>) AS absent_columns"
+    rows = measurements(unhelped, "id % 20000", 20_100).selectExpr("*", *rest)
+    validated = readings.validate(rows, earlier=rows.where("row_id = 500").withColumn("row_id", F.lit(-1)))
+    assert is_full or rows_moved(validated)["shuffled"] < 1000
+    flags = sorted(validated.select("row_id", "_flag_duplicate").collect())
+    assert flags == [(row, row == 500 or row >= 20_000) for row in range(20_100)]
