@@ -203,11 +203,12 @@ def _sample_at_readings(inputs: RawInputs) -> DataFrame:
     dated = dated.select("row_id", "location_id", "value", *spot)
     readings, tiles = run_together(spark, lambda: snapshot(dated, "usable-readings"), lambda: study.satellite_tiles)
 
-    spots = sampling.containing_city(readings.groupBy(*spot).agg(salting.salts("row_id")), study.envelopes)
+    sizes = snapshot(readings.groupBy(spot).count(), "positions")
+    spots = sampling.containing_city(sizes.select(spot), study.envelopes)
     located = checkpoint(sampling.with_cell(sampling.place(spots, study.clipped_grids, "left")))
     values = sampling.sample(located, tiles.cells_at(located), "pm25", "satellite_pm25")
-    answers = snapshot(salting.per_salt(values.select(*spot, "salts", "city_id", "satellite_pm25")), "position-values")
-    return salting.join_groups(readings, answers, spot, "row_id").select(
+    answers = snapshot(values.select(*spot, "city_id", "satellite_pm25"), "position-values")
+    return salting.join_answers(readings, sizes, answers, spot, "row_id").select(
         "row_id", "location_id", "month", "value", "city_id", "satellite_pm25"
     )
 

@@ -3,8 +3,11 @@
 import pytest
 from pyspark.sql import functions as F
 
+from hazegrid.functions.calendar import utc_month
 from hazegrid.operators import boundaries, readings, sieve, wards
 from hazegrid.operators.polygon_index import PolygonIndex
+from hazegrid.plans import alignment
+from hazegrid.plans.inputs import RawInputs
 from hazegrid.session import side_session
 from hazegrid.sorted_store import join_pages
 from hazegrid.streaming.history import History
@@ -77,3 +80,10 @@ def test_validation_shuffles_only_the_repeats_and_stays_exact_with_a_full_sieve(
     assert is_full or rows_moved(validated)["shuffled"] < 1000
     flags = sorted(validated.select("row_id", "_flag_duplicate").collect())
     assert flags == [(row, row == 500 or row >= 20_000) for row in range(20_100)]
+
+
+def test_a_satellite_value_travels_once_for_each_position_and_month(spark, awkward_dir):
+    sampled = alignment._sample_at_readings(RawInputs(spark, awkward_dir))
+    moved, n_readings = rows_moved(sampled), sampled.count()
+    spots = RawInputs(spark, awkward_dir).usable_readings.select("latitude", "longitude", utc_month("date"))
+    assert moved["broadcast"] == 0 and moved["shuffled"] <= n_readings + spots.distinct().count()
