@@ -5,6 +5,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from hazegrid.operators import parcels
+from hazegrid.plans import ingestion
 from hazegrid.session import side_session
 from hazegrid.sources import tabular
 from tests.reading_meter import metered, rows_moved
@@ -34,3 +35,11 @@ def test_rows_in_any_order_reach_their_ranges_in_a_few_parcels(spark):
     assert Counter(row[:2] for row in dealt.collect()) == Counter(map(tuple, rows.collect()))
     parts = [row.part for row in dealt.orderBy("key", F.desc("part")).collect()]
     assert parts == sorted(parts) and all(1200 < parts.count(part) < 1300 for part in range(4))
+
+
+def test_records_learn_the_date_layout_of_their_file_without_a_shuffle(spark, tmp_path, monkeypatch):
+    (tmp_path / "a.csv").write_text("location,date\n" + "".join(f"{number},31/01/2024\n" for number in range(3000)))
+    monkeypatch.setattr(ingestion, "_store_readings", lambda records, *_: (rows_moved(records), records.collect()))
+    paths, interim_dir = [str(tmp_path / "a.csv")], str(tmp_path / "interim")
+    moved, records = ingestion.ingest_dated_archives(without_broadcasts(spark), paths, interim_dir)
+    assert moved["shuffled"] == 0 and [record.layout for record in records] == [2] * 3000
