@@ -8,6 +8,9 @@ from hazegrid.operators import exposure, grids
 from hazegrid.operators.exposure import CITY_MONTH
 from hazegrid.operators.salting import join_spread
 from hazegrid.operators.sampling import CELL_KEY
+from hazegrid.storage import as_lookup
+
+MAX_LOOKUP_ROWS = 2_000_000  # city-months or monitors; beyond it, the cells are shuffled to meet them
 
 
 def monthly_gaps(corrected: DataFrame, months: DataFrame, station_months: DataFrame) -> DataFrame:
@@ -25,16 +28,20 @@ def _best_sites(corrected: DataFrame, audited: DataFrame, occupied: DataFrame) -
     """Per city, the inhabited cell without a monitor that leaves the smallest gap when it joins every audited month."""
     by_month = "map_from_entries(collect_list(struct(month, struct(n_stations, network_pm25, corrected_pm25))))"
     networks = audited.groupBy("city_id").agg(F.expr(f"{by_month} AS networks"))
+    inhabited = corrected.where("people > 0")
+    if audited.count() <= MAX_LOOKUP_ROWS:
+        inhabited = inhabited.join(F.broadcast(networks), "city_id")
+    else:
+        inhabited = join_spread(inhabited, networks, ["city_id"], "row_idx")
     joined = "(network.network_pm25 * network.n_stations + corrected_pm25) / (network.n_stations + 1)"
     preference = "struct(round(abs(remaining_gap), 6) AS distance, row_idx, col_idx, remaining_gap)"
     return (
-        join_spread(corrected.where("people > 0"), networks, ["city_id"], "row_idx")
-        .selectExpr("*", "networks[month] AS network", "size(networks) AS n_months")
+        inhabited.selectExpr("*", "networks[month] AS network", "size(networks) AS n_months")
         .where("network IS NOT NULL")
         .groupBy(*CELL_KEY, "n_months")
         .agg(F.count("*").alias("n_values"), F.expr(f"avg(network.corrected_pm25 - {joined}) AS remaining_gap"))
         .where("n_values = n_months")
-        .join(occupied, CELL_KEY, "left_anti")
+        .join(as_lookup(occupied, MAX_LOOKUP_ROWS), CELL_KEY, "left_anti")
         .groupBy("city_id").agg(F.expr(f"min({preference}) AS best"))
         .select("city_id", "best.*")
     )

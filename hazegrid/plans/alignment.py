@@ -20,7 +20,7 @@ from hazegrid.plans.study import Study
 from hazegrid.session import run_together
 from hazegrid.settings import DEFAULTS, Settings
 from hazegrid.sources.manifest import read_boundaries
-from hazegrid.storage import checkpoint, new_folder, save, snapshot, temporary_snapshots
+from hazegrid.storage import COMPACT, checkpoint, new_folder, save, snapshot, temporary_snapshots
 
 log = logging.getLogger(__name__)
 
@@ -86,7 +86,7 @@ def _store_grids(study: Study, output_dir: str) -> DataFrame:
 def _store_satellite(study: Study, output_dir: str) -> DataFrame:
     def store_cells() -> DataFrame:
         cells = study.satellite_tiles.cells().select(*LAYER_CELL_KEY, "pm25")
-        return save(cells, f"{output_dir}/satellite", partition_by=["month"])
+        return save(cells, f"{output_dir}/satellite", partition_by=["month"], options=COMPACT)
 
     def store_band_lookup() -> DataFrame:
         aligned_months = study.months.join(study.clipped_grids, "city_id", "left_semi")
@@ -96,7 +96,7 @@ def _store_satellite(study: Study, output_dir: str) -> DataFrame:
 
 
 def _store_population(study: Study, output_dir: str) -> DataFrame:
-    return save(study.population_tiles.cells().select(*CELL_KEY, "people"), f"{output_dir}/population")
+    return save(study.population_tiles.cells().select(*CELL_KEY, "people"), f"{output_dir}/population", options=COMPACT)
 
 
 def _store_summary(study: Study, aligned_population: Callable[[], DataFrame], report_dir: str) -> DataFrame:

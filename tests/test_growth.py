@@ -4,7 +4,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from hazegrid.operators import parcels
+from hazegrid.operators import parcels, verdicts
 from hazegrid.plans import ingestion
 from hazegrid.session import side_session
 from hazegrid.sources import tabular
@@ -43,3 +43,16 @@ def test_records_learn_the_date_layout_of_their_file_without_a_shuffle(spark, tm
     paths, interim_dir = [str(tmp_path / "a.csv")], str(tmp_path / "interim")
     moved, records = ingestion.ingest_dated_archives(without_broadcasts(spark), paths, interim_dir)
     assert moved["shuffled"] == 0 and [record.layout for record in records] == [2] * 3000
+
+
+def test_a_cell_is_shuffled_once_for_all_its_months_to_find_the_best_site(spark, monkeypatch):
+    spark, month = without_broadcasts(spark), "add_months(DATE '2024-01-01', int(id % 12)) AS month"
+    cell = "1L AS city_id", "int(id div 120) AS row_idx", "int(id div 12 % 10) AS col_idx"
+    corrected = spark.range(0, 12_000, 1, 2).selectExpr(*cell, month, "1D AS people", "id div 12 * 1D AS corrected_pm25")
+    network = "1L AS n_stations", "100D AS network_pm25", "200D AS corrected_pm25"
+    audited = spark.range(12).selectExpr("1L AS city_id", month, *network)
+    occupied = spark.sql("SELECT 1L AS city_id, 30 AS row_idx, 0 AS col_idx")
+    sites = verdicts._best_sites(corrected, audited, occupied)
+    assert rows_moved(sites)["shuffled"] < 1100 and sites.collect() == [(1, 0.5, 29, 9, 0.5)]
+    monkeypatch.setattr(verdicts, "MAX_LOOKUP_ROWS", 0)
+    assert verdicts._best_sites(corrected, audited, occupied).collect() == sites.collect()
