@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hazegrid.storage import is_complete, save
+from hazegrid.storage import COMPACT, is_complete, save
 
 ROWS_PER_PAGE = 2048
 _PAGES_PER_GROUP = 16
@@ -136,15 +136,21 @@ class SortedTable:
         rows_per_page: int = ROWS_PER_PAGE,
         summaries: Sequence[Column] = (),
         observed: Sequence = (),
+        place: Column | None = None,
     ) -> Self:
         """Store a table that has a `place`, replacing an earlier one. `observed` are arguments of `observe`.
 
         Rows are dealt to files by a sample of their keys, so the files are even however the places are crowded. The
-        `summaries` are aggregates of a page; they may be large, for those of each page can be read alone.
+        `summaries` are aggregates of a page; they may be large, for those of each page can be read alone. A
+        `place` that follows from the other columns is best given as a formula, so that it needn't be shuffled.
         """
-        tie_break = F.hash(*(name for name, kind in table.dtypes if kind in ("int", "bigint", "date")))
-        in_order = table.repartitionByRange("place", tie_break).sortWithinPartitions("place")
-        rows = save(in_order.observe(*observed) if observed else in_order, path, options=_paged(rows_per_page))
+        tie_break = F.hash(F.lit(0), *(name for name, kind in table.dtypes if kind in ("int", "bigint", "date")))
+        if place is None:
+            dealt = table.repartitionByRange("place", tie_break)
+        else:
+            dealt = table.repartitionByRange(place, tie_break).select(place.alias("place"), "*")
+        in_order, options = dealt.sortWithinPartitions("place"), _paged(rows_per_page) | COMPACT
+        rows = save(in_order.observe(*observed) if observed else in_order, path, options=options)
         position = "_metadata.file_name AS file", f"_metadata.row_index div {rows_per_page} AS page"
         pages = rows.selectExpr("*", *position, "_metadata.file_size").groupBy("file", "page", "file_size").agg(
             F.min("place").alias("first"), F.max("place").alias("last"), F.count("*").alias("n_rows"), *summaries

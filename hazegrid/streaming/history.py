@@ -67,7 +67,7 @@ class History:
 
     def _place(self) -> Column:
         day = F.coalesce(F.unix_date("month" if "month" in self._key else utc_day("date")), F.lit(_NO_DAY))
-        return self._first_place(day).bitwiseOR(F.expr(self._digest).bitwiseAND((1 << _KEY_BITS) - 1)).alias("place")
+        return self._first_place(day).bitwiseOR(F.expr(self._digest).bitwiseAND((1 << _KEY_BITS) - 1))
 
     def _parts(self, n_batches: int, level: int) -> list[str]:
         return [f"{self.folder}/part-{level}-{n}" for n in range(n_batches // _MERGED_AT**level % _MERGED_AT)]
@@ -86,7 +86,7 @@ class History:
         if not (stored := self._stored()):
             return Excerpt(self._empty, n_files=0, n_rows=0, n_bytes=0)
         digest = F.expr(self._digest).alias("digest")
-        keys = rows.select(self._place(), digest)
+        keys = rows.select(self._place().alias("place"), digest)
         probes = join_pages(keys, stored.pages_near(Cover.of(keys, least_shift=_OWNER_BITS + _KEY_BITS)))
         passed = probes.where(bloom.might_contain("filter", "digest"))
         suspects, seen = passed.select("place", "digest", "file").distinct(), Observation()
@@ -121,8 +121,8 @@ class History:
             rows = rows.union(self.spark.read.schema(self._empty.schema).parquet(*merged))
             rows = self._compact(rows) if self._compact else rows
         filters = [bloom.filter_of(self._digest).alias("filter")]
-        placed = rows.select(*self._empty.columns, self._place())
-        SortedTable.write(placed, f"{self.folder}/part-{level}-{len(parts)}", bloom.CAPACITY, filters)
+        rows, path = rows.select(self._empty.columns), f"{self.folder}/part-{level}-{len(parts)}"
+        SortedTable.write(rows, path, bloom.CAPACITY, filters, place=self._place())
 
     def commit(self) -> None:
         self._bookmark.write(n_batches=self.n_batches + 1)

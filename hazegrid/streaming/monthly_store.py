@@ -12,7 +12,7 @@ from hazegrid.operators.readings import MEASUREMENT_KEY
 from hazegrid.operators.sieve import Sieve
 from hazegrid.session import run_together
 from hazegrid.settings import DEFAULTS, Settings
-from hazegrid.storage import Bookmark, snapshot, temporary_snapshots
+from hazegrid.storage import COMPACT, Bookmark, snapshot, temporary_snapshots
 from hazegrid.streaming.history import History, newest
 
 _FIRSTS = """location_id STRING, date TIMESTAMP_LTZ, parameter STRING, month DATE, row_id BIGINT, load BIGINT,
@@ -90,10 +90,11 @@ class MonthlyMeansStore:
         value = F.when(~any_flag(checked.columns), F.col("value")).alias("value")
         dated = checked.withColumn("month", utc_month("date"))
         with temporary_snapshots(self.spark):
-            batch = snapshot(dated.select("row_id", *MEASUREMENT_KEY, "month", "latitude", "longitude", value), "batch")
+            keep = partial(snapshot, options=COMPACT)
+            batch = keep(dated.select("row_id", *MEASUREMENT_KEY, "month", "latitude", "longitude", value), "batch")
             firsts, stored = run_together(
                 self.spark,
-                lambda: snapshot(self._new_firsts(batch, self._history.matching(batch).rows, load), "first-deliveries"),
+                lambda: keep(self._new_firsts(batch, self._history.matching(batch).rows, load), "first-deliveries"),
                 partial(self._sums.matching, batch.select(_KEY).distinct()),
             )
 

@@ -3,11 +3,13 @@
 from collections import Counter
 
 from pyspark.sql import functions as F
+from pyspark.sql.classic import dataframe as classic
 
 from hazegrid.operators import parcels, verdicts
 from hazegrid.plans import ingestion
 from hazegrid.session import side_session
 from hazegrid.sources import tabular
+from hazegrid.streaming.history import History
 from tests.reading_meter import metered, rows_moved
 
 
@@ -56,3 +58,19 @@ def test_a_cell_is_shuffled_once_for_all_its_months_to_find_the_best_site(spark,
     assert rows_moved(sites)["shuffled"] < 1100 and sites.collect() == [(1, 0.5, 29, 9, 0.5)]
     monkeypatch.setattr(verdicts, "MAX_LOOKUP_ROWS", 0)
     assert verdicts._best_sites(corrected, audited, occupied).collect() == sites.collect()
+
+
+def shuffled_columns(monkeypatch) -> list[list[str]]:
+    """From now on, the columns of every table that is dealt out by ranges."""
+    seen, deal = [], classic.DataFrame.repartitionByRange
+    monkeypatch.setattr(classic.DataFrame, "repartitionByRange", lambda *a: seen.append(a[0].columns) or deal(*a))
+    return seen
+
+
+def test_the_history_is_sorted_without_shuffling_its_places(spark, tmp_path, monkeypatch):
+    seen = shuffled_columns(monkeypatch)
+    rows = spark.range(500).selectExpr("string(id) location_id", "timestamp_seconds(id * 9000) date", "'pm25' parameter")
+    history = History(spark, str(tmp_path), "location_id STRING, date TIMESTAMP_LTZ, parameter STRING")
+    history.append(rows)
+    assert seen == [rows.columns]
+    assert sorted(history.matching(rows).rows.collect()) == sorted(rows.collect())
