@@ -5,9 +5,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazegrid.functions.calendar import utc_month
-from hazegrid.operators import exposure, readings, sampling, station_months
+from hazegrid.operators import exposure, sampling, station_months
 from hazegrid.operators.exposure import CITY_MONTH
+from hazegrid.operators.sieve import Sieve
 from hazegrid.session import run_together
 from hazegrid.settings import DEFAULTS, Settings
 from hazegrid.storage import snapshot, temporary_snapshots
@@ -39,16 +39,19 @@ class NetworkGapStore:
         """Merge a numbered batch of standardised archive rows, given the usable stations and the cities' exposures.
 
         A batch that is applied again leaves the means as they are and works its gaps out anew, which mends a stop
-        between the two.
+        between the two. A sieve drops the unregistered locations where they are read. The few that slip through get
+        means that no station ever asks for.
         """
         cities = stations.selectExpr("station_id AS location_id", "city_id")
-        registered = raw.join(cities, "location_id", "left_semi")
-        measured = readings.parse(raw, self.settings).select("location_id", utc_month("date").alias("month"))
-        touched = measured.distinct().join(cities, "location_id").select(CITY_MONTH).distinct()
+        digest = F.xxhash64(F.col("location_id").cast("string"))
         with temporary_snapshots(self.spark):
+            registered, _ = Sieve.of(cities.select(digest.alias("digest"))).split(raw, digest)
+            batch = self._means.parse(registered)
+            measured = batch.select("location_id", "month").distinct()
+            touched = measured.join(cities, "location_id").select(CITY_MONTH).distinct()
             _, outdated = run_together(
                 self.spark,
-                partial(self._means.apply, number, registered),
+                partial(self._means.apply, number, registered, batch),
                 partial(snapshot, exposures.join(touched, CITY_MONTH, "left_semi"), "outdated-gaps"),
             )
             self._renew(outdated, stations)

@@ -80,23 +80,31 @@ class MonthlyMeansStore:
         means = sums.selectExpr("*", "total / n_readings AS mean_pm25", "bit_count(days) AS days_reported")
         return monthly.with_reliability(means, self.settings.min_completeness)
 
-    def apply(self, load: int, raw: DataFrame) -> None:
-        """Merge a numbered load of standardised archive rows.
+    def apply(self, load: int, raw: DataFrame, batch: DataFrame | None = None) -> None:
+        """Merge a numbered load of standardised archive rows. A caller that has run `parse` passes its `batch`.
 
         A load that is applied again has only repeats, and changes nothing. One that stops halfway leaves no trace.
         """
+        with temporary_snapshots(self.spark):
+            self._merge(load, self.parse(raw) if batch is None else batch)
+
+    def parse(self, raw: DataFrame) -> DataFrame:
+        """A snapshot of the rows' typed PM2.5 readings with their `month`, and a null `value` if they are flagged."""
         parsed = readings.parse(raw.where("location_id IS NOT NULL"), self.settings)
         checked = readings.check_rows(parsed, self.settings)
         value = F.when(~any_flag(checked.columns), F.col("value")).alias("value")
         dated = checked.withColumn("month", utc_month("date"))
+        batch = dated.select("row_id", *MEASUREMENT_KEY, "month", "latitude", "longitude", value)
+        return snapshot(batch, "batch", options=COMPACT)
+
+    def _merge(self, load: int, batch: DataFrame) -> None:
+        def store_firsts() -> DataFrame:
+            new = self._new_firsts(batch, self._history.matching(batch).rows, load)
+            return snapshot(new, "first-deliveries", options=COMPACT)
+
         with temporary_snapshots(self.spark):
-            keep = partial(snapshot, options=COMPACT)
-            batch = keep(dated.select("row_id", *MEASUREMENT_KEY, "month", "latitude", "longitude", value), "batch")
-            firsts, stored = run_together(
-                self.spark,
-                lambda: keep(self._new_firsts(batch, self._history.matching(batch).rows, load), "first-deliveries"),
-                partial(self._sums.matching, batch.select(_KEY).distinct()),
-            )
+            months = batch.select(_KEY).distinct()
+            firsts, stored = run_together(self.spark, store_firsts, partial(self._sums.matching, months))
 
             def prepare_sums() -> None:
                 parts = self._parts(_latest(stored.rows).drop("version"), firsts, load)

@@ -5,10 +5,12 @@ from collections import Counter
 from pyspark.sql import functions as F
 from pyspark.sql.classic import dataframe as classic
 
-from hazegrid.operators import parcels, verdicts
+from hazegrid.operators import parcels, readings, verdicts
 from hazegrid.plans import ingestion
 from hazegrid.session import side_session
 from hazegrid.sources import tabular
+from hazegrid.sources.headers import READING_LAYOUT, standardise
+from hazegrid.streaming.gap_store import NetworkGapStore
 from hazegrid.streaming.history import History
 from tests.reading_meter import metered, rows_moved
 
@@ -74,3 +76,17 @@ def test_the_history_is_sorted_without_shuffling_its_places(spark, tmp_path, mon
     history.append(rows)
     assert seen == [rows.columns]
     assert sorted(history.matching(rows).rows.collect()) == sorted(rows.collect())
+
+
+def test_a_batch_for_the_gaps_is_parsed_once_and_not_shuffled_to_find_its_stations(spark, tmp_path, monkeypatch):
+    spark, moved, parse = without_broadcasts(spark), [], readings.parse
+    monkeypatch.setattr(readings, "parse", lambda raw, *a: moved.append(rows_moved(raw)["shuffled"]) or parse(raw, *a))
+    raw = spark.range(620).selectExpr(
+        "id AS row_id", "string(id % 20) AS location_id", "'28' AS latitude", "'77' AS longitude", "'pm25' AS parameter",
+        "string(id % 20) AS value", "string(DATE '2024-01-01' + int(id div 20)) AS date",
+    )
+    stations = spark.range(2, 5).selectExpr("string(id) AS station_id", "1L AS city_id")
+    exposures = spark.sql("SELECT 1L AS city_id, DATE '2024-01-01' AS month, 10D AS exposure_pm25")
+    store = NetworkGapStore(spark, str(tmp_path))
+    store.apply(0, standardise(raw, READING_LAYOUT), stations, exposures)
+    assert moved == [0] and store.read().select("n_stations", "network_pm25", "gap").collect() == [(3, 3, 7)]
