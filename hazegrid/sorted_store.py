@@ -4,7 +4,7 @@ A table has short pages and an index with the key range of each. Wanted places b
 The index names the files that those reach, and Parquet's own statistics skip the other row groups and pages in them.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from itertools import batched
@@ -37,8 +37,20 @@ class Cover:
 
     @classmethod
     def of(cls, places: DataFrame, least_shift: int = 0) -> Self:
-        """The finest cover of the column `place`. The more places there are, the more neighbours it takes in."""
-        for shift in [*range(least_shift, 63, 4), 63]:
+        """The finest cover of the column `place`. The more places there are, the more neighbours it takes in.
+
+        If the first try is too fine, one pass estimates all coarser ones, and those that are far too fine are skipped.
+        """
+
+        def shifts() -> Iterator[int]:
+            yield least_shift
+            coarser = range(least_shift + 4, 63, 4)
+            estimates = (F.approx_count_distinct(F.shiftright("place", shift)) for shift in coarser)
+            sizes = places.select(F.array(*estimates)).first()[0]
+            yield from (shift for shift, size in zip(coarser, sizes) if size <= 1.25 * _MAX_PREFIXES)
+            yield 63
+
+        for shift in shifts():
             distinct = places.select(F.shiftright("place", shift)).dropna().distinct()
             prefixes = distinct.limit(_MAX_PREFIXES + 1).toArrow()[0].to_numpy()
             if len(prefixes) <= _MAX_PREFIXES:

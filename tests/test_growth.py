@@ -5,6 +5,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 from pyspark.sql.classic import dataframe as classic
 
+from hazegrid import sorted_store
 from hazegrid.operators import parcels, readings, verdicts
 from hazegrid.plans import ingestion
 from hazegrid.session import side_session
@@ -90,3 +91,11 @@ def test_a_batch_for_the_gaps_is_parsed_once_and_not_shuffled_to_find_its_statio
     store = NetworkGapStore(spark, str(tmp_path))
     store.apply(0, standardise(raw, READING_LAYOUT), stations, exposures)
     assert moved == [0] and store.read().select("n_stations", "network_pm25", "gap").collect() == [(3, 3, 7)]
+
+
+def test_the_cover_of_many_scattered_places_is_found_in_two_tries(spark, monkeypatch):
+    tries, fetch = [], classic.DataFrame.toArrow
+    monkeypatch.setattr(classic.DataFrame, "toArrow", lambda table: tries.append(table) or fetch(table))
+    monkeypatch.setattr(sorted_store, "_MAX_PREFIXES", 100)
+    cover = sorted_store.Cover.of(spark.range(1024).selectExpr("shiftleft(id, 36) AS place"))
+    assert len(tries) == 2 and cover.shift == 40 and cover.prefixes.tolist() == list(range(64))
