@@ -9,7 +9,7 @@ from hazegrid import sorted_store
 from hazegrid.operators import parcels, readings, verdicts
 from hazegrid.plans import ingestion
 from hazegrid.session import side_session
-from hazegrid.sources import tabular
+from hazegrid.sources import tables, tabular
 from hazegrid.sources.headers import READING_LAYOUT, standardise
 from hazegrid.streaming.gap_store import NetworkGapStore
 from hazegrid.streaming.history import History
@@ -99,3 +99,12 @@ def test_the_cover_of_many_scattered_places_is_found_in_two_tries(spark, monkeyp
     monkeypatch.setattr(sorted_store, "_MAX_PREFIXES", 100)
     cover = sorted_store.Cover.of(spark.range(1024).selectExpr("shiftleft(id, 36) AS place"))
     assert len(tries) == 2 and cover.shift == 40 and cover.prefixes.tolist() == list(range(64))
+
+
+def test_a_task_reads_a_bounded_share_of_the_archive_whatever_the_session_allows(spark, tmp_path, monkeypatch):
+    spark = side_session(spark, {"spark.sql.files.minPartitionNum": "1", "spark.sql.files.openCostInBytes": "1"})
+    spark.range(0, 40_000, 1, 4).selectExpr("md5(string(id)) AS location").write.parquet(f"{tmp_path}/readings.parquet")
+    monkeypatch.setattr(tables, "_SPLIT_BYTES", 400_000, raising=False)
+    rows = tables.read_readings(spark, str(tmp_path))
+    assert [task["count"] for task in rows.groupBy(F.spark_partition_id()).count().collect()] == [10_000] * 4
+    assert rows.sparkSession is spark
