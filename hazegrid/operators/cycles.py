@@ -1,31 +1,55 @@
 """Finding and ordering the cycles of a permutation by pointer jumping (Wyllie, 1979), without gathering any of them."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from hazegrid.storage import snapshot
+from hazegrid.storage import COMPACT, as_lookup, snapshot
 
 _JUMPS_PER_PASS = 3  # each pass then looks four times as far ahead
+_MAX_BROADCAST_CYCLES = 500_000
 
 
 def rank_cycles(links: DataFrame) -> DataFrame:
     """From each `node` and its `next`: the smallest node of its `cycle`, and the `steps` forward to that one.
 
     Every node must be the next of exactly one. No join key is then hot, and a cycle of n nodes takes log n passes.
+    The passes move numbers that ascend with the nodes, and not the nodes themselves, which may be wide.
+    """
+    in_order = snapshot(links, "links", options=COMPACT).repartitionByRange("node").sortWithinPartitions("node")
+    nodes = snapshot(in_order.withColumn("number", F.monotonically_increasing_id()), "nodes", options=COMPACT)
+    successors = nodes.selectExpr("next", "number AS node").join(nodes.selectExpr("node AS next", "number"), "next")
+    ranked = _rank_numbers(successors.selectExpr("node", "number AS next"))
+    placed = nodes.select("number", "node").join(ranked.withColumnRenamed("node", "number"), "number")
+    placed = snapshot(placed.drop("number"), "placed-nodes", options=COMPACT)
+    smallest = snapshot(placed.where("steps = 0").selectExpr("cycle", "node AS smallest"), "cycle-starts")
+    named = placed.join(as_lookup(smallest, _MAX_BROADCAST_CYCLES), "cycle")
+    return snapshot(named.selectExpr("node", "smallest AS cycle", "steps"), "ranked-cycles", options=COMPACT)
+
+
+def _rank_numbers(links: DataFrame) -> DataFrame:
+    """A pass lays four stretches of `reach` nodes end to end. A cycle leaves as soon as it is closed.
+
+    All nodes of a cycle of at most two stretches meet its smallest again within that distance, and those of a longer
+    one meet no node again so soon. So the nodes of a cycle all leave in the same pass.
     """
-    state, reach = snapshot(links.selectExpr("node", "next", "node AS cycle", "0L AS steps"), "cycles"), 1
+    state = snapshot(links.selectExpr("node", "next", "node AS cycle", "0L AS steps"), "cycles", options=COMPACT)
+    reach, closed = 1, []
     while True:
-        further = state.withColumn("before", F.col("cycle"))
+        further = state.withColumn("is_closed", F.lit(False))
         for jump in range(1, _JUMPS_PER_PASS + 1):
+            steps_ahead = f"{jump * reach}L + ahead.steps"
             further = further.join(state.selectExpr("node AS next", "struct(*) AS ahead"), "next").selectExpr(
                 "node",
                 "ahead.next",
                 "least(cycle, ahead.cycle) AS cycle",
-                f"if(ahead.cycle < cycle, {jump * reach}L + ahead.steps, steps) AS steps",
-                "before",
+                f"if(ahead.cycle < cycle, {steps_ahead}, steps) AS steps",
+                f"is_closed OR ahead.cycle = cycle AND {steps_ahead} - steps <= {2 * reach}L AS is_closed",
             )
         seen = Observation()
-        state = snapshot(further.observe(seen, F.expr("count_if(cycle < before) AS n_moved")).drop("before"), "cycles")
-        if not seen.get["n_moved"]:
-            return state.drop("next")
-        reach *= _JUMPS_PER_PASS + 1
+        passed = snapshot(further.observe(seen, F.expr("count_if(NOT is_closed) AS n_open")), "cycles", options=COMPACT)
+        closed.append(passed.where("is_closed").select("node", "cycle", "steps"))
+        if not seen.get["n_open"]:
+            return reduce(DataFrame.union, closed)
+        state, reach = passed.where("NOT is_closed").drop("is_closed"), reach * (_JUMPS_PER_PASS + 1)

@@ -1,12 +1,14 @@
 """What a job writes, moves and holds must stay in proportion to its input. All rows are made up."""
 
 from collections import Counter
+from itertools import accumulate, pairwise
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 from pyspark.sql.classic import dataframe as classic
 
 from hazegrid import sorted_store
-from hazegrid.operators import parcels, readings, verdicts
+from hazegrid.operators import cycles, parcels, readings, verdicts
 from hazegrid.plans import ingestion
 from hazegrid.session import side_session
 from hazegrid.sources import tables, tabular
@@ -108,3 +110,20 @@ def test_a_task_reads_a_bounded_share_of_the_archive_whatever_the_session_allows
     rows = tables.read_readings(spark, str(tmp_path))
     assert [task["count"] for task in rows.groupBy(F.spark_partition_id()).count().collect()] == [10_000] * 4
     assert rows.sparkSession is spark
+
+
+def test_short_cycles_leave_while_a_long_one_is_still_being_ordered(spark, monkeypatch):
+    sizes, store = [], cycles.snapshot
+
+    def counted(table, label, **options):
+        stored = store(table, label, **options)
+        sizes.extend([stored.count()] if label == "cycles" else [])
+        return stored
+
+    monkeypatch.setattr(cycles, "snapshot", counted)
+    starts = list(accumulate([0, *range(1, 12), 31, 32, 33]))
+    rings = [range(start, stop) for start, stop in pairwise(starts)]
+    links = [(node, ring[(at + 1) % len(ring)]) for ring in rings for at, node in enumerate(ring)]
+    ranked = cycles.rank_cycles(spark.createDataFrame(pa.table(list(zip(*links)), ["node", "next"]))).collect()
+    assert sorted(ranked) == [(node, ring[0], -at % len(ring)) for ring in rings for at, node in enumerate(ring)]
+    assert sizes == [162, 162, 159, 126, 33]
