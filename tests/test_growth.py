@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.classic import dataframe as classic
 
 from hazegrid import sorted_store
-from hazegrid.operators import cycles, parcels, readings, verdicts
+from hazegrid.operators import cycles, parcels, rasters, readings, verdicts
 from hazegrid.plans import ingestion
 from hazegrid.session import side_session
 from hazegrid.sources import tables, tabular
@@ -127,3 +127,11 @@ def test_short_cycles_leave_while_a_long_one_is_still_being_ordered(spark, monke
     ranked = cycles.rank_cycles(spark.createDataFrame(pa.table(list(zip(*links)), ["node", "next"]))).collect()
     assert sorted(ranked) == [(node, ring[0], -at % len(ring)) for ring in rings for at, node in enumerate(ring)]
     assert sizes == [162, 162, 159, 126, 33]
+
+
+def test_a_raster_is_sorted_without_shuffling_its_places(spark, tmp_path, monkeypatch):
+    seen = shuffled_columns(monkeypatch)
+    cells = spark.range(900).selectExpr("1L AS city_id", "int(id div 30) AS row_idx", "int(id % 30) AS col_idx")
+    stored = rasters.store_by_place(cells, str(tmp_path)).rows
+    assert seen == [cells.columns] and stored.columns == ["place", *cells.columns]
+    assert sorted(stored.drop("place").collect()) == cells.collect()
