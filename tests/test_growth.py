@@ -11,7 +11,7 @@ from hazegrid import sorted_store
 from hazegrid.operators import cycles, parcels, rasters, readings, verdicts
 from hazegrid.plans import ingestion
 from hazegrid.session import side_session
-from hazegrid.sources import tables, tabular
+from hazegrid.sources import files, tables, tabular
 from hazegrid.sources.headers import READING_LAYOUT, standardise
 from hazegrid.streaming.gap_store import NetworkGapStore
 from hazegrid.streaming.history import History
@@ -135,3 +135,12 @@ def test_a_raster_is_sorted_without_shuffling_its_places(spark, tmp_path, monkey
     stored = rasters.store_by_place(cells, str(tmp_path)).rows
     assert seen == [cells.columns] and stored.columns == ["place", *cells.columns]
     assert sorted(stored.drop("place").collect()) == cells.collect()
+
+
+def test_the_memory_for_describing_files_does_not_grow_with_their_number(spark):
+    def describe(row: dict) -> dict:
+        return {"headers": ["made", "up"] * 5, "held": pa.total_allocated_bytes()}
+
+    described = files.inspect(spark.range(0, 5000, 1, 1), describe, "headers ARRAY<STRING>, held BIGINT").collect()
+    held = [row.held for row in described]
+    assert [row.id for row in described] == list(range(5000)) and max(held) - min(held) < 500_000
