@@ -1,9 +1,11 @@
 """What a job writes, moves and holds must stay in proportion to its input. All rows are made up."""
 
+import tracemalloc
 from collections import Counter
 from itertools import accumulate, pairwise
 
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.classic import dataframe as classic
 
@@ -13,6 +15,7 @@ from hazegrid.plans import ingestion
 from hazegrid.session import side_session
 from hazegrid.sources import files, tables, tabular
 from hazegrid.sources.headers import READING_LAYOUT, standardise
+from hazegrid.sources.records import decode
 from hazegrid.streaming.gap_store import NetworkGapStore
 from hazegrid.streaming.history import History
 from tests.reading_meter import metered, rows_moved
@@ -144,3 +147,41 @@ def test_the_memory_for_describing_files_does_not_grow_with_their_number(spark):
     described = files.inspect(spark.range(0, 5000, 1, 1), describe, "headers ARRAY<STRING>, held BIGINT").collect()
     held = [row.held for row in described]
     assert [row.id for row in described] == list(range(5000)) and max(held) - min(held) < 500_000
+
+
+def csv_with_line_breaks(n_records: int, last: str) -> str:
+    """The `last` record may be corrupted on purpose, made up for the test."""
+    return "city,value\n" + "".join(f'"a\nb",{number}\n' for number in range(n_records)) + last
+
+
+@pytest.mark.parametrize("last", ["c,1", "c", "c" + "," * 20], ids=["sound", "cut off", "too wide"])
+def test_the_memory_for_decoding_csv_grows_only_by_a_few_copies_of_the_text(tmp_path, last):
+    def memory_and_size(n_records: int) -> tuple[int, int]:
+        path = tmp_path / f"{n_records}.csv"
+        size = path.write_text(csv_with_line_breaks(n_records, last))
+        before, most = pa.total_allocated_bytes(), 0
+        tracemalloc.start()
+        try:
+            for _, found in decode({"uri": f"file:{path}", "format": "csv", "start": 0, "stop": size}):
+                most = max(most, tracemalloc.get_traced_memory()[1] + pa.total_allocated_bytes() - before)
+        finally:
+            tracemalloc.stop()
+        assert found["n_records"] == n_records + 2
+        return most, size
+
+    memory_and_size(1)  # what is imported on first use mustn't count
+    (less, small), (more, large) = memory_and_size(100_000), memory_and_size(300_000)
+    assert more - less < 3 * (large - small)
+
+
+def test_records_keep_their_lines_and_fields_across_the_parts_of_a_block(spark, tmp_path):
+    endings = {"sound": "c,1", "cut off": "c", "too wide": "c,1,,far"}
+    for package, last in endings.items():
+        (tmp_path / package).mkdir()
+        (tmp_path / package / "readings.csv").write_text(csv_with_line_breaks(70_000, last))
+    rows = tabular.scan(files.list_packages(spark, str(tmp_path)), READING_LAYOUT).rows
+    in_place = rows.where("city = 'a\\nb' AND value = string(line - 1)").groupBy("package")
+    assert dict(in_place.agg(F.count_distinct("line")).collect()) == dict.fromkeys(endings, 70_000)
+    assert sorted(rows.where("line > 70000").select("package", "line", "city", "value", "extra").collect()) == [
+        ("cut off", 70_001, "c", None, {}), ("sound", 70_001, "c", "1", {}), ("too wide", 70_001, "c", "1", {"": "far"})
+    ]
